@@ -1,0 +1,109 @@
+"""Keep the reimbursement tables current as workbooks, sheet rows and figures arrive late, twice or corrected."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tamis.functions.conditions import any_null
+from tamis.functions.numbers import money_total, or_zero
+from tamis.operators.ordering import latest_per_key
+from tamis.plans.classes.audits import same_code
+from tamis.plans.classes.monthly import MONTHLY_KEY, POSITION, class_rows_of, monthly_table, pair_halves
+from tamis.plans.exports.files import FIGURE
+from tamis.plans.reimbursement import LEVELS, YEARS, checked_levels
+from tamis.plans.workbooks.deliveries import FILE, RECENCY, SheetSelection, decode_sheets, unreadable_workbooks
+from tamis.runtime import cached
+from tamis.sources.keyed_table import KeyedTable
+from tamis.streaming.runner import drain, for_each_batch
+
+_CLASS_MONTH = ["month_start", "atc_level", "code_atc"]
+_TOTALS = (
+    "atc_level string, code_atc string, month_start date, n_figures bigint, montant decimal(20,2), "
+    "boites decimal(20,2), last_reported_at timestamp"
+)
+_SUMMED = ["montant", "boites"]
+
+
+def update_monthly_table(
+    workbooks: DataFrame, folder: str, years: Sequence[int] = YEARS, levels: Sequence[str] = LEVELS
+) -> DataFrame:
+    """Bring the stored ``monthly`` table up to date with a stream of deliveries, and return it.
+
+    ``workbooks`` keeps the latest delivery of each file. A workbook may correct months of another year, so the
+    figures of an office that delivers are rebuilt from its few current files; other offices are not touched.
+    ``unreadable`` lists the current files that cannot be decoded.
+    """
+    spark, selection = workbooks.sparkSession, SheetSelection(checked_levels(levels), years)
+    wanted = workbooks.where(selection.wants_file()).select(*FILE, *RECENCY, "xlsx")
+    files = KeyedTable(spark, f"{folder}/workbooks", wanted.schema, FILE, RECENCY)
+    decoded = decode_sheets(files.read(), selection)
+    monthly = KeyedTable(spark, f"{folder}/monthly", monthly_table(class_rows_of(decoded)).schema, MONTHLY_KEY)
+    unreadable = KeyedTable(spark, f"{folder}/unreadable", unreadable_workbooks(decoded).schema, ["office_id", "workbook_id"])
+
+    def apply(batch: DataFrame, number: int) -> None:
+        files.upsert(latest_per_key(batch, FILE, RECENCY), number)
+        offices = batch.select("office_id").distinct()
+        with cached(decode_sheets(files.read(offices), selection)) as sheets:
+            unreadable.replace(offices, unreadable_workbooks(sheets), number)
+            monthly.replace(offices, monthly_table(class_rows_of(sheets)), number)
+
+    for_each_batch(wanted, folder, apply)
+    return monthly.read()
+
+
+def append_half_year_pairs(class_rows: DataFrame, folder: str) -> DataFrame:
+    """Append head and tail rows to the stored ``pairs`` once both have arrived, and return all pairs so far.
+
+    Rows wait for their partner in the join's checkpointed state, reduced to the few values that a pair needs.
+    """
+    n_values = F.size(F.array_compact("cells.val")).alias("n_values")
+    pairs = pair_halves(class_rows.select(*POSITION, "half", "code_atc", n_values, "received_at")).select(
+        *POSITION,
+        F.col("code_atc").alias("head_code"),
+        F.col("code_atc_tail").alias("tail_code"),
+        same_code().alias("same_code"),
+        (F.col("n_values") + F.col("n_values_tail")).alias("n_values"),
+        F.greatest("received_at", "received_at_tail").alias("paired_at"),
+        (F.col("received_at_tail") < F.col("received_at")).alias("tail_first"),
+    )
+    spark, table = class_rows.sparkSession, f"{folder}/pairs"
+    drain(spark, pairs.writeStream.format("parquet").option("path", table), folder)
+    return spark.read.schema(pairs.schema).parquet(table)
+
+
+def update_class_totals(lines: DataFrame, folder: str) -> DataFrame:
+    """Bring the stored ``totals`` per class and month up to date with a stream of export lines, and return them.
+
+    ``figures`` keeps the latest line of each figure. A batch adds to the totals the difference between its lines
+    and those they replace, so a class that every office reports is never summed again.
+    """
+    spark, recency = lines.sparkSession, ["reported_at", "line_id"]
+    reports = lines.where(~any_null(FIGURE)).select(*FIGURE, *recency, *_SUMMED)
+    figures = KeyedTable(spark, f"{folder}/figures", reports.schema, [*_CLASS_MONTH, "office_id", "taux"], recency)
+    totals = KeyedTable(spark, f"{folder}/totals", StructType.fromDDL(_TOTALS), _CLASS_MONTH)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        stored = figures.read(batch.select(*FIGURE)).select(
+            *FIGURE, F.struct(*recency).alias("old_recency"), F.struct(*_SUMMED).alias("old")
+        )
+        is_new = F.col("old_recency").isNull()
+        compared = latest_per_key(batch, FIGURE, recency).join(stored, FIGURE, "left")
+        with cached(compared.where(is_new | (F.struct(*recency) > F.col("old_recency")))) as winners:
+            differences = winners.select(
+                *_CLASS_MONTH,
+                is_new.cast("bigint").alias("n_figures"),
+                *((or_zero(name) - or_zero(F.col("old")[name])).alias(name) for name in _SUMMED),
+                F.col("reported_at").alias("last_reported_at"),
+            )
+            sums = [F.sum("n_figures").alias("n_figures"), *(money_total(name).alias(name) for name in _SUMMED)]
+            parts = differences.unionByName(totals.read(winners.select(*_CLASS_MONTH).distinct()))
+            # The totals go first: until they are stored, a replayed batch must still find the lines it replaces.
+            totals.upsert(parts.groupBy(*_CLASS_MONTH).agg(*sums, F.max("last_reported_at").alias("last_reported_at")), number)
+            figures.upsert(winners, number)
+
+    for_each_batch(reports, folder, apply)
+    return totals.read()
