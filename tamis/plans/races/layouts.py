@@ -22,7 +22,8 @@ from tamis.operators.columns import with_computed_once
 from tamis.sources.html import with_table_rows
 
 _NUMBER = r"[0-9]+(?:\.[0-9]*|\p{L}{1,3})?"
-_WORDS = r"[^0-9]*\p{L}[^0-9]*"
+_TIME = r"[-0-9]+:[-0-9:.,]+|(?i:DN[FS]|DSQ|abandon)"
+_WORDS = rf"(?!(?:{_TIME})\z)[^0-9]+"
 # Per column: the headings that announce it, in lower case without accents and dots, and what its values look like.
 _COLUMNS = {
     "position": (("pos", "position"), _NUMBER),
@@ -30,7 +31,7 @@ _COLUMNS = {
     "nom": (("nom", "nom/prenom", "nom prenom", "coureur", "name", "runner"), _WORDS),
     "prenom": (("prenom", "first name"), _WORDS),
     "club": (("club",), _WORDS),
-    "temps": (("temps", "chrono", "time"), r"[-0-9]+:[-0-9:.,]+|(?i:DN[FS]|DSQ|abandon)"),
+    "temps": (("temps", "chrono", "time"), _TIME),
     "categ": (("categ", "categorie", "cat", "category"), r"\p{Lu}[\p{Lu}0-9]{1,4}"),
     "dossard": (("dossard", "doss", "dos", "bib"), _NUMBER),
 }
@@ -110,7 +111,6 @@ def results_of_any_layout(pages: DataFrame) -> DataFrame:
         duration_minutes(under("temps")).alias("temps_min"),
         (F.size("cells") < F.size("names")).alias("realigned"),
     )
-    _, time_pattern = _COLUMNS["temps"]
-    has_time = F.col("temps").rlike(rf"\A(?:{time_pattern})\z")
+    has_time = F.col("temps").rlike(rf"\A(?:{_TIME})\z")
     # A short footer such as "Page 1" could pass its number off as a bib, so only a whole row counts on a bib alone.
     return results.where(has_time | (F.col("dossard").isNotNull() & ~F.col("realigned")))

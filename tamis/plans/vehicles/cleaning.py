@@ -66,20 +66,21 @@ def with_imputed_tests(vehicles: DataFrame) -> DataFrame:
     return impute_from_total(vehicles, "essai_hc", "essai_nox", "essai_hcnox")
 
 
-def testable(vehicles: DataFrame) -> DataFrame:
+def prepared(vehicles: DataFrame) -> DataFrame:
     """The cleaning steps that look at one record at a time: normalise text, keep ``measured`` vehicles, impute."""
     return map_text_columns(with_imputed_tests(measured(vehicles)), normalized)
 
 
-def scored(vehicles: DataFrame) -> DataFrame:
-    """Settle the energy categories of ``testable`` vehicles and add the warming score and its terms."""
-    categorised = exclude_value(vehicles, "energie", NATURAL_GAS).replace(MERGED_ENERGIES)
+def scored(vehicles: DataFrame, merge_in: Sequence[str] = ("energie",)) -> DataFrame:
+    """Settle the energy categories of ``prepared`` vehicles and add the warming score and its terms."""
+    categorised = exclude_value(vehicles, "energie", NATURAL_GAS).replace(MERGED_ENERGIES, subset=list(merge_in))
     return weighted_sum(categorised.drop("essai_hcnox", "essai_particules"), WARMING_TERMS, SCORE)
 
 
 def clean_catalogue(vehicles: DataFrame, ids: Sequence[str] = ("vehicle_id",)) -> DataFrame:
     """The scored vehicles, without those that miss a value in a nearly complete study column."""
-    return scored(drop_rows_by_null_share(testable(vehicles.select(*ids, *STUDY_COLUMNS)), STUDY_COLUMNS))
+    complete = drop_rows_by_null_share(prepared(vehicles.select(*ids, *STUDY_COLUMNS)), STUDY_COLUMNS)
+    return scored(complete, merge_in=TEXT_COLUMNS)
 
 
 def imputation_origins(vehicles: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def cleaning_funnel(vehicles: DataFrame) -> DataFrame:
     rules = {
         "n_electric": F.col("energie") == ELECTRIC,
         "n_unmeasured": F.col(CONSUMPTION).isNull(),
-        "n_incomplete": lacks_usual_value(testable(vehicles), STUDY_COLUMNS),
+        "n_incomplete": lacks_usual_value(prepared(vehicles), STUDY_COLUMNS),
         "n_natural_gas": normalized("energie") == NATURAL_GAS,
         "n_kept": F.lit(True),
     }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tamis.plans.vehicles.cleaning import SCORE, scored, testable
+from tamis.plans.vehicles.cleaning import SCORE, prepared, scored
 from tamis.plans.vehicles.reports import BRAND, emission_means
 from tamis.streaming.runner import store_aggregate
 
@@ -15,5 +15,5 @@ def update_energy_report(vehicles: DataFrame, folder: str) -> DataFrame:
     A column's share of nulls is not known while records are still coming, so a record is dropped exactly if it
     lacks something that the report uses.
     """
-    complete = scored(testable(vehicles)).dropna(subset=[*BRAND, SCORE, "essai_nox"])
+    complete = scored(prepared(vehicles)).dropna(subset=[*BRAND, SCORE, "essai_nox"])
     return store_aggregate(complete.groupBy(*BRAND).agg(*emission_means()), folder, "report", BRAND)
