@@ -12,7 +12,7 @@ from tamis.functions.names import column, columns
 from tamis.functions.numbers import or_zero, ratio
 from tamis.operators.ordering import with_row_position
 from tamis.operators.profiling import share_of
-from tamis.operators.windows import accumulate, group_sum, row_number, running_sum
+from tamis.operators.windows import Sweep, accumulate, group_sum, row_number, running_sum
 from tamis.runtime import materialize
 
 
@@ -20,7 +20,8 @@ def value_counts(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group, each non-null value's ``n_rows``, ``row_share`` and ``count_rank``; ties go by value."""
     keys = [*by, name]
     counts = materialize(df.where(~any_null(keys)).groupBy(*columns(keys)).agg(F.count("*").alias("n_rows")))
-    ranked = accumulate(counts, by, [-F.col("n_rows"), name], {"_all": group_sum("n_rows"), "count_rank": row_number()})
+    tallies = {"_all": group_sum("n_rows"), "count_rank": row_number()}
+    ranked = accumulate(counts, Sweep(by, [-F.col("n_rows"), name], tallies))
     return ranked.select(*columns(keys), "n_rows", ratio("n_rows", "_all").alias("row_share"), "count_rank")
 
 
@@ -28,7 +29,7 @@ def group_totals(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each non-null key's ``total``, its ``rank`` from the largest and the ``cumulative_share`` up to that rank."""
     totals = df.where(~any_null(keys)).groupBy(*columns(keys)).agg(or_zero(F.sum(column(value))).alias("total"))
     tallies = {"rank": row_number(), "_so_far": running_sum("total"), "_all": group_sum("total")}
-    ranked = accumulate(materialize(totals), [], [-F.col("total"), *keys], tallies)
+    ranked = accumulate(materialize(totals), Sweep([], [-F.col("total"), *keys], tallies))
     return ranked.select(*columns(keys), "total", "rank", ratio("_so_far", "_all").alias("cumulative_share"))
 
 

@@ -12,7 +12,7 @@ from tamis.functions.names import column, columns
 from tamis.functions.numbers import or_zero
 from tamis.operators.joins import join_lookup
 from tamis.operators.profiling import NEARLY_COMPLETE, share_of
-from tamis.operators.windows import accumulate, row_number, running_min
+from tamis.operators.windows import Sweep, accumulate, row_number, running_min
 from tamis.runtime import cached
 
 
@@ -76,7 +76,5 @@ def drop_rare_categories(df: DataFrame, name: str, min_count: int = 3, count: st
 
 def repeated_rows(df: DataFrame, names: Sequence[str], order: str, first: str = "first") -> DataFrame:
     """The rows equal in ``names`` to one with a smaller ``order``, with the ``first`` such order and ``copy_no``."""
-    # Sorting on a hash first settles almost every comparison without looking at the text columns.
-    hashed = df.withColumn("_hash", F.xxhash64(*columns(names)))
-    numbered = accumulate(hashed, ["_hash", *names], [order], {first: running_min(order), "copy_no": row_number()})
-    return numbered.where(F.col("copy_no") > 1).drop("_hash")
+    copies = Sweep(names, [order], {first: running_min(order), "copy_no": row_number()})
+    return accumulate(df, copies).where(F.col("copy_no") > 1)

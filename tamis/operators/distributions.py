@@ -18,7 +18,7 @@ from tamis.functions.names import column, columns
 from tamis.operators.columns import names_of_type
 from tamis.operators.joins import join_lookup, join_null_safe
 from tamis.operators.reshape import listed, melt
-from tamis.operators.windows import Tally, accumulate, accumulate_bounded, group_sum, running_sum
+from tamis.operators.windows import Sweep, Tally, accumulate, accumulate_bounded, group_sum, running_sum
 from tamis.runtime import materialize, task_count
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -40,7 +40,7 @@ class Frequencies:
 
     def with_tallies(self, tallies: Mapping[str, Tally]) -> DataFrame:
         """The table with tallies taken per group, in order of value."""
-        return (accumulate_bounded if self.bounded else accumulate)(self.table, self.by, ["value"], tallies)
+        return (accumulate_bounded if self.bounded else accumulate)(self.table, Sweep(self.by, ["value"], tallies))
 
     def joined_to(self, per_group: DataFrame) -> DataFrame:
         """The table with the columns of a one-row-per-group table."""

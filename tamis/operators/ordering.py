@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tamis.functions.conditions import any_null
 from tamis.functions.names import ColumnOrName, column, columns
 from tamis.operators.joins import join_lookup, join_null_safe
-from tamis.operators.windows import accumulate, row_number, running_min, running_sum
+from tamis.operators.windows import Sweep, accumulate, row_number, running_min, running_sum
 from tamis.runtime import materialize
 
 
@@ -37,15 +37,18 @@ def with_row_position(
     df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = (), name: str = "row_pos", start: int = 0
 ) -> DataFrame:
     """Number the rows of each group, or of the whole table, from ``start`` without gaps. See ``accumulate``."""
-    return accumulate(df, by, order, {name: row_number()}).withColumn(name, column(name) + (start - 1))
+    return accumulate(df, Sweep(by, order, {name: row_number()})).withColumn(name, column(name) + (start - 1))
 
 
 def group_running_total(
-    df: DataFrame, by: Sequence[str], value: str, order: Sequence[ColumnOrName], name: str
+    df: DataFrame, by: Sequence[str], value: str, orders: Mapping[str, Sequence[ColumnOrName]]
 ) -> DataFrame:
-    """Add the running sum of ``value``. It is null on a row that lacks the value or a key; later rows carry on."""
-    summed = accumulate(df, by, order, {name: running_sum(value)})
-    return summed.withColumn(name, F.when(~any_null([value, *by]), column(name)))
+    """Add a running sum of ``value`` for each named order.
+
+    It is null on a row that lacks the value or a key; later rows carry on.
+    """
+    summed = accumulate(df, *(Sweep(by, order, {name: running_sum(value)}) for name, order in orders.items()))
+    return summed.withColumns({name: F.when(~any_null([value, *by]), column(name)) for name in orders})
 
 
 def head_and_tail(df: DataFrame, by: Sequence[str], order: str, n: int = 5) -> DataFrame:
@@ -84,5 +87,5 @@ def pareto_front(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     rows = df.where(~any_null([x, y]))
     lowest = materialize(rows.groupBy(*columns([*by, x])).agg(F.min(column(y)).alias(y)))
     point = F.struct(column(y), column(x))
-    front = accumulate(lowest, by, [x], {"_record": running_min(point)}).where(F.col("_record") == point)
+    front = accumulate(lowest, Sweep(by, [x], {"_record": running_min(point)})).where(F.col("_record") == point)
     return join_lookup(rows, front.drop("_record"), [*by, x, y], "left_semi")

@@ -8,18 +8,18 @@ never the result, and a retried task sees the same slices.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamis.functions.names import ColumnOrName, column, columns
+from tamis.operators.columns import with_computed_once
 from tamis.operators.joins import join_null_safe
 from tamis.runtime import task_count
 
-MIN_ROWS_PER_SLICE = 20_000
+MIN_ROWS_PER_SLICE = 10_000
 _SLICES_PER_TASK = 8
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 20
@@ -64,78 +64,95 @@ def nulls_last(value: ColumnOrName) -> list[Column]:
     return [column(value).isNull(), column(value)]
 
 
-def accumulate_bounded(
-    df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], tallies: Mapping[str, Tally]
-) -> DataFrame:
-    """``accumulate`` as a plain window, for groups whose size is bounded by construction."""
-    ordered = Window.partitionBy(*columns(by)).orderBy(*columns(order))
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return df.withColumns(
-        {name: each.aggregate(each.value).over(so_far if each.running else whole) for name, each in tallies.items()}
-    )
+@dataclass(frozen=True)
+class Sweep:
+    """Tallies by column name, taken within the groups of ``by`` (the whole table if empty) in ``order``.
 
+    The order is ascending with nulls first and must tell a group's rows apart; negate a number to reverse it. A
+    null key forms a group like any other.
+    """
 
-def accumulate(
-    df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], tallies: Mapping[str, Tally]
-) -> DataFrame:
-    """Add a column per tally, taken within the groups of ``by`` (the whole table if empty) in one shuffle.
+    by: Sequence[str]
+    order: Sequence[ColumnOrName]
+    tallies: Mapping[str, Tally]
 
-    ``order`` is ascending with nulls first and must tell a group's rows apart; negate a number to reverse it. A
-    null key forms a group like any other. ``df`` is read more than once, so materialize it if it is costly.
-    """
-    group = F.struct(*(value.alias(f"by_{index}") for index, value in enumerate([F.lit(0), *columns(by)])))
-    terms = [value.alias(f"order_{index}") for index, value in enumerate(columns(order))]
-    sort_key = F.struct(group.alias("group"), *terms)
-    cuts, n_cuts = _cut_points(df, sort_key)
-    sliced = df.withColumn("_slice", _count_not_above(cuts, n_cuts, sort_key))
-    local = accumulate_bounded(sliced, [*by, "_slice"], order, tallies)
-    if not n_cuts:
-        return local.drop("_slice")
-
-    is_cut = (F.get(cuts, F.col("_slice") - 1)["group"] == group) | (F.get(cuts, "_slice")["group"] == group)
-    # Only the first and the last group of a slice can be cut: at most 2 × _MAX_SLICES rows are broadcast.
-    elsewhere = F.broadcast(_other_slices(sliced.where(is_cut), by, tallies))
-    completed = join_null_safe(local, elsewhere, [*by, "_slice"], "left")
-    merged = [each.merge(column(name), column(f"_other_{name}")).alias(name) for name, each in tallies.items()]
-    return completed.select(*columns(df.columns), *merged)
-
-
-def _cut_points(df: DataFrame, sort_key: Column) -> tuple[Column, int]:
-    """A constant sorted array of sort keys that splits ``df`` about evenly, and its length."""
-    n_rows = df.count()
-    most_slices = min(_SLICES_PER_TASK * task_count(df.sparkSession), _MAX_SLICES)
-    n_slices = min(math.ceil(n_rows / MIN_ROWS_PER_SLICE), most_slices)
-    fraction = min(1.0, _SAMPLES_PER_SLICE * n_slices / max(n_rows, 1))
-    sample = df.select(sort_key.alias("key")).sample(fraction, seed=0)
-    evenly_spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, at: (at + 1) % _SAMPLES_PER_SLICE == 0)
-    cuts = sample.agg(evenly_spaced.alias("cuts"))
-    as_json, n_cuts = cuts.select(F.to_json("cuts"), F.size("cuts")).first() if n_slices > 1 else ("[]", 0)
-    return F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType), n_cuts
+    def sort_key(self) -> Column:
+        """What the table is sliced on. A hash stands in for the group, which keeps comparisons cheap."""
+        terms = [term.alias(f"term_{index}") for index, term in enumerate(columns(self.order))]
+        return F.struct(F.xxhash64(F.lit(0), *columns(self.by)).alias("group"), *terms)
 
 
-def _count_not_above(sorted_values: Column, length: int, value: Column) -> Column:
-    """Binary search: how many of ``sorted_values`` are at most ``value``."""
-    steps = F.array(*(F.lit(1 << power) for power in reversed(range(max(length.bit_length(), 1)))))
+def accumulate_bounded(df: DataFrame, sweep: Sweep) -> DataFrame:
+    """``accumulate`` as a plain window, for groups whose size is bounded by construction."""
+    ordered = Window.partitionBy(*columns(sweep.by)).orderBy(*columns(sweep.order))
+
+    def over_group(tally: Tally) -> Column:
+        end = Window.currentRow if tally.running else Window.unboundedFollowing
+        return tally.aggregate(tally.value).over(ordered.rowsBetween(Window.unboundedPreceding, end))
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(sorted_values, count + step - 1) <= value, count + step).otherwise(count)
+    return df.withColumns({name: over_group(tally) for name, tally in sweep.tallies.items()})
 
-    return F.aggregate(steps, F.lit(0), advance)
 
+def accumulate(df: DataFrame, *sweeps: Sweep) -> DataFrame:
+    """Add the tallies of each sweep as columns, with one shuffle per sweep.
 
-def _other_slices(sliced: DataFrame, by: Sequence[str], tallies: Mapping[str, Tally]) -> DataFrame:
+    ``df`` is read more than once, so materialize it if it is costly.
+    """
+    result = df
+    for sweep, (cuts, n_cuts) in zip(sweeps, _cut_points(df, sweeps)):
+        part = ["_group", *sweep.by, "_slice"]
+        local = accumulate_bounded(_with_slices(result, sweep, cuts, n_cuts), replace(sweep, by=part))
+        if n_cuts:
+            before, after = (F.get(cuts["group"], F.col("_slice") + offset) for offset in (-1, 0))
+            cut_groups = _with_slices(df, sweep, cuts, n_cuts).where(F.col("_group").isin(before, after))
+            # Only the first and the last group of a slice can be cut: at most 2 × _MAX_SLICES rows are broadcast.
+            local = join_null_safe(local, F.broadcast(_other_slices(cut_groups, sweep)), part, "left").withColumns(
+                {name: each.merge(column(name), column(f"_other_{name}")) for name, each in sweep.tallies.items()}
+            )
+        result = local.select(*columns([*result.columns, *sweep.tallies]))
+    return result
+
+
+def _cut_points(df: DataFrame, sweeps: Sequence[Sweep]) -> list[tuple[Column, int]]:
+    """Per sweep, a constant sorted array of sort keys that splits ``df`` about evenly, and its length."""
+    n_rows = df.count()
+    n_slices = min(n_rows // MIN_ROWS_PER_SLICE, _SLICES_PER_TASK * task_count(df.sparkSession), _MAX_SLICES)
+    if n_slices < 2:
+        return [(F.array(), 0)] * len(sweeps)
+    sample = df.sample(min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows), seed=0)
+    sorted_keys = [F.sort_array(F.collect_list(sweep.sort_key())) for sweep in sweeps]
+    cuts = sample.agg(*(F.filter(keys, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0) for keys in sorted_keys))
+    found = cuts.select(*(F.struct(F.to_json(cuts[index]), F.size(cuts[index])) for index in range(len(sweeps))))
+    # Catalyst folds this cast into one literal, whereas from_json would parse the text again for every row.
+    return [
+        (F.parse_json(F.lit(text)).cast(field.dataType.toNullable()), length)
+        for (text, length), field in zip(found.first(), cuts.schema)
+    ]
+
+
+def _with_slices(df: DataFrame, sweep: Sweep, cuts: Column, n_cuts: int) -> DataFrame:
+    """Add ``_group``, the group's hash, and ``_slice``, the number of cuts not above the row, by binary search."""
+    searched = df.withColumns({"_key": sweep.sort_key(), "_slice": F.lit(0)})
+    for step in (1 << power for power in reversed(range(n_cuts.bit_length()))):
+        is_beyond = F.get(cuts, F.col("_slice") + (step - 1)) <= F.col("_key")
+        searched = searched.withColumn("_slice", F.col("_slice") + F.when(is_beyond, step).otherwise(0))
+    return with_computed_once(searched, "_slice", F.col("_slice")).withColumn("_group", F.col("_key.group"))
+
+
+def _other_slices(sliced: DataFrame, sweep: Sweep) -> DataFrame:
     """Per group and slice, what the slices before it (and after it, for whole-group tallies) contribute."""
-    parts = sliced.groupBy(*columns(by), "_slice").agg(
-        *(each.aggregate(each.value).alias(name) for name, each in tallies.items())
+    group = columns(["_group", *sweep.by])
+    parts = sliced.groupBy(*group, "_slice").agg(
+        *(each.aggregate(each.value).alias(name) for name, each in sweep.tallies.items())
+    )
+    before, after = (
+        Window.partitionBy(*group).orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+        for direction in (F.asc, F.desc)
     )
-    slices = Window.partitionBy(*columns(by))
-    before = slices.orderBy(F.asc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
-    after = slices.orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
 
     def contribution(name: str, tally: Tally) -> Column:
         part = tally.aggregate(column(name))
         return part.over(before) if tally.running else tally.merge(part.over(before), part.over(after))
 
-    others = [contribution(name, each).alias(f"_other_{name}") for name, each in tallies.items()]
-    return parts.select(*columns(by), "_slice", *others)
+    others = [contribution(name, each).alias(f"_other_{name}") for name, each in sweep.tallies.items()]
+    return parts.select(*group, "_slice", *others)

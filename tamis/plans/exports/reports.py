@@ -35,9 +35,7 @@ def running_amounts(lines: DataFrame) -> DataFrame:
     """Each line's running amount within its file and class, in file order and in calendar order."""
     series = [*FILE, "code_atc", "libelle_atc"]
     orders = {"running_by_file": ["line_id"], "running_by_month": [*nulls_last("month_start"), "line_id"]}
-    running = lines.select("line_id", *series, "month_start", "montant")
-    for name, order in orders.items():
-        running = group_running_total(running, series, "montant", order, name)
+    running = group_running_total(lines, series, "montant", orders)
     return running.select("line_id", "montant", *(F.col(name).cast(MONEY) for name in orders))
 
 

@@ -16,7 +16,7 @@ from tamis.functions.names import ColumnOrName
 from tamis.functions.numbers import to_integer
 from tamis.functions.text import concat_columns
 from tamis.operators.columns import with_computed_once
-from tamis.operators.windows import accumulate, row_number, running_min
+from tamis.operators.windows import Sweep, accumulate, row_number, running_min
 from tamis.runtime import materialize
 
 CUT_MINUTES = 60
@@ -63,12 +63,10 @@ def category_ranking(finishers: DataFrame) -> DataFrame:
     timed = with_computed_once(finishers, "total_seconds", duration_seconds("temps")).dropna(subset="total_seconds")
     results = materialize(timed.select("result_id", "race_id", "total_seconds", category).distinct())
     order = ["total_seconds", "result_id"]
-    in_race = accumulate(results, ["race_id"], order, {"race_rank": row_number()})
-    in_category = accumulate(
-        in_race, ["race_id", "category"], order, {"place": row_number(), "best": running_min("total_seconds")}
-    )
+    in_race = Sweep(["race_id"], order, {"race_rank": row_number()})
+    in_category = Sweep(["race_id", "category"], order, {"place": row_number(), "best": running_min("total_seconds")})
     has_category = F.col("category").isNotNull()
-    return in_category.select(
+    return accumulate(results, in_race, in_category).select(
         "result_id",
         "race_id",
         "total_seconds",

@@ -13,7 +13,7 @@ from tamis.operators.aggregates import value_counts
 from tamis.operators.bootstrap import group_mean_interval
 from tamis.operators.distributions import describe, frequencies
 from tamis.operators.ordering import pareto_front, top_k_per_group, with_row_position
-from tamis.operators.windows import nulls_last
+from tamis.operators.windows import Sweep, accumulate, nulls_last, row_number
 from tamis.plans.vehicles.cleaning import PLUG_IN_PETROL, SCORE
 from tamis.runtime import materialize
 
@@ -54,9 +54,8 @@ def brand_report(vehicles: DataFrame, segments: Sequence[str] = SEGMENTS) -> Dat
     """Each segment's brands, ranked by number of vehicles and by mean score, with the three most frequent marked."""
     brands = _in_segments(vehicles, segments).groupBy(*BRAND).agg(*emission_means()).drop("mean_nox")
     orders = {"count_rank": [-F.col("n_rows")], "score_rank": nulls_last(_comparable("mean_score"))}
-    ranked = materialize(brands)
-    for name, order in orders.items():
-        ranked = with_row_position(ranked, [*order, "marque"], ["energie"], name, start=1)
+    sweeps = [Sweep(["energie"], [*order, "marque"], {name: row_number()}) for name, order in orders.items()]
+    ranked = accumulate(materialize(brands), *sweeps)
     ranks = [F.col(name).cast("int") for name in orders]
     return ranked.select(*brands.columns, *ranks, (F.col("count_rank") <= _TOP_BRANDS).alias("top3"))
 
