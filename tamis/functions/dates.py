@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tamis.functions.names import ColumnOrName, column
+from tamis.functions.text import regex_extract
 
 MONTH_NUMBER = "(?:0[1-9]|1[0-2])"
 _DURATION = r"\A[0-9]{1,3}:[0-9]{1,3}:[0-9]{1,3}\z"
@@ -13,7 +14,7 @@ _DURATION = r"\A[0-9]{1,3}:[0-9]{1,3}:[0-9]{1,3}\z"
 
 def parse_year_month(text: ColumnOrName, pattern: str = rf"\A([0-9]{{4}}-{MONTH_NUMBER})\z") -> Column:
     """The first day of the ``YYYY-MM`` that ``pattern`` captures, by default the whole text."""
-    return F.regexp_extract(column(text), pattern, 1).try_cast("date")
+    return regex_extract(text, pattern).try_cast("date")
 
 
 def date_from_parts(year: ColumnOrName, month: ColumnOrName) -> Column:

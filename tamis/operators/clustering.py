@@ -16,29 +16,8 @@ from tamis.functions.names import column, columns
 from tamis.runtime import cached
 
 Centre = tuple[float, ...]
-
-
-def _distances(features: Sequence[str], scales: Sequence[float], centres: Sequence[Centre]) -> Column:
-    """An array of the squared scaled distances from a row to each centre."""
-
-    def squared_distance(centre: Centre) -> Column:
-        gaps = [(column(name) - middle) / scale for name, middle, scale in zip(features, centre, scales)]
-        return sum(gap * gap for gap in gaps)
-
-    return F.array(*map(squared_distance, centres))
-
-
-def _nearest(distances: Column) -> Column:
-    return F.array_position(distances, F.array_min(distances)).cast("int")
-
-
-def _step(points: DataFrame, features: Sequence[str], cluster: Column, before: Column) -> tuple[dict[int, Centre], int]:
-    """The mean of each non-empty cluster, and the number of rows whose cluster is not the one ``before``."""
-    weight = F.col("_weight")
-    means = [F.sum(column(name) * weight) / F.sum(weight) for name in features]
-    moved = F.sum(F.when(cluster != before, weight).otherwise(0))
-    clusters = points.groupBy(cluster.alias("_cluster")).agg(moved, *means).collect()
-    return {row[0]: tuple(row[2:]) for row in clusters}, sum(row[1] for row in clusters)
+# A squared distance that only rounding errors can explain.
+_SAME_POINT = 1e-18
 
 
 def k_means(df: DataFrame, features: Sequence[str], k: int, settled_share: float = 0.005) -> Column:
@@ -47,33 +26,49 @@ def k_means(df: DataFrame, features: Sequence[str], k: int, settled_share: float
     Clusters are numbered from 1 by their mean of the first feature. The steps end once no more than
     ``settled_share`` of the rows are nearer to another cluster's mean than to their own.
     """
-    leading = column(features[0])
-    cut_shares = [part / k for part in range(1, k)]
-    n_rows, cuts, *deviations = df.agg(
-        F.count("*"), F.percentile_approx(leading, cut_shares), *map(F.stddev_pop, columns(features))
-    ).first()
+    leading, cut_shares = column(features[0]), [part / k for part in range(1, k)]
+    moments = [F.struct(F.avg(value), F.stddev_pop(value)) for value in columns(features)]
+    n_rows, cuts, *scales = df.agg(F.count("*"), F.percentile_approx(leading, cut_shares), *moments).first()
     if not n_rows:
         return F.lit(None).cast("int")
-    scales = [deviation or 1.0 for deviation in deviations]
+    axes = [(value - mean) / (deviation or 1.0) for value, (mean, deviation) in zip(columns(features), scales)]
 
     with cached(df.groupBy(*columns(features)).agg(F.count("*").alias("_weight"))) as points:
         cluster = 1 + sum((leading > cut).cast("int") for cut in cuts)
-        means, _ = _step(points, features, cluster, cluster)
+        means, _ = _step(points, axes, cluster, cluster)
         while True:
-            centres = _refill(points, features, scales, [means[number] for number in sorted(means)], k)
-            proposal = _nearest(_distances(features, scales, centres))
-            proposed_means, n_moved = _step(points, features, proposal, cluster)
+            centres = _refill(points, axes, [means[number] for number in sorted(means)], k)
+            proposal = _nearest(axes, centres)["number"]
+            proposed_means, n_moved = _step(points, axes, proposal, cluster)
             if n_moved <= settled_share * n_rows and len(proposed_means) <= len(means):
                 return F.array_position(F.lit(sorted(means, key=means.get)), cluster).cast("int")
             cluster, means = proposal, proposed_means
 
 
-def _refill(
-    points: DataFrame, features: Sequence[str], scales: Sequence[float], centres: list[Centre], k: int
-) -> list[Centre]:
-    """Restart each empty cluster at the point that is farthest from the other centres."""
+def _nearest(axes: Sequence[Column], centres: Sequence[Centre]) -> Column:
+    """The squared ``distance`` to the nearest centre and that centre's ``number``, from 1."""
+
+    def candidate(number: int, centre: Centre) -> Column:
+        distance = sum(F.pow(axis - middle, 2) for axis, middle in zip(axes, centre))
+        return F.struct(distance.alias("distance"), F.lit(number).alias("number"))
+
+    return F.array_min(F.array(*(candidate(number, centre) for number, centre in enumerate(centres, start=1))))
+
+
+def _step(points: DataFrame, axes: Sequence[Column], cluster: Column, before: Column) -> tuple[dict[int, Centre], int]:
+    """The mean of each non-empty cluster, and the number of rows whose cluster is not the one ``before``."""
+    weight = F.col("_weight")
+    means = [F.sum(axis * weight) / F.sum(weight) for axis in axes]
+    moved = F.sum(F.when(F.col("_cluster") != before, weight).otherwise(0))
+    clusters = points.withColumn("_cluster", cluster).groupBy("_cluster").agg(moved, *means).collect()
+    return {row[0]: tuple(row[2:]) for row in clusters}, sum(row[1] for row in clusters)
+
+
+def _refill(points: DataFrame, axes: Sequence[Column], centres: list[Centre], k: int) -> list[Centre]:
+    """Restart each empty cluster at the point farthest from the other centres, while there is one that is apart."""
     while len(centres) < k:
-        remoteness = F.array_min(_distances(features, scales, centres))
-        _, *farthest = points.agg(F.max(F.struct(remoteness, *columns(features)))).first()[0]
+        distance, *farthest = points.agg(F.max(F.struct(_nearest(axes, centres)["distance"], *axes))).first()[0]
+        if distance < _SAME_POINT:
+            break
         centres = [*centres, tuple(farthest)]
     return centres

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
 from tamis.functions.accents import fold_text
 from tamis.functions.names import column, columns
-from tamis.functions.numbers import round_half_even
+from tamis.functions.numbers import BIGINT_TEXT, comma_to_numeric, round_half_even, to_numeric
 
 
 def names_of_type(df: DataFrame, *types: type[DataType]) -> list[str]:
@@ -29,6 +29,28 @@ def map_text_columns(df: DataFrame, convert: Callable[[Column], Column]) -> Data
     return map_columns(df, names_of_type(df, StringType), convert)
 
 
+def infer_numeric_columns(df: DataFrame, decimal: str = ".", as_text: Sequence[str] = ()) -> DataFrame:
+    """Turn each text column whose values are all numbers into bigint or double, judged over the whole table.
+
+    Name identifiers such as product codes in ``as_text``, or they lose their leading zeros.
+    """
+    to_double = {".": to_numeric, ",": comma_to_numeric}[decimal]
+    names = [name for name in names_of_type(df, StringType) if name not in as_text]
+
+    def fits(text: Column) -> Column:
+        return F.struct(F.every(text.rlike(BIGINT_TEXT)), F.every(F.when(text.isNotNull(), to_double(text).isNotNull())))
+
+    found = dict(zip(names, df.agg(*map(fits, columns(names))).first())) if names else {}
+    whole = [name for name, (is_whole, _) in found.items() if is_whole]
+    fractional = [name for name, (is_whole, is_number) in found.items() if is_number and not is_whole]
+    return map_columns(map_columns(df, whole, lambda text: text.cast("bigint")), fractional, to_double)
+
+
+def replace_in_strings(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """Replace the matches of a regular expression inside every text column."""
+    return map_text_columns(df, lambda text: F.regexp_replace(text, pattern, replacement))
+
+
 def round_numeric(df: DataFrame, decimals: int = 2) -> DataFrame:
     """Round every floating-point column with ``round_half_even``."""
     return map_columns(df, names_of_type(df, DoubleType, FloatType), lambda value: round_half_even(value, decimals))

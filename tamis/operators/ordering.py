@@ -73,9 +73,10 @@ def head_and_tail(df: DataFrame, by: Sequence[str], order: str, n: int = 5) -> D
 def drop_last_row(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Remove the last row of each group, such as a footer.
 
-    The anti-join is on the whole position, which is unique, so a large group does not meet in one task.
+    The anti-join is on the whole position, which is unique, so a large group does not meet in one task. The last
+    positions are stored first: knowing their size, Spark leaves ``df`` unshuffled if they are few.
     """
-    last = latest_per_key(df.select(*columns([*by, *order])), by, order)
+    last = materialize(latest_per_key(df.select(*columns([*by, *order])), by, order))
     return join_null_safe(df, last, [*by, *order], "left_anti")
 
 

@@ -26,10 +26,16 @@ def cell(heading: Column, value: Column) -> Column:
     return F.struct(heading.alias("heading"), value.alias("val"))
 
 
+def has_no_repeats(values: Column) -> Column:
+    """Whether the elements of an array are distinct and not null: the usual case, which allows a shortcut."""
+    return F.size(F.array_compact(F.array_distinct(values))) == F.size(values)
+
+
 def first_per_heading(cells: ColumnOrName) -> Column:
     """The cells that have a heading, without those that repeat an earlier heading of their row."""
     cells = column(cells)
-    return F.filter(cells, lambda each, index: F.array_position(cells["heading"], each["heading"]) == index + 1)
+    firsts = F.filter(cells, lambda each, index: F.array_position(cells["heading"], each["heading"]) == index + 1)
+    return F.when(has_no_repeats(cells["heading"]), cells).otherwise(firsts)
 
 
 def columns_to_cells(df: DataFrame, ids: Sequence[str], value_type: str = "double") -> DataFrame:
@@ -111,8 +117,8 @@ def _spread_cells(rows: DataFrame, headings: Sequence[str]) -> DataFrame:
     if not headings:
         return rows.select(*columns(ids))
     value_type = rows.schema["cells"].dataType.elementType["val"].dataType
-    # A row has a few of the many headings. Through JSON each cell finds its column by hash, whereas a map lookup
+    # A row has a few of the many headings. In this cast each cell finds its column by hash, whereas a map lookup
     # per column would scan the row's cells once for every column.
-    as_json = F.to_json(F.map_from_entries(first_per_heading("cells")))
-    record = F.from_json(as_json, StructType([StructField(heading, value_type) for heading in headings]))
+    by_heading = F.to_variant_object(F.map_from_entries(first_per_heading("cells")))
+    record = by_heading.cast(StructType([StructField(heading, value_type) for heading in headings]))
     return rows.select(*columns(ids), F.inline(F.array(record)).alias(*unique_names(headings, taken=ids)))

@@ -24,13 +24,11 @@ AUDITED_CLASS = "L01"
 # Antiglaucoma preparations, the family whose lines the audits list.
 AUDITED_FAMILY = "S01E"
 
-_CLASS_TOTALS = """
-    SELECT office_id, edition, atc_level, like_pattern,
-           count_if(code_atc LIKE like_pattern) AS n_lines,
-           CAST(sum(montant) FILTER (WHERE code_atc LIKE like_pattern) AS DECIMAL(20, 2)) AS total_montant
-    FROM exports LATERAL VIEW explode(:patterns) AS like_pattern
-    GROUP BY office_id, edition, atc_level, like_pattern
-"""
+_PATTERN_TOTAL = """struct(
+    :{name} AS like_pattern,
+    count_if(code_atc LIKE :{name}) AS n_lines,
+    CAST(sum(montant) FILTER (WHERE code_atc LIKE :{name}) AS DECIMAL(20, 2)) AS total_montant
+)"""
 
 
 def _is_short() -> Column:
@@ -74,7 +72,10 @@ def class_totals(
     lines: DataFrame, patterns: Sequence[str] = (AUDITED_CLASS, f"{AUDITED_CLASS}%", f"{AUDITED_FAMILY}%")
 ) -> DataFrame:
     """Per file and ``LIKE`` pattern, the matching lines and their amount, which is null without any."""
-    return sql_query(lines.sparkSession, _CLASS_TOTALS, {"exports": lines}, {"patterns": F.lit(list(patterns))})
+    parameters = {f"pattern_{index}": pattern for index, pattern in enumerate(patterns)}
+    totals = ", ".join(_PATTERN_TOTAL.format(name=name) for name in parameters)
+    statement = f"SELECT {', '.join(FILE)}, inline(array({totals})) FROM exports GROUP BY {', '.join(FILE)}"
+    return sql_query(lines.sparkSession, statement, {"exports": lines}, parameters)
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tamis.sources.delimited import read_csv, write_csv
+from tamis.sources.delimited import csv_column_names, read_csv, write_csv
 from tamis.sources.outputs import current, publish
 
 EDITIONS = ("first", "bis")
@@ -38,9 +38,17 @@ def write_exports(lines: DataFrame, output: str) -> str:
     return publish(lines.select(*LINE), output, partial(write_csv, by=["atc_level"]))
 
 
-def read_exports(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    """Typed lines from the CSV files of ``write_exports``; a table of lines passes through."""
+def read_exports(spark: SparkSession, source: str | DataFrame, edition: str = "first") -> DataFrame:
+    """Typed lines from CSV files in a folder per level; a table of lines passes through.
+
+    Files that come straight from the monthly job have neither line ids nor an edition. Their lines are numbered in
+    reading order and count as ``edition``.
+    """
     if isinstance(source, DataFrame):
         return source
-    schema = StructType.fromDDL(LINE_SCHEMA)
-    return read_csv(spark, current(spark, source), schema, enforceSchema=False).select(*LINE)
+    folder, declared = current(spark, source), StructType.fromDDL(LINE_SCHEMA)
+    defaults = {"line_id": F.monotonically_increasing_id(), "edition": F.lit(edition)}
+    present = csv_column_names(spark, folder)
+    absent = {name: default for name, default in defaults.items() if name not in present}
+    schema = StructType([field for field in declared if field.name not in absent])
+    return read_csv(spark, folder, schema, enforceSchema=False).withColumns(absent).select(*LINE)

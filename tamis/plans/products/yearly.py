@@ -16,7 +16,7 @@ from tamis.functions.numbers import to_numeric
 from tamis.functions.text import underscored
 from tamis.operators.joins import join_on_key
 from tamis.operators.ordering import drop_last_row
-from tamis.operators.reshape import cell
+from tamis.operators.reshape import cell, has_no_repeats
 from tamis.plans.products.sheets import DESCRIPTIVE, EXPORTED, OFFICE_YEAR, PRODUCT, without_footers
 from tamis.plans.reimbursement import MEASURES, heading_measure, heading_month, paired_cells, split_halves
 from tamis.plans.workbooks.deliveries import HEADER_ROW
@@ -138,6 +138,7 @@ def as_cells(pairs: DataFrame) -> DataFrame:
     def numbered(heading: Column, index: Column) -> Column:
         copy = F.size(F.filter(F.slice("headings", 1, index + 1), lambda earlier: earlier == heading))
         is_first = F.array_position("headings", heading) == index + 1
-        return cell(F.when(is_first, heading).otherwise(F.concat(heading, F.lit("~"), copy)), F.get("vals", index))
+        return F.when(is_first, heading).otherwise(F.concat(heading, F.lit("~"), copy))
 
-    return pairs.withColumn("cells", F.transform("headings", numbered)).drop("headings", "vals")
+    names = F.when(has_no_repeats(F.col("headings")), F.col("headings")).otherwise(F.transform("headings", numbered))
+    return pairs.withColumn("cells", F.zip_with(names, "vals", cell)).drop("headings", "vals")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tamis.functions.names import ColumnOrName, column
 from tamis.functions.text import null_if_missing
-from tamis.operators.columns import map_text_columns
+from tamis.operators.columns import infer_numeric_columns, map_text_columns
 
 # RFC 4180 quoting and untouched padding; Spark would otherwise escape with backslashes and trim.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -43,6 +43,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return map_text_columns(read_csv_verbatim(spark, path, schema, **options), null_if_missing)
 
 
+def read_csv_inferred(
+    spark: SparkSession, path: str, separator: str = ",", decimal: str = ".", as_text: Sequence[str] = ()
+) -> DataFrame:
+    """Read files from elsewhere, in any locale, giving every column but ``as_text`` the narrowest type that fits."""
+    return infer_numeric_columns(read_csv(spark, path, sep=separator, lineSep=None), decimal, as_text)
+
+
+def csv_column_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in the header of the files under ``path``; none if there are no files."""
+    has_files = spark.read.text(path).inputFiles()
+    return read_csv_verbatim(spark, path).columns if has_files else []
+
+
 def read_text_files(spark: SparkSession, folder: str, glob: str, text: str) -> DataFrame:
     """One row per matching file under ``folder``: its ``path``, ``modified_at`` and content in column ``text``."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True)

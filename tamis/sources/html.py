@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,64 +15,49 @@ from tamis.runtime import ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
-# HTML elements that never have content, and those whose content is not text.
+# Splitting on this is several times faster than html.parser, and the same on every Python version.
+_MARKUP = re.compile(
+    r"""<(?:
+        (script|style)[\s/>] .*? (?:</\1\s*>|\Z)                                  # code, with all it holds
+      | (/?) ([a-z][^\s/>]*+) (?:=\s*+"[^"]*+"|=\s*+'[^']*+'|/(?!>)|[^/>])*+ (/?)>  # a tag
+      | !-- .*? (?:-->|\Z)                                                        # a comment
+      | [a-z/!?] [^>]*+ >?                                                        # a declaration or a cut-off tag
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+# HTML elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_CODE_TAGS = ("script", "style")
-_CUT_OFF_MARKUP = re.compile("<[A-Za-z/!?]")
 _PAGES_PER_BATCH = 64
 
 
-class _RowCollector(HTMLParser):
-    """Gathers the text of each cell under each open row. An unclosed element ends with its parent or the page."""
-
-    def __init__(self, row_tag: str, cell_tags: Collection[str]) -> None:
-        super().__init__()
-        self.row_tag, self.cell_tags = row_tag, cell_tags
-        self.rows: list[list[list[str]]] = []
-        self.open_tags: list[str] = []
-        self.open_counts: Counter[str] = Counter()
-        self.open_rows: list[list[list[str]]] = []
-        self.open_cells: list[list[str]] = []
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _VOID_TAGS:
-            return
-        self.open_tags.append(tag)
-        self.open_counts[tag] += 1
-        if tag == self.row_tag:
-            self.rows.append([])
-            self.open_rows.append(self.rows[-1])
-        elif tag in self.cell_tags:
-            self.open_cells.append([])
-            for row in self.open_rows:
-                row.append(self.open_cells[-1])
-
-    def handle_endtag(self, tag: str) -> None:
-        closed = None
-        while self.open_counts[tag] and closed != tag:
-            closed = self.open_tags.pop()
-            self.open_counts[closed] -= 1
-            if closed == self.row_tag:
-                self.open_rows.pop()
-            elif closed in self.cell_tags:
-                self.open_cells.pop()
-
-    def handle_data(self, data: str) -> None:
-        if self.open_cells and self.open_tags[-1] not in _CODE_TAGS:
-            for cell in self.open_cells:
-                cell.append(data)
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        # Browsers read <![...]> as a comment, while the standard parser raises on keywords it does not know.
-        return self.parse_bogus_comment(i, report)
-
-
 def _page_rows(page: str | None, row_tag: str, cell_tags: Collection[str]) -> list[list[str]]:
-    collector = _RowCollector(row_tag, cell_tags)
-    collector.feed(page or "")
-    if not _CUT_OFF_MARKUP.match(collector.rawdata):
-        collector.close()
-    return [["".join(cell) for cell in row] for row in collector.rows]
+    """The texts of the cells under each row. An unclosed element ends with its parent or with the page."""
+    rows, open_rows, open_cells, open_tags, n_open = [], [], [], [], defaultdict(int)
+    pieces = iter(_MARKUP.split(page or "")[1:])
+    for _, is_end, tag, is_empty, text_after in zip(*[pieces] * (_MARKUP.groups + 1)):
+        tag = tag and tag.lower()
+        if tag and not is_end and tag not in _VOID_TAGS:
+            open_tags.append(tag)
+            n_open[tag] += 1
+            if tag == row_tag:
+                rows.append([])
+                open_rows.append(rows[-1])
+            elif tag in cell_tags:
+                open_cells.append([])
+                for row in open_rows:
+                    row.append(open_cells[-1])
+        closed = None
+        while (is_end or is_empty) and closed != tag and n_open[tag]:
+            closed = open_tags.pop()
+            n_open[closed] -= 1
+            if closed == row_tag:
+                open_rows.pop()
+            elif closed in cell_tags:
+                open_cells.pop()
+        if text_after:
+            for cell in open_cells:
+                cell.append(unescape(text_after))
+    return [["".join(cell) for cell in row] for row in rows]
 
 
 def with_table_rows(

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tamis.functions.names import column, columns
-from tamis.operators.joins import join_null_safe
 from tamis.operators.ordering import latest_per_key
 from tamis.sources.outputs import Version, publish, versions
 
@@ -36,24 +35,37 @@ class KeyedTable:
     compact_every: int = 32
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in its (non-null) key columns."""
+        """The current rows, or only those that agree with a row of ``matching``.
+
+        ``matching`` has some of the key columns, the first among them, and no nulls.
+        """
         snapshot, changes = self._live_versions()
         rows = self._scan([*snapshot, *changes])
         if matching is not None and (snapshot or changes):
             rows = self._restrict(rows, matching)
         if len(snapshot) + len(changes) > 1:
             rows = latest_per_key(rows, self.key, [*self.recency, "_change"])
-        return rows.where(~F.col("_removed")).select(*columns(self.schema.names))
+        return rows.where("_exists").select(*columns(self.schema.names))
+
+    def newer(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that would win their key, each with the ``stored`` row that it replaces, if any."""
+        stored = self.read(rows.select(*columns(self.key))).select(*columns(self.key), F.struct("*").alias("stored"))
+        compared = latest_per_key(rows, self.key, self.recency).join(stored, list(self.key), "left")
+        stored_recency = F.struct(*(F.col("stored")[name].alias(name) for name in self.recency))
+        return compared.where(F.col("stored").isNull() | (F.struct(*columns(self.recency)) > stored_recency))
 
     def upsert(self, rows: DataFrame, change: int | None = None) -> None:
         """Add or replace ``rows``, which hold each key once. A ``change`` number seen before is skipped."""
-        self._commit(rows.withColumn("_removed", F.lit(False)), change)
+        self._commit(self._marked(rows, exists=True), change)
 
     def replace(self, scope: DataFrame, rows: DataFrame, change: int | None = None) -> None:
-        """Make ``rows`` the only content of the part of the table that matches ``scope``."""
-        gone = join_null_safe(self.read(scope), rows.select(*columns(self.key)), self.key, "left_anti")
-        kept = rows.select(*columns(self.schema.names), F.lit(False).alias("_removed"))
-        self._commit(kept.unionByName(gone.withColumn("_removed", F.lit(True))), change)
+        """In a table without ``recency``, make ``rows`` the only content of the part that matches ``scope``."""
+        candidates = self._marked(rows, exists=True).union(self._marked(self.read(scope), exists=False))
+        self._commit(latest_per_key(candidates, self.key, ["_exists"]), change)
+
+    def _marked(self, rows: DataFrame, exists: bool) -> DataFrame:
+        typed = [column(field.name).cast(field.dataType) for field in self.schema]
+        return rows.select(*typed, F.lit(exists).alias("_exists"))
 
     def _live_versions(self) -> tuple[list[Version], list[Version]]:
         """The newest snapshot, if any, and the change sets since."""
@@ -62,9 +74,9 @@ class KeyedTable:
         return snapshot, [each for each in versions(self.spark, f"{self.path}/changes") if each.number > folded]
 
     def _scan(self, stored: Sequence[Version]) -> DataFrame:
-        schema = StructType([*self.schema, *StructType.fromDDL("_removed boolean, _change bigint")])
+        schema = StructType([*self.schema, *StructType.fromDDL("_exists boolean, _change bigint")])
         if not stored:
-            return self.spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(version.folder for version in stored))
 
     def _restrict(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
@@ -81,12 +93,8 @@ class KeyedTable:
             return
         self._write(rows, "changes", change)
         if len(changes) + 1 >= self.compact_every:
-            self._write(self.read().withColumn("_removed", F.lit(False)), "snapshots", change)
+            self._write(self._marked(self.read(), exists=True), "snapshots", change)
 
     def _write(self, rows: DataFrame, kind: str, change: int) -> None:
-        stamped = rows.select(
-            *(column(field.name).cast(field.dataType) for field in self.schema),
-            "_removed",
-            F.lit(change).cast("bigint").alias("_change"),
-        )
+        stamped = rows.withColumn("_change", F.lit(change).cast("bigint"))
         publish(stamped.sortWithinPartitions(*columns(self.key)), f"{self.path}/{kind}", number=change)

@@ -7,9 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a folder of tables keeps the table ``name``, as a file or as a folder of files."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table stored as ``<folder>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """The table ``name`` of a folder of tables."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def write_parquet(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:

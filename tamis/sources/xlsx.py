@@ -50,8 +50,10 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
 
 
 def _text(item: ElementTree.Element) -> str:
-    runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), "".join(run.text or "" for run in runs))
+    """A string item's own text or that of its formatted runs, without phonetic guides."""
+    namespace = item.tag[:-2]
+    text = "".join([run.findtext(namespace + "t", "") for run in (item, *item.findall(namespace + "r"))])
+    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
 def _column_index(address: str) -> int:

@@ -6,42 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamis.plans.classes.monthly import POSITION
 from tamis.runtime import scratch_folder
-from tamis.sources.tables import read_table
+from tamis.sources.tables import table_path
 from tamis.streaming import races, reimbursements, vehicles
 from tamis.streaming.runner import replay
 
 
 def stream_workbooks_to_monthly(spark: SparkSession, tables: str) -> DataFrame:
     """The monthly reimbursement table, kept current as workbooks arrive late, twice or corrected."""
-    feed = replay(read_table(spark, tables, "workbooks"), by=["workbook_id"])
+    feed = replay(spark, table_path(tables, "workbooks"), by=["workbook_id"])
     return reimbursements.update_monthly_table(feed, scratch_folder(spark))
 
 
 def stream_half_year_pairing(spark: SparkSession, tables: str) -> DataFrame:
     """Head and tail sheet rows, paired as they arrive, months apart and in either order."""
-    feed = replay(read_table(spark, tables, "class_rows"), by=[*POSITION, "half"])
+    feed = replay(spark, table_path(tables, "class_rows"), by=[*POSITION, "half"])
     return reimbursements.append_half_year_pairs(feed, scratch_folder(spark))
 
 
 def stream_class_monthly_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly totals per class over all offices, kept current as later reports replace earlier ones."""
-    feed = replay(read_table(spark, tables, "export_lines"), by=["line_id"])
+    feed = replay(spark, table_path(tables, "export_lines"), by=["line_id"])
     return reimbursements.update_class_totals(feed, scratch_folder(spark))
 
 
 def stream_energy_report(spark: SparkSession, tables: str) -> DataFrame:
     """Mean warming score and NOx per energy and brand, kept current as catalogue records arrive."""
-    feed = replay(read_table(spark, tables, "vehicles"), by=["vehicle_id"])
+    feed = replay(spark, table_path(tables, "vehicles"), by=["vehicle_id"])
     return vehicles.update_energy_report(feed, scratch_folder(spark))
 
 
 def stream_finish_line_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Finishers per race in 4-minute windows, from a feed that repeats and delays rows."""
-    feed = replay(read_table(spark, tables, "finishers"), by=["result_id"])
+    feed = replay(spark, table_path(tables, "finishers"), by=["result_id"])
     return races.update_finish_windows(feed, scratch_folder(spark))
 
 
 def stream_race_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
     """Each race's top ten, kept current as results and corrections arrive."""
-    feed = replay(read_table(spark, tables, "finishers"), by=["result_id"])
+    feed = replay(spark, table_path(tables, "finishers"), by=["result_id"])
     return races.update_leaderboard(feed, scratch_folder(spark))

@@ -4,27 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tamis.functions.conditions import any_null
-from tamis.functions.numbers import money_total, or_zero
-from tamis.operators.ordering import latest_per_key
+from tamis.functions.numbers import MONEY, money_total, or_zero
 from tamis.plans.classes.audits import same_code
 from tamis.plans.classes.monthly import MONTHLY_KEY, POSITION, class_rows_of, monthly_table, pair_halves
 from tamis.plans.exports.files import FIGURE
 from tamis.plans.reimbursement import LEVELS, YEARS, checked_levels
-from tamis.plans.workbooks.deliveries import FILE, RECENCY, SheetSelection, decode_sheets, unreadable_workbooks
+from tamis.plans.workbooks.deliveries import FILE, RECENCY, SheetSelection, decode_sheets
 from tamis.runtime import cached
 from tamis.sources.keyed_table import KeyedTable
 from tamis.streaming.runner import drain, for_each_batch
 
-_CLASS_MONTH = ["month_start", "atc_level", "code_atc"]
+_WORKBOOKS = "office_id bigint, file_name string, received_at timestamp, workbook_id bigint, error string"
+_CLASS = "office_id bigint, atc_level string, code_atc string, libelle_atc string, taux string"
+_CLASS_ROWS = f"{_CLASS}, report_year int, half string, row_pos bigint, cells array<struct<heading string, val double>>"
+_MONTHLY = f"{_CLASS}, month_start date, base {MONEY}, montant {MONEY}, boites {MONEY}"
 _TOTALS = (
-    "atc_level string, code_atc string, month_start date, n_figures bigint, montant decimal(20,2), "
-    "boites decimal(20,2), last_reported_at timestamp"
+    f"atc_level string, code_atc string, month_start date, n_figures bigint, montant {MONEY}, boites {MONEY}, "
+    "last_reported_at timestamp"
 )
+# The month leads the key, so that a batch about recent months does not read the older ones.
+_CLASS_MONTH = ["month_start", "atc_level", "code_atc"]
 _SUMMED = ["montant", "boites"]
 
 
@@ -33,28 +37,38 @@ def update_monthly_table(
 ) -> DataFrame:
     """Bring the stored ``monthly`` table up to date with a stream of deliveries, and return it.
 
-    ``workbooks`` keeps the latest delivery of each file. A workbook may correct months of another year, so the
-    figures of an office that delivers are rebuilt from its few current files; other offices are not touched.
-    ``unreadable`` lists the current files that cannot be decoded.
+    A delivery that beats the stored one of its file is decoded once, and its rows take that one's place in
+    ``class_rows``. A workbook may correct months of another year, so the figures of its whole office are then
+    rebuilt from those rows. Other offices are not touched.
     """
     spark, selection = workbooks.sparkSession, SheetSelection(checked_levels(levels), years)
-    wanted = workbooks.where(selection.wants_file()).select(*FILE, *RECENCY, "xlsx")
-    files = KeyedTable(spark, f"{folder}/workbooks", wanted.schema, FILE, RECENCY)
-    decoded = decode_sheets(files.read(), selection)
-    monthly = KeyedTable(spark, f"{folder}/monthly", monthly_table(class_rows_of(decoded)).schema, MONTHLY_KEY)
-    unreadable = KeyedTable(spark, f"{folder}/unreadable", unreadable_workbooks(decoded).schema, ["office_id", "workbook_id"])
+    files = _current_workbooks(spark, folder)
+    class_rows = KeyedTable(spark, f"{folder}/class_rows", StructType.fromDDL(_CLASS_ROWS), [*POSITION, "half"])
+    monthly = KeyedTable(spark, f"{folder}/monthly", StructType.fromDDL(_MONTHLY), MONTHLY_KEY)
 
     def apply(batch: DataFrame, number: int) -> None:
-        files.upsert(latest_per_key(batch, FILE, RECENCY), number)
-        offices = batch.select("office_id").distinct()
-        with cached(decode_sheets(files.read(offices), selection)) as sheets:
-            unreadable.replace(offices, unreadable_workbooks(sheets), number)
-            monthly.replace(offices, monthly_table(class_rows_of(sheets)), number)
-
-    for_each_batch(wanted, folder, apply)
+        winners = files.newer(batch.drop("xlsx"))
+        with cached(decode_sheets(batch.join(winners, "workbook_id", "left_semi"), selection)) as sheets:
+            opened = sheets.where(F.col("sheet_kind").isNull())
+            class_rows.replace(opened.select("office_id", "report_year", "half"), class_rows_of(sheets), number)
+            offices = opened.select("office_id")
+            monthly.replace(offices, monthly_table(class_rows.read(offices)), number)
+            # The files go last: until all else is stored, a replayed batch must find the same winners.
+            files.upsert(batch.drop("xlsx").join(opened.select("workbook_id", "error"), "workbook_id"), number)
+
+    for_each_batch(workbooks.where(selection.wants_file()).select(*FILE, *RECENCY, "xlsx"), folder, apply)
     return monthly.read()
 
 
+def _current_workbooks(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/workbooks", StructType.fromDDL(_WORKBOOKS), FILE, RECENCY)
+
+
+def unreadable_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The files whose latest delivery ``update_monthly_table`` could not decode, with the ``error``."""
+    return _current_workbooks(spark, folder).read().dropna(subset="error")
+
+
 def append_half_year_pairs(class_rows: DataFrame, folder: str) -> DataFrame:
     """Append head and tail rows to the stored ``pairs`` once both have arrived, and return all pairs so far.
 
@@ -87,23 +101,28 @@ def update_class_totals(lines: DataFrame, folder: str) -> DataFrame:
     totals = KeyedTable(spark, f"{folder}/totals", StructType.fromDDL(_TOTALS), _CLASS_MONTH)
 
     def apply(batch: DataFrame, number: int) -> None:
-        stored = figures.read(batch.select(*FIGURE)).select(
-            *FIGURE, F.struct(*recency).alias("old_recency"), F.struct(*_SUMMED).alias("old")
-        )
-        is_new = F.col("old_recency").isNull()
-        compared = latest_per_key(batch, FIGURE, recency).join(stored, FIGURE, "left")
-        with cached(compared.where(is_new | (F.struct(*recency) > F.col("old_recency")))) as winners:
-            differences = winners.select(
-                *_CLASS_MONTH,
-                is_new.cast("bigint").alias("n_figures"),
-                *((or_zero(name) - or_zero(F.col("old")[name])).alias(name) for name in _SUMMED),
-                F.col("reported_at").alias("last_reported_at"),
-            )
-            sums = [F.sum("n_figures").alias("n_figures"), *(money_total(name).alias(name) for name in _SUMMED)]
-            parts = differences.unionByName(totals.read(winners.select(*_CLASS_MONTH).distinct()))
+        with cached(figures.newer(batch)) as winners:
+            so_far = totals.read(winners.select(*_CLASS_MONTH).distinct())
             # The totals go first: until they are stored, a replayed batch must still find the lines it replaces.
-            totals.upsert(parts.groupBy(*_CLASS_MONTH).agg(*sums, F.max("last_reported_at").alias("last_reported_at")), number)
+            totals.upsert(_added_up(so_far.unionByName(_differences(winners))), number)
             figures.upsert(winners, number)
 
     for_each_batch(reports, folder, apply)
     return totals.read()
+
+
+def _differences(winners: DataFrame) -> DataFrame:
+    return winners.select(
+        *_CLASS_MONTH,
+        F.col("stored").isNull().cast("bigint").alias("n_figures"),
+        *((or_zero(name) - or_zero(F.col("stored")[name])).alias(name) for name in _SUMMED),
+        F.col("reported_at").alias("last_reported_at"),
+    )
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_CLASS_MONTH).agg(
+        F.sum("n_figures").alias("n_figures"),
+        *(money_total(name).alias(name) for name in _SUMMED),
+        F.max("last_reported_at").alias("last_reported_at"),
+    )

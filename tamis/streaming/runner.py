@@ -38,13 +38,18 @@ def read_feed(
     return spark.readStream.schema(schema).options(**{key: on for key, on in options.items() if on}).parquet(folder)
 
 
-def replay(table: DataFrame, by: Sequence[str], batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, dealt by a hash of ``by``, to backfill a job."""
-    spark = table.sparkSession
-    folder = scratch_folder(spark, "feed")
-    table.withColumn("batch", F.pmod(F.xxhash64(*by), F.lit(batches))).write.parquet(folder, partitionBy="batch")
-    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_feed(spark, folder, table.schema, math.ceil(n_files / batches))
+def replay(spark: SparkSession, table: str, by: Sequence[str], batches: int = 3) -> DataFrame:
+    """A stored Parquet table as a stream of about ``batches`` batches, to backfill a job.
+
+    A stream advances file by file. A table with too few files is first dealt into more, by a hash of ``by``.
+    """
+    rows, folder = spark.read.parquet(table), table
+    in_files = spark.read.parquet(table, recursiveFileLookup=True)
+    if len(rows.inputFiles()) < batches or in_files.columns != rows.columns:
+        folder = scratch_folder(spark, "feed")
+        rows.withColumn("batch", F.pmod(F.xxhash64(*by), F.lit(batches))).write.parquet(folder, partitionBy="batch")
+    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return read_feed(spark, folder, rows.schema, math.ceil(n_files / batches))
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
