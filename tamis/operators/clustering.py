@@ -41,7 +41,8 @@ def k_means(df: DataFrame, features: Sequence[str], k: int, settled_share: float
             proposal = _nearest(axes, centres)["number"]
             proposed_means, n_moved = _step(points, axes, proposal, cluster)
             if n_moved <= settled_share * n_rows and len(proposed_means) <= len(means):
-                return F.array_position(F.lit(sorted(means, key=means.get)), cluster).cast("int")
+                in_order = sorted(means, key=lambda number: [round(middle, 9) for middle in means[number]])
+                return F.array_position(F.lit(in_order), cluster).cast("int")
             cluster, means = proposal, proposed_means
 
 

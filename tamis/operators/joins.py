@@ -81,9 +81,8 @@ def _tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
     if not found.num_rows:
         return join_null_safe(left, right, on, how)
     grid = F.broadcast(left.sparkSession.createDataFrame(found, hot_keys.schema))
-    tiles = ["_left_band", "_right_band"]
     left, right = _to_tiles(left, grid, on, "_left", "_right"), _to_tiles(right, grid, on, "_right", "_left")
-    return join_null_safe(left, right, [*on, *tiles], how).drop(*tiles)
+    return left.join(right.drop(*on), "_tile", how).drop("_tile")
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -106,8 +105,14 @@ def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
 def _to_tiles(side: DataFrame, grid: DataFrame, on: Sequence[str], own: str, other: str) -> DataFrame:
     """Put each row in one band of its own side, and copy it to every band of the other side."""
     own_bands, other_bands = (F.coalesce(F.col(f"{name}_bands"), F.lit(1)) for name in (own, other))
-    return join_null_safe(side, grid, on, "left").select(
-        *columns(side.columns),
-        F.when(own_bands > 1, F.pmod(F.xxhash64(*columns(side.columns)), own_bands)).otherwise(0).alias(f"{own}_band"),
-        F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"{other}_band"),
+    own_band = F.when(own_bands > 1, F.pmod(F.xxhash64(*columns(side.columns)), own_bands)).otherwise(0)
+    # Both sides get exactly the grid's type, or the join would cast the key and then shuffle once more.
+    tile = F.struct(*columns(on), "_left_band", "_right_band").cast(grid.schema.toNullable())
+    copies = (
+        join_null_safe(side, grid, on, "left")
+        .withColumn(f"{own}_band", own_band)
+        .withColumn(f"{other}_band", F.explode(F.sequence(F.lit(0), other_bands - 1)))
+        .select(*columns(side.columns), tile.alias("_tile"))
     )
+    # With the number of tasks fixed, adaptive execution cannot merge the tiles again for having so few input bytes.
+    return copies.repartition(task_count(side.sparkSession), "_tile")

@@ -14,6 +14,21 @@ from tamis.operators.windows import Sweep, accumulate, row_number, running_min,
 from tamis.runtime import materialize
 
 
+def sort_rows(df: DataFrame, by: Sequence[ColumnOrName], ascending: bool = True) -> DataFrame:
+    """Sort with missing values last in both directions."""
+    return df.orderBy(*map(F.asc_nulls_last if ascending else F.desc_nulls_last, columns(by)))
+
+
+def head_rows(df: DataFrame, order: Sequence[ColumnOrName], n: int = 5) -> DataFrame:
+    """The first ``n`` rows of ``sort_rows``. Each task keeps only its own first ``n``."""
+    return sort_rows(df, order).limit(n)
+
+
+def tail_rows(df: DataFrame, order: Sequence[ColumnOrName], n: int = 5) -> DataFrame:
+    """The last ``n`` rows of ``sort_rows``, in that order and, unlike with ``tail``, still as a DataFrame."""
+    return sort_rows(df.orderBy(*map(F.desc_nulls_first, columns(order))).limit(n), order)
+
+
 def top_k_per_group(
     df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str = "rank"
 ) -> DataFrame:

@@ -38,10 +38,25 @@ def first_per_heading(cells: ColumnOrName) -> Column:
     return F.when(has_no_repeats(cells["heading"]), cells).otherwise(firsts)
 
 
-def columns_to_cells(df: DataFrame, ids: Sequence[str], value_type: str = "double") -> DataFrame:
-    """Gather every column but ``ids`` into ``cells``. A value that does not fit ``value_type`` becomes null."""
-    cells = [cell(F.lit(name), column(name).try_cast(value_type)) for name in df.columns if name not in ids]
-    return df.select(*columns(ids), F.array(*cells).alias("cells"))
+def cells_to_columns(df: DataFrame, values: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Spread the ragged array ``values`` into columns, padded with nulls; by default ``0``, ``1``... to the widest."""
+    if names is None:
+        names = [str(index) for index in range(df.agg(F.max(F.size(column(values)))).first()[0] or 0)]
+    ids = df.drop(values).columns
+    spread = [F.get(column(values), index).alias(name) for index, name in enumerate(unique_names(names, taken=ids))]
+    return df.select(*columns(ids), *spread)
+
+
+def promote_header(df: DataFrame, values: str, position: str, header_row: int) -> DataFrame:
+    """The rows after ``header_row``, with ``values`` spread into columns named by that row.
+
+    ``df`` may hold many sheets or pages, as long as they have the same header.
+    """
+    headers = df.where(column(position) == header_row).select(column(values)).distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError(f"Expected one header in row {header_row}, found {[header[0] for header in headers]}.")
+    names = [name or f"unnamed_{index}" for index, name in enumerate(headers[0][0])]
+    return cells_to_columns(df.where(column(position) > header_row), values, names)
 
 
 def melt_labelled(

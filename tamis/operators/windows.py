@@ -120,9 +120,13 @@ def _cut_points(df: DataFrame, sweeps: Sequence[Sweep]) -> list[tuple[Column, in
     if n_slices < 2:
         return [(F.array(), 0)] * len(sweeps)
     sample = df.sample(min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows), seed=0)
-    sorted_keys = [F.sort_array(F.collect_list(sweep.sort_key())) for sweep in sweeps]
-    cuts = sample.agg(*(F.filter(keys, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0) for keys in sorted_keys))
-    found = cuts.select(*(F.struct(F.to_json(cuts[index]), F.size(cuts[index])) for index in range(len(sweeps))))
+
+    def evenly_spaced(sweep: Sweep) -> Column:
+        keys = F.sort_array(F.collect_list(sweep.sort_key()))
+        return F.filter(keys, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
+
+    cuts = sample.agg(*(evenly_spaced(sweep).alias(f"cuts_{index}") for index, sweep in enumerate(sweeps)))
+    found = cuts.select(*(F.struct(F.to_json(name), F.size(name)) for name in cuts.columns))
     # Catalyst folds this cast into one literal, whereas from_json would parse the text again for every row.
     return [
         (F.parse_json(F.lit(text)).cast(field.dataType.toNullable()), length)

@@ -6,10 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.conditions import any_null, differs
-from tamis.functions.numbers import money_total, to_money
+from tamis.functions.numbers import MONEY, money_total, to_money
 from tamis.functions.text import to_trimmed_text
-from tamis.operators.reshape import first_per_heading
-from tamis.plans.classes.monthly import CLASS, POSITION, cell_month, has_valid_code, pair_halves
+from tamis.operators.reshape import first_per_heading, union_aligned
+from tamis.plans.classes.monthly import (
+    CLASS,
+    POSITION,
+    cell_month,
+    has_valid_code,
+    monthly_table,
+    monthly_table_by_code,
+    pair_halves,
+)
 from tamis.plans.reimbursement import heading_measure, with_underscored_headings
 
 
@@ -57,6 +65,14 @@ def cell_fates(class_rows: DataFrame) -> DataFrame:
     )
 
 
+def pairing_impact(class_rows: DataFrame) -> DataFrame:
+    """The classes whose total amount changes if the halves are paired by position instead of read on their own."""
+    readings = {"by_position": monthly_table(class_rows), "by_code": monthly_table_by_code(class_rows)}
+    amounts = union_aligned(table.withColumnRenamed("montant", name) for name, table in readings.items())
+    totals = amounts.groupBy("office_id", "atc_level", "code_atc").agg(*(money_total(name).alias(name) for name in readings))
+    return totals.withColumn("gap", (F.col("by_position") - F.col("by_code")).cast(MONEY)).where(F.col("gap") != 0)
+
+
 def column_fill(class_rows: DataFrame) -> DataFrame:
     """How full each column would be if all sheets of a level were stacked. Only the cells that exist are visited."""
     cells = with_underscored_headings(class_rows).select("atc_level", F.inline(first_per_heading("cells")))

@@ -36,13 +36,31 @@ judged AS (
 )
 """
 
-REIMBURSEMENT_MONTHLY = f"""
+_MONTHLY_COLUMNS = f"""
+office_id, atc_level, {trimmed("code_atc")} AS code_atc, libelle_atc, taux, month_start,
+sum(amount) FILTER (measure = 'Base_de_remboursement')::DECIMAL(20, 2) AS base,
+sum(amount) FILTER (measure = 'Montant_remboursé')::DECIMAL(20, 2) AS montant,
+sum(amount) FILTER (measure = 'Nombre_de_boites_remboursées')::DECIMAL(20, 2) AS boites
+"""
+
+REIMBURSEMENT_MONTHLY = f"WITH {_CELLS} SELECT {_MONTHLY_COLUMNS} FROM judged WHERE fate = 'kept' GROUP BY ALL"
+
+REIMBURSEMENT_MONTHLY_BY_CODE = f"""
 WITH {_CELLS}
-SELECT office_id, atc_level, {trimmed("code_atc")} AS code_atc, libelle_atc, taux, month_start,
-       sum(amount) FILTER (measure = 'Base_de_remboursement')::DECIMAL(20, 2) AS base,
-       sum(amount) FILTER (measure = 'Montant_remboursé')::DECIMAL(20, 2) AS montant,
-       sum(amount) FILTER (measure = 'Nombre_de_boites_remboursées')::DECIMAL(20, 2) AS boites
-FROM judged WHERE fate = 'kept' GROUP BY ALL
+SELECT {_MONTHLY_COLUMNS}
+FROM (SELECT * EXCLUDE (code_atc, libelle_atc, taux) FROM judged)
+JOIN class_rows USING (office_id, report_year, atc_level, row_pos, half)
+WHERE length({trimmed("code_atc")}) = {CODE_LENGTH} AND libelle_atc IS NOT NULL AND taux IS NOT NULL
+  AND val IS NOT NULL AND month_start IS NOT NULL AND measure IS NOT NULL
+GROUP BY ALL
+"""
+
+HALF_YEAR_PAIRING_IMPACT = f"""
+SELECT office_id, atc_level, code_atc, coalesce(sum(paired.montant), 0)::DECIMAL(20, 2) AS by_position,
+       coalesce(sum(own.montant), 0)::DECIMAL(20, 2) AS by_code, (by_position - by_code)::DECIMAL(20, 2) AS gap
+FROM ({REIMBURSEMENT_MONTHLY}) paired FULL JOIN ({REIMBURSEMENT_MONTHLY_BY_CODE}) own
+USING (office_id, atc_level, code_atc, libelle_atc, taux, month_start)
+GROUP BY 1, 2, 3 HAVING gap <> 0
 """
 
 CLASS_CELL_ACCOUNTING = f"""

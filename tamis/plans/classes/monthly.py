@@ -62,14 +62,18 @@ def cell_month() -> Column:
 
 
 def monthly_table(class_rows: DataFrame) -> DataFrame:
-    """Base, amount and boxes per ``MONTHLY_KEY``. Cells are rounded to cents, then added exactly.
+    """Base, amount and boxes per ``MONTHLY_KEY``, with the halves paired by position. Unpaired rows are left out."""
+    return monthly_table_by_code(pair_halves(class_rows).withColumn("cells", F.concat("cells", "cells_tail")))
 
-    A cell counts in the month that its heading names, so a correction may reach into the year before.
+
+def monthly_table_by_code(class_rows: DataFrame) -> DataFrame:
+    """Base, amount and boxes per ``MONTHLY_KEY``, with every row counted under the class that it names itself.
+
+    Cells are rounded to cents, then added exactly. A cell counts in the month that its heading names, so a
+    correction may reach into the year before.
     """
-    pairs = pair_halves(class_rows).where(has_valid_code() & ~any_null(CLASS))
-    cells = pairs.withColumn("code_atc", to_trimmed_text("code_atc")).select(
-        "office_id", "atc_level", *CLASS, F.inline(F.concat("cells", "cells_tail"))
-    )
+    classes = class_rows.where(has_valid_code() & ~any_null(CLASS)).withColumn("code_atc", to_trimmed_text("code_atc"))
+    cells = classes.select("office_id", "atc_level", *CLASS, F.inline("cells"))
     figure = F.struct(
         cell_month().alias("month_start"), heading_measure("heading").alias("measure"), to_money("val").alias("value")
     )

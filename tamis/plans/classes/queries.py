@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tamis.plans.classes import audits, jobs, monthly
+from tamis.plans.exports.files import read_exports
+from tamis.plans.exports.reports import cost_ranking
 from tamis.runtime import scratch_folder, spread
 from tamis.sources.tables import read_table
 
@@ -23,6 +25,18 @@ def reimbursement_monthly(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.store_monthly(_class_rows(spark, tables), scratch_folder(spark))
 
 
+def reimbursement_monthly_by_code(spark: SparkSession, tables: str) -> DataFrame:
+    """The monthly table with each half read under its own codes, which stays right when the halves do not line up."""
+    return monthly.monthly_table_by_code(_class_rows(spark, tables))
+
+
+def workbook_class_cost_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """The costliest therapeutic classes, end to end: from the workbooks through the CSV export to the ranking."""
+    output = scratch_folder(spark)
+    jobs.export_monthly(spark, read_table(spark, tables, "workbooks"), output, levels=["atc2"])
+    return cost_ranking(read_exports(spark, f"{output}/monthly"))
+
+
 def reimbursement_calendar_long(spark: SparkSession, tables: str) -> DataFrame:
     """All years of the top-level class sheets as one long table with year, month, month name and date."""
     return monthly.calendar_long(_class_rows(spark, tables))
@@ -33,6 +47,11 @@ def half_year_alignment_check(spark: SparkSession, tables: str) -> DataFrame:
     return audits.misaligned_rows(read_table(spark, tables, "class_rows"))
 
 
+def half_year_pairing_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each class's amount is lost or misplaced by pairing the half-year sheets by position."""
+    return audits.pairing_impact(_class_rows(spark, tables))
+
+
 def class_cell_accounting(spark: SparkSession, tables: str) -> DataFrame:
     """How many cells, and how much value, each rule of the monthly job keeps or loses."""
     return audits.cell_fates(read_table(spark, tables, "class_rows"))

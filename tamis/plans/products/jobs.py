@@ -3,25 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tamis.filesystem import list_names
 from tamis.functions.names import columns, quoted
 from tamis.functions.numbers import to_numeric
 from tamis.functions.text import null_if_missing
 from tamis.operators.reshape import union_aligned, wide_tables
 from tamis.plans.products import audits, yearly
-from tamis.plans.products.sheets import DESCRIPTIVE, OFFICE_YEAR
+from tamis.plans.products.sheets import DESCRIPTIVE, OFFICE_YEAR, SHEET
 from tamis.plans.reimbursement import YEARS
 from tamis.plans.workbooks import deliveries
 from tamis.runtime import materialize, run_together
 from tamis.sources.delimited import read_csv_verbatim, write_csv
-from tamis.sources.outputs import publish, publish_csv, publish_parts, publish_tables
+from tamis.sources.outputs import current, publish, publish_csv, publish_parts, publish_tables
 
 CLASS_KEY = ("Code ATC5",)
 PRODUCT_KEY = ("CIP13", "Taux de remboursement")
-_POSITION_TYPES = {"office_id": "bigint", "report_year": "int", "half": "string", "row_pos": "bigint"}
+_ROW = [*SHEET, "row_pos"]
+# The columns with which any of the product exports says where a row came from.
+_POSITION_TYPES = {
+    "office_id": "bigint",
+    "report_year": "int",
+    "half": "string",
+    **dict.fromkeys(["row_pos", "head_row", "tail_row", "head_pos", "tail_pos"], "bigint"),
+}
 _IDENTIFIERS = [*_POSITION_TYPES, *DESCRIPTIVE]
 
 
@@ -96,23 +105,33 @@ def read_product_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def convert_to_parquet(spark: SparkSession, exports: str, output: str) -> dict[str, DataFrame]:
+    """Publish each year's folder of product CSV files under ``exports`` as ``parquet``, and return the stored years."""
+    folder = current(spark, exports)
+    years = [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
+    if not years:
+        raise FileNotFoundError(f"No product exports in {exports}.")
+    readers = [partial(read_product_csv, spark, f"{folder}/{year}") for year in years]
+    typed = dict(zip(years, run_together(spark, readers)))
+    stored = publish_parts(spark, typed, f"{output}/parquet")
+    return {year: spark.read.schema(typed[year].schema).parquet(stored[year]) for year in years}
+
+
 def convert_through_csv(product_rows: DataFrame, output: str) -> DataFrame:
     """Publish each year's rows as wide ``csv``, convert those files to ``parquet``, and summarise what that holds."""
     spark = product_rows.sparkSession
-    years = wide_tables(product_rows.select(*_IDENTIFIERS, "cells"), "report_year")
+    years = wide_tables(product_rows.select(*_ROW, *DESCRIPTIVE, "cells"), "report_year")
     if not years:
-        return _row_summary(product_rows.select(*_IDENTIFIERS, to_numeric("cip13").alias("cip13_number")))
-    exports = publish_parts(spark, years, f"{output}/csv", write_csv)
-    typed = {year: read_product_csv(spark, folder) for year, folder in exports.items()}
-    stored = publish_parts(spark, typed, f"{output}/parquet")
-    return union_aligned(_row_summary(spark.read.schema(typed[year].schema).parquet(stored[year])) for year in stored)
+        return _row_summary(product_rows.select(*_ROW, *DESCRIPTIVE, to_numeric("cip13").alias("cip13_number")))
+    publish_parts(spark, years, f"{output}/csv", write_csv)
+    return union_aligned(map(_row_summary, convert_to_parquet(spark, f"{output}/csv", output).values()))
 
 
 def _row_summary(products: DataFrame) -> DataFrame:
     measures = [name for name in products.columns if name not in (*_IDENTIFIERS, "cip13_number")]
     values = F.array_compact(F.array(*columns(measures)).cast("array<double>"))
     return products.withColumn("_values", values).select(
-        *_POSITION_TYPES,
+        *_ROW,
         "cip13",
         "cip13_number",
         "nom_court",

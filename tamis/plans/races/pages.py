@@ -5,7 +5,7 @@ Pages are a table of ``page_id, race_id, url, fetched_at, html``. Their cells ar
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.functions.text import compact_cells
@@ -27,6 +27,20 @@ HEADINGS = {
 PAGE = ["page_id", "race_id", "url"]
 
 
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages saved as ``*.html`` files, where the files of one subfolder are one race, or else a Parquet table."""
+    files = read_text_files(spark, folder, "*.html", text="html")
+    if not files.inputFiles():
+        return spark.read.parquet(folder)
+    return files.select(
+        F.xxhash64("path").alias("page_id"),
+        F.xxhash64(F.regexp_replace("path", "/[^/]*$", "")).alias("race_id"),
+        F.col("path").alias("url"),
+        F.col("modified_at").alias("fetched_at"),
+        "html",
+    )
+
+
 def latest_fetches(pages: DataFrame) -> DataFrame:
     """The latest fetch of each address, even if it is broken."""
     latest = latest_per_key(pages.select("url", "fetched_at", "page_id"), ["url"], ["fetched_at", "page_id"])

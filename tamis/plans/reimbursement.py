@@ -6,15 +6,17 @@ has a column per measure and month, headed like ``Montant remboursé 2021-01``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.dates import MONTH_NUMBER, parse_year_month
 from tamis.functions.names import ColumnOrName, column
+from tamis.functions.numbers import to_numeric
 from tamis.functions.text import underscored
-from tamis.operators.reshape import cell
+from tamis.operators.columns import map_columns
+from tamis.operators.reshape import cell, melt_labelled
 
 YEARS = (2021, 2022, 2023, 2024)
 HALVES = ("head", "tail")
@@ -68,6 +70,20 @@ def with_underscored_headings(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cells", F.transform("cells", lambda each: cell(underscored(each["heading"]), each["val"])))
 
 
+def melt_monthly(wide: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Melt a table with real measure columns to ``ids, nom_colonne, month_start, measure_name, valeur``.
+
+    Each heading is a constant, so it is decoded once while planning and not for every row.
+    """
+    names = [name for name in wide.columns if name not in ids]
+    labels = {
+        name: {"nom_colonne": name, "month_start": heading_month(F.lit(name)), "measure_name": heading_measure(F.lit(name))}
+        for name in names
+    }
+    numeric = map_columns(wide, names, lambda value: to_numeric(value.cast("string")))
+    return melt_labelled(numeric, ids, labels, "valeur")
+
+
 def split_halves(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The head rows and the tail rows."""
     return rows.where(F.col("half") == "head"), rows.where(F.col("half") == "tail")

@@ -77,10 +77,14 @@ def scored(vehicles: DataFrame, merge_in: Sequence[str] = ("energie",)) -> DataF
     return weighted_sum(categorised.drop("essai_hcnox", "essai_particules"), WARMING_TERMS, SCORE)
 
 
+def complete(vehicles: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
+    """The study columns of ``prepared`` vehicles, without those that miss a value in a nearly complete one."""
+    return drop_rows_by_null_share(prepared(vehicles.select(*ids, *STUDY_COLUMNS)), STUDY_COLUMNS)
+
+
 def clean_catalogue(vehicles: DataFrame, ids: Sequence[str] = ("vehicle_id",)) -> DataFrame:
-    """The scored vehicles, without those that miss a value in a nearly complete study column."""
-    complete = drop_rows_by_null_share(prepared(vehicles.select(*ids, *STUDY_COLUMNS)), STUDY_COLUMNS)
-    return scored(complete, merge_in=TEXT_COLUMNS)
+    """All cleaning steps: the raw catalogue as ``complete`` and ``scored`` vehicles."""
+    return scored(complete(vehicles, ids), merge_in=TEXT_COLUMNS)
 
 
 def imputation_origins(vehicles: DataFrame) -> DataFrame:

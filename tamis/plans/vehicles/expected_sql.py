@@ -50,12 +50,15 @@ def _melted(table: str) -> str:
         UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (vehicle_id)))))"""
 
 
+_PROFILE = """
+column_name, col_pos, data_type, count(vehicle_id) AS n_rows, count(text) AS n_present,
+n_rows - n_present AS n_null, 100 * n_null / nullif(n_rows, 0) AS pct_null,
+20 * n_null <= n_rows AS nearly_complete, (row_number() OVER (ORDER BY n_null, col_pos))::INT AS null_rank
+"""
+
 VEHICLE_COLUMN_PROFILE = f"""
 WITH {_COLUMNS}
-SELECT column_name, col_pos, data_type, count(vehicle_id) AS n_rows, count(text) AS n_present,
-       n_rows - n_present AS n_null, 100 * n_null / nullif(n_rows, 0) AS pct_null,
-       20 * n_null <= n_rows AS nearly_complete, (row_number() OVER (ORDER BY n_null, col_pos))::INT AS null_rank
-FROM catalogue_columns LEFT JOIN {_melted("vehicles")} USING (column_name) GROUP BY 1, 2, 3
+SELECT {_PROFILE} FROM catalogue_columns LEFT JOIN {_melted("vehicles")} USING (column_name) GROUP BY 1, 2, 3
 """
 
 VEHICLE_SEGMENT_COVERAGE = f"""
@@ -126,6 +129,39 @@ WITH {_CLEAN}
 SELECT * EXCLUDE (score), essai_co2_type_1 AS pgr_co2, 25 * essai_hc AS pgr_hc, score AS pgr_cumul FROM clean
 """
 
+VEHICLE_DUPLICATE_RECORDS = """
+SELECT vehicle_id, marque, modele, min(vehicle_id) OVER copies AS first_vehicle_id, row_number() OVER copies AS copy_no
+FROM (SELECT vehicle_id, marque, modele, row(*COLUMNS(* EXCLUDE (vehicle_id))) AS record FROM vehicles)
+WINDOW copies AS (PARTITION BY record ORDER BY vehicle_id) QUALIFY copy_no > 1
+"""
+
+VEHICLE_REMAINING_GAPS = f"""
+WITH {_CLEAN}, {_COLUMNS}
+SELECT {_PROFILE} FROM catalogue_columns JOIN {_melted("judged WHERE NOT is_incomplete")} USING (column_name)
+GROUP BY 1, 2, 3
+"""
+
+ENERGY_COUNTS = f"""
+WITH {_CLEAN}
+SELECT *, n_rows / sum(n_rows) OVER () AS row_share, row_number() OVER (ORDER BY n_rows DESC, energie) AS count_rank
+FROM (SELECT energie, count(*) AS n_rows FROM judged WHERE NOT is_incomplete AND energie IS NOT NULL GROUP BY ALL)
+"""
+
+BRAND_SEGMENT_COUNTS = f"""
+WITH {_CLEAN}
+SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY energie) AS row_share,
+       (row_number() OVER (PARTITION BY energie ORDER BY n_rows DESC, marque))::INT AS count_rank
+FROM (SELECT energie, marque, count(*) AS n_rows FROM segments GROUP BY ALL)
+"""
+
+VEHICLE_SCORE_EXTREMES = f"""
+WITH {_CLEAN},
+scores AS (SELECT vehicle_id, marque, modele, energie, score AS pgr_cumul, essai_nox FROM clean WHERE score NOTNULL)
+(SELECT *, 'lowest' AS extreme FROM scores ORDER BY round(pgr_cumul, 6), vehicle_id LIMIT 10)
+UNION ALL
+(SELECT *, 'highest' FROM scores ORDER BY round(pgr_cumul, 6) DESC, vehicle_id DESC LIMIT 10)
+"""
+
 ENERGY_REPORT = f"""
 WITH {_CLEAN}
 SELECT energie, count(*) AS n_rows, avg(score) AS mean_score, avg(essai_nox) AS mean_nox,

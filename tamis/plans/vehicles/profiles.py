@@ -7,6 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tamis.operators.cleaning import repeated_rows
 from tamis.operators.distributions import describe_numeric
 from tamis.operators.profiling import segment_profile
 from tamis.operators.reshape import melt_labelled
@@ -32,6 +33,12 @@ def segment_coverage(vehicles: DataFrame) -> DataFrame:
     return segment_profile(vehicles.drop("vehicle_id"), segments)
 
 
+def duplicate_records(vehicles: DataFrame) -> DataFrame:
+    """The records equal in every catalogue column to one with a smaller id, with that id and their copy number."""
+    repeats = repeated_rows(vehicles, vehicles.drop("vehicle_id").columns, "vehicle_id", first="first_vehicle_id")
+    return repeats.select("vehicle_id", "marque", "modele", "first_vehicle_id", "copy_no")
+
+
 def numeric_summary(vehicles: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every numeric column."""
     names = {"count": "n_present", "mean": "mean_val", "sd": "sd_val", "min": "min_val", "max": "max_val"}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tamis.operators.aggregates import value_counts
 from tamis.operators.cleaning import drop_rare_categories
 from tamis.operators.profiling import missing_value_profile
 from tamis.plans.vehicles import catalogue, cleaning, jobs, models, profiles, reports
@@ -30,6 +31,17 @@ def catalogue_schema_inference(spark: SparkSession, tables: str) -> DataFrame:
     return catalogue.infer_schemas(read_table(spark, tables, "vehicle_files"))
 
 
+def catalogue_rejected_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The catalogue records that cannot be loaded, each with its file and the reason."""
+    _, rejected = catalogue.load_catalogue(read_table(spark, tables, "vehicle_files"))
+    return rejected
+
+
+def vehicle_duplicate_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The catalogue records that repeat an earlier one under a new id, and so weigh twice in every mean."""
+    return profiles.duplicate_records(_vehicles(spark, tables))
+
+
 def vehicle_column_profile(spark: SparkSession, tables: str) -> DataFrame:
     """The type and missing share of every catalogue column."""
     return missing_value_profile(_vehicles(spark, tables).drop("vehicle_id"))
@@ -75,6 +87,16 @@ def vehicle_null_rule_fixpoint(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.null_rule_fixpoint(_vehicles(spark, tables))
 
 
+def vehicle_remaining_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """The share of each study column that is still missing after imputation and the 5% rule."""
+    return missing_value_profile(cleaning.complete(_vehicles(spark, tables)))
+
+
+def energy_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """The frequency table of energies before any is merged or removed, which shows the ones too rare to report."""
+    return value_counts(cleaning.complete(_vehicles(spark, tables)), "energie")
+
+
 def vehicle_clean_scored(spark: SparkSession, tables: str) -> DataFrame:
     """The cleaned catalogue: every combustion or hybrid vehicle with its global-warming score."""
     return cleaning.clean_catalogue(_vehicles(spark, tables))
@@ -95,6 +117,11 @@ def brand_counts(spark: SparkSession, tables: str) -> DataFrame:
     return reports.brand_counts(vehicle_clean_scored(spark, tables))
 
 
+def brand_segment_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each brand's count and share within the four energy segments."""
+    return reports.brand_segment_counts(vehicle_clean_scored(spark, tables))
+
+
 def brand_score_intervals(spark: SparkSession, tables: str) -> DataFrame:
     """The 95% bootstrap interval around each brand's mean warming score."""
     return reports.brand_score_intervals(vehicle_clean_scored(spark, tables))
@@ -115,6 +142,11 @@ def vehicle_score_order(spark: SparkSession, tables: str) -> DataFrame:
     return reports.score_order(vehicle_clean_scored(spark, tables))
 
 
+def vehicle_score_extremes(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten cleanest and the ten most warming vehicles."""
+    return reports.score_extremes(vehicle_clean_scored(spark, tables))
+
+
 def body_price_popularity(spark: SparkSession, tables: str) -> DataFrame:
     """Which body types and price bands are most frequent, and how they score."""
     return reports.body_price_popularity(vehicle_clean_scored(spark, tables))

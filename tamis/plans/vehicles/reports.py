@@ -12,7 +12,8 @@ from tamis.functions.numbers import format_fixed, ratio
 from tamis.operators.aggregates import value_counts
 from tamis.operators.bootstrap import group_mean_interval
 from tamis.operators.distributions import describe, frequencies
-from tamis.operators.ordering import pareto_front, top_k_per_group, with_row_position
+from tamis.operators.ordering import head_rows, pareto_front, tail_rows, top_k_per_group, with_row_position
+from tamis.operators.reshape import union_aligned
 from tamis.operators.windows import Sweep, accumulate, nulls_last, row_number
 from tamis.plans.vehicles.cleaning import PLUG_IN_PETROL, SCORE
 from tamis.runtime import materialize
@@ -60,6 +61,11 @@ def brand_report(vehicles: DataFrame, segments: Sequence[str] = SEGMENTS) -> Dat
     return ranked.select(*brands.columns, *ranks, (F.col("count_rank") <= _TOP_BRANDS).alias("top3"))
 
 
+def brand_segment_counts(vehicles: DataFrame, segments: Sequence[str] = SEGMENTS) -> DataFrame:
+    """The frequency table of brands within each segment."""
+    return brand_counts(_in_segments(vehicles, segments), by=["energie"])
+
+
 def brand_counts(vehicles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The frequency table of brands, over all vehicles or within the groups of ``by``."""
     return value_counts(vehicles, "marque", by).withColumn("count_rank", F.col("count_rank").cast("int"))
@@ -105,6 +111,14 @@ def score_order(vehicles: DataFrame) -> DataFrame:
     return ordered.select("vehicle_id", "row_pos", "score", format_fixed("score").alias("score_label"))
 
 
+def score_extremes(vehicles: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` vehicles with the ``lowest`` and the ``n`` with the ``highest`` score."""
+    scores = vehicles.dropna(subset=SCORE).select("vehicle_id", "marque", "modele", "energie", SCORE, "essai_nox")
+    order = [_comparable(SCORE), "vehicle_id"]
+    ends = {"lowest": head_rows(scores, order, n), "highest": tail_rows(scores, order, n)}
+    return union_aligned(rows.withColumn("extreme", F.lit(name)) for name, rows in ends.items())
+
+
 def body_price_popularity(vehicles: DataFrame, band_width: int = 10_000) -> DataFrame:
     """Per body type and price band: the vehicles, their share of the body type, median price and mean score."""
     band = ["carrosserie", "price_from"]

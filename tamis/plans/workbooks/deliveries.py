@@ -15,7 +15,7 @@ from tamis.filesystem import qualified
 from tamis.operators.ordering import latest_per_key
 from tamis.operators.reshape import union_aligned
 from tamis.plans.reimbursement import HALVES, LEVELS, YEARS
-from tamis.sources.xlsx import sheet_rows
+from tamis.sources.xlsx import read_xlsx_files, sheet_rows
 
 PRODUCT_SHEET = "cip13"
 SHEET_TEMPLATE = "{year}_{kind}_100_non_100"
@@ -52,7 +52,7 @@ def read_deliveries(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """
     if isinstance(source, DataFrame):
         return source
-    files = spark.read.load(source, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
+    files = read_xlsx_files(spark, source)
     relative = F.substr("path", F.lit(len(qualified(spark, source)) + 2))
     office = F.coalesce(
         F.when(~relative.contains("/"), 0),
@@ -122,13 +122,18 @@ def pair_status(deliveries: DataFrame, sheets: DataFrame, selection: SheetSelect
     return report.withColumn("usable", (F.col("head_status") == "ok") & (F.col("tail_status") == "ok"))
 
 
+def all_sheets(deliveries: DataFrame) -> DataFrame:
+    """``sheet_rows`` of every sheet of every delivery, whatever its name or age."""
+    return sheet_rows(deliveries.select("workbook_id", *FILE, "xlsx"), "xlsx", HEADER_ROW)
+
+
 def unreadable_workbooks(sheets: DataFrame) -> DataFrame:
-    """The ``workbook_id``, ``office_id`` and ``error`` of each file that could not be decoded."""
-    return sheets.where(F.col("error").isNotNull()).select("workbook_id", "office_id", "error")
+    """The files of ``all_sheets`` that could not be decoded, each with its ``error``."""
+    return sheets.where(F.col("error").isNotNull()).select("workbook_id", *FILE, "error")
 
 
 def sheet_cells(sheets: DataFrame) -> DataFrame:
-    """One row per number or text below the headings of decoded sheets, with positions counted from 0."""
+    """One row per number or text below the headings of ``all_sheets``, with positions counted from 0."""
     cells = sheets.where(F.col("row_no") > HEADER_ROW).select(
         "workbook_id",
         "sheet_name",

@@ -8,13 +8,11 @@ from tamis.plans.workbooks import deliveries
 from tamis.runtime import materialize, scratch_folder
 from tamis.sources.outputs import publish
 from tamis.sources.tables import read_table
-from tamis.sources.xlsx import sheet_rows
 
 
 def workbook_sheet_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Every cell of every sheet of every delivery, under its heading. Unreadable workbooks are reported."""
-    files = read_table(spark, tables, "workbooks").select("workbook_id", "office_id", "xlsx")
-    sheets = materialize(sheet_rows(files, "xlsx", deliveries.HEADER_ROW))
+    sheets = materialize(deliveries.all_sheets(read_table(spark, tables, "workbooks")))
     publish(deliveries.unreadable_workbooks(sheets), f"{scratch_folder(spark)}/unreadable_workbooks")
     return deliveries.sheet_cells(sheets)
 
@@ -23,3 +21,8 @@ def workbook_pair_status(spark: SparkSession, tables: str) -> DataFrame:
     """The delivery report: per office, year and sheet kind, whether both halves can be read, and why not."""
     workbooks, selection = read_table(spark, tables, "workbooks"), deliveries.SheetSelection()
     return deliveries.pair_status(workbooks, deliveries.latest_sheets(workbooks, selection), selection)
+
+
+def workbook_read_errors(spark: SparkSession, tables: str) -> DataFrame:
+    """The deliveries that cannot be decoded and why, so that their offices can be asked to send them again."""
+    return deliveries.unreadable_workbooks(deliveries.all_sheets(read_table(spark, tables, "workbooks")))

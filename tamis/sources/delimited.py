@@ -14,7 +14,13 @@ from tamis.functions.text import null_if_missing
 from tamis.operators.columns import infer_numeric_columns, map_text_columns
 
 # RFC 4180 quoting and untouched padding; Spark would otherwise escape with backslashes and trim.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 # A file that may hold quoted line breaks is read by one task, so files are kept small.
 _RECORDS_PER_FILE = 1_000_000
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
@@ -69,7 +75,7 @@ def read_text_files(spark: SparkSession, folder: str, glob: str, text: str) -> D
 def _record_pattern(separator: str) -> str:
     # Every repetition is possessive, which keeps matching linear and off the stack however long a field is.
     field = rf"{_QUOTED_PART}(?:[^{re.escape(separator)}\r\n]++|\r(?!\n))*+"
-    return rf"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)({field}(?:{re.escape(separator)}{field})*+)"
+    return rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({field}(?:{re.escape(separator)}{field})*+)"
 
 
 def csv_records(text: ColumnOrName, separator: str) -> Column:

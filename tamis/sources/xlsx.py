@@ -15,12 +15,14 @@ from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tamis.runtime import ship_with_tasks, task_count
+from tamis.operators.columns import infer_numeric_columns
+from tamis.operators.reshape import promote_header
+from tamis.runtime import materialize, ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
@@ -166,3 +168,26 @@ def cell_text(index: Column | int) -> Column:
     number = F.get("numbers", index)
     digits = F.when(number == F.rint(number), number.try_cast("decimal(38,0)").cast("string"))
     return F.coalesce(F.get("texts", index), digits, number.cast("string"))
+
+
+def read_xlsx_files(spark: SparkSession, path: str) -> DataFrame:
+    """The XLSX files at or under ``path``, as rows of ``path, modificationTime, length, content``."""
+    return spark.read.load(path, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
+
+
+def read_excel_sheet(
+    spark: SparkSession, path: str, sheet: str, skip_rows: int = 0, as_text: Sequence[str] = ()
+) -> DataFrame:
+    """One sheet of the workbooks at or under ``path`` as an ordinary table, after ``path`` and ``row_pos``.
+
+    The sheets must share their headings. Columns of numbers become numeric, except those in ``as_text``. An
+    unreadable file raises; use ``sheet_rows`` to report it and go on.
+    """
+    files = read_xlsx_files(spark, path).select("path", "content")
+    failure = F.raise_error(F.concat_ws(": ", "path", "error"))
+    texts = F.when(F.col("error").isNull(), F.transform("texts", lambda _, index: cell_text(index))).otherwise(failure)
+    rows = sheet_rows(files, "content", skip_rows + 1, F.lit([sheet])).select(
+        "path", (F.col("row_no") - skip_rows - 2).alias("row_pos"), texts.alias("texts")
+    )
+    table = promote_header(materialize(rows), "texts", "row_pos", header_row=-1)
+    return infer_numeric_columns(table, as_text=["path", *as_text])

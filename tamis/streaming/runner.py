@@ -71,14 +71,15 @@ def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, i
 
     def apply_cached(batch: DataFrame, number: int) -> None:
         with cached(batch) as rows:
-            apply(rows, number)
+            # The stream's state only advances if the whole batch is computed, also when its output is skipped.
+            if rows.count():
+                apply(rows, number)
 
     drain(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(apply_cached), folder)
 
 
 def store_aggregate(aggregate: DataFrame, folder: str, name: str, key: Sequence[str]) -> DataFrame:
     """Keep the table ``name`` equal to a streaming aggregate, writing only the groups that change, and return it."""
-    spark = aggregate.sparkSession
-    table = KeyedTable(spark, f"{folder}/{name}", aggregate.schema, key)
-    drain(spark, aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), folder)
+    table = KeyedTable(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema, key)
+    for_each_batch(aggregate, folder, table.upsert)
     return table.read()

@@ -19,7 +19,7 @@ from tests.workbook_builder import BANNER, workbook
 START = datetime(2024, 3, 31, tzinfo=UTC)
 CODES = {"atc2": "L01", "atc3": "L01A", "atc4": "S01EA", "atc5": "L01AA71"}
 ODD_CODES = [None, "", "L", "L01", "l01", "L_1", "L0%", "S01E", "Total", "nan", "\U0001d40b01", "L01AA71X"]
-LABELS = ["Cœur", "COEUR ", "Été", "Été", " ete", None, "", "NA", 'a, "b"\\', "x\r\ny\rz\n", "ﬁ", "😀"]
+LABELS = ["Cœur", "COEUR ", "Été", "E\u0301te\u0301", "\u00a0ete", None, "", "NA", 'a, "b"\\', "x\r\ny\rz\n", "ﬁ", "😀"]
 RATES = ["65%", "65%", "65%", "100%", None, "65 %", "65%\n", "1000%"]
 HEADINGS = [
     "Base de remboursement 2021-01",
@@ -58,7 +58,7 @@ class _Maker(random.Random):
 
     def code(self, level):
         valid = CODES[level]
-        return self.choice([valid, valid, valid[:-1] + "2", f" {valid}\t", self.choice(ODD_CODES)])
+        return self.choice([valid, valid, valid[:-1] + "2", f"\u2003{valid}\t", self.choice(ODD_CODES)])
 
     def cells(self, values):
         return [{"heading": each, "val": self.choice(values)} for each in self.choices(HEADINGS, k=self.randrange(9))]
@@ -109,12 +109,14 @@ class _Maker(random.Random):
             }
             row |= {"vehicle_id": vehicle_id, "energie": self.energy(), "masse_om_min": 0.0, "nombre_rapports": 0.1}
             row["prix_vehicule"] = self.choice([-1.0, 0.0, 9999.99, 10000.0, 15000.0, 19000.5])
-            yield [None if self.random() < null_shares.get(name, 0) else value for name, value in row.items()]
+            record = [None if self.random() < null_shares.get(name, 0) else value for name, value in row.items()]
+            for copy in range(3 if vehicle_id % 100 == 0 else 1):
+                yield vehicle_id + 1001 * copy, *record[1:]
 
     def vehicle_files(self, schema):
-        names = ["Marque", "MARQUE", "Modèle", '"Poids à-vide"', "Essai HC", "Essai Nox", "Œuvre; ß", ""]
+        names = ["Marque", "MARQUE", "Mode\u0300le", '"Poids à-vide"', "Essai HC", "Essai Nox", "Œuvre; ß", ""]
         fields = ["1,5", "-2", "0,25", "+3", "4", "1.5", "5,", " 6", "", "NA", '"7,5"', '"a;b"', '"c\r\n""d"""', '17" e']
-        yield from ((number, "empty.csv", START, text) for number, text in enumerate([None, "", "﻿\r\n", "Marque"]))
+        yield from ((number, "empty.csv", START, text) for number, text in enumerate([None, "", "\ufeff\r\n", "Marque"]))
         for file_id in range(4, 16):
             header = [f'"{name}"' if ";" in name else name for name in self.sample(names, self.randrange(3, 9))]
             lines = [";".join(["Energie", "Conso vitesse mixte Min", "Essai CO2 type 1", *header])]
@@ -124,7 +126,7 @@ class _Maker(random.Random):
                 lines.append(";".join([self.energy() or "", *self.choices(fields[:6], k=2), *values]))
                 lines.extend(self.choice([[], [], [], [""], [" "], ['""']]))
             ending = self.choice(["\n", "\r\n"])
-            text = self.choice(["", "﻿", ending]) + ending.join(lines) + self.choice(["", ending])
+            text = self.choice(["", "\ufeff", ending]) + ending.join(lines) + self.choice(["", ending])
             yield file_id, "catalogue.csv", START, text
 
     def time(self, low=35, high=85):

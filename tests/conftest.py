@@ -45,3 +45,17 @@ def empty_tables(sample_tables, tmp_path_factory):
 def tables(request):
     """Each folder of tables in turn: the realistic sample, and a small one made of edge cases."""
     return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture
+def setting(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

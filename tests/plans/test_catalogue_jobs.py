@@ -22,13 +22,18 @@ def clean_name(name):
     return re.sub("[ -]", "_", bare).replace("œ", "oe").replace("Œ", "OE").replace("ß", "ss")
 
 
-def parsed_files(tables):
-    """Each file's id, header and accepted records by number, padded to the header."""
+def csv_files(tables):
     for file in table_rows(tables, "vehicle_files"):
-        text = io.StringIO((file["csv_text"] or "").removeprefix("﻿"), newline="")
+        text = io.StringIO((file["csv_text"] or "").removeprefix("\ufeff"), newline="")
         header, *records = [record for record in csv.reader(text, delimiter=";") if record] or [[]]
+        yield file["file_id"], header, records
+
+
+def parsed_files(tables):
+    """Each file's id, header and accepted records by number, padded to the header."""
+    for file_id, header, records in csv_files(tables):
         numbered = [(number, record) for number, record in enumerate(records, 1) if len(record) <= len(header)]
-        yield file["file_id"], header, {number: each + [""] * (len(header) - len(each)) for number, each in numbered}
+        yield file_id, header, {number: each + [""] * (len(header) - len(each)) for number, each in numbered}
 
 
 def ingested(tables):
@@ -44,6 +49,17 @@ def test_ingest_matches_the_csv_module(spark, tables):
     assert_same_rows(queries.vehicle_catalogue_ingest(spark, tables), ingested(tables))
 
 
+def test_exactly_the_overlong_records_are_rejected(spark, tables):
+    expected = [
+        (file_id, number)
+        for file_id, header, records in csv_files(tables)
+        for number, record in enumerate(records, 1)
+        if len(record) > len(header)
+    ]
+
+    assert_same_rows(queries.catalogue_rejected_records(spark, tables).select("file_id", "record_no"), expected)
+
+
 def test_inferred_schemas_match_the_csv_module(spark, tables):
     patterns = {"empty": "", "bigint": "[+-]?[0-9]{1,18}", "double": NUMBER, "string": "(?s).*"}
     expected = []
@@ -76,7 +92,7 @@ def test_study_of_a_folder_publishes_its_reports_and_rejections(spark, tmp_path)
     (tmp_path / "in/2024").mkdir(parents=True)
     header = "Marque;Energie;Conso vitesse mixte Min;Essai CO2 type 1;Essai HC"
     # The second record has a field too many, made up for the test.
-    (tmp_path / "in/a.csv").write_text(f"﻿{header}\r\nA-B;ESSENCE;5;0,5;0,02\r\nA;ESSENCE;5;1;1;1\r\n", "utf-8")
+    (tmp_path / "in/a.csv").write_text(f"\ufeff{header}\r\nA-B;ESSENCE;5;0,5;0,02\r\nA;ESSENCE;5;1;1;1\r\n", "utf-8")
     (tmp_path / "in/2024/b.csv").write_text('Energie;Marque\nELECTRIC;"C\n;D"', "utf-8")
 
     means = jobs.run_study(spark, f"{tmp_path}/in", f"{tmp_path}/out")

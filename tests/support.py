@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-import inspect
 import io
 import math
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Iterable
 from contextlib import redirect_stdout
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-SUBJECTS = [
-    *(f"tamis.plans.{name}" for name in ("workbooks", "classes", "products", "exports", "vehicles", "races")),
-    "tamis.streaming",
-]
 
-
-def queries_of(subject: str) -> dict[str, Callable]:
-    module = import_module(f"{subject}.queries")
-    functions = inspect.getmembers(module, inspect.isfunction)
-    return {name: each for name, each in functions if each.__module__ == module.__name__ and name[0] != "_"}
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame. Built through Arrow, it needs no Python worker to be read."""
+    schema = StructType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
 def table_rows(tables: str, name: str) -> list[dict]:
@@ -66,6 +64,12 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the result's rows that its busiest task produces."""
+    tasks = Counter(row[-1] for row in tuples(df.withColumn("task", F.spark_partition_id())))
+    return max(tasks.values()) / tasks.total()
+
+
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain(mode)

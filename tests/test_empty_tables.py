@@ -2,17 +2,18 @@
 
 import pytest
 
-from tests.support import SUBJECTS, queries_of
+from tamis.catalog import all_queries
 
 # A profile describes the columns, so it has its rows even if the table has none.
 PROFILE_SIZES = {
     "vehicle_column_profile": 51,
     "vehicle_column_pruning": 51,
     "vehicle_numeric_summary": 42,
+    "vehicle_remaining_gaps": 17,
     "vehicle_segment_coverage": 153,
 }
 
 
-@pytest.mark.parametrize("query", [query for subject in SUBJECTS for query in queries_of(subject).values()])
+@pytest.mark.parametrize("query", list(all_queries().values()))
 def test_query_runs_on_empty_tables(spark, empty_tables, query):
     assert len(query(spark, empty_tables).collect()) == PROFILE_SIZES.get(query.__name__, 0)

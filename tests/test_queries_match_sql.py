@@ -1,18 +1,18 @@
 """Every query that SQL can state returns what DuckDB computes from its ``expected_sql``."""
 
 from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
-from tests.support import SUBJECTS, assert_same_rows, queries_of, run_sql
+from tamis.catalog import all_queries
+from tests.support import assert_same_rows, run_sql
 
+SUBJECTS = ["plans.classes", "plans.products", "plans.exports", "plans.vehicles", "plans.races", "streaming"]
 STATED = [
-    pytest.param(queries_of(subject)[name.lower()], statement, id=name.lower())
+    pytest.param(all_queries()[name.lower()], statement, id=name.lower())
     for subject in SUBJECTS
-    if find_spec(f"{subject}.expected_sql")
-    for name, statement in vars(import_module(f"{subject}.expected_sql")).items()
-    if name.isupper() and name.lower() in queries_of(subject)
+    for name, statement in vars(import_module(f"tamis.{subject}.expected_sql")).items()
+    if name.isupper() and name.lower() in all_queries()
 ]
 
 
