@@ -30,7 +30,7 @@ def map_text_columns(df: DataFrame, convert: Callable[[Column], Column]) -> Data
 
 
 def infer_numeric_columns(df: DataFrame, decimal: str = ".", as_text: Sequence[str] = ()) -> DataFrame:
-    """Turn each text column whose values are all numbers into bigint or double, judged over the whole table.
+    """Turn each text column whose values are all numbers into bigint or double, after one pass over the whole table.
 
     Name identifiers such as product codes in ``as_text``, or they lose their leading zeros.
     """
@@ -38,7 +38,8 @@ def infer_numeric_columns(df: DataFrame, decimal: str = ".", as_text: Sequence[s
     names = [name for name in names_of_type(df, StringType) if name not in as_text]
 
     def fits(text: Column) -> Column:
-        return F.struct(F.every(text.rlike(BIGINT_TEXT)), F.every(F.when(text.isNotNull(), to_double(text).isNotNull())))
+        is_number = F.when(text.isNotNull(), to_double(text).isNotNull())
+        return F.struct(F.every(text.rlike(BIGINT_TEXT)), F.every(is_number))
 
     found = dict(zip(names, df.agg(*map(fits, columns(names))).first())) if names else {}
     whole = [name for name, (is_whole, _) in found.items() if is_whole]

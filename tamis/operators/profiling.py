@@ -68,7 +68,7 @@ def segment_profile(df: DataFrame, segments: Mapping[str, Column]) -> DataFrame:
 
 
 def column_verdicts(df: DataFrame, sparse_above: float = 0.5, zero_from: float = 0.95) -> DataFrame:
-    """Judge each column ``sparse`` by its share of nulls, ``mostly_zero`` by its present values, or ``keep``."""
+    """Mark each column ``sparse`` by its share of nulls, ``mostly_zero`` by its present values, or ``keep``."""
     present = F.col("n_present")
     verdict = (
         F.when(F.col("n_null") > share_of(F.col("n_rows"), sparse_above), "sparse")

@@ -36,7 +36,10 @@ def misaligned_rows(class_rows: DataFrame) -> DataFrame:
         .when(differs("libelle_atc", "libelle_atc_tail"), "label_differs")
     )
     checked = pair_halves(class_rows, "full").select(
-        *POSITION, problem.alias("problem"), F.col("code_atc").alias("head_code"), F.col("code_atc_tail").alias("tail_code")
+        *POSITION,
+        problem.alias("problem"),
+        F.col("code_atc").alias("head_code"),
+        F.col("code_atc_tail").alias("tail_code"),
     )
     return checked.dropna(subset="problem")
 
@@ -69,7 +72,8 @@ def pairing_impact(class_rows: DataFrame) -> DataFrame:
     """The classes whose total amount changes if the halves are paired by position instead of read on their own."""
     readings = {"by_position": monthly_table(class_rows), "by_code": monthly_table_by_code(class_rows)}
     amounts = union_aligned(table.withColumnRenamed("montant", name) for name, table in readings.items())
-    totals = amounts.groupBy("office_id", "atc_level", "code_atc").agg(*(money_total(name).alias(name) for name in readings))
+    classes = amounts.groupBy("office_id", "atc_level", "code_atc")
+    totals = classes.agg(*(money_total(name).alias(name) for name in readings))
     return totals.withColumn("gap", (F.col("by_position") - F.col("by_code")).cast(MONEY)).where(F.col("gap") != 0)
 
 

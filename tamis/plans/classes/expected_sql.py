@@ -23,7 +23,7 @@ described AS (
     LEFT JOIN head USING (office_id, report_year, atc_level, row_pos)
     LEFT JOIN tail USING (office_id, report_year, atc_level, row_pos)
 ),
-judged AS (
+marked AS (
     SELECT *, {money("val")} AS amount, CASE
         WHEN NOT is_paired THEN 'unpaired'
         WHEN code_atc IS NULL OR length({trimmed("code_atc")}) <> {CODE_LENGTH} THEN 'bad_code'
@@ -43,12 +43,12 @@ sum(amount) FILTER (measure = 'Montant_remboursé')::DECIMAL(20, 2) AS montant,
 sum(amount) FILTER (measure = 'Nombre_de_boites_remboursées')::DECIMAL(20, 2) AS boites
 """
 
-REIMBURSEMENT_MONTHLY = f"WITH {_CELLS} SELECT {_MONTHLY_COLUMNS} FROM judged WHERE fate = 'kept' GROUP BY ALL"
+REIMBURSEMENT_MONTHLY = f"WITH {_CELLS} SELECT {_MONTHLY_COLUMNS} FROM marked WHERE fate = 'kept' GROUP BY ALL"
 
 REIMBURSEMENT_MONTHLY_BY_CODE = f"""
 WITH {_CELLS}
 SELECT {_MONTHLY_COLUMNS}
-FROM (SELECT * EXCLUDE (code_atc, libelle_atc, taux) FROM judged)
+FROM (SELECT * EXCLUDE (code_atc, libelle_atc, taux) FROM marked)
 JOIN class_rows USING (office_id, report_year, atc_level, row_pos, half)
 WHERE length({trimmed("code_atc")}) = {CODE_LENGTH} AND libelle_atc IS NOT NULL AND taux IS NOT NULL
   AND val IS NOT NULL AND month_start IS NOT NULL AND measure IS NOT NULL
@@ -67,7 +67,7 @@ CLASS_CELL_ACCOUNTING = f"""
 WITH {_CELLS}
 SELECT office_id, report_year, atc_level, fate, count(*) AS n_cells,
        coalesce(sum(amount), 0)::DECIMAL(20, 2) AS total_val
-FROM judged GROUP BY ALL
+FROM marked GROUP BY ALL
 """
 
 REIMBURSEMENT_CALENDAR_LONG = rf"""

@@ -51,5 +51,6 @@ def store_monthly(class_rows: DataFrame, output: str) -> DataFrame:
 
 def stack_sheets(class_rows: DataFrame, output: str) -> DataFrame:
     """Publish ``stacked``, all sheets of each level as one wide table, and return how full its columns are."""
-    publish_parts(class_rows.sparkSession, wide_tables(with_underscored_headings(class_rows), "atc_level"), f"{output}/stacked")
+    levels = wide_tables(with_underscored_headings(class_rows), "atc_level")
+    publish_parts(class_rows.sparkSession, levels, f"{output}/stacked")
     return column_fill(class_rows)

@@ -125,7 +125,9 @@ def reconcile_levels(lines: DataFrame) -> DataFrame:
     """
     top, *finer = LEVELS
     is_top = F.col("atc_level") == top
-    amounts = [money_sum(F.when(F.col("atc_level") == level, F.col("montant"))).alias(f"{level}_montant") for level in LEVELS]
+    amounts = [
+        money_sum(F.when(F.col("atc_level") == level, F.col("montant"))).alias(f"{level}_montant") for level in LEVELS
+    ]
     families = (
         lines.where(~is_top | ~_is_malformed())
         .groupBy("office_id", "edition", F.substring("code_atc", 1, CODE_LENGTHS[top]).alias("family_code"))

@@ -45,7 +45,9 @@ def changed_figures(lines: DataFrame) -> DataFrame:
     sums = {f"{edition}_{name}": money_sum(_in(edition, name)) for name in MEASURES for edition in EDITIONS}
     figures = lines.groupBy(*FIGURE).agg(*_line_counts(), *(total.alias(name) for name, total in sums.items()))
     unchanged = all_of(F.col(f"first_{name}").eqNullSafe(F.col(f"bis_{name}")) for name in MEASURES)
-    kind = F.when(F.col("first_lines") == 0, "added").when(F.col("bis_lines") == 0, "removed").when(~unchanged, "revised")
+    kind = (
+        F.when(F.col("first_lines") == 0, "added").when(F.col("bis_lines") == 0, "removed").when(~unchanged, "revised")
+    )
     changes = figures.select(*FIGURE, kind.alias("change_kind"), *sums).dropna(subset="change_kind")
     reissued = lines.groupBy(*_EXPORT).agg(*_line_counts()).where(F.least("first_lines", "bis_lines") > 0)
     return join_lookup(changes, reissued.select(*_EXPORT), _EXPORT, "left_semi")

@@ -190,7 +190,9 @@ SELECT y.*, y.montant::DOUBLE / nullif(y.boites, 0)::DOUBLE AS cost_per_box,
 FROM years y LEFT JOIN years p ON p.code_atc = y.code_atc AND p.cal_year = y.cal_year - 1
 """
 
-_MONTH_SUMS = ", ".join(_sum("montant", f"month(month_start) = {month}") + f" AS m{month:02d}" for month in range(1, 13))
+_MONTH_SUMS = ", ".join(
+    _sum("montant", f"month(month_start) = {month}") + f" AS m{month:02d}" for month in range(1, 13)
+)
 
 CLASS_MONTH_PIVOT = f"""
 SELECT office_id, atc_level, code_atc, libelle_atc, year(month_start)::INT AS cal_year, {_MONTH_SUMS}

@@ -60,7 +60,11 @@ def sheet_summary(product_rows: DataFrame) -> DataFrame:
 def missing_values(product_rows: DataFrame) -> DataFrame:
     """Per year and column, the missing values and the measure values that are not numbers."""
     descriptive = column_profile(product_rows.select("report_year", *DESCRIPTIVE), by=["report_year"]).select(
-        "report_year", F.lit("descriptive").alias("column_kind"), "column_name", F.col("n_rows").alias("n_cells"), "n_null"
+        "report_year",
+        F.lit("descriptive").alias("column_kind"),
+        "column_name",
+        F.col("n_rows").alias("n_cells"),
+        "n_null",
     )
     measures = (
         product_rows.select("report_year", F.inline("cells"))

@@ -77,7 +77,7 @@ def export_wide(product_rows: DataFrame, output: str) -> DataFrame:
 
 
 def audit_sheets(product_rows: DataFrame, output: str) -> DataFrame:
-    """Publish ``sheet_summary``, which is returned, and the rows behind it: ``non_numeric_codes``, ``rows_with_gaps``."""
+    """Publish ``sheet_summary``, which is returned, and the rows in ``non_numeric_codes`` and ``rows_with_gaps``."""
     findings = {
         "sheet_summary": audits.sheet_summary(product_rows),
         "non_numeric_codes": audits.non_numeric_codes(product_rows),

@@ -28,7 +28,12 @@ def costliest_products(product_rows: DataFrame, k: int = 3) -> DataFrame:
     leaders = top_k_per_group(products, _CLASS_YEAR, [F.desc("montant"), "cip13"], k, "cost_rank")
     classes = products.groupBy(*_CLASS_YEAR).agg(F.sum("montant").alias("class_montant"))
     return join_null_safe(leaders, classes, _CLASS_YEAR).select(
-        *_CLASS_YEAR, "cost_rank", "cip13", "montant", "n_offices", ratio("montant", "class_montant").alias("class_share")
+        *_CLASS_YEAR,
+        "cost_rank",
+        "cip13",
+        "montant",
+        "n_offices",
+        ratio("montant", "class_montant").alias("class_share"),
     )
 
 

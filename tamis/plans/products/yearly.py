@@ -59,7 +59,9 @@ def wide_table(product_rows: DataFrame) -> DataFrame:
     def figure(each: Column) -> Column:
         measure = F.array_position(F.lit(list(MEASURES.values())), heading_measure(each["heading"]))
         return F.struct(
-            measure.alias("measure"), heading_month(each["heading"]).alias("month"), to_numeric(each["val"]).alias("val")
+            measure.alias("measure"),
+            heading_month(each["heading"]).alias("month"),
+            to_numeric(each["val"]).alias("val"),
         )
 
     def counts(each: Column) -> Column:
@@ -74,7 +76,8 @@ def wide_table(product_rows: DataFrame) -> DataFrame:
         .withColumns({"indexes": F.transform("figures", column_index), "values": F.col("figures.val")})
         .withColumn("sums", _sums_by_key(F.col("indexes"), F.col("values")))
     )
-    return pairs.select(*PAIR, *EXPORTED, *(F.col("sums")[index].alias(name) for index, name in enumerate(_MONTH_COLUMNS)))
+    months = [F.col("sums")[index].alias(name) for index, name in enumerate(_MONTH_COLUMNS)]
+    return pairs.select(*PAIR, *EXPORTED, *months)
 
 
 def _sums_by_key(keys: Column, values: Column) -> Column:

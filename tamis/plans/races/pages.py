@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tamis.functions.text import compact_cells
 from tamis.operators.ordering import latest_per_key
+from tamis.sources.delimited import read_text_files
 from tamis.sources.html import with_table_rows
 
 # Rows are counted from 0: five banner rows, the header, then up to 85 results.
@@ -56,7 +57,10 @@ def table_rows(parsed: DataFrame) -> DataFrame:
     """Every row of the parsed pages, with its number of spans and its non-empty ``cells``."""
     rows = parsed.select("page_id", F.posexplode("rows").alias("row_pos", "spans"))
     return rows.select(
-        "page_id", F.col("row_pos").cast("bigint"), F.size("spans").alias("n_spans"), compact_cells("spans").alias("cells")
+        "page_id",
+        F.col("row_pos").cast("bigint"),
+        F.size("spans").alias("n_spans"),
+        compact_cells("spans").alias("cells"),
     )
 
 

@@ -28,7 +28,8 @@ _NAMES = {
 
 
 def _in_race_terms(table: DataFrame) -> DataFrame:
-    return table.toDF(*(_NAMES.get(name, name).replace("low", "fast").replace("high", "slow") for name in table.columns))
+    names = [_NAMES.get(name, name) for name in table.columns]
+    return table.toDF(*(name.replace("low", "fast").replace("high", "slow") for name in names))
 
 
 def _per_race(results: DataFrame) -> Frequencies:

@@ -77,8 +77,8 @@ def melt_monthly(wide: DataFrame, ids: Sequence[str]) -> DataFrame:
     """
     names = [name for name in wide.columns if name not in ids]
     labels = {
-        name: {"nom_colonne": name, "month_start": heading_month(F.lit(name)), "measure_name": heading_measure(F.lit(name))}
-        for name in names
+        name: {"nom_colonne": heading, "month_start": heading_month(heading), "measure_name": heading_measure(heading)}
+        for name, heading in zip(names, map(F.lit, names))
     }
     numeric = map_columns(wide, names, lambda value: to_numeric(value.cast("string")))
     return melt_labelled(numeric, ids, labels, "valeur")

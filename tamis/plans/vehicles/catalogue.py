@@ -72,7 +72,8 @@ def load_catalogue(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         *(F.get("fields", f"{name}_at").alias(name) for name in STUDY_COLUMNS),
         F.when(F.size("fields") > F.col("width"), F.struct("file_name", reason, "record")).alias("rejection"),
     )
-    typed = materialize(map_columns(map_columns(texts, TEXT_COLUMNS, null_if_missing), NUMBER_COLUMNS, comma_to_numeric))
+    converted = map_columns(map_columns(texts, TEXT_COLUMNS, null_if_missing), NUMBER_COLUMNS, comma_to_numeric)
+    typed = materialize(converted)
     is_rejected = F.col("rejection.reason").isNotNull()
     return typed.where(~is_rejected).drop("rejection"), typed.where(is_rejected).select(*RECORD, "rejection.*")
 

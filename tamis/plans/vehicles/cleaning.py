@@ -111,8 +111,8 @@ def cleaning_funnel(vehicles: DataFrame) -> DataFrame:
     }
     first_rule = F.coalesce(*(F.when(applies, index) for index, applies in enumerate(rules.values())))
     counts = [F.count_if(F.col("rule") == index).alias(name) for index, name in enumerate(rules)]
-    judged = with_imputed_tests(vehicles).select(normalized("marque").alias("marque"), first_rule.alias("rule"))
-    return judged.groupBy("marque").agg(F.count("*").alias("n_rows"), *counts)
+    marked = with_imputed_tests(vehicles).select(normalized("marque").alias("marque"), first_rule.alias("rule"))
+    return marked.groupBy("marque").agg(F.count("*").alias("n_rows"), *counts)
 
 
 def null_rule_fixpoint(vehicles: DataFrame) -> DataFrame:

@@ -21,13 +21,13 @@ _IS_INCOMPLETE = " OR ".join(
 
 _CLEAN = f"""
 {_IMPUTED},
-judged AS (
+marked AS (
     SELECT vehicle_id, {_UNDERSCORED}, {", ".join(NUMBER_COLUMNS)}, {_IS_INCOMPLETE} AS is_incomplete FROM imputed
 ),
 clean AS (
     SELECT * EXCLUDE (essai_hcnox, essai_particules, is_incomplete) REPLACE ({_MERGED}),
            essai_co2_type_1 + 25 * essai_hc AS score
-    FROM judged WHERE NOT is_incomplete AND energie IS DISTINCT FROM 'GAZ_NAT.VEH'
+    FROM marked WHERE NOT is_incomplete AND energie IS DISTINCT FROM 'GAZ_NAT.VEH'
 ),
 segments AS (
     SELECT * FROM clean
@@ -121,7 +121,7 @@ SELECT translate(v.marque, ' -', '__') AS marque, count(*) AS n_rows,
        count(*) FILTER (is_incomplete) AS n_incomplete,
        count(*) FILTER (NOT is_incomplete AND j.energie = 'GAZ_NAT.VEH') AS n_natural_gas,
        count(*) FILTER (NOT is_incomplete AND j.energie IS DISTINCT FROM 'GAZ_NAT.VEH') AS n_kept
-FROM vehicles v LEFT JOIN judged j USING (vehicle_id) GROUP BY ALL
+FROM vehicles v LEFT JOIN marked j USING (vehicle_id) GROUP BY ALL
 """
 
 VEHICLE_CLEAN_SCORED = f"""
@@ -137,14 +137,14 @@ WINDOW copies AS (PARTITION BY record ORDER BY vehicle_id) QUALIFY copy_no > 1
 
 VEHICLE_REMAINING_GAPS = f"""
 WITH {_CLEAN}, {_COLUMNS}
-SELECT {_PROFILE} FROM catalogue_columns JOIN {_melted("judged WHERE NOT is_incomplete")} USING (column_name)
+SELECT {_PROFILE} FROM catalogue_columns JOIN {_melted("marked WHERE NOT is_incomplete")} USING (column_name)
 GROUP BY 1, 2, 3
 """
 
 ENERGY_COUNTS = f"""
 WITH {_CLEAN}
 SELECT *, n_rows / sum(n_rows) OVER () AS row_share, row_number() OVER (ORDER BY n_rows DESC, energie) AS count_rank
-FROM (SELECT energie, count(*) AS n_rows FROM judged WHERE NOT is_incomplete AND energie IS NOT NULL GROUP BY ALL)
+FROM (SELECT energie, count(*) AS n_rows FROM marked WHERE NOT is_incomplete AND energie IS NOT NULL GROUP BY ALL)
 """
 
 BRAND_SEGMENT_COUNTS = f"""

@@ -13,7 +13,10 @@ from tamis.sources.outputs import publish, publish_table, publish_tables
 
 
 def ingest_catalogues(spark: SparkSession, catalogues: str | DataFrame, output: str) -> DataFrame:
-    """Load a folder or table of catalogue files. Publishes ``vehicles``, which is returned, and ``rejected_records``."""
+    """Load a folder or table of catalogue files.
+
+    Publishes ``vehicles``, which is returned, and ``rejected_records``.
+    """
     vehicles, rejected = load_catalogue(read_catalogue_files(spark, catalogues))
     return publish_tables(output, {"vehicles": vehicles, "rejected_records": rejected})["vehicles"]
 

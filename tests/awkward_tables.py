@@ -39,7 +39,8 @@ HEADINGS = [
     None,
 ]
 NUMBERS = [None, 0.0, -0.0, 0.125, 1.015, 0.545, -0.004, 2.5, 100.0, -7.775, 123456789012.345]
-NUMBER_TEXTS = [None, "", "12", "0.125", " 7.5 ", "+1.015", ".5", "5.", "1e3", "-2E-2", "1e999", "NaN", "12d", "1,5", "7\n"]
+NOT_NUMBERS = [None, "", "1e999", "NaN", "12d", "1,5", "7\n"]
+NUMBER_TEXTS = ["12", "0.125", " 7.5 ", "+1.015", ".5", "5.", "1e3", "-2E-2", *NOT_NUMBERS]
 PRODUCT_CODES = ["3400930000001", "3400930000002", "0000930000003", "3400930000004", None, "", "NA", "１２", "1.0", " 12"]
 TIMES = [None, "DNF", "59:59", "00:59:59", "01:00:00", "0:5:7", "00:52:10.4", "00:45:00\n", "０0:45:00", "009:999:999"]
 BIBS = [None, "", "12b", "12.9", "-3", "+4", " 5", "1234567890123456", "Diplôme"]
@@ -115,8 +116,10 @@ class _Maker(random.Random):
 
     def vehicle_files(self, schema):
         names = ["Marque", "MARQUE", "Mode\u0300le", '"Poids à-vide"', "Essai HC", "Essai Nox", "Œuvre; ß", ""]
-        fields = ["1,5", "-2", "0,25", "+3", "4", "1.5", "5,", " 6", "", "NA", '"7,5"', '"a;b"', '"c\r\n""d"""', '17" e']
-        yield from ((number, "empty.csv", START, text) for number, text in enumerate([None, "", "\ufeff\r\n", "Marque"]))
+        quoted = ['"7,5"', '"a;b"', '"c\r\n""d"""', '17" e']
+        fields = ["1,5", "-2", "0,25", "+3", "4", "1.5", "5,", " 6", "", "NA", *quoted]
+        for file_id, text in enumerate([None, "", "\ufeff\r\n", "Marque"]):
+            yield file_id, "empty.csv", START, text
         for file_id in range(4, 16):
             header = [f'"{name}"' if ";" in name else name for name in self.sample(names, self.randrange(3, 9))]
             lines = [";".join(["Energie", "Conso vitesse mixte Min", "Essai CO2 type 1", *header])]

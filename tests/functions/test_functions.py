@@ -72,7 +72,11 @@ CASES = {
         "int",
         {59: "fast", 60: "slow", None: "slow"},
     ),
-    "flag_members": (lambda value: conditions.flag_members(value, "ab"), "string", {"a": True, "c": False, None: False}),
+    "flag_members": (
+        lambda value: conditions.flag_members(value, ["a", "b"]),
+        "string",
+        {"a": True, "c": False, None: False},
+    ),
     "median_of_sorted": (numbers.median_of_sorted, "array<int>", {(1, 2, 9): 2, (1, 2, 5, 9): 3.5, (): None}),
 }
 

@@ -50,7 +50,8 @@ def test_rare_categories_go_and_rows_without_a_category_stay(spark):
 
 
 def test_repeated_rows_treat_null_as_equal_to_null_only(spark):
-    table = frame(spark, "row int, a string, b string", [(7, "x", None), (3, "x", None), (5, "x", None), (9, None, "x")])
+    rows = [(7, "x", None), (3, "x", None), (5, "x", None), (9, None, "x")]
+    table = frame(spark, "row int, a string, b string", rows)
 
     assert_same_rows(cleaning.repeated_rows(table, ["a", "b"], "row").drop("a", "b"), [(5, 3, 2), (7, 3, 3)])
 
@@ -66,7 +67,8 @@ def test_column_verdicts_at_their_thresholds(spark):
 
     verdicts = dict(tuples(profiling.column_verdicts(table).select("column_name", "verdict")))
 
-    assert verdicts == {"half": "keep", "sparse": "sparse", "zeros": "mostly_zero", "some_zeros": "keep", "text": "keep"}
+    assert verdicts["half"] == verdicts["some_zeros"] == verdicts["text"] == "keep"
+    assert (verdicts["sparse"], verdicts["zeros"]) == ("sparse", "mostly_zero")
 
 
 def test_segments_may_overlap_or_be_empty(spark):

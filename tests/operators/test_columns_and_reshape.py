@@ -44,7 +44,8 @@ def test_weighted_sum_is_missing_if_a_term_is(spark):
 
 
 def test_melt_keeps_missing_cells_and_pivot_sum_undoes_it(spark):
-    wide = frame(spark, "key string, a int, b string", [("k", 1, None), ("k", 2, "x"), (None, 3, "3"), ("z", None, "4")])
+    rows = [("k", 1, None), ("k", 2, "x"), (None, 3, "3"), ("z", None, "4")]
+    wide = frame(spark, "key string, a int, b string", rows)
 
     long = reshape.melt(wide, ["key"])
 
@@ -71,7 +72,12 @@ def test_ragged_rows_are_padded_and_named_by_a_header_row(spark):
 
 
 def test_wide_tables_have_their_own_headings_and_the_first_of_equal_cells(spark):
-    rows = [(1, [("b", None), ("b", 2.0), (None, 3.0), ("B", 4.0)]), (1, [("part", 5.0)]), (2, [("a.`\n", 6.0)]), (3, [])]
+    rows = [
+        (1, [("b", None), ("b", 2.0), (None, 3.0), ("B", 4.0)]),
+        (1, [("part", 5.0)]),
+        (2, [("a.`\n", 6.0)]),
+        (3, []),
+    ]
 
     tables = reshape.wide_tables(frame(spark, CELLS, rows), "part")
 

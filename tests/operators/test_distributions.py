@@ -25,7 +25,8 @@ def test_describe_matches_numpy_also_when_groups_are_sliced(spark, monkeypatch,
 
     described = distributions.describe(frequencies(table, ["g"], "x", bounded))
 
-    expected = [(g, len(x), x.mean(), x.std(ddof=1), *np.quantile(x, [0, 0.25, 0.5, 0.75, 1])) for g, x in enumerate(groups)]
+    shares = [0, 0.25, 0.5, 0.75, 1]
+    expected = [(g, len(x), x.mean(), x.std(ddof=1), *np.quantile(x, shares)) for g, x in enumerate(groups)]
     assert_same_rows(described, [*expected, (4, 1, 3.0, None, 3.0, 3.0, 3.0, 3.0, 3.0)])
 
 
@@ -35,7 +36,8 @@ def test_histogram_has_its_empty_bins_and_a_closed_last_bin(spark, bounded):
 
     bins = distributions.histogram(counts, 4)
 
-    assert_same_rows(bins, [(0, 0, 37, 41, 2), (0, 1, 41, 45, 1), (0, 2, 45, 49, 0), (0, 3, 49, 53, 1), (1, 0, 9, 13, 2)])
+    spread_out = [(0, 0, 37, 41, 2), (0, 1, 41, 45, 1), (0, 2, 45, 49, 0), (0, 3, 49, 53, 1)]
+    assert_same_rows(bins, [*spread_out, (1, 0, 9, 13, 2)])
 
 
 def test_automatic_bins_are_those_of_numpy_for_all_groups_together(spark):

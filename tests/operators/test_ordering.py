@@ -6,6 +6,8 @@ from hypothesis import strategies as st
 from tamis.operators import aggregates, ordering
 from tests.support import assert_same_rows, frame, plan_of, tuples
 
+POINT = st.tuples(st.sampled_from([None, 1]), st.integers(-3, 3), st.integers(-3, 3))
+
 
 def test_missing_values_sort_last_in_both_directions(spark):
     table = frame(spark, "x int", [(2,), (None,), (3,), (1,)])
@@ -51,7 +53,7 @@ def test_top_k_trims_groups_before_the_shuffle(spark):
 
 
 @settings(max_examples=4, deadline=None, database=None)
-@given(st.lists(st.tuples(st.sampled_from([None, 1]), st.integers(-3, 3), st.integers(-3, 3)), min_size=20, max_size=60))
+@given(st.lists(POINT, min_size=20, max_size=60))
 def test_pareto_front_matches_comparing_all_pairs(spark, points):
     def is_beaten(group, x, y):
         return any(g == group and a <= x and b <= y and (a, b) != (x, y) for g, a, b in points)
@@ -62,9 +64,12 @@ def test_pareto_front_matches_comparing_all_pairs(spark, points):
 
 
 def test_rankings_leave_out_missing_keys_and_break_ties_by_key(spark):
-    table = frame(spark, "row int, key string, x int", [(4, "b", 2), (3, "a", 1), (2, None, 9), (1, "a", 1), (0, "c", None)])
+    rows = [(4, "b", 2), (3, "a", 1), (2, None, 9), (1, "a", 1), (0, "c", None)]
+    table = frame(spark, "row int, key string, x int", rows)
 
     assert_same_rows(aggregates.value_counts(table, "key"), [("a", 2, 0.5, 1), ("b", 1, 0.25, 2), ("c", 1, 0.25, 3)])
-    assert_same_rows(aggregates.group_totals(table, ["key"], "x"), [("a", 2, 1, 0.5), ("b", 2, 2, 1.0), ("c", 0, 3, 1.0)])
-    assert_same_rows(aggregates.distinct_values(table, "key", "row"), [("c", 0, 1), ("a", 1, 2), (None, 2, 3), ("b", 4, 4)])
+    totals = aggregates.group_totals(table, ["key"], "x")
+    assert_same_rows(totals, [("a", 2, 1, 0.5), ("b", 2, 2, 1.0), ("c", 0, 3, 1.0)])
+    first_seen = aggregates.distinct_values(table, "key", "row")
+    assert_same_rows(first_seen, [("c", 0, 1), ("a", 1, 2), (None, 2, 3), ("b", 4, 4)])
     assert aggregates.frequent_values(table, "key", 0.4) == ["a"]

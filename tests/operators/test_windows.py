@@ -24,7 +24,10 @@ ORDER_VALUES = {
 def test_slices_do_not_change_the_result(spark, monkeypatch, kind):
     monkeypatch.setattr(windows, "MIN_ROWS_PER_SLICE", 10)
     draw = random.Random(0).choice
-    rows = [(row, draw([None, "hot", "hot", str(row % 40)]), draw(ORDER_VALUES[kind]), draw([None, None, -3, 8])) for row in range(900)]
+    rows = [
+        (row, draw([None, "hot", "hot", str(row % 40)]), draw(ORDER_VALUES[kind]), draw([None, None, -3, 8]))
+        for row in range(900)
+    ]
     table = frame(spark, f"id bigint, `the.key` string, term {kind}, amount bigint", rows).repartition(5)
     tallies = {
         "place": row_number(),
@@ -35,7 +38,8 @@ def test_slices_do_not_change_the_result(spark, monkeypatch, kind):
     grouped = Sweep(["the.key"], ["term", "id"], tallies)
     overall = Sweep([], [*nulls_last("term"), -F.col("id")], {"overall": row_number()})
 
-    assert_same_rows(accumulate(table, grouped, overall), accumulate_bounded(accumulate_bounded(table, grouped), overall))
+    plain = accumulate_bounded(accumulate_bounded(table, grouped), overall)
+    assert_same_rows(accumulate(table, grouped, overall), plain)
 
 
 def test_a_single_huge_group_is_shared_among_the_tasks(spark, setting):

@@ -112,7 +112,8 @@ def test_any_layout_finds_each_header_and_skips_banners_and_footers(spark):
     women = [["Time", "Name", "Bib"], ["1:01:00", "B b", ""], ["", "C c", "14"], ["DNF", "D d", "15"]]
     pages = pages_of(spark, [["Banner"], ["10 km", "0:35:00"], *men, ["Women"], *women, ["Page", "1"]], [["Error"]])
 
-    found = results_of_any_layout(pages).select("row_pos", "header_row", "classement", "nom_prenom", "dossard", "temps_min")
+    shown = ["row_pos", "header_row", "classement", "nom_prenom", "dossard", "temps_min"]
+    found = results_of_any_layout(pages).select(shown)
 
     assert_same_rows(
         found,

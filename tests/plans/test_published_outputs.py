@@ -49,7 +49,8 @@ def test_audits_list_as_many_rows_as_they_count(spark, table, published, tmp_pat
     sheets = product_jobs.audit_sheets(table("product_rows"), str(tmp_path))
     files = export_jobs.audit_exports(spark, table("export_lines"), str(tmp_path))
 
-    assert published("non_numeric_codes").count() == total(sheets, "n_non_numeric") + sheets.where("NOT footer_suspect").count()
+    n_footers = sheets.where("NOT footer_suspect").count()
+    assert published("non_numeric_codes").count() == total(sheets, "n_non_numeric") + n_footers
     assert published("rows_with_gaps").count() == total(sheets, "n_rows_with_gaps")
     assert published("malformed_code_lines").count() == total(files, "n_bad_codes")
 
@@ -73,15 +74,18 @@ def test_a_stopped_merge_can_be_rerun_and_repeating_a_merge_changes_nothing(
     for edition in ("bis", "first"):
         editions.merge_lines(lines.where(F.col("edition") == edition), f"{tmp_path}/figures")
 
-    assert_same_rows(editions.current_figures(spark, f"{tmp_path}/figures"), run_sql(awkward_tables, MONTHLY_TABLE_UPSERT))
-    assert_same_rows(published("rejected_lines"), lines.where("code_atc IS NULL OR taux IS NULL OR month_start IS NULL"))
+    figures = editions.current_figures(spark, f"{tmp_path}/figures")
+    assert_same_rows(figures, run_sql(awkward_tables, MONTHLY_TABLE_UPSERT))
+    keyless = lines.where("code_atc IS NULL OR taux IS NULL OR month_start IS NULL")
+    assert_same_rows(published("rejected_lines"), keyless)
 
 
 def test_vehicle_jobs_store_the_kept_columns_and_the_vehicles_without_nox(table, published, tmp_path):
     verdicts = vehicle_jobs.prune_columns(table("vehicles"), str(tmp_path)).collect()
     imputed = vehicle_jobs.impute_tests(table("vehicles"), str(tmp_path))
 
-    assert published("vehicles").columns == ["vehicle_id", *(row.column_name for row in verdicts if row.verdict == "keep")]
+    kept = [row.column_name for row in verdicts if row.verdict == "keep"]
+    assert published("vehicles").columns == ["vehicle_id", *kept]
     assert published("vehicles").count() == verdicts[0].n_rows
     assert_same_rows(published("missing_nox"), imputed.where("nox_origin = 'missing'"))
 
@@ -97,7 +101,9 @@ def test_every_result_is_either_repaired_or_set_aside(table, published, tmp_path
 def test_read_errors_name_exactly_the_unreadable_workbooks(spark, tables):
     unreadable = [each for each in table_rows(tables, "workbooks") if workbook_model.decode(each["xlsx"]) is None]
 
-    assert_same_rows(workbook_read_errors(spark, tables).select("workbook_id"), [(each["workbook_id"],) for each in unreadable])
+    reported = workbook_read_errors(spark, tables).select("workbook_id")
+
+    assert_same_rows(reported, [(each["workbook_id"],) for each in unreadable])
 
 
 def test_cost_ranking_from_workbooks_matches_brute_force(spark, sample_tables):

@@ -50,14 +50,14 @@ def _last_row(sheet):
     return max([6, *(row for row, _ in sheet)])
 
 
-def _latest_files(workbooks):
+def latest_deliveries(workbooks):
     by_age = sorted(workbooks, key=lambda each: (each["received_at"], each["workbook_id"]))
-    return {(each["office_id"], each["file_name"]): decode(each["xlsx"]) for each in by_age}
+    return list({(each["office_id"], each["file_name"]): each for each in by_age}.values())
 
 
 def _sheet_pairs(workbooks, kinds):
     """Per office, year and kind: the two sheets, or for each a word that says why it is not there."""
-    files = _latest_files(workbooks)
+    files = {(each["office_id"], each["file_name"]): decode(each["xlsx"]) for each in latest_deliveries(workbooks)}
 
     def sheet(office, year, kind, half):
         if (office, f"{year}_{half}.xlsx") not in files:

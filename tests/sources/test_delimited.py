@@ -14,6 +14,7 @@ from tamis.sources import delimited
 from tests.support import assert_same_rows, frame, tuples
 
 TRICKY_TEXT = st.text(alphabet=',;"\\\r\n\t #\0aé\ufeff😀', min_size=1, max_size=6)
+UNRULY_CSV = st.lists(st.sampled_from(["a", " ", ";", '"', '""', "\n", "\r\n"])).map("".join)
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -51,7 +52,7 @@ def parsed(spark, texts):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(["a", " ", ";", '"', '""', "\n", "\r\n"])).map("".join), min_size=100, max_size=150))
+@given(st.lists(UNRULY_CSV, min_size=100, max_size=150))
 def test_records_and_fields_match_the_csv_module_even_with_stray_quotes(spark, texts):
     expected = [list(filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";"))) for text in texts]
 

@@ -74,7 +74,8 @@ def test_a_partial_read_pushes_its_key_range_into_the_scan(spark, tmp_path):
 
 
 def test_sql_takes_accented_names_parameters_and_its_own_clauses(spark):
-    lines = frame(spark, "`Libellé` string, `Montant_remboursé` int", [("été {x}", 1), ("été {x}", 2), ("b", 4), ("c", 9)])
+    rows = [("été {x}", 1), ("été {x}", 2), ("b", 4), ("c", 9)]
+    lines = frame(spark, "`Libellé` string, `Montant_remboursé` int", rows)
     statement = """
         WITH choisi AS (SELECT * FROM données WHERE Libellé IN ('été {x}', :other)) -- l'été
         SELECT `Libellé`, sum(Montant_remboursé) AS Total_dû FROM choisi GROUP BY Libellé ORDER BY 2 DESC;

@@ -38,7 +38,8 @@ def test_a_damaged_file_gives_one_error_and_none_of_its_rows(spark):
     sound = workbook({"Data": [["a"], *[[number] for number in range(200)]]})
     flipped = sound[:200] + bytes(byte ^ 0xFF for byte in sound[200:220]) + sound[220:]
     broken_sheets = ["<row>", '<row r="1"><c t="s"><v>5</v></c></row>', '<row r="9999999"><c><v>1</v></c></row>']
-    damaged = [None, b"", b"<html>", sound[:-30], flipped, *(workbook({"A": [["a"]], "B": each}) for each in broken_sheets)]
+    partly_broken = [workbook({"Sound": [["a"]], "Broken": markup}) for markup in broken_sheets]
+    damaged = [None, b"", b"<html>", sound[:-30], flipped, *partly_broken]
 
     outcome = decoded(spark, *damaged).selectExpr("file", "error IS NOT NULL", "sheet_name")
 

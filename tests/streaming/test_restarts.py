@@ -86,11 +86,12 @@ def test_a_crash_in_the_middle_of_a_batch_loses_nothing(spark, awkward_tables, t
 
 
 def test_unreadable_latest_deliveries_are_reported(spark, awkward_tables, tmp_path):
-    by_age = sorted(table_rows(awkward_tables, "workbooks"), key=lambda each: (each["received_at"], each["workbook_id"]))
-    latest = {(each["office_id"], each["file_name"]): each for each in by_age if each["file_name"][:4] in ("2021", "2022")}
-    expected = [(each["workbook_id"],) for each in latest.values() if workbook_model.decode(each["xlsx"]) is None]
+    latest = workbook_model.latest_deliveries(table_rows(awkward_tables, "workbooks"))
+    wanted = [each for each in latest if each["file_name"].startswith(("2021", "2022"))]
+    expected = [(each["workbook_id"],) for each in wanted if workbook_model.decode(each["xlsx"]) is None]
+    feed = replay(spark, f"{awkward_tables}/workbooks.parquet", ["workbook_id"])
 
-    reimbursements.update_monthly_table(replay(spark, f"{awkward_tables}/workbooks.parquet", ["workbook_id"]), str(tmp_path))
+    reimbursements.update_monthly_table(feed, str(tmp_path))
 
     assert expected
     assert_same_rows(reimbursements.unreadable_deliveries(spark, str(tmp_path)).select("workbook_id"), expected)

@@ -25,7 +25,7 @@ def save(path, content):
 
 @pytest.fixture
 def workbooks(sample_tables, tmp_path):
-    deliveries = sorted(table_rows(sample_tables, "workbooks"), key=lambda each: (each["received_at"], each["workbook_id"]))
+    deliveries = workbook_model.latest_deliveries(table_rows(sample_tables, "workbooks"))
     for each in deliveries:
         save(tmp_path / f"in/{each['office_id']}/{each['file_name']}", each["xlsx"])
     return deliveries
@@ -33,12 +33,13 @@ def workbooks(sample_tables, tmp_path):
 
 def test_the_monthly_export_feeds_the_audit_and_sql(run, workbooks, tmp_path, capsys):
     figures = workbook_model.monthly(workbooks)
+    code = figures[0][2][:3]
 
     run("monthly-export", "in", "export")
-    audit = run("export-audit", "export/monthly", "audit", "--class-code", "N02")
+    audit = run("export-audit", "export/monthly", "audit", "--class-code", code)
 
-    totals = audit("file_summary").groupBy().sum("n_lines", "n_duplicates", "n_bad_codes", "n02_montant")
-    assert tuples(totals) == [(len(figures), 0, 0, sum(row[7] or 0 for row in figures if row[2].startswith("N02")))]
+    totals = audit("file_summary").groupBy().sum("n_lines", "n_duplicates", "n_bad_codes", f"{code}_montant")
+    assert tuples(totals) == [(len(figures), 0, 0, sum(row[7] or 0 for row in figures if row[2].startswith(code)))]
 
     statement = "SELECT concat('lines=', count(*)) FROM monthly WHERE atc_level = :level"
     main(["sql", statement, "--csv", "monthly", f"{tmp_path}/export/monthly", "--parameter", "level", "atc3"])
@@ -61,7 +62,8 @@ def test_a_folder_of_catalogues_gives_what_their_table_gives(spark, run, sample_
 
     vehicles = run("vehicle-ingest", "in", "out")("vehicles")
 
-    assert_same_rows(vehicles.drop("file_id"), all_queries()["vehicle_catalogue_ingest"](spark, sample_tables).drop("file_id"))
+    expected = all_queries()["vehicle_catalogue_ingest"](spark, sample_tables)
+    assert_same_rows(vehicles.drop("file_id"), expected.drop("file_id"))
 
 
 def test_a_folder_of_pages_gives_what_their_table_gives(spark, run, sample_tables, tmp_path):
