@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ def underscored(text: ColumnOrName, characters: str = " ") -> Column:
     return result
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    """``text`` with A to Z in lower case. Unlike ``lower``, this spares each executor seconds of loading ICU."""
+    return F.translate(column(text), ascii_uppercase, ascii_lowercase)
+
+
 def null_if_missing(text: ColumnOrName) -> Column:
     """Null where ``text`` is exactly one of ``MISSING_TOKENS``."""
     text = column(text)

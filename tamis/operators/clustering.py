@@ -2,13 +2,15 @@
 
 MLlib's k-means cannot be given a start from Python, and its random one depends on how the rows are partitioned.
 Starting from the groups cut at the first feature's quantiles gives the same clusters on every run, and Lloyd's
-steps can only improve on those groups. Each step is one aggregate over the distinct points.
+steps can only improve on those groups. Most steps are taken on a small grid of counts, so that the data itself is
+read only a few times, to build that grid and to settle and confirm the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tamis.runtime import cached
 Centre = tuple[float, ...]
 # A squared distance that only rounding errors can explain.
 _SAME_POINT = 1e-18
+_CELLS_PER_DEVIATION = 16
+_MAX_CELLS = 20_000
 
 
 def k_means(df: DataFrame, features: Sequence[str], k: int, settled_share: float = 0.005) -> Column:
@@ -34,7 +38,8 @@ def k_means(df: DataFrame, features: Sequence[str], k: int, settled_share: float
     axes = [(value - mean) / (deviation or 1.0) for value, (mean, deviation) in zip(columns(features), scales)]
 
     with cached(df.groupBy(*columns(features)).agg(F.count("*").alias("_weight"))) as points:
-        cluster = 1 + sum((leading > cut).cast("int") for cut in cuts)
+        quantile_group = sum((leading > cut).cast("int") for cut in cuts)
+        cluster = _nearest(axes, _centres_of_grid(points, axes, quantile_group))["number"]
         means, _ = _step(points, axes, cluster, cluster)
         while True:
             centres = _refill(points, axes, [means[number] for number in sorted(means)], k)
@@ -46,6 +51,26 @@ def k_means(df: DataFrame, features: Sequence[str], k: int, settled_share: float
             cluster, means = proposal, proposed_means
 
 
+def _centres_of_grid(points: DataFrame, axes: Sequence[Column], start: Column) -> list[Centre]:
+    """Where Lloyd's steps lead from the groups in ``start`` when nearby points move together.
+
+    This is only a starting point, so leaving out the emptiest cells of a very scattered table changes no promise.
+    """
+    weight = F.col("_weight")
+    cell = F.array(start, *(F.floor(axis * _CELLS_PER_DEVIATION) for axis in axes)).alias("cell")
+    middle = F.array(*(F.sum(axis * weight) / F.sum(weight) for axis in axes))
+    grid = points.groupBy(cell).agg(F.sum(weight).alias("rows"), middle).orderBy(F.desc("rows"), "cell")
+    cells, weights, positions = map(np.array, zip(*grid.take(_MAX_CELLS)))
+    groups = cells[:, 0]
+    cost, gain = np.inf, np.inf
+    while gain > 0:
+        centres = np.array([np.average(positions, 0, weights * (groups == group)) for group in np.unique(groups)])
+        distances = ((positions[:, None] - centres) ** 2).sum(axis=2)
+        groups, lowest = distances.argmin(axis=1), weights @ distances.min(axis=1)
+        cost, gain = lowest, cost - lowest
+    return [tuple(centre) for centre in centres.tolist()]
+
+
 def _nearest(axes: Sequence[Column], centres: Sequence[Centre]) -> Column:
     """The squared ``distance`` to the nearest centre and that centre's ``number``, from 1."""
 

@@ -18,7 +18,16 @@ from tamis.functions.names import column, columns
 from tamis.operators.columns import names_of_type
 from tamis.operators.joins import join_lookup, join_null_safe
 from tamis.operators.reshape import listed, melt
-from tamis.operators.windows import Sweep, Tally, accumulate, accumulate_bounded, group_sum, running_sum
+from tamis.operators.windows import (
+    Sweep,
+    Tally,
+    accumulate,
+    accumulate_bounded,
+    group_max,
+    group_sum,
+    running_min,
+    running_sum,
+)
 from tamis.runtime import materialize, task_count
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -130,9 +139,9 @@ def histogram(counts: Frequencies, width: float) -> DataFrame:
 
     A bin includes its start. The last one also includes its end.
     """
-    n_bins = F.greatest(F.ceil((F.max("value") - F.min("value")) / width), F.lit(1))
-    ranges = counts.table.groupBy(*columns(counts.by)).agg(F.min("value").alias("min"), n_bins.alias("n_bins"))
-    bins = _count_bins(counts.joined_to(ranges), counts.by, ["min"], (F.col("value") - F.col("min")) / width)
+    values = counts.with_tallies({"min": running_min("value"), "max": group_max("value")})
+    n_bins = F.greatest(F.ceil((F.col("max") - F.col("min")) / width), F.lit(1))
+    bins = _count_bins(values.withColumn("n_bins", n_bins), counts.by, ["min"], (F.col("value") - F.col("min")) / width)
     start = F.col("min") + width * F.col("bin_no")
     return bins.select(*columns(counts.by), "bin_no", start.alias("bin_from"), (start + width).alias("bin_to"), "n")
 

@@ -59,6 +59,11 @@ def group_sum(value: ColumnOrName) -> Tally:
     return Tally(column(value), running=False)
 
 
+def group_max(value: ColumnOrName) -> Tally:
+    """The greatest ``value`` in the row's whole group."""
+    return Tally(column(value), F.max, F.greatest, running=False)
+
+
 def nulls_last(value: ColumnOrName) -> list[Column]:
     """Order terms that sort ``value`` ascending with missing values at the end."""
     return [column(value).isNull(), column(value)]

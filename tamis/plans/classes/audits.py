@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.conditions import any_null, differs
+from tamis.functions.names import ColumnOrName
 from tamis.functions.numbers import MONEY, money_total, to_money
 from tamis.functions.text import to_trimmed_text
 from tamis.operators.reshape import first_per_heading, union_aligned
@@ -21,9 +22,9 @@ from tamis.plans.classes.monthly import (
 from tamis.plans.reimbursement import heading_measure, with_underscored_headings
 
 
-def same_code() -> Column:
-    """Whether the two rows of a pair have the same trimmed code."""
-    return to_trimmed_text("code_atc").eqNullSafe(to_trimmed_text("code_atc_tail"))
+def same_code(head: ColumnOrName, tail: ColumnOrName) -> Column:
+    """Whether two codes are equal once trimmed, or both missing."""
+    return to_trimmed_text(head).eqNullSafe(to_trimmed_text(tail))
 
 
 def misaligned_rows(class_rows: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def misaligned_rows(class_rows: DataFrame) -> DataFrame:
     problem = (
         F.when(F.col("half_tail").isNull(), "head_only")
         .when(F.col("half").isNull(), "tail_only")
-        .when(~same_code(), "code_differs")
+        .when(~same_code("code_atc", "code_atc_tail"), "code_differs")
         .when(differs("taux", "taux_tail"), "rate_differs")
         .when(differs("libelle_atc", "libelle_atc_tail"), "label_differs")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tamis.functions.accents import fold_accents
 from tamis.functions.dates import duration_minutes
 from tamis.functions.numbers import to_integer
-from tamis.functions.text import to_trimmed_text
+from tamis.functions.text import ascii_lower, to_trimmed_text
 from tamis.operators.columns import with_computed_once
 from tamis.sources.html import with_table_rows
 
@@ -45,12 +45,12 @@ def _lookup(pairs: dict[str, str]) -> Column:
 def _column_names(cells: Column) -> Column:
     """The known column that each cell would announce if its row were a header."""
     names = _lookup({heading: name for name, (headings, _) in _COLUMNS.items() for heading in headings})
-    return F.transform(cells, lambda text: names[F.lower(fold_accents(F.replace(text, F.lit("."))))])
+    return F.transform(cells, lambda text: names[ascii_lower(fold_accents(F.replace(text, F.lit("."))))])
 
 
 def _is_header(cells: Column) -> Column:
     time_headings, _ = _COLUMNS["temps"]
-    has_time = F.exists(cells, lambda text: F.lower(text).isin(*time_headings))
+    has_time = F.exists(cells, lambda text: ascii_lower(text).isin(*time_headings))
     return has_time & (F.size(F.array_compact(_column_names(cells))) >= _MIN_KNOWN_HEADINGS)
 
 

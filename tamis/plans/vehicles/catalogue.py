@@ -6,19 +6,23 @@ is resolved once, before its records are exploded, so any mix of layouts loads i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.functions.accents import fold_accents
 from tamis.functions.numbers import BIGINT_TEXT, COMMA_DECIMAL, comma_to_numeric, or_zero
-from tamis.functions.text import MISSING_TOKENS, null_if_missing
-from tamis.operators.columns import map_columns, with_computed_once
-from tamis.plans.vehicles.cleaning import NUMBER_COLUMNS, STUDY_COLUMNS, TEXT_COLUMNS, normalized
-from tamis.runtime import materialize, spread
+from tamis.functions.text import MISSING_TOKENS, ascii_lower, null_if_missing
+from tamis.operators.columns import with_computed_once
+from tamis.plans.vehicles.cleaning import NUMBER_COLUMNS, TEXT_COLUMNS, normalized
+from tamis.runtime import spread, task_count
 from tamis.sources.delimited import csv_fields, csv_header, csv_records, read_text_files
 
 SEPARATOR = ";"
 RECORD = ["file_id", "record_no"]
+# Records go to the tasks in runs of this many, so that a small file stays together.
+_RUN_LENGTH = 256
 # Each type also fits the values of those before it.
 _TYPES = ["empty", "bigint", "double", "string"]
 
@@ -36,51 +40,71 @@ def _clean_name(raw_name: Column) -> Column:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """The files that have a header, with its fields in ``header``."""
+    """The files that have a header, with that record in ``header``."""
     headed = with_computed_once(spread(files), "header", csv_header("csv_text", SEPARATOR))
-    return headed.where(F.col("header") != "").withColumn("header", csv_fields("header", SEPARATOR))
+    return headed.where(F.col("header") != "")
 
 
 def _records(files: DataFrame) -> DataFrame:
     """The records under each header, as ``record_no`` from 1, ``record`` and ``fields``."""
     numbered = F.posexplode(csv_records("csv_text", SEPARATOR)).alias("record_no", "record")
     records = files.select(*files.drop("csv_text").columns, numbered).where(F.col("record_no") > 0)
-    return with_computed_once(records, "fields", csv_fields("record", SEPARATOR))
+    # Files differ greatly in size. Finding the records is cheap, and the work on their fields is then shared evenly.
+    dealt = records.repartition(task_count(files.sparkSession), "file_id", F.floor(F.col("record_no") / _RUN_LENGTH))
+    return with_computed_once(dealt, "fields", csv_fields("record", SEPARATOR))
 
 
-def load_catalogue(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The typed study columns of every accepted record, and the rejected records with their file and reason.
+def parse_catalogue(files: DataFrame) -> DataFrame:
+    """Every record's typed study columns, or its ``rejection``; ``accepted`` and ``rejected`` part the two.
 
     A record with more fields than its header is rejected, since its values cannot be told apart; a shorter one is
-    padded with nulls. The files are parsed once for both results.
+    padded with nulls.
     """
+
+    def positions(names: Sequence[str]) -> Column:
+        return F.transform(F.lit(names), lambda name: F.array_position("names", name).cast("int") - 1)
+
     layouts = (
         _with_header(files)
-        .withColumn("names", F.transform("header", lambda raw_name: F.lower(_clean_name(raw_name))))
+        .withColumn("names", csv_fields(ascii_lower(_clean_name(F.col("header"))), SEPARATOR))
         .select(
             "file_id",
             "file_name",
             "csv_text",
             F.size("names").alias("width"),
-            *((F.array_position("names", name).cast("int") - 1).alias(f"{name}_at") for name in STUDY_COLUMNS),
+            positions(TEXT_COLUMNS).alias("text_positions"),
+            positions(NUMBER_COLUMNS).alias("number_positions"),
         )
     )
+    # Converting arrays keeps the generated code small enough for the JVM to compile it.
+    values = {
+        "texts": F.transform("text_positions", lambda position: null_if_missing(F.get("fields", position))),
+        "numbers": F.transform("number_positions", lambda position: comma_to_numeric(F.get("fields", position))),
+    }
     reason = F.format_string("%d fields under a header of %d", F.size("fields"), "width").alias("reason")
-    texts = _records(layouts).select(
+    records = _records(layouts).withColumns(values)
+    return records.select(
         "file_id",
         F.col("record_no").cast("bigint"),
-        *(F.get("fields", f"{name}_at").alias(name) for name in STUDY_COLUMNS),
+        *(F.get("texts", index).alias(name) for index, name in enumerate(TEXT_COLUMNS)),
+        *(F.get("numbers", index).alias(name) for index, name in enumerate(NUMBER_COLUMNS)),
         F.when(F.size("fields") > F.col("width"), F.struct("file_name", reason, "record")).alias("rejection"),
     )
-    converted = map_columns(map_columns(texts, TEXT_COLUMNS, null_if_missing), NUMBER_COLUMNS, comma_to_numeric)
-    typed = materialize(converted)
-    is_rejected = F.col("rejection.reason").isNotNull()
-    return typed.where(~is_rejected).drop("rejection"), typed.where(is_rejected).select(*RECORD, "rejection.*")
+
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    """The vehicles among the result of ``parse_catalogue``."""
+    return parsed.where(F.col("rejection.reason").isNull()).drop("rejection")
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The other records, each with its ``file_name``, the ``reason`` and its text."""
+    return parsed.where(F.col("rejection.reason").isNotNull()).select(*RECORD, "rejection.*")
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """Each file's columns: their names as written and as plain identifiers, narrowest type and count of values."""
-    headed = _with_header(files.select("file_id", "csv_text"))
+    headed = _with_header(files).withColumn("header", csv_fields("header", SEPARATOR))
     field = F.col("field")
     narrowest = F.when(field.rlike(BIGINT_TEXT), 1).when(field.rlike(COMMA_DECIMAL), 2).otherwise(3)
     observed = (

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tamis.operators.columns import drop_columns
 from tamis.operators.profiling import column_verdicts, missing_value_profile
 from tamis.plans.vehicles import cleaning, reports
-from tamis.plans.vehicles.catalogue import RECORD, load_catalogue, read_catalogue_files
+from tamis.plans.vehicles.catalogue import RECORD, accepted, parse_catalogue, read_catalogue_files, rejected
+from tamis.runtime import materialize
 from tamis.sources.outputs import publish, publish_table, publish_tables
 
 
@@ -17,8 +18,8 @@ def ingest_catalogues(spark: SparkSession, catalogues: str | DataFrame, output:
 
     Publishes ``vehicles``, which is returned, and ``rejected_records``.
     """
-    vehicles, rejected = load_catalogue(read_catalogue_files(spark, catalogues))
-    return publish_tables(output, {"vehicles": vehicles, "rejected_records": rejected})["vehicles"]
+    parsed = materialize(parse_catalogue(read_catalogue_files(spark, catalogues)))
+    return publish_tables(output, {"vehicles": accepted(parsed), "rejected_records": rejected(parsed)})["vehicles"]
 
 
 def run_study(spark: SparkSession, catalogues: str | DataFrame, output: str) -> DataFrame:
@@ -27,7 +28,8 @@ def run_study(spark: SparkSession, catalogues: str | DataFrame, output: str) ->
     Publishes those as ``emission_means``, with ``scored_vehicles``, ``energy_report``, ``brand_report``,
     ``missing_before_cleaning``, ``missing_after_cleaning`` and ``rejected_records``.
     """
-    vehicles, rejected = load_catalogue(read_catalogue_files(spark, catalogues))
+    parsed = materialize(parse_catalogue(read_catalogue_files(spark, catalogues)))
+    vehicles = accepted(parsed)
     scored = publish_table(cleaning.clean_catalogue(vehicles, ids=RECORD), f"{output}/scored_vehicles")
     results = {
         "emission_means": reports.energy_and_brand_means(scored),
@@ -35,7 +37,7 @@ def run_study(spark: SparkSession, catalogues: str | DataFrame, output: str) ->
         "brand_report": reports.brand_report(scored),
         "missing_before_cleaning": missing_value_profile(vehicles.drop(*RECORD)),
         "missing_after_cleaning": missing_value_profile(scored.drop(*RECORD)),
-        "rejected_records": rejected,
+        "rejected_records": rejected(parsed),
     }
     return publish_tables(output, results)["emission_means"]
 

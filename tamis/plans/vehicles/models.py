@@ -18,6 +18,7 @@ from tamis.operators.aggregates import frequent_values
 from tamis.operators.clustering import k_means
 from tamis.operators.columns import names_of_type
 from tamis.plans.vehicles.cleaning import SCORE, measured
+from tamis.runtime import cached
 
 # What a manufacturer declares about a vehicle before it is tested.
 SPECIFICATION = [
@@ -74,11 +75,11 @@ def predict_energy(vehicles: DataFrame, known_share: float = 0.01) -> DataFrame:
         _split_name(flag_members("energie", known)).alias("split_name"),
         array_to_vector(F.array(*inputs)).alias("features"),
     )
-    training = rows.where(F.col("split_name") == "train")
-    if training.isEmpty():
-        return rows.drop("features").withColumn("predicted_energie", F.lit(None).cast("string"))
-    labelled = training.withColumn("label", F.array_position(F.lit(known), F.col("energie")) - 1.0)
-    model = DecisionTreeClassifier(maxDepth=8, minInstancesPerNode=5, seed=0).fit(labelled)
+    label = F.array_position(F.lit(known).cast("array<string>"), F.col("energie")) - 1.0
+    with cached(rows.where(F.col("split_name") == "train").select(label.alias("label"), "features")) as examples:
+        if not examples.count():
+            return rows.drop("features").withColumn("predicted_energie", F.lit(None).cast("string"))
+        model = DecisionTreeClassifier(maxDepth=8, minInstancesPerNode=5, seed=0).fit(examples)
     predicted = F.get(F.lit(known), F.col("prediction").cast("int")).alias("predicted_energie")
     return model.transform(rows).select("vehicle_id", "energie", "split_name", predicted)
 

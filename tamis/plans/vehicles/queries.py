@@ -33,8 +33,7 @@ def catalogue_schema_inference(spark: SparkSession, tables: str) -> DataFrame:
 
 def catalogue_rejected_records(spark: SparkSession, tables: str) -> DataFrame:
     """The catalogue records that cannot be loaded, each with its file and the reason."""
-    _, rejected = catalogue.load_catalogue(read_table(spark, tables, "vehicle_files"))
-    return rejected
+    return catalogue.rejected(catalogue.parse_catalogue(read_table(spark, tables, "vehicle_files")))
 
 
 def vehicle_duplicate_records(spark: SparkSession, tables: str) -> DataFrame:

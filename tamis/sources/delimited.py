@@ -23,6 +23,7 @@ _DIALECT = {
 }
 # A file that may hold quoted line breaks is read by one task, so files are kept small.
 _RECORDS_PER_FILE = 1_000_000
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n)'
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _QUOTED_PART = f'(?:"{_INSIDE_QUOTES}"?)?+'
 
@@ -75,7 +76,7 @@ def read_text_files(spark: SparkSession, folder: str, glob: str, text: str) -> D
 def _record_pattern(separator: str) -> str:
     # Every repetition is possessive, which keeps matching linear and off the stack however long a field is.
     field = rf"{_QUOTED_PART}(?:[^{re.escape(separator)}\r\n]++|\r(?!\n))*+"
-    return rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({field}(?:{re.escape(separator)}{field})*+)"
+    return rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({_LINE_WITHOUT_QUOTES}|{field}(?:{re.escape(separator)}{field})*+)"
 
 
 def csv_records(text: ColumnOrName, separator: str) -> Column:

@@ -9,14 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tamis.filesystem import stored_bytes
 from tamis.functions.names import column, columns
+from tamis.operators.joins import join_lookup
 from tamis.operators.ordering import latest_per_key
-from tamis.sources.outputs import Version, publish, versions
+from tamis.sources.outputs import Version, publish, read_versions, versions
+
+# Up to this size, reading a table whole is cheaper than working out which part of it is needed.
+SMALL_TABLE_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -39,11 +45,12 @@ class KeyedTable:
 
         ``matching`` has some of the key columns, the first among them, and no nulls.
         """
-        snapshot, changes = self._live_versions()
-        rows = self._scan([*snapshot, *changes])
-        if matching is not None and (snapshot or changes):
-            rows = self._restrict(rows, matching)
-        if len(snapshot) + len(changes) > 1:
+        stored = list(chain(*self._live_versions()))
+        stored_schema = StructType([*self.schema, *StructType.fromDDL("_exists boolean, _change bigint")])
+        rows = read_versions(self.spark, stored, stored_schema)
+        if matching is not None:
+            rows = self._restrict(rows, matching, stored)
+        if len(stored) > 1:
             rows = latest_per_key(rows, self.key, [*self.recency, "_change"])
         return rows.where("_exists").select(*columns(self.schema.names))
 
@@ -54,15 +61,23 @@ class KeyedTable:
         stored_recency = F.struct(*(F.col("stored")[name].alias(name) for name in self.recency))
         return compared.where(F.col("stored").isNull() | (F.struct(*columns(self.recency)) > stored_recency))
 
-    def upsert(self, rows: DataFrame, change: int | None = None) -> None:
-        """Add or replace ``rows``, which hold each key once. A ``change`` number seen before is skipped."""
-        self._commit(self._marked(rows, exists=True), change)
+    def upsert(self, rows: DataFrame, change: int | None = None, removing: DataFrame | None = None) -> None:
+        """Add or replace ``rows`` and remove those of ``removing``; together they hold each key once.
+
+        A ``change`` number that the table has seen before is skipped.
+        """
+        marked = self._marked(rows, exists=True)
+        self._commit(marked if removing is None else marked.union(self._marked(removing, exists=False)), change)
 
     def replace(self, scope: DataFrame, rows: DataFrame, change: int | None = None) -> None:
         """In a table without ``recency``, make ``rows`` the only content of the part that matches ``scope``."""
         candidates = self._marked(rows, exists=True).union(self._marked(self.read(scope), exists=False))
         self._commit(latest_per_key(candidates, self.key, ["_exists"]), change)
 
+    def last_change(self) -> int:
+        """The number of the newest change set; -1 before the first."""
+        return max((version.number for version in chain(*self._live_versions())), default=-1)
+
     def _marked(self, rows: DataFrame, exists: bool) -> DataFrame:
         typed = [column(field.name).cast(field.dataType) for field in self.schema]
         return rows.select(*typed, F.lit(exists).alias("_exists"))
@@ -73,26 +88,23 @@ class KeyedTable:
         folded = snapshot[0].number if snapshot else -1
         return snapshot, [each for each in versions(self.spark, f"{self.path}/changes") if each.number > folded]
 
-    def _scan(self, stored: Sequence[Version]) -> DataFrame:
-        schema = StructType([*self.schema, *StructType.fromDDL("_exists boolean, _change bigint")])
-        if not stored:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(version.folder for version in stored))
-
-    def _restrict(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+    def _restrict(self, rows: DataFrame, matching: DataFrame, stored: Sequence[Version]) -> DataFrame:
+        if sum(stored_bytes(self.spark, version.folder) for version in stored) <= SMALL_TABLE_BYTES:
+            return rows.join(matching, matching.columns, "left_semi")
         # Files are sorted by key, so a range on its first column lets Parquet skip the pages outside it.
         leading = column(self.key[0])
         low, high = matching.agg(F.min(leading), F.max(leading)).first()
-        return rows.where(leading.between(F.lit(low), F.lit(high))).join(matching, matching.columns, "left_semi")
+        in_range = rows.where(leading.between(F.lit(low), F.lit(high)))
+        return join_lookup(in_range, matching.distinct(), matching.columns, "left_semi")
 
     def _commit(self, rows: DataFrame, change: int | None) -> None:
-        snapshot, changes = self._live_versions()
-        newest = max((version.number for version in [*snapshot, *changes]), default=-1)
+        newest = self.last_change()
         change = newest + 1 if change is None else change
         if change <= newest:
             return
         self._write(rows, "changes", change)
-        if len(changes) + 1 >= self.compact_every:
+        _, changes = self._live_versions()
+        if len(changes) >= self.compact_every:
             self._write(self._marked(self.read(), exists=True), "snapshots", change)
 
     def _write(self, rows: DataFrame, kind: str, change: int) -> None:

@@ -108,6 +108,13 @@ def publish_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, Da
     return dict(zip(tables, run_together(spark, writes)))
 
 
+def read_versions(spark: SparkSession, stored: Sequence[Version], schema: StructType) -> DataFrame:
+    """Several Parquet versions as one table, for an output whose versions add to each other."""
+    if not stored:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*(version.folder for version in stored))
+
+
 def read_published(spark: SparkSession, output: str) -> DataFrame:
     """The newest version of a Parquet output."""
     return spark.read.parquet(current(spark, output))

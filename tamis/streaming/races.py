@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tamis.functions.dates import duration_seconds
-from tamis.operators.ordering import latest_per_key, top_k_per_group
+from tamis.operators.ordering import top_k_per_group
+from tamis.operators.reshape import union_aligned
 from tamis.plans.races.finishers import bib
 from tamis.plans.races.times import BIN_MINUTES
+from tamis.runtime import cached
 from tamis.sources.keyed_table import KeyedTable
 from tamis.streaming.runner import for_each_batch, store_aggregate
 
 _LEADERBOARD = "race_id bigint, race_rank int, dossard bigint, result_id bigint, total_seconds bigint"
+_RUNNER = ["race_id", "dossard"]
+_FASTEST = ["total_seconds", "dossard"]
 
 
 def update_finish_windows(
@@ -41,22 +45,26 @@ def update_finish_windows(
 def update_leaderboard(finishers: DataFrame, folder: str, size: int = 10) -> DataFrame:
     """Bring the stored ``leaderboard`` of each race's first ``size`` runners up to date, and return it.
 
-    A runner's latest row counts. A correction can push a leader out, so all ``runners`` are kept, and the races
-    that a batch touches are ranked again.
+    A runner's latest row counts. New rows only have to be compared with the current leaders. A correction of a
+    leader can let anyone in, so all ``runners`` are kept, and are read for just those races.
     """
     spark = finishers.sparkSession
     rows = finishers.select(
         "race_id", bib().alias("dossard"), "received_at", "result_id", duration_seconds("temps").alias("total_seconds")
     ).dropna(subset="dossard")
-    runners = KeyedTable(spark, f"{folder}/runners", rows.schema, ["race_id", "dossard"], ["received_at", "result_id"])
+    runners = KeyedTable(spark, f"{folder}/runners", rows.schema, _RUNNER, ["received_at", "result_id"])
     board = KeyedTable(spark, f"{folder}/leaderboard", StructType.fromDDL(_LEADERBOARD), ["race_id", "race_rank"])
 
     def apply(batch: DataFrame, number: int) -> None:
-        runners.upsert(latest_per_key(batch, runners.key, runners.recency), number)
-        races = batch.select("race_id").distinct()
-        timed = runners.read(races).dropna(subset="total_seconds")
-        leaders = top_k_per_group(timed, ["race_id"], ["total_seconds", "dossard"], size, "race_rank")
-        board.replace(races, leaders, number)
+        with cached(runners.newer(batch).drop("stored")) as changed:
+            races = changed.select("race_id").distinct()
+            leaders = board.read(races)
+            unsettled = leaders.join(changed, _RUNNER, "left_semi").select("race_id")
+            unchanged = union_aligned([leaders, runners.read(unsettled)]).join(changed, _RUNNER, "left_anti")
+            field = union_aligned([changed, unchanged]).select(*_RUNNER, "result_id", "total_seconds").dropna()
+            # The board goes first: until it is stored, a replayed batch must still find its rows to be new.
+            board.replace(races, top_k_per_group(field.distinct(), ["race_id"], _FASTEST, size, "race_rank"), number)
+            runners.upsert(changed, number)
 
     for_each_batch(rows, folder, apply)
     return board.read()

@@ -11,18 +11,23 @@ from pyspark.sql.types import StructType
 from tamis.functions.conditions import any_null
 from tamis.functions.numbers import MONEY, money_total, or_zero
 from tamis.plans.classes.audits import same_code
-from tamis.plans.classes.monthly import MONTHLY_KEY, POSITION, class_rows_of, monthly_table, pair_halves
+from tamis.plans.classes.monthly import MONTHLY_KEY, POSITION, class_rows_of, monthly_table
 from tamis.plans.exports.files import FIGURE
-from tamis.plans.reimbursement import LEVELS, YEARS, checked_levels
+from tamis.plans.reimbursement import HALVES, LEVELS, YEARS, checked_levels
 from tamis.plans.workbooks.deliveries import FILE, RECENCY, SheetSelection, decode_sheets
 from tamis.runtime import cached
 from tamis.sources.keyed_table import KeyedTable
-from tamis.streaming.runner import drain, for_each_batch
+from tamis.sources.outputs import publish, read_versions, versions
+from tamis.streaming.runner import for_each_batch
 
 _WORKBOOKS = "office_id bigint, file_name string, received_at timestamp, workbook_id bigint, error string"
 _CLASS = "office_id bigint, atc_level string, code_atc string, libelle_atc string, taux string"
 _CLASS_ROWS = f"{_CLASS}, report_year int, half string, row_pos bigint, cells array<struct<heading string, val double>>"
 _MONTHLY = f"{_CLASS}, month_start date, base {MONEY}, montant {MONEY}, boites {MONEY}"
+_WAITING = (
+    "office_id bigint, report_year int, atc_level string, row_pos bigint, half string, code_atc string, "
+    "n_values int, received_at timestamp"
+)
 _TOTALS = (
     f"atc_level string, code_atc string, month_start date, n_figures bigint, montant {MONEY}, boites {MONEY}, "
     "last_reported_at timestamp"
@@ -72,21 +77,50 @@ def unreadable_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def append_half_year_pairs(class_rows: DataFrame, folder: str) -> DataFrame:
     """Append head and tail rows to the stored ``pairs`` once both have arrived, and return all pairs so far.
 
-    Rows wait for their partner in the join's checkpointed state, reduced to the few values that a pair needs.
+    A row stays in ``waiting`` only until its partner comes, reduced to the few values that a pair needs. A
+    stream-stream join without a watermark would keep every row for ever, in case it matched again.
     """
-    n_values = F.size(F.array_compact("cells.val")).alias("n_values")
-    pairs = pair_halves(class_rows.select(*POSITION, "half", "code_atc", n_values, "received_at")).select(
+    spark, n_values = class_rows.sparkSession, F.size(F.array_compact("cells.val")).alias("n_values")
+    arrivals = class_rows.select(*POSITION, "half", "code_atc", n_values, "received_at")
+    waiting = _waiting(spark, folder)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        positions = batch.select(*POSITION)
+        with cached(_side_by_side(batch.unionByName(waiting.read(positions)))) as sides:
+            # The pairs go first: until they are stored, a replayed batch must still find the rows that waited.
+            publish(_complete_pairs(sides), f"{folder}/pairs", number=number)
+            alone = sides.where(any_null(HALVES)).select(F.coalesce(*HALVES).alias("row")).select("row.*")
+            waiting.upsert(alone, number, removing=sides.dropna(subset=HALVES).select("head.*"))
+
+    for_each_batch(arrivals, folder, apply)
+    schema = _complete_pairs(_side_by_side(waiting.read())).schema
+    return read_versions(spark, versions(spark, f"{folder}/pairs"), schema)
+
+
+def _waiting(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/waiting", StructType.fromDDL(_WAITING), POSITION)
+
+
+def waiting_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows for which ``append_half_year_pairs`` has not yet seen the other half."""
+    return _waiting(spark, folder).read()
+
+
+def _side_by_side(rows: DataFrame) -> DataFrame:
+    sides = [F.max(F.when(F.col("half") == half, F.struct(*rows.columns))).alias(half) for half in HALVES]
+    return rows.groupBy(*POSITION).agg(*sides)
+
+
+def _complete_pairs(sides: DataFrame) -> DataFrame:
+    return sides.dropna(subset=HALVES).select(
         *POSITION,
-        F.col("code_atc").alias("head_code"),
-        F.col("code_atc_tail").alias("tail_code"),
-        same_code().alias("same_code"),
-        (F.col("n_values") + F.col("n_values_tail")).alias("n_values"),
-        F.greatest("received_at", "received_at_tail").alias("paired_at"),
-        (F.col("received_at_tail") < F.col("received_at")).alias("tail_first"),
+        F.col("head.code_atc").alias("head_code"),
+        F.col("tail.code_atc").alias("tail_code"),
+        same_code(F.col("head.code_atc"), F.col("tail.code_atc")).alias("same_code"),
+        (F.col("head.n_values") + F.col("tail.n_values")).alias("n_values"),
+        F.greatest("head.received_at", "tail.received_at").alias("paired_at"),
+        (F.col("tail.received_at") < F.col("head.received_at")).alias("tail_first"),
     )
-    spark, table = class_rows.sparkSession, f"{folder}/pairs"
-    drain(spark, pairs.writeStream.format("parquet").option("path", table), folder)
-    return spark.read.schema(pairs.schema).parquet(table)
 
 
 def update_class_totals(lines: DataFrame, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tamis.runtime import cached, scratch_folder
+from tamis.runtime import scratch_folder
 from tamis.sources.keyed_table import KeyedTable
 
 # State that is never evicted belongs on the executors' disks, and only its changes are uploaded after a batch.
@@ -67,19 +67,20 @@ def drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
 
 
 def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """``drain`` the stream into ``apply(rows, batch_number)``, which may read the new or updated rows repeatedly."""
-
-    def apply_cached(batch: DataFrame, number: int) -> None:
-        with cached(batch) as rows:
-            # The stream's state only advances if the whole batch is computed, also when its output is skipped.
-            if rows.count():
-                apply(rows, number)
-
-    drain(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(apply_cached), folder)
+    """``drain`` the stream's new or updated rows into ``apply(rows, batch_number)``."""
+    drain(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(apply), folder)
 
 
 def store_aggregate(aggregate: DataFrame, folder: str, name: str, key: Sequence[str]) -> DataFrame:
     """Keep the table ``name`` equal to a streaming aggregate, writing only the groups that change, and return it."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema, key)
-    for_each_batch(aggregate, folder, table.upsert)
+
+    def apply(changed: DataFrame, number: int) -> None:
+        if number > table.last_change():
+            table.upsert(changed, number)
+        else:
+            # A replayed batch is already stored, but the stream's state only advances if it is computed again.
+            changed.write.format("noop").mode("append").save()
+
+    for_each_batch(aggregate, folder, apply)
     return table.read()

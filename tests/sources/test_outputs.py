@@ -64,13 +64,15 @@ def test_replace_removes_only_within_its_scope_across_snapshots(spark, tmp_path,
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == min(compact_every, 3)
 
 
-def test_a_partial_read_pushes_its_key_range_into_the_scan(spark, tmp_path):
+def test_a_partial_read_of_a_large_table_pushes_its_key_range_into_the_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tamis.sources.keyed_table.SMALL_TABLE_BYTES", 0)
     table = keyed(spark, tmp_path)
     table.upsert(frame(spark, COLUMNS, [(part, "a", 0, "x") for part in range(9)]))
 
-    plan = plan_of(table.read(frame(spark, "part int", [(3,), (5,)])), "formatted")
+    part = table.read(frame(spark, "part int", [(3,), (5,), (5,)]))
 
-    assert "GreaterThanOrEqual(part,3), LessThanOrEqual(part,5)" in plan
+    assert "GreaterThanOrEqual(part,3), LessThanOrEqual(part,5)" in plan_of(part, "formatted")
+    assert_same_rows(part.select("part"), [(3,), (5,)])
 
 
 def test_sql_takes_accented_names_parameters_and_its_own_clauses(spark):

@@ -64,7 +64,9 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_applied_twice(spark
         ("monthly", "workbooks"),
         ("totals", "totals"),
         ("totals", "figures"),
+        ("pairs", "waiting"),
         ("leaderboard", "leaderboard"),
+        ("leaderboard", "runners"),
         ("windows", "windows"),
     ],
 )
@@ -106,3 +108,12 @@ def test_a_table_with_enough_files_is_replayed_in_place_and_settings_are_restore
     assert_same_rows(tuples(report), run_sql(sample_tables, expected_sql.STREAM_ENERGY_REPORT))
     assert f"{tmp_path}/table/" in (tmp_path / "job/checkpoint/sources/0/2").read_text()
     assert spark.conf.getAll == settings
+
+
+def test_only_rows_without_a_partner_keep_waiting(spark, awkward_tables, tmp_path):
+    table = f"{awkward_tables}/class_rows.parquet"
+
+    pairs = reimbursements.append_half_year_pairs(replay(spark, table, ["row_pos", "half"]), str(tmp_path))
+
+    n_waiting = reimbursements.waiting_rows(spark, str(tmp_path)).count()
+    assert n_waiting == spark.read.parquet(table).count() - 2 * pairs.count()
