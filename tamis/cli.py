@@ -25,15 +25,15 @@ from tamis.session import build_session
 from tamis.sources.delimited import read_csv_inferred
 from tamis.sources.outputs import current, publish_table, read_published
 from tamis.sources.sql import sql_query
-from tamis.streaming import races, reimbursements, vehicles
+from tamis.streaming import classes, exports, races, vehicles, workbooks
 from tamis.streaming.runner import read_feed
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _STREAMS = {
-    "monthly-table": reimbursements.update_monthly_table,
-    "half-year-pairs": reimbursements.append_half_year_pairs,
-    "class-totals": reimbursements.update_class_totals,
+    "monthly-table": workbooks.update_monthly_table,
+    "half-year-pairs": classes.append_half_year_pairs,
+    "class-totals": exports.update_class_totals,
     "energy-report": vehicles.update_energy_report,
     "finish-windows": races.update_finish_windows,
     "leaderboard": races.update_leaderboard,

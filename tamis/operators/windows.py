@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from tamis.functions.names import ColumnOrName, column, columns
 from tamis.operators.columns import with_computed_once
@@ -104,48 +105,64 @@ def accumulate(df: DataFrame, *sweeps: Sweep) -> DataFrame:
     ``df`` is read more than once, so materialize it if it is costly.
     """
     result = df
-    for sweep, (cuts, n_cuts) in zip(sweeps, _cut_points(df, sweeps)):
+    for sweep, cuts in zip(sweeps, _sample_cuts(df, sweeps)):
         part = ["_group", *sweep.by, "_slice"]
-        local = accumulate_bounded(_with_slices(result, sweep, cuts, n_cuts), replace(sweep, by=part))
-        if n_cuts:
-            before, after = (F.get(cuts["group"], F.col("_slice") + offset) for offset in (-1, 0))
-            cut_groups = _with_slices(df, sweep, cuts, n_cuts).where(F.col("_group").isin(before, after))
+        local = accumulate_bounded(cuts.locate(result, sweep), replace(sweep, by=part))
+        if cuts.keys:
             # Only the first and the last group of a slice can be cut: at most 2 × _MAX_SLICES rows are broadcast.
-            local = join_null_safe(local, F.broadcast(_other_slices(cut_groups, sweep)), part, "left").withColumns(
+            elsewhere = _other_slices(cuts.locate(df, sweep).where(cuts.is_in_cut_group()), sweep)
+            local = join_null_safe(local, F.broadcast(elsewhere), part, "left").withColumns(
                 {name: each.merge(column(name), column(f"_other_{name}")) for name, each in sweep.tallies.items()}
             )
         result = local.select(*columns([*result.columns, *sweep.tallies]))
     return result
 
 
-def _cut_points(df: DataFrame, sweeps: Sequence[Sweep]) -> list[tuple[Column, int]]:
-    """Per sweep, a constant sorted array of sort keys that splits ``df`` about evenly, and its length."""
+@dataclass(frozen=True)
+class _Cuts:
+    """The sort keys at which a table is cut into slices, in order and as JSON."""
+
+    keys: Sequence[str]
+    key_type: DataType
+
+    def _constant(self, keys: Sequence[str]) -> Column:
+        # Catalyst folds this cast into one literal, whereas from_json would parse the text again for every row.
+        return F.parse_json(F.lit(f"[{','.join(keys)}]")).cast(ArrayType(self.key_type).toNullable())
+
+    def locate(self, df: DataFrame, sweep: Sweep) -> DataFrame:
+        """Add ``_group``, the group's hash, and ``_slice``, the number of cuts not above the row.
+
+        A binary search finds that number bit by bit, and each bit needs only its own share of the cuts.
+        """
+        searched = df.withColumns({"_key": sweep.sort_key(), "_slice": F.lit(0)})
+        for bit in reversed(range(len(self.keys).bit_length())):
+            pivot = F.get(self._constant(self.keys[2**bit - 1 :: 2 ** (bit + 1)]), "_slice")
+            is_beyond = F.when(pivot <= F.col("_key"), 1).otherwise(0)
+            searched = searched.withColumn("_slice", 2 * F.col("_slice") + is_beyond)
+        return with_computed_once(searched, "_slice", F.col("_slice")).withColumn("_group", F.col("_key.group"))
+
+    def is_in_cut_group(self) -> Column:
+        """Whether a located row belongs to the same group as one of the two cuts around it."""
+        groups = self._constant(self.keys)["group"]
+        return F.col("_group").isin(F.get(groups, F.col("_slice") - 1), F.get(groups, "_slice"))
+
+
+def _sample_cuts(df: DataFrame, sweeps: Sequence[Sweep]) -> list[_Cuts]:
+    """For each sweep, cuts that split ``df`` about evenly. A table that fits one slice gets none."""
     n_rows = df.count()
     n_slices = min(n_rows // MIN_ROWS_PER_SLICE, _SLICES_PER_TASK * task_count(df.sparkSession), _MAX_SLICES)
+    keys = df.select(*(sweep.sort_key().alias(f"key_{index}") for index, sweep in enumerate(sweeps)))
     if n_slices < 2:
-        return [(F.array(), 0)] * len(sweeps)
-    sample = df.sample(min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows), seed=0)
-
-    def evenly_spaced(sweep: Sweep) -> Column:
-        keys = F.sort_array(F.collect_list(sweep.sort_key()))
-        return F.filter(keys, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-
-    cuts = sample.agg(*(evenly_spaced(sweep).alias(f"cuts_{index}") for index, sweep in enumerate(sweeps)))
-    found = cuts.select(*(F.struct(F.to_json(name), F.size(name)) for name in cuts.columns))
-    # Catalyst folds this cast into one literal, whereas from_json would parse the text again for every row.
-    return [
-        (F.parse_json(F.lit(text)).cast(field.dataType.toNullable()), length)
-        for (text, length), field in zip(found.first(), cuts.schema)
-    ]
-
-
-def _with_slices(df: DataFrame, sweep: Sweep, cuts: Column, n_cuts: int) -> DataFrame:
-    """Add ``_group``, the group's hash, and ``_slice``, the number of cuts not above the row, by binary search."""
-    searched = df.withColumns({"_key": sweep.sort_key(), "_slice": F.lit(0)})
-    for step in (1 << power for power in reversed(range(n_cuts.bit_length()))):
-        is_beyond = F.get(cuts, F.col("_slice") + (step - 1)) <= F.col("_key")
-        searched = searched.withColumn("_slice", F.col("_slice") + F.when(is_beyond, step).otherwise(0))
-    return with_computed_once(searched, "_slice", F.col("_slice")).withColumn("_group", F.col("_key.group"))
+        return [_Cuts([], field.dataType) for field in keys.schema]
+
+    def evenly_spaced(name: str) -> Column:
+        in_order = F.sort_array(F.collect_list(name))
+        chosen = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
+        return F.transform(chosen, lambda key: F.to_json(key))
+
+    sample = keys.sample(min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows), seed=0)
+    found = sample.agg(*map(evenly_spaced, keys.columns)).first()
+    return [_Cuts(chosen, field.dataType) for chosen, field in zip(found, keys.schema)]
 
 
 def _other_slices(sliced: DataFrame, sweep: Sweep) -> DataFrame:

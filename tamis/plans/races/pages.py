@@ -31,7 +31,7 @@ PAGE = ["page_id", "race_id", "url"]
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages saved as ``*.html`` files, where the files of one subfolder are one race, or else a Parquet table."""
     files = read_text_files(spark, folder, "*.html", text="html")
-    if not files.inputFiles():
+    if files.isEmpty():
         return spark.read.parquet(folder)
     return files.select(
         F.xxhash64("path").alias("page_id"),

@@ -16,13 +16,11 @@ from tamis.functions.numbers import BIGINT_TEXT, COMMA_DECIMAL, comma_to_numeric
 from tamis.functions.text import MISSING_TOKENS, ascii_lower, null_if_missing
 from tamis.operators.columns import with_computed_once
 from tamis.plans.vehicles.cleaning import NUMBER_COLUMNS, TEXT_COLUMNS, normalized
-from tamis.runtime import spread, task_count
+from tamis.runtime import balanced, spread
 from tamis.sources.delimited import csv_fields, csv_header, csv_records, read_text_files
 
 SEPARATOR = ";"
 RECORD = ["file_id", "record_no"]
-# Records go to the tasks in runs of this many, so that a small file stays together.
-_RUN_LENGTH = 256
 # Each type also fits the values of those before it.
 _TYPES = ["empty", "bigint", "double", "string"]
 
@@ -50,8 +48,7 @@ def _records(files: DataFrame) -> DataFrame:
     numbered = F.posexplode(csv_records("csv_text", SEPARATOR)).alias("record_no", "record")
     records = files.select(*files.drop("csv_text").columns, numbered).where(F.col("record_no") > 0)
     # Files differ greatly in size. Finding the records is cheap, and the work on their fields is then shared evenly.
-    dealt = records.repartition(task_count(files.sparkSession), "file_id", F.floor(F.col("record_no") / _RUN_LENGTH))
-    return with_computed_once(dealt, "fields", csv_fields("record", SEPARATOR))
+    return with_computed_once(balanced(records), "fields", csv_fields("record", SEPARATOR))
 
 
 def parse_catalogue(files: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from tamis.functions.names import columns
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_ACTIONS = 8
+# By default, Spark does not cut a file into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 T = TypeVar("T")
 
@@ -73,10 +75,25 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of the size of ``df``, from its files. An unknown size counts as huge."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores before costly per-row work. A scan that already fills them is not shuffled."""
+    """Deal a scan out to all cores if it is too small to reach them by itself. A larger one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if _estimated_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES else scan
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """Shuffle rows into even tasks, before work that costs far more than moving them.
+
+    A small table gets a task per core, which adaptive execution would deny it. A large one is cut by size, so that
+    tasks stay short and a lost executor costs little.
+    """
+    n_tasks = task_count(df.sparkSession)
+    return df.repartition(n_tasks) if _estimated_bytes(df) < n_tasks * _SMALLEST_SPLIT_BYTES else df.hint("rebalance")
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

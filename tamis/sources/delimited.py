@@ -59,8 +59,7 @@ def read_csv_inferred(
 
 def csv_column_names(spark: SparkSession, path: str) -> list[str]:
     """The names in the header of the files under ``path``; none if there are no files."""
-    has_files = spark.read.text(path).inputFiles()
-    return read_csv_verbatim(spark, path).columns if has_files else []
+    return [] if spark.read.text(path).isEmpty() else read_csv_verbatim(spark, path).columns
 
 
 def read_text_files(spark: SparkSession, folder: str, glob: str, text: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tamis.runtime import ship_with_tasks, task_count
+from tamis.runtime import balanced, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -78,5 +78,4 @@ def with_table_rows(
                 rows = [_page_rows(page, row_tag, cell_tags) for page in part[html].to_pylist()]
                 yield part.drop_columns([html]).append_column("rows", pa.array(rows, rows_type))
 
-    # Moving a page costs far less than parsing it, so the pages are always dealt out evenly first.
-    return pages.repartition(task_count(pages.sparkSession)).mapInArrow(extract, schema)
+    return balanced(pages).mapInArrow(extract, schema)

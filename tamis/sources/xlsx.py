@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tamis.operators.columns import infer_numeric_columns
 from tamis.operators.reshape import promote_header
-from tamis.runtime import materialize, ship_with_tasks, task_count
+from tamis.runtime import balanced, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -158,8 +158,7 @@ def sheet_rows(files: DataFrame, content: str, header_row: int = 1, sheets: Colu
                         pending = []
         yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-    # Moving a compressed file costs far less than decoding it, so the files are always dealt out evenly first.
-    dealt = files.repartition(task_count(files.sparkSession))
+    dealt = balanced(files)
     return (dealt if sheets is None else dealt.withColumn("_sheets", sheets)).mapInArrow(decode, schema)
 
 

@@ -7,26 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from tamis.plans.classes.monthly import POSITION
 from tamis.runtime import scratch_folder
 from tamis.sources.tables import table_path
-from tamis.streaming import races, reimbursements, vehicles
+from tamis.streaming import classes, exports, races, vehicles, workbooks
 from tamis.streaming.runner import replay
 
 
 def stream_workbooks_to_monthly(spark: SparkSession, tables: str) -> DataFrame:
     """The monthly reimbursement table, kept current as workbooks arrive late, twice or corrected."""
     feed = replay(spark, table_path(tables, "workbooks"), by=["workbook_id"])
-    return reimbursements.update_monthly_table(feed, scratch_folder(spark))
+    return workbooks.update_monthly_table(feed, scratch_folder(spark))
 
 
 def stream_half_year_pairing(spark: SparkSession, tables: str) -> DataFrame:
     """Head and tail sheet rows, paired as they arrive, months apart and in either order."""
     feed = replay(spark, table_path(tables, "class_rows"), by=[*POSITION, "half"])
-    return reimbursements.append_half_year_pairs(feed, scratch_folder(spark))
+    return classes.append_half_year_pairs(feed, scratch_folder(spark))
 
 
 def stream_class_monthly_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly totals per class over all offices, kept current as later reports replace earlier ones."""
     feed = replay(spark, table_path(tables, "export_lines"), by=["line_id"])
-    return reimbursements.update_class_totals(feed, scratch_folder(spark))
+    return exports.update_class_totals(feed, scratch_folder(spark))
 
 
 def stream_energy_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,15 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tamis.sources import outputs
-from tamis.streaming import expected_sql, races, reimbursements, vehicles
+from tamis.streaming import classes, expected_sql, exports, races, vehicles, workbooks
 from tamis.streaming.runner import read_feed, replay
 from tests.plans import workbook_model
 from tests.support import assert_same_rows, run_sql, table_rows, tuples
 
 JOBS = {
-    "monthly": (reimbursements.update_monthly_table, "workbooks", None),
-    "pairs": (reimbursements.append_half_year_pairs, "class_rows", expected_sql.STREAM_HALF_YEAR_PAIRING),
-    "totals": (reimbursements.update_class_totals, "export_lines", expected_sql.STREAM_CLASS_MONTHLY_TOTALS),
+    "monthly": (workbooks.update_monthly_table, "workbooks", None),
+    "pairs": (classes.append_half_year_pairs, "class_rows", expected_sql.STREAM_HALF_YEAR_PAIRING),
+    "totals": (exports.update_class_totals, "export_lines", expected_sql.STREAM_CLASS_MONTHLY_TOTALS),
     "report": (vehicles.update_energy_report, "vehicles", expected_sql.STREAM_ENERGY_REPORT),
     "windows": (races.update_finish_windows, "finishers", expected_sql.STREAM_FINISH_LINE_WINDOWS),
     "leaderboard": (races.update_leaderboard, "finishers", expected_sql.STREAM_RACE_LEADERBOARD),
@@ -93,10 +93,10 @@ def test_unreadable_latest_deliveries_are_reported(spark, awkward_tables, tmp_pa
     expected = [(each["workbook_id"],) for each in wanted if workbook_model.decode(each["xlsx"]) is None]
     feed = replay(spark, f"{awkward_tables}/workbooks.parquet", ["workbook_id"])
 
-    reimbursements.update_monthly_table(feed, str(tmp_path))
+    workbooks.update_monthly_table(feed, str(tmp_path))
 
     assert expected
-    assert_same_rows(reimbursements.unreadable_deliveries(spark, str(tmp_path)).select("workbook_id"), expected)
+    assert_same_rows(workbooks.unreadable_deliveries(spark, str(tmp_path)).select("workbook_id"), expected)
 
 
 def test_a_table_with_enough_files_is_replayed_in_place_and_settings_are_restored(spark, sample_tables, tmp_path):
@@ -113,7 +113,7 @@ def test_a_table_with_enough_files_is_replayed_in_place_and_settings_are_restore
 def test_only_rows_without_a_partner_keep_waiting(spark, awkward_tables, tmp_path):
     table = f"{awkward_tables}/class_rows.parquet"
 
-    pairs = reimbursements.append_half_year_pairs(replay(spark, table, ["row_pos", "half"]), str(tmp_path))
+    pairs = classes.append_half_year_pairs(replay(spark, table, ["row_pos", "half"]), str(tmp_path))
 
-    n_waiting = reimbursements.waiting_rows(spark, str(tmp_path)).count()
+    n_waiting = classes.waiting_rows(spark, str(tmp_path)).count()
     assert n_waiting == spark.read.parquet(table).count() - 2 * pairs.count()

@@ -6,7 +6,7 @@ import pytest
 
 from tamis import runtime
 from tamis.filesystem import create_transient_folder
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of
 
 
 def test_intermediate_tables_go_to_the_shared_folder_and_keep_their_columns(spark):
@@ -34,12 +34,13 @@ def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
         create_transient_folder(spark, str(tmp_path))
 
 
-def test_spread_shuffles_only_a_narrow_scan(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(100, numPartitions=cores)
+def test_small_tables_reach_every_core_and_large_ones_are_not_squeezed_onto_them(spark):
+    small, large = spark.range(100, numPartitions=1), spark.range(10**12)
 
-    assert runtime.spread(wide) is wide
-    assert runtime.spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+    assert runtime.spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert runtime.spread(large) is large
+    assert runtime.balanced(small).rdd.getNumPartitions() == runtime.task_count(spark)
+    assert "REBALANCE" in plan_of(runtime.balanced(large))
 
 
 def test_run_together_keeps_the_order_and_raises_a_failure(spark):
