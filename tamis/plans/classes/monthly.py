@@ -74,12 +74,10 @@ def monthly_table_by_code(class_rows: DataFrame) -> DataFrame:
     """
     classes = class_rows.where(has_valid_code() & ~any_null(CLASS)).withColumn("code_atc", to_trimmed_text("code_atc"))
     cells = classes.select("office_id", "atc_level", *CLASS, F.inline("cells"))
-    figure = F.struct(
-        cell_month().alias("month_start"), heading_measure("heading").alias("measure"), to_money("val").alias("value")
-    )
-    figures = with_computed_once(cells.dropna(subset="val"), "figure", figure).select("*", "figure.*")
+    meaning = F.struct(cell_month().alias("month_start"), heading_measure("heading").alias("measure"))
+    figures = with_computed_once(cells.dropna(subset="val"), "meaning", meaning).select("*", "meaning.*")
     columns = {start: name for name, start in MEASURES.items()}
-    return pivot_sum(figures, MONTHLY_KEY, "measure", "value", columns, money_sum)
+    return pivot_sum(figures, MONTHLY_KEY, "measure", "val", columns, lambda value: money_sum(to_money(value)))
 
 
 def calendar_long(class_rows: DataFrame, level: str = "atc2") -> DataFrame:

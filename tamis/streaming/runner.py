@@ -10,11 +10,12 @@ No job sets a watermark: corrections arrive a year late, and none may be dropped
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tamis.runtime import scratch_folder
@@ -27,21 +28,25 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def read_feed(
     spark: SparkSession, folder: str, schema: StructType | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream. Without a ``schema``, those already there give it."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
     schema = schema or spark.read.parquet(folder, recursiveFileLookup=True).schema
-    return spark.readStream.schema(schema).options(**{key: on for key, on in options.items() if on}).parquet(folder)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def replay(spark: SparkSession, table: str, by: Sequence[str], batches: int = 3) -> DataFrame:
     """A stored Parquet table as a stream of about ``batches`` batches, to backfill a job.
 
-    A stream advances file by file. A table with too few files is first dealt into more, by a hash of ``by``.
+    A stream advances file by file. A table with too few files, or with columns in its folder names, is first
+    copied into batches by a hash of ``by``.
     """
     rows, folder = spark.read.parquet(table), table
     in_files = spark.read.parquet(table, recursiveFileLookup=True)
@@ -52,23 +57,26 @@ def replay(spark: SparkSession, table: str, by: Sequence[str], batches: int = 3)
     return read_feed(spark, folder, rows.schema, math.ceil(n_files / batches))
 
 
-def drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Run a stream from its checkpoint in ``folder`` until it has processed all that has arrived."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    finally:
-        # A started stream has its own copy of the settings.
-        for key in unset:
-            spark.conf.unset(key)
-    query.awaitTermination()
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the ``_STATE_SETTINGS`` that it lacks. A stream started meanwhile keeps its own copy."""
+    with _SETTINGS_LOCK:
+        lent = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in lent:
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)
 
 
 def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """``drain`` the stream's new or updated rows into ``apply(rows, batch_number)``."""
-    drain(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(apply), folder)
+    """Pass the stream's new or updated rows to ``apply(rows, batch_number)`` until all that has arrived is done."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
+    with _state_on_disk(stream.sparkSession):
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    query.awaitTermination()
 
 
 def store_aggregate(aggregate: DataFrame, folder: str, name: str, key: Sequence[str]) -> DataFrame:

@@ -62,7 +62,8 @@ class _Maker(random.Random):
         return self.choice([valid, valid, valid[:-1] + "2", f"\u2003{valid}\t", self.choice(ODD_CODES)])
 
     def cells(self, values):
-        return [{"heading": each, "val": self.choice(values)} for each in self.choices(HEADINGS, k=self.randrange(9))]
+        headings = self.choices([*HEADINGS, ""], k=self.randrange(9))
+        return [None if self.random() < 0.02 else {"heading": each, "val": self.choice(values)} for each in headings]
 
     def description(self):
         texts = [self.choice(LABELS) for _ in range(6)]

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tamis.catalog import all_queries
 from tamis.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
@@ -47,6 +49,30 @@ def tables(request):
     return request.getfixturevalue(f"{request.param}_tables")
 
 
+@pytest.fixture(scope="module")
+def started_queries(request, spark):
+    """The module's selected queries, run side by side: on such small tables one query leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def compute(name, folder):
+        return all_queries()[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["name"], case["kind"]): pool.submit(
+                compute, case["name"], request.getfixturevalue(f"{case['kind']}_tables")
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_queries, name, kind):
+    """What the query ``name`` returns on the ``kind`` of tables, as an Arrow table."""
+    return started_queries[name, kind].result()
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for the length of one test."""

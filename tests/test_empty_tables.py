@@ -14,6 +14,7 @@ PROFILE_SIZES = {
 }
 
 
-@pytest.mark.parametrize("query", list(all_queries().values()))
-def test_query_runs_on_empty_tables(spark, empty_tables, query):
-    assert len(query(spark, empty_tables).collect()) == PROFILE_SIZES.get(query.__name__, 0)
+@pytest.mark.parametrize("kind", ["empty"])
+@pytest.mark.parametrize("name", all_queries())
+def test_query_runs_on_empty_tables(result, name):
+    assert result.num_rows == PROFILE_SIZES.get(name, 0)

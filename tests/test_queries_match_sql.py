@@ -8,19 +8,20 @@ from tamis.catalog import all_queries
 from tests.support import assert_same_rows, run_sql
 
 SUBJECTS = ["plans.classes", "plans.products", "plans.exports", "plans.vehicles", "plans.races", "streaming"]
-STATED = [
-    pytest.param(all_queries()[name.lower()], statement, id=name.lower())
+STATEMENTS = {
+    name.lower(): statement
     for subject in SUBJECTS
     for name, statement in vars(import_module(f"tamis.{subject}.expected_sql")).items()
     if name.isupper() and name.lower() in all_queries()
-]
+}
 
 
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_query_matches_its_sql(spark, tables, query, statement):
-    actual, expected = query(spark, tables).toArrow(), run_sql(tables, statement)
+@pytest.mark.parametrize("kind", ["sample", "awkward"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(request, result, name, kind):
+    expected = run_sql(request.getfixturevalue(f"{kind}_tables"), STATEMENTS[name])
 
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, expected)
-    assert actual.num_rows > 0
+    assert result.schema.names == expected.schema.names
+    assert result.schema.types == expected.schema.types
+    assert_same_rows(result, expected)
+    assert result.num_rows > 0
