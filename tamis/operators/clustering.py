@@ -54,7 +54,7 @@ def k_means(df: DataFrame, features: Sequence[str], k: int, settled_share: float
 def _centres_of_grid(points: DataFrame, axes: Sequence[Column], start: Column) -> list[Centre]:
     """Where Lloyd's steps lead from the groups in ``start`` when nearby points move together.
 
-    This is only a starting point, so leaving out the emptiest cells of a very scattered table changes no promise.
+    Only the fullest ``_MAX_CELLS`` cells are used. The result is a starting point for steps that see every row.
     """
     weight = F.col("_weight")
     cell = F.array(start, *(F.floor(axis * _CELLS_PER_DEVIATION) for axis in axes)).alias("cell")

@@ -7,19 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamis.filesystem import stored_bytes
 from tamis.functions.conditions import all_of
 from tamis.functions.names import column, columns
-from tamis.runtime import materialize, scratch_folder, task_count
+from tamis.runtime import materialize, task_count
 
-MAX_BROADCAST_BYTES = 8 << 20
+MAX_BROADCAST_BYTES = 32 << 20
 ROWS_PER_TILE = 256
 # Any key that is not among the heaviest thousand makes less than a thousandth of the output.
 _MAX_HOT_KEYS = 1000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join in which null matches null, keeping the left copy of the keys."""
+    """An inner or left-sided equi-join in which null matches null, keeping the left copy of the keys."""
     aliases = {key: f"_right_{key}" for key in on}
     matches = all_of(column(key).eqNullSafe(column(alias)) for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
@@ -57,10 +56,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     The lookup is stored and measured. A small one is broadcast, and ``rows`` are not shuffled at all; for a large
     one, the heavy keys of ``rows`` are salted.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "lookup")
-    lookup = materialize(lookup, folder=folder)
-    if stored_bytes(spark, folder) <= MAX_BROADCAST_BYTES:
+    lookup = materialize(lookup)
+    # The rows are measured as text, since the size of compressed files says little about their size in memory.
+    (n_bytes,) = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(lookup), on, how)
     return _tiled_join(rows, lookup, on, how)
 

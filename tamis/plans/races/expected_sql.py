@@ -18,6 +18,16 @@ SELECT DISTINCT result_id, race_id, classement, concat(nom, ' ', club) AS nom_pr
 FROM (SELECT *, {BIB} AS bib, {whole_number("dossard")} AS own_bib FROM finishers) WHERE bib IS NOT NULL
 """
 
+RACE_RESULT_CORRECTIONS = f"""
+SELECT race_id, bib AS dossard, history[1].result_id AS first_result_id, history[1].temps AS first_temps,
+       history[-1].result_id AS latest_result_id, history[-1].temps AS latest_temps,
+       history[-1].total - history[1].total AS change_seconds
+FROM (
+    SELECT race_id, bib, list(struct_pack(result_id, temps, total) ORDER BY received_at, result_id) AS history
+    FROM (SELECT DISTINCT *, {BIB} AS bib, {SECONDS} AS total FROM finishers) WHERE bib IS NOT NULL GROUP BY ALL)
+WHERE len(history) > 1
+"""
+
 RACE_CATEGORY_RANKING = f"""
 WITH {_RESULTS}
 SELECT result_id, race_id, total_seconds,

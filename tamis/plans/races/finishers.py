@@ -75,3 +75,17 @@ def category_ranking(finishers: DataFrame) -> DataFrame:
         F.when(has_category, F.col("place")).alias("category_rank"),
         F.when(has_category, F.col("total_seconds") - F.col("best")).alias("seconds_behind"),
     )
+
+
+def corrections(finishers: DataFrame) -> DataFrame:
+    """The runners with more than one result in a race: their first and latest time, and the change in seconds."""
+    rows = with_computed_once(finishers, "dossard", bib()).dropna(subset="dossard")
+    result = F.struct("received_at", "result_id", "temps")
+    runners = rows.groupBy("race_id", "dossard").agg(F.min(result).alias("first"), F.max(result).alias("latest"))
+    change = duration_seconds(F.col("latest.temps")) - duration_seconds(F.col("first.temps"))
+    return runners.where(F.col("first.result_id") != F.col("latest.result_id")).select(
+        "race_id",
+        "dossard",
+        *(F.col(end)[name].alias(f"{end}_{name}") for end in ("first", "latest") for name in ("result_id", "temps")),
+        change.alias("change_seconds"),
+    )

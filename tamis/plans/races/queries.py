@@ -38,6 +38,11 @@ def finisher_repair(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.repair_finishers(read_table(spark, tables, "finishers"), scratch_folder(spark))
 
 
+def race_result_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """The runners whose result was corrected, and who therefore count more than once in the time statistics."""
+    return finishers.corrections(read_table(spark, tables, "finishers"))
+
+
 def race_category_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """Finishers renumbered within their race and within their category."""
     return finishers.category_ranking(read_table(spark, tables, "finishers"))

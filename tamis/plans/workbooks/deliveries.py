@@ -8,11 +8,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tamis.filesystem import qualified
-from tamis.operators.ordering import latest_per_key
+from tamis.functions.conditions import differs
+from tamis.operators.ordering import latest_per_key, top_k_per_group
 from tamis.operators.reshape import union_aligned
 from tamis.plans.reimbursement import HALVES, LEVELS, YEARS
 from tamis.sources.xlsx import read_xlsx_files, sheet_rows
@@ -132,10 +133,10 @@ def unreadable_workbooks(sheets: DataFrame) -> DataFrame:
     return sheets.where(F.col("error").isNotNull()).select("workbook_id", *FILE, "error")
 
 
-def sheet_cells(sheets: DataFrame) -> DataFrame:
+def sheet_cells(sheets: DataFrame, ids: Sequence[str] = ("workbook_id",)) -> DataFrame:
     """One row per number or text below the headings of ``all_sheets``, with positions counted from 0."""
     cells = sheets.where(F.col("row_no") > HEADER_ROW).select(
-        "workbook_id",
+        *ids,
         "sheet_name",
         (F.col("row_no") - HEADER_ROW - 1).alias("row_pos"),
         F.posexplode(F.arrays_zip("headings", "texts", "numbers")).alias("col_pos", "cell"),
@@ -143,3 +144,21 @@ def sheet_cells(sheets: DataFrame) -> DataFrame:
     values = {"heading": "cell.headings", "text_value": "cell.texts", "number_value": "cell.numbers"}
     named = cells.withColumns({name: F.col(field) for name, field in values.items()}).drop("cell")
     return named.dropna(how="all", subset=["text_value", "number_value"])
+
+
+def redelivery_changes(deliveries: DataFrame) -> DataFrame:
+    """The cells in which a file's latest delivery differs from the one before. An unreadable delivery has no cells.
+
+    Only files that were delivered more than once are opened.
+    """
+    last_two = top_k_per_group(deliveries.select(*FILE, *RECENCY), FILE, list(map(F.desc, RECENCY)), 2, "age")
+    redelivered = last_two.withColumn("n", F.count("*").over(Window.partitionBy(*FILE))).where(F.col("n") == 2)
+    files = deliveries.join(redelivered.select("workbook_id", "age"), "workbook_id").select(*FILE, "age", "xlsx")
+    cells = sheet_cells(sheet_rows(files, "xlsx", HEADER_ROW), ids=[*FILE, "age"])
+    content = F.struct("heading", F.col("text_value").alias("text"), F.col("number_value").alias("number"))
+    ages = {"old": 2, "new": 1}
+    compared = cells.groupBy(*FILE, "sheet_name", "row_pos", "col_pos").agg(
+        *(F.max(F.when(F.col("age") == age, content)).alias(side) for side, age in ages.items())
+    )
+    sides = {f"{side}_{part}": F.col(side)[part] for side in ages for part in ("heading", "text", "number")}
+    return compared.where(differs("old", "new")).withColumns(sides).drop(*ages)

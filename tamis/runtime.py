@@ -49,13 +49,13 @@ def scratch_folder(spark: SparkSession, label: str = "output") -> str:
     return f"{_scratch_root(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = (), folder: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a scan of it.
 
     Unlike a cache, the table outlives lost executors, and later steps get column pruning and its true size.
     """
     spark = df.sparkSession
-    folder = folder or scratch_folder(spark, "table")
+    folder = scratch_folder(spark, "table")
     df.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(df.schema).parquet(folder).select(*columns(df.columns))
 

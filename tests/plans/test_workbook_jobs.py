@@ -11,7 +11,7 @@ from tamis.plans.classes.jobs import export_monthly
 from tamis.plans.classes.queries import reimbursement_workbooks_to_monthly
 from tamis.plans.products.jobs import PRODUCT_KEY, export_yearly
 from tamis.plans.products.queries import product_workbooks_to_yearly
-from tamis.plans.workbooks.queries import workbook_pair_status, workbook_sheet_cells
+from tamis.plans.workbooks.queries import workbook_pair_status, workbook_redelivery_changes, workbook_sheet_cells
 from tamis.sources.outputs import current, read_published
 from tamis.sources.tables import read_table
 from tamis.streaming.queries import stream_workbooks_to_monthly
@@ -26,6 +26,7 @@ from tests.workbook_builder import BANNER, workbook
     [
         (workbook_sheet_cells, workbook_model.cells),
         (workbook_pair_status, workbook_model.statuses),
+        (workbook_redelivery_changes, workbook_model.redelivery_changes),
         (reimbursement_workbooks_to_monthly, workbook_model.monthly),
         (stream_workbooks_to_monthly, workbook_model.monthly),
         (product_workbooks_to_yearly, workbook_model.product_pairs),

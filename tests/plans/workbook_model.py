@@ -82,6 +82,16 @@ def cells(workbooks):
                     yield each["workbook_id"], name, row - 7, column, sheet.get((6, column)), *values
 
 
+def redelivery_changes(workbooks):
+    latest = {(each["office_id"], each["file_name"]): each for each in latest_deliveries(workbooks)}
+    for previous in latest_deliveries([each for each in workbooks if each not in latest.values()]):
+        file = previous["office_id"], previous["file_name"]
+        old, new = ({cell[1:4]: cell[4:] for cell in cells([each])} for each in (previous, latest[file]))
+        for place in old.keys() | new.keys():
+            if old.get(place) != new.get(place):
+                yield *file, *place, *old.get(place, [None] * 3), *new.get(place, [None] * 3)
+
+
 def statuses(workbooks):
     for *key, head, tail in _sheet_pairs(workbooks, [*LENGTHS, "cip13"]):
         words = [side if isinstance(side, str) else "ok" for side in (head, tail)]
