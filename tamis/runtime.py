@@ -26,13 +26,17 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 T = TypeVar("T")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on its own disk."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     return Path(tempfile.gettempdir()).as_uri()
 
@@ -75,15 +79,16 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    """Spark's own estimate of the size of ``df``, from its files. An unknown size counts as huge."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _is_too_small_for_all_cores(df: DataFrame) -> bool:
+    """By Spark's own estimate of the size of ``df``, under which an unknown size counts as huge."""
+    n_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return n_bytes < df.sparkSession.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it is too small to reach them by itself. A larger one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if _estimated_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES else scan
+    return scan.repartition(cores) if _is_too_small_for_all_cores(scan) else scan
 
 
 def balanced(df: DataFrame) -> DataFrame:
@@ -92,8 +97,8 @@ def balanced(df: DataFrame) -> DataFrame:
     A small table gets a task per core, which adaptive execution would deny it. A large one is cut by size, so that
     tasks stay short and a lost executor costs little.
     """
-    n_tasks = task_count(df.sparkSession)
-    return df.repartition(n_tasks) if _estimated_bytes(df) < n_tasks * _SMALLEST_SPLIT_BYTES else df.hint("rebalance")
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if _is_too_small_for_all_cores(df) else df.hint("rebalance")
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tamis.runtime import scratch_folder
+from tamis.runtime import is_local, scratch_folder
 from tamis.sources.keyed_table import KeyedTable
 
 # State that is never evicted belongs on the executors' disks, and only its changes are uploaded after a batch.
@@ -58,12 +58,16 @@ def replay(spark: SparkSession, table: str, by: Sequence[str], batches: int = 3)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the ``_STATE_SETTINGS`` that it lacks. A stream started meanwhile keeps its own copy."""
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the stream settings that it has not chosen itself. A stream started meanwhile keeps them."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Partitions with state are never merged, and one machine gains nothing from Spark's default of 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _SETTINGS_LOCK:
-        lent = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        lent = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in lent:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+            spark.conf.set(key, defaults[key])
         try:
             yield
         finally:
@@ -74,7 +78,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Pass the stream's new or updated rows to ``apply(rows, batch_number)`` until all that has arrived is done."""
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _stream_defaults(stream.sparkSession):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     query.awaitTermination()
 

@@ -39,7 +39,7 @@ def test_small_tables_reach_every_core_and_large_ones_are_not_squeezed_onto_them
 
     assert runtime.spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert runtime.spread(large) is large
-    assert runtime.balanced(small).rdd.getNumPartitions() == runtime.task_count(spark)
+    assert runtime.balanced(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert "REBALANCE" in plan_of(runtime.balanced(large))
 
 
