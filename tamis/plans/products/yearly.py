@@ -6,20 +6,21 @@ both sides gives every pairing of its rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamis.functions.conditions import all_of
+from tamis.functions.conditions import all_of, differs
 from tamis.functions.numbers import to_numeric
 from tamis.functions.text import underscored
-from tamis.operators.joins import join_on_key
-from tamis.operators.ordering import drop_last_row
+from tamis.operators.joins import join_null_safe, join_on_key
+from tamis.operators.ordering import latest_per_key
 from tamis.operators.reshape import cell, has_no_repeats
 from tamis.plans.products.sheets import DESCRIPTIVE, EXPORTED, OFFICE_YEAR, PRODUCT, without_footers
 from tamis.plans.reimbursement import MEASURES, heading_measure, heading_month, paired_cells, split_halves
 from tamis.plans.workbooks.deliveries import HEADER_ROW
+from tamis.runtime import materialize
 from tamis.sources.xlsx import MAX_COLUMNS, cell_text
 
 PAIR = [*OFFICE_YEAR, "head_pos", "tail_pos"]
@@ -103,36 +104,53 @@ def join_sheets(sheets: DataFrame, key_headings: Sequence[str]) -> DataFrame:
     A pair has the head's description, and the ``headings`` and numeric ``vals`` of both rows' measure columns.
     Each year's last pair is dropped: the two footers, whose empty keys match each other.
     """
-    keys = {
-        f"key_{index}": cell_text(F.array_position("headings", heading).cast("int") - 1)
-        for index, heading in enumerate(key_headings)
-    }
+    keys = {f"key_{index}": heading for index, heading in enumerate(key_headings)}
+    on = [*OFFICE_YEAR, *keys]
+    head, tail = split_halves(_keyed_rows(sheets, keys))
+    marked = _with_last_partner(head, tail, on)
+    pairs = join_on_key(marked, tail.select(*on, "row_no", "headings", "vals"), on, suffixes=("", "_tail"))
+    return pairs.where(differs("row_no_tail", "last_partner")).select(
+        *OFFICE_YEAR,
+        F.col("row_no").alias("head_row"),
+        F.col("row_no_tail").alias("tail_row"),
+        *EXPORTED,
+        F.concat("headings", "headings_tail").alias("headings"),
+        F.concat("vals", "vals_tail").alias("vals"),
+    )
+
+
+def _keyed_rows(sheets: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    """The data rows of the sheets that have the key headings: their keys, description and measure columns."""
     measures = F.slice("headings", len(DESCRIPTIVE) + 1, MAX_COLUMNS)
 
+    def under(heading: str) -> Column:
+        return cell_text(F.array_position("headings", heading).cast("int") - 1)
+
     def number(_: Column, offset: Column) -> Column:
         index = offset + len(DESCRIPTIVE)
         return F.coalesce(F.get("numbers", index), to_numeric(F.get("texts", index)))
 
-    rows = sheets.where((F.col("row_no") > HEADER_ROW) & has_headings(key_headings)).select(
+    return sheets.where((F.col("row_no") > HEADER_ROW) & has_headings(list(keys.values()))).select(
         *OFFICE_YEAR,
         "half",
         "row_no",
-        *(key.alias(name) for name, key in keys.items()),
+        *(under(heading).alias(name) for name, heading in keys.items()),
         *(cell_text(DESCRIPTIVE.index(name)).alias(name) for name in EXPORTED),
         F.transform(measures, lambda heading: underscored(heading)).alias("headings"),
         F.transform(measures, number).alias("vals"),
     )
-    head, tail = split_halves(rows)
-    on = [*OFFICE_YEAR, *keys]
-    pairs = join_on_key(head, tail.select(*on, "row_no", "headings", "vals"), on, suffixes=("", "_tail")).select(
-        *OFFICE_YEAR,
-        F.col("row_no").alias("head_row"),
-        F.col("row_no_tail").alias("tail_row"),
-        *EXPORTED,
-        F.concat("headings", "headings_tail").alias("headings"),
-        F.concat("vals", "vals_tail").alias("vals"),
-    )
-    return drop_last_row(pairs, OFFICE_YEAR, ["head_row", "tail_row"])
+
+
+def _with_last_partner(head: DataFrame, tail: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Give the head row of each year's last pair the number of its tail row, as ``last_partner``.
+
+    Each key's last rows are enough to find that pair, so the far more numerous pairs are never shuffled.
+    """
+    last_heads = head.groupBy(*on).agg(F.max("row_no").alias("row_no"))
+    last_tails = tail.groupBy(*on).agg(F.max("row_no").alias("last_partner"))
+    candidates = join_null_safe(last_heads, last_tails, on).select(*OFFICE_YEAR, "row_no", "last_partner")
+    last_pairs = materialize(latest_per_key(candidates, OFFICE_YEAR, ["row_no", "last_partner"]))
+    return head.join(last_pairs, [*OFFICE_YEAR, "row_no"], "left")
 
 
 def as_cells(pairs: DataFrame) -> DataFrame:

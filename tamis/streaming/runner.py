@@ -9,7 +9,6 @@ No job sets a watermark: corrections arrive a year late, and none may be dropped
 
 from __future__ import annotations
 
-import math
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -54,7 +53,7 @@ def replay(spark: SparkSession, table: str, by: Sequence[str], batches: int = 3)
         folder = scratch_folder(spark, "feed")
         rows.withColumn("batch", F.pmod(F.xxhash64(*by), F.lit(batches))).write.parquet(folder, partitionBy="batch")
     n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_feed(spark, folder, rows.schema, math.ceil(n_files / batches))
+    return read_feed(spark, folder, rows.schema, max(n_files // batches, 1))
 
 
 @contextmanager
