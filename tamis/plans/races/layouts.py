@@ -72,9 +72,16 @@ def _placement(cells: Column, skipped: Column) -> Column:
     return F.struct(cells.alias("cells"), skipped.alias("skipped"))
 
 
+def _flattened(html: str) -> Column:
+    """A page in which every row and cell ends the one before, despite omitted end tags and nested layout tables."""
+    cells_closed = F.regexp_replace(html, r"(?i)<(?<!</t[dh]><)(?=t[dh][\s>])", "</td></th><")
+    return F.regexp_replace(cells_closed, r"(?i)<(?=tr[\s>])", "</tr><")
+
+
 def _rows_under_headers(pages: DataFrame) -> DataFrame:
     """Each row that follows a header, with that header's position and column ``names``."""
-    parsed = with_table_rows(pages.select("page_id", "race_id", "html"), "html", cell_tags=("td", "th"))
+    flat = pages.select("page_id", "race_id", _flattened("html").alias("html"))
+    parsed = with_table_rows(flat, "html", cell_tags=("td", "th"))
     trimmed = parsed.withColumn("rows", F.transform("rows", lambda cells: F.transform(cells, to_trimmed_text)))
     positions = F.array_compact(F.transform("rows", lambda cells, index: F.when(_is_header(cells), index)))
     header = F.col("header_row")

@@ -12,7 +12,7 @@ from tamis.plans.races import jobs, queries
 from tamis.plans.races.layouts import results_of_any_layout
 from tamis.sources.outputs import read_published
 from tamis.sources.tables import read_table
-from tests.support import assert_same_rows, table_rows, tuples
+from tests.support import assert_same_rows, frame, table_rows, tuples
 
 HEADINGS = ["Class.", "Nom", "Club", "Temps", "Categ.", "Dossard"]
 
@@ -93,7 +93,7 @@ def pages_of(spark, *tables_of_cells):
         for rows in tables_of_cells
     ]
     rows = [(number, 1, f"page{number}", page) for number, page in enumerate(markup)]
-    return spark.createDataFrame(rows, "page_id bigint, race_id bigint, url string, html string")
+    return frame(spark, "page_id bigint, race_id bigint, url string, html string", rows)
 
 
 def test_scraping_takes_row_bounds_and_sets_bad_pages_and_rows_aside(spark, tmp_path):
@@ -122,6 +122,15 @@ def test_any_layout_finds_each_header_and_skips_banners_and_footers(spark):
     )
 
 
+def test_any_layout_reads_a_nested_table_without_end_tags(spark):
+    inner = "<table><tr><th>Bib<th>Name<th>Time<tr><td>7<td>A a<td>0:40:00<TR><TD>8</TD><TD>B b<TD>1:02:00</table>"
+    page = f"<table><tr><td>Menu</td><td>{inner}</td></tr></table>"
+
+    found = results_of_any_layout(frame(spark, "page_id int, race_id int, html string", [(1, 1, page)]))
+
+    assert_same_rows(found.select("dossard", "nom_prenom", "temps_min"), [(7, "A a", 40), (8, "B b", 62)])
+
+
 def test_any_layout_puts_shifted_cells_back(spark):
     rows = [
         [*HEADINGS, "Extra"],
