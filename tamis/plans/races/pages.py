@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tamis.functions.text import compact_cells
 from tamis.operators.ordering import latest_per_key
-from tamis.sources.delimited import read_text_files
-from tamis.sources.html import with_table_rows
+from tamis.sources.html import read_html_files, with_table_rows
 
 # Rows are counted from 0: five banner rows, the header, then up to 85 results.
 HEADER_ROW = 5
@@ -30,7 +29,7 @@ PAGE = ["page_id", "race_id", "url"]
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages saved as ``*.html`` files, where the files of one subfolder are one race, or else a Parquet table."""
-    files = read_text_files(spark, folder, "*.html", text="html")
+    files = read_html_files(spark, folder)
     if files.isEmpty():
         return spark.read.parquet(folder)
     return files.select(

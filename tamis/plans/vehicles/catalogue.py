@@ -17,7 +17,8 @@ from tamis.functions.text import MISSING_TOKENS, ascii_lower, null_if_missing
 from tamis.operators.columns import with_computed_once
 from tamis.plans.vehicles.cleaning import NUMBER_COLUMNS, TEXT_COLUMNS, normalized
 from tamis.runtime import balanced, spread
-from tamis.sources.delimited import csv_fields, csv_header, csv_records, read_text_files
+from tamis.sources.csv_pieces import read_csv_pieces
+from tamis.sources.delimited import csv_fields, csv_header, csv_records
 
 SEPARATOR = ";"
 RECORD = ["file_id", "record_no"]
@@ -26,11 +27,14 @@ _TYPES = ["empty", "bigint", "double", "string"]
 
 
 def read_catalogue_files(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    """The ``*.csv`` files under a folder as a table of files; such a table passes through."""
+    """The ``*.csv`` files under a folder as a table of files; such a table passes through.
+
+    A large file becomes several rows, each with the number of ``records_before`` it.
+    """
     if isinstance(source, DataFrame):
         return source
-    files = read_text_files(spark, source, "*.csv", text="csv_text")
-    return files.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "csv_text")
+    pieces = read_csv_pieces(spark, source, SEPARATOR)
+    return pieces.withColumn("file_id", F.xxhash64("path")).withColumnRenamed("path", "file_name")
 
 
 def _clean_name(raw_name: Column) -> Column:
@@ -61,6 +65,7 @@ def parse_catalogue(files: DataFrame) -> DataFrame:
     def positions(names: Sequence[str]) -> Column:
         return F.transform(F.lit(names), lambda name: F.array_position("names", name).cast("int") - 1)
 
+    records_before = F.col("records_before") if "records_before" in files.columns else F.lit(0)
     layouts = (
         _with_header(files)
         .withColumn("names", csv_fields(ascii_lower(_clean_name(F.col("header"))), SEPARATOR))
@@ -68,6 +73,7 @@ def parse_catalogue(files: DataFrame) -> DataFrame:
             "file_id",
             "file_name",
             "csv_text",
+            records_before.cast("bigint").alias("records_before"),
             F.size("names").alias("width"),
             positions(TEXT_COLUMNS).alias("text_positions"),
             positions(NUMBER_COLUMNS).alias("number_positions"),
@@ -82,7 +88,7 @@ def parse_catalogue(files: DataFrame) -> DataFrame:
     records = _records(layouts).withColumns(values)
     return records.select(
         "file_id",
-        F.col("record_no").cast("bigint"),
+        (F.col("records_before") + F.col("record_no")).alias("record_no"),
         *(F.get("texts", index).alias(name) for index, name in enumerate(TEXT_COLUMNS)),
         *(F.get("numbers", index).alias(name) for index, name in enumerate(NUMBER_COLUMNS)),
         F.when(F.size("fields") > F.col("width"), F.struct("file_name", reason, "record")).alias("rejection"),
@@ -112,7 +118,7 @@ def infer_schemas(files: DataFrame) -> DataFrame:
         .groupBy("file_id", "col_pos")
         .agg(F.max(narrowest).alias("type_no"), F.count("*").alias("n_present"))
     )
-    declared = headed.select("file_id", F.posexplode_outer("header").alias("col_pos", "raw_name"))
+    declared = headed.select("file_id", F.posexplode_outer("header").alias("col_pos", "raw_name")).distinct()
     return declared.join(observed, ["file_id", "col_pos"], "left").select(
         "file_id",
         "col_pos",

@@ -1,0 +1,95 @@
+"""Read a folder of CSV files of any size as texts that each fit a task.
+
+Spark cannot split a file whose quoted fields may hold line breaks, since a task that starts in the middle does not
+know whether it is inside one. Here a large file is read by all tasks in runs of lines, and is cut only after the
+runs that end outside quotes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tamis.operators.windows import Sweep, accumulate, running_min, running_sum
+from tamis.runtime import materialize
+from tamis.sources.delimited import csv_header, csv_records, ends_outside_quotes
+
+MAX_WHOLE_FILE_BYTES = 128 << 20
+LINES_PER_RUN = 1000
+
+
+def read_csv_pieces(spark: SparkSession, folder: str, separator: str) -> DataFrame:
+    """The ``*.csv`` files under ``folder`` as rows of ``path, csv_text, records_before``.
+
+    A small file is one row. A large one is many, each a CSV text with the file's header and a stretch of its records.
+    """
+    options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+    path, is_small = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES
+    whole = spark.read.text(folder, wholetext=True, **options).where(is_small)
+    small = whole.select(path, F.col("value").alias("csv_text"), F.lit(0).cast("bigint").alias("records_before"))
+    lines = (
+        spark.read.text(folder, lineSep="\n", **options)
+        .where(~is_small)
+        .select(path, F.col("_metadata.file_block_start").alias("block"), "value")
+        .withColumn("line", F.monotonically_increasing_id())
+    )
+    if lines.isEmpty():
+        return small
+    return small.unionByName(_with_headers(_whole_records(_runs(lines), separator), separator))
+
+
+def _joined(parts: DataFrame, by: str, order: str) -> DataFrame:
+    """The ``text`` of the parts of each file that agree in ``by``, joined in ``order``."""
+    in_order = F.sort_array(F.collect_list(F.struct(order, "text")))["text"]
+    return materialize(parts.groupBy("path", by).agg(F.array_join(in_order, "").alias("text")))
+
+
+def _runs(lines: DataFrame) -> DataFrame:
+    run = F.struct("block", F.expr(f"line DIV {LINES_PER_RUN}").alias("number"))
+    return _joined(lines.withColumns({"run": run, "text": F.concat("value", F.lit("\n"))}), "run", "line")
+
+
+def _backwards() -> list[Column]:
+    return [(-F.col("run")[name]).alias(name) for name in ("block", "number")]
+
+
+def _run_ends(runs: DataFrame, separator: str) -> DataFrame:
+    """Whether each run ``ends_outside`` quotes.
+
+    Every run is tried from both starts. It then keeps the state, flips it, or ends the same way from both; so the
+    true state follows from the latest run of the last kind and the flips since.
+    """
+    tried = runs.select(
+        "path",
+        "run",
+        ends_outside_quotes("text", separator).alias("from_outside"),
+        ends_outside_quotes(F.concat(F.lit('"'), "text"), separator).alias("from_inside"),
+    )
+    from_outside, from_inside, is_flipped = F.col("from_outside"), F.col("from_inside"), F.col("flips") % 2 == 1
+    flips = Sweep(["path"], ["run"], {"flips": running_sum((from_inside & ~from_outside).cast("int"))})
+    certain = F.when(from_outside == from_inside, F.struct(*_backwards(), (from_outside != is_flipped).alias("state")))
+    latest = Sweep(["path"], ["run"], {"latest": running_min(certain)})
+    states = accumulate(materialize(accumulate(materialize(tried), flips)), latest)
+    return states.select("path", "run", (F.coalesce("latest.state", F.lit(True)) != is_flipped).alias("ends_outside"))
+
+
+def _whole_records(runs: DataFrame, separator: str) -> DataFrame:
+    """Join each run that ends inside quotes to those after it, giving a ``piece`` of whole records."""
+    next_end = Sweep(["path"], _backwards(), {"piece": running_min(F.when(F.col("ends_outside"), F.col("run")))})
+    pieces = accumulate(materialize(_run_ends(runs, separator)), next_end)
+    return _joined(runs.join(pieces, ["path", "run"]), "piece", "run")
+
+
+def _with_headers(pieces: DataFrame, separator: str) -> DataFrame:
+    sizes = pieces.select("*", F.size(csv_records("text", separator)).alias("size"))
+    # If a file's last quote is never closed, its remaining runs form a piece without a name, which comes last.
+    place = [F.col("piece").isNull(), F.col("piece")]
+    first_record = F.struct(*place, csv_header("text", separator).alias("record"))
+    tallies = {"so_far": running_sum("size"), "header": running_min(first_record)}
+    numbered = accumulate(materialize(sizes).where(F.col("size") > 0), Sweep(["path"], place, tallies))
+    n_before = F.col("so_far") - F.col("size")
+    return numbered.select(
+        "path",
+        F.concat_ws("\r\n", F.when(n_before > 0, F.col("header.record")), "text").alias("csv_text"),
+        F.greatest(n_before - 1, F.lit(0)).alias("records_before"),
+    )

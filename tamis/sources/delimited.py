@@ -62,16 +62,6 @@ def csv_column_names(spark: SparkSession, path: str) -> list[str]:
     return [] if spark.read.text(path).isEmpty() else read_csv_verbatim(spark, path).columns
 
 
-def read_text_files(spark: SparkSession, folder: str, glob: str, text: str) -> DataFrame:
-    """One row per matching file under ``folder``: its ``path``, ``modified_at`` and content in column ``text``."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias(text),
-    )
-
-
 def _record_pattern(separator: str) -> str:
     # Every repetition is possessive, which keeps matching linear and off the stack however long a field is.
     field = rf"{_QUOTED_PART}(?:[^{re.escape(separator)}\r\n]++|\r(?!\n))*+"
@@ -88,6 +78,12 @@ def csv_header(text: ColumnOrName, separator: str) -> Column:
     return F.regexp_extract(column(text), _record_pattern(separator), 1)
 
 
+def ends_outside_quotes(text: ColumnOrName, separator: str) -> Column:
+    """Whether the line break at the end of a CSV text ends a record, and is not part of a quoted field."""
+    stop = rf"{re.escape(separator)}\n"
+    return column(text).rlike(rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^{stop}]*+[{stop}])*+\z')
+
+
 def csv_fields(record: ColumnOrName, separator: str) -> Column:
     """The fields of one record, unquoted. Unlike ``from_csv``, this needs no schema and tells their number."""
     record, mark = column(record), re.escape(separator)

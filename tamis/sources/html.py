@@ -8,7 +8,8 @@ from collections.abc import Collection, Iterator
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tamis.runtime import balanced, ship_with_tasks
@@ -60,6 +61,16 @@ def _page_rows(page: str | None, row_tag: str, cell_tags: Collection[str]) -> li
     return [["".join(cell) for cell in row] for row in rows]
 
 
+def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``*.html`` files under ``folder``, as rows of ``path, modified_at, html``."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.html", recursiveFileLookup=True)
+    return files.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("html"),
+    )
+
+
 def with_table_rows(
     pages: DataFrame, html: str, row_tag: str = "tr", cell_tags: Collection[str] = ("span",)
 ) -> DataFrame:

@@ -2,14 +2,18 @@
 
 import csv
 import io
+import random
 import re
 import unicodedata
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tamis.plans.vehicles import expected_sql, jobs, queries
+from tamis.plans.vehicles.catalogue import accepted, infer_schemas, parse_catalogue, read_catalogue_files, rejected
 from tamis.plans.vehicles.cleaning import NUMBER_COLUMNS, TEXT_COLUMNS
+from tamis.sources import csv_pieces
 from tamis.sources.outputs import read_published
 from tests.support import assert_same_rows, run_sql, table_rows, tuples
 
@@ -49,6 +53,30 @@ def test_ingest_matches_the_csv_module(spark, tables):
     assert_same_rows(queries.vehicle_catalogue_ingest(spark, tables), ingested(tables))
 
 
+@pytest.mark.parametrize("lines_per_run", [1, 7])
+def test_large_files_are_cut_into_pieces_without_changing_a_record(
+    spark, awkward_tables, tmp_path, monkeypatch, setting, lines_per_run
+):
+    draw = random.Random(0)
+    # Besides the usual files, made-up ones whose quotes open and close at random.
+    unruly = ["".join(draw.choices(["a", ";", '"', '""', "\n", "\r\n"], k=300)) for _ in range(20)]
+    texts = [file["csv_text"] or "" for file in table_rows(awkward_tables, "vehicle_files")]
+    for number, text in enumerate([*texts, *(f"\n\nMarque;Energie\n{body}\n" for body in unruly)]):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    whole = read_catalogue_files(spark, str(tmp_path))
+    monkeypatch.setattr(csv_pieces, "MAX_WHOLE_FILE_BYTES", 200)
+    monkeypatch.setattr(csv_pieces, "LINES_PER_RUN", lines_per_run)
+    setting("spark.sql.files.openCostInBytes", "1")
+    setting("spark.sql.leafNodeDefaultParallelism", "40")
+
+    pieces = read_catalogue_files(spark, str(tmp_path))
+
+    assert pieces.count() > 5 * whole.count()
+    for records in (accepted, rejected):
+        assert_same_rows(records(parse_catalogue(pieces)), records(parse_catalogue(whole)))
+    assert_same_rows(infer_schemas(pieces), infer_schemas(whole))
+
+
 def test_exactly_the_overlong_records_are_rejected(spark, tables):
     expected = [
         (file_id, number)
