@@ -1,8 +1,8 @@
 """Bootstrap intervals around group means, without copying a row once per resample.
 
 A resample only decides how often each distinct value is drawn, so it is one multinomial draw over the frequency
-table. A group with many distinct values is cut into shards that are resampled in different tasks. Each of them
-draws a Poisson number of values, which needs no coordination and, at that size, gives the same distribution.
+table. The table is cut into shards that are resampled in different tasks. How many draws each shard gets is itself
+one multinomial draw, which all shards of a group work out alike from its seed, so they need no coordination.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tamis.functions.names import columns
 from tamis.operators.distributions import frequencies
+from tamis.operators.joins import join_lookup
+from tamis.operators.windows import row_number, running_sum
 from tamis.runtime import ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
@@ -23,11 +25,29 @@ ship_with_tasks(__name__)
 VALUES_PER_SHARD = 1024
 
 
-def _resample(values: np.ndarray, counts: np.ndarray, seed: int, is_whole: bool, resamples: int) -> tuple:
-    """The sum and the number of the values that each resample takes from one shard."""
-    generator = np.random.default_rng(seed % 2**64)
-    sizes = np.full(resamples, counts.sum()) if is_whole else generator.poisson(counts.sum(), resamples)
-    return (generator.multinomial(sizes, counts / counts.sum()) * values).sum(axis=1), sizes
+def _draws_below(position: int, n_rows: int, seed: int, resamples: int) -> np.ndarray:
+    """How many of each resample's ``n_rows`` draws fall on the first ``position`` rows.
+
+    The draws are split binomially between the halves of the rows, and again within the half that holds the position.
+    Each split is seeded by its own range, so the answers for all positions are those of one multinomial draw.
+    """
+    low, high, below, within = 0, n_rows, np.zeros(resamples, np.int64), np.full(resamples, n_rows)
+    while low < position < high:
+        middle = (low + high) // 2
+        lower = np.random.default_rng([seed, 0, low, high]).binomial(within, (middle - low) / (high - low))
+        if position < middle:
+            high, within = middle, lower
+        else:
+            low, below, within = middle, below + lower, within - lower
+    return below if position == low else below + within
+
+
+def _resample(values: np.ndarray, counts: np.ndarray, end: int, n_rows: int, seed: int, resamples: int) -> np.ndarray:
+    """The sum of the values that each resample takes from the shard whose rows stop at position ``end``."""
+    seed %= 2**64
+    before, through = (_draws_below(int(position), n_rows, seed, resamples) for position in (end - counts.sum(), end))
+    drawn = np.random.default_rng([seed, 1, end]).multinomial(through - before, counts / counts.sum())
+    return (drawn * values).sum(axis=1)
 
 
 def group_mean_interval(
@@ -38,10 +58,9 @@ def group_mean_interval(
     The draws depend only on ``seed`` and the group's values, so reruns and retried tasks agree.
     """
 
-    @F.pandas_udf("sums array<double>, sizes array<bigint>")
-    def resample(values: pd.Series, counts: pd.Series, seeds: pd.Series, is_whole: pd.Series) -> pd.DataFrame:
-        draws = [_resample(*shard, resamples) for shard in zip(values, counts, seeds, is_whole)]
-        return pd.DataFrame(draws, columns=["sums", "sizes"])
+    @F.pandas_udf("array<double>")
+    def resample(*arguments: pd.Series) -> pd.Series:
+        return pd.Series([_resample(*shard, resamples) for shard in zip(*arguments)])
 
     counts = frequencies(df, by, value)
     keys, number = columns(by), F.col("value").cast("double")
@@ -50,25 +69,23 @@ def group_mean_interval(
         (F.sum(number * F.col("n")) / F.sum("n")).alias("mean"),
         F.min(number).alias("min"),
         F.max(number).alias("max"),
-        F.ceil(F.count("*") / VALUES_PER_SHARD).alias("n_shards"),
     )
-    facts = columns(groups.columns)
+    facts, in_order = columns(groups.columns), F.sort_array(F.collect_list(F.struct(number.alias("value"), "n")))
     shards = (
-        counts.joined_to(groups)
-        .withColumn("shard", F.pmod(F.xxhash64("value"), "n_shards"))
+        join_lookup(counts.with_tallies({"place": row_number(), "end": running_sum("n")}), groups, by)
+        .withColumn("shard", F.ceil(F.col("place") / VALUES_PER_SHARD))
         .repartition(task_count(df.sparkSession), *keys, "shard")
         .groupBy(*facts, "shard")
-        .agg(F.sort_array(F.collect_list(F.struct(number.alias("value"), "n"))).alias("counts"))
+        .agg(in_order.alias("counts"), F.max("end").alias("end"))
     )
-    draws = resample("counts.value", "counts.n", F.xxhash64(F.lit(seed), *keys, "shard"), F.col("n_shards") == 1)
+    sums = resample("counts.value", "counts.n", "end", "count", F.xxhash64(F.lit(seed), *keys))
     means = (
-        shards.select(*facts, draws.alias("draws"))
-        .select(*facts, F.posexplode(F.arrays_zip("draws.sums", "draws.sizes")).alias("resample", "draw"))
+        shards.select(*facts, F.posexplode(sums).alias("resample", "sum"))
         .groupBy(*facts, "resample")
-        .agg(F.try_divide(F.sum("draw.sums"), F.sum("draw.sizes")).alias("resampled"))
+        .agg((F.sum("sum") / F.col("count")).alias("resampled"))
     )
     # A group now has one row per resample. Clamping only undoes rounding errors in groups of equal values.
     low, high = (
         F.greatest("min", F.least("max", F.percentile("resampled", (1 + side * level) / 2))) for side in (-1, 1)
     )
-    return means.groupBy(*facts).agg(low.alias("ci_low"), high.alias("ci_high")).drop("min", "max", "n_shards")
+    return means.groupBy(*facts).agg(low.alias("ci_low"), high.alias("ci_high")).drop("min", "max")

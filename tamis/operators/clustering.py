@@ -20,8 +20,7 @@ from tamis.runtime import cached
 Centre = tuple[float, ...]
 # A squared distance that only rounding errors can explain.
 _SAME_POINT = 1e-18
-_CELLS_PER_DEVIATION = 16
-_MAX_CELLS = 20_000
+_GRID_CELLS = 1 << 14
 
 
 def k_means(df: DataFrame, features: Sequence[str], k: int, settled_share: float = 0.005) -> Column:
@@ -54,13 +53,15 @@ def k_means(df: DataFrame, features: Sequence[str], k: int, settled_share: float
 def _centres_of_grid(points: DataFrame, axes: Sequence[Column], start: Column) -> list[Centre]:
     """Where Lloyd's steps lead from the groups in ``start`` when nearby points move together.
 
-    Only the fullest ``_MAX_CELLS`` cells are used. The result is a starting point for steps that see every row.
+    Every point falls in one of a fixed number of cells, which are narrow near the mean and widen without limit
+    towards the outliers. The result is a starting point for steps that move each row on its own.
     """
     weight = F.col("_weight")
-    cell = F.array(start, *(F.floor(axis * _CELLS_PER_DEVIATION) for axis in axes)).alias("cell")
+    per_axis = int(_GRID_CELLS ** (1 / len(axes)))
+    cell = F.array(start, *(F.floor((F.atan(axis / 2) / np.pi + 0.5) * per_axis) for axis in axes)).alias("cell")
     middle = F.array(*(F.sum(axis * weight) / F.sum(weight) for axis in axes))
-    grid = points.groupBy(cell).agg(F.sum(weight).alias("rows"), middle).orderBy(F.desc("rows"), "cell")
-    cells, weights, positions = map(np.array, zip(*grid.take(_MAX_CELLS)))
+    grid = points.groupBy(cell).agg(F.sum(weight), middle)
+    cells, weights, positions = map(np.array, zip(*sorted(grid.collect())))
     groups = cells[:, 0]
     cost, gain = np.inf, np.inf
     while gain > 0:

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tamis.operators import bootstrap, distributions, two_groups, windows
+from tamis.operators import bootstrap, clustering, distributions, two_groups, windows
 from tamis.operators.clustering import k_means
 from tamis.operators.distributions import frequencies
 from tests.plans.test_estimates_and_models import settled_split
@@ -104,3 +105,21 @@ def test_k_means_ends_with_fewer_points_than_clusters(spark):
     clusters = points.select("x", k_means(points, ["x", "y"], 4)).distinct()
 
     assert_same_rows(clusters, [(0.1, 1), (0.3, 2)])
+
+
+def test_k_means_fits_its_start_to_outliers_too(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_GRID_CELLS", 16)
+    points = frame(spark, "x double, _weight bigint", [*((x / 10, 100) for x in range(-50, 51)), (1e6, 1)])
+
+    assert clustering._centres_of_grid(points, [F.col("x")], (F.col("x") > 99).cast("int"))[-1] == (1e6,)
+
+
+def test_the_shards_of_a_bootstrap_share_exactly_its_draws():
+    positions, n_rows = [0, 1, 300, 301, 777, 1000], 1000
+
+    sizes = np.diff([bootstrap._draws_below(position, n_rows, 5, 4000) for position in positions], axis=0)
+
+    shares = np.diff(positions) / n_rows
+    assert set(sizes.sum(axis=0)) == {n_rows} and sizes.min() >= 0
+    assert sizes.mean(axis=1) == pytest.approx(n_rows * shares, rel=0.05)
+    assert sizes.var(axis=1) == pytest.approx(n_rows * shares * (1 - shares), rel=0.1)
