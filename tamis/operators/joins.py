@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.conditions import all_of
@@ -13,8 +13,7 @@ from tamis.runtime import materialize, task_count
 
 MAX_BROADCAST_BYTES = 32 << 20
 ROWS_PER_TILE = 256
-# Any key that is not among the heaviest thousand makes less than a thousandth of the output.
-_MAX_HOT_KEYS = 1000
+_PAIRS_PER_TASK = 4_000_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,13 +56,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     one, the heavy keys of ``rows`` are salted.
     """
     lookup = materialize(lookup)
-    # The rows are measured as text, since the size of compressed files says little about their size in memory.
-    (n_bytes,) = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+    if lookup.agg(_fits_broadcast()).first()[0]:
         return join_null_safe(rows, F.broadcast(lookup), on, how)
     return _tiled_join(rows, lookup, on, how)
 
 
+def _fits_broadcast() -> Column:
+    """Aggregate. The rows are measured as text, since compressed files say little about their size in memory."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0)) <= MAX_BROADCAST_BYTES
+
+
 def _tell_apart(
     left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -75,43 +77,42 @@ def _tell_apart(
 
 
 def _tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    hot_keys = _hot_keys(left, right, on)
-    found = hot_keys.toArrow()
-    if not found.num_rows:
+    """Join the heavy keys, however many there are, tile by tile, and all other keys as usual."""
+    grid = materialize(_heavy_keys(left, right, on))
+    n_pairs, is_small = grid.agg(F.sum("_n_pairs"), _fits_broadcast()).first()
+    if n_pairs is None:
         return join_null_safe(left, right, on, how)
-    grid = F.broadcast(left.sparkSession.createDataFrame(found, hot_keys.schema))
-    left, right = _to_tiles(left, grid, on, "_left", "_right"), _to_tiles(right, grid, on, "_right", "_left")
-    return left.join(right.drop(*on), "_tile", how).drop("_tile")
+    grid = F.broadcast(grid.drop("_n_pairs")) if is_small else grid.drop("_n_pairs")
+    light = join_null_safe(*(join_null_safe(side, grid, on, "left_anti") for side in (left, right)), on, how)
+    # With the number of tasks fixed, adaptive execution cannot merge the tiles again for having so few input bytes.
+    n_tasks = max(task_count(left.sparkSession), int(n_pairs // _PAIRS_PER_TASK))
+    left_tiles = _to_tiles(left, grid, on, "_left", "_right").repartition(n_tasks, "_tile")
+    right_tiles = _to_tiles(right, grid, on, "_right", "_left").repartition(n_tasks, "_tile")
+    return light.unionByName(left_tiles.join(right_tiles.drop(*on), "_tile", how).drop("_tile"))
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """At most ``_MAX_HOT_KEYS`` heavy keys, with the number of bands to cut each side's rows into."""
+def _heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Every key with a tile's worth of rows on a side, with the number of bands to cut each side's rows into."""
     keys = columns(on)
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
     is_left, n_left, n_right = F.col("_is_left"), F.col("_n_left"), F.col("_n_right")
     sizes = sides.groupBy(*keys).agg(F.count_if(is_left).alias("_n_left"), F.count_if(~is_left).alias("_n_right"))
-    most_tiles = F.lit(4 * task_count(left.sparkSession))
+    n_pairs = (n_left + 1.0) * (n_right + 1.0)
+    most_tiles = 4 * F.greatest(F.lit(task_count(left.sparkSession)), F.ceil(n_pairs / _PAIRS_PER_TASK))
     left_bands = F.least(F.floor(n_left / ROWS_PER_TILE) + 1, most_tiles)
     right_bands = F.least(F.floor(n_right / ROWS_PER_TILE) + 1, F.ceil(most_tiles / left_bands))
-    return (
-        sizes.where(F.greatest(n_left, n_right) >= ROWS_PER_TILE)
-        .orderBy(((n_left + 1.0) * (n_right + 1.0)).desc())
-        .limit(_MAX_HOT_KEYS)
-        .select(*keys, left_bands.alias("_left_bands"), right_bands.alias("_right_bands"))
+    return sizes.where(F.greatest(n_left, n_right) >= ROWS_PER_TILE).select(
+        *keys, left_bands.alias("_left_bands"), right_bands.alias("_right_bands"), n_pairs.alias("_n_pairs")
     )
 
 
 def _to_tiles(side: DataFrame, grid: DataFrame, on: Sequence[str], own: str, other: str) -> DataFrame:
-    """Put each row in one band of its own side, and copy it to every band of the other side."""
-    own_bands, other_bands = (F.coalesce(F.col(f"{name}_bands"), F.lit(1)) for name in (own, other))
-    own_band = F.when(own_bands > 1, F.pmod(F.xxhash64(*columns(side.columns)), own_bands)).otherwise(0)
+    """Put each row of a heavy key in one band of its own side, and copy it to every band of the other side."""
     # Both sides get exactly the grid's type, or the join would cast the key and then shuffle once more.
     tile = F.struct(*columns(on), "_left_band", "_right_band").cast(grid.schema.toNullable())
-    copies = (
-        join_null_safe(side, grid, on, "left")
-        .withColumn(f"{own}_band", own_band)
-        .withColumn(f"{other}_band", F.explode(F.sequence(F.lit(0), other_bands - 1)))
+    return (
+        join_null_safe(side, grid, on)
+        .withColumn(f"{own}_band", F.pmod(F.xxhash64(*columns(side.columns)), f"{own}_bands"))
+        .withColumn(f"{other}_band", F.explode(F.sequence(F.lit(0), F.col(f"{other}_bands") - 1)))
         .select(*columns(side.columns), tile.alias("_tile"))
     )
-    # With the number of tasks fixed, adaptive execution cannot merge the tiles again for having so few input bytes.
-    return copies.repartition(task_count(side.sparkSession), "_tile")

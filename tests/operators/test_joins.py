@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tamis.operators import joins
 from tamis.operators.joins import join_by_position, join_lookup, join_on_key
-from tests.support import assert_same_rows, frame, largest_task_share, plan_of
+from tests.support import assert_same_rows, frame, largest_task_share, plan_of, tuples
 
 LEFT = [(row, [None, "hot", "hot", "left only", str(row)][row % 5]) for row in range(100)]
 RIGHT = [(row, [None, "hot", "right only", str(row + 1)][row % 4]) for row in range(60)]
@@ -51,3 +51,13 @@ def test_lookup_is_broadcast_only_if_small_and_gives_the_same_rows(spark, monkey
 
     assert ("SortMergeJoin" not in plan_of(joined)) == is_small
     assert_same_rows(joined, joins.join_null_safe(rows, lookup, ["key"], how))
+
+
+def test_every_heavy_key_is_tiled_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TILE", 2)
+    rows = spark.range(1500 * 8).withColumn("key", F.col("id") % 1500)
+
+    joined = join_on_key(rows, rows, ["key"]).withColumn("task", F.spark_partition_id())
+
+    per_key = joined.groupBy("key").agg(F.count("*").alias("n_pairs"), (F.count_distinct("task") > 1).alias("is_split"))
+    assert tuples(per_key.groupBy("n_pairs", "is_split").count()) == [(64, True, 1500)]
