@@ -13,7 +13,7 @@ from tamis.functions.numbers import or_zero
 from tamis.operators.joins import join_lookup
 from tamis.operators.profiling import NEARLY_COMPLETE, share_of
 from tamis.operators.windows import Sweep, accumulate, row_number, running_min
-from tamis.runtime import cached
+from tamis.runtime import cached, materialize
 
 
 def exclude_value(df: DataFrame, name: str, value: object) -> DataFrame:
@@ -75,6 +75,12 @@ def drop_rare_categories(df: DataFrame, name: str, min_count: int = 3, count: st
 
 
 def repeated_rows(df: DataFrame, names: Sequence[str], order: str, first: str = "first") -> DataFrame:
-    """The rows equal in ``names`` to one with a smaller ``order``, with the ``first`` such order and ``copy_no``."""
+    """The rows equal in ``names`` to one with a smaller ``order``, with the ``first`` such order and ``copy_no``.
+
+    Only a hash of each row is shuffled. The few rows whose hash recurs are then ranked on their real columns.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*columns(names)))
+    recurring = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    candidates = materialize(join_lookup(hashed, recurring, ["_hash"], "left_semi").drop("_hash"))
     copies = Sweep(names, [order], {first: running_min(order), "copy_no": row_number()})
-    return accumulate(df, copies).where(F.col("copy_no") > 1)
+    return accumulate(candidates, copies).where(F.col("copy_no") > 1)

@@ -1,15 +1,16 @@
 """Ranks and running totals for groups of any size.
 
 A plain window sends a whole group through one task, and one group may be a third of the table, or all of it.
-``accumulate`` cuts the sorted table into slices at sampled cut points, runs the window inside each slice, and adds
-what the group's other slices contribute. The cut points become constants of the plan: they decide the balance,
-never the result, and a retried task sees the same slices.
+``accumulate`` counts the groups and cuts the oversized ones into slices at sampled cut points. It runs the window
+inside each slice, and adds what the group's other slices contribute. The cut points become constants of the plan:
+they decide the balance, never the result, and a retried task sees the same slices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from pyspark.sql.types import ArrayType, DataType
 
 from tamis.functions.names import ColumnOrName, column, columns
 from tamis.operators.columns import with_computed_once
-from tamis.operators.joins import join_null_safe
-from tamis.runtime import task_count
+from tamis.operators.joins import join_lookup
+from tamis.runtime import run_together, task_count
 
 MIN_ROWS_PER_SLICE = 10_000
 _SLICES_PER_TASK = 8
@@ -82,10 +83,14 @@ class Sweep:
     order: Sequence[ColumnOrName]
     tallies: Mapping[str, Tally]
 
+    def group_hash(self) -> Column:
+        """What stands in for the group where only the balance is at stake, which keeps comparisons cheap."""
+        return F.xxhash64(F.lit(0), *columns(self.by))
+
     def sort_key(self) -> Column:
-        """What the table is sliced on. A hash stands in for the group, which keeps comparisons cheap."""
+        """What the table is sliced on."""
         terms = [term.alias(f"term_{index}") for index, term in enumerate(columns(self.order))]
-        return F.struct(F.xxhash64(F.lit(0), *columns(self.by)).alias("group"), *terms)
+        return F.struct(self.group_hash().alias("group"), *terms)
 
 
 def accumulate_bounded(df: DataFrame, sweep: Sweep) -> DataFrame:
@@ -100,24 +105,25 @@ def accumulate_bounded(df: DataFrame, sweep: Sweep) -> DataFrame:
 
 
 def accumulate(df: DataFrame, *sweeps: Sweep) -> DataFrame:
-    """Add the tallies of each sweep as columns, with one shuffle per sweep.
+    """Add the tallies of each sweep as columns. Without an oversized group, these are plain windows.
 
     ``df`` is read more than once, so materialize it if it is costly.
     """
     result = df
-    for sweep, cuts in zip(sweeps, _sample_cuts(df, sweeps)):
-        part = ["_group", *sweep.by, "_slice"]
-        local = accumulate_bounded(cuts.locate(result, sweep), replace(sweep, by=part))
-        if cuts.keys:
-            # Only the first and the last group of a slice can be cut: at most 2 × _MAX_SLICES rows are broadcast.
-            elsewhere = _other_slices(cuts.locate(df, sweep).where(cuts.is_in_cut_group()), sweep)
-            local = join_null_safe(local, F.broadcast(elsewhere), part, "left").withColumns(
-                {name: each.merge(column(name), column(f"_other_{name}")) for name, each in sweep.tallies.items()}
-            )
-        result = local.select(*columns([*result.columns, *sweep.tallies]))
+    for sweep, cuts in zip(sweeps, _find_cuts(df, sweeps)):
+        result = _accumulate_sliced(result, df, sweep, cuts) if cuts else accumulate_bounded(result, sweep)
     return result
 
 
+def _accumulate_sliced(rows: DataFrame, source: DataFrame, sweep: Sweep, cuts: _Cuts) -> DataFrame:
+    """``source`` holds the same rows as ``rows``, without the work of earlier sweeps."""
+    part = ["_group", *sweep.by, "_slice"]
+    local = accumulate_bounded(cuts.locate(rows, sweep), replace(sweep, by=part))
+    elsewhere = _other_slices(cuts.locate(source, sweep).where(cuts.is_in_cut_group()), sweep)
+    merged = {name: each.merge(column(name), column(f"_other_{name}")) for name, each in sweep.tallies.items()}
+    return join_lookup(local, elsewhere, part, "left").withColumns(merged).select(*columns([*rows.columns, *merged]))
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """The sort keys at which a table is cut into slices, in order and as JSON."""
@@ -147,22 +153,29 @@ class _Cuts:
         return F.col("_group").isin(F.get(groups, F.col("_slice") - 1), F.get(groups, "_slice"))
 
 
-def _sample_cuts(df: DataFrame, sweeps: Sequence[Sweep]) -> list[_Cuts]:
-    """For each sweep, cuts that split ``df`` about evenly. A table that fits one slice gets none."""
-    n_rows = df.count()
-    n_slices = min(n_rows // MIN_ROWS_PER_SLICE, _SLICES_PER_TASK * task_count(df.sparkSession), _MAX_SLICES)
-    keys = df.select(*(sweep.sort_key().alias(f"key_{index}") for index, sweep in enumerate(sweeps)))
-    if n_slices < 2:
-        return [_Cuts([], field.dataType) for field in keys.schema]
+def _find_cuts(df: DataFrame, sweeps: Sequence[Sweep]) -> list[_Cuts | None]:
+    """For each sweep, the cuts through its oversized groups, if it has any. Equal groupings are counted once."""
+    groupings = {tuple(sweep.by): partial(_oversized_groups, df, sweep.group_hash()) for sweep in sweeps}
+    found = dict(zip(groupings, run_together(df.sparkSession, groupings.values())))
+    return [_sample_cuts(df, sweep, *found[tuple(sweep.by)]) for sweep in sweeps]
+
+
+def _oversized_groups(df: DataFrame, group_hash: Column) -> tuple[list[int], float]:
+    """The groups that would fill two slices, and the rows per slice. They are fewer than the slices of the table."""
+    n_slices, size = min(_SLICES_PER_TASK * task_count(df.sparkSession), _MAX_SLICES), F.col("count")
+    sizes = df.groupBy(group_hash).count()
+    largest = sizes.where(size >= 2 * MIN_ROWS_PER_SLICE).orderBy(size.desc()).take(n_slices)
+    rows_per_slice = max(MIN_ROWS_PER_SLICE, df.count() / n_slices if largest else 0)
+    return [group for group, n_rows in largest if n_rows >= 2 * rows_per_slice], rows_per_slice
 
-    def evenly_spaced(name: str) -> Column:
-        in_order = F.sort_array(F.collect_list(name))
-        chosen = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-        return F.transform(chosen, lambda key: F.to_json(key))
 
-    sample = keys.sample(min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows), seed=0)
-    found = sample.agg(*map(evenly_spaced, keys.columns)).first()
-    return [_Cuts(chosen, field.dataType) for chosen, field in zip(found, keys.schema)]
+def _sample_cuts(df: DataFrame, sweep: Sweep, groups: list[int], rows_per_slice: float) -> _Cuts | None:
+    if not groups:
+        return None
+    keys = df.where(sweep.group_hash().isin(groups)).select(sweep.sort_key().alias("key"))
+    chosen = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
+    sample = keys.sample(min(1.0, _SAMPLES_PER_SLICE / rows_per_slice), seed=0)
+    return _Cuts(sample.agg(F.transform(chosen, lambda key: F.to_json(key))).first()[0], keys.schema["key"].dataType)
 
 
 def _other_slices(sliced: DataFrame, sweep: Sweep) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sliced windows give what a plain window gives, without sending a large group through one task."""
 
+import json
 import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -56,3 +57,14 @@ def test_cut_points_are_constants_of_the_plan(spark):
     ranked = accumulate(spark.range(100_000), Sweep([], ["id"], {"place": row_number()}))
 
     assert "json" not in plan_of(ranked).lower()
+
+
+def test_only_oversized_groups_are_sliced(spark):
+    table = spark.range(100_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 5000))
+    sweeps = [Sweep(["key"], [sign * F.col("id")], {f"place{sign}": row_number()}) for sign in (1, -1)]
+
+    cuts, _ = windows._find_cuts(table, sweeps)
+    even = plan_of(accumulate(table.dropna(), *sweeps))
+
+    assert len({json.loads(key)["group"] for key in cuts.keys}) == 1
+    assert even.count("Exchange") == 1 and "Join" not in even
