@@ -32,17 +32,17 @@ def map_text_columns(df: DataFrame, convert: Callable[[Column], Column]) -> Data
 def infer_numeric_columns(df: DataFrame, decimal: str = ".", as_text: Sequence[str] = ()) -> DataFrame:
     """Turn each text column whose values are all numbers into bigint or double, after one pass over the whole table.
 
-    Name identifiers such as product codes in ``as_text``, or they lose their leading zeros.
+    A column with a zero-led value such as ``007`` holds codes and stays text, as do those named in ``as_text``.
     """
     to_double = {".": to_numeric, ",": comma_to_numeric}[decimal]
     names = [name for name in names_of_type(df, StringType) if name not in as_text]
 
     def fits(text: Column) -> Column:
-        is_number = F.when(text.isNotNull(), to_double(text).isNotNull())
+        is_number = F.when(text.isNotNull(), to_double(text).isNotNull() & ~text.rlike(r"\A0[0-9]"))
         return F.struct(F.every(text.rlike(BIGINT_TEXT)), F.every(is_number))
 
     found = dict(zip(names, df.agg(*map(fits, columns(names))).first())) if names else {}
-    whole = [name for name, (is_whole, _) in found.items() if is_whole]
+    whole = [name for name, (is_whole, is_number) in found.items() if is_number and is_whole]
     fractional = [name for name, (is_whole, is_number) in found.items() if is_number and not is_whole]
     return map_columns(map_columns(df, whole, lambda text: text.cast("bigint")), fractional, to_double)
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tamis.functions.conditions import any_null
-from tamis.functions.names import ColumnOrName, column, columns
+from tamis.functions.names import ColumnOrName, column, columns, quoted
 from tamis.operators.columns import unique_names
 
-_MAX_WIDE_COLUMNS = 100_000
+# With its identifying columns, a table of this width still opens in a spreadsheet.
+COLUMNS_PER_TABLE = 16_000
 
 
 def cell(heading: Column, value: Column) -> Column:
@@ -43,8 +44,9 @@ def cells_to_columns(df: DataFrame, values: str, names: Sequence[str] | None = N
     if names is None:
         names = [str(index) for index in range(df.agg(F.max(F.size(column(values)))).first()[0] or 0)]
     ids = df.drop(values).columns
-    spread = [F.get(column(values), index).alias(name) for index, name in enumerate(unique_names(names, taken=ids))]
-    return df.select(*columns(ids), *spread)
+    # As SQL text, thousands of columns take one call into the JVM and not several each.
+    spread = [f"get({quoted(values)}, {at}) AS {quoted(name)}" for at, name in enumerate(unique_names(names, ids))]
+    return df.selectExpr(*map(quoted, ids), *spread)
 
 
 def promote_header(df: DataFrame, values: str, position: str, header_row: int) -> DataFrame:
@@ -109,21 +111,40 @@ def union_aligned(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
-def wide_tables(rows: DataFrame, by: str) -> dict[object, DataFrame]:
-    """For each value of ``by``, its rows with ``cells`` spread into a column per heading found among them.
+def headings_by(headings: DataFrame, by: str) -> dict[object, list[str]]:
+    """For each value of ``by``, the sorted distinct values of ``heading``. They are collected, being a schema."""
+    found = defaultdict(list)
+    for part, heading in headings.select(column(by), "heading").distinct().toLocalIterator():
+        found[part] += [] if heading is None else [heading]
+    return {part: sorted(names) for part, names in found.items()}
 
-    Of a row's cells with equal headings the first counts. Headings that differ only in case are told apart by
-    ``unique_names``. Only the distinct headings are collected, since they are the schema.
+
+def wide_tables(
+    rows: DataFrame, by: str, headings: Mapping[object, Sequence[str]] | None = None
+) -> dict[object, DataFrame]:
+    """For each value of ``by``, the ``column_groups`` of its rows. By default it has the headings found among them.
+
+    Every table filters ``rows``, so store them partitioned by that column first.
+    """
+    if headings is None:
+        headings = headings_by(rows.select(column(by), F.explode_outer("cells.heading").alias("heading")), by)
+    tables = {}
+    for part, names in headings.items():
+        tables |= column_groups(rows.where(column(by).eqNullSafe(part)), names, part)
+    return tables
+
+
+def column_groups(rows: DataFrame, headings: Sequence[str], name: object) -> dict[object, DataFrame]:
+    """``rows`` with ``cells`` spread into a column per heading, as the table ``name``.
+
+    Beyond ``COLUMNS_PER_TABLE`` headings, the tables ``name~2``, ``name~3``... continue it, each with all rows and
+    their identifying columns. Of a row's cells with equal headings the first counts. Headings that differ only in
+    case are told apart by ``unique_names``.
     """
-    found = rows.select(by, F.explode_outer("cells.heading")).distinct().limit(_MAX_WIDE_COLUMNS + 1).collect()
-    if len(found) > _MAX_WIDE_COLUMNS:
-        raise ValueError(f"Over {_MAX_WIDE_COLUMNS} distinct headings cannot become columns; keep them as cells.")
-    headings = defaultdict(set)
-    for part, heading in found:
-        headings[part].add(heading)
+    starts = range(0, max(len(headings), 1), COLUMNS_PER_TABLE)
     return {
-        part: _spread_cells(rows.where(column(by).eqNullSafe(part)), sorted(names - {None}))
-        for part, names in headings.items()
+        f"{name}~{number}" if start else name: _spread_cells(rows, headings[start : start + COLUMNS_PER_TABLE])
+        for number, start in enumerate(starts, 1)
     }
 
 

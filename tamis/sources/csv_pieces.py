@@ -1,8 +1,8 @@
 """Read a folder of CSV files of any size as texts that each fit a task.
 
 Spark cannot split a file whose quoted fields may hold line breaks, since a task that starts in the middle does not
-know whether it is inside one. Here a large file is read by all tasks in runs of lines, and is cut only after the
-runs that end outside quotes.
+know whether it is inside one. Here a large file is read by all tasks in runs of lines, and each run is cut after its
+last whole record. The pieces of a file hold exactly its text, so its size never changes a value.
 """
 
 from __future__ import annotations
@@ -10,27 +10,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.operators.windows import Sweep, accumulate, running_min, running_sum
+from tamis.operators.windows import Sweep, accumulate, group_sum, running_min, running_sum
 from tamis.runtime import materialize
-from tamis.sources.delimited import csv_header, csv_records, ends_outside_quotes
+from tamis.sources.delimited import csv_header, csv_records, whole_records_length
 
-MAX_WHOLE_FILE_BYTES = 128 << 20
+MAX_WHOLE_FILE_BYTES = 32 << 20
+# A record is one value in one task. Only a quote that is never closed makes one of this size.
+MAX_RECORD_BYTES = 256 << 20
 LINES_PER_RUN = 1000
 
+_FILE = ["path", "file_size"]
+_BYTE_ORDER_MARK_BYTES = 3
+
 
 def read_csv_pieces(spark: SparkSession, folder: str, separator: str) -> DataFrame:
-    """The ``*.csv`` files under ``folder`` as rows of ``path, csv_text, records_before``.
+    """The files at or under ``folder``, ``*.csv`` or from ``write_csv_crlf``, as ``path, csv_text, records_before``.
 
     A small file is one row. A large one is many, each a CSV text with the file's header and a stretch of its records.
+    A record beyond ``MAX_RECORD_BYTES`` raises ``ValueError`` before any task tries to hold it.
     """
-    options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
-    path, is_small = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES
-    whole = spark.read.text(folder, wholetext=True, **options).where(is_small)
+    options = {"pathGlobFilter": "{*.csv,part-*.txt}", "recursiveFileLookup": True}
+    path, size = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size")
+    whole = spark.read.text(folder, wholetext=True, **options).where(size <= MAX_WHOLE_FILE_BYTES)
     small = whole.select(path, F.col("value").alias("csv_text"), F.lit(0).cast("bigint").alias("records_before"))
     lines = (
         spark.read.text(folder, lineSep="\n", **options)
-        .where(~is_small)
-        .select(path, F.col("_metadata.file_block_start").alias("block"), "value")
+        .where(size > MAX_WHOLE_FILE_BYTES)
+        .select(path, size, F.col("_metadata.file_block_start").alias("block"), "value")
         .withColumn("line", F.monotonically_increasing_id())
     )
     if lines.isEmpty():
@@ -41,7 +47,7 @@ def read_csv_pieces(spark: SparkSession, folder: str, separator: str) -> DataFra
 def _joined(parts: DataFrame, by: str, order: str) -> DataFrame:
     """The ``text`` of the parts of each file that agree in ``by``, joined in ``order``."""
     in_order = F.sort_array(F.collect_list(F.struct(order, "text")))["text"]
-    return materialize(parts.groupBy("path", by).agg(F.array_join(in_order, "").alias("text")))
+    return materialize(parts.groupBy(*_FILE, by).agg(F.array_join(in_order, "").alias("text")))
 
 
 def _runs(lines: DataFrame) -> DataFrame:
@@ -53,43 +59,72 @@ def _backwards() -> list[Column]:
     return [(-F.col("run")[name]).alias(name) for name in ("block", "number")]
 
 
-def _run_ends(runs: DataFrame, separator: str) -> DataFrame:
-    """Whether each run ``ends_outside`` quotes.
+def _run_cuts(runs: DataFrame, separator: str) -> DataFrame:
+    """For each run, a ``cut`` after which a record is known to start, or 0.
 
-    Every run is tried from both starts. It then keeps the state, flips it, or ends the same way from both; so the
-    true state follows from the latest run of the last kind and the flips since.
+    Every run is tried from outside and from inside quotes. It then keeps the state, flips it, or ends the same way
+    from both; so its true end follows from the latest run of the last kind and the flips since.
     """
     tried = runs.select(
         "path",
         "run",
-        ends_outside_quotes("text", separator).alias("from_outside"),
-        ends_outside_quotes(F.concat(F.lit('"'), "text"), separator).alias("from_inside"),
+        F.length("text").alias("length"),
+        whole_records_length("text", separator).alias("from_outside"),
+        F.greatest(whole_records_length(F.concat(F.lit('"'), "text"), separator) - 1, F.lit(0)).alias("from_inside"),
     )
     from_outside, from_inside, is_flipped = F.col("from_outside"), F.col("from_inside"), F.col("flips") % 2 == 1
-    flips = Sweep(["path"], ["run"], {"flips": running_sum((from_inside & ~from_outside).cast("int"))})
-    certain = F.when(from_outside == from_inside, F.struct(*_backwards(), (from_outside != is_flipped).alias("state")))
+    stays_out, gets_out = from_outside == F.col("length"), from_inside == F.col("length")
+    flips = Sweep(["path"], ["run"], {"flips": running_sum((gets_out & ~stays_out).cast("int"))})
+    certain = F.when(stays_out == gets_out, F.struct(*_backwards(), (stays_out != is_flipped).alias("state")))
     latest = Sweep(["path"], ["run"], {"latest": running_min(certain)})
+    ends_outside = F.coalesce("latest.state", F.lit(True)) != is_flipped
+    cut = (
+        F.when(stays_out != ends_outside, from_inside)
+        .when((gets_out != ends_outside) | (from_outside == from_inside), from_outside)
+        .otherwise(0)
+    )
     states = accumulate(materialize(accumulate(materialize(tried), flips)), latest)
-    return states.select("path", "run", (F.coalesce("latest.state", F.lit(True)) != is_flipped).alias("ends_outside"))
+    return states.select("path", "run", cut.alias("cut"))
 
 
 def _whole_records(runs: DataFrame, separator: str) -> DataFrame:
-    """Join each run that ends inside quotes to those after it, giving a ``piece`` of whole records."""
-    next_end = Sweep(["path"], _backwards(), {"piece": running_min(F.when(F.col("ends_outside"), F.col("run")))})
-    pieces = accumulate(materialize(_run_ends(runs, separator)), next_end)
-    return _joined(runs.join(pieces, ["path", "run"]), "piece", "run")
+    """Part each run at its cut, and join what lies between two cuts, giving a ``piece`` of whole records."""
+    halves = F.array(F.left("text", "cut"), F.substr("text", F.col("cut") + 1))
+    parts = materialize(
+        runs.join(_run_cuts(runs, separator), ["path", "run"])
+        .select(*_FILE, "run", F.posexplode(halves).alias("half", "text"))
+        .withColumn("run", F.col("run").withField("number", 2 * F.col("run.number") + F.col("half")))
+        .withColumn("n_bytes", F.octet_length("text"))
+        .where(F.col("n_bytes") > 0)
+    )
+    next_cut = Sweep(["path"], _backwards(), {"piece": running_min(F.when(F.col("half") == 0, F.col("run")))})
+    pieces = accumulate(parts.select("path", "run", "half", "n_bytes"), next_cut)
+    open_records = pieces.where(F.col("half") == 1).groupBy("path", "piece").agg(F.sum("n_bytes").alias("n_bytes"))
+    if oversized := open_records.where(F.col("n_bytes") > MAX_RECORD_BYTES).first():
+        raise ValueError(f"{oversized.path} has a record of {oversized.n_bytes} bytes; a quote may be left open.")
+    return _joined(parts.join(pieces.select("path", "run", "piece"), ["path", "run"]), "piece", "run")
 
 
 def _with_headers(pieces: DataFrame, separator: str) -> DataFrame:
-    sizes = pieces.select("*", F.size(csv_records("text", separator)).alias("size"))
+    sizes = materialize(pieces.withColumn("size", F.size(csv_records("text", separator))))
     # If a file's last quote is never closed, its remaining runs form a piece without a name, which comes last.
-    place = [F.col("piece").isNull(), F.col("piece")]
-    first_record = F.struct(*place, csv_header("text", separator).alias("record"))
-    tallies = {"so_far": running_sum("size"), "header": running_min(first_record)}
-    numbered = accumulate(materialize(sizes).where(F.col("size") > 0), Sweep(["path"], place, tallies))
-    n_before = F.col("so_far") - F.col("size")
-    return numbered.select(
-        "path",
-        F.concat_ws("\r\n", F.when(n_before > 0, F.col("header.record")), "text").alias("csv_text"),
-        F.greatest(n_before - 1, F.lit(0)).alias("records_before"),
+    place, has_records = [F.col("piece").isNull(), F.col("piece")], F.col("size") > 0
+    tallies = {
+        "so_far": running_sum("size"),
+        "header": running_min(F.when(has_records, F.struct(*place, csv_header("text", separator).alias("record")))),
+        "bytes_so_far": running_sum(F.octet_length("text")),
+        "all_bytes": group_sum(F.octet_length("text")),
+    }
+    # Every line was given a line feed. The file's size shows whether its last line had one.
+    was_added = (F.col("all_bytes") - F.col("file_size")).isin(1, 1 - _BYTE_ORDER_MARK_BYTES)
+    n_added = (was_added & (F.col("bytes_so_far") == F.col("all_bytes"))).cast("int")
+    n_before, text = F.col("so_far") - F.col("size"), F.left("text", F.length("text") - n_added)
+    return (
+        accumulate(sizes, Sweep(["path"], place, tallies))
+        .where(has_records)
+        .select(
+            "path",
+            F.concat_ws("\r\n", F.when(n_before > 0, F.col("header.record")), text).alias("csv_text"),
+            F.greatest(n_before - 1, F.lit(0)).alias("records_before"),
+        )
     )

@@ -1,17 +1,14 @@
-"""CSV: exports that come back exactly as written, and delivered files that each have their own header."""
+"""The CSV format: writing it, and taking a text apart into records and fields. ``csv_files`` reads folders."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tamis.functions.names import ColumnOrName, column
-from tamis.functions.text import null_if_missing
-from tamis.operators.columns import infer_numeric_columns, map_text_columns
+from tamis.functions.names import ColumnOrName, column, columns
 
 # RFC 4180 quoting and untouched padding; Spark would otherwise escape with backslashes and trim.
 _DIALECT = {
@@ -21,7 +18,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A file that may hold quoted line breaks is read by one task, so files are kept small.
+# Other tools read a file with quoted line breaks in one piece, so files are kept small.
 _RECORDS_PER_FILE = 1_000_000
 _LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n)'
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
@@ -34,32 +31,27 @@ def write_csv(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     writer.save(path, format="csv", partitionBy=list(by) or None)
 
 
-def read_csv_verbatim(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object
-) -> DataFrame:
-    """Read files that share one header. Without a ``schema`` every column is text. A malformed record raises.
+def write_csv_crlf(df: DataFrame, path: str) -> None:
+    """``write_csv`` with CRLF after each record, for tools that expect it.
 
-    ``options`` are those of Spark's reader, such as ``sep=";"``, or ``lineSep=None`` to detect CRLF files.
+    Spark's CSV writer would also turn the line feeds inside values into CRLF. So the records are formatted here and
+    written as text, which gives the files the extension ``.txt``.
     """
-    settings = {**_DIALECT, "lineSep": "\n", "multiLine": True, "mode": "FAILFAST", **options}
-    return spark.read.csv(path, schema=schema, **settings)
 
+    def field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object) -> DataFrame:
-    """``read_csv_verbatim`` with the usual spellings of a missing value turned into null in every text column."""
-    return map_text_columns(read_csv_verbatim(spark, path, schema, **options), null_if_missing)
+    def record(values: Iterable[Column]) -> Column:
+        return F.array_join(F.transform(F.array(*(value.cast("string") for value in values)), field), ",", "")
 
-
-def read_csv_inferred(
-    spark: SparkSession, path: str, separator: str = ",", decimal: str = ".", as_text: Sequence[str] = ()
-) -> DataFrame:
-    """Read files from elsewhere, in any locale, giving every column but ``as_text`` the narrowest type that fits."""
-    return infer_numeric_columns(read_csv(spark, path, sep=separator, lineSep=None), decimal, as_text)
-
-
-def csv_column_names(spark: SparkSession, path: str) -> list[str]:
-    """The names in the header of the files under ``path``; none if there are no files."""
-    return [] if spark.read.text(path).isEmpty() else read_csv_verbatim(spark, path).columns
+    # The low 33 bits of this id count the rows of a task, so each of its files starts with the header. The generator
+    # keeps Catalyst from numbering a small local table ahead of time, as if it were one task.
+    records = df.select(F.explode(F.array(record(columns(df.columns)))).alias("record"))
+    numbered = records.withColumn("id", F.monotonically_increasing_id())
+    header = F.when(F.col("id") % (1 << 33) % _RECORDS_PER_FILE == 0, record(map(F.lit, df.columns)))
+    lines = numbered.select(F.concat_ws("\r\n", header, "record"))
+    lines.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(path, lineSep="\r\n")
 
 
 def _record_pattern(separator: str) -> str:
@@ -78,10 +70,11 @@ def csv_header(text: ColumnOrName, separator: str) -> Column:
     return F.regexp_extract(column(text), _record_pattern(separator), 1)
 
 
-def ends_outside_quotes(text: ColumnOrName, separator: str) -> Column:
-    """Whether the line break at the end of a CSV text ends a record, and is not part of a quoted field."""
-    stop = rf"{re.escape(separator)}\n"
-    return column(text).rlike(rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^{stop}]*+[{stop}])*+\z')
+def whole_records_length(text: ColumnOrName, separator: str) -> Column:
+    """The length of a CSV text up to its last line break that ends a record, and is not part of a quoted field."""
+    mark = re.escape(separator)
+    field = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^{mark}\n]*+'
+    return F.length(F.regexp_extract(column(text), rf"\A(?:{field}(?:{mark}{field})*+\n)*+", 0))
 
 
 def csv_fields(record: ColumnOrName, separator: str) -> Column:

@@ -87,3 +87,15 @@ def test_wide_tables_have_their_own_headings_and_the_first_of_equal_cells(spark)
         3: ["part"],
     }
     assert tuples(tables[1]) + tuples(tables[2]) == [(1, 4.0, None, None), (1, None, None, 5.0), (2, 6.0)]
+
+
+def test_a_table_too_wide_for_one_file_continues_in_others(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "COLUMNS_PER_TABLE", 2)
+
+    tables = reshape.wide_tables(frame(spark, CELLS, [(1, list(zip("edcba", [5.0, 4.0, 3.0, 2.0, 1.0])))]), "part")
+
+    assert {name: (table.columns, *tuples(table)) for name, table in tables.items()} == {
+        1: (["part", "a", "b"], (1, 1.0, 2.0)),
+        "1~2": (["part", "c", "d"], (1, 3.0, 4.0)),
+        "1~3": (["part", "e"], (1, 5.0)),
+    }

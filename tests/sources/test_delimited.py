@@ -5,26 +5,28 @@ import io
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tamis.runtime import scratch_folder
-from tamis.sources import delimited
+from tamis.sources import csv_files, csv_pieces, delimited
 from tests.support import assert_same_rows, frame, tuples
 
 TRICKY_TEXT = st.text(alphabet=',;"\\\r\n\t #\0aé\ufeff😀', min_size=1, max_size=6)
 UNRULY_CSV = st.lists(st.sampled_from(["a", " ", ";", '"', '""', "\n", "\r\n"])).map("".join)
 
 
+@pytest.mark.parametrize("write", [delimited.write_csv, delimited.write_csv_crlf])
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.tuples(TRICKY_TEXT, TRICKY_TEXT), min_size=60, max_size=120))
-def test_any_text_survives_the_round_trip(spark, rows):
+def test_any_text_survives_the_round_trip(spark, write, rows):
     folder = scratch_folder(spark)
 
-    delimited.write_csv(frame(spark, "a string, `b,\n` string", rows), folder)
+    write(frame(spark, "a string, `b,\n` string", rows), folder)
 
-    assert_same_rows(delimited.read_csv(spark, folder), rows)
+    assert_same_rows(csv_files.read_csv(spark, folder), rows)
 
 
 def test_written_files_are_plain_csv(spark, tmp_path):
@@ -40,10 +42,10 @@ def test_written_files_are_plain_csv(spark, tmp_path):
 def test_types_are_inferred_in_a_foreign_locale(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("\ufeffn;x;t;code;none\r\n1;1,5;1.5;007;\r\nNA;12;a;008;NA\r\n".encode())
 
-    table = delimited.read_csv_inferred(spark, str(tmp_path), separator=";", decimal=",", as_text=["code"])
+    table = csv_files.read_csv_inferred(spark, str(tmp_path), separator=";", decimal=",", as_text=["code"])
 
     assert table.dtypes == [("n", "bigint"), ("x", "double"), ("t", "string"), ("code", "string"), ("none", "string")]
-    assert tuples(table) == [(1, 1.5, "1.5", "007", None), (None, 12.0, "a", "008", None)]
+    assert_same_rows(table, [(1, 1.5, "1.5", "007", None), (None, 12.0, "a", "008", None)])
 
 
 def parsed(spark, texts):
@@ -61,3 +63,52 @@ def test_records_and_fields_match_the_csv_module_even_with_stray_quotes(spark, t
 
 def test_a_very_long_quoted_field_and_a_very_wide_record_are_read_whole(spark):
     assert parsed(spark, ['"' + 'a""\n' * 200_000 + '"' + ";b" * 50_000]) == [[['a"\n' * 200_000, *["b"] * 50_000]]]
+
+
+def test_zero_led_codes_stay_text_unasked(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("code,n,x\n0340093000001,0,0.5\n3400930000002,10,-0.25\n")
+
+    table = csv_files.read_csv_inferred(spark, str(tmp_path))
+
+    assert_same_rows(table, [("0340093000001", 0, 0.5), ("3400930000002", 10, -0.25)])
+
+
+def test_folders_below_the_root_give_columns(spark, tmp_path):
+    rows = [("1", "é +/%=x"), ("2", None)]
+    delimited.write_csv(frame(spark, "n string, part string", rows), f"{tmp_path}/run=1", by=["part"])
+
+    table = csv_files.read_csv(spark, f"{tmp_path}/run=1")
+
+    assert table.columns == ["n", "part"]
+    assert_same_rows(table, rows)
+
+
+def test_records_and_files_that_do_not_match_the_header_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n3\n")
+    with pytest.raises(Exception, match="Record 2 of .*a.csv"):
+        csv_files.read_csv(spark, str(tmp_path)).collect()
+
+    (tmp_path / "b.csv").write_text("a,c\n")
+    with pytest.raises(ValueError, match="different headers"):
+        csv_files.read_csv(spark, str(tmp_path))
+
+
+def test_a_large_file_is_split_even_if_every_run_ends_inside_quotes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "MAX_WHOLE_FILE_BYTES", 100)
+    monkeypatch.setattr(csv_pieces, "LINES_PER_RUN", 10)
+    (tmp_path / "a.csv").write_text("n,text\n" + "".join(f'{n},"two\nlines"\n' for n in range(200)))
+
+    pieces = csv_pieces.read_csv_pieces(spark, str(tmp_path), ",")
+
+    assert max(len(text) for _, text, _ in tuples(pieces)) < 120
+    records = csv_files.records_of(pieces, ",").select("record_no", "fields")
+    assert_same_rows(records, [(n + 1, [str(n), "two\nlines"]) for n in range(200)])
+
+
+def test_an_unclosed_quote_cannot_pull_a_file_into_one_task(spark, tmp_path, monkeypatch):
+    for name, value in {"MAX_WHOLE_FILE_BYTES": 100, "LINES_PER_RUN": 10, "MAX_RECORD_BYTES": 500}.items():
+        monkeypatch.setattr(csv_pieces, name, value)
+    (tmp_path / "a.csv").write_text('n,text\n0,"open\n' + "1,plain\n" * 200)
+
+    with pytest.raises(ValueError, match="a.csv has a record"):
+        csv_pieces.read_csv_pieces(spark, str(tmp_path), ",")
