@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,10 +26,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
-def stored_bytes(spark: SparkSession, folder: str) -> int:
-    """Total size of the files under ``folder``."""
-    storage, location = _locate(spark, folder)
-    return storage.getContentSummary(location).getLength()
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    storage, location = _locate(spark, path)
+    with closing(storage.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    storage, location = _locate(spark, path)
+    with closing(storage.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

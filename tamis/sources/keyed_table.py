@@ -1,36 +1,38 @@
 """A stored Parquet table that takes upserts, for merges and streams.
 
-A merge publishes only its own rows, as the next numbered change set, and reading keeps the winning row of each
-key. So a merge costs as much as it changes, takes effect entirely or not at all, and can be repeated. Every
-``compact_every`` change sets are folded into a snapshot, which bounds the work of a read. One job writes at a time.
+A merge publishes only its own rows, as the next numbered change set with a folder per bucket, and reading keeps the
+winning row of each key. So a merge takes effect entirely or not at all, and can be repeated. A lookup opens only the
+buckets of its keys, and a bucket is folded into one folder when ``compact_every`` merges have touched it, so a merge
+costs what it touches and not what the table holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tamis.filesystem import stored_bytes
+from tamis.filesystem import list_names, read_note, write_note
 from tamis.functions.names import column, columns
-from tamis.operators.joins import join_lookup
 from tamis.operators.ordering import latest_per_key
-from tamis.sources.outputs import Version, publish, read_versions, versions
+from tamis.sources.outputs import add_version, versions
 
-# Up to this size, reading a table whole is cheaper than working out which part of it is needed.
-SMALL_TABLE_BYTES = 64 << 20
+_MANIFEST = "_manifest.json"
 
 
-@dataclass(frozen=True)
+@dataclass
 class KeyedTable:
-    """A table at ``path`` with one row per ``key``.
+    """A table at ``path`` with one row per ``key``, as it was when opened plus the changes made through this object.
 
     Of the rows written for a key, the one with the greatest ``recency`` wins, then the one written last. With a
-    ``recency``, the order of the merges therefore does not matter.
+    ``recency``, the order of the merges therefore does not matter. One job writes at a time.
+
+    Rows are bucketed by a hash of ``bucket_by``, by default the first key column. ``n_buckets`` is fixed by the first
+    merge, and by default is the number of cores then.
     """
 
     spark: SparkSession
@@ -38,21 +40,26 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     recency: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    n_buckets: int | None = None
     compact_every: int = 32
 
+    def __post_init__(self) -> None:
+        self.bucket_by = self.bucket_by or self.key[:1]
+        self.n_buckets = self.n_buckets or self.spark.sparkContext.defaultParallelism
+        # The newest change set's number, and for each bucket the change sets that hold its current rows.
+        self.last_change, self._live = -1, {}
+        for self.last_change, folder in versions(self.spark, f"{self.path}/changes")[-1:]:
+            manifest = json.loads(read_note(self.spark, f"{folder}/{_MANIFEST}"))
+            self.n_buckets, self._live = manifest["n_buckets"], manifest["live"]
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching``.
 
-        ``matching`` has some of the key columns, the first among them, and no nulls.
+        ``matching`` has some of the key columns, those of ``bucket_by`` among them, and no nulls.
         """
-        stored = list(chain(*self._live_versions()))
-        stored_schema = StructType([*self.schema, *StructType.fromDDL("_exists boolean, _change bigint")])
-        rows = read_versions(self.spark, stored, stored_schema)
-        if matching is not None:
-            rows = self._restrict(rows, matching, stored)
-        if len(stored) > 1:
-            rows = latest_per_key(rows, self.key, [*self.recency, "_change"])
-        return rows.where("_exists").select(*columns(self.schema.names))
+        buckets = self._live.keys() if matching is None or not self._live else self._buckets_of(matching)
+        return self._winners(buckets, matching).where("_exists").select(*columns(self.schema.names))
 
     def newer(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that would win their key, each with the ``stored`` row that it replaces, if any."""
@@ -70,43 +77,56 @@ class KeyedTable:
         self._commit(marked if removing is None else marked.union(self._marked(removing, exists=False)), change)
 
     def replace(self, scope: DataFrame, rows: DataFrame, change: int | None = None) -> None:
-        """In a table without ``recency``, make ``rows`` the only content of the part that matches ``scope``."""
-        candidates = self._marked(rows, exists=True).union(self._marked(self.read(scope), exists=False))
-        self._commit(latest_per_key(candidates, self.key, ["_exists"]), change)
+        """In a table without ``recency``, make ``rows`` the only content of the part that matches ``scope``.
 
-    def last_change(self) -> int:
-        """The number of the newest change set; -1 before the first."""
-        return max((version.number for version in chain(*self._live_versions())), default=-1)
+        Only the rows that differ from the stored ones are written.
+        """
+        both = self._marked(rows, exists=True).union(self._marked(self.read(scope), exists=False))
+        row = F.struct("_exists", F.struct(*columns(self.schema.names)).alias("values"))
+        compared = both.groupBy(*columns(self.key)).agg(F.max(row).alias("_new"), F.min(row).alias("_old"))
+        differs = (F.col("_new._exists") == F.col("_old._exists")) | (F.col("_new.values") != F.col("_old.values"))
+        self._commit(compared.where(differs).select("_new.values.*", "_new._exists"), change)
 
     def _marked(self, rows: DataFrame, exists: bool) -> DataFrame:
         typed = [column(field.name).cast(field.dataType) for field in self.schema]
         return rows.select(*typed, F.lit(exists).alias("_exists"))
 
-    def _live_versions(self) -> tuple[list[Version], list[Version]]:
-        """The newest snapshot, if any, and the change sets since."""
-        snapshot = versions(self.spark, f"{self.path}/snapshots")[-1:]
-        folded = snapshot[0].number if snapshot else -1
-        return snapshot, [each for each in versions(self.spark, f"{self.path}/changes") if each.number > folded]
-
-    def _restrict(self, rows: DataFrame, matching: DataFrame, stored: Sequence[Version]) -> DataFrame:
-        if sum(stored_bytes(self.spark, version.folder) for version in stored) <= SMALL_TABLE_BYTES:
-            return rows.join(matching, matching.columns, "left_semi")
-        # Files are sorted by key, so a range on its first column lets Parquet skip the pages outside it.
-        leading = column(self.key[0])
-        low, high = matching.agg(F.min(leading), F.max(leading)).first()
-        in_range = rows.where(leading.between(F.lit(low), F.lit(high)))
-        return join_lookup(in_range, matching.distinct(), matching.columns, "left_semi")
+    def _bucket(self) -> Column:
+        typed = [column(name).cast(self.schema[name].dataType) for name in self.bucket_by]
+        return F.pmod(F.xxhash64(*typed), self.n_buckets)
+
+    def _buckets_of(self, rows: DataFrame) -> set[str]:
+        return {f"bucket={number}" for (number,) in rows.select(self._bucket()).distinct().collect()}
+
+    def _winners(self, buckets: Collection[str], matching: DataFrame | None = None) -> DataFrame:
+        schema = StructType([*self.schema, *StructType.fromDDL("_exists boolean, _change bigint")])
+        live = {bucket: self._live.get(bucket, []) for bucket in buckets}
+        folders = [f"{self.path}/changes/{version}/{bucket}" for bucket in live for version in live[bucket]]
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        is_layered = any(len(layers) > 1 for layers in live.values())
+        return latest_per_key(rows, self.key, [*self.recency, "_change"]) if is_layered else rows
 
     def _commit(self, rows: DataFrame, change: int | None) -> None:
-        newest = self.last_change()
-        change = newest + 1 if change is None else change
-        if change <= newest:
+        change = self.last_change + 1 if change is None else change
+        if change <= self.last_change:
             return
-        self._write(rows, "changes", change)
-        _, changes = self._live_versions()
-        if len(changes) >= self.compact_every:
-            self._write(self._marked(self.read(), exists=True), "snapshots", change)
-
-    def _write(self, rows: DataFrame, kind: str, change: int) -> None:
-        stamped = rows.withColumn("_change", F.lit(change).cast("bigint"))
-        publish(stamped.sortWithinPartitions(*columns(self.key)), f"{self.path}/{kind}", number=change)
+        rows = rows.withColumn("_change", F.lit(change).cast("bigint"))
+        due = {bucket for bucket, layers in self._live.items() if len(layers) >= self.compact_every}
+        if due:
+            folded = latest_per_key(rows.unionByName(self._winners(due)), self.key, [*self.recency, "_change"])
+            rows = folded.where(F.col("_exists") | ~F.concat(F.lit("bucket="), self._bucket()).isin(*due))
+        live = {bucket: list(layers) for bucket, layers in self._live.items() if bucket not in due}
+
+        def fill(folder: str) -> None:
+            arranged = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            arranged.write.parquet(folder, partitionBy="bucket")
+            for bucket in (name for name in list_names(self.spark, folder) if name.startswith("bucket=")):
+                live.setdefault(bucket, []).append(folder.rpartition("/")[2])
+            write_note(self.spark, f"{folder}/{_MANIFEST}", json.dumps({"n_buckets": self.n_buckets, "live": live}))
+
+        add_version(self.spark, f"{self.path}/changes", fill, change)
+        self.last_change, self._live = change, live

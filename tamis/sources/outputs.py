@@ -5,6 +5,9 @@ then makes it visible::
 
     monthly/_published/v0000000001-3fa85f64
     monthly/v0000000001-3fa85f64/part-....csv
+    monthly/_CURRENT
+
+``_CURRENT`` holds the name of the newest subfolder, so that other tools find it at a fixed path.
 
 Nothing is deleted here. Readers of the previous version can finish, and retention is left to the storage's owner.
 """
@@ -19,7 +22,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamis.filesystem import create_marker, list_names
+from tamis.filesystem import create_marker, list_names, write_note
 from tamis.functions.names import columns
 from tamis.runtime import materialize, run_together
 from tamis.sources.delimited import write_csv
@@ -50,27 +53,25 @@ def current(spark: SparkSession, path: str) -> str:
     return published[-1].folder if published else path
 
 
-def publish_folder(spark: SparkSession, output: str, fill: Callable[[str], object], number: int | None = None) -> str:
-    """Let ``fill`` write a new folder, make that the newest version of ``output`` and return it.
+def publish_folder(spark: SparkSession, output: str, fill: Callable[[str], object]) -> str:
+    """Let ``fill`` write a new folder, make that the newest version of ``output`` and return it."""
+    newest = max((version.number for version in versions(spark, output)), default=-1)
+    return add_version(spark, output, fill, newest + 1)
 
-    A caller that may repeat itself, such as a stream replaying a batch, passes its own ``number``; a version that
-    is already there is then left as it is.
-    """
-    published = dict(versions(spark, output))
-    if number is None:
-        number = max(published, default=-1) + 1
-    elif number in published:
-        return published[number]
+
+def add_version(spark: SparkSession, output: str, fill: Callable[[str], object], number: int) -> str:
+    """``publish_folder`` for a caller that knows ``number`` to be the newest, which spares listing the versions."""
     name = f"v{number:010d}-{uuid.uuid4().hex[:8]}"
     fill(f"{output}/{name}")
     create_marker(spark, f"{output}/{_MARKERS}/{name}")
+    write_note(spark, f"{output}/_CURRENT", f"{name}\n")
     _LOG.info("Published %s/%s", output, name)
     return f"{output}/{name}"
 
 
-def publish(df: DataFrame, output: str, write: Writer = write_parquet, number: int | None = None) -> str:
+def publish(df: DataFrame, output: str, write: Writer = write_parquet) -> str:
     """Make ``df`` the newest version of ``output`` and return that version's folder."""
-    return publish_folder(df.sparkSession, output, partial(write, df), number)
+    return publish_folder(df.sparkSession, output, partial(write, df))
 
 
 def publish_parts(
@@ -108,13 +109,6 @@ def publish_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, Da
     return dict(zip(tables, run_together(spark, writes)))
 
 
-def read_versions(spark: SparkSession, stored: Sequence[Version], schema: StructType) -> DataFrame:
-    """Several Parquet versions as one table, for an output whose versions add to each other."""
-    if not stored:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*(version.folder for version in stored))
-
-
 def read_published(spark: SparkSession, output: str) -> DataFrame:
     """The newest version of a Parquet output."""
     return spark.read.parquet(current(spark, output))

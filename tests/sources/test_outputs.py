@@ -1,5 +1,6 @@
 """Published outputs, keyed tables and SQL over named tables."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,7 +9,7 @@ from tamis.sources.keyed_table import KeyedTable
 from tamis.sources.outputs import publish, read_published
 from tamis.sources.sql import sql_query
 from tamis.sources.tables import write_parquet
-from tests.support import assert_same_rows, frame, plan_of, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 COLUMNS = "part int, key string, at int, x string"
 
@@ -27,6 +28,7 @@ def test_a_rerun_replaces_an_output_and_a_failed_run_does_not(spark, tmp_path):
     publish(spark.range(3), str(tmp_path))
 
     assert read_published(spark, str(tmp_path)).count() == 3
+    assert pq.read_table(tmp_path / (tmp_path / "_CURRENT").read_text().strip()).num_rows == 3
     assert spark.read.parquet(first).count() == 1 and (tmp_path / "notes.txt").exists()
 
 
@@ -54,25 +56,52 @@ def test_a_replayed_change_is_not_applied_twice(spark, tmp_path):
 
 @pytest.mark.parametrize("compact_every", [1, 2, 32])
 def test_replace_removes_only_within_its_scope_across_snapshots(spark, tmp_path, compact_every):
-    table = keyed(spark, tmp_path, compact_every=compact_every)
+    table = keyed(spark, tmp_path, n_buckets=1, compact_every=compact_every)
     table.upsert(frame(spark, COLUMNS, [(part, key, 0, "old") for part in (1, 2, 3) for key in "ab"]))
 
     table.replace(frame(spark, "part int", [(1,), (3,)]), frame(spark, COLUMNS, [(1, "b", 0, "new")]))
     table.upsert(frame(spark, COLUMNS, [(3, "a", 0, "back")]))
 
     assert_same_rows(table.read(), [(1, "b", 0, "new"), (2, "a", 0, "old"), (2, "b", 0, "old"), (3, "a", 0, "back")])
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == min(compact_every, 3)
+    assert len(folders_of(table.read())) == (3 if compact_every > 2 else 1)
 
 
-def test_a_partial_read_of_a_large_table_pushes_its_key_range_into_the_scan(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tamis.sources.keyed_table.SMALL_TABLE_BYTES", 0)
+def folders_of(df):
+    return {path.rpartition("/")[0] for path in df.inputFiles()}
+
+
+def test_keys_at_both_ends_of_a_table_open_only_their_own_buckets(spark, tmp_path):
+    keyed(spark, tmp_path, n_buckets=12).upsert(frame(spark, COLUMNS, [(part, "a", 0, "x") for part in range(200)]))
+    table = keyed(spark, tmp_path)
+
+    ends = table.read(frame(spark, "part bigint", [(0,), (199,), (199,)]))
+
+    assert len(folders_of(ends)) <= 2 and len(folders_of(table.read())) == 12
+    assert_same_rows(ends.select("part"), [(0,), (199,)])
+
+
+def test_compaction_leaves_other_buckets_alone(spark, tmp_path):
+    table = keyed(spark, tmp_path, n_buckets=4, compact_every=2)
+    table.upsert(frame(spark, COLUMNS, [(part, "a", 0, "x") for part in range(50)]))
+    before = folders_of(table.read())
+
+    for at in (1, 2):
+        table.upsert(frame(spark, COLUMNS, [(7, "a", at, "x")]))
+
+    after = folders_of(table.read())
+    assert len(after) == 4 and len(after & before) == 3
+    assert_same_rows(table.read(), [(part, "a", 2 * (part == 7), "x") for part in range(50)])
+
+
+def test_replace_writes_only_what_differs(spark, tmp_path):
     table = keyed(spark, tmp_path)
-    table.upsert(frame(spark, COLUMNS, [(part, "a", 0, "x") for part in range(9)]))
+    table.upsert(frame(spark, COLUMNS, [(1, "same", 0, None), (1, "changed", 0, None), (1, "gone", 0, "x")]))
 
-    part = table.read(frame(spark, "part int", [(3,), (5,), (5,)]))
+    rows = [(1, "same", 0, None), (1, "changed", 0, "x"), (1, "new", 0, "x")]
+    table.replace(frame(spark, "part int", [(1,)]), frame(spark, COLUMNS, rows))
 
-    assert "GreaterThanOrEqual(part,3), LessThanOrEqual(part,5)" in plan_of(part, "formatted")
-    assert_same_rows(part.select("part"), [(3,), (5,)])
+    assert_same_rows(table.read(), rows)
+    assert_same_rows(read_published(spark, f"{tmp_path}/changes").select("key"), [("changed",), ("gone",), ("new",)])
 
 
 def test_sql_takes_accented_names_parameters_and_its_own_clauses(spark):
