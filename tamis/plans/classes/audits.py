@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamis.functions.conditions import any_null, differs
 from tamis.functions.names import ColumnOrName
 from tamis.functions.numbers import MONEY, money_total, to_money
 from tamis.functions.text import to_trimmed_text
-from tamis.operators.reshape import first_per_heading, union_aligned
+from tamis.operators.reshape import cell, first_per_heading, union_aligned
 from tamis.plans.classes.monthly import (
     CLASS,
     POSITION,
@@ -19,7 +19,7 @@ from tamis.plans.classes.monthly import (
     monthly_table_by_code,
     pair_halves,
 )
-from tamis.plans.reimbursement import heading_measure, with_underscored_headings
+from tamis.plans.reimbursement import heading_measure
 
 
 def same_code(head: ColumnOrName, tail: ColumnOrName) -> Column:
@@ -79,16 +79,19 @@ def pairing_impact(class_rows: DataFrame) -> DataFrame:
 
 
 def column_fill(class_rows: DataFrame) -> DataFrame:
-    """How full each column would be if all sheets of a level were stacked. Only the cells that exist are visited."""
-    cells = with_underscored_headings(class_rows).select("atc_level", F.inline(first_per_heading("cells")))
+    """How full each column would be if all sheets of a level were stacked, from one pass over the cells that exist.
+
+    Every row also gives a cell without a heading, which counts the rows and ends up under a null ``column_name``.
+    """
+    marked = F.array_append(first_per_heading("cells"), cell(F.lit(None).cast("string"), F.lit(None).cast("double")))
+    cells = class_rows.select("atc_level", F.inline(marked))
     columns = cells.groupBy("atc_level", F.col("heading").alias("column_name")).agg(
         F.count("*").alias("n_cells"),
         F.count("val").alias("n_present"),
         F.min("val").alias("min_val"),
         F.max("val").alias("max_val"),
     )
-    levels = class_rows.groupBy("atc_level").agg(F.count("*").alias("n_rows"))
-    return columns.join(levels, "atc_level").select(
+    return columns.withColumn("n_rows", F.max("n_cells").over(Window.partitionBy("atc_level"))).select(
         "atc_level",
         "column_name",
         "n_rows",

@@ -8,13 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.operators.reshape import wide_tables
+from tamis.operators import columns
+from tamis.operators.joins import join_by_position
+from tamis.operators.reshape import headings_by, wide_tables
 from tamis.plans.classes.audits import column_fill
-from tamis.plans.classes.monthly import class_rows_of, monthly_table
-from tamis.plans.reimbursement import LEVELS, YEARS, checked_levels, with_underscored_headings
+from tamis.plans.classes.monthly import class_rows_of, monthly_table, monthly_table_of_filled_rows
+from tamis.plans.reimbursement import LEVELS, YEARS, checked_levels, melt_monthly, with_underscored_headings
 from tamis.plans.workbooks.deliveries import SHEET_TEMPLATE, SheetSelection, latest_sheets, pair_status, read_deliveries
 from tamis.runtime import materialize, run_together
 from tamis.sources.outputs import publish, publish_csv, publish_parts, publish_table
+from tamis.sources.xlsx import read_excel_sheet
 
 
 def export_monthly(
@@ -34,16 +37,38 @@ def export_monthly(
     deliveries = read_deliveries(spark, workbooks)
     sheets = materialize(latest_sheets(deliveries, selection))
     skipped = pair_status(deliveries, sheets, selection).where(~F.col("usable"))
+    figures = monthly_table_of_filled_rows(class_rows_of(sheets))
     monthly, _ = run_together(
         spark,
         [
-            partial(publish_csv, monthly_table(class_rows_of(sheets)), f"{output}/monthly", by=["atc_level"]),
+            partial(publish_csv, figures, f"{output}/monthly", by=["atc_level"]),
             partial(publish, skipped, f"{output}/skipped_pairs"),
         ],
     )
     return monthly
 
 
+def melt_sheet_pair(
+    spark: SparkSession, head: str, tail: str, sheet: str, output: str, n_ids: int, skip_rows: int
+) -> DataFrame:
+    """Publish as ``long``, and return, one sheet of two workbooks that follow none of the usual naming.
+
+    The sheets are laid side by side, and the first ``n_ids`` columns of the head describe each pair. Numbers are
+    rounded to cents, and line breaks within texts become spaces.
+    """
+    halves = [read_excel_sheet(spark, path, sheet, skip_rows).drop("path") for path in (head, tail)]
+    paired = join_by_position(*halves, ["row_pos"])
+    repeated_ids = [f"{name}_y" for name in halves[0].columns[1 : n_ids + 1]]
+    wide = (
+        columns.drop_columns(paired, ["row_pos", *repeated_ids])
+        .transform(columns.strip_column_suffix, "_x")
+        .transform(columns.normalize_column_names)
+        .transform(columns.replace_in_strings, r"\R", " ")
+        .transform(columns.round_numeric)
+    )
+    return publish_table(melt_monthly(wide, wide.columns[:n_ids]), f"{output}/long")
+
+
 def store_monthly(class_rows: DataFrame, output: str) -> DataFrame:
     """Publish the monthly table of decoded class rows as ``monthly``, a Parquet folder per level, and return it."""
     return publish_table(monthly_table(class_rows), f"{output}/monthly", by=["atc_level"])
@@ -51,6 +76,8 @@ def store_monthly(class_rows: DataFrame, output: str) -> DataFrame:
 
 def stack_sheets(class_rows: DataFrame, output: str) -> DataFrame:
     """Publish ``stacked``, all sheets of each level as one wide table, and return how full its columns are."""
-    levels = wide_tables(with_underscored_headings(class_rows), "atc_level")
-    publish_parts(class_rows.sparkSession, levels, f"{output}/stacked")
-    return column_fill(class_rows)
+    staged = materialize(with_underscored_headings(class_rows), partition_by=["atc_level"])
+    fill = materialize(column_fill(staged))
+    headings = headings_by(fill.withColumnRenamed("column_name", "heading"), "atc_level")
+    publish_parts(class_rows.sparkSession, wide_tables(staged, "atc_level", headings), f"{output}/stacked")
+    return fill.dropna(subset="column_name")

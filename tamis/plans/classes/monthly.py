@@ -34,7 +34,7 @@ MONTHLY_KEY = ["office_id", "atc_level", *CLASS, "month_start"]
 
 
 def class_rows_of(sheets: DataFrame) -> DataFrame:
-    """Class rows from decoded sheets, whose first three columns are the code, the label and the rate."""
+    """The filled class rows of decoded sheets, whose first three columns are the code, the label and the rate."""
     return sheets.where(F.col("row_no") > HEADER_ROW).select(
         "office_id",
         "report_year",
@@ -66,6 +66,14 @@ def monthly_table(class_rows: DataFrame) -> DataFrame:
     return monthly_table_by_code(pair_halves(class_rows).withColumn("cells", F.concat("cells", "cells_tail")))
 
 
+def monthly_table_of_filled_rows(filled_rows: DataFrame) -> DataFrame:
+    """``monthly_table`` for sheets without their blank rows: a head row is paired if the tail reaches that far."""
+    sheet, (_, tail) = POSITION[:-1], split_halves(filled_rows)
+    tail_ends = tail.groupBy(*sheet).agg(F.max("row_pos").alias("tail_end"))
+    pairs = pair_halves(filled_rows, "left").join(tail_ends, sheet).where(F.col("row_pos") <= F.col("tail_end"))
+    return monthly_table_by_code(pairs.withColumn("cells", F.concat("cells", F.coalesce("cells_tail", F.array()))))
+
+
 def monthly_table_by_code(class_rows: DataFrame) -> DataFrame:
     """Base, amount and boxes per ``MONTHLY_KEY``, with every row counted under the class that it names itself.
 

@@ -16,16 +16,17 @@ from tamis.functions.conditions import differs
 from tamis.operators.ordering import latest_per_key, top_k_per_group
 from tamis.operators.reshape import union_aligned
 from tamis.plans.reimbursement import HALVES, LEVELS, YEARS
-from tamis.sources.xlsx import read_xlsx_files, sheet_rows
+from tamis.sources.xlsx import decoding_errors, read_xlsx_files, sheet_rows
 
 PRODUCT_SHEET = "cip13"
 SHEET_TEMPLATE = "{year}_{kind}_100_non_100"
-# Five banner rows precede the headings.
-HEADER_ROW = 6
+BANNER_ROWS = 5
+HEADER_ROW = BANNER_ROWS + 1
 FILE = ["office_id", "file_name"]
 RECENCY = ["received_at", "workbook_id"]
-# From the least to the most that can be known about a sheet.
-_STATUSES = ["no_file", "unreadable", "no_sheet", "ok"]
+# What a sheet's status is by how far reading got: to no file, to the file, to its list of sheets, to the sheet, to
+# the sheet's end.
+_STATUSES = ["no_file", "unreadable", "no_sheet", "unreadable", "ok"]
 
 
 @dataclass(frozen=True)
@@ -74,6 +75,7 @@ def decode_sheets(deliveries: DataFrame, selection: SheetSelection) -> DataFrame
     files = deliveries.where(selection.wants_file()).select(
         "workbook_id",
         "office_id",
+        "received_at",
         F.substring_index("file_name", "_", 1).try_cast("int").alias("report_year"),
         F.regexp_extract("file_name", r"_(\w+)\.xlsx", 1).alias("half"),
         "xlsx",
@@ -101,14 +103,13 @@ def pair_status(deliveries: DataFrame, sheets: DataFrame, selection: SheetSelect
     )
     # A file's own row speaks for all kinds, until a row of the sheet itself says more.
     is_file = F.col("sheet_kind").isNull()
-    status = F.when(~is_file, "ok").when(F.col("error").isNull(), "no_sheet").otherwise("unreadable")
     found = sheets.select(
         "office_id",
         "report_year",
         F.explode(F.when(is_file, F.lit(list(selection.kinds))).otherwise(F.array("sheet_kind"))).alias("sheet_kind"),
         "half",
         "row_no",
-        F.array_position(F.lit(_STATUSES), status).cast("int").alias("known"),
+        (F.when(is_file, 2).otherwise(4) + F.col("error").isNull().cast("int")).alias("known"),
     )
 
     def greatest(half: str, name: str) -> Column:
@@ -129,10 +130,15 @@ def all_sheets(deliveries: DataFrame) -> DataFrame:
 
 
 def unreadable_workbooks(sheets: DataFrame) -> DataFrame:
-    """The files of ``all_sheets`` that could not be decoded, each with its ``error``."""
+    """An ``error`` for each file of ``all_sheets`` that could not be opened, and for each damaged sheet."""
     return sheets.where(F.col("error").isNotNull()).select("workbook_id", *FILE, "error")
 
 
+def read_errors(deliveries: DataFrame) -> DataFrame:
+    """``unreadable_workbooks`` for a job that has no use for the cells."""
+    return unreadable_workbooks(decoding_errors(deliveries.select("workbook_id", *FILE, "xlsx"), "xlsx"))
+
+
 def sheet_cells(sheets: DataFrame, ids: Sequence[str] = ("workbook_id",)) -> DataFrame:
     """One row per number or text below the headings of ``all_sheets``, with positions counted from 0."""
     cells = sheets.where(F.col("row_no") > HEADER_ROW).select(

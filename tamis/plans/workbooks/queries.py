@@ -25,7 +25,7 @@ def workbook_pair_status(spark: SparkSession, tables: str) -> DataFrame:
 
 def workbook_read_errors(spark: SparkSession, tables: str) -> DataFrame:
     """The deliveries that cannot be decoded and why, so that their offices can be asked to send them again."""
-    return deliveries.unreadable_workbooks(deliveries.all_sheets(read_table(spark, tables, "workbooks")))
+    return deliveries.read_errors(read_table(spark, tables, "workbooks"))
 
 
 def workbook_redelivery_changes(spark: SparkSession, tables: str) -> DataFrame:

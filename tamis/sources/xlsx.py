@@ -11,7 +11,9 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -26,11 +28,10 @@ from tamis.runtime import balanced, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_ROW_FIELDS = (
-    "error string, sheet_name string, row_no bigint, "
-    "headings array<string>, texts array<string>, numbers array<double>"
-)
-_ROWS_PER_BATCH = 4096
+# Python hands over a sheet in stretches of rows, each with the headings once.
+_ROWS = "array<struct<row_no bigint, texts array<string>, numbers array<double>>>"
+_STRETCH_FIELDS = f"error string, sheet_name string, headings array<string>, rows {_ROWS}"
+_ROWS_PER_STRETCH = 1024
 # The size of a sheet, as the file format limits it.
 MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 # What the zip and XML readers raise on damaged or foreign content.
@@ -83,30 +84,29 @@ def _row_cells(row: ElementTree.Element, shared: Sequence[str]) -> Cells:
     return cells
 
 
-def _sheet_cells(archive: zipfile.ZipFile, part: str, shared: Sequence[str]) -> dict[int, Cells]:
-    rows, number = {}, 0
+def _filled_rows(archive: zipfile.ZipFile, part: str, shared: Sequence[str]) -> Iterator[tuple[int, Cells]]:
+    number = 0
     for row in _elements(archive, part, "row"):
         number = int(row.get("r", number + 1))
         if cells := _row_cells(row, shared):
             if number > MAX_ROWS or max(cells) >= MAX_COLUMNS:
                 raise ValueError(f"row {number} reaches outside the sheet")
-            rows[number] = cells
-    return rows
+            yield number, cells
 
 
-def _workbook_cells(content: bytes | None, wanted: Sequence[str] | None) -> dict[str, dict[int, Cells]]:
-    with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-        parts, shared, sheets = {}, [], {}
-        for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
-            part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-            parts[link.attrib["Id"]] = part
-            if link.attrib["Type"].endswith("/sharedStrings"):
-                shared = [_text(item) for item in _elements(archive, part, "si")]
-        for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
-            tab = {name.rpartition("}")[2]: value for name, value in sheet.items()}
-            if wanted is None or tab["name"] in wanted:
-                sheets[tab["name"]] = _sheet_cells(archive, parts[tab["id"]], shared)
-        return sheets
+def _open_sheets(content: bytes | None) -> dict[str, Iterator[tuple[int, Cells]]]:
+    """Each sheet's rows by its name. A sheet is inflated only when its rows are asked for."""
+    archive, parts, shared = zipfile.ZipFile(io.BytesIO(content or b"")), {}, []
+    for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
+        part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
+        parts[link.attrib["Id"]] = part
+        if link.attrib["Type"].endswith("/sharedStrings"):
+            shared = [_text(item) for item in _elements(archive, part, "si")]
+    tabs = [
+        {name.rpartition("}")[2]: value for name, value in sheet.items()}
+        for sheet in _elements(archive, "xl/workbook.xml", "sheet")
+    ]
+    return {tab["name"]: _filled_rows(archive, parts[tab["id"]], shared) for tab in tabs}
 
 
 def _values_of(kind: type, cells: Cells) -> list:
@@ -114,54 +114,86 @@ def _values_of(kind: type, cells: Cells) -> list:
     return [value if isinstance(value, kind) else None for value in values]
 
 
-def _workbook_rows(content: bytes | None, wanted: Sequence[str] | None, header_row: int) -> Iterator[dict]:
+def _stretches(rows: Iterator[tuple[int, Cells]], header_row: int, row_type: pa.DataType) -> list[dict]:
+    """A whole sheet, so that a damaged one gives no rows at all. It is held in Arrow's compact form meanwhile."""
+    header, stretches, pending = (header_row, [], []), [], []
+    for number, cells in rows:
+        row = (number, _values_of(str, cells), _values_of(float, cells))
+        if number == header_row:
+            header = row
+        elif number > header_row:
+            pending.append(row)
+        if len(pending) == _ROWS_PER_STRETCH:
+            stretches.append(pa.array(pending, row_type))
+            pending = []
+    return [{"headings": header[1], "rows": each} for each in (*stretches, pa.array([*pending, header], row_type))]
+
+
+def _decode_workbook(content: bytes | None, wanted: Sequence[str] | None, read_sheet: Callable) -> Iterator[dict]:
     try:
-        sheets = _workbook_cells(content, wanted)
+        sheets = _open_sheets(content)
     except _DAMAGE as damage:
         yield {"error": f"{type(damage).__name__}: {damage}"}
         return
     yield {}
-    for name, rows in sheets.items():
-        headings = _values_of(str, rows.get(header_row, {}))
-        for number in range(header_row, max([header_row, *rows]) + 1):
-            cells = rows.get(number, {})
-            yield {
-                "sheet_name": name,
-                "row_no": number,
-                "headings": headings if cells else [],
-                "texts": _values_of(str, cells),
-                "numbers": _values_of(float, cells),
-            }
+    for name in (name for name in sheets if wanted is None or name in wanted):
+        try:
+            stretches = read_sheet(sheets[name])
+        except _DAMAGE as damage:
+            stretches = [{"error": f"{type(damage).__name__} in sheet {name}: {damage}"}]
+        yield from ({"sheet_name": name, **stretch} for stretch in stretches)
 
 
-def sheet_rows(files: DataFrame, content: str, header_row: int = 1, sheets: Column | None = None) -> DataFrame:
-    """Decode the XLSX files in the binary column ``content``. The other columns are repeated on every row.
+def _as_batch(stretches: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    no_rows = pa.array([], schema.field("rows").type.value_type)
+    rows = [no_rows, *(stretch.pop("rows", no_rows) for stretch in stretches)]
+    lists = pa.ListArray.from_arrays(list(accumulate(map(len, rows))), pa.concat_arrays(rows))
+    return pa.RecordBatch.from_pylist(stretches, schema).set_column(len(schema) - 1, "rows", lists)
 
-    Each file gives one row without a ``sheet_name``, whose ``error`` says why it cannot be read, if so. Each sheet
-    gives its rows from ``header_row`` to the last one that is not empty, numbered as on screen in ``row_no``.
-    ``headings``, ``texts`` and ``numbers`` are indexed by column, and are empty for a blank row.
 
-    ``sheets`` is an array expression naming the sheets to decode; the others are never inflated.
-    """
-    carried = files.drop(content)
-    schema = StructType([*carried.schema, *StructType.fromDDL(_ROW_FIELDS)])
+def _decode(files: DataFrame, content: str, sheets: Column | None, header_row: int | None) -> DataFrame:
+    """A row per file and per stretch of a sheet. Without a ``header_row``, sheets are read only to find damage."""
+    schema = StructType([*files.drop(content).schema, *StructType.fromDDL(_STRETCH_FIELDS)])
     arrow_schema = to_arrow_schema(schema)
 
+    def read_sheet(rows: Iterator[tuple[int, Cells]]) -> list[dict]:
+        if header_row is None:
+            return list(deque(rows, maxlen=0))
+        return _stretches(rows, header_row, arrow_schema.field("rows").type.value_type)
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            for file in batch.to_pylist():
-                for row in _workbook_rows(file.pop(content), file.pop("_sheets", None), header_row):
-                    pending.append(file | row)
-                    if len(pending) == _ROWS_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                        pending = []
-        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+        pending, n_rows = [], 0
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for stretch in _decode_workbook(file.pop(content), file.pop("_sheets", None), read_sheet):
+                pending.append(file | stretch)
+                n_rows += 1 + len(stretch.get("rows", ()))
+                if n_rows >= _ROWS_PER_STRETCH:
+                    yield _as_batch(pending, arrow_schema)
+                    pending, n_rows = [], 0
+        yield _as_batch(pending, arrow_schema)
 
     dealt = balanced(files)
     return (dealt if sheets is None else dealt.withColumn("_sheets", sheets)).mapInArrow(decode, schema)
 
 
+def sheet_rows(files: DataFrame, content: str, header_row: int = 1, sheets: Column | None = None) -> DataFrame:
+    """Decode the XLSX files in the binary column ``content``. The other columns are repeated on every row.
+
+    Each file gives one row without a ``sheet_name``, whose ``error`` says why it cannot be opened, if so. A damaged
+    sheet gives just one row with its ``error``, and does not affect the others. Any other sheet gives its
+    ``header_row`` and the filled rows after it, numbered as on screen in ``row_no``. ``headings``, ``texts`` and
+    ``numbers`` are indexed by column.
+
+    ``sheets`` is an array expression naming the sheets to decode; the others are never inflated.
+    """
+    return _decode(files, content, sheets, header_row).select("*", F.inline_outer("rows")).drop("rows")
+
+
+def decoding_errors(files: DataFrame, content: str) -> DataFrame:
+    """The rows of ``sheet_rows`` that have an ``error``. No cell is kept or leaves Python."""
+    return _decode(files, content, None, None).where(F.col("error").isNotNull()).drop("headings", "rows")
+
+
 def cell_text(index: Column | int) -> Column:
     """The cell of a ``sheet_rows`` row as text. A whole number gives its digits, as product codes need."""
     number = F.get("numbers", index)

@@ -35,17 +35,33 @@ def test_every_way_of_storing_a_value(spark):
 
 def test_a_damaged_file_gives_one_error_and_none_of_its_rows(spark):
     # All of these contents are made up and deliberately corrupted.
-    sound = workbook({"Data": [["a"], *[[number] for number in range(200)]]})
-    flipped = sound[:200] + bytes(byte ^ 0xFF for byte in sound[200:220]) + sound[220:]
-    broken_sheets = ["<row>", '<row r="1"><c t="s"><v>5</v></c></row>', '<row r="9999999"><c><v>1</v></c></row>']
-    partly_broken = [workbook({"Sound": [["a"]], "Broken": markup}) for markup in broken_sheets]
-    damaged = [None, b"", b"<html>", sound[:-30], flipped, *partly_broken]
+    damaged = [None, b"", b"<html>", workbook({"Data": [["a"]]})[:-30]]
 
     outcome = decoded(spark, *damaged).selectExpr("file", "error IS NOT NULL", "sheet_name")
 
     assert_same_rows(outcome, [(file, True, None) for file in range(len(damaged))])
 
 
+def test_a_damaged_sheet_gives_one_error_and_spares_the_other_sheets(spark):
+    # All of these sheets are made up and deliberately corrupted.
+    whole = workbook({"Broken": [["a"], *[[number] for number in range(3000)]], "Sound": [["a"]]})
+    flipped = whole[:200] + bytes(byte ^ 0xFF for byte in whole[200:220]) + whole[220:]
+    broken_sheets = ["<row>", '<row r="1"><c t="s"><v>5</v></c></row>', '<row r="9999999"><c><v>1</v></c></row>']
+    late_damage = "<row><c><v>1</v></c></row>" * 3000 + "<row"
+    damaged = [flipped, *(workbook({"Sound": [["a"]], "Broken": markup}) for markup in (*broken_sheets, late_damage))]
+
+    outcome = decoded(spark, *damaged).selectExpr("file", "error IS NOT NULL", "sheet_name")
+
+    each = [(False, None), (False, "Sound"), (True, "Broken")]
+    assert_same_rows(outcome, [(file, *row) for file in range(len(damaged)) for row in each])
+
+
+def test_omitted_rows_cost_nothing(spark):
+    rows = decoded(spark, workbook({"Data": '<row r="1048576"><c><v>1</v></c></row>'}))
+
+    assert_same_rows(rows.select("row_no"), [(None,), (1,), (1_048_576,)])
+
+
 def test_a_long_sheet_spans_several_batches(spark):
     rows = decoded(spark, workbook({"Data": [["a"], *[[number] for number in range(10_000)]]}))
 
