@@ -12,45 +12,49 @@ from tamis.plans.classes.monthly import POSITION
 from tamis.plans.reimbursement import HALVES
 from tamis.runtime import cached
 from tamis.sources.keyed_table import KeyedTable
-from tamis.sources.outputs import publish, read_versions, versions
 from tamis.streaming.runner import for_each_batch
 
-_WAITING = (
-    "office_id bigint, report_year int, atc_level string, row_pos bigint, half string, code_atc string, "
-    "n_values int, received_at timestamp"
-)
+_POSITION = "office_id bigint, report_year int, atc_level string, row_pos bigint"
+_COLUMNS = {
+    "waiting": "half string, code_atc string, n_values int, received_at timestamp",
+    "pairs": """
+        head_code string, tail_code string, same_code boolean, n_values int, paired_at timestamp, tail_first boolean
+    """,
+}
 
 
 def append_half_year_pairs(class_rows: DataFrame, folder: str) -> DataFrame:
     """Append head and tail rows to the stored ``pairs`` once both have arrived, and return all pairs so far.
 
-    A row stays in ``waiting`` only until its partner comes, reduced to the few values that a pair needs. A
-    stream-stream join without a watermark would keep every row for ever, in case it matched again.
+    A row stays in ``waiting`` only until its partner comes, reduced to the few values that a pair needs. A row that
+    is delivered again after it was paired changes nothing.
     """
     spark, n_values = class_rows.sparkSession, F.size(F.array_compact("cells.val")).alias("n_values")
     arrivals = class_rows.select(*POSITION, "half", "code_atc", n_values, "received_at")
-    waiting = _waiting(spark, folder)
+    waiting, pairs = _table(spark, folder, "waiting"), _table(spark, folder, "pairs")
 
     def apply(batch: DataFrame, number: int) -> None:
-        positions = batch.select(*POSITION)
-        with cached(_side_by_side(batch.unionByName(waiting.read(positions)))) as sides:
+        positions, is_alone, is_new = batch.select(*POSITION), any_null(HALVES), F.col("paired_at").isNull()
+        known = _side_by_side(batch.unionByName(waiting.read(positions)))
+        with cached(known.join(pairs.read(positions).select(*POSITION, "paired_at"), POSITION, "left")) as sides:
             # The pairs go first: until they are stored, a replayed batch must still find the rows that waited.
-            publish(_complete_pairs(sides), f"{folder}/pairs", number=number)
-            alone = sides.where(any_null(HALVES)).select(F.coalesce(*HALVES).alias("row")).select("row.*")
-            waiting.upsert(alone, number, removing=sides.dropna(subset=HALVES).select("head.*"))
+            pairs.upsert(_as_pairs(sides.where(is_new & ~is_alone)), number)
+            waits = is_new & is_alone
+            waiting.upsert(_either_side(sides.where(waits)), number, removing=_either_side(sides.where(~waits)))
 
     for_each_batch(arrivals, folder, apply)
-    schema = _complete_pairs(_side_by_side(waiting.read())).schema
-    return read_versions(spark, versions(spark, f"{folder}/pairs"), schema)
-
-
-def _waiting(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/waiting", StructType.fromDDL(_WAITING), POSITION)
+    return pairs.read()
 
 
 def waiting_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows for which ``append_half_year_pairs`` has not yet seen the other half."""
-    return _waiting(spark, folder).read()
+    return _table(spark, folder, "waiting").read()
+
+
+def _table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
+    """A delivery is one office's year, and so touches one bucket."""
+    schema = StructType.fromDDL(f"{_POSITION}, {_COLUMNS[name]}")
+    return KeyedTable(spark, f"{folder}/{name}", schema, POSITION, bucket_by=["office_id", "report_year"])
 
 
 def _side_by_side(rows: DataFrame) -> DataFrame:
@@ -58,8 +62,12 @@ def _side_by_side(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*POSITION).agg(*sides)
 
 
-def _complete_pairs(sides: DataFrame) -> DataFrame:
-    return sides.dropna(subset=HALVES).select(
+def _either_side(sides: DataFrame) -> DataFrame:
+    return sides.select(F.coalesce(*HALVES).alias("row")).select("row.*")
+
+
+def _as_pairs(sides: DataFrame) -> DataFrame:
+    return sides.select(
         *POSITION,
         F.col("head.code_atc").alias("head_code"),
         F.col("tail.code_atc").alias("tail_code"),

@@ -17,7 +17,7 @@ _TOTALS = (
     f"atc_level string, code_atc string, month_start date, n_figures bigint, montant {MONEY}, boites {MONEY}, "
     "last_reported_at timestamp"
 )
-# The month leads the key, so that a batch about recent months does not read the older ones.
+# The month leads the key and so names the bucket: a batch about recent months does not read the older ones.
 _CLASS_MONTH = ["month_start", "atc_level", "code_atc"]
 _SUMMED = ["montant", "boites"]
 

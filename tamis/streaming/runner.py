@@ -45,13 +45,14 @@ def replay(spark: SparkSession, table: str, by: Sequence[str], batches: int = 3)
     """A stored Parquet table as a stream of about ``batches`` batches, to backfill a job.
 
     A stream advances file by file. A table with too few files, or with columns in its folder names, is first
-    copied into batches by a hash of ``by``.
+    copied into batches by a hash of ``by`` and of each row's place in its file, so repeats arrive apart.
     """
     rows, folder = spark.read.parquet(table), table
     in_files = spark.read.parquet(table, recursiveFileLookup=True)
     if len(rows.inputFiles()) < batches or in_files.columns != rows.columns:
         folder = scratch_folder(spark, "feed")
-        rows.withColumn("batch", F.pmod(F.xxhash64(*by), F.lit(batches))).write.parquet(folder, partitionBy="batch")
+        batch = F.pmod(F.xxhash64(*by, "_metadata.row_index"), F.lit(batches))
+        rows.withColumn("batch", batch).write.parquet(folder, partitionBy="batch")
     n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return read_feed(spark, folder, rows.schema, max(n_files // batches, 1))
 
@@ -87,7 +88,7 @@ def store_aggregate(aggregate: DataFrame, folder: str, name: str, key: Sequence[
     table = KeyedTable(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema, key)
 
     def apply(changed: DataFrame, number: int) -> None:
-        if number > table.last_change():
+        if number > table.last_change:
             table.upsert(changed, number)
         else:
             # A replayed batch is already stored, but the stream's state only advances if it is computed again.

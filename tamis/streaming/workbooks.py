@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tamis.functions.numbers import MONEY
-from tamis.plans.classes.monthly import MONTHLY_KEY, POSITION, class_rows_of, monthly_table
+from tamis.plans.classes.monthly import MONTHLY_KEY, POSITION, class_rows_of, monthly_table_of_filled_rows
 from tamis.plans.reimbursement import LEVELS, YEARS, checked_levels
 from tamis.plans.workbooks.deliveries import FILE, RECENCY, SheetSelection, decode_sheets
 from tamis.runtime import cached
@@ -29,7 +29,7 @@ def update_monthly_table(
 
     A delivery that beats the stored one of its file is decoded once, and its rows take that one's place in
     ``class_rows``. A workbook may correct months of another year, so the figures of its whole office are then
-    rebuilt from those rows. Other offices are not touched.
+    computed again from those rows, and those that differ are written. Other offices are not touched.
     """
     spark, selection = workbooks.sparkSession, SheetSelection(checked_levels(levels), years)
     files = _current_workbooks(spark, folder)
@@ -42,9 +42,10 @@ def update_monthly_table(
             opened = sheets.where(F.col("sheet_kind").isNull())
             class_rows.replace(opened.select("office_id", "report_year", "half"), class_rows_of(sheets), number)
             offices = opened.select("office_id")
-            monthly.replace(offices, monthly_table(class_rows.read(offices)), number)
+            monthly.replace(offices, monthly_table_of_filled_rows(class_rows.read(offices)), number)
             # The files go last: until all else is stored, a replayed batch must find the same winners.
-            files.upsert(batch.drop("xlsx").join(opened.select("workbook_id", "error"), "workbook_id"), number)
+            errors = sheets.groupBy("workbook_id").agg(F.min("error").alias("error"))
+            files.upsert(batch.drop("xlsx").distinct().join(errors, "workbook_id"), number)
 
     for_each_batch(workbooks.where(selection.wants_file()).select(*FILE, *RECENCY, "xlsx"), folder, apply)
     return monthly.read()
@@ -55,5 +56,5 @@ def _current_workbooks(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def unreadable_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The files whose latest delivery ``update_monthly_table`` could not decode, with the ``error``."""
+    """The files whose latest delivery ``update_monthly_table`` could not decode in full, with the ``error``."""
     return _current_workbooks(spark, folder).read().dropna(subset="error")

@@ -117,3 +117,16 @@ def test_only_rows_without_a_partner_keep_waiting(spark, awkward_tables, tmp_pat
 
     n_waiting = classes.waiting_rows(spark, str(tmp_path)).count()
     assert n_waiting == spark.read.parquet(table).count() - 2 * pairs.count()
+
+
+def test_a_second_delivery_doubles_no_pair_and_leaves_nothing_more_waiting(spark, awkward_tables, tmp_path):
+    rows = pq.read_table(f"{awkward_tables}/class_rows.parquet")
+    (tmp_path / "feed").mkdir()
+    for name in ("first", "again"):
+        pq.write_table(rows, tmp_path / f"feed/{name}.parquet")
+
+    pairs = classes.append_half_year_pairs(read_feed(spark, f"{tmp_path}/feed", files_per_batch=1), f"{tmp_path}/job")
+
+    assert_same_rows(pairs, run_sql(awkward_tables, expected_sql.STREAM_HALF_YEAR_PAIRING))
+    assert all("/v0000000000-" in path for path in pairs.inputFiles())
+    assert classes.waiting_rows(spark, f"{tmp_path}/job").count() == len(rows) - 2 * pairs.count()
