@@ -6,19 +6,19 @@ is resolved once, before its records are exploded, so any mix of layouts loads i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.functions.accents import fold_accents
-from tamis.functions.numbers import BIGINT_TEXT, COMMA_DECIMAL, comma_to_numeric, or_zero
+from tamis.functions.names import column
+from tamis.functions.numbers import BIGINT_TEXT, COMMA_DECIMAL, comma_to_numeric, or_zero, ratio
 from tamis.functions.text import MISSING_TOKENS, ascii_lower, null_if_missing
-from tamis.operators.columns import with_computed_once
+from tamis.operators.reshape import cell, column_groups
 from tamis.plans.vehicles.cleaning import NUMBER_COLUMNS, TEXT_COLUMNS, normalized
-from tamis.runtime import balanced, spread
+from tamis.sources.csv_files import records_of, with_header
 from tamis.sources.csv_pieces import read_csv_pieces
-from tamis.sources.delimited import csv_fields, csv_header, csv_records
 
 SEPARATOR = ";"
 RECORD = ["file_id", "record_no"]
@@ -41,18 +41,25 @@ def _clean_name(raw_name: Column) -> Column:
     return fold_accents(normalized(raw_name))
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    """The files that have a header, with that record in ``header``."""
-    headed = with_computed_once(spread(files), "header", csv_header("csv_text", SEPARATOR))
-    return headed.where(F.col("header") != "")
+def _type_number(value: Column) -> Column:
+    """The place in ``_TYPES`` of the narrowest type that fits a value."""
+    return F.when(value.rlike(BIGINT_TEXT), 1).when(value.rlike(COMMA_DECIMAL), 2).when(value.isNotNull(), 3)
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """The records under each header, as ``record_no`` from 1, ``record`` and ``fields``."""
-    numbered = F.posexplode(csv_records("csv_text", SEPARATOR)).alias("record_no", "record")
-    records = files.select(*files.drop("csv_text").columns, numbered).where(F.col("record_no") > 0)
-    # Files differ greatly in size. Finding the records is cheap, and the work on their fields is then shared evenly.
-    return with_computed_once(balanced(records), "fields", csv_fields("record", SEPARATOR))
+def _named_records(files: DataFrame, **per_file: Column) -> DataFrame:
+    """Every record with its ``rejection``, and with what ``per_file`` derives from the file's column ``names``."""
+    layouts = _with_names(files).withColumns({"width": F.size("names"), **per_file}).drop("names", "header")
+    reason = F.format_string("%d fields under a header of %d", F.size("fields"), "width").alias("reason")
+    rejection = F.when(F.size("fields") > F.col("width"), F.struct("file_name", reason, "record"))
+    return records_of(layouts, SEPARATOR).withColumn("rejection", rejection)
+
+
+def _with_names(files: DataFrame) -> DataFrame:
+    def name(heading: Column) -> Column:
+        plain = ascii_lower(_clean_name(heading))
+        return F.when(F.length(plain) == F.octet_length(plain), plain).otherwise(F.lower(plain))
+
+    return with_header(files, SEPARATOR).withColumn("names", F.transform("header", name))
 
 
 def parse_catalogue(files: DataFrame) -> DataFrame:
@@ -65,36 +72,67 @@ def parse_catalogue(files: DataFrame) -> DataFrame:
     def positions(names: Sequence[str]) -> Column:
         return F.transform(F.lit(names), lambda name: F.array_position("names", name).cast("int") - 1)
 
-    records_before = F.col("records_before") if "records_before" in files.columns else F.lit(0)
-    layouts = (
-        _with_header(files)
-        .withColumn("names", csv_fields(ascii_lower(_clean_name(F.col("header"))), SEPARATOR))
-        .select(
-            "file_id",
-            "file_name",
-            "csv_text",
-            records_before.cast("bigint").alias("records_before"),
-            F.size("names").alias("width"),
-            positions(TEXT_COLUMNS).alias("text_positions"),
-            positions(NUMBER_COLUMNS).alias("number_positions"),
-        )
-    )
+    records = _named_records(files, text_positions=positions(TEXT_COLUMNS), number_positions=positions(NUMBER_COLUMNS))
     # Converting arrays keeps the generated code small enough for the JVM to compile it.
     values = {
         "texts": F.transform("text_positions", lambda position: null_if_missing(F.get("fields", position))),
         "numbers": F.transform("number_positions", lambda position: comma_to_numeric(F.get("fields", position))),
     }
-    reason = F.format_string("%d fields under a header of %d", F.size("fields"), "width").alias("reason")
-    records = _records(layouts).withColumns(values)
-    return records.select(
-        "file_id",
-        (F.col("records_before") + F.col("record_no")).alias("record_no"),
+    return records.withColumns(values).select(
+        *RECORD,
         *(F.get("texts", index).alias(name) for index, name in enumerate(TEXT_COLUMNS)),
         *(F.get("numbers", index).alias(name) for index, name in enumerate(NUMBER_COLUMNS)),
-        F.when(F.size("fields") > F.col("width"), F.struct("file_name", reason, "record")).alias("rejection"),
+        "rejection",
+    )
+
+
+def parse_all_columns(files: DataFrame) -> DataFrame:
+    """``parse_catalogue`` for every column that a file has: a record's values as text ``cells``, without the nulls."""
+    names = F.col("names")
+    firsts = F.transform(names, lambda name, at: F.when((name != "") & (F.array_position(names, name) == at + 1), name))
+    cells = F.zip_with("headings", "fields", lambda heading, field: cell(heading, null_if_missing(field)))
+    filled = F.filter(cells, lambda each: each["heading"].isNotNull() & each["val"].isNotNull())
+    return _named_records(files, headings=firsts).select(*RECORD, filled.alias("cells"), "rejection")
+
+
+def profile_columns(files: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The type and the gaps of every column that any header names, over the accepted ``parse_all_columns``."""
+    declared = _with_names(files).select("file_id", F.explode(F.array_remove("names", "")).alias("column_name"))
+    observed = (
+        vehicles.select(F.inline("cells"))
+        .select(F.col("heading").alias("column_name"), _type_number(F.col("val")).alias("type_no"))
+        .groupBy("column_name")
+        .agg(
+            F.max("type_no").alias("type_no"),
+            F.count("*").alias("n_present"),
+            F.count_if(F.col("type_no") == _TYPES.index("string")).alias("n_not_numeric"),
+        )
+    )
+    n_rows, n_present = F.lit(vehicles.count()).cast("bigint"), or_zero("n_present")
+    in_files = declared.groupBy("column_name").agg(F.count_distinct("file_id").alias("n_files"))
+    return in_files.join(observed, "column_name", "left").select(
+        "column_name",
+        F.get(F.lit(_TYPES), or_zero("type_no")).alias("data_type"),
+        "n_files",
+        n_rows.alias("n_rows"),
+        n_present.alias("n_present"),
+        (n_rows - n_present).alias("n_null"),
+        ratio(100 * (n_rows - n_present), n_rows).alias("pct_null"),
+        or_zero("n_not_numeric").alias("n_not_numeric"),
     )
 
 
+def typed_tables(vehicles: DataFrame, types: Mapping[str, str]) -> dict[object, DataFrame]:
+    """The ``column_groups`` of the accepted ``parse_all_columns``, with each column in its type."""
+    conversions, tables = {"bigint": lambda text: text.cast("bigint"), "double": comma_to_numeric}, {}
+    kinds = iter(types.values())
+    for name, table in column_groups(vehicles, list(types), "columns").items():
+        kind_of = dict(zip(table.columns[len(RECORD) :], kinds))
+        converted = {each: conversions[kind](column(each)) for each, kind in kind_of.items() if kind in conversions}
+        tables[name] = table.withColumns(converted)
+    return tables
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The vehicles among the result of ``parse_catalogue``."""
     return parsed.where(F.col("rejection.reason").isNull()).drop("rejection")
@@ -107,16 +145,14 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """Each file's columns: their names as written and as plain identifiers, narrowest type and count of values."""
-    headed = _with_header(files).withColumn("header", csv_fields("header", SEPARATOR))
-    field = F.col("field")
-    narrowest = F.when(field.rlike(BIGINT_TEXT), 1).when(field.rlike(COMMA_DECIMAL), 2).otherwise(3)
+    headed, field = with_header(files, SEPARATOR), F.col("field")
     observed = (
-        _records(headed.select("file_id", "csv_text", F.size("header").alias("width")))
+        records_of(headed.select("file_id", "csv_text", F.size("header").alias("width")), SEPARATOR)
         .where(F.size("fields") <= F.col("width"))
         .select("file_id", F.posexplode_outer("fields").alias("col_pos", "field"))
         .where(~field.isin(*MISSING_TOKENS))
         .groupBy("file_id", "col_pos")
-        .agg(F.max(narrowest).alias("type_no"), F.count("*").alias("n_present"))
+        .agg(F.max(_type_number(field)).alias("type_no"), F.count("*").alias("n_present"))
     )
     declared = headed.select("file_id", F.posexplode_outer("header").alias("col_pos", "raw_name")).distinct()
     return declared.join(observed, ["file_id", "col_pos"], "left").select(

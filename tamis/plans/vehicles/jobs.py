@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tamis.operators.columns import drop_columns
 from tamis.operators.profiling import column_verdicts, missing_value_profile
-from tamis.plans.vehicles import cleaning, reports
+from tamis.plans.vehicles import catalogue, cleaning, reports
 from tamis.plans.vehicles.catalogue import RECORD, accepted, parse_catalogue, read_catalogue_files, rejected
 from tamis.runtime import materialize
-from tamis.sources.outputs import publish, publish_table, publish_tables
+from tamis.sources.outputs import publish, publish_parts, publish_table, publish_tables
 
 
 def ingest_catalogues(spark: SparkSession, catalogues: str | DataFrame, output: str) -> DataFrame:
@@ -22,6 +22,22 @@ def ingest_catalogues(spark: SparkSession, catalogues: str | DataFrame, output:
     return publish_tables(output, {"vehicles": accepted(parsed), "rejected_records": rejected(parsed)})["vehicles"]
 
 
+def profile_catalogues(spark: SparkSession, catalogues: str | DataFrame, output: str) -> DataFrame:
+    """Take a first look at a folder or table of catalogue files, with all the columns that any of them has.
+
+    Publishes ``column_profile``, which is returned, the whole ``catalogue`` in the types found, and
+    ``rejected_records``.
+    """
+    files = read_catalogue_files(spark, catalogues)
+    parsed = materialize(catalogue.parse_all_columns(files))
+    vehicles = accepted(parsed)
+    findings = {"column_profile": catalogue.profile_columns(files, vehicles), "rejected_records": rejected(parsed)}
+    profile = publish_tables(output, findings)["column_profile"]
+    types = dict(sorted(profile.select("column_name", "data_type").toLocalIterator()))
+    publish_parts(spark, catalogue.typed_tables(vehicles, types), f"{output}/catalogue")
+    return profile
+
+
 def run_study(spark: SparkSession, catalogues: str | DataFrame, output: str) -> DataFrame:
     """Run the whole study on a folder or table of catalogue files, and return its means by energy and brand.
 

@@ -31,6 +31,11 @@ def catalogue_schema_inference(spark: SparkSession, tables: str) -> DataFrame:
     return catalogue.infer_schemas(read_table(spark, tables, "vehicle_files"))
 
 
+def catalogue_files_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the catalogue files with all their columns, and report each column's type and share of missing values."""
+    return jobs.profile_catalogues(spark, read_table(spark, tables, "vehicle_files"), scratch_folder(spark))
+
+
 def catalogue_rejected_records(spark: SparkSession, tables: str) -> DataFrame:
     """The catalogue records that cannot be loaded, each with its file and the reason."""
     return catalogue.rejected(catalogue.parse_catalogue(read_table(spark, tables, "vehicle_files")))

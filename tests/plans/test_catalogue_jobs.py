@@ -14,7 +14,7 @@ from tamis.plans.vehicles import expected_sql, jobs, queries
 from tamis.plans.vehicles.catalogue import accepted, infer_schemas, parse_catalogue, read_catalogue_files, rejected
 from tamis.plans.vehicles.cleaning import NUMBER_COLUMNS, TEXT_COLUMNS
 from tamis.sources import csv_pieces
-from tamis.sources.outputs import read_published
+from tamis.sources.outputs import current, read_published
 from tests.support import assert_same_rows, run_sql, table_rows, tuples
 
 MISSING = {"", "NA", "N/A", "NaN", "nan", "NULL", "null"}
@@ -61,7 +61,9 @@ def test_large_files_are_cut_into_pieces_without_changing_a_record(
     # Besides the usual files, made-up ones whose quotes open and close at random.
     unruly = ["".join(draw.choices(["a", ";", '"', '""', "\n", "\r\n"], k=300)) for _ in range(20)]
     texts = [file["csv_text"] or "" for file in table_rows(awkward_tables, "vehicle_files")]
-    for number, text in enumerate([*texts, *(f"\n\nMarque;Energie\n{body}\n" for body in unruly)]):
+    start = "Marque;Prix véhicule\n" + "A;1\n" * 60
+    cut_off = [mark + start + end for mark in ("", "\ufeff") for end in ('B;"25000', 'B;"25000\n', "B;25\r", "B;25")]
+    for number, text in enumerate([*texts, *(f"\n\nMarque;Energie\n{body}" for body in unruly), *cut_off]):
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
     whole = read_catalogue_files(spark, str(tmp_path))
     monkeypatch.setattr(csv_pieces, "MAX_WHOLE_FILE_BYTES", 200)
@@ -138,3 +140,32 @@ def test_study_of_a_folder_publishes_its_reports_and_rejections(spark, tmp_path)
     (rejected,) = published("rejected_records").collect()
     assert rejected.file_name.endswith("/in/a.csv")
     assert (rejected.record_no, rejected.reason) == (2, "6 fields under a header of 5")
+
+
+def test_the_profile_of_all_columns_matches_brute_force(spark, tables):
+    n_files, values, n_rows = {}, {}, 0
+    for _, header, records in parsed_files(tables):
+        names, n_rows = [clean_name(name).lower() for name in header], n_rows + len(records)
+        for name in set(names) - {""}:
+            n_files[name] = n_files.get(name, 0) + 1
+            column = (record[names.index(name)] for record in records.values())
+            values.setdefault(name, []).extend(value for value in column if value not in MISSING)
+
+    def profile(name, present):
+        n_text, n_null = sum(not re.fullmatch(NUMBER, value) for value in present), n_rows - len(present)
+        is_whole = all(re.fullmatch("[+-]?[0-9]{1,18}", value) for value in present)
+        kind = "empty" if not present else "bigint" if is_whole else "string" if n_text else "double"
+        return name, kind, n_files[name], n_rows, len(present), n_null, 100 * n_null / n_rows, n_text
+
+    assert_same_rows(queries.catalogue_files_profile(spark, tables), [profile(*each) for each in values.items()])
+
+
+def test_the_whole_catalogue_is_stored_in_its_inferred_types(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Modèle;Poids;Poids;;CO2\nZoé;1500;9;x;0\nToo;many;fields;in;this;one\n")
+    (tmp_path / "b.csv").write_text("co2;Bonus-Malus\r\n98,5;NA\r\n")
+
+    jobs.profile_catalogues(spark, str(tmp_path), f"{tmp_path}/out")
+
+    stored = spark.read.parquet(current(spark, f"{tmp_path}/out/catalogue") + "/columns").drop("file_id", "record_no")
+    assert stored.dtypes == [("bonus_malus", "string"), ("co2", "double"), ("modele", "string"), ("poids", "bigint")]
+    assert_same_rows(stored, [(None, 0.0, "Zoé", 1500), (None, 98.5, None, None)])
