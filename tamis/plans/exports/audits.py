@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamis.functions.accents import spelling_key
-from tamis.functions.numbers import MONEY, money_sum, money_total
+from tamis.functions.numbers import MONEY, money_sum, money_total, or_zero
 from tamis.functions.text import regex_extract
 from tamis.operators.aggregates import distinct_values
 from tamis.operators.cleaning import repeated_rows
 from tamis.operators.columns import with_computed_once
 from tamis.operators.ordering import head_and_tail
-from tamis.plans.exports.files import DATA, FILE, LINE
+from tamis.plans.exports.files import DATA, EDITIONS, FILE, LINE
 from tamis.plans.reimbursement import CODE_LENGTHS, LEVELS, code_length
 from tamis.sources.sql import sql_query
 
@@ -39,16 +39,16 @@ def _is_malformed() -> Column:
     return F.length("code_atc") != code_length()
 
 
-def file_summary(lines: DataFrame, class_code: str = AUDITED_CLASS) -> DataFrame:
+def file_summary(lines: DataFrame, class_code: str = AUDITED_CLASS, by: Sequence[str] = FILE) -> DataFrame:
     """Per file: its size, duplicates, total, labels, costliest label, total of ``class_code`` and malformed codes.
 
     One scan is rolled up from distinct lines to labels to files, so each step shuffles less than the one before.
     """
     code, copies, label = F.col("code_atc"), F.col("copies"), F.col("libelle_atc")
     in_class = F.when(code_length() == len(class_code), code == class_code).otherwise(code.startswith(class_code))
-    distinct_lines = lines.groupBy(*FILE, *DATA).agg(F.count("*").alias("copies"))
+    distinct_lines = lines.groupBy(*by, *DATA).agg(F.count("*").alias("copies"))
     amount = F.col("montant") * copies
-    labels = distinct_lines.groupBy(*FILE, label).agg(
+    labels = distinct_lines.groupBy(*by, label).agg(
         F.sum(copies).alias("n_lines"),
         F.sum(copies - 1).alias("n_duplicates"),
         money_total(amount).alias("total"),
@@ -56,7 +56,7 @@ def file_summary(lines: DataFrame, class_code: str = AUDITED_CLASS) -> DataFrame
         F.sum(F.when(_is_short(), copies).otherwise(0)).alias("n_short_codes"),
         F.sum(F.when(_is_malformed(), copies).otherwise(0)).alias("n_bad_codes"),
     )
-    return labels.groupBy(*FILE).agg(
+    return labels.groupBy(*by).agg(
         F.sum("n_lines").alias("n_lines"),
         F.sum("n_duplicates").alias("n_duplicates"),
         money_total("total").alias("total_montant"),
@@ -68,6 +68,24 @@ def file_summary(lines: DataFrame, class_code: str = AUDITED_CLASS) -> DataFrame
     )
 
 
+def level_summary(lines: DataFrame, class_code: str = AUDITED_CLASS, family: str = AUDITED_FAMILY) -> DataFrame:
+    """``file_summary`` per edition and level, with the lines of ``family`` and two comparisons.
+
+    The gap is how far the class's total lies from that at the top level, and ``line_change`` is how many lines the
+    second edition gained.
+    """
+    by, (first, second) = ["edition", "atc_level"], EDITIONS
+    in_family = lines.groupBy(*by).agg(F.count_if(F.col("code_atc").startswith(family)).alias(f"n_{family.lower()}"))
+    total, n_lines, edition = F.col(f"{class_code.lower()}_montant"), F.col("n_lines"), F.col("edition")
+    at_top = F.max(F.when(F.col("atc_level") == LEVELS[0], total)).over(Window.partitionBy("edition"))
+    in_first = F.max(F.when(edition == first, n_lines)).over(Window.partitionBy("atc_level"))
+    comparisons = {
+        f"{class_code.lower()}_gap": (total - at_top).cast(MONEY),
+        "line_change": F.when(edition == second, n_lines - or_zero(in_first)),
+    }
+    return file_summary(lines, class_code, by).join(in_family, by).withColumns(comparisons)
+
+
 def class_totals(
     lines: DataFrame, patterns: Sequence[str] = (AUDITED_CLASS, f"{AUDITED_CLASS}%", f"{AUDITED_FAMILY}%")
 ) -> DataFrame:
@@ -107,9 +125,9 @@ def short_code_lines(lines: DataFrame) -> DataFrame:
     return lines.where(_is_short()).select(*LINE)
 
 
-def malformed_code_lines(lines: DataFrame) -> DataFrame:
+def malformed_code_lines(lines: DataFrame, shown: Sequence[str] = LINE) -> DataFrame:
     """The lines whose code is too short or too long for their level."""
-    return lines.where(_is_malformed()).select(*LINE)
+    return lines.where(_is_malformed()).select(*shown)
 
 
 def invalid_code_counts(lines: DataFrame) -> DataFrame:

@@ -38,6 +38,19 @@ SELECT line_id, {_FILE}, {unless_missing("code_atc")} AS code_atc, {unless_missi
 FROM export_lines
 """
 
+LEVEL_EXPORT_FILES_AUDIT = f"""
+WITH pooled AS (SELECT * REPLACE (0 AS office_id) FROM ({EXPORT_CSV_ROUND_TRIP})),
+audit AS ({REIMBURSEMENT_EXPORT_AUDIT.replace("export_lines", "pooled")})
+SELECT a.* EXCLUDE (office_id),
+       (SELECT count(*) FROM pooled WHERE edition = a.edition AND atc_level = a.atc_level AND code_atc LIKE 'S01E%')
+           AS n_s01e,
+       (a.l01_montant - (SELECT l01_montant FROM audit WHERE edition = a.edition AND atc_level = 'atc2'))
+           ::DECIMAL(20, 2) AS l01_gap,
+       if(a.edition = 'bis', a.n_lines, NULL)
+           - coalesce((SELECT n_lines FROM audit WHERE edition = 'first' AND atc_level = a.atc_level), 0) AS line_change
+FROM audit a
+"""
+
 EXPORT_SQL_CLASS_TOTALS = " UNION ALL ".join(
     f"""
     SELECT {_FILE}, '{pattern}' AS like_pattern, count(*) FILTER (code_atc LIKE '{pattern}') AS n_lines,

@@ -8,12 +8,20 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tamis.sources.delimited import csv_column_names, read_csv, write_csv
-from tamis.sources.outputs import current, publish
+from tamis.functions.conditions import any_null
+from tamis.functions.text import null_if_missing
+from tamis.operators.ordering import with_row_position
+from tamis.operators.reshape import cells_to_columns
+from tamis.plans.reimbursement import LEVELS, MEASURES
+from tamis.runtime import materialize
+from tamis.sources.csv_files import folder_columns, records_of, with_exact_width, with_header
+from tamis.sources.csv_pieces import read_csv_pieces
+from tamis.sources.delimited import write_csv
+from tamis.sources.outputs import Writer, current, publish, publish_parts
 
 EDITIONS = ("first", "bis")
 FILE = ["office_id", "edition", "atc_level"]
@@ -38,17 +46,60 @@ def write_exports(lines: DataFrame, output: str) -> str:
     return publish(lines.select(*LINE), output, partial(write_csv, by=["atc_level"]))
 
 
+def level_headings(level: str) -> dict[str, str]:
+    """What the data columns are headed in a *level file*, the layout in which analysts exchange one level's lines."""
+    names = [f"Code_{level.upper()}", f"Libelle_{level.upper()}", "Taux_de_remboursement", "date", *MEASURES.values()]
+    return dict(zip(DATA, names))
+
+
+def write_level_files(lines: DataFrame, output: str, write: Writer = write_csv) -> None:
+    """Publish the lines of all offices as a folder of level files for each level, replacing an earlier run."""
+    levels = {
+        level: lines.where(F.col("atc_level") == level).select(*DATA).withColumnsRenamed(level_headings(level))
+        for level in LEVELS
+    }
+    publish_parts(lines.sparkSession, levels, output, write)
+
+
+def read_export_files(spark: SparkSession, source: str, edition: str = "first") -> DataFrame:
+    """The typed lines of CSV exports in either layout, each with its ``path`` and ``record_no``.
+
+    Every file is read by its own header. Its level comes from a column, its folder or its headings, and its lines
+    are of ``edition`` unless they say otherwise. ``line_id`` and ``office_id`` are null if it lacks them. A missing
+    data column or a value of the wrong type fails the job.
+    """
+    folder, header = current(spark, source), F.col("header")
+
+    def position(name: str) -> Column:
+        headings = dict.fromkeys([name, *(level_headings(level).get(name, name) for level in LEVELS)])
+        return F.coalesce(*(F.nullif(F.array_position(header, each), F.lit(0)) for each in headings)).cast("int") - 1
+
+    by_folder = F.map_from_entries(folder_columns(spark, folder))["atc_level"]
+    by_heading = [F.when(F.array_contains(header, level_headings(level)["code_atc"]), level) for level in LEVELS]
+    problem = F.raise_error(F.format_string("%s lacks some of the columns of an export.", "path"))
+    layouts = with_header(read_csv_pieces(spark, folder, ","), ",").withColumns(
+        {
+            "positions": F.when(any_null(map(position, DATA)), problem).otherwise(F.array(*map(position, LINE))),
+            "level": F.coalesce(by_folder, *by_heading),
+            "width": F.size(header),
+        }
+    )
+    values = F.transform("positions", lambda at: null_if_missing(F.get("fields", at)))
+    records = with_exact_width(records_of(layouts.drop("header"), ",")).withColumn("values", values)
+    texts = cells_to_columns(records.select("path", "record_no", "level", "values"), "values", LINE)
+    typed = {field.name: F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(LINE_SCHEMA)}
+    defaults = {"edition": F.coalesce("edition", F.lit(edition)), "atc_level": F.coalesce("atc_level", "level")}
+    return texts.withColumns(typed | defaults).drop("level")
+
+
 def read_exports(spark: SparkSession, source: str | DataFrame, edition: str = "first") -> DataFrame:
-    """Typed lines from CSV files in a folder per level; a table of lines passes through.
+    """``read_export_files`` as export lines; a table of lines passes through.
 
-    Files that come straight from the monthly job have neither line ids nor an edition. Their lines are numbered in
-    reading order and count as ``edition``.
+    Files that come straight from the monthly job have no line ids. All lines are then numbered in file order.
     """
     if isinstance(source, DataFrame):
         return source
-    folder, declared = current(spark, source), StructType.fromDDL(LINE_SCHEMA)
-    defaults = {"line_id": F.monotonically_increasing_id(), "edition": F.lit(edition)}
-    present = csv_column_names(spark, folder)
-    absent = {name: default for name, default in defaults.items() if name not in present}
-    schema = StructType([field for field in declared if field.name not in absent])
-    return read_csv(spark, folder, schema, enforceSchema=False).withColumns(absent).select(*LINE)
+    lines = materialize(read_export_files(spark, source, edition))
+    if not lines.where(F.col("line_id").isNull()).isEmpty():
+        lines = with_row_position(lines.drop("line_id"), ["path", "record_no"], name="line_id")
+    return lines.select(*LINE)

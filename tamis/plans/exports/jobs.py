@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tamis.functions.conditions import any_null
+from tamis.operators.reshape import union_aligned
 from tamis.plans.exports import audits, editions
-from tamis.plans.exports.files import EDITIONS, FIGURE, of_edition, read_exports
-from tamis.runtime import run_together
+from tamis.plans.exports.files import DATA, EDITIONS, FIGURE, of_edition, read_export_files, read_exports
+from tamis.runtime import materialize, run_together
 from tamis.sources.outputs import publish, publish_tables
 
 
@@ -26,6 +29,21 @@ def audit_exports(
     return publish_tables(output, findings)["file_summary"]
 
 
+def audit_level_files(
+    spark: SparkSession, files: Mapping[str, str], output: str, class_code: str = audits.AUDITED_CLASS
+) -> DataFrame:
+    """Audit the CSV ``files`` of each edition level by level, and compare the levels and the editions.
+
+    Publishes ``level_summary``, which is returned, and ``malformed_code_lines`` with the place of each.
+    """
+    lines = materialize(union_aligned(read_export_files(spark, folder, edition) for edition, folder in files.items()))
+    findings = {
+        "level_summary": audits.level_summary(lines, class_code),
+        "malformed_code_lines": audits.malformed_code_lines(lines, ["path", "record_no", "atc_level", *DATA]),
+    }
+    return publish_tables(output, findings)["level_summary"]
+
+
 def merge_editions(lines: DataFrame, output: str) -> DataFrame:
     """Load the first edition into the table ``figures``, merge the second into it, and return the table.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tamis.plans.exports import audits, editions, files, jobs, reports, series
 from tamis.plans.reimbursement import YEARS
 from tamis.runtime import scratch_folder
+from tamis.sources.delimited import write_csv, write_csv_crlf
 from tamis.sources.tables import read_table
 
 
@@ -24,6 +25,15 @@ def export_csv_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     return files.read_exports(spark, files.write_exports(_lines(spark, tables), scratch_folder(spark)))
 
 
+def level_export_files_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Export each edition as level files, the second with CRLF, and audit and compare what is read back."""
+    lines, output = _lines(spark, tables), scratch_folder(spark)
+    folders = {edition: f"{output}/{edition}" for edition in files.EDITIONS}
+    for (edition, folder), write in zip(folders.items(), (write_csv, write_csv_crlf)):
+        files.write_level_files(files.of_edition(lines, edition), folder, write)
+    return jobs.audit_level_files(spark, folders, output)
+
+
 def export_sql_class_totals(spark: SparkSession, tables: str) -> DataFrame:
     """The auditors' SQL: each file's total amount for a class code and for code prefixes."""
     return audits.class_totals(_lines(spark, tables))
