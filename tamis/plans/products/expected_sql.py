@@ -5,8 +5,8 @@ from tamis.plans.reimbursement import MEASURES
 from tamis.plans.sql_fragments import measure_of, money, month_of, numeric, trimmed, unless_missing
 
 
-def _row_amount(number: str) -> str:
-    is_amount = f"starts_with(c.heading, 'Montant remboursé') AND {month_of('c.heading')} IS NOT NULL"
+def _row_amount(number: str, measure: str = "Montant remboursé") -> str:
+    is_amount = f"starts_with(c.heading, '{measure}') AND {month_of('c.heading')} IS NOT NULL"
     return f"list_sum([{money('v')} FOR v IN [{number} FOR c IN cells IF {is_amount}]])"
 
 
@@ -172,3 +172,29 @@ SELECT report_year, code_atc2,
        montant::DOUBLE / nullif(sum(montant) OVER (PARTITION BY report_year, code_atc2), 0)::DOUBLE AS class_share
 FROM totals QUALIFY cost_rank <= 3
 """
+
+PRODUCT_COST_DRIVERS = rf"""
+WITH sold AS (
+    SELECT office_id, code_atc2, cip13, report_year, sum({_row_amount(numeric("c.val"))}) AS amount,
+           sum({_row_amount(numeric("c.val"), "Nombre de boites remboursées")}) AS boxes
+    FROM product_rows WHERE regexp_full_match(cip13, '\d{{13}}') AND code_atc2 IS NOT NULL
+    GROUP BY ALL HAVING amount > 0 AND boxes > 0
+),
+earlier AS (SELECT * REPLACE (report_year + 1 AS report_year) FROM sold),
+compared AS (
+    SELECT code_atc2, report_year, e.amount AS was, s.amount AS now,
+           s.boxes::DOUBLE * e.amount::DOUBLE / e.boxes::DOUBLE AS at_old_cost
+    FROM sold s FULL JOIN earlier e USING (office_id, code_atc2, cip13, report_year)
+    WHERE (office_id, report_year) IN (
+        SELECT (office_id, report_year) FROM sold INTERSECT SELECT (office_id, report_year) FROM earlier
+    )
+)
+SELECT code_atc2, report_year,
+       coalesce(sum(now) FILTER (was IS NULL), 0)::DECIMAL(20, 2) AS launched_montant,
+       coalesce(sum(was) FILTER (now IS NULL), 0)::DECIMAL(20, 2) AS withdrawn_montant,
+       count(at_old_cost) AS n_continued,
+       coalesce(sum(was) FILTER (now IS NOT NULL), 0)::DECIMAL(20, 2) AS old_montant,
+       coalesce(sum(now) FILTER (was IS NOT NULL), 0)::DECIMAL(20, 2) AS new_montant,
+       sum(at_old_cost) / old_montant::DOUBLE AS volume_index, new_montant::DOUBLE / sum(at_old_cost) AS cost_index
+FROM compared GROUP BY code_atc2, report_year
+"""

@@ -2,36 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.filesystem import list_names
-from tamis.functions.names import columns, quoted
+from tamis.functions.names import quoted
 from tamis.functions.numbers import to_numeric
-from tamis.functions.text import null_if_missing
+from tamis.functions.text import is_numeric_text
 from tamis.operators.reshape import union_aligned, wide_tables
-from tamis.plans.products import audits, yearly
-from tamis.plans.products.sheets import DESCRIPTIVE, OFFICE_YEAR, SHEET
-from tamis.plans.reimbursement import YEARS
+from tamis.plans.products import audits, exports, yearly
+from tamis.plans.products.sheets import DESCRIPTIVE, OFFICE_YEAR, SHEET, as_product_rows, decoded_rows
+from tamis.plans.reimbursement import HALVES, YEARS
 from tamis.plans.workbooks import deliveries
 from tamis.runtime import materialize, run_together
-from tamis.sources.delimited import read_csv_verbatim, write_csv
-from tamis.sources.outputs import current, publish, publish_csv, publish_parts, publish_tables
+from tamis.sources.delimited import write_csv
+from tamis.sources.outputs import publish, publish_csv, publish_parts, publish_table, publish_tables
 
 CLASS_KEY = ("Code ATC5",)
 PRODUCT_KEY = ("CIP13", "Taux de remboursement")
+
 _ROW = [*SHEET, "row_pos"]
-# The columns with which any of the product exports says where a row came from.
-_POSITION_TYPES = {
-    "office_id": "bigint",
-    "report_year": "int",
-    "half": "string",
-    **dict.fromkeys(["row_pos", "head_row", "tail_row", "head_pos", "tail_pos"], "bigint"),
-}
-_IDENTIFIERS = [*_POSITION_TYPES, *DESCRIPTIVE]
+_SUMMARISED = [*_ROW, "cip13", "cip13_number", "nom_court", "libelle_atc2"]
+
+
+def load_rows(spark: SparkSession, workbooks: str | DataFrame, output: str, years: Sequence[int] = YEARS) -> DataFrame:
+    """Load the product sheets in a folder or table of workbooks, and return their rows as they were decoded.
+
+    Publishes them as ``product_rows``, the table that the product audits and reports read, and ``skipped_sheets``
+    with the status of each. A half counts even if the other is missing.
+    """
+    sheets, status = _product_sheets(spark, workbooks, years)
+    halves = status.select(*OFFICE_YEAR, *(F.col(f"{half}_status").alias(half) for half in HALVES))
+    skipped = halves.unpivot(OFFICE_YEAR, list(HALVES), "half", "status").where(F.col("status") != "ok")
+    publish_tables(output, {"product_rows": as_product_rows(decoded_rows(sheets)), "skipped_sheets": skipped})
+    return decoded_rows(sheets)
 
 
 def export_yearly(
@@ -47,28 +53,54 @@ def export_yearly(
     for each. A rerun replaces both. The customary ``CLASS_KEY`` pairs every product with every other of its class
     and so inflates totals; ``PRODUCT_KEY`` does not.
     """
-    selection = deliveries.SheetSelection([deliveries.PRODUCT_SHEET], years)
-    files = deliveries.read_deliveries(spark, workbooks)
-    sheets = materialize(deliveries.latest_sheets(files, selection))
 
-    def export() -> DataFrame:
+    def export(sheets: DataFrame) -> DataFrame:
         pairs = materialize(yearly.join_sheets(sheets, key_headings), partition_by=["report_year"])
-        publish_parts(spark, wide_tables(yearly.as_cells(pairs), "report_year"), f"{output}/products", write_csv)
+        exports.write_export(pairs, yearly.pair_headings(sheets, key_headings), f"{output}/products")
         return pairs
 
-    def report() -> None:
-        status = deliveries.pair_status(files, sheets, selection)
-        publish(_skipped_years(status, sheets, key_headings), f"{output}/skipped_years")
+    return _run_on_years(spark, workbooks, output, years, key_headings, export)
 
-    return run_together(spark, [export, report])[0]
 
+def export_long(
+    spark: SparkSession,
+    workbooks: str | DataFrame,
+    output: str,
+    years: Sequence[int] = YEARS,
+    key_headings: Sequence[str] = CLASS_KEY,
+) -> DataFrame:
+    """``export_yearly`` with a row per pair and value. Publishes ``long``, which is returned, and ``skipped_years``."""
+
+    def export(sheets: DataFrame) -> DataFrame:
+        return publish_table(yearly.melt_pairs(yearly.join_sheets(sheets, key_headings)), f"{output}/long")
 
-def _skipped_years(status: DataFrame, sheets: DataFrame, key_headings: Sequence[str]) -> DataFrame:
+    return _run_on_years(spark, workbooks, output, years, key_headings, export)
+
+
+def _product_sheets(spark: SparkSession, source: str | DataFrame, years: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    """The latest product sheets, decoded once, and the status of each year's pair."""
+    selection = deliveries.SheetSelection([deliveries.PRODUCT_SHEET], years)
+    files = deliveries.read_deliveries(spark, source)
+    sheets = materialize(deliveries.latest_sheets(files, selection))
+    return sheets, deliveries.pair_status(files, sheets, selection)
+
+
+def _run_on_years(
+    spark: SparkSession,
+    workbooks: str | DataFrame,
+    output: str,
+    years: Sequence[int],
+    key_headings: Sequence[str],
+    export: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Run ``export`` on the product sheets, and meanwhile publish the years that cannot be joined."""
+    sheets, status = _product_sheets(spark, workbooks, years)
     unusable = status.where(~F.col("usable")).select(
         *OFFICE_YEAR, F.format_string("head: %s, tail: %s", "head_status", "tail_status").alias("reason")
     )
     keyless = sheets.where((F.col("row_no") == deliveries.HEADER_ROW) & ~yearly.has_headings(key_headings))
-    return unusable.union(keyless.select(*OFFICE_YEAR, F.format_string("%s: no_key_column", "half")))
+    skipped = unusable.union(keyless.select(*OFFICE_YEAR, F.format_string("%s: no_key_column", "half")))
+    return run_together(spark, [lambda: export(sheets), lambda: publish(skipped, f"{output}/skipped_years")])[0]
 
 
 def export_wide(product_rows: DataFrame, output: str) -> DataFrame:
@@ -86,56 +118,51 @@ def audit_sheets(product_rows: DataFrame, output: str) -> DataFrame:
     return publish_tables(output, findings)["sheet_summary"]
 
 
-def read_product_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A year's product CSV with its types: descriptions as text, every other heading as a number.
+def audit_export(spark: SparkSession, export: str, output: str) -> DataFrame:
+    """Audit the ``products`` files of ``export_yearly``.
 
-    The product code stays text, to keep its leading zeros, and is added as a number in ``cip13_number``.
+    Publishes ``column_audit``, which is returned, and the rows in ``non_numeric_codes`` and ``rows_with_gaps``.
     """
-    text = read_csv_verbatim(spark, path)
-    measures = [name for name in text.columns if name not in _IDENTIFIERS]
-    identifiers = {
-        **{name: F.col(name).cast(kind) for name, kind in _POSITION_TYPES.items() if name in text.columns},
-        **{name: null_if_missing(name) for name in DESCRIPTIVE if name in text.columns},
-        "cip13_number": to_numeric("cip13"),
+    pairs, own_columns = exports.read_pairs(spark, export)
+    pairs = materialize(pairs)
+    findings = {
+        "column_audit": exports.column_audit(pairs, own_columns),
+        "non_numeric_codes": pairs.where(~is_numeric_text("cip13")),
+        "rows_with_gaps": exports.pairs_with_gaps(pairs),
     }
-    # Converting an array compiles the conversion once, and not for each of hundreds of columns.
-    numbers = F.transform(F.array(*columns(measures)).cast("array<string>"), to_numeric)
-    return text.withColumns({**identifiers, "_numbers": numbers}).selectExpr(
-        *identifiers, *(f"_numbers[{index}] AS {quoted(name)}" for index, name in enumerate(measures))
-    )
+    return publish_tables(output, findings)["column_audit"]
 
 
-def convert_to_parquet(spark: SparkSession, exports: str, output: str) -> dict[str, DataFrame]:
-    """Publish each year's folder of product CSV files under ``exports`` as ``parquet``, and return the stored years."""
-    folder = current(spark, exports)
-    years = [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
-    if not years:
-        raise FileNotFoundError(f"No product exports in {exports}.")
-    readers = [partial(read_product_csv, spark, f"{folder}/{year}") for year in years]
-    typed = dict(zip(years, run_together(spark, readers)))
+def convert_to_parquet(spark: SparkSession, export: str, output: str) -> dict[str, DataFrame]:
+    """Publish each folder of product CSV files under ``export`` as ``parquet``, and return the stored tables."""
+    typed = exports.read_typed_tables(spark, export)
+    if not typed:
+        raise FileNotFoundError(f"No product exports in {export}.")
     stored = publish_parts(spark, typed, f"{output}/parquet")
-    return {year: spark.read.schema(typed[year].schema).parquet(stored[year]) for year in years}
+    return {name: spark.read.schema(table.schema).parquet(stored[name]) for name, table in typed.items()}
 
 
 def convert_through_csv(product_rows: DataFrame, output: str) -> DataFrame:
     """Publish each year's rows as wide ``csv``, convert those files to ``parquet``, and summarise what that holds."""
-    spark = product_rows.sparkSession
-    years = wide_tables(product_rows.select(*_ROW, *DESCRIPTIVE, "cells"), "report_year")
-    if not years:
-        return _row_summary(product_rows.select(*_ROW, *DESCRIPTIVE, to_numeric("cip13").alias("cip13_number")))
-    publish_parts(spark, years, f"{output}/csv", write_csv)
-    return union_aligned(map(_row_summary, convert_to_parquet(spark, f"{output}/csv", output).values()))
-
-
-def _row_summary(products: DataFrame) -> DataFrame:
-    measures = [name for name in products.columns if name not in (*_IDENTIFIERS, "cip13_number")]
-    values = F.array_compact(F.array(*columns(measures)).cast("array<double>"))
-    return products.withColumn("_values", values).select(
-        *_ROW,
-        "cip13",
-        "cip13_number",
-        "nom_court",
-        "libelle_atc2",
-        F.size("_values").alias("n_values"),
-        F.array_max("_values").alias("max_value"),
-    )
+    spark, rows = product_rows.sparkSession, product_rows.select(*_ROW, *DESCRIPTIVE, "cells")
+    tables = wide_tables(materialize(rows, partition_by=["report_year"]), "report_year")
+    if not tables:
+        return _row_summary([rows.drop("cells").withColumn("cip13_number", to_numeric("cip13"))])
+    publish_parts(spark, tables, f"{output}/csv", write_csv)
+    years = defaultdict(list)
+    for name, table in convert_to_parquet(spark, f"{output}/csv", output).items():
+        years[name.partition("~")[0]].append(table)
+    return union_aligned(map(_row_summary, years.values()))
+
+
+def _row_summary(column_groups: Sequence[DataFrame]) -> DataFrame:
+    def summary(table: DataFrame) -> DataFrame:
+        measures = ", ".join(quoted(name) for name in table.columns if name not in (*_SUMMARISED, *DESCRIPTIVE))
+        values = F.array_compact(F.expr(f"array({measures})").cast("array<double>"))
+        return table.withColumn("_values", values).select(
+            *_SUMMARISED, F.size("_values").alias("n_values"), F.array_max("_values").alias("max_value")
+        )
+
+    parts = union_aligned(map(summary, column_groups))
+    totals = [F.sum("n_values").cast("int").alias("n_values"), F.max("max_value").alias("max_value")]
+    return parts if len(column_groups) == 1 else parts.groupBy(*_SUMMARISED).agg(*totals)

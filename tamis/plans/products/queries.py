@@ -18,6 +18,23 @@ def product_workbooks_to_yearly(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.export_yearly(spark, read_table(spark, tables, "workbooks"), scratch_folder(spark))
 
 
+def product_workbooks_to_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the product sheets of the workbooks into the table of product rows that the audits and reports read."""
+    return jobs.load_rows(spark, read_table(spark, tables, "workbooks"), scratch_folder(spark))
+
+
+def product_workbooks_to_long(spark: SparkSession, tables: str) -> DataFrame:
+    """From the workbooks to one long table over all years, with a row per joined product row and value."""
+    return jobs.export_long(spark, read_table(spark, tables, "workbooks"), scratch_folder(spark))
+
+
+def product_workbooks_to_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Export the joined yearly tables, read them back, and count their gaps and non-numeric product codes."""
+    output = scratch_folder(spark)
+    jobs.export_yearly(spark, read_table(spark, tables, "workbooks"), output)
+    return jobs.audit_export(spark, f"{output}/products", output)
+
+
 def product_export_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Per product sheet: its shape without the footer, its non-numeric product codes and its missing values."""
     return jobs.audit_sheets(_product_rows(spark, tables), scratch_folder(spark))
@@ -73,6 +90,11 @@ def top_products_per_class(spark: SparkSession, tables: str) -> DataFrame:
     return reports.costliest_products(_product_rows(spark, tables))
 
 
+def product_cost_drivers(spark: SparkSession, tables: str) -> DataFrame:
+    """Each class's yearly change in amount, split into launches, withdrawals, more boxes and a higher cost per box."""
+    return reports.cost_drivers(spread(_product_rows(spark, tables)))
+
+
 def approx_distinct_products(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct products per therapeutic class and year, with totals over both."""
     return reports.distinct_product_estimates(_product_rows(spark, tables))

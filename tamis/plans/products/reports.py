@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamis.functions.numbers import money_sum, ratio
-from tamis.operators.joins import join_null_safe
+from tamis.functions.numbers import money_sum, money_total, ratio
+from tamis.operators.joins import join_lookup, join_null_safe
 from tamis.operators.ordering import top_k_per_group
-from tamis.plans.products.sheets import amount_cells, is_classified_product
+from tamis.plans.products.sheets import OFFICE_YEAR, amount_cells, is_classified_product
+from tamis.runtime import materialize
 
 _CLASS_YEAR = ["report_year", "code_atc2"]
 # 2^14 registers give a standard error of about 0.8%.
@@ -37,6 +38,48 @@ def costliest_products(product_rows: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def cost_drivers(product_rows: DataFrame) -> DataFrame:
+    """Why each class's amount changed from the year before: launches, withdrawals, boxes, or cost per box.
+
+    A product of an office is sold in a year if its amount and its boxes are both positive. Only offices that sold
+    something in both years are compared. Among the products sold in both, ``volume_index`` is the change at the
+    earlier cost per box and ``cost_index`` the rest, so the two multiply to the change in amount.
+    """
+    product, year = ["office_id", "code_atc2", "cip13"], F.col("report_year")
+    sold = materialize(
+        amount_cells(product_rows.where(is_classified_product()))
+        .groupBy(*product, year)
+        .agg(F.sum("amount").alias("amount"), F.sum("boxes").alias("boxes"))
+        .where((F.col("amount") > 0) & (F.col("boxes") > 0))
+    )
+    selling = sold.select(*OFFICE_YEAR).distinct()
+    comparable = selling.intersect(selling.withColumn("report_year", year + 1))
+
+    def side(age: int) -> Column:
+        return F.struct(*(F.max(F.when(F.col("age") == age, F.col(name))).alias(name) for name in ("amount", "boxes")))
+
+    # Each sale counts once as its own year's and once as the next year's past, which takes the place of a full join.
+    twice = sold.withColumn("age", F.explode(F.lit([0, 1]))).withColumn("report_year", year + F.col("age"))
+    compared = join_lookup(twice, comparable, OFFICE_YEAR, "left_semi").groupBy(*product, year)
+    old, new = F.col("old.amount"), F.col("new.amount")
+    is_continued = old.isNotNull() & new.isNotNull()
+    old_total, new_total = (money_total(F.when(is_continued, amount)) for amount in (old, new))
+    at_old_cost = F.sum(F.col("new.boxes") * ratio(old, F.col("old.boxes")))
+    return (
+        compared.agg(side(1).alias("old"), side(0).alias("new"))
+        .groupBy("code_atc2", year)
+        .agg(
+            money_total(F.when(old.isNull(), new)).alias("launched_montant"),
+            money_total(F.when(new.isNull(), old)).alias("withdrawn_montant"),
+            F.count_if(is_continued).alias("n_continued"),
+            old_total.alias("old_montant"),
+            new_total.alias("new_montant"),
+            ratio(at_old_cost, old_total).alias("volume_index"),
+            ratio(new_total, at_old_cost).alias("cost_index"),
+        )
+    )
+
+
 def distinct_product_estimates(product_rows: DataFrame) -> DataFrame:
     """Estimated distinct products per class and year. A null class or year stands for the total over them.
 

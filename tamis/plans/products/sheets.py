@@ -8,7 +8,10 @@ from pyspark.sql.types import StringType
 
 from tamis.functions.numbers import to_money, to_numeric
 from tamis.operators.ordering import drop_last_row
-from tamis.plans.reimbursement import is_amount_heading
+from tamis.operators.reshape import cell, cells_to_columns
+from tamis.plans.reimbursement import is_monthly_heading
+from tamis.plans.workbooks.deliveries import HEADER_ROW
+from tamis.sources.xlsx import cell_text
 
 OFFICE_YEAR = ["office_id", "report_year"]
 SHEET = [*OFFICE_YEAR, "half"]
@@ -31,6 +34,34 @@ EXPORTED = [name for name in DESCRIPTIVE if not name.endswith("_ephmra")]
 PRODUCT = ["cip13", "taux"]
 
 
+def decoded_rows(sheets: DataFrame) -> DataFrame:
+    """The filled rows of decoded product sheets. Under each of their ``headings`` is a number, a text or none."""
+    headed = F.transform("headings", lambda text, at: F.when((at >= len(DESCRIPTIVE)) & text.isNotNull(), at))
+    rows = sheets.where(F.col("row_no") > HEADER_ROW).withColumns(
+        {"description": F.array(*map(cell_text, range(len(DESCRIPTIVE)))), "places": F.array_compact(headed)}
+    )
+
+    def measured(name: str) -> Column:
+        return F.transform("places", lambda place: F.get(name, place))
+
+    return cells_to_columns(rows, "description", DESCRIPTIVE).select(
+        *SHEET,
+        (F.col("row_no") - HEADER_ROW - 1).alias("row_pos"),
+        *DESCRIPTIVE,
+        measured("headings").alias("headings"),
+        measured("numbers").alias("number_values"),
+        measured("texts").alias("text_values"),
+        "received_at",
+    )
+
+
+def as_product_rows(decoded: DataFrame) -> DataFrame:
+    """``decoded_rows`` as product rows, in which a number is text that reads back as the same number."""
+    values = F.zip_with("text_values", "number_values", lambda text, number: F.coalesce(text, number.cast("string")))
+    cells = F.zip_with("headings", values, cell).alias("cells")
+    return decoded.select(*SHEET, "row_pos", *DESCRIPTIVE, cells, "received_at")
+
+
 def without_footers(product_rows: DataFrame) -> DataFrame:
     """Drop each sheet's last row, which usually holds its totals."""
     return drop_last_row(product_rows, SHEET, ["row_pos"])
@@ -42,7 +73,7 @@ def is_classified_product() -> Column:
 
 
 def amount_cells(rows: DataFrame) -> DataFrame:
-    """A row per cell, with its rounded ``amount`` if it is a month's reimbursed amount and a number.
+    """A row per cell, with its rounded ``amount`` or ``boxes`` if it is a month's such figure and a number.
 
     ``starts_row`` marks one result per input row, even of a row without cells, so that a single aggregation can
     count rows and add amounts.
@@ -53,5 +84,6 @@ def amount_cells(rows: DataFrame) -> DataFrame:
     return cells.select(
         *rows.drop("cells").columns,
         (F.coalesce("cell_no", F.lit(0)) == 0).alias("starts_row"),
-        F.when(is_amount_heading(F.col("cell.heading")), to_money(number)).alias("amount"),
+        F.when(is_monthly_heading(F.col("cell.heading"), "montant"), to_money(number)).alias("amount"),
+        F.when(is_monthly_heading(F.col("cell.heading"), "boites"), to_money(number)).alias("boxes"),
     )

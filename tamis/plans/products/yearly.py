@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from tamis.functions.conditions import all_of, differs
 from tamis.functions.numbers import to_numeric
 from tamis.functions.text import underscored
+from tamis.operators.columns import move_column, select_positions
 from tamis.operators.joins import join_null_safe, join_on_key
 from tamis.operators.ordering import latest_per_key
 from tamis.operators.reshape import cell, has_no_repeats
 from tamis.plans.products.sheets import DESCRIPTIVE, EXPORTED, OFFICE_YEAR, PRODUCT, without_footers
-from tamis.plans.reimbursement import MEASURES, heading_measure, heading_month, paired_cells, split_halves
+from tamis.plans.reimbursement import HALVES, MEASURES, heading_measure, heading_month, paired_cells, split_halves
 from tamis.plans.workbooks.deliveries import HEADER_ROW
 from tamis.runtime import materialize
 from tamis.sources.xlsx import MAX_COLUMNS, cell_text
 
 PAIR = [*OFFICE_YEAR, "head_pos", "tail_pos"]
+SHEET_PAIR = [*OFFICE_YEAR, "head_row", "tail_row"]
 _MONTH_COLUMNS = [f"{measure}_{month:02d}" for measure in MEASURES for month in range(1, 13)]
 
 
@@ -119,9 +121,40 @@ def join_sheets(sheets: DataFrame, key_headings: Sequence[str]) -> DataFrame:
     )
 
 
+def pair_headings(sheets: DataFrame, key_headings: Sequence[str]) -> DataFrame:
+    """The ``headings`` that ``join_sheets`` gives every pair of an office's year, from the two header rows alone."""
+    headers = sheets.where((F.col("row_no") == HEADER_ROW) & has_headings(key_headings))
+    halves = [F.max(F.when(F.col("half") == half, _measure_names())) for half in HALVES]
+    return headers.groupBy(*OFFICE_YEAR).agg(F.concat(*halves).alias("headings")).dropna()
+
+
+def melt_pairs(pairs: DataFrame) -> DataFrame:
+    """The result of ``join_sheets`` with a row per value, empty ones included, and the month after the description."""
+    n_identifiers = len(SHEET_PAIR) + len(EXPORTED)
+    identifiers, values = select_positions(pairs, stop=n_identifiers), select_positions(pairs, start=n_identifiers)
+    cells = pairs.select(*identifiers.columns, F.posexplode(F.zip_with(*values.columns, cell)).alias("cell_no", "cell"))
+    heading = F.col("cell.heading")
+    long = cells.withColumns(
+        {
+            "nom_colonne": heading,
+            "valeur": F.col("cell.val"),
+            "month_start": heading_month(heading),
+            "measure_name": heading_measure(heading),
+        }
+    )
+    return move_column(move_column(long.drop("cell"), "cell_no", len(SHEET_PAIR)), "month_start", n_identifiers + 1)
+
+
+def _measures() -> Column:
+    return F.slice("headings", len(DESCRIPTIVE) + 1, MAX_COLUMNS)
+
+
+def _measure_names() -> Column:
+    return F.transform(_measures(), lambda heading: underscored(heading))
+
+
 def _keyed_rows(sheets: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     """The data rows of the sheets that have the key headings: their keys, description and measure columns."""
-    measures = F.slice("headings", len(DESCRIPTIVE) + 1, MAX_COLUMNS)
 
     def under(heading: str) -> Column:
         return cell_text(F.array_position("headings", heading).cast("int") - 1)
@@ -136,8 +169,8 @@ def _keyed_rows(sheets: DataFrame, keys: Mapping[str, str]) -> DataFrame:
         "row_no",
         *(under(heading).alias(name) for name, heading in keys.items()),
         *(cell_text(DESCRIPTIVE.index(name)).alias(name) for name in EXPORTED),
-        F.transform(measures, lambda heading: underscored(heading)).alias("headings"),
-        F.transform(measures, number).alias("vals"),
+        _measure_names().alias("headings"),
+        F.transform(_measures(), number).alias("vals"),
     )
 
 
@@ -153,13 +186,17 @@ def _with_last_partner(head: DataFrame, tail: DataFrame, on: Sequence[str]) -> D
     return head.join(last_pairs, [*OFFICE_YEAR, "row_no"], "left")
 
 
-def as_cells(pairs: DataFrame) -> DataFrame:
-    """The result of ``join_sheets`` with ``cells``. A heading that recurs in a pair gets ``~2``, ``~3``..."""
+def column_names() -> Column:
+    """A pair's ``headings`` as names of columns: one that recurs gets ``~2``, ``~3``..."""
 
     def numbered(heading: Column, index: Column) -> Column:
         copy = F.size(F.filter(F.slice("headings", 1, index + 1), lambda earlier: earlier == heading))
         is_first = F.array_position("headings", heading) == index + 1
         return F.when(is_first, heading).otherwise(F.concat(heading, F.lit("~"), copy))
 
-    names = F.when(has_no_repeats(F.col("headings")), F.col("headings")).otherwise(F.transform("headings", numbered))
-    return pairs.withColumn("cells", F.zip_with(names, "vals", cell)).drop("headings", "vals")
+    return F.when(has_no_repeats(F.col("headings")), F.col("headings")).otherwise(F.transform("headings", numbered))
+
+
+def as_cells(pairs: DataFrame) -> DataFrame:
+    """The result of ``join_sheets`` with its values as ``cells`` under their ``column_names``."""
+    return pairs.withColumn("cells", F.zip_with(column_names(), "vals", cell)).drop("headings", "vals")

@@ -60,9 +60,9 @@ def heading_month(heading: ColumnOrName, suffix: str = "") -> Column:
     return parse_year_month(heading, rf"(20[0-9]{{2}}-{MONTH_NUMBER}){suffix}\z")
 
 
-def is_amount_heading(heading: ColumnOrName) -> Column:
-    """Whether a heading, as delivered, is that of a month's reimbursed amount."""
-    return column(heading).startswith(MEASURES["montant"].replace("_", " ")) & heading_month(heading).isNotNull()
+def is_monthly_heading(heading: ColumnOrName, measure: str) -> Column:
+    """Whether a heading, as delivered, is that of a month's figure for one of the ``MEASURES``."""
+    return column(heading).startswith(MEASURES[measure].replace("_", " ")) & heading_month(heading).isNotNull()
 
 
 def with_underscored_headings(rows: DataFrame) -> DataFrame:

@@ -1,23 +1,25 @@
 """The jobs that start from XLSX files."""
 
 import csv
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tamis.operators import reshape
 from tamis.plans.classes.jobs import export_monthly
 from tamis.plans.classes.queries import reimbursement_workbooks_to_monthly
-from tamis.plans.products.jobs import PRODUCT_KEY, export_yearly
-from tamis.plans.products.queries import product_workbooks_to_yearly
+from tamis.plans.products import queries as products
+from tamis.plans.products.jobs import PRODUCT_KEY, convert_through_csv, export_yearly
 from tamis.plans.workbooks.queries import workbook_pair_status, workbook_redelivery_changes, workbook_sheet_cells
 from tamis.sources.outputs import current, read_published
 from tamis.sources.tables import read_table
 from tamis.streaming.queries import stream_workbooks_to_monthly
 from tests.awkward_tables import PRODUCT_HEADINGS
 from tests.plans import workbook_model
-from tests.support import assert_same_rows, table_rows, tuples
+from tests.support import assert_declared_shape, assert_same_rows, frame, table_rows, tuples
 from tests.workbook_builder import BANNER, workbook
 
 
@@ -29,14 +31,20 @@ from tests.workbook_builder import BANNER, workbook
         (workbook_redelivery_changes, workbook_model.redelivery_changes),
         (reimbursement_workbooks_to_monthly, workbook_model.monthly),
         (stream_workbooks_to_monthly, workbook_model.monthly),
-        (product_workbooks_to_yearly, workbook_model.product_pairs),
+        (products.product_workbooks_to_yearly, workbook_model.product_pairs),
+        (products.product_workbooks_to_rows, workbook_model.product_rows),
+        (products.product_workbooks_to_long, workbook_model.product_values),
+        (products.product_workbooks_to_audit, workbook_model.product_audit),
     ],
 )
 def test_query_matches_brute_force(spark, tables, query, model):
     expected = list(model(table_rows(tables, "workbooks")))
 
+    result = query(spark, tables).toArrow()
+
     assert expected
-    assert_same_rows(query(spark, tables), expected)
+    assert_same_rows(result, expected)
+    assert_declared_shape(query.__name__, result)
 
 
 def test_products_can_be_joined_on_code_and_rate(spark, tables, tmp_path):
@@ -121,3 +129,52 @@ def test_yearly_export_has_a_column_per_heading_and_reports_skipped_years(spark,
     ]
     skipped = read_published(spark, f"{tmp_path}/out/skipped_years")
     assert_same_rows(skipped, [(0, 2022, "tail: no_key_column"), (0, 2023, "head: no_file, tail: no_file")])
+
+
+def test_every_job_agrees_on_a_workbook_with_one_damaged_sheet(spark, tmp_path):
+    def delivery(number, office, half, damaged):
+        month = {"head": "01", "tail": "07"}[half]
+        measure = f"Montant remboursé 2021-{month}"
+        sheets = {
+            "atc2": [*BANNER, ["Code ATC2", "Libellé ATC2", "Taux de remboursement", measure], ["L01", "x", "65%", 1]],
+            "cip13": [*BANNER, [*PRODUCT_HEADINGS, measure], [*"abcdefghij", 1], ["Total"]],
+        }
+        # A sheet that is deliberately cut off, made up for the test.
+        content = {f"2021_{kind}_100_non_100": "<row" if kind == damaged else rows for kind, rows in sheets.items()}
+        return number, office, f"2021_{half}.xlsx", datetime(2022, 1, 1, tzinfo=UTC), workbook(content)
+
+    files = [(1, "head", "cip13"), (1, "tail", None), (2, "head", None), (2, "tail", "atc2")]
+    schema = "workbook_id bigint, office_id bigint, file_name string, received_at timestamp, xlsx binary"
+    deliveries, tables = [delivery(number, *file) for number, file in enumerate(files)], str(tmp_path)
+    frame(spark, schema, deliveries).coalesce(1).write.parquet(f"{tables}/workbooks.parquet")
+
+    status = workbook_pair_status(spark, tables).where("report_year = 2021 AND sheet_kind IN ('atc2', 'cip13')")
+
+    assert_same_rows(
+        status.select("office_id", "sheet_kind", "head_status", "tail_status"),
+        [(1, "atc2", "ok", "ok"), (1, "cip13", "unreadable", "ok")]
+        + [(2, "atc2", "ok", "unreadable"), (2, "cip13", "ok", "ok")],
+    )
+    for query in (reimbursement_workbooks_to_monthly, stream_workbooks_to_monthly):
+        assert tuples(query(spark, tables).select("office_id")) == [(1,), (1,)]
+    assert tuples(products.product_workbooks_to_yearly(spark, tables).select("office_id")) == [(2,)]
+
+
+def test_an_export_in_column_groups_audits_like_one_table(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(reshape, "COLUMNS_PER_TABLE", 8)
+
+    audit = products.product_workbooks_to_audit(spark, awkward_tables)
+
+    assert_same_rows(audit, workbook_model.product_audit(table_rows(awkward_tables, "workbooks")))
+
+
+@pytest.mark.parametrize("columns_per_table", [2, 100])
+def test_any_heading_survives_the_conversion(spark, sample_tables, tmp_path, monkeypatch, columns_per_table):
+    monkeypatch.setattr(reshape, "COLUMNS_PER_TABLE", columns_per_table)
+    headings = ["cip13_number", "head_row", "office_id", "numbers", "n_values"]
+    cells = F.array(*(reshape.cell(F.lit(name), F.lit(f"{number}.5")) for number, name in enumerate(headings)))
+    row = read_table(spark, sample_tables, "product_rows").limit(1).withColumns({"cip13": F.lit("007"), "cells": cells})
+
+    summary = convert_through_csv(row, str(tmp_path))
+
+    assert tuples(summary.select("cip13", "cip13_number", "n_values", "max_value")) == [("007", 7.0, 5, 4.5)]

@@ -138,3 +138,37 @@ def product_pairs(workbooks, key_columns=(5,)):
             ]
             texts = _texts(head, head_row, (0, 1, 2, 3, 4, 5, 6, 9))
             yield office, year, head_row, tail_row, *texts, *map(list, zip(*measures))
+
+
+def product_rows(workbooks):
+    for each in latest_deliveries(workbooks):
+        name = re.fullmatch(r"(202[1-4])_(head|tail)\.xlsx", each["file_name"])
+        sheet = (decode(each["xlsx"]) or {}).get(f"{name[1]}_cip13_100_non_100", {}) if name else {}
+        columns = sorted(column for at, column in sheet if at == 6 and column >= 10)
+        for row in {row for row, _ in sheet if row > 6}:
+            values = [sheet.get((row, column)) for column in columns]
+            by_kind = [[value if isinstance(value, kind) else None for value in values] for kind in (float, str)]
+            place, headings = (each["office_id"], int(name[1]), name[2], row - 7), [sheet[6, at] for at in columns]
+            yield *place, *_texts(sheet, row, range(10)), headings, *by_kind, each["received_at"]
+
+
+def product_values(workbooks):
+    for *pair, headings, values in product_pairs(workbooks):
+        for number, (heading, value) in enumerate(zip(headings, values)):
+            month = re.search(r"(20\d\d)-(0[1-9]|1[0-2])\Z", heading)
+            month_start = month and date(int(month[1]), int(month[2]), 1)
+            measure = next(filter(heading.startswith, MEASURES), None)
+            yield *pair[:4], number, *pair[4:], month_start, heading, value, measure
+
+
+def product_audit(workbooks):
+    described = "cip13 nom_court produit code_atc2 libelle_atc2 code_atc5 libelle_atc5 taux".split()
+    missing, years = {"", "NA", "N/A", "NaN", "nan", "NULL", "null"}, defaultdict(list)
+    for office, year, _, _, *texts, headings, values in product_pairs(workbooks):
+        row = {("descriptive", name): None if text in missing else text for name, text in zip(described, texts)}
+        years[office, year].append(row | {("measure", name): values[headings.index(name)] for name in headings})
+    for key, rows in years.items():
+        n_gaps = sum(None in row.values() for row in rows)
+        n_bad = sum(not (row["descriptive", "cip13"] or "").isnumeric() for row in rows)
+        for column in rows[0]:
+            yield *key, *column, sum(row[column] is None for row in rows), len(rows), len(rows[0]), n_gaps, n_bad
