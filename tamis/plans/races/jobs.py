@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tamis.plans.races import times
+from tamis.plans.races import layouts, times
 from tamis.plans.races.finishers import CUT_MINUTES, repaired, speed_group, without_bib
 from tamis.plans.races.pages import (
     HEADER_ROW,
@@ -38,6 +39,17 @@ def scrape_results(
     return publish_tables(output, outcome)["results"]
 
 
+def scrape_any_layout(pages: DataFrame, output: str) -> DataFrame:
+    """Turn fetched pages of unknown layout into finishers.
+
+    Publishes ``results``, which is returned, and ``pages_without_header`` with the number of table rows on each.
+    """
+    parsed = materialize(layouts.find_headers(pages))
+    headless = parsed.where(F.size("headers") == 0).select("page_id", "race_id", F.size("rows").alias("n_rows"))
+    outcome = {"results": layouts.results_of_any_layout(parsed), "pages_without_header": headless}
+    return publish_tables(output, outcome)["results"]
+
+
 def run_study(pages: DataFrame, output: str, cut: float = CUT_MINUTES) -> DataFrame:
     """Run the whole study on the latest fetch of each page, and return each race's summary by group.
 

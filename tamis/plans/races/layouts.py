@@ -4,13 +4,15 @@ Three decisions that are fixed for the usual layout are taken from each page ins
 
 * A row is a header if it names a time column and at least two other known ones. A page may have several, and
   each governs the rows up to the next.
-* A row under a header is a result if it has a time or a bib; banners and footers have neither.
-* Cells are table cells, empty ones included, so nothing shifts. If a row has left cells out altogether, its values
-  are matched to the columns by what they look like.
+* Cells are table cells, empty ones included, so nothing shifts. If a row has left cells out altogether or has a
+  surplus one, it gets the alignment with the header under which the whole row fits best.
+* A row under a header is a result if it has a time or a bib, and is more than a remark that happens to hold one.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,57 +21,119 @@ from tamis.functions.dates import duration_minutes
 from tamis.functions.numbers import to_integer
 from tamis.functions.text import ascii_lower, to_trimmed_text
 from tamis.operators.columns import with_computed_once
+from tamis.runtime import balanced
 from tamis.sources.html import with_table_rows
 
-_NUMBER = r"[0-9]+(?:\.[0-9]*|\p{L}{1,3})?"
-_TIME = r"[-0-9]+:[-0-9:.,]+|(?i:DN[FS]|DSQ|abandon)"
-_WORDS = rf"(?!(?:{_TIME})\z)[^0-9]+"
-# Per column: the headings that announce it, in lower case without accents and dots, and what its values look like.
+# What a value can look like. It has the first of these shapes that matches.
+_SHAPES = {
+    "empty": "",
+    "time": r"[-0-9]+:[-0-9:.,]+|(?i:DN[FS]|DSQ|abandon)",
+    "number": "[0-9]+",
+    "marked number": r"[0-9]+(?:\.[0-9]*|\p{L}{1,3})",
+    "speed": "[0-9.,]+ ?km/h",
+    "remark": "(?i:record|pb)",
+    "code": r"\p{Lu}[\p{Lu}0-9]{1,2}",
+    "surname": r"[^0-9\p{Ll}]+",
+    "full name": r"[^0-9\p{Ll}]{4,} [^0-9]+",
+    "word": r"[^0-9\s]+",
+    "words": "[^0-9]+",
+}
+_NUMBERS = ("number", "marked number")
+_TEXTS = ("code", "surname", "full name", "word", "words")
+
+
+class _Known(NamedTuple):
+    """A column: the headings that announce it, as ``_plain`` gives them, and its usual and possible shapes."""
+
+    headings: tuple[str, ...]
+    usual: tuple[str, ...]
+    possible: tuple[str, ...] = ()
+
+
 _COLUMNS = {
-    "position": (("pos", "position"), _NUMBER),
-    "classement": (("class", "classement", "clt", "place", "rang", "rank"), _NUMBER),
-    "nom": (("nom", "nom/prenom", "nom prenom", "coureur", "name", "runner"), _WORDS),
-    "prenom": (("prenom", "first name"), _WORDS),
-    "club": (("club",), _WORDS),
-    "temps": (("temps", "chrono", "time"), _TIME),
-    "categ": (("categ", "categorie", "cat", "category"), r"\p{Lu}[\p{Lu}0-9]{1,4}"),
-    "dossard": (("dossard", "doss", "dos", "bib"), _NUMBER),
+    "position": _Known(("pos", "position"), ("number",), _NUMBERS),
+    "classement": _Known(("class", "classement", "clt", "place", "rang", "rank"), ("number",), _NUMBERS),
+    "nom": _Known(("nom", "surname", "last name"), ("surname",), _TEXTS),
+    "prenom": _Known(("prenom", "first name"), ("word",), _TEXTS),
+    "nom_prenom": _Known(("nom prenom", "nom et prenom", "coureur", "name", "runner"), ("full name",), _TEXTS),
+    "club": _Known(("club", "equipe", "team"), ("word", "words"), _TEXTS),
+    "temps": _Known(("temps", "chrono", "time"), ("time",)),
+    "categ": _Known(("categ", "categorie", "cat", "category"), ("code",)),
+    "dossard": _Known(("dossard", "doss", "dos", "bib"), _NUMBERS),
+    "net time": _Known(("temps reel", "temps net", "net time"), (), ("time",)),
+    "town": _Known(("ville", "commune", "town"), (), _TEXTS),
+    "count": _Known(("age", "nombre", "tours", "laps"), (), ("number",)),
+    "speed": _Known(("vitesse", "speed"), ("speed",), _NUMBERS),
 }
 _MIN_KNOWN_HEADINGS = 3
+_MIN_CELLS = 3
+# What an alignment earns for a value in a column of which it is usual, possible or neither, and for a value left out.
+_USUAL, _POSSIBLE, _MISFIT, _SURPLUS = 3, 2, -4, -1
 
 
-def _lookup(pairs: dict[str, str]) -> Column:
-    return F.map_from_arrays(F.lit(list(pairs)), F.lit(list(pairs.values())))
+def _plain(heading: Column) -> Column:
+    return F.trim(F.regexp_replace(ascii_lower(fold_accents(heading)), "[^a-z]+", " "))
 
 
 def _column_names(cells: Column) -> Column:
-    """The known column that each cell would announce if its row were a header."""
-    names = _lookup({heading: name for name, (headings, _) in _COLUMNS.items() for heading in headings})
-    return F.transform(cells, lambda text: names[ascii_lower(fold_accents(F.replace(text, F.lit("."))))])
+    """The known column that each cell announces, by its whole text or else by its first word."""
+    pairs = {heading: name for name, known in _COLUMNS.items() for heading in known.headings}
+    names = F.map_from_arrays(F.lit(list(pairs)), F.lit(list(pairs.values())))
+    plain = F.transform(cells, _plain)
+    return F.transform(plain, lambda text: F.coalesce(names[text], names[F.substring_index(text, " ", 1)]))
 
 
 def _is_header(cells: Column) -> Column:
-    time_headings, _ = _COLUMNS["temps"]
-    has_time = F.exists(cells, lambda text: ascii_lower(text).isin(*time_headings))
-    return has_time & (F.size(F.array_compact(_column_names(cells))) >= _MIN_KNOWN_HEADINGS)
+    has_numbers, known = F.exists(cells, lambda text: text.rlike(r"\A[0-9]")), F.array_compact(_column_names(cells))
+    return ~has_numbers & F.array_contains(known, "temps") & (F.size(known) >= _MIN_KNOWN_HEADINGS)
+
+
+def _shape(value: Column) -> Column:
+    matches = [F.when(value.rlike(rf"\A(?:{pattern})\z"), shape) for shape, pattern in _SHAPES.items()]
+    return F.coalesce(*matches, F.lit("other"))
 
 
-def _realigned(cells: Column, names: Column) -> Column:
-    """A short row padded to its header: a column stays empty if the next value is not of its kind."""
-    patterns = _lookup({name: rf"\A(?:{pattern})\z" for name, (_, pattern) in _COLUMNS.items()})
+def _fit(name: Column, shape: Column) -> Column:
+    """What a value earns in a column. Anything is possible in an unknown column, and an empty cell anywhere."""
+    earned = {
+        f"{column}:{each}": points
+        for column, known in _COLUMNS.items()
+        for shapes, points in ((known.possible, _POSSIBLE), (known.usual, _USUAL))
+        for each in shapes
+    }
+    listed = F.map_from_arrays(F.lit(list(earned)), F.lit(list(earned.values())))[F.concat(name, F.lit(":"), shape)]
+    return F.coalesce(listed, F.when(name.isNull() | (shape == "empty"), 1), F.lit(_MISFIT))
 
-    def place(row: Column, name: Column) -> Column:
-        value = F.get(cells, F.size(row["cells"]) - row["skipped"])
-        is_misfit = F.coalesce((value != "") & ~F.regexp_like(value, patterns[name]), F.lit(False))
-        skip = is_misfit & (row["skipped"] < F.size(names) - F.size(cells))
-        return _placement(F.array_append(row["cells"], F.when(~skip, value)), row["skipped"] + skip.cast("int"))
 
-    padded = F.aggregate(names, _placement(F.array().cast("array<string>"), F.lit(0)), place)["cells"]
-    return F.when(F.size(cells) < F.size(names), padded).otherwise(cells)
+def _best_alignment(names: Column, shapes: Column) -> Column:
+    """For each column, the index of the cell that it gets, or -1.
 
+    This is sequence alignment: column by column, it keeps the best way to have used each number of cells. A column
+    stays empty, takes the next cell, or passes over a surplus cell. Among equals, earlier columns are filled first.
+    """
+    n_cells = F.size(shapes)
+
+    def way(points: Column, picks: Column) -> Column:
+        return F.struct(points.alias("points"), picks.alias("picks"))
+
+    def advance(ways: Column, name: Column) -> Column:
+        def best(same: Column, used: Column) -> Column:
+            def taking(earlier: Column, bonus: int) -> Column:
+                points = earlier["points"] + bonus + _fit(name, F.get(shapes, used - 1))
+                return F.when(earlier.isNotNull(), way(points, F.array_append(earlier["picks"], used - 1)))
+
+            left_empty = F.when(same.isNotNull(), way(same["points"], F.array_append(same["picks"], -1)))
+            return F.greatest(left_empty, taking(F.get(ways, used - 1), 0), taking(F.get(ways, used - 2), _SURPLUS))
+
+        return F.transform(ways, best)
 
-def _placement(cells: Column, skipped: Column) -> Column:
-    return F.struct(cells.alias("cells"), skipped.alias("skipped"))
+    def finish(ways: Column) -> Column:
+        totals = F.transform(ways, lambda each, used: way(each["points"] + _SURPLUS * (n_cells - used), each["picks"]))
+        return F.array_max(totals)["picks"]
+
+    nothing = way(F.lit(0), F.array().cast("array<int>"))
+    start = F.transform(F.sequence(F.lit(0), n_cells), lambda used: F.when(used == 0, nothing))
+    return F.aggregate(names, start, advance, finish)
 
 
 def _flattened(html: str) -> Column:
@@ -78,46 +142,60 @@ def _flattened(html: str) -> Column:
     return F.regexp_replace(cells_closed, r"(?i)<(?=tr[\s>])", "</tr><")
 
 
-def _rows_under_headers(pages: DataFrame) -> DataFrame:
-    """Each row that follows a header, with that header's position and column ``names``."""
+def find_headers(pages: DataFrame) -> DataFrame:
+    """Each page's ``rows`` of trimmed cells, and the positions of the ``headers`` among them."""
     flat = pages.select("page_id", "race_id", _flattened("html").alias("html"))
     parsed = with_table_rows(flat, "html", cell_tags=("td", "th"))
     trimmed = parsed.withColumn("rows", F.transform("rows", lambda cells: F.transform(cells, to_trimmed_text)))
     positions = F.array_compact(F.transform("rows", lambda cells, index: F.when(_is_header(cells), index)))
+    return trimmed.withColumn("headers", positions)
+
+
+def _rows_under_headers(parsed: DataFrame) -> DataFrame:
+    """Each row that follows a header, with that header's position and column ``names``. A long page is spread."""
     header = F.col("header_row")
     end = F.coalesce(F.get("headers", F.col("section") + 1), F.size("rows"))
-    return (
-        trimmed.withColumn("headers", positions)
-        .select("*", F.posexplode_outer("headers").alias("section", "header_row"))
+    return balanced(
+        parsed.select("*", F.posexplode("headers").alias("section", "header_row"))
         .withColumn("names", _column_names(F.get("rows", header)))
         .select("*", F.posexplode(F.slice("rows", header + 2, end - header - 1)).alias("offset", "cells"))
+        .drop("rows", "headers", "section")
     )
 
 
-def results_of_any_layout(pages: DataFrame) -> DataFrame:
-    """The finishers of every page, with the ``header_row`` found for them and whether the row was ``realigned``.
+def results_of_any_layout(parsed: DataFrame) -> DataFrame:
+    """The finishers in ``find_headers``, with the ``header_row`` above them and whether the row was ``realigned``.
 
-    Without a column of given names, ``Club`` is taken to hold them, as it does on the timing site.
+    Beside a column of surnames alone, ``Club`` is taken to hold the given names, as it does on the timing site.
     """
-    rows = with_computed_once(_rows_under_headers(pages), "aligned", _realigned(F.col("cells"), F.col("names")))
+    names, shapes, n_cells = F.col("names"), F.col("shapes"), F.size("cells")
+    is_in_place = (n_cells == F.size(names)) & (F.array_min(F.zip_with(names, shapes, _fit)) > _MISFIT)
+    has_remark = F.array_contains(shapes, "remark")
+    realigned = (n_cells != F.size(names)) | (has_remark & ~is_in_place)
+    shaped = _rows_under_headers(parsed).withColumn("shapes", F.transform("cells", _shape))
+    moved = F.transform(_best_alignment(names, shapes), lambda index: F.get("cells", index))
+    layout = F.struct(realigned.alias("realigned"), F.when(realigned, moved).otherwise(F.col("cells")).alias("cells"))
+    rows = with_computed_once(shaped, "layout", layout)
 
     def under(*choices: str) -> Column:
-        position = F.coalesce(*(F.nullif(F.array_position("names", name), F.lit(0)) for name in choices))
-        return F.nullif(F.get("aligned", position.cast("int") - 1), F.lit(""))
-
-    results = rows.select(
+        position = F.coalesce(*(F.nullif(F.array_position(names, name), F.lit(0)) for name in choices))
+        return F.nullif(F.get("layout.cells", position.cast("int") - 1), F.lit(""))
+
+    name_in_parts = F.when(F.array_contains(names, "nom"), F.concat_ws(" ", under("nom"), under("prenom", "club")))
+    has_time, has_bib = _shape(under("temps")) == "time", _shape(under("dossard")).isin(*_NUMBERS)
+    has_runner = _shape(under("nom_prenom", "nom")).isin("surname", "full name")
+    # Footers such as "Page | 1" or "Temps limite | 2:30:00" hold a number or a time too, but little else.
+    is_result = (has_time & (has_runner | (n_cells >= _MIN_CELLS))) | (has_bib & (has_runner | ~F.col("realigned")))
+    return rows.withColumn("realigned", F.col("layout.realigned")).where(is_result).select(
         "page_id",
         (F.col("header_row") + F.col("offset") + 1).cast("bigint").alias("row_pos"),
         "race_id",
         F.col("header_row").cast("bigint"),
         under("classement", "position").alias("classement"),
-        F.concat_ws(" ", under("nom"), under("prenom", "club")).alias("nom_prenom"),
+        F.coalesce(under("nom_prenom"), name_in_parts).alias("nom_prenom"),
         under("temps").alias("temps"),
         under("categ").alias("categ"),
         to_integer(under("dossard")).alias("dossard"),
         duration_minutes(under("temps")).alias("temps_min"),
-        (F.size("cells") < F.size("names")).alias("realigned"),
+        "realigned",
     )
-    has_time = F.col("temps").rlike(rf"\A(?:{_TIME})\z")
-    # A short footer such as "Page 1" could pass its number off as a bib, so only a whole row counts on a bib alone.
-    return results.where(has_time | (F.col("dossard").isNotNull() & ~F.col("realigned")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamis.plans.races import finishers, jobs, layouts, pages, times
+from tamis.plans.races import finishers, jobs, pages, times
 from tamis.runtime import scratch_folder
 from tamis.sources.tables import read_table
 
@@ -25,7 +25,13 @@ def race_pages_to_results(spark: SparkSession, tables: str) -> DataFrame:
 
 def race_pages_any_layout(spark: SparkSession, tables: str) -> DataFrame:
     """Finishers from pages of unknown layout: the header and the results are found, and shifted cells put back."""
-    return layouts.results_of_any_layout(read_table(spark, tables, "race_pages"))
+    return jobs.scrape_any_layout(read_table(spark, tables, "race_pages"), scratch_folder(spark))
+
+
+def race_layout_pages_to_results(spark: SparkSession, tables: str) -> DataFrame:
+    """Finishers of races that each publish in a layout of their own, from the latest fetch of every page."""
+    latest = pages.latest_fetches(read_table(spark, tables, "race_layout_pages"))
+    return jobs.scrape_any_layout(latest, scratch_folder(spark))
 
 
 def race_time_study(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,7 +9,7 @@ from xml.etree.ElementTree import Element, SubElement
 import numpy as np
 
 from tamis.plans.races import jobs, queries
-from tamis.plans.races.layouts import results_of_any_layout
+from tamis.runtime import scratch_folder
 from tamis.sources.outputs import read_published
 from tamis.sources.tables import read_table
 from tests.support import assert_same_rows, frame, table_rows, tuples
@@ -107,6 +107,48 @@ def test_scraping_takes_row_bounds_and_sets_bad_pages_and_rows_aside(spark, tmp_
     assert tuples(read_published(spark, f"{tmp_path}/pages_without_header")) == [(1, 1, "page1", ["Dossard"])]
 
 
+def results_of_any_layout(pages):
+    return jobs.scrape_any_layout(pages, scratch_folder(pages.sparkSession))
+
+
+def test_any_layout_knows_headings_in_any_spelling_and_reports_pages_without_them(spark, tmp_path):
+    pages = pages_of(
+        spark,
+        [["CLASS. GÉNÉRAL", "Nom/Prénom", "Club", "Temps."], ["1", "DUPONT Jean", "AC Lille", "0:40:00"]],
+        [["# Dossard", "Temps réel", "Temps officiel", "Nom de famille"], ["7", "0:40:50", "0:41:00", "MARTIN"]],
+        [["Temps couvert", "12 °C"], ["N°", "Qui", "Durée"], ["1", "PETIT", "0:42:00"]],
+    )
+
+    found = jobs.scrape_any_layout(pages, str(tmp_path)).select("classement", "nom_prenom", "dossard", "temps_min")
+
+    assert_same_rows(found, [("1", "DUPONT Jean", None, 40), (None, "MARTIN", 7, 41)])
+    assert tuples(read_published(spark, f"{tmp_path}/pages_without_header").select("n_rows")) == [(3,)]
+
+
+def test_any_layout_aligns_a_row_as_a_whole(spark):
+    rows = [
+        ["Class.", "Nom", "Club", "Categ.", "Temps", "Dossard"],
+        ["1", "A", "SEH", "0:40:00", "7"],
+        ["2", "MARTIN", "Zoé", "M1F", "0:41:00", "Record", "8"],
+        ["PETIT", "Luc", "SEH", "0:42:00", "Record", "9"],
+        ["4", "DURAND", "Eva", "SEF", "10"],
+        ["Temps limite", "2:30:00"],
+        ["Page", "1", "Suivante"],
+    ]
+
+    found = results_of_any_layout(pages_of(spark, rows))
+
+    assert_same_rows(
+        found.select("classement", "nom_prenom", "categ", "temps_min", "dossard"),
+        [
+            ("1", "A", "SEH", 40, 7),
+            ("2", "MARTIN Zoé", "M1F", 41, 8),
+            (None, "PETIT Luc", "SEH", 42, 9),
+            ("4", "DURAND Eva", "SEF", None, 10),
+        ],
+    )
+
+
 def test_any_layout_finds_each_header_and_skips_banners_and_footers(spark):
     men = [["Rang", "DOSSARD", "Nom", "Prénom", "Club", "Chrono"], ["1", "12", "A", "a", "Team", "0:40:00"]]
     women = [["Time", "Name", "Bib"], ["1:01:00", "B b", ""], ["", "C c", "14"], ["DNF", "D d", "15"]]
