@@ -12,23 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tamis.catalog import all_queries
 from tamis.operators.reshape import union_aligned
 from tamis.plans.classes import jobs as class_jobs
+from tamis.plans.classes.monthly import CLASS
 from tamis.plans.exports import jobs as export_jobs
 from tamis.plans.exports.audits import AUDITED_CLASS
+from tamis.plans.exports.files import EDITIONS
 from tamis.plans.products import jobs as product_jobs
 from tamis.plans.races import jobs as race_jobs
 from tamis.plans.races.finishers import CUT_MINUTES
 from tamis.plans.races.pages import HEADER_ROW, LAST_RESULT_ROW, read_pages
 from tamis.plans.reimbursement import LEVELS, YEARS
 from tamis.plans.vehicles import jobs as vehicle_jobs
-from tamis.plans.workbooks.deliveries import SHEET_TEMPLATE
+from tamis.plans.workbooks.deliveries import BANNER_ROWS, SHEET_TEMPLATE
 from tamis.session import build_session
-from tamis.sources.delimited import read_csv_inferred
+from tamis.sources.csv_files import read_csv_inferred
 from tamis.sources.outputs import current, publish_table, read_published
 from tamis.sources.sql import sql_query
 from tamis.streaming import classes, exports, races, vehicles, workbooks
 from tamis.streaming.runner import read_feed
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 _STREAMS = {
     "monthly-table": workbooks.update_monthly_table,
@@ -45,11 +47,36 @@ def monthly_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return class_jobs.export_monthly(spark, args.input, args.output, args.years, args.levels, args.sheet_template)
 
 
+def sheet_pair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Lay one sheet of two workbooks side by side, whatever their names and columns, and melt it by month."""
+    return class_jobs.melt_sheet_pair(spark, args.head, args.tail, args.sheet, args.output, args.ids, args.skip_rows)
+
+
 def product_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export one wide product table per year from a folder of half-year workbooks."""
     return product_jobs.export_yearly(spark, args.input, args.output, args.years, args.key)
 
 
+def product_long(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Export one long product table for all years from a folder of half-year workbooks."""
+    return product_jobs.export_long(spark, args.input, args.output, args.years, args.key)
+
+
+def product_rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the product sheets in a folder of half-year workbooks into a table of product rows."""
+    return product_jobs.load_rows(spark, args.input, args.output, args.years)
+
+
+def product_rows_audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Audit a Parquet table of product rows sheet by sheet."""
+    return product_jobs.audit_sheets(read_published(spark, args.input), args.output)
+
+
+def product_audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Audit yearly product CSV exports."""
+    return product_jobs.audit_export(spark, args.input, args.output)
+
+
 def product_parquet(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Convert yearly product CSV exports to Parquet."""
     years = product_jobs.convert_to_parquet(spark, args.input, args.output)
@@ -61,6 +88,12 @@ def export_audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return export_jobs.audit_exports(spark, args.input, args.output, args.class_code)
 
 
+def level_audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Audit and compare CSV exports with one level per file, and a second edition of them if there is one."""
+    files = {edition: folder for edition, folder in zip(EDITIONS, (args.input, args.second_edition)) if folder}
+    return export_jobs.audit_level_files(spark, files, args.output, args.class_code)
+
+
 def export_merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a Parquet table of export lines into one current monthly table."""
     return export_jobs.merge_editions(read_published(spark, args.input), args.output)
@@ -71,6 +104,11 @@ def vehicle_ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return vehicle_jobs.ingest_catalogues(spark, args.input, args.output)
 
 
+def vehicle_profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load a folder of catalogue CSV files with all their columns, and profile them."""
+    return vehicle_jobs.profile_catalogues(spark, args.input, args.output)
+
+
 def vehicle_study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the emissions study on a folder of catalogue CSV files."""
     return vehicle_jobs.run_study(spark, args.input, args.output)
@@ -81,6 +119,11 @@ def race_results(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return race_jobs.scrape_results(read_pages(spark, args.input), args.output, args.header_row, args.last_row)
 
 
+def race_any_layout(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Extract finishers from pages whose layout is not known, as saved HTML files or a Parquet table."""
+    return race_jobs.scrape_any_layout(read_pages(spark, args.input), args.output)
+
+
 def race_study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the finishing-time study on a folder of saved HTML pages or a Parquet table of pages."""
     return race_jobs.run_study(read_pages(spark, args.input), args.output, args.cut)
@@ -103,6 +146,11 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return sql_query(spark, args.statement, tables, dict(args.parameter))
 
 
+def current_folder(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folder that holds the newest version of an output."""
+    print(current(spark, args.output))
+
+
 def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tamis", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
@@ -117,17 +165,27 @@ def _build_parser() -> argparse.ArgumentParser:
             command.add_argument("--output", required=True, help="folder to publish in")
         return command
 
-    monthly, products = add(monthly_export), add(product_export)
-    for command in (monthly, products):
+    monthly, joins = add(monthly_export), [add(product_export), add(product_long)]
+    for command in (monthly, *joins, add(product_rows)):
         command.add_argument("--years", nargs="+", type=int, default=YEARS)
     monthly.add_argument("--levels", nargs="+", type=str.lower, choices=LEVELS, default=LEVELS)
     monthly.add_argument("--sheet-template", default=SHEET_TEMPLATE, help="sheet name with {year} and {kind}")
-    products.add_argument("--key", nargs="+", default=product_jobs.CLASS_KEY, help="headings to join the halves on")
-    add(product_parquet)
-    add(export_audit).add_argument("--class-code", default=AUDITED_CLASS, help="class to total in every file")
-    add(export_merge)
-    add(vehicle_ingest)
-    add(vehicle_study)
+    for command in joins:
+        command.add_argument("--key", nargs="+", default=product_jobs.CLASS_KEY, help="headings to join the halves on")
+    sheets = add(sheet_pair, with_folders=False)
+    for option in ("--head", "--tail", "--sheet", "--output"):
+        sheets.add_argument(option, required=True)
+    sheets.add_argument("--ids", type=int, default=len(CLASS), help="how many leading columns identify a row")
+    sheets.add_argument("--skip-rows", type=int, default=BANNER_ROWS, help="rows above the headings")
+
+    levels = add(level_audit)
+    levels.add_argument("--second-edition", help="folder of the later re-export")
+    for command in (levels, add(export_audit)):
+        command.add_argument("--class-code", default=AUDITED_CLASS, help="class to total in every file")
+    for run in (product_parquet, product_audit, product_rows_audit, export_merge):
+        add(run)
+    for run in (vehicle_ingest, vehicle_profile, vehicle_study, race_any_layout):
+        add(run)
     results = add(race_results)
     results.add_argument("--header-row", type=int, default=HEADER_ROW, help="counted from 0")
     results.add_argument("--last-row", type=int, default=LAST_RESULT_ROW, help="counted from 0")
@@ -140,6 +198,7 @@ def _build_parser() -> argparse.ArgumentParser:
     statements.add_argument("statement")
     for option, value in (("--parquet", "PATH"), ("--csv", "PATH"), ("--parameter", "VALUE")):
         statements.add_argument(option, nargs=2, action="append", default=[], metavar=("NAME", value))
+    add(current_folder, with_folders=False).add_argument("output")
     return parser
 
 
@@ -152,4 +211,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tamis").setLevel(logging.INFO)
-    args.run(build_session(args.master), args).show()
+    result = args.run(build_session(args.master), args)
+    if result is not None:
+        result.show()

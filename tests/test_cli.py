@@ -1,5 +1,8 @@
 """The command line, from folders of delivered files to published outputs."""
 
+from collections import Counter
+from decimal import Decimal
+
 import pytest
 
 from tamis.catalog import all_queries
@@ -7,6 +10,7 @@ from tamis.cli import main
 from tamis.sources.outputs import current, read_published
 from tests.plans import workbook_model
 from tests.support import assert_same_rows, table_rows, tuples
+from tests.workbook_builder import workbook
 
 
 @pytest.fixture
@@ -56,6 +60,45 @@ def test_the_product_export_converts_to_parquet(spark, run, workbooks, tmp_path)
     assert {kind for name, kind in products.dtypes if "2023-" in name} == {"double"}
 
 
+def test_loaded_product_rows_feed_their_audit(spark, run, workbooks, tmp_path, capsys):
+    sheets = Counter(row[:3] for row in workbook_model.product_rows(workbooks))
+
+    run("product-rows", "in", "loaded")
+    audit = run("product-rows-audit", "loaded/product_rows", "audit")
+
+    summary = audit("sheet_summary").select("office_id", "report_year", "half", "n_rows")
+    assert_same_rows(summary, [(*sheet, n_rows - 1) for sheet, n_rows in sheets.items()])
+    main(["current-folder", f"{tmp_path}/loaded/product_rows"])
+    assert spark.read.parquet(capsys.readouterr().out.splitlines()[-1]).count() == sheets.total()
+
+
+def test_level_files_from_elsewhere_are_audited_by_their_headings(run, tmp_path):
+    rest = "Taux_de_remboursement,date,Base_de_remboursement,Montant_remboursé,Nombre_de_boites_remboursées"
+    save(tmp_path / "in/a.csv", f'Code_ATC2,Libelle_ATC2,{rest}\r\nL01,"a\r\nb",65%,2021-01-01,10.0,6.5,1.0\r\n')
+    save(tmp_path / "in/b.csv", f"Code_ATC3,Libelle_ATC3,{rest}\nL01A,c,65%,2021-01-01,1e1,4,1\nL01,NA,,,,,\n")
+
+    levels = run("level-audit", "in", "levels")
+    files = run("export-audit", "in", "files")
+
+    summary = levels("level_summary").select("atc_level", "n_lines", "top_label", "l01_gap", "n_bad_codes")
+    assert_same_rows(summary, [("atc2", 1, "a\r\nb", 0, 0), ("atc3", 2, "c", Decimal("-2.5"), 1)])
+    assert tuples(levels("malformed_code_lines").select("record_no", "code_atc")) == [(2, "L01")]
+    assert_same_rows(files("file_summary").select("atc_level", "n_lines"), [("atc2", 1), ("atc3", 2)])
+
+
+def test_any_two_workbooks_can_be_melted_side_by_side(spark, tmp_path):
+    options = ["--sheet", "Data", "--ids", "1", "--skip-rows", "0", "--output", str(tmp_path)]
+    for half, month in (("head", "01"), ("tail", "07")):
+        rows = [["Code ATC", f"Montant remboursé 2021-{month}"], ["L01\nA", 1.015]]
+        save(tmp_path / f"{half}.xlsx", workbook({"Data": rows}))
+        options += [f"--{half}", f"{tmp_path}/{half}.xlsx"]
+
+    main(["sheet-pair", *options])
+
+    long = read_published(spark, f"{tmp_path}/long").selectExpr("Code_ATC", "month(month_start)", "valeur")
+    assert_same_rows(long, [("L01 A", 1, 1.01), ("L01 A", 7, 1.01)])
+
+
 def test_a_folder_of_catalogues_gives_what_their_table_gives(spark, run, sample_tables, tmp_path):
     for file in table_rows(sample_tables, "vehicle_files"):
         save(tmp_path / f"in/{file['file_id']}.csv", file["csv_text"])
