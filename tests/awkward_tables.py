@@ -207,6 +207,6 @@ def write_awkward_tables(like: str, folder: Path, seed: int = 1) -> str:
 
 
 def write_empty_tables(like: str, folder: Path) -> str:
-    for name in TABLES:
+    for name in (*TABLES, "race_layout_pages"):
         pq.write_table(pq.read_schema(f"{like}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
     return str(folder)

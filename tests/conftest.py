@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -52,7 +54,8 @@ def tables(request):
 @pytest.fixture(scope="module")
 def started_queries(request, spark):
     """The module's selected queries, run side by side: on such small tables one query leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in items if "result" in item.fixturenames]
 
     def compute(name, folder):
         return all_queries()[name](spark, folder).toArrow()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import redirect_stdout
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -64,6 +65,16 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def assert_declared_shape(name: str, result: pa.Table) -> None:
+    """The result has the columns and the unique key that ``result_columns.txt`` declares for the query, if any."""
+    entry = re.search(rf"^{name} (.*(?:\n .*)*)", Path(__file__).with_name("result_columns.txt").read_text(), re.M)
+    if entry:
+        fields = [field.simpleString() for field in from_arrow_schema(result.schema)]
+        assert fields == entry[1].replace("*", "").split()
+        keys = tuples(result.select(re.findall(r"\*(\w+)", entry[1])))
+        assert len(set(keys)) == len(keys)
+
+
 def largest_task_share(df: DataFrame) -> float:
     """The share of the result's rows that its busiest task produces."""
     tasks = Counter(row[-1] for row in tuples(df.withColumn("task", F.spark_partition_id())))

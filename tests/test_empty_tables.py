@@ -3,6 +3,7 @@
 import pytest
 
 from tamis.catalog import all_queries
+from tests.support import assert_declared_shape
 
 # A profile describes the columns, so it has its rows even if the table has none.
 PROFILE_SIZES = {
@@ -18,3 +19,4 @@ PROFILE_SIZES = {
 @pytest.mark.parametrize("name", all_queries())
 def test_query_runs_on_empty_tables(result, name):
     assert result.num_rows == PROFILE_SIZES.get(name, 0)
+    assert_declared_shape(name, result)

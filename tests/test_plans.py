@@ -5,6 +5,9 @@ import re
 import pytest
 
 from tamis.catalog import all_queries
+from tamis.plans.classes.jobs import stack_sheets
+from tamis.plans.products.jobs import convert_through_csv
+from tamis.sources.tables import read_table
 from tests.support import plan_of
 
 # The most scans and shuffles that a query's result may take once nothing is small enough to be broadcast unasked.
@@ -15,16 +18,20 @@ BUDGETS = {
     "class_month_gaps": (1, 1),
     "class_month_pivot": (1, 1),
     "class_monthly_outliers": (1, 2),
+    "class_running_amount": (1, 1),
     "edition_comparison": (1, 1),
     "energy_report": (1, 1),
+    "export_duplicate_lines": (1, 1),
     "export_sql_class_totals": (1, 1),
     "level_reconciliation": (1, 1),
     "product_class_join_inflation": (1, 1),
+    "product_cost_drivers": (2, 2),
     "race_time_histogram": (1, 3),
     "race_time_summary": (1, 3),
     "race_two_group_split": (1, 3),
     "vehicle_clean_scored": (1, 0),
     "vehicle_column_profile": (1, 1),
+    "vehicle_duplicate_records": (1, 1),
     "vehicle_null_rule_fixpoint": (1, 0),
     "vehicle_rare_energy_filter": (2, 0),
 }
@@ -58,3 +65,17 @@ def test_cleaning_reads_only_study_columns_and_pushes_its_null_tests(spark, samp
 
 def test_the_alignment_check_does_not_read_the_cells(spark, sample_tables):
     assert "cells" not in plan_of(all_queries()["half_year_alignment_check"](spark, sample_tables), "formatted")
+
+
+@pytest.mark.parametrize(("job", "table"), [(stack_sheets, "class_rows"), (convert_through_csv, "product_rows")])
+def test_a_wide_export_reads_its_input_once(spark, sample_tables, tmp_path, job, table):
+    rows, n_read = read_table(spark, sample_tables, table), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    job(rows.mapInArrow(counting, rows.schema), str(tmp_path)).collect()
+
+    assert n_read.value == rows.count()

@@ -5,7 +5,7 @@ from importlib import import_module
 import pytest
 
 from tamis.catalog import all_queries
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_declared_shape, assert_same_rows, run_sql
 
 SUBJECTS = ["plans.classes", "plans.products", "plans.exports", "plans.vehicles", "plans.races", "streaming"]
 STATEMENTS = {
@@ -24,4 +24,5 @@ def test_query_matches_its_sql(request, result, name, kind):
     assert result.schema.names == expected.schema.names
     assert result.schema.types == expected.schema.types
     assert_same_rows(result, expected)
+    assert_declared_shape(name, result)
     assert result.num_rows > 0
