@@ -31,7 +31,7 @@ _SHAPES = {
     "number": "[0-9]+",
     "marked number": r"[0-9]+(?:\.[0-9]*|\p{L}{1,3})",
     "speed": "[0-9.,]+ ?km/h",
-    "remark": "(?i:record|pb)",
+    "remark": "(?i:record|pb|dipl[oô]me)",
     "code": r"\p{Lu}[\p{Lu}0-9]{1,2}",
     "surname": r"[^0-9\p{Ll}]+",
     "full name": r"[^0-9\p{Ll}]{4,} [^0-9]+",
@@ -64,6 +64,7 @@ _COLUMNS = {
     "town": _Known(("ville", "commune", "town"), (), _TEXTS),
     "count": _Known(("age", "nombre", "tours", "laps"), (), ("number",)),
     "speed": _Known(("vitesse", "speed"), ("speed",), _NUMBERS),
+    "remark": _Known(("extra", "remarque"), ("remark",), _TEXTS),
 }
 _MIN_KNOWN_HEADINGS = 3
 _MIN_CELLS = 3
