@@ -61,6 +61,16 @@ def is_in_fold(fold: int, n_folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds == fold, F.lit(False))
 
 
+def thinned(rows: DataFrame, draw: Column, n_rows: int, n_wanted: int) -> DataFrame:
+    """About twice ``n_wanted`` of the ``n_rows`` rows: those with the smallest ``draw``, a 64-bit hash.
+
+    A sample that is then cut to size by sorting costs the same at any scale. Without this, every task would send the
+    application a full sample of its own.
+    """
+    share = 2 * n_wanted / max(n_rows, 1)
+    return rows.where(draw < (2 * share - 1) * 2.0**63)
+
+
 def store(df: DataFrame) -> DataFrame:
     """Compute ``df`` into a table in the shared folder, where it outlives any executor, and return a scan of it.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamis.llm.boosting import BoostedTrees, fit_calibration, fit_trees, logistic, threshold_for_precision
-from tamis.llm.corpus import KEY, keyed_texts, store, text_hash
+from tamis.llm.corpus import KEY, keyed_texts, store, text_hash, thinned
 from tamis.llm.pii_candidates import KINDS, find_candidates
 from tamis.llm.pii_examples import made_up_examples
 from tamis.llm.spans import redact, spans_by_document
@@ -93,7 +93,11 @@ def _personal_spans(docs: DataFrame, training: Training) -> DataFrame:
 def fit_span_model(candidates: DataFrame, training: Training) -> SpanModel:
     """Fit, calibrate and set the thresholds, on the annotated texts and on these ``find_candidates`` of a corpus."""
     annotated = made_up_examples(candidates.sparkSession) if training.annotated is None else training.annotated
-    sources = (_labelled_by_annotation(store(annotated)), _labelled_by_proof(candidates))
+    annotated, draw, n_proven = store(annotated), F.xxhash64("doc_id", F.lit(1)), candidates.where("is_proven").count()
+    sources = (
+        _labelled_by_annotation(thinned(annotated, draw, annotated.count(), training.max_examples)),
+        _labelled_by_proof(thinned(candidates, draw, n_proven, training.max_examples)),
+    )
     rows = [row for source in sources for row in _sample(source, training.max_examples)]
     if not rows:
         raise ValueError("The annotated texts hold nothing that could be personal data.")

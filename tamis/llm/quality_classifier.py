@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tamis.functions.names import column
 from tamis.llm.arrays import Batches, offsets_of, unpacked
 from tamis.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunks_of, fit_network
-from tamis.llm.corpus import keyed_texts
+from tamis.llm.corpus import keyed_texts, store, thinned
 from tamis.llm.words import block_slices, utf8
 
 CHUNKS_PER_EXAMPLE = 8
@@ -37,14 +37,14 @@ def train_quality_classifier(
     its labels. Without any example, the network scores every text 0.5.
     """
     texts = keyed_texts(docs).select("doc_id", "text")
-    chosen = (
+    labelled = store(
         labels.groupBy("doc_id")
         .agg(F.avg(column(label).cast("double")).alias("label"))
         .dropna()
         .join(texts.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-        .limit(max_examples)
     )
+    draw = F.xxhash64("doc_id", F.lit(seed))
+    chosen = thinned(labelled, draw, labelled.count(), max_examples).orderBy(draw, "doc_id").limit(max_examples)
     examples = (
         texts.join(F.broadcast(chosen), "doc_id")
         .mapInArrow(_spread_chunks, "doc_id bigint, label double, n_bytes bigint, chunks binary")

@@ -17,7 +17,7 @@ def test_odd_rows_short_texts_and_the_exact_threshold(spark):
         (1, " ".join(words)),
         (2, " ".join(words[:34])),
         (3, " ".join(words[11:])),
-        *enumerate(["Two Words", "two\nwords", "two words more", "É", "é", "a a a a a", "a a a a a a a", "a a a a"], 10),
+        *enumerate(["Two Words", "two\nwords", "two words more", "É", "é", "a a a a a", "a " * 7, "a a a a"], 10),
         (20, edited(prose("long", 120_000), 0, 900)),
     ]
     unnamed = [(None, 51, None), (None, 0, None), (1008, 48, 1008), (1008, 60, 1008), (30, 48, 30)]

@@ -39,7 +39,7 @@ def test_calibration_undoes_overconfidence_and_thresholds_meet_the_precision():
 
 def test_proven_spans_match_brute_force_on_odd_rows(spark):
     choose = random.Random(0)
-    pieces = ["4111 1111-1111 1111", "+1 (555) ", "010.2", ".255.0", ".256", "a@b.c", "_", "@", "-", " ", "é", "0", "42"]
+    pieces = ["4111 1111-1111 1111", "+1 (555) ", "010.2", ".255.0", ".256", "a@b.c", "_", "@", *"- é0", "42"]
     texts = [
         "😀 a@b.c_d@e.f x@y 1.2.3.4.5.6.7.8 300.1.1.1.1 0000000000001.2.3.4 99999999999.1.1.1",
         "+1 (202) 555-0100 4111111111111111, 4111111111111112 +123456789 +12345678",
