@@ -15,26 +15,22 @@ be connected, the tiles inside it are skipped, so a group of copies costs in pro
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamis.functions.names import columns
-from tamis.llm.arrays import Batches
+from tamis.functions.numbers import or_zero
 from tamis.llm.components import connected_components
 from tamis.llm.corpus import KEY, keyed_texts, store, with_findings
 from tamis.llm.incidence import incidence_matrix
+from tamis.llm.tiles import count_tiles, link_tiles
 from tamis.operators.joins import join_lookup
 
 # A row counts as one for every so many entries, which bounds a block in both directions.
 _ENTRIES_PER_ROW = 256
-_COLUMNS_AT_ONCE = 2048
 # What is known of a group of rows: all its pairs were multiplied, it is connected, or neither.
 _MULTIPLIED, _CONNECTED, _OPEN = range(3)
 
@@ -77,11 +73,38 @@ def drop_near_duplicates(
     return kept.dropDuplicates(["doc_id", "text"]) if has_repeated_rows else kept
 
 
-def _classes(docs: DataFrame, shingle_words: int, percent: int, blocking: Blocking) -> DataFrame:
+def link_counts(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 75, blocking: Blocking = Blocking()
+) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id`` and ``n_links``, the documents that it is linked to directly.
+
+    Links and odd rows are as in ``jaccard_components``. Documents with equal sets are multiplied as one, but no tile
+    can be skipped, so the work grows with the square of the different texts in a group. It is spread over the tiles.
+    """
+    sizes, rows = _matrix(docs, shingle_words, min_percent, blocking)
+    content = F.sha2(F.to_json(F.sort_array("entries")), 256)
+    named = rows.withColumn("set", F.when(F.col("shared") == F.col("size"), content).otherwise(F.hex("doc_id")))
+    sets = store(named.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+    blocks = store(_by_family(rows.drop("copies").join(sets.drop("set"), "doc_id"), blocking.rows_per_block))
+    tiles = _operands(blocks, _candidate_tiles(blocks, one_block_per_group=False))
+    found = tiles.mapInArrow(partial(count_tiles, percent=min_percent), "doc_id bigint, n bigint")
+    totals = sets.join(found.groupBy("doc_id").agg(F.sum("n").alias("n")), "doc_id", "left")
+    per_set = totals.select("set", (or_zero("n") + F.col("copies") - 1).alias("n_links"))
+    linked = join_lookup(named.select("doc_id", "set"), per_set, ["set"])
+    return sizes.join(linked, "doc_id", "left").select("doc_id", or_zero("n_links").alias("n_links"))
+
+
+def _matrix(docs: DataFrame, shingle_words: int, percent: int, blocking: Blocking) -> tuple[DataFrame, DataFrame]:
+    """The size of every text's set, and the rows that might have a link."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle has at least one word, and the threshold lies above 0 and at most at 100.")
     sizes, entries = incidence_matrix(keyed_texts(docs), shingle_words, blocking.entries_per_column_block)
-    roots = _roots(store(_linkable_rows(sizes, entries, percent)), percent, blocking.rows_per_block)
+    return sizes, store(_linkable_rows(sizes, entries, percent)).withColumn("copies", F.lit(1))
+
+
+def _classes(docs: DataFrame, shingle_words: int, percent: int, blocking: Blocking) -> DataFrame:
+    sizes, rows = _matrix(docs, shingle_words, percent, blocking)
+    roots = _roots(rows, percent, blocking.rows_per_block)
     return sizes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         *KEY, F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
     )
@@ -105,7 +128,7 @@ def _linkable_rows(sizes: DataFrame, entries: DataFrame, percent: int) -> DataFr
     return (
         weighed.where(100 * F.col("shared") >= percent * size)
         .withColumn("led", weight.over(Window.partitionBy("doc_id", "leader")))
-        .groupBy("doc_id", "size")
+        .groupBy("doc_id", "size", "shared")
         .agg(
             F.min(F.struct(-F.col("led"), "leader"))["leader"].alias("family"),
             F.collect_list(F.struct("column", "weight")).alias("entries"),
@@ -117,8 +140,7 @@ def _linkable_rows(sizes: DataFrame, entries: DataFrame, percent: int) -> DataFr
 
 def _roots(rows: DataFrame, percent: int, rows_per_block: int) -> DataFrame:
     """Multiply within families, then wherever a link between different components is still possible."""
-    group = F.struct(F.lit(_OPEN).alias("state"), F.col("family").alias("name"))
-    families = _in_blocks(rows.withColumn("group", group), rows_per_block)
+    families = _by_family(rows, rows_per_block)
     # Each block meets itself and its parent in a binary tree of the family's blocks.
     parent = F.col("block").withField("piece", F.shiftright("block.piece", 1))
     nearby = families.select(F.col("block").alias("left"), F.explode(F.array("block", parent)).alias("right"))
@@ -135,6 +157,11 @@ def _roots(rows: DataFrame, percent: int, rows_per_block: int) -> DataFrame:
     return roots
 
 
+def _by_family(rows: DataFrame, rows_per_block: int) -> DataFrame:
+    group = F.struct(F.lit(_OPEN).alias("state"), F.col("family").alias("name"))
+    return _in_blocks(rows.withColumn("group", group), rows_per_block)
+
+
 def _in_blocks(rows: DataFrame, rows_per_block: int) -> DataFrame:
     """Deal each ``group`` into as many blocks as it needs. Adds ``n_blocks`` and ``block``."""
     needs = rows.groupBy("group").agg(F.ceil(F.sum("load") / rows_per_block).alias("n_blocks"))
@@ -150,7 +177,7 @@ def _by_component(families: DataFrame, roots: DataFrame, rows_per_block: int) ->
     is_large = F.col("count").isNotNull()
     state = F.when(is_large, _CONNECTED).when(F.col("n_blocks") == 1, _MULTIPLIED).otherwise(_OPEN)
     group = F.struct(state.alias("state"), F.when(is_large, F.col("root")).otherwise(F.col("family")).alias("name"))
-    return labelled.select("doc_id", "size", "entries", "leading", "load", group.alias("group"))
+    return labelled.select("doc_id", "size", "copies", "entries", "leading", "load", group.alias("group"))
 
 
 def _candidate_tiles(rows: DataFrame, one_block_per_group: bool) -> DataFrame:
@@ -179,64 +206,10 @@ def _candidate_tiles(rows: DataFrame, one_block_per_group: bool) -> DataFrame:
 
 def _multiply(rows: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
     """Links that connect whatever the similar pairs in ``tiles`` connect."""
-    blocks = rows.groupBy("block").agg(F.collect_list(F.struct("doc_id", "size", "entries")).alias("rows"))
-    operands = tiles.join(blocks.toDF("left", "left_rows"), "left").join(blocks.toDF("right", "right_rows"), "right")
-    return operands.select("left_rows", "right_rows").mapInArrow(
-        partial(_link_tiles, percent=percent), "node bigint, root bigint"
-    )
+    return _operands(rows, tiles).mapInArrow(partial(link_tiles, percent=percent), "node bigint, root bigint")
 
 
-class _Block(NamedTuple):
-    """Rows of the matrix, with their entries as coordinates."""
-
-    doc_ids: np.ndarray
-    sizes: np.ndarray
-    rows: np.ndarray
-    columns: np.ndarray
-    weights: np.ndarray
-
-    def dense(self, chosen: np.ndarray, weighted: bool) -> np.ndarray:
-        """The block's part of these sorted columns."""
-        places = np.searchsorted(chosen, self.columns)
-        found = chosen.take(places, mode="clip") == self.columns
-        matrix = np.zeros((len(self.doc_ids), len(chosen)))
-        matrix[self.rows[found], places[found]] = self.weights[found] if weighted else 1
-        return matrix
-
-
-def _read_blocks(cells: pa.ListArray) -> Iterator[_Block]:
-    rows, entries = cells.values, cells.values.field("entries")
-    doc_ids, sizes = (rows.field(name).to_numpy() for name in ("doc_id", "size"))
-    names, weights = (entries.values.field(name).to_numpy() for name in ("column", "weight"))
-    row_bounds, entry_bounds = cells.offsets.to_pylist(), entries.offsets.to_numpy()
-    n_entries = np.diff(entry_bounds)
-    for first, stop in zip(row_bounds, row_bounds[1:]):
-        held = slice(entry_bounds[first], entry_bounds[stop])
-        owner = np.repeat(np.arange(stop - first), n_entries[first:stop])
-        yield _Block(doc_ids[first:stop], sizes[first:stop], owner, names[held], weights[held])
-
-
-def _link_tiles(batches: Batches, percent: int) -> Batches:
-    for batch in batches:
-        tiles = zip(_read_blocks(batch["left_rows"]), _read_blocks(batch["right_rows"]))
-        links = np.concatenate([_tile_links(left, right, percent) for left, right in tiles], axis=1)
-        yield pa.record_batch(list(np.unique(links[:, links[0] != links[1]], axis=1)), ["node", "root"])
-
-
-def _tile_links(left: _Block, right: _Block, percent: int) -> np.ndarray:
-    """The documents of a tile, above the smallest document that each reaches within the tile."""
-    common = np.intersect1d(left.columns, right.columns)
-    overlap = np.zeros((len(left.doc_ids), len(right.doc_ids)))
-    for first in range(0, len(common), _COLUMNS_AT_ONCE):
-        chosen = common[first : first + _COLUMNS_AT_ONCE]
-        overlap += left.dense(chosen, weighted=True) @ right.dense(chosen, weighted=False).T
-    is_linked = (100 + percent) * overlap >= percent * (left.sizes[:, None] + right.sizes)
-    is_linked |= left.doc_ids[:, None] == right.doc_ids
-
-    left_roots, right_roots = left.doc_ids, right.doc_ids
-    while True:
-        right_roots = np.minimum(right_roots, np.where(is_linked, left_roots[:, None], right_roots).min(axis=0))
-        lowered = np.minimum(left_roots, np.where(is_linked, right_roots, left_roots[:, None]).min(axis=1))
-        if np.array_equal(lowered, left_roots):
-            return np.concatenate([[left.doc_ids, left_roots], [right.doc_ids, right_roots]], axis=1)
-        left_roots = lowered
+def _operands(rows: DataFrame, tiles: DataFrame) -> DataFrame:
+    blocks = rows.groupBy("block").agg(F.collect_list(F.struct("doc_id", "size", "copies", "entries")))
+    operands = tiles.join(blocks.toDF("left", "left_rows"), "left").join(blocks.toDF("right", "right_rows"), "right")
+    return operands.select("left_rows", "right_rows")

@@ -62,7 +62,8 @@ def smallest_reachable(nodes, links):
     return roots
 
 
-def jaccard_classes(docs, width=5, percent=75):
+def jaccard_links(docs, width, percent):
+    """Each document's set of shingles, and the pairs of similar documents."""
     sets, holders = {}, defaultdict(list)
     for doc_id, text in docs:
         words = words_of(lowered(text))
@@ -70,7 +71,11 @@ def jaccard_classes(docs, width=5, percent=75):
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     pairs = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    return sets, [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+
+
+def jaccard_classes(docs, width=5, percent=75):
+    sets, links = jaccard_links(docs, width, percent)
     roots = smallest_reachable(sets, links)
     return [(doc_id, len(sets[doc_id]), roots[doc_id]) for doc_id, _ in docs]
 

@@ -1,11 +1,12 @@
 import random
+from collections import Counter
 
 import pytest
 
 from tamis.llm import jaccard_join
 from tamis.llm.components import connected_components
-from tamis.llm.jaccard_join import Blocking, drop_near_duplicates, jaccard_components
-from tests.llm.brute_force import jaccard_classes, smallest_reachable
+from tamis.llm.jaccard_join import Blocking, drop_near_duplicates, jaccard_components, link_counts
+from tests.llm.brute_force import jaccard_classes, jaccard_links, smallest_reachable
 from tests.llm.corpora import documents, edited, odd_rows, prose, rows_with_bad_ids
 from tests.support import assert_same_rows, frame, tuples
 
@@ -28,19 +29,31 @@ def test_odd_rows_short_texts_and_the_exact_threshold(spark):
     assert {(2, 30, 1), (3, 29, 3), (11, 1, 10)} <= set(result)
 
 
-@pytest.mark.parametrize(("width", "percent", "blocking"), [(1, 60, Blocking()), (5, 75, Blocking(512, 8))])
-def test_no_link_is_lost_between_families_or_blocks(spark, width, percent, blocking):
+def tangled_rows():
+    """Near copies on both sides of the threshold, a chain of overlapping excerpts, and texts of few words."""
     story, choose = prose("story", 400, 10**9).split(), random.Random(0)
     texts = [
         *(edited(prose("base", 70), seed, 1 + seed % 4) for seed in range(70)),
         *(" ".join(story[start : start + 60]) for start in choose.sample(range(340), 50)),
         *(prose(seed, 9, 25) for seed in range(120)),
     ]
-    rows = list(zip(choose.sample(range(1000), len(texts)), texts))
+    return list(zip(choose.sample(range(1000), len(texts)), texts))
+
+
+@pytest.mark.parametrize(("width", "percent", "blocking"), [(1, 60, Blocking()), (5, 75, Blocking(512, 8))])
+def test_no_link_is_lost_between_families_or_blocks(spark, width, percent, blocking):
+    result = jaccard_components(documents(spark, tangled_rows()), width, percent, blocking)
+
+    assert_same_rows(result, jaccard_classes(tangled_rows(), width, percent))
+
+
+def test_every_link_is_counted_once_at_each_end(spark):
+    rows = [*tangled_rows(), *((doc_id, prose("base", 70)) for doc_id in range(-9, 0)), (1001, None)]
+    degrees = Counter(doc_id for link in jaccard_links(rows, 5, 75)[1] for doc_id in link)
 
-    result = jaccard_components(documents(spark, rows), width, percent, blocking)
+    result = link_counts(documents(spark, rows), blocking=Blocking(512, 8))
 
-    assert_same_rows(result, jaccard_classes(rows, width, percent))
+    assert_same_rows(result, [(doc_id, degrees[doc_id]) for doc_id, _ in rows])
 
 
 def test_the_tiles_of_a_large_group_of_near_copies_grow_linearly(spark, monkeypatch):
