@@ -42,7 +42,8 @@ _AMBIGUOUS_SHAPES = {"card": ("N###############", "N### #### #### ####"), "phone
 _ALPHABETS = {"#": digits, "N": digits[2:], "x": digits + "abcdef", "?": ascii_lowercase}
 _LEAD_INS = ("", "and then ", "as we said, ", "Thanks.\n", "it was (", "see: ", "so* ", "**", "| ")
 _LINKS = (" ", ": ", " is ", " no. ", " number ", " us on ")
-_ENDINGS = ("", " and so on", ".", ". Then", ", or", "\nNext", ") too", "!", "**", " |")
+# The numbers among these teach the model to refuse a span that runs on into its neighbour.
+_ENDINGS = ("", " and so", ".", ". So", ", or", "\nNext", ") too", "!", "**", " |", " 20240317140559123", " 1.250.000")
 _UNITS = (" EUR", " km", "%", " €", ",50", "ab")
 
 
