@@ -83,6 +83,11 @@ class _Maker(random.Random):
         for sheet in product((2, 3, 4, 5), (2021, 2022), ("head", "tail")):
             for position in self.positions():
                 yield *sheet, position, *self.description(), self.cells(NUMBER_TEXTS), self.moment()
+        # One office sells enough for its years to be compared, and skips one of them.
+        for year, position in product((2021, 2022, 2024), range(60)):
+            measures = (f"Montant remboursé {year}-01", f"Nombre de boites remboursées {year}-01")
+            cells = [{"heading": heading, "val": self.choice(NUMBER_TEXTS)} for heading in measures]
+            yield 6, year, "head", position, *self.description(), cells, self.moment()
 
     def export_lines(self, schema):
         ids = iter(self.sample(range(-(2**61), 2**61), 20_000))
