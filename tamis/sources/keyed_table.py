@@ -22,6 +22,7 @@ from tamis.operators.ordering import latest_per_key
 from tamis.sources.outputs import add_version, versions
 
 _MANIFEST = "_manifest.json"
+_FEWEST_BUCKETS = 32
 
 
 @dataclass
@@ -32,7 +33,7 @@ class KeyedTable:
     ``recency``, the order of the merges therefore does not matter. One job writes at a time.
 
     Rows are bucketed by a hash of ``bucket_by``, by default the first key column. ``n_buckets`` is fixed by the first
-    merge, and by default is the number of cores then.
+    merge, and by default grows with the cluster.
     """
 
     spark: SparkSession
@@ -46,7 +47,7 @@ class KeyedTable:
 
     def __post_init__(self) -> None:
         self.bucket_by = self.bucket_by or self.key[:1]
-        self.n_buckets = self.n_buckets or self.spark.sparkContext.defaultParallelism
+        self.n_buckets = self.n_buckets or max(self.spark.sparkContext.defaultParallelism, _FEWEST_BUCKETS)
         # The newest change set's number, and for each bucket the change sets that hold its current rows.
         self.last_change, self._live = -1, {}
         for self.last_change, folder in versions(self.spark, f"{self.path}/changes")[-1:]:
