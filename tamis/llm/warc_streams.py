@@ -62,7 +62,8 @@ CHUNK_TABLE = pa.schema(
 def write_partition(batches: Batches, folder: str, level: int) -> Batches:
     """Write a partition's chunks to one archive, which gets its final name only when it is complete.
 
-    Every attempt at a task has a hidden file of its own and the same final name, so a retry doubles nothing.
+    Every attempt at a task writes a hidden file of its own, and the first to finish gets the name. So a retry doubles
+    nothing, and an attempt that dies leaves nothing that a reader would see.
     """
     chunks = (Chunk(*row) for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     if (first := next(chunks, None)) is None:
@@ -72,7 +73,10 @@ def write_partition(batches: Batches, folder: str, level: int) -> Batches:
     draft = f"{location}/_{name}.{uuid.uuid4().hex}.open"
     with storage.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as sink:
         n_records = write_records(chain([first], chunks), sink, level)
-    storage.move(draft, f"{location}/{name}")
+    if storage.get_file_info(f"{location}/{name}").is_file:
+        storage.delete_file(draft)
+    else:
+        storage.move(draft, f"{location}/{name}")
     yield pa.record_batch({"archive": [name], "n_records": [n_records]})
 
 

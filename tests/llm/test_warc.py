@@ -4,12 +4,15 @@ import io
 import tracemalloc
 import zlib
 from base64 import b32encode
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tamis.llm.warc import archive_pages, page_id_of, read_archives, record_summaries, write_archives
-from tamis.llm.warc_streams import Chunk, read_records, write_records
+from tamis.llm.warc_streams import WRITTEN_COLUMNS, Chunk, read_records, write_partition, write_records
 from tamis.operators import joins
 from tests.llm.corpora import documents
 from tests.support import assert_same_rows, tuples
@@ -105,6 +108,22 @@ def test_a_record_with_wrong_chunks_is_refused(numbers):
         write_records(chunks, io.BytesIO(), 1)
 
 
+def test_retried_tasks_leave_one_whole_archive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 7))
+    batch = pa.record_batch([[value] for value in ("<urn:x>", 0, True, header(1), b"", b"x")], WRITTEN_COLUMNS)
+
+    def lost_midway():
+        yield batch
+        raise OSError("lost")
+
+    with pytest.raises(OSError, match="lost"):
+        list(write_partition(lost_midway(), str(tmp_path), 1))
+    for _ in range(2):
+        list(write_partition([batch, batch], str(tmp_path), 1))
+
+    assert tuples(read_archives(spark, str(tmp_path)).select("data", "error")) == [(b"x", None)] * 2
+
+
 def test_a_record_never_has_to_fit_in_memory():
     piece, n_pieces, sink = bytes(1 << 16), 1024, io.BytesIO()
     fields = header(len(piece) * n_pieces)
