@@ -83,7 +83,7 @@ class ByteNetwork(NamedTuple):
         summary = _summary(read.reshape(n_texts, per_text, -1).mean(axis=1), n_bytes)
 
         error = (_logistic(summary @ self.output) - labels) / n_texts
-        d_read = np.outer(np.repeat(error / per_text, per_text), self.output[:_N_HIDDEN]) * (1 - read**2)
+        d_read = np.outer(np.repeat(error / per_text, per_text), self.output[:_N_HIDDEN]) / np.cosh(read)
         d_pooled = d_read @ self.hidden.T
         # Only the window with the strongest response has any influence on a filter's output.
         d_filters = np.einsum("cfw,cf->wf", windows[strongest, chunk], d_pooled)
@@ -102,7 +102,8 @@ class ByteNetwork(NamedTuple):
         return (windows.reshape(-1, len(self.filters)) @ self.filters).reshape(*windows.shape[:2], -1)
 
     def _read(self, pooled: np.ndarray) -> np.ndarray:
-        return np.tanh(pooled @ self.hidden + self.hidden_bias)
+        """The hidden layer. Maxima are large and positive, and would saturate tanh so that it stops learning."""
+        return np.arcsinh(pooled @ self.hidden + self.hidden_bias)
 
 
 def fit_network(chunks: np.ndarray, n_bytes: np.ndarray, labels: np.ndarray, n_steps: int, seed: int) -> ByteNetwork:
@@ -112,7 +113,8 @@ def fit_network(chunks: np.ndarray, n_bytes: np.ndarray, labels: np.ndarray, n_s
     for step in range(1, n_steps + 1 if len(labels) else 0):
         texts = random.integers(len(labels), size=_TEXTS_PER_STEP)
         drawn = random.integers(chunks.shape[1], size=(_TEXTS_PER_STEP, _CHUNKS_PER_TEXT))
-        gradient = network.gradient(chunks[texts[:, None], drawn], n_bytes[texts], labels[texts])
+        shown = _some_cut_short(chunks[texts[:, None], drawn], random)
+        gradient = network.gradient(shown, n_bytes[texts], labels[texts])
         schedule = min(10 * step / n_steps, 1 - (step - 1) / n_steps)
         rate, unbiased = _LEARNING_RATE * schedule, np.sqrt(1 - _VARIANCE_MEMORY**step) / (1 - _MOMENTUM**step)
         for weights, slope, mean, variance in zip(network, gradient, means, variances):
@@ -122,6 +124,12 @@ def fit_network(chunks: np.ndarray, n_bytes: np.ndarray, labels: np.ndarray, n_s
     return network
 
 
+def _some_cut_short(chunks: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Pad out the end of the chunks of a quarter of the texts. Few labelled texts are short enough to teach padding."""
+    lengths = random.integers(FILTER_BYTES, 4 * CHUNK_BYTES, (len(chunks), 1, 1))
+    return np.where(np.arange(CHUNK_BYTES) < lengths, chunks, _PADDING[0])
+
+
 def _summary(mean_reading: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
     length = np.tanh(2 * (np.log2(n_bytes[:, None] + 1) - _LENGTH_STEPS))
     return np.column_stack([mean_reading, length, np.ones(len(n_bytes))])
