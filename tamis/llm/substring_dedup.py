@@ -47,7 +47,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, group_size: int = 20_00
         raise ValueError("min_words and group_size must be positive.")
     texts = keyed_texts(docs)
     repeats = _repeats(store(_open_suffixes(texts, min_words)), min_words, group_size)
-    spans = store(repeats.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
+    spans = store(repeats.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
     return attach(texts, spans).mapInArrow(
         _cut, f"doc_id bigint, text string, n_words bigint, n_removed bigint, spans {WORD_SPANS}"
     )
