@@ -7,7 +7,7 @@ names the class for both. All offices, years and levels go through one join and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamis.functions.conditions import any_null
@@ -67,11 +67,20 @@ def monthly_table(class_rows: DataFrame) -> DataFrame:
 
 
 def monthly_table_of_filled_rows(filled_rows: DataFrame) -> DataFrame:
-    """``monthly_table`` for sheets without their blank rows: a head row is paired if the tail reaches that far."""
-    sheet, (_, tail) = POSITION[:-1], split_halves(filled_rows)
-    tail_ends = tail.groupBy(*sheet).agg(F.max("row_pos").alias("tail_end"))
-    pairs = pair_halves(filled_rows, "left").join(tail_ends, sheet).where(F.col("row_pos") <= F.col("tail_end"))
-    return monthly_table_by_code(pairs.withColumn("cells", F.concat("cells", F.coalesce("cells_tail", F.array()))))
+    """``monthly_table`` for sheets without their blank rows: a head row is paired if the tail reaches that far.
+
+    The file format bounds a sheet, so one window over each pair of sheets takes the place of the join.
+    """
+    sheets, position, half = Window.partitionBy(*POSITION[:-1]), F.col("row_pos"), F.col("half")
+    side_by_side = sheets.orderBy(position, half)
+    partner = F.when(F.lead(position).over(side_by_side) == position, F.lead("cells").over(side_by_side))
+    paired = filled_rows.withColumns(
+        {
+            "cells": F.concat("cells", F.coalesce(partner, F.array())),
+            "tail_end": F.max(F.when(half == "tail", position)).over(sheets),
+        }
+    )
+    return monthly_table_by_code(paired.where((half == "head") & (position <= F.col("tail_end"))))
 
 
 def monthly_table_by_code(class_rows: DataFrame) -> DataFrame:

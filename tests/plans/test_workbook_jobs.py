@@ -101,6 +101,18 @@ def test_a_flat_folder_is_one_office_and_the_sheet_name_is_a_template(spark, tmp
     assert tuples(monthly) == [(0, "atc2", "L01", "Classe", "65%", date(2021, 1, 1), None, Decimal(3), None)]
 
 
+def test_a_head_row_opposite_an_omitted_row_counts_if_the_tail_goes_on(spark, tmp_path):
+    headings = ["Code ATC2", "Libellé ATC2", "Taux de remboursement", "Montant remboursé 2021-01"]
+    halves = {"head": [1, 2, None, 4, 5], "tail": [10, None, 30, 40]}
+    for half, amounts in halves.items():
+        rows = [[f"L0{position}", "x", "65%", amount] if amount else [] for position, amount in enumerate(amounts)]
+        deliver(tmp_path, f"in/2021_{half}.xlsx", workbook({"2021_atc2_100_non_100": [*BANNER, headings, *rows]}))
+
+    monthly = export_monthly(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+
+    assert_same_rows(monthly.select("code_atc", "montant"), [("L00", 11), ("L01", 2), ("L03", 44)])
+
+
 def test_an_unknown_level_is_refused_before_anything_is_read(spark, tmp_path):
     with pytest.raises(ValueError, match="atc6"):
         export_monthly(spark, f"{tmp_path}/absent", f"{tmp_path}/out", levels=["atc2", "atc6"])
