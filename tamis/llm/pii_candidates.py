@@ -135,6 +135,7 @@ def _format_features() -> list[Column]:
         F.length(_digits(match)),
         F.coalesce(F.left(_digits(match), F.lit(1)).try_cast("int"), F.lit(10)),
         _is_card(match),
+        _is_ip(match),
         *(F.regexp_count(match, F.lit(run)) for run in (r"\d+", r"\d{5,}")),
         *(F.length(F.regexp_extract(side, r"\d+", 0)) for side in (match, F.reverse(match))),
         *(F.length(match) - F.length(F.translate(match, marks, "")) for marks in (*" .-:/+@", "([")),

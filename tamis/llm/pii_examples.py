@@ -35,6 +35,8 @@ _LOOK_ALIKE_SHAPES = (
     *("N ### ###", "N# ### ### ###", "N##.###.###", "N####.##", "0.########", "N# N# N# N# N#", "N N N N N N N N"),
     *("978-#-####-####-#", "N#######", "N#########", "N###########", "N###############", "N#########N#########"),
     *("N###-####-####-####", "N.#.N###.N##", "1#.#.N####", "xx:xx:xx:xx:xx:xx", "N####-#######-##"),
+    *("9##.1##.N#.#", "1#.3##.#.N##", "1##.N#.7##.##", "N### #### #### ####", "4###############"),
+    *("+N#.#", "+N ###", "+N#-###", "+N# ### ###", "+0.#####"),
     *("?????? at ???????.~", "???? at www.??????.~", "????? at ????.?????", "??? at N.##"),
 )
 # A card or a phone number in one of these shapes is personal only because the words before it say so.

@@ -75,6 +75,8 @@ def test_the_model_redacts_loose_formats_and_leaves_look_alikes(spark):
         "Your order number 4929123456781234 weighs 1 250 000 kg.",
         "ISBN 978-3-1614-8410-0 covers 1914-1918; pi is 3.14159265.",
         "Read more at example.com or look at figure.three",
+        "Up +12.5 to +1 234 points, as in table 300.412.7.999 and 10.0.0.256 too",
+        "They counted 4111 1111 1111 1112 and then 4111111111111112 grains",
         "",
         None,
     ]
