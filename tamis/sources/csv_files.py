@@ -1,6 +1,6 @@
 """Reading CSV files of any size, with LF or CRLF and with quoted line breaks, on all tasks.
 
-Spark's own reader gives such a file to one task, and must be told its line ending or else changes those inside quotes.
+Spark's own reader gives each file that may hold quoted line breaks to a single task.
 """
 
 from __future__ import annotations
@@ -66,13 +66,16 @@ def folder_columns(spark: SparkSession, root: str) -> Column:
 def read_csv_fields(spark: SparkSession, path: str, separator: str = ",") -> tuple[list[str], DataFrame]:
     """The header that the ``*.csv`` files at or under ``path`` share, and the ``fields`` of their records.
 
-    ``folder_columns`` come last. Differing headers raise ``ValueError``, and a record that does not match its header
+    ``folder_columns`` come last. No header or differing ones raise, and a record that does not match its header
     fails the job.
     """
     texts = read_csv_pieces(spark, path, separator).withColumn("folders", folder_columns(spark, path))
     first_record = csv_header("csv_text", separator)
     names = texts.where(first_record != "").select(csv_fields(first_record, separator), "folders.name")
-    (header, in_folders), *others = names.distinct().take(2) or [([], [])]
+    found = names.distinct().take(2)
+    if not found:
+        raise FileNotFoundError(f"There is no CSV file with a header in {path}.")
+    (header, in_folders), *others = found
     if others:
         raise ValueError(f"The files in {path} have different headers: {header} and {others[0][0]}.")
     records = with_exact_width(records_of(texts, separator).withColumn("width", F.lit(len(header))))

@@ -84,6 +84,9 @@ def test_folders_below_the_root_give_columns(spark, tmp_path):
 
 
 def test_records_and_files_that_do_not_match_the_header_are_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no CSV file"):
+        csv_files.read_csv(spark, str(tmp_path))
+
     (tmp_path / "a.csv").write_text("a,b\n1,2\n3\n")
     with pytest.raises(Exception, match="Record 2 of .*a.csv"):
         csv_files.read_csv(spark, str(tmp_path)).collect()
