@@ -100,3 +100,9 @@ def span_lists(sizes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Li
 def unpacked(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The numbers held by a column of binary cells, end to end."""
     return np.frombuffer(b"".join(cells.to_pylist()), dtype)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and would hold on to their peak while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -20,6 +20,7 @@ KEY = ["doc_id", "text_hash"]
 KEY_SCHEMA = "doc_id bigint, text_hash int"
 WORD_SPANS = "array<struct<start: bigint, end: bigint>>"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -61,6 +62,15 @@ def is_in_fold(fold: int, n_folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds == fold, F.lit(False))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python a few megabytes at a time, unless it has chosen a size itself.
+
+    Spark's default suits short rows. Texts fill it, and both the JVM and the workers then keep buffers that large.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def thinned(rows: DataFrame, draw: Column, n_rows: int, n_wanted: int) -> DataFrame:
     """About twice ``n_wanted`` of the ``n_rows`` rows: those with the smallest ``draw``, a 64-bit hash.
 
@@ -78,6 +88,7 @@ def store(df: DataFrame) -> DataFrame:
     the largest step of a job and not the sum of its steps.
     """
     spark = df.sparkSession
+    prefer_small_batches(spark)
     folder = scratch_folder(spark, "table")
     before = spark.conf.get(_RELEASE_SHUFFLES, "false")
     spark.conf.set(_RELEASE_SHUFFLES, "true")

@@ -16,12 +16,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamis.llm.arrays import Batches, gathered, has_twin, lists, opens_run, ranges, runs, scramble, unpacked
+from tamis.llm.arrays import (
+    Batches,
+    gathered,
+    has_twin,
+    lists,
+    opens_run,
+    ranges,
+    release_memory,
+    runs,
+    scramble,
+    unpacked,
+)
 from tamis.llm.corpus import KEY_SCHEMA, store
 from tamis.llm.words import LOWER_CASE, Words, shingles, word_blocks
 from tamis.runtime import task_count
 
-_ENTRIES_SENT_AT_ONCE = 1 << 20
+_ENTRIES_SENT_AT_ONCE = 1 << 19
 _PACKED_ENTRIES = "block bigint, columns binary, docs binary"
 _SAMPLES_PER_BLOCK = 512
 # A column that would fill a sixteenth of its block is hot: it is dealt over all blocks.
@@ -50,7 +61,9 @@ def incidence_matrix(texts: DataFrame, width: int, block_entries: int) -> tuple[
     hot = np.sort(hot_columns.select("column").toArrow()["column"].to_numpy())
 
     def reduce_block(pieces: pa.Table) -> pa.Table:
-        return _shared_columns(unpacked(pieces["columns"], np.int64), unpacked(pieces["docs"], np.int64), hot)
+        shared = _shared_columns(unpacked(pieces["columns"], np.int64), unpacked(pieces["docs"], np.int64), hot)
+        release_memory()
+        return shared
 
     entries = (
         texts.where(F.col("doc_id").isNotNull())

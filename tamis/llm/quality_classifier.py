@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tamis.functions.names import column
 from tamis.llm.arrays import Batches, offsets_of, unpacked
 from tamis.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunks_of, fit_network
-from tamis.llm.corpus import keyed_texts, store, thinned
+from tamis.llm.corpus import keyed_texts, prefer_small_batches, store, thinned
 from tamis.llm.words import block_slices, utf8
 
 CHUNKS_PER_EXAMPLE = 8
@@ -68,6 +68,7 @@ def with_quality_score(docs: DataFrame, network: ByteNetwork, name: str = "score
     def quality_score(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([network.probabilities(utf8(texts[rows])) for rows in block_slices(texts)]))
 
+    prefer_small_batches(docs.sparkSession)
     return docs.withColumn(name, quality_score(F.col("text").cast("string")))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.llm.arrays import span_lists, union_of_spans
-from tamis.llm.corpus import WORD_SPANS
+from tamis.llm.corpus import WORD_SPANS, prefer_small_batches
 from tamis.llm.suffix_array import maximal_repeats
 from tamis.llm.words import Words, block_slices, utf8
 
@@ -73,17 +73,18 @@ def quality_report(docs: DataFrame, limits: QualityLimits = QualityLimits()) ->
     zero and it is not kept. A text of any length is read whole. Other columns are ignored.
     """
     signals = F.col("signals")
-    return docs.select("doc_id", _signals(limits).alias("signals")).select(
+    return docs.select("doc_id", _signals(docs, limits).alias("signals")).select(
         "doc_id", "signals.*", limits.fails_base(signals).alias("base_failed"), limits.keeps(signals).alias("kept")
     )
 
 
 def drop_low_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """The rows of ``docs`` that ``quality_report`` keeps, with all their columns."""
-    return docs.where(limits.keeps(_signals(limits)))
+    return docs.where(limits.keeps(_signals(docs, limits)))
 
 
-def _signals(limits: QualityLimits) -> Column:
+def _signals(docs: DataFrame, limits: QualityLimits) -> Column:
+    prefer_small_batches(docs.sparkSession)
     passage_words = limits.passage_words
 
     @F.arrow_udf(_SIGNALS)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tamis.llm.arrays import Batches, offsets_of, ranges, scramble, slices_by_size
+from tamis.llm.arrays import Batches, offsets_of, ranges, release_memory, scramble, slices_by_size
 
 # Texts are handled in blocks of this size, which bounds a task's memory and keeps its arrays in the processor's cache.
 BLOCK_BYTES = 1 << 19
@@ -38,6 +38,7 @@ def word_blocks(batches: Batches, spelling: bytes) -> Iterator[tuple[pa.RecordBa
     for batch in batches:
         for rows in block_slices(batch["text"]):
             yield batch[rows], Words(utf8(batch["text"][rows]), spelling)
+    release_memory()
 
 
 def shingles(fingerprints: np.ndarray, width: int) -> np.ndarray:
