@@ -38,7 +38,7 @@ _OWN_COLUMNS = "_columns/by_office"
 
 
 def write_export(pairs: DataFrame, headings: DataFrame, output: str) -> None:
-    """Publish ``join_sheets``, stored by year, under its ``pair_headings``. The pairs are scanned once."""
+    """Publish ``join_sheets`` under its ``pair_headings``. Each pair is made once and goes straight to its file."""
     spark = pairs.sparkSession
     names = reshape.headings_by(headings.withColumn("heading", F.explode_outer(column_names())), "report_year")
     places = [(year, name, number) for year in names for number, name in enumerate(names[year]) if name]
@@ -139,13 +139,14 @@ def _read_folders(
     def read(folder: str) -> DataFrame:
         header, records = read_csv_fields(spark, f"{version}/{folder}")
         leading = header[: header.index(DESCRIPTIVE[-1]) + 1]
-        identifiers = [
-            null_if_missing(F.get("fields", index)).cast(_POSITION_TYPES.get(name, "string")).alias(name)
-            for index, name in enumerate(leading)
-        ]
-        measures = F.slice("fields", len(leading) + 1, len(header))
-        numbers = F.transform(measures, lambda text: F.when(text != "", to_numeric(text)))
-        return convert(folder, records.select(*identifiers, numbers.alias("numbers")), header[len(leading) :])
+        texts, measures = F.slice("fields", 1, len(leading)), F.slice("fields", len(leading) + 1, len(header))
+        parts = records.select(
+            F.transform(texts, null_if_missing).alias("texts"),
+            F.transform(measures, lambda text: F.when(text != "", to_numeric(text))).alias("numbers"),
+        )
+        positions = {name: F.col(name).cast(kind) for name, kind in _POSITION_TYPES.items() if name in leading}
+        rows = reshape.cells_to_columns(parts, "texts", leading).withColumns(positions)
+        return convert(folder, rows, header[len(leading) :])
 
     folders = [name for name in list_names(spark, version) if not name.startswith(("_", "."))]
     return dict(zip(folders, run_together(spark, [partial(read, folder) for folder in folders])))

@@ -55,7 +55,7 @@ def export_yearly(
     """
 
     def export(sheets: DataFrame) -> DataFrame:
-        pairs = materialize(yearly.join_sheets(sheets, key_headings), partition_by=["report_year"])
+        pairs = yearly.join_sheets(sheets, key_headings)
         exports.write_export(pairs, yearly.pair_headings(sheets, key_headings), f"{output}/products")
         return pairs
 

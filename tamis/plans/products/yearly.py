@@ -105,10 +105,12 @@ def join_sheets(sheets: DataFrame, key_headings: Sequence[str]) -> DataFrame:
 
     A pair has the head's description, and the ``headings`` and numeric ``vals`` of both rows' measure columns.
     Each year's last pair is dropped: the two footers, whose empty keys match each other.
+
+    The rows of both sides are stored ready to join. The far more numerous pairs are made anew wherever they are read.
     """
     keys = {f"key_{index}": heading for index, heading in enumerate(key_headings)}
     on = [*OFFICE_YEAR, *keys]
-    head, tail = split_halves(_keyed_rows(sheets, keys))
+    head, tail = split_halves(materialize(_keyed_rows(sheets, keys)))
     marked = _with_last_partner(head, tail, on)
     pairs = join_on_key(marked, tail.select(*on, "row_no", "headings", "vals"), on, suffixes=("", "_tail"))
     return pairs.where(differs("row_no_tail", "last_partner")).select(

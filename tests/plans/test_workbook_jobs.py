@@ -12,7 +12,7 @@ from tamis.operators import reshape
 from tamis.plans.classes.jobs import export_monthly
 from tamis.plans.classes.queries import reimbursement_workbooks_to_monthly
 from tamis.plans.products import queries as products
-from tamis.plans.products.jobs import PRODUCT_KEY, convert_through_csv, export_yearly
+from tamis.plans.products.jobs import PRODUCT_KEY, audit_export, convert_through_csv, export_yearly
 from tamis.plans.workbooks.queries import workbook_pair_status, workbook_redelivery_changes, workbook_sheet_cells
 from tamis.sources.outputs import current, read_published
 from tamis.sources.tables import read_table
@@ -172,6 +172,18 @@ def test_every_job_agrees_on_a_workbook_with_one_damaged_sheet(spark, tmp_path):
     assert tuples(products.product_workbooks_to_yearly(spark, tables).select("office_id")) == [(2,)]
 
 
+def test_a_year_without_pairs_adds_nothing_to_the_audit(spark, tmp_path):
+    for year, rows in ((2021, [[*"1bcdefghij", None, 2], ["Total"]]), (2022, [["Total"]])):
+        sheet = {f"{year}_cip13_100_non_100": [*BANNER, [*PRODUCT_HEADINGS, "Total", "total"], *rows]}
+        for half in ("head", "tail"):
+            deliver(tmp_path, f"in/{year}_{half}.xlsx", workbook(sheet))
+    export_yearly(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+
+    audit = audit_export(spark, f"{tmp_path}/out/products", f"{tmp_path}/audit").where("column_kind = 'measure'")
+
+    assert_same_rows(audit, [(0, 2021, "measure", *nulls, 1, 10, 1, 0) for nulls in (("Total", 1), ("total", 0))])
+
+
 def test_an_export_in_column_groups_audits_like_one_table(spark, awkward_tables, monkeypatch):
     monkeypatch.setattr(reshape, "COLUMNS_PER_TABLE", 8)
 
