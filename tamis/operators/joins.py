@@ -14,6 +14,7 @@ from tamis.runtime import materialize, task_count
 MAX_BROADCAST_BYTES = 32 << 20
 ROWS_PER_TILE = 256
 _PAIRS_PER_TASK = 4_000_000
+_SALTS_PER_TASK = 4
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,7 +54,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """Join ``rows`` to a table with one row per key, with any left-sided join type. Null matches null.
 
     The lookup is stored and measured. A small one is broadcast, and ``rows`` are not shuffled at all; for a large
-    one, the heavy keys of ``rows`` are salted.
+    one, the heavy keys of ``rows`` are salted. In an inner join, the lookup may also repeat a key.
     """
     lookup = materialize(lookup)
     if lookup.agg(_fits_broadcast()).first()[0]:
@@ -61,6 +62,18 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return _tiled_join(rows, lookup, on, how)
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_lookup`` as one lazy plan, for loops that cannot afford to store and measure a lookup at every step.
+
+    Rows are salted by their content, and a row of the lookup is copied only to the salts that ask for it. So a rare
+    key costs one copy, and a heavy one is shared among all tasks. ``rows`` is read twice.
+    """
+    n_salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*columns(rows.columns)), n_salts))
+    copies = join_null_safe(salted.select(*columns(on), "_salt").distinct(), lookup, on)
+    return join_null_safe(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+
 def _fits_broadcast() -> Column:
     """Aggregate. The rows are measured as text, since compressed files say little about their size in memory."""
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0)) <= MAX_BROADCAST_BYTES

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tamis.operators import joins
-from tamis.operators.joins import join_by_position, join_lookup, join_on_key
+from tamis.operators.joins import join_by_position, join_lookup, join_on_key, join_salted
 from tests.support import assert_same_rows, frame, largest_task_share, plan_of, tuples
 
 LEFT = [(row, [None, "hot", "hot", "left only", str(row)][row % 5]) for row in range(100)]
@@ -61,3 +61,19 @@ def test_every_heavy_key_is_tiled_however_many_there_are(spark, monkeypatch):
 
     per_key = joined.groupBy("key").agg(F.count("*").alias("n_pairs"), (F.count_distinct("task") > 1).alias("is_split"))
     assert tuples(per_key.groupBy("n_pairs", "is_split").count()) == [(64, True, 1500)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_row(spark, how):
+    rows = frame(spark, "row int, key string", LEFT + LEFT[:7])
+    lookup = frame(spark, "key string, label int", [(None, 1), ("hot", 2), ("4", 3), ("unused", 4)])
+
+    assert_same_rows(join_salted(rows, lookup, ["key"], how), joins.join_null_safe(rows, lookup, ["key"], how))
+
+
+def test_salting_shares_one_heavy_key_among_the_tasks(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    rows, lookup = spark.range(2000).withColumn("key", F.least("id", F.lit(9))), spark.range(10).toDF("key")
+
+    assert largest_task_share(join_salted(rows, lookup, ["key"])) < 0.4
