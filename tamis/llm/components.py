@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamis.llm.corpus import store
+from tamis.operators.joins import join_salted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that it reaches, for every linked node that is not a root itself.
 
-    ``links`` has two columns of nodes, in any order and with any repeats. In each round, a node keeps only the link
+    ``links`` has two columns of nodes, in any order and with any repeats. In each step, a node keeps only the link
     to its smallest neighbour, hands its other smaller neighbours to that one, and skips ahead to that one's own
-    choice. Paths halve, the number of links never grows, and no node's neighbours are gathered in one place. Every
-    round is stored, so a lost executor costs one round at most.
+    choice. Paths halve and the number of links never grows. Choices are looked up under a salt, so the nodes that
+    point at one root never meet in one task. Every step is stored, so a lost executor costs one step at most.
     """
     node, root = F.col("node"), F.col("root")
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
@@ -23,9 +24,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if _is_forest_of_stars(edges):
             return edges
         choices = edges.groupBy("node").agg(F.min("root").alias("choice"))
-        handed_on = edges.join(choices, "node").select(root.alias("node"), F.col("choice").alias("root"))
-        skipped = choices.join(choices.toDF("choice", "further"), "choice", "left")
-        edges = handed_on.union(skipped.select("node", F.coalesce("further", "choice")))
+        asking = edges.select(root.alias("node"), node.alias("via")).union(choices)
+        answered = join_salted(asking, choices.toDF("via", "choice"), ["via"], "left")
+        edges = answered.select("node", F.coalesce("choice", "via").alias("root"))
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
