@@ -5,8 +5,9 @@ contain one of its first few shingles, in whatever order they are put. They are
 corpus, and only that prefix is joined with the documents. A match places the window in the document, which must be
 long enough to hold it there, and the words in that place are then compared with the window's own.
 
-The benchmark is neither collected nor broadcast and may have any size. The tasks that scan the corpus get a bit
-filter of bounded size, whose false positives fall away in the join.
+The benchmark may have any size. The tasks that scan the corpus get a bit filter of bounded size, whose false
+positives fall away in the join. The windows are broadcast only if they measure small. Otherwise those that many
+documents quote are salted, so that no passage sends its documents to one task.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from tamis.functions.names import columns
 from tamis.llm.arrays import Batches, lists, ranges
 from tamis.llm.corpus import KEY, KEY_SCHEMA, attach, keyed_texts, keys_at, store, with_findings
 from tamis.llm.words import LETTERS_AND_DIGITS, Words, shingles, word_blocks
+from tamis.operators.joins import join_lookup
 
 SHINGLE_WORDS = 3
 _FILTER_BITS_PER_TOKEN = 1024
@@ -87,15 +89,11 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, window_words: int, hit_perce
         )
     )
     probes = scanned.where(F.col("probe").isNotNull()).select(*KEY, "n_words", "probe.*")
-    occurrences = store(_verify(probes.join(prefixes, "token")))
+    occurrences = store(_verify(join_lookup(probes, prefixes, ["token"])))
     spans = occurrences.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    items = (
-        occurrences.select(*KEY, "window")
-        .distinct()
-        .join(item_windows.select("window", "item_id").distinct(), "window")
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    )
+    owners = item_windows.select("window", "item_id").distinct()
+    quoted = join_lookup(occurrences.select(*KEY, "window"), owners, ["window"])
+    items = quoted.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     n_hit = F.col("n_hit")
     return (
         attach(attach(scanned.where(F.col("probe").isNull()), spans), items)

@@ -1,8 +1,9 @@
 from tamis.llm import decontamination
 from tamis.llm.decontamination import benchmark_overlap, drop_contaminated
+from tamis.operators import joins
 from tests.llm.brute_force import benchmark_hits
 from tests.llm.corpora import documents, odd_rows, prose, rows_with_bad_ids
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, largest_task_share, tuples
 
 ITEM = prose("item", 20, 10**9).split()
 
@@ -70,6 +71,26 @@ def test_a_document_goes_once_a_twentieth_of_it_is_hit(spark):
     assert_same_rows(kept, [row for row in tuples(docs) if row[:2] not in (rows[0], rows[2])])
 
 
+def test_a_passage_that_all_documents_quote_is_verified_by_many_tasks(spark, monkeypatch, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_TILE", 8)
+    verify, shares = decontamination._verify, []
+
+    def measuring(candidates):
+        shares.append(largest_task_share(candidates))
+        return verify(candidates)
+
+    monkeypatch.setattr(decontamination, "_verify", measuring)
+    rows = [(seed, f"{prose(seed, 5)} {' '.join(ITEM[:13])}") for seed in range(300)] + [(300, "a rare item")]
+    items = [(1, " ".join(ITEM[:13])), (2, " ".join(ITEM)), (3, "rare item")]
+
+    result = benchmark_overlap(documents(spark, rows), benchmark(spark, items))
+
+    assert_same_rows(result.drop("spans"), list(benchmark_hits(rows, items)))
+    assert max(shares) < 0.5
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     result = benchmark_overlap(documents(spark, [(1, "some words")]), benchmark(spark, []))
 
