@@ -6,9 +6,14 @@ else, so further columns may have any name.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.functions.names import column, columns
@@ -22,6 +27,9 @@ WORD_SPANS = "array<struct<start: bigint, end: bigint>>"
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session, the value of that setting that each running ``store`` found. The first is the session's own.
+_found_settings: dict[SparkSession, list[str]] = defaultdict(list)
+_settings_lock = Lock()
 
 
 def _text() -> Column:
@@ -90,10 +98,19 @@ def store(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     prefer_small_batches(spark)
     folder = scratch_folder(spark, "table")
-    before = spark.conf.get(_RELEASE_SHUFFLES, "false")
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(spark):
         df.write.parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Threads share a session's settings, so whichever of them finishes last puts the original value back."""
+    with _settings_lock:
+        _found_settings[spark].append(spark.conf.get(_RELEASE_SHUFFLES, "false"))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(_RELEASE_SHUFFLES, _found_settings[spark].pop())

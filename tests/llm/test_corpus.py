@@ -1,5 +1,8 @@
+from contextlib import ExitStack
+
 from pyspark.sql import functions as F
 
+from tamis.llm import corpus
 from tamis.llm.corpus import store, thinned
 from tests.support import assert_same_rows, plan_of, tuples
 
@@ -15,6 +18,16 @@ def test_a_stored_step_depends_on_nothing_but_the_shared_folder(spark):
     assert_same_rows(step, stored)
 
 
+def test_steps_stored_at_the_same_time_leave_the_session_as_it_was(spark):
+    with ExitStack() as first:
+        first.enter_context(corpus._releasing_shuffles(spark))
+        with corpus._releasing_shuffles(spark):
+            first.close()
+            assert spark.conf.get(corpus._RELEASE_SHUFFLES) == "true"
+
+    assert spark.conf.get(corpus._RELEASE_SHUFFLES) == "false"
+
+
 def test_thinning_leaves_the_same_sample_among_far_fewer_rows(spark):
     rows, draw = spark.range(50_000), F.xxhash64("id")
 
