@@ -1,4 +1,4 @@
-"""The queries on the sample tables against brute force, and on empty tables."""
+"""The queries on the sample tables against brute force and SQL, and on empty tables."""
 
 import hashlib
 import zlib
@@ -7,10 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tamis.llm import queries
+from tamis.llm import expected_sql, queries
 from tests.llm import brute_force
 from tests.llm.brute_force import listed, sha256
-from tests.support import assert_same_rows, table_rows, tuples
+from tests.support import assert_same_rows, run_sql, table_rows, tuples
 
 COLUMNS = {
     "personal_data": "doc_id n_email n_ip n_card n_phone base_sha256:string spans:string",
@@ -55,6 +55,14 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(results, name):
     assert results(name, "empty").num_rows == 0
 
 
+@pytest.mark.parametrize("name", ["warc_round_trip", "substring_dedup", "jaccard_join", "decontamination"])
+def test_exact_queries_match_their_sql(results, sample_tables, name):
+    expected = run_sql(sample_tables, getattr(expected_sql, name.upper()))
+
+    assert results(name).column_names == expected.column_names
+    assert_same_rows(results(name), expected)
+
+
 def test_warc_round_trip(results, sample_tables):
     payloads = {row["page_id"]: (row["html"] or "").encode() for row in table_rows(sample_tables, "pages")}
     responses = {payload: page for page, payload in sorted(payloads.items())}
