@@ -63,7 +63,7 @@ class Alphabet:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``rare_tokens`` is a scratch table, so the model lasts as long as the application."""
+    """A trained model. ``rare_tokens`` is a scratch table, so it takes ``saved_models`` to outlast the application."""
 
     alphabet: Alphabet
     chain: HiddenMarkovModel

@@ -58,26 +58,34 @@ class SpanModel:
         return F.coalesce(*(F.when(kind == name, value) for name, value in self.thresholds.items()))
 
 
-def find_personal_data(docs: DataFrame, training: Training = Training()) -> DataFrame:
+def train_span_model(docs: DataFrame, training: Training = Training()) -> SpanModel:
+    """The model that ``find_personal_data`` would fit to ``docs``, for use on other tables too."""
+    return fit_span_model(store(find_candidates(keyed_texts(docs))), training)
+
+
+def find_personal_data(docs: DataFrame, model: SpanModel | Training = Training()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and ``spans``, sorted by kind as in ``KINDS`` and then by ``start``.
 
     A span has ``kind``, ``start``, ``end``, ``is_proven`` and the model's ``probability``. Proven spans of different
-    kinds may overlap. A span of the model is left out if it lies within another span.
+    kinds may overlap. A span of the model is left out if it lies within another span. ``model`` is a trained one, or
+    says how to fit one to ``docs``.
 
     A null or empty text has no spans, and a text of any length is searched whole. Ids may be null or repeat: every
     row gets the spans of its own text. Other columns are ignored.
     """
-    return spans_by_document(docs, _personal_spans(docs, training), ["kind_number", "start"])
+    return spans_by_document(docs, _personal_spans(docs, model), ["kind_number", "start"])
 
 
-def redact_personal_data(docs: DataFrame, training: Training = Training()) -> DataFrame:
+def redact_personal_data(docs: DataFrame, model: SpanModel | Training = Training()) -> DataFrame:
     """All rows and columns of ``docs``, with a placeholder such as ``[EMAIL]`` for each of ``find_personal_data``."""
-    return redact(docs, _personal_spans(docs, training))
+    return redact(docs, _personal_spans(docs, model))
 
 
-def _personal_spans(docs: DataFrame, training: Training) -> DataFrame:
+def _personal_spans(docs: DataFrame, model: SpanModel | Training) -> DataFrame:
     candidates = store(find_candidates(keyed_texts(docs)))
-    model, kind, is_proven = fit_span_model(candidates, training), F.col("kind"), F.col("is_proven")
+    if isinstance(model, Training):
+        model = fit_span_model(candidates, model)
+    kind, is_proven = F.col("kind"), F.col("is_proven")
     widest_first = Window.partitionBy(*KEY).orderBy("start", F.desc("end"), ~is_proven, F.desc("probability"), kind)
     reached = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
     return (
