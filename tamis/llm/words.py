@@ -28,9 +28,9 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def block_slices(texts: pa.Array) -> Iterator[slice]:
-    """Slices of whole texts that hold about ``BLOCK_BYTES`` each."""
-    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy() + 1, BLOCK_BYTES)
+def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Slices of whole texts that hold about ``block_bytes`` each."""
+    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy() + 1, block_bytes)
 
 
 def word_blocks(batches: Batches, spelling: bytes) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -79,24 +79,27 @@ class Words:
 
     def codes(self) -> np.ndarray:
         """A number from 0 per word, equal exactly for equal words. It means nothing outside these texts."""
+        return self.dictionary_encoded().indices.to_numpy()
+
+    def dictionary_encoded(self) -> pa.DictionaryArray:
+        """The ``codes`` together with the bytes that each stands for."""
         offsets, letters = offsets_of(self.ends - self.starts), self.data.translate(None, b" ")
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
-        return words.dictionary_encode().indices.to_numpy()
+        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers).dictionary_encode()
 
-    def fingerprints(self) -> np.ndarray:
-        """A 64-bit hash of all the bytes of each word, the same in every task."""
+    def fingerprints(self, words: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A 64-bit hash of all the bytes of each word, or of each of these, the same in every task."""
         eight_bytes = np.ndarray(len(self.data) - 7, "<i8", self.data, strides=1)
 
         def piece(start: np.ndarray, remaining: np.ndarray) -> np.ndarray:
             return scramble((eight_bytes[start] & _LOW_BYTES[np.minimum(remaining, 8)]) ^ (remaining * _ODD_MULTIPLIER))
 
-        lengths = self.ends - self.starts
-        hashes = piece(self.starts, lengths)
+        starts, lengths = self.starts[words], self.ends[words] - self.starts[words]
+        hashes = piece(starts, lengths)
         long = np.flatnonzero(lengths > 8)
         n_more = (lengths[long] - 1) >> 3
         owner, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
-        np.add.at(hashes, owner, piece(self.starts[owner] + skipped, lengths[owner] - skipped))
+        np.add.at(hashes, owner, piece(starts[owner] + skipped, lengths[owner] - skipped))
         return hashes
 
     def phrases(self, firsts: np.ndarray, stops: np.ndarray) -> pa.StringArray:

@@ -1,7 +1,10 @@
 """What the corpus tests share."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 
 @pytest.fixture(autouse=True)
@@ -17,3 +20,9 @@ def empty_corpus(sample_tables, tmp_path_factory):
     for name in ("documents", "pages", "benchmark", "labels"):
         pq.write_table(pq.read_schema(f"{sample_tables}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def sentence_piece():
+    """The SentencePiece library with the model that the tests encode with."""
+    return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
