@@ -13,6 +13,7 @@ from tamis.llm import queries
 from tamis.llm.decontamination import drop_contaminated
 from tamis.llm.jaccard_join import drop_near_duplicates, link_counts
 from tamis.llm.mixing import mix_documents
+from tamis.llm.periodic_runs import collapse_runs
 from tamis.llm.pii import redact_personal_data
 from tamis.llm.quality_rules import drop_low_quality
 from tamis.llm.secret_scan import redact_secrets
@@ -34,7 +35,7 @@ def _jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         if function.__module__ == queries.__name__ and not name.startswith("_")
     }
     on_documents = (
-        *(drop_low_quality, drop_near_duplicates, link_counts, remove_repeats),
+        *(drop_low_quality, drop_near_duplicates, link_counts, remove_repeats, collapse_runs),
         *(redact_secrets, redact_personal_data, mix_documents),
     )
     inputs = dict.fromkeys(on_documents, ["documents"]) | {drop_contaminated: ["documents", "benchmark"]}

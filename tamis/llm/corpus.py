@@ -7,7 +7,7 @@ else, so further columns may have any name.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
@@ -24,6 +24,12 @@ from tamis.runtime import scratch_folder
 KEY = ["doc_id", "text_hash"]
 KEY_SCHEMA = "doc_id bigint, text_hash int"
 WORD_SPANS = "array<struct<start: bigint, end: bigint>>"
+# Parquet options for rows of several megabytes. By default, a hundred rows are buffered before their size is looked at.
+LARGE_ROWS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -65,6 +71,11 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, Colu
     return docs.join(packed, same, "left"), found
 
 
+def single_spaced(text: str) -> Column:
+    """The words of a text column, joined by one space."""
+    return F.trim(F.regexp_replace(text, r"\s{2,}|[\t-\r]", " "))
+
+
 def is_in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds == fold, F.lit(False))
@@ -89,7 +100,7 @@ def thinned(rows: DataFrame, draw: Column, n_rows: int, n_wanted: int) -> DataFr
     return rows.where(draw < (2 * share - 1) * 2.0**63)
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute ``df`` into a table in the shared folder, where it outlives any executor, and return a scan of it.
 
     Nothing reads the shuffles behind the table again, so Spark is told to release them at once. The disks then hold
@@ -99,7 +110,7 @@ def store(df: DataFrame) -> DataFrame:
     prefer_small_batches(spark)
     folder = scratch_folder(spark, "table")
     with _releasing_shuffles(spark):
-        df.write.parquet(folder, compression="zstd")
+        df.write.options(**(options or {})).parquet(folder, compression="zstd")
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import operator
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -156,3 +157,52 @@ def base_personal_data(text):
 
 def listed(spans):
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+
+
+def periodic_runs(words, min_words=12):
+    """(start, length, period) of every run, by start and then period."""
+    smallest_period = {}
+    for period in range(1, len(words) // 2 + 1):
+        matches = bytes(map(operator.eq, words, words[period:]))
+        for stretch in re.finditer(b"\x01{%d,}" % max(min_words - period, period), matches):
+            smallest_period.setdefault((stretch.start(), len(stretch[0]) + period), period)
+    return sorted(((*span, period) for span, period in smallest_period.items()), key=operator.itemgetter(0, 2))
+
+
+def without_loops(words, runs):
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(words) if place not in dropped]
+
+
+def phrase_counts(texts, max_words):
+    """How often each (language, words) occurs in (language, text) pairs. No words stand for any word."""
+    counts = Counter()
+    for lang, text in texts:
+        lang = "und" if lang is None else lang
+        for words in map(words_of, re.split(r"[.,;:!?\x0A-\x0D]", lowered(text))):
+            counts.update((lang, window) for width in range(1, max_words + 1) for window in windows_of(words, width))
+            counts[lang, ()] += len(words)
+    return counts
+
+
+def collocations(texts, min_count, max_words, absorbed_percent, per_language):
+    """(lang, rank, phrase, count, words of the language, score, cut, first count, rest count) of the best phrases."""
+    counts, found = phrase_counts(texts, max_words), defaultdict(list)
+    candidates = {key: count for key, count in counts.items() if count >= min_count and len(key[1]) > 1}
+    absorbed = {
+        (lang, part)
+        for (lang, words), count in candidates.items()
+        for width in range(2, len(words))
+        for part in windows_of(words, width)
+        if 100 * count >= absorbed_percent * counts[lang, part]
+    }
+    for lang, words in candidates.keys() - absorbed:
+        count, total = counts[lang, words], counts[lang, ()]
+        cuts = [(cut, counts[lang, words[:cut]], counts[lang, words[cut:]]) for cut in range(1, len(words))]
+        weakest = min((1000 * count * total // (first * rest), cut, first, rest) for cut, first, rest in cuts)
+        found[lang].append((" ".join(words), count, total, *weakest))
+    return [
+        (lang, rank, *row)
+        for lang, rows in found.items()
+        for rank, row in enumerate(sorted(rows, key=lambda row: (-row[3], -row[1], row[0].encode()))[:per_language], 1)
+    ]
