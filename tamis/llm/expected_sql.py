@@ -98,3 +98,35 @@ SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS
 FROM sizes LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id, n_words
 """
+
+COLLOCATIONS = rf"""
+WITH clauses AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        regexp_extract_all(unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM clauses GROUP BY lang),
+occurrences AS (
+    SELECT lang, unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS words
+    FROM clauses, range(1, 6) AS widths(width)
+),
+counts AS (SELECT lang, words, count(*) AS a FROM occurrences GROUP BY ALL HAVING a >= 100),
+cuts AS (SELECT *, unnest(range(1, len(words))) AS k FROM counts),
+absorbed AS (
+    SELECT lang, a, words[i : j] AS words
+    FROM counts, range(1, 6) AS firsts(i), range(1, 6) AS lasts(j)
+    WHERE i < j AND j <= len(words) AND j - i + 1 < len(words)
+),
+weakest AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.a, head.a AS l, rest.a AS r, n,
+        (1000::HUGEINT * c.a * n // (head.a::HUGEINT * rest.a))::BIGINT AS score
+    FROM (FROM cuts ANTI JOIN absorbed USING (lang, words, a)) c
+    JOIN totals ON totals.lang = c.lang
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[: k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM weakest
+QUALIFY rank <= 2000
+"""

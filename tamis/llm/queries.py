@@ -10,16 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.llm.corpus import is_in_fold
+from tamis.llm.collocations import mine_collocations
+from tamis.llm.corpus import is_in_fold, single_spaced
 from tamis.llm.decontamination import benchmark_overlap
 from tamis.llm.jaccard_join import jaccard_components
 from tamis.llm.language_model import score_texts, train_language_model
 from tamis.llm.mixing import mix_schedule
+from tamis.llm.piece_model import load_piece_model
 from tamis.llm.pii import find_personal_data
 from tamis.llm.pii_candidates import KINDS
 from tamis.llm.quality_classifier import train_quality_classifier, with_quality_score
 from tamis.llm.quality_rules import quality_report
 from tamis.llm.secret_scan import BASE_RULES, scan_secrets
+from tamis.llm.sentence_pieces import encode_texts, with_decoded_text
 from tamis.llm.substring_dedup import remove_repeats
 from tamis.llm.warc import archive_pages, page_id_of, read_archives, record_summaries
 from tamis.runtime import scratch_folder
@@ -43,8 +46,7 @@ def warc_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, the words lost to passages of 35 words that occur twice, and a digest of the words that stay."""
     cut = remove_repeats(read_table(spark, tables, "documents"), min_words=35)
-    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced("text"), 256).alias("kept_sha256"))
 
 
 def secret_scan(spark: SparkSession, tables: str) -> DataFrame:
@@ -108,6 +110,29 @@ def temperature_mix(spark: SparkSession, tables: str) -> DataFrame:
     return mix_schedule(read_table(spark, tables, "documents"))
 
 
+def sentence_piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, its number of SentencePiece ids, their digest, and a digest of the text that they decode to."""
+    model = load_piece_model("piece_bpe_32k.model")
+    decoded = with_decoded_text(encode_texts(read_table(spark, tables, "documents"), model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2,000 tightest phrases of two to five words that occur 100 times or more.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two sides of its weakest cut, and ``n`` all words of the language.
+    """
+    docs = read_table(spark, tables, "documents")
+    found = mine_collocations(docs, min_count=100, max_words=5, absorbed_percent=100, per_language=2000)
+    letters = {"count": "a", "first_count": "l", "rest_count": "r", "language_words": "n"}
+    return found.withColumnsRenamed(letters).select("lang", "rank", "phrase", *letters.values(), "score")
+
+
 def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

@@ -26,6 +26,8 @@ COLUMNS = {
     """,
     "decontamination": "doc_id n_words n_hit n_items items_sha256:string contaminated:bool",
     "temperature_mix": "doc_id source:string epoch:int32 block n_tokens weight:double exponent:double position:double",
+    "sentence_piece_round_trip": "doc_id n_tokens ids_sha256:string decoded_sha256:string",
+    "collocations": "lang:string rank phrase:string a l r n score",
 }
 
 
@@ -55,7 +57,7 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(results, name):
     assert results(name, "empty").num_rows == 0
 
 
-@pytest.mark.parametrize("name", ["warc_round_trip", "substring_dedup", "jaccard_join", "decontamination"])
+@pytest.mark.parametrize("name", [name for name in COLUMNS if hasattr(expected_sql, name.upper())])
 def test_exact_queries_match_their_sql(results, sample_tables, name):
     expected = run_sql(sample_tables, getattr(expected_sql, name.upper()))
 
@@ -143,3 +145,24 @@ def test_temperature_mix(results, docs):
     n_words = sum(len(brute_force.words_of(text)) for _, text in docs)
 
     assert sum(results("temperature_mix")["n_tokens"].to_pylist()) == pytest.approx(0.8 * n_words, rel=0.02)
+
+
+def test_sentence_piece_round_trip(results, docs, sentence_piece):
+    encoded = [(doc_id, sentence_piece.encode(text or "")) for doc_id, text in docs]
+    expected = [
+        (doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(sentence_piece.decode(ids)))
+        for doc_id, ids in encoded
+    ]
+
+    assert_same_rows(results("sentence_piece_round_trip"), expected)
+
+
+def test_collocations(results, sample_tables):
+    texts = [(row["lang"], row["text"]) for row in table_rows(sample_tables, "documents")]
+    expected = [
+        (*leading, first, rest, total, score)
+        for *leading, total, score, _, first, rest in brute_force.collocations(texts, 100, 5, 100, 2000)
+    ]
+
+    assert expected
+    assert_same_rows(results("collocations"), expected)
