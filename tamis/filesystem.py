@@ -18,6 +18,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    storage, location = _locate(spark, path)
+    return storage.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of ``folder``; none if it does not exist."""
     storage, location = _locate(spark, folder)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,20 @@ from pyspark.sql.types import StructField, StructType
 from tamis.functions.conditions import any_null
 from tamis.functions.names import ColumnOrName, column, columns, quoted
 from tamis.operators.columns import unique_names
+from tamis.runtime import materialize, observed
 
 # With its identifying columns, a table of this width still opens in a spreadsheet.
 COLUMNS_PER_TABLE = 16_000
+# The first column of the tables that share the columns of a wider one. It says which of their rows belong together.
+ROW_ID = "row_id"
+
+
+class StagedCells(NamedTuple):
+    """Stored ``rows`` with cells, the sorted ``headings`` of each of their parts, and how many rows there are."""
+
+    rows: DataFrame
+    headings: dict[object, list[str]]
+    n_rows: int
 
 
 def cell(heading: Column, value: Column) -> Column:
@@ -113,21 +125,42 @@ def union_aligned(frames: Iterable[DataFrame]) -> DataFrame:
 
 def headings_by(headings: DataFrame, by: str) -> dict[object, list[str]]:
     """For each value of ``by``, the sorted distinct values of ``heading``. They are collected, being a schema."""
+    return _sorted_by_part(headings.select(column(by), "heading").distinct().toLocalIterator())
+
+
+def _sorted_by_part(pairs: Iterable[tuple[object, str | None]]) -> dict[object, list[str]]:
     found = defaultdict(list)
-    for part, heading in headings.select(column(by), "heading").distinct().toLocalIterator():
+    for part, heading in pairs:
         found[part] += [] if heading is None else [heading]
     return {part: sorted(names) for part, names in found.items()}
 
 
+def stage_cells(rows: DataFrame, by: str) -> StagedCells:
+    """Store ``rows`` with a folder per value of ``by``, and learn their headings and their number from that one pass.
+
+    Each row is followed by a light one for each of its headings. Spark observes these, and drops them before writing.
+    """
+    items = rows.select(
+        F.struct(*columns(rows.columns)).alias("row"),
+        F.posexplode(F.concat(F.lit([None]), F.coalesce("cells.heading", F.array()))).alias("place", "heading"),
+    )
+    row = F.col("row")
+    light = items.select(F.struct(row[by], "heading").alias("seen"), F.when(F.col("place") == 0, row).alias("row"))
+    watched, totals = observed(light, headings=F.collect_set("seen"), n_rows=F.count("row"))
+    stored = materialize(watched.where(row.isNotNull()).select("row.*"), [by])
+    found = totals()
+    return StagedCells(stored, _sorted_by_part(found["headings"]), found["n_rows"])
+
+
 def wide_tables(
     rows: DataFrame, by: str, headings: Mapping[object, Sequence[str]] | None = None
 ) -> dict[object, DataFrame]:
     """For each value of ``by``, the ``column_groups`` of its rows. By default it has the headings found among them.
 
-    Every table filters ``rows``, so store them partitioned by that column first.
+    Every table filters ``rows``, so with ``headings`` of your own, store them partitioned by that column first.
     """
     if headings is None:
-        headings = headings_by(rows.select(column(by), F.explode_outer("cells.heading").alias("heading")), by)
+        rows, headings, _ = stage_cells(rows, by)
     tables = {}
     for part, names in headings.items():
         tables |= column_groups(rows.where(column(by).eqNullSafe(part)), names, part)
@@ -137,11 +170,13 @@ def wide_tables(
 def column_groups(rows: DataFrame, headings: Sequence[str], name: object) -> dict[object, DataFrame]:
     """``rows`` with ``cells`` spread into a column per heading, as the table ``name``.
 
-    Beyond ``COLUMNS_PER_TABLE`` headings, the tables ``name~2``, ``name~3``... continue it, each with all rows and
-    their identifying columns. Of a row's cells with equal headings the first counts. Headings that differ only in
-    case are told apart by ``unique_names``.
+    Beyond ``COLUMNS_PER_TABLE`` headings, the tables ``name~2``, ``name~3``... continue it, each with all rows, their
+    identifying columns and a ``ROW_ID``, which tells even equal rows apart. Of a row's cells with equal headings the
+    first counts. Headings that differ only in case are told apart by ``unique_names``.
     """
     starts = range(0, max(len(headings), 1), COLUMNS_PER_TABLE)
+    if len(starts) > 1:
+        rows = materialize(rows.select(F.monotonically_increasing_id().alias(ROW_ID), "*"))
     return {
         f"{name}~{number}" if start else name: _spread_cells(rows, headings[start : start + COLUMNS_PER_TABLE])
         for number, start in enumerate(starts, 1)

@@ -38,6 +38,12 @@ SELECT line_id, {_FILE}, {unless_missing("code_atc")} AS code_atc, {unless_missi
 FROM export_lines
 """
 
+CURRENT_EXPORT_TABLE = f"""
+SELECT line_id, {_FILE}, code_atc, libelle_atc, taux, month_start, base, montant, boites
+FROM export_lines
+WHERE edition = (SELECT if(bool_or(edition = 'bis'), 'bis', 'first') FROM export_lines)
+"""
+
 LEVEL_EXPORT_FILES_AUDIT = f"""
 WITH pooled AS (SELECT * REPLACE (0 AS office_id) FROM ({EXPORT_CSV_ROUND_TRIP})),
 audit AS ({REIMBURSEMENT_EXPORT_AUDIT.replace("export_lines", "pooled")})

@@ -6,22 +6,22 @@ An export file is one office's monthly table at one class level, in the ``first`
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tamis.functions.conditions import any_null
 from tamis.functions.text import null_if_missing
+from tamis.operators.columns import map_text_columns
 from tamis.operators.ordering import with_row_position
 from tamis.operators.reshape import cells_to_columns
 from tamis.plans.reimbursement import LEVELS, MEASURES
 from tamis.runtime import materialize
-from tamis.sources.csv_files import folder_columns, records_of, with_exact_width, with_header
-from tamis.sources.csv_pieces import read_csv_pieces
-from tamis.sources.delimited import write_csv
-from tamis.sources.outputs import Writer, current, publish, publish_parts
+from tamis.sources.csv_files import folder_columns, matching_header, refuse_faulty_files, with_fields
+from tamis.sources.csv_index import DEFAULT_ENCODING, Encodings, index_csv
+from tamis.sources.delimited import is_written_csv, read_written_csv, write_csv
+from tamis.sources.folders import list_folder
+from tamis.sources.outputs import Writer, current, publish_csv, publish_parts
 
 EDITIONS = ("first", "bis")
 FILE = ["office_id", "edition", "atc_level"]
@@ -41,9 +41,9 @@ def of_edition(lines: DataFrame, edition: str, level: str | None = None) -> Data
     return chosen if level is None else chosen.where(F.col("atc_level") == level)
 
 
-def write_exports(lines: DataFrame, output: str) -> str:
-    """Publish the lines as a CSV folder per level, replacing an earlier run, and return the new version's folder."""
-    return publish(lines.select(*LINE), output, partial(write_csv, by=["atc_level"]))
+def write_exports(lines: DataFrame, output: str, table: str | None = None) -> None:
+    """Publish the lines as a CSV folder per level, and as the catalog's ``table``, replacing an earlier run."""
+    publish_csv(lines.select(*LINE), output, ["atc_level"], table)
 
 
 def level_headings(level: str) -> dict[str, str]:
@@ -61,23 +61,26 @@ def write_level_files(lines: DataFrame, output: str, write: Writer = write_csv)
     publish_parts(lines.sparkSession, levels, output, write)
 
 
-def read_export_files(spark: SparkSession, source: str, edition: str = "first") -> DataFrame:
+def read_export_files(
+    spark: SparkSession, source: str, edition: str = "first", encodings: Encodings = DEFAULT_ENCODING
+) -> DataFrame:
     """The typed lines of CSV exports in either layout, each with its ``path`` and ``record_no``.
 
     Every file is read by its own header. Its level comes from a column, its folder or its headings, and its lines
-    are of ``edition`` unless they say otherwise. ``line_id`` and ``office_id`` are null if it lacks them. A missing
-    data column or a value of the wrong type fails the job.
+    are of ``edition`` unless they say otherwise. ``line_id`` and ``office_id`` are null if it lacks them. A damaged
+    or badly encoded file, a missing data column or a value of the wrong type fails the job.
     """
-    folder, header = current(spark, source), F.col("header")
+    index, header = index_csv(list_folder(spark, current(spark, source)), ",", encodings), F.col("header")
+    refuse_faulty_files(index)
 
     def position(name: str) -> Column:
         headings = dict.fromkeys([name, *(level_headings(level).get(name, name) for level in LEVELS)])
         return F.coalesce(*(F.nullif(F.array_position(header, each), F.lit(0)) for each in headings)).cast("int") - 1
 
-    by_folder = F.map_from_entries(folder_columns(spark, folder))["atc_level"]
+    by_folder = F.map_from_entries(folder_columns())["atc_level"]
     by_heading = [F.when(F.array_contains(header, level_headings(level)["code_atc"]), level) for level in LEVELS]
     problem = F.raise_error(F.format_string("%s lacks some of the columns of an export.", "path"))
-    layouts = with_header(read_csv_pieces(spark, folder, ","), ",").withColumns(
+    layouts = index.loaded.withColumns(
         {
             "positions": F.when(any_null(map(position, DATA)), problem).otherwise(F.array(*map(position, LINE))),
             "level": F.coalesce(by_folder, *by_heading),
@@ -85,7 +88,8 @@ def read_export_files(spark: SparkSession, source: str, edition: str = "first")
         }
     )
     values = F.transform("positions", lambda at: null_if_missing(F.get("fields", at)))
-    records = with_exact_width(records_of(layouts.drop("header"), ",")).withColumn("values", values)
+    records = with_fields(index.records(layouts.drop("header")), ",")
+    records = matching_header(records, F.size("fields") == F.col("width")).withColumn("values", values)
     texts = cells_to_columns(records.select("path", "record_no", "level", "values"), "values", LINE)
     typed = {field.name: F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(LINE_SCHEMA)}
     defaults = {"edition": F.coalesce("edition", F.lit(edition)), "atc_level": F.coalesce("atc_level", "level")}
@@ -93,13 +97,22 @@ def read_export_files(spark: SparkSession, source: str, edition: str = "first")
 
 
 def read_exports(spark: SparkSession, source: str | DataFrame, edition: str = "first") -> DataFrame:
-    """``read_export_files`` as export lines; a table of lines passes through.
+    """Export lines from their CSV files; a table of lines passes through.
 
-    Files that come straight from the monthly job have no line ids. All lines are then numbered in file order.
+    What ``write_exports`` or the monthly job wrote is scanned by Spark's reader under its schema, and anything else
+    goes through ``read_export_files``. Unless all lines have ids, they are numbered in file order.
     """
     if isinstance(source, DataFrame):
         return source
-    lines = materialize(read_export_files(spark, source, edition))
-    if not lines.where(F.col("line_id").isNull()).isEmpty():
+    folder = current(spark, source)
+    scan = read_written_csv(spark, folder) if is_written_csv(spark, folder) else None
+    if scan is not None and set(scan.columns) == set(LINE):
+        return map_text_columns(scan, null_if_missing).select(*LINE)
+    if scan is not None and set(scan.columns) == {"office_id", "atc_level", *DATA}:
+        place = {"path": F.col("_metadata.file_path"), "record_no": F.monotonically_increasing_id()}
+        lines = materialize(map_text_columns(scan.withColumns(place | {"edition": F.lit(edition)}), null_if_missing))
+    else:
+        lines = materialize(read_export_files(spark, source, edition))
+    if "line_id" not in lines.columns or not lines.where(F.col("line_id").isNull()).isEmpty():
         lines = with_row_position(lines.drop("line_id"), ["path", "record_no"], name="line_id")
     return lines.select(*LINE)

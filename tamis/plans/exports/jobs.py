@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tamis.functions.conditions import any_null
 from tamis.operators.reshape import union_aligned
 from tamis.plans.exports import audits, editions
-from tamis.plans.exports.files import DATA, EDITIONS, FIGURE, of_edition, read_export_files, read_exports
+from tamis.plans.exports.files import (
+    DATA,
+    EDITIONS,
+    FIGURE,
+    LINE,
+    of_edition,
+    read_export_files,
+    read_exports,
+    write_exports,
+)
 from tamis.runtime import materialize, run_together
 from tamis.sources.outputs import publish, publish_tables
 
@@ -44,6 +53,17 @@ def audit_level_files(
     return publish_tables(output, findings)["level_summary"]
 
 
+def publish_editions(lines: DataFrame, output: str, table: str) -> DataFrame:
+    """Publish the editions in order as the versions of ``exports``, and return the catalog's ``table`` of the newest.
+
+    Each is written once, as CSV. An edition without lines does not replace the one before it.
+    """
+    for edition in EDITIONS:
+        if edition == EDITIONS[0] or not of_edition(lines, edition).isEmpty():
+            write_exports(of_edition(lines, edition), f"{output}/exports", table)
+    return lines.sparkSession.table(table).select(*LINE)
+
+
 def merge_editions(lines: DataFrame, output: str) -> DataFrame:
     """Load the first edition into the table ``figures``, merge the second into it, and return the table.
 

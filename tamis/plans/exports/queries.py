@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tamis.plans.exports import audits, editions, files, jobs, reports, series
 from tamis.plans.reimbursement import YEARS
-from tamis.runtime import scratch_folder
+from tamis.runtime import materialize, scratch_folder
 from tamis.sources.delimited import write_csv, write_csv_crlf
 from tamis.sources.tables import read_table
 
@@ -22,12 +24,20 @@ def reimbursement_export_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 def export_csv_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Write the exports as CSV, one output per level, and read them back with their types."""
-    return files.read_exports(spark, files.write_exports(_lines(spark, tables), scratch_folder(spark)))
+    output = scratch_folder(spark)
+    files.write_exports(_lines(spark, tables), output)
+    return files.read_exports(spark, output)
+
+
+def current_export_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish each edition in turn under one table name, and return what SQL users then see there: the last alone."""
+    return jobs.publish_editions(_lines(spark, tables), scratch_folder(spark), f"exports_{uuid.uuid4().hex}")
 
 
 def level_export_files_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Export each edition as level files, the second with CRLF, and audit and compare what is read back."""
-    lines, output = _lines(spark, tables), scratch_folder(spark)
+    output, file = scratch_folder(spark), ["edition", "atc_level"]
+    lines = materialize(_lines(spark, tables).select(*file, *files.DATA), partition_by=file)
     folders = {edition: f"{output}/{edition}" for edition in files.EDITIONS}
     for (edition, folder), write in zip(folders.items(), (write_csv, write_csv_crlf)):
         files.write_level_files(files.of_edition(lines, edition), folder, write)

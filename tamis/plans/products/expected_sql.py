@@ -105,6 +105,20 @@ FROM (
     FROM product_rows) p
 """
 
+PRODUCT_CONVERSION_REPORT = f"""
+WITH headed AS (SELECT *, [c.heading FOR c IN cells] AS headings FROM product_rows),
+named AS (SELECT *, unnest(list_distinct(headings)) AS heading FROM headed),
+written AS (SELECT report_year, heading, cells[list_position(headings, heading)].val AS val FROM named),
+counted AS (
+    SELECT report_year, count(DISTINCT heading) AS n_headings, count({numeric("val")}) AS n_numbers,
+           count(nullif(val, '')) - n_numbers AS n_coerced
+    FROM written GROUP BY report_year
+)
+SELECT report_year::VARCHAR AS folder, coalesce(max(n_headings), 0) AS n_headings, count(*) AS n_rows,
+       coalesce(max(n_numbers), 0) AS n_numbers, coalesce(max(n_coerced), 0) AS n_coerced
+FROM product_rows LEFT JOIN counted USING (report_year) GROUP BY report_year
+"""
+
 PRODUCT_CLASS_JOIN_INFLATION = f"""
 WITH {_ROWS}
 SELECT office_id, report_year, code_atc5, count(*) FILTER (half = 'head') AS n_head,

@@ -2,27 +2,31 @@
 
 An export has a CSV folder per year, with identifying columns up to ``taux`` and then a column per heading; a very wide
 year continues in ``2021~2`` and so on. Offices share these files, so ``_columns`` says which columns are whose.
+Without that table, every office is taken to have all columns of its year.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.filesystem import list_names
+from tamis.filesystem import exists, list_names
 from tamis.functions.conditions import any_null
+from tamis.functions.names import column, quoted
 from tamis.functions.numbers import or_zero, to_numeric
 from tamis.functions.text import is_numeric_text, null_if_missing
 from tamis.operators import reshape
 from tamis.operators.joins import join_lookup
 from tamis.plans.products.sheets import DESCRIPTIVE, EXPORTED, OFFICE_YEAR
 from tamis.plans.products.yearly import SHEET_PAIR, as_cells, column_names
-from tamis.runtime import run_together
-from tamis.sources.csv_files import read_csv_fields
+from tamis.runtime import observed, run_together
+from tamis.sources.csv_files import read_csv_texts
 from tamis.sources.delimited import write_csv
 from tamis.sources.outputs import current, publish_folder
 from tamis.sources.tables import write_parquet
@@ -32,11 +36,26 @@ _POSITION_TYPES = {
     "office_id": "bigint",
     "report_year": "int",
     "half": "string",
-    **dict.fromkeys(["row_pos", "head_row", "tail_row", "head_pos", "tail_pos"], "bigint"),
+    **dict.fromkeys([reshape.ROW_ID, "row_pos", "head_row", "tail_row", "head_pos", "tail_pos"], "bigint"),
 }
 _OWN_COLUMNS = "_columns/by_office"
 
 
+class TypedTable(NamedTuple):
+    """A folder of an export with its types. Once ``rows`` are written, ``counts`` tells what the write saw."""
+
+    rows: DataFrame
+    n_headings: int
+    counts: Callable[[], dict]
+
+
+class _Folder(NamedTuple):
+    """Rows of identifying columns, the ``texts`` under ``headings``, and those as ``numbers``."""
+
+    rows: DataFrame
+    headings: list[str]
+
+
 def write_export(pairs: DataFrame, headings: DataFrame, output: str) -> None:
     """Publish ``join_sheets`` under its ``pair_headings``. Each pair is made once and goes straight to its file."""
     spark = pairs.sparkSession
@@ -57,36 +76,49 @@ def write_export(pairs: DataFrame, headings: DataFrame, output: str) -> None:
     publish_folder(spark, output, fill)
 
 
-def read_typed_tables(spark: SparkSession, export: str) -> dict[str, DataFrame]:
+def read_typed_tables(spark: SparkSession, export: str) -> dict[str, TypedTable]:
     """Each folder of an export with its types: descriptions as text, every heading as a number.
 
-    The product code stays text, to keep its leading zeros, and is added as a number in ``cip13_number``.
+    The product code stays text, to keep its leading zeros, and is added as a number in ``cip13_number``. The counts are
+    ``n_rows``, ``n_numbers``, and ``n_coerced``: the filled cells that were no number and became null.
     """
 
-    def typed(_: str, rows: DataFrame, headings: list[str]) -> DataFrame:
-        return reshape.cells_to_columns(rows.withColumn("cip13_number", to_numeric("cip13")), "numbers", headings)
+    def typed(rows: DataFrame, headings: list[str]) -> TypedTable:
+        n_numbers = F.size(F.array_compact("numbers"))
+        sizes = {"n_numbers": n_numbers, "n_coerced": F.size(F.filter("texts", lambda text: text != "")) - n_numbers}
+        rows = rows.withColumns(sizes | {"cip13_number": to_numeric("cip13")}).drop("texts")
+        rows, counts = observed(rows, n_rows=F.count("*"), **{name: or_zero(F.sum(name)) for name in sizes})
+        return TypedTable(reshape.cells_to_columns(rows.drop(*sizes), "numbers", headings), len(headings), counts)
 
-    return _read_folders(spark, export, typed)
+    return {name: typed(*folder) for name, folder in _read_folders(spark, export).items()}
 
 
 def read_pairs(spark: SparkSession, export: str) -> tuple[DataFrame, DataFrame]:
     """What ``write_export`` wrote: each pair with the numbers of its ``empty_columns``, and each office's columns."""
 
-    def filled(folder: str, rows: DataFrame, _: list[str]) -> DataFrame:
-        offset = (int(folder.partition("~")[2] or 1) - 1) * reshape.COLUMNS_PER_TABLE
+    def no_rows(names: list[str], more: str) -> DataFrame:
+        fields = [f"{name} {_POSITION_TYPES.get(name, 'string')}" for name in names]
+        return spark.createDataFrame([], ", ".join([*fields, more])).limit(0)
+
+    described, split = [*SHEET_PAIR, *EXPORTED], []
+    whole, by_header = [no_rows(described, "filled array<int>")], [no_rows(OFFICE_YEAR, "column_no int, column_name string")]
+    for name, (rows, headings) in _read_folders(spark, export).items():
+        offset = (int(name.partition("~")[2] or 1) - 1) * reshape.COLUMNS_PER_TABLE
         places = F.transform("numbers", lambda number, index: F.when(number.isNotNull(), index + offset))
-        return rows.select(*SHEET_PAIR, *EXPORTED, F.array_compact(places).alias("filled"))
-
-    parts = _read_folders(spark, export, filled)
-    fields = [f"{name} {_POSITION_TYPES.get(name, 'string')}" for name in (*SHEET_PAIR, *EXPORTED)]
-    no_pairs = spark.createDataFrame([], ", ".join([*fields, "filled array<int>"])).limit(0)
-    pairs = reshape.union_aligned([no_pairs, *parts.values()])
-    if any("~" in folder for folder in parts):
-        pairs = pairs.groupBy(*SHEET_PAIR, *EXPORTED).agg(F.flatten(F.collect_list("filled")).alias("filled"))
-    own = spark.read.parquet(f"{current(spark, export)}/{_OWN_COLUMNS}")
+        filled = rows.withColumn("filled", F.array_compact(places)).drop("texts", "numbers")
+        (split if reshape.ROW_ID in rows.columns else whole).append(filled)
+        listed = F.posexplode(F.from_json(F.lit(json.dumps(headings)), "array<string>")).alias("column_no", "column_name")
+        offices = rows.select(*OFFICE_YEAR).distinct().select("*", listed)
+        by_header.append(offices.withColumn("column_no", F.col("column_no") + offset))
+    if split:
+        rejoined = reshape.union_aligned(split).groupBy(reshape.ROW_ID, *described)
+        whole.append(rejoined.agg(F.flatten(F.collect_list("filled")).alias("filled")))
+
+    stored = f"{current(spark, export)}/{_OWN_COLUMNS}"
+    own = spark.read.parquet(stored) if exists(spark, stored) else reshape.union_aligned(by_header)
     expected = own.groupBy(*OFFICE_YEAR).agg(F.sort_array(F.collect_list("column_no")).alias("expected"))
     empty = F.array_except(F.coalesce("expected", F.array()), "filled").alias("empty_columns")
-    return join_lookup(pairs, expected, OFFICE_YEAR, "left").select(*SHEET_PAIR, *EXPORTED, empty), own
+    return join_lookup(reshape.union_aligned(whole), expected, OFFICE_YEAR, "left").select(*described, empty), own
 
 
 def pairs_with_gaps(pairs: DataFrame) -> DataFrame:
@@ -106,10 +138,10 @@ def column_audit(pairs: DataFrame, own_columns: DataFrame) -> DataFrame:
         F.count_if(_has_gap()).alias("n_rows_with_gaps"),
         F.count_if(~is_numeric_text("cip13")).alias("n_non_numeric"),
     )
-    column = [*OFFICE_YEAR, "column_no"]
-    nulls = pairs.withColumn("column_no", F.explode("empty_columns")).groupBy(*column).count()
+    place = [*OFFICE_YEAR, "column_no"]
+    nulls = pairs.withColumn("column_no", F.explode("empty_columns")).groupBy(*place).count()
     measures = (
-        own_columns.join(nulls, column, "left")
+        own_columns.join(nulls, place, "left")
         .groupBy(*OFFICE_YEAR)
         .agg(F.collect_list(F.struct("column_name", or_zero("count").alias("n_null"))).alias("measure"))
     )
@@ -130,23 +162,19 @@ def _has_gap() -> Column:
     return any_null(EXPORTED) | (F.size("empty_columns") > 0)
 
 
-def _read_folders(
-    spark: SparkSession, export: str, convert: Callable[[str, DataFrame, list[str]], DataFrame]
-) -> dict[str, DataFrame]:
-    """``convert`` of each folder's name, its rows as identifying columns and ``numbers``, and their headings."""
+def _read_folders(spark: SparkSession, export: str) -> dict[str, _Folder]:
     version = current(spark, export)
 
-    def read(folder: str) -> DataFrame:
-        header, records = read_csv_fields(spark, f"{version}/{folder}")
-        leading = header[: header.index(DESCRIPTIVE[-1]) + 1]
-        texts, measures = F.slice("fields", 1, len(leading)), F.slice("fields", len(leading) + 1, len(header))
-        parts = records.select(
-            F.transform(texts, null_if_missing).alias("texts"),
-            F.transform(measures, lambda text: F.when(text != "", to_numeric(text))).alias("numbers"),
+    def read(name: str) -> _Folder:
+        table = read_csv_texts(spark, f"{version}/{name}")
+        n_leading = table.columns.index(DESCRIPTIVE[-1]) + 1
+        leading, headings = table.columns[:n_leading], table.columns[n_leading:]
+        rows = table.select(
+            *(null_if_missing(column(each)).cast(_POSITION_TYPES.get(each, "string")).alias(each) for each in leading),
+            F.expr(f"array({', '.join(map(quoted, headings))})").cast("array<string>").alias("texts"),
         )
-        positions = {name: F.col(name).cast(kind) for name, kind in _POSITION_TYPES.items() if name in leading}
-        rows = reshape.cells_to_columns(parts, "texts", leading).withColumns(positions)
-        return convert(folder, rows, header[len(leading) :])
+        numbers = F.transform("texts", lambda text: F.when(text != "", to_numeric(text)))
+        return _Folder(rows.withColumn("numbers", numbers), headings)
 
-    folders = [name for name in list_names(spark, version) if not name.startswith(("_", "."))]
-    return dict(zip(folders, run_together(spark, [partial(read, folder) for folder in folders])))
+    names = [name for name in list_names(spark, version) if not name.startswith(("_", "."))]
+    return dict(zip(names, run_together(spark, [partial(read, name) for name in names])))

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.functions.names import quoted
 from tamis.functions.numbers import to_numeric
 from tamis.functions.text import is_numeric_text
-from tamis.operators.reshape import union_aligned, wide_tables
-from tamis.plans.products import audits, exports, yearly
+from tamis.operators.reshape import ROW_ID, stage_cells, union_aligned, wide_tables
+from tamis.plans.products import audits, exports, foreign_files, yearly
 from tamis.plans.products.sheets import DESCRIPTIVE, OFFICE_YEAR, SHEET, as_product_rows, decoded_rows
 from tamis.plans.reimbursement import HALVES, YEARS
 from tamis.plans.workbooks import deliveries
 from tamis.runtime import materialize, run_together
+from tamis.sources.csv_index import DEFAULT_ENCODING, Encodings, index_csv
 from tamis.sources.delimited import write_csv
+from tamis.sources.folders import Folder, list_folder
 from tamis.sources.outputs import publish, publish_csv, publish_parts, publish_table, publish_tables
 
 CLASS_KEY = ("Code ATC5",)
@@ -25,6 +29,18 @@ PRODUCT_KEY = ("CIP13", "Taux de remboursement")
 
 _ROW = [*SHEET, "row_pos"]
 _SUMMARISED = [*_ROW, "cip13", "cip13_number", "nom_court", "libelle_atc2"]
+_REPORT = pa.schema({"folder": pa.string(), **dict.fromkeys(["n_headings", "n_rows", "n_numbers", "n_coerced"], pa.int64())})
+
+
+class Conversion(NamedTuple):
+    """The stored Parquet ``tables`` by folder name, and a ``report`` with the counts of each."""
+
+    tables: dict[str, DataFrame]
+    report: list[dict]
+
+    def report_table(self, spark: SparkSession) -> DataFrame:
+        """The report with a row per folder."""
+        return spark.createDataFrame(pa.Table.from_pylist(self.report, _REPORT)).coalesce(1)
 
 
 def load_rows(spark: SparkSession, workbooks: str | DataFrame, output: str, years: Sequence[int] = YEARS) -> DataFrame:
@@ -133,36 +149,69 @@ def audit_export(spark: SparkSession, export: str, output: str) -> DataFrame:
     return publish_tables(output, findings)["column_audit"]
 
 
-def convert_to_parquet(spark: SparkSession, export: str, output: str) -> dict[str, DataFrame]:
-    """Publish each folder of product CSV files under ``export`` as ``parquet``, and return the stored tables."""
+def audit_csv_files(
+    spark: SparkSession, files: str | Folder, output: str, encodings: Encodings = DEFAULT_ENCODING
+) -> DataFrame:
+    """Audit a product CSV file from elsewhere, or a folder of them, each under its own header.
+
+    Publishes ``column_audit``, which is returned, the records in ``non_numeric_codes``, ``records_with_gaps`` and
+    ``overlong_records``, and ``unloaded_files`` with the reason for each.
+    """
+    index = index_csv(list_folder(spark, files), ",", encodings)
+    records = materialize(foreign_files.checked_records(index))
+    findings = {
+        "column_audit": foreign_files.column_audit(index, records),
+        **foreign_files.listings(records),
+        "unloaded_files": index.unloaded,
+    }
+    return publish_tables(output, findings)["column_audit"]
+
+
+def convert_to_parquet(spark: SparkSession, export: str, output: str) -> Conversion:
+    """Publish each folder of product CSV files under ``export`` as ``parquet``, and count on the way what it holds."""
     typed = exports.read_typed_tables(spark, export)
     if not typed:
         raise FileNotFoundError(f"No product exports in {export}.")
-    stored = publish_parts(spark, typed, f"{output}/parquet")
-    return {name: spark.read.schema(table.schema).parquet(stored[name]) for name, table in typed.items()}
+    stored = publish_parts(spark, {name: table.rows for name, table in typed.items()}, f"{output}/parquet")
+    return Conversion(
+        {name: spark.read.schema(table.rows.schema).parquet(stored[name]) for name, table in typed.items()},
+        [{"folder": name, "n_headings": table.n_headings, **table.counts()} for name, table in typed.items()],
+    )
+
+
+def export_and_convert(product_rows: DataFrame, output: str) -> Conversion:
+    """Publish each year's rows as wide ``csv``, and convert those files to ``parquet``. A lost row fails the job."""
+    spark = product_rows.sparkSession
+    rows, headings, n_rows = stage_cells(product_rows.select(*_ROW, *DESCRIPTIVE, "cells"), "report_year")
+    if not n_rows:
+        return Conversion({}, [])
+    publish_parts(spark, wide_tables(rows, "report_year", headings), f"{output}/csv", write_csv)
+    conversion = convert_to_parquet(spark, f"{output}/csv", output)
+    if (n_converted := sum(each["n_rows"] for each in conversion.report if "~" not in each["folder"])) != n_rows:
+        raise RuntimeError(f"{n_rows} rows were exported to {output}, but {n_converted} were converted.")
+    return conversion
 
 
 def convert_through_csv(product_rows: DataFrame, output: str) -> DataFrame:
-    """Publish each year's rows as wide ``csv``, convert those files to ``parquet``, and summarise what that holds."""
-    spark, rows = product_rows.sparkSession, product_rows.select(*_ROW, *DESCRIPTIVE, "cells")
-    tables = wide_tables(materialize(rows, partition_by=["report_year"]), "report_year")
-    if not tables:
-        return _row_summary([rows.drop("cells").withColumn("cip13_number", to_numeric("cip13"))])
-    publish_parts(spark, tables, f"{output}/csv", write_csv)
+    """``export_and_convert``, and a summary of each row that the Parquet output holds."""
     years = defaultdict(list)
-    for name, table in convert_to_parquet(spark, f"{output}/csv", output).items():
+    for name, table in export_and_convert(product_rows, output).tables.items():
         years[name.partition("~")[0]].append(table)
+    if not years:
+        return _row_summary([product_rows.select(*_ROW, *DESCRIPTIVE, to_numeric("cip13").alias("cip13_number"))])
     return union_aligned(map(_row_summary, years.values()))
 
 
 def _row_summary(column_groups: Sequence[DataFrame]) -> DataFrame:
+    key = _SUMMARISED if len(column_groups) == 1 else [ROW_ID, *_SUMMARISED]
+
     def summary(table: DataFrame) -> DataFrame:
-        measures = ", ".join(quoted(name) for name in table.columns if name not in (*_SUMMARISED, *DESCRIPTIVE))
+        measures = ", ".join(map(quoted, table.columns[table.columns.index("cip13_number") + 1 :]))
         values = F.array_compact(F.expr(f"array({measures})").cast("array<double>"))
-        return table.withColumn("_values", values).select(
-            *_SUMMARISED, F.size("_values").alias("n_values"), F.array_max("_values").alias("max_value")
+        return table.select(*key, values.alias("values")).select(
+            *key, F.size("values").alias("n_values"), F.array_max("values").alias("max_value")
         )
 
     parts = union_aligned(map(summary, column_groups))
     totals = [F.sum("n_values").cast("int").alias("n_values"), F.max("max_value").alias("max_value")]
-    return parts if len(column_groups) == 1 else parts.groupBy(*_SUMMARISED).agg(*totals)
+    return parts if len(column_groups) == 1 else parts.groupBy(*key).agg(*totals).drop(ROW_ID)

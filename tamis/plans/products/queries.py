@@ -45,6 +45,11 @@ def product_csv_to_parquet(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.convert_through_csv(_product_rows(spark, tables), scratch_folder(spark))
 
 
+def product_conversion_report(spark: SparkSession, tables: str) -> DataFrame:
+    """What converting each yearly product CSV export to Parquet kept, and how many filled cells it turned into nulls."""
+    return jobs.export_and_convert(_product_rows(spark, tables), scratch_folder(spark)).report_table(spark)
+
+
 def product_year_wide(spark: SparkSession, tables: str) -> DataFrame:
     """One wide numeric row per product and year, joined on product code and rate."""
     return jobs.export_wide(spread(_product_rows(spark, tables)), scratch_folder(spark))

@@ -110,7 +110,7 @@ def join_sheets(sheets: DataFrame, key_headings: Sequence[str]) -> DataFrame:
     """
     keys = {f"key_{index}": heading for index, heading in enumerate(key_headings)}
     on = [*OFFICE_YEAR, *keys]
-    head, tail = split_halves(materialize(_keyed_rows(sheets, keys)))
+    head, tail = split_halves(materialize(_keyed_rows(sheets, keys), partition_by=["report_year"]))
     marked = _with_last_partner(head, tail, on)
     pairs = join_on_key(marked, tail.select(*on, "row_no", "headings", "vals"), on, suffixes=("", "_tail"))
     return pairs.where(differs("row_no_tail", "last_partner")).select(

@@ -1,7 +1,7 @@
 """Load catalogue CSV files: semicolons, decimal commas, and a header that differs from file to file.
 
-Catalogue files are a table of ``file_id, file_name, csv_text``, or a folder that is read as one. Each file's header
-is resolved once, before its records are exploded, so any mix of layouts loads in one pass without a join.
+Catalogue files are a table of ``file_id, file_name, csv_text``, or an indexed folder. Each file's header is resolved
+once, before its records are read, so any mix of layouts loads in one pass.
 """
 
 from __future__ import annotations
@@ -17,24 +17,40 @@ from tamis.functions.numbers import BIGINT_TEXT, COMMA_DECIMAL, comma_to_numeric
 from tamis.functions.text import MISSING_TOKENS, ascii_lower, null_if_missing
 from tamis.operators.reshape import cell, column_groups
 from tamis.plans.vehicles.cleaning import NUMBER_COLUMNS, TEXT_COLUMNS, normalized
-from tamis.sources.csv_files import records_of, with_header
-from tamis.sources.csv_pieces import read_csv_pieces
+from tamis.sources.csv_files import records_of, with_fields, with_header
+from tamis.sources.csv_index import DEFAULT_ENCODING, CsvIndex, Encodings, index_csv
+from tamis.sources.folders import Folder, list_folder
 
 SEPARATOR = ";"
 RECORD = ["file_id", "record_no"]
 # Each type also fits the values of those before it.
 _TYPES = ["empty", "bigint", "double", "string"]
 
+Catalogues = DataFrame | CsvIndex
 
-def read_catalogue_files(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    """The ``*.csv`` files under a folder as a table of files; such a table passes through.
 
-    A large file becomes several rows, each with the number of ``records_before`` it.
-    """
-    if isinstance(source, DataFrame):
-        return source
-    pieces = read_csv_pieces(spark, source, SEPARATOR)
-    return pieces.withColumn("file_id", F.xxhash64("path")).withColumnRenamed("path", "file_name")
+def read_catalogue_files(
+    spark: SparkSession, source: str | Folder | Catalogues, encodings: Encodings = DEFAULT_ENCODING
+) -> Catalogues:
+    """Index all files under a folder, whatever their names and compression. A table or an index passes through."""
+    return source if isinstance(source, Catalogues) else index_csv(list_folder(spark, source), SEPARATOR, encodings)
+
+
+def _file_id() -> Column:
+    return F.xxhash64("path").alias("file_id")
+
+
+def _headed(files: Catalogues) -> DataFrame:
+    """The files that have a ``header``, with their ``file_id`` and ``file_name``."""
+    if isinstance(files, DataFrame):
+        return with_header(files, SEPARATOR)
+    return files.loaded.select("path", _file_id(), F.col("path").alias("file_name"), "header")
+
+
+def _records(files: Catalogues, layouts: DataFrame) -> DataFrame:
+    """The records of these ``_headed`` files, with their ``fields``."""
+    records = records_of(layouts, SEPARATOR) if isinstance(files, DataFrame) else files.records(layouts)
+    return with_fields(records, SEPARATOR)
 
 
 def _clean_name(raw_name: Column) -> Column:
@@ -46,23 +62,23 @@ def _type_number(value: Column) -> Column:
     return F.when(value.rlike(BIGINT_TEXT), 1).when(value.rlike(COMMA_DECIMAL), 2).when(value.isNotNull(), 3)
 
 
-def _named_records(files: DataFrame, **per_file: Column) -> DataFrame:
+def _named_records(files: Catalogues, **per_file: Column) -> DataFrame:
     """Every record with its ``rejection``, and with what ``per_file`` derives from the file's column ``names``."""
     layouts = _with_names(files).withColumns({"width": F.size("names"), **per_file}).drop("names", "header")
     reason = F.format_string("%d fields under a header of %d", F.size("fields"), "width").alias("reason")
     rejection = F.when(F.size("fields") > F.col("width"), F.struct("file_name", reason, "record"))
-    return records_of(layouts, SEPARATOR).withColumn("rejection", rejection)
+    return _records(files, layouts).withColumn("rejection", rejection)
 
 
-def _with_names(files: DataFrame) -> DataFrame:
+def _with_names(files: Catalogues) -> DataFrame:
     def name(heading: Column) -> Column:
         plain = ascii_lower(_clean_name(heading))
         return F.when(F.length(plain) == F.octet_length(plain), plain).otherwise(F.lower(plain))
 
-    return with_header(files, SEPARATOR).withColumn("names", F.transform("header", name))
+    return _headed(files).withColumn("names", F.transform("header", name))
 
 
-def parse_catalogue(files: DataFrame) -> DataFrame:
+def parse_catalogue(files: Catalogues) -> DataFrame:
     """Every record's typed study columns, or its ``rejection``; ``accepted`` and ``rejected`` part the two.
 
     A record with more fields than its header is rejected, since its values cannot be told apart; a shorter one is
@@ -86,7 +102,7 @@ def parse_catalogue(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_all_columns(files: DataFrame) -> DataFrame:
+def parse_all_columns(files: Catalogues) -> DataFrame:
     """``parse_catalogue`` for every column that a file has: a record's values as text ``cells``, without the nulls."""
     names = F.col("names")
     firsts = F.transform(names, lambda name, at: F.when((name != "") & (F.array_position(names, name) == at + 1), name))
@@ -95,7 +111,7 @@ def parse_all_columns(files: DataFrame) -> DataFrame:
     return _named_records(files, headings=firsts).select(*RECORD, filled.alias("cells"), "rejection")
 
 
-def profile_columns(files: DataFrame, vehicles: DataFrame) -> DataFrame:
+def profile_columns(files: Catalogues, vehicles: DataFrame) -> DataFrame:
     """The type and the gaps of every column that any header names, over the accepted ``parse_all_columns``."""
     declared = _with_names(files).select("file_id", F.explode(F.array_remove("names", "")).alias("column_name"))
     observed = (
@@ -127,7 +143,7 @@ def typed_tables(vehicles: DataFrame, types: Mapping[str, str]) -> dict[object,
     conversions, tables = {"bigint": lambda text: text.cast("bigint"), "double": comma_to_numeric}, {}
     kinds = iter(types.values())
     for name, table in column_groups(vehicles, list(types), "columns").items():
-        kind_of = dict(zip(table.columns[len(RECORD) :], kinds))
+        kind_of = dict(zip(table.columns[table.columns.index(RECORD[-1]) + 1 :], kinds))
         converted = {each: conversions[kind](column(each)) for each, kind in kind_of.items() if kind in conversions}
         tables[name] = table.withColumns(converted)
     return tables
@@ -143,11 +159,33 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("rejection.reason").isNotNull()).select(*RECORD, "rejection.*")
 
 
-def infer_schemas(files: DataFrame) -> DataFrame:
+def file_accounts(index: CsvIndex, parsed: DataFrame) -> DataFrame:
+    """What became of every file of a folder, and what its ``parse_catalogue`` gave.
+
+    ``n_records`` and ``n_rejected`` count its records, ``n_values`` the filled study columns of the accepted ones, and
+    ``marques`` lists their brands. A file that was not loaded has the ``reason``, and nothing to count.
+    """
+    is_accepted = F.col("rejection.reason").isNull()
+    n_filled = sum(F.col(name).isNotNull().cast("int") for name in (*TEXT_COLUMNS, *NUMBER_COLUMNS))
+    counts = {
+        "n_records": F.count_if(is_accepted),
+        "n_rejected": F.count_if(~is_accepted),
+        "n_values": F.sum(F.when(is_accepted, n_filled)),
+    }
+    totals = parsed.groupBy("file_id").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.sort_array(F.collect_set(F.when(is_accepted, F.col("marque")))).alias("marques"),
+    )
+    files = index.files.select(_file_id(), "file_name", "encoding", "compression", "status", "reason")
+    filled = {name: or_zero(name) for name in counts} | {"marques": F.coalesce("marques", F.array())}
+    return files.join(totals, "file_id", "left").withColumns(filled)
+
+
+def infer_schemas(files: Catalogues) -> DataFrame:
     """Each file's columns: their names as written and as plain identifiers, narrowest type and count of values."""
-    headed, field = with_header(files, SEPARATOR), F.col("field")
+    headed, field = _headed(files), F.col("field")
     observed = (
-        records_of(headed.select("file_id", "csv_text", F.size("header").alias("width")), SEPARATOR)
+        _records(files, headed.withColumn("width", F.size("header")).drop("header"))
         .where(F.size("fields") <= F.col("width"))
         .select("file_id", F.posexplode_outer("fields").alias("col_pos", "field"))
         .where(~field.isin(*MISSING_TOKENS))

@@ -8,43 +8,66 @@ from pyspark.sql import functions as F
 from tamis.operators.columns import drop_columns
 from tamis.operators.profiling import column_verdicts, missing_value_profile
 from tamis.plans.vehicles import catalogue, cleaning, reports
-from tamis.plans.vehicles.catalogue import RECORD, accepted, parse_catalogue, read_catalogue_files, rejected
+from tamis.plans.vehicles.catalogue import RECORD, Catalogues, accepted, parse_catalogue, read_catalogue_files, rejected
 from tamis.runtime import materialize
+from tamis.sources.csv_index import DEFAULT_ENCODING, CsvIndex, Encodings
+from tamis.sources.folders import Folder
 from tamis.sources.outputs import publish, publish_parts, publish_table, publish_tables
 
 
-def ingest_catalogues(spark: SparkSession, catalogues: str | DataFrame, output: str) -> DataFrame:
+def ingest_catalogues(spark: SparkSession, catalogues: str | Catalogues, output: str) -> DataFrame:
     """Load a folder or table of catalogue files.
 
-    Publishes ``vehicles``, which is returned, and ``rejected_records``.
+    Publishes ``vehicles``, which is returned, and what was set aside: ``rejected_records`` and, of a folder,
+    ``unloaded_files`` with the reason for each.
     """
-    parsed = materialize(parse_catalogue(read_catalogue_files(spark, catalogues)))
-    return publish_tables(output, {"vehicles": accepted(parsed), "rejected_records": rejected(parsed)})["vehicles"]
+    files = read_catalogue_files(spark, catalogues)
+    parsed = materialize(parse_catalogue(files))
+    return publish_tables(output, {"vehicles": accepted(parsed), **_set_aside(files, parsed)})["vehicles"]
+
+
+def take_in_folder(
+    spark: SparkSession, folder: str | Folder, output: str, encodings: Encodings = DEFAULT_ENCODING
+) -> DataFrame:
+    """``ingest_catalogues`` for a delivery whose files may be compressed, oddly named, damaged or in other encodings.
+
+    Also publishes ``files``, which is returned and accounts for every one of them. A faulty file gives no record.
+    """
+    files = read_catalogue_files(spark, folder, encodings)
+    parsed = materialize(parse_catalogue(files))
+    loaded = {"vehicles": accepted(parsed), "files": catalogue.file_accounts(files, parsed)}
+    return publish_tables(output, loaded | _set_aside(files, parsed))["files"]
+
 
+def _set_aside(files: Catalogues, parsed: DataFrame) -> dict[str, DataFrame]:
+    unloaded = {"unloaded_files": files.unloaded} if isinstance(files, CsvIndex) else {}
+    return {"rejected_records": rejected(parsed), **unloaded}
 
-def profile_catalogues(spark: SparkSession, catalogues: str | DataFrame, output: str) -> DataFrame:
+
+def profile_catalogues(spark: SparkSession, catalogues: str | Catalogues, output: str) -> DataFrame:
     """Take a first look at a folder or table of catalogue files, with all the columns that any of them has.
 
-    Publishes ``column_profile``, which is returned, the whole ``catalogue`` in the types found, and
-    ``rejected_records``.
+    Publishes ``column_profile``, which is returned, the whole ``catalogue`` in the types found, and what
+    ``ingest_catalogues`` sets aside.
     """
     files = read_catalogue_files(spark, catalogues)
     parsed = materialize(catalogue.parse_all_columns(files))
     vehicles = accepted(parsed)
-    findings = {"column_profile": catalogue.profile_columns(files, vehicles), "rejected_records": rejected(parsed)}
+    findings = {"column_profile": catalogue.profile_columns(files, vehicles), **_set_aside(files, parsed)}
     profile = publish_tables(output, findings)["column_profile"]
     types = dict(sorted(profile.select("column_name", "data_type").toLocalIterator()))
     publish_parts(spark, catalogue.typed_tables(vehicles, types), f"{output}/catalogue")
     return profile
 
 
-def run_study(spark: SparkSession, catalogues: str | DataFrame, output: str) -> DataFrame:
+def run_study(spark: SparkSession, catalogues: str | Catalogues, output: str) -> DataFrame:
     """Run the whole study on a folder or table of catalogue files, and return its means by energy and brand.
 
     Publishes those as ``emission_means``, with ``scored_vehicles``, ``energy_report``, ``brand_report``,
-    ``missing_before_cleaning``, ``missing_after_cleaning`` and ``rejected_records``.
+    ``missing_before_cleaning``, ``missing_after_cleaning`` and what ``ingest_catalogues`` sets aside.
     """
-    parsed = materialize(parse_catalogue(read_catalogue_files(spark, catalogues)))
+    files = read_catalogue_files(spark, catalogues)
+    parsed = materialize(parse_catalogue(files))
     vehicles = accepted(parsed)
     scored = publish_table(cleaning.clean_catalogue(vehicles, ids=RECORD), f"{output}/scored_vehicles")
     results = {
@@ -53,7 +76,7 @@ def run_study(spark: SparkSession, catalogues: str | DataFrame, output: str) ->
         "brand_report": reports.brand_report(scored),
         "missing_before_cleaning": missing_value_profile(vehicles.drop(*RECORD)),
         "missing_after_cleaning": missing_value_profile(scored.drop(*RECORD)),
-        "rejected_records": rejected(parsed),
+        **_set_aside(files, parsed),
     }
     return publish_tables(output, results)["emission_means"]
 

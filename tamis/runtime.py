@@ -13,7 +13,7 @@ from pathlib import Path
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tamis.filesystem import create_transient_folder
 from tamis.functions.names import columns
@@ -22,6 +22,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_ACTIONS = 8
 # By default, Spark does not cut a file into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_PER_TASK = 64 << 20
 
 T = TypeVar("T")
 
@@ -64,6 +65,23 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder).select(*columns(df.columns))
 
 
+def observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Callable[[], dict]]:
+    """Have ``aggregates`` of ``df`` gathered while it is written, instead of in a pass of their own.
+
+    Write the table that is returned, and only then call the function for their values. Those must be of bounded size.
+    """
+    observation = Observation()
+
+    def values() -> dict:
+        # Spark reports nothing about rows that it could tell beforehand to be none.
+        if observation._jo.getRow().length() == 0:
+            return df.limit(0).agg(*named).first().asDict()
+        return observation.get
+
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return df.observe(observation, *named), values
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors during a block of actions. Lost blocks are recomputed from lineage."""
@@ -79,6 +97,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for_bytes(spark: SparkSession, n_bytes: int) -> int:
+    """How many tasks should share this much input: one per core, and more if they would get long."""
+    return max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
+
+
 def _is_too_small_for_all_cores(df: DataFrame) -> bool:
     """By Spark's own estimate of the size of ``df``, under which an unknown size counts as huge."""
     n_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

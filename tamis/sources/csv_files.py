@@ -1,22 +1,35 @@
-"""Reading CSV files of any size, with LF or CRLF and with quoted line breaks, on all tasks.
+"""Reading CSV: folders of files with one header as a table, and whole texts that are cells of a table as records.
 
-Spark's own reader gives each file that may hold quoted line breaks to a single task.
+A folder that ``write_csv`` wrote goes straight to Spark's reader. Any other is read through a ``csv_index``, which hands
+Spark's parser the records of each range, so that even one huge file with quoted line breaks is read by all tasks.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tamis.filesystem import qualified
-from tamis.functions.text import null_if_missing
-from tamis.operators.columns import infer_numeric_columns, with_computed_once
-from tamis.operators.reshape import cells_to_columns
+from tamis.functions.names import column, quoted
+from tamis.functions.text import MISSING_TOKENS
+from tamis.operators.columns import infer_numeric_columns, unique_names, with_computed_once
 from tamis.runtime import balanced, spread
-from tamis.sources.csv_pieces import read_csv_pieces
-from tamis.sources.delimited import csv_fields, csv_header, csv_records
+from tamis.sources.csv_index import DEFAULT_ENCODING, CsvIndex, Encodings, index_csv
+from tamis.sources.delimited import (
+    csv_fields,
+    csv_header,
+    csv_records,
+    is_written_csv,
+    parsed_record,
+    read_written_csv,
+)
+from tamis.sources.folders import BAD_ENCODING, DAMAGED, EMPTY, LOADED, Folder, list_folder
+
+_LOG = logging.getLogger(__name__)
+_NAMED_FOLDER = r"(?<![^/])([^/=]+)=([^/]*)/"
 
 
 def with_header(texts: DataFrame, separator: str) -> DataFrame:
@@ -26,71 +39,113 @@ def with_header(texts: DataFrame, separator: str) -> DataFrame:
 
 
 def records_of(texts: DataFrame, separator: str) -> DataFrame:
-    """In place of ``csv_text``, the records under its header: ``record_no`` from 1, ``record`` and ``fields``.
-
-    The numbers run on from ``records_before``, if there is such a column.
-    """
-    before = F.col("records_before") if "records_before" in texts.columns else F.lit(0)
+    """In place of ``csv_text``, each ``record`` under its header, with ``record_no`` from 1."""
     records = (
         texts.select("*", F.posexplode(csv_records("csv_text", separator)).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("record_no", before.cast("bigint") + F.col("record_no"))
-        .drop("csv_text", "records_before")
+        .withColumn("record_no", F.col("record_no").cast("bigint"))
+        .drop("csv_text")
     )
-    # Files differ greatly in size. Finding the records is cheap, and the work on their fields is then shared evenly.
-    return with_computed_once(balanced(records), "fields", csv_fields("record", separator))
+    # Texts differ greatly in size. Finding the records is cheap, and the work on their fields is then shared evenly.
+    return balanced(records)
+
 
+def with_fields(records: DataFrame, separator: str) -> DataFrame:
+    """Add the ``fields`` of each ``record``, however many it has."""
+    return with_computed_once(records, "fields", csv_fields("record", separator))
 
-def with_exact_width(records: DataFrame) -> DataFrame:
-    """Make a job fail on a record whose number of ``fields`` is not its header's ``width``."""
+
+def matching_header(records: DataFrame, does_match: Column) -> DataFrame:
+    """Make a job fail, with the ``path`` and the ``record_no``, on a record that does not match its header."""
     problem = F.raise_error(F.format_string("Record %d of %s does not match its header.", "record_no", "path"))
-    return records.where(F.when(F.size("fields") == F.col("width"), True).otherwise(problem))
+    return records.where(F.when(does_match, True).otherwise(problem))
 
 
-def folder_columns(spark: SparkSession, root: str) -> Column:
-    """The ``name`` and ``value`` of each folder such as ``year=2021`` between ``root`` and a file's ``path``."""
-    steps = F.array_remove(F.split(F.regexp_replace("path", r"[^/]*\z", ""), "/"), "")
-    depth = len([step for step in qualified(spark, root).split("/") if step])
+def folder_columns() -> Column:
+    """The ``name`` and ``value`` of each folder such as ``year=2021`` in a ``file_name``."""
 
     def unescaped(text: Column) -> Column:
-        return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-    def parsed(step: Column) -> Column:
-        # The writer escaped the folder's name once, and the path as a URL escapes it again.
-        name, value = (unescaped(unescaped(F.regexp_extract(step, "([^=]*)=(.*)", group))) for group in (1, 2))
-        return F.struct(name.alias("name"), F.nullif(value, F.lit("__HIVE_DEFAULT_PARTITION__")).alias("value"))
+    def parsed(name: Column, value: Column) -> Column:
+        value = F.nullif(unescaped(value), F.lit("__HIVE_DEFAULT_PARTITION__"))
+        return F.struct(unescaped(name).alias("name"), value.alias("value"))
 
-    return F.transform(F.filter(steps, lambda step, index: (index >= depth) & step.contains("=")), parsed)
+    return F.zip_with(*(F.regexp_extract_all("file_name", F.lit(_NAMED_FOLDER), group) for group in (1, 2)), parsed)
 
 
-def read_csv_fields(spark: SparkSession, path: str, separator: str = ",") -> tuple[list[str], DataFrame]:
-    """The header that the ``*.csv`` files at or under ``path`` share, and the ``fields`` of their records.
+def refuse_faulty_files(index: CsvIndex, **of_loaded: Column) -> Row:
+    """Raise ``ValueError`` if any file is damaged or badly encoded, and log those that are passed over or empty.
 
-    ``folder_columns`` come last. No header or differing ones raise, and a record that does not match its header
-    fails the job.
+    Returns the least and the greatest value among the loaded files of each of ``of_loaded``, from the same pass.
     """
-    texts = read_csv_pieces(spark, path, separator).withColumn("folders", folder_columns(spark, path))
-    first_record = csv_header("csv_text", separator)
-    names = texts.where(first_record != "").select(csv_fields(first_record, separator), "folders.name")
-    found = names.distinct().take(2)
-    if not found:
-        raise FileNotFoundError(f"There is no CSV file with a header in {path}.")
-    (header, in_folders), *others = found
-    if others:
-        raise ValueError(f"The files in {path} have different headers: {header} and {others[0][0]}.")
-    records = with_exact_width(records_of(texts, separator).withColumn("width", F.lit(len(header))))
-    fields = F.concat("fields", "folders.value") if in_folders else F.col("fields")
-    return header + in_folders, records.select(fields.alias("fields"))
+    status, story = F.col("status"), F.format_string("%s (%s: %s)", "path", "status", "reason")
+    is_faulty, is_bookkeeping = status.isin(DAMAGED, BAD_ENCODING), F.col("file_name").rlike(r"(\A|/)[_.]")
+    is_unread = (status == EMPTY) | (status != LOADED) & ~is_bookkeeping
+    extremes = (
+        F.array(*(extreme(F.when(status == LOADED, value)) for extreme in (F.min, F.max))).alias(name)
+        for name, value in of_loaded.items()
+    )
+    tallies = (F.struct(F.count_if(chosen), F.min(F.when(chosen, story))) for chosen in (is_faulty, is_unread))
+    (n_faulty, faulty), (n_unread, unread), *_ = found = index.files.agg(*tallies, *extremes).first()
+    if n_faulty:
+        raise ValueError(f"{n_faulty} of the files cannot be read, such as {faulty}.")
+    if n_unread:
+        _LOG.warning("%d of the files give no records, such as %s.", n_unread, unread)
+    return found
 
 
-def read_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """``read_csv_fields`` as a table of text, in which the usual spellings of a missing value are null."""
-    header, records = read_csv_fields(spark, path, separator)
-    return cells_to_columns(records.withColumn("fields", F.transform("fields", null_if_missing)), "fields", header)
+def read_csv_texts(
+    spark: SparkSession, path: str | Folder, separator: str = ",", encodings: Encodings = DEFAULT_ENCODING
+) -> DataFrame:
+    """The fields of the files at or under ``path`` as they are written, under the header that all of them share.
+
+    ``folder_columns`` come last. Files may be compressed and have any name; pass a ``list_folder`` to choose among them.
+    A file that is damaged or not in its encoding raises, as do differing headers or none at all. A record that does not
+    match its header fails the job.
+    """
+    if isinstance(path, str) and is_written_csv(spark, path):
+        return read_written_csv(spark, path, as_text=True)
+    index = index_csv(list_folder(spark, path), separator, encodings)
+    first, last = refuse_faulty_files(index, layouts=F.struct("header", folder_columns()["name"])).layouts
+    if first is None:
+        raise FileNotFoundError(f"There is no CSV file with a header in {path}.")
+    if first != last:
+        raise ValueError(f"The files in {path} have different headers: {sum(first, [])} and {sum(last, [])}.")
+    header, in_folders = first
+    records = index.records(index.loaded.select("path", folder_columns()["value"].alias("folders")))
+    parsed = records.select("*", F.inline(F.array(parsed_record("record", separator, len(header)))))
+    values = [*(f"field_{at}" for at in range(len(header))), *(f"folders[{at}]" for at in range(len(in_folders)))]
+    named = (f"{value} AS {quoted(name)}" for value, name in zip(values, unique_names(header + in_folders)))
+    return matching_header(parsed, F.isnull("misfit")).selectExpr(*named)
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str | Folder,
+    separator: str = ",",
+    encodings: Encodings = DEFAULT_ENCODING,
+    schema: str | None = None,
+) -> DataFrame:
+    """``read_csv_texts`` in which the usual spellings of a missing value are null.
+
+    With a ``schema``, its columns are picked by name and converted, and a value that does not fit fails the job.
+    """
+    texts, missing = read_csv_texts(spark, path, separator, encodings), ", ".join(map(repr, MISSING_TOKENS))
+    # As SQL text, thousands of columns take one call into the JVM and not several each.
+    table = texts.selectExpr(*(f"if({name} IN ({missing}), NULL, {name}) AS {name}" for name in map(quoted, texts.columns)))
+    if schema is None:
+        return table
+    return table.select(*(column(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)))
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, separator: str = ",", decimal: str = ".", as_text: Sequence[str] = ()
+    spark: SparkSession,
+    path: str | Folder,
+    separator: str = ",",
+    decimal: str = ".",
+    as_text: Sequence[str] = (),
+    encodings: Encodings = DEFAULT_ENCODING,
 ) -> DataFrame:
     """Read files from elsewhere, in any locale, giving every column but ``as_text`` the narrowest type that fits."""
-    return infer_numeric_columns(read_csv(spark, path, separator), decimal, as_text)
+    return infer_numeric_columns(read_csv(spark, path, separator, encodings), decimal, as_text)

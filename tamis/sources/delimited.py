@@ -1,59 +1,125 @@
-"""The CSV format: writing it, and taking a text apart into records and fields. ``csv_files`` reads folders."""
+"""The CSV format: writing it, reading back what was written, and taking a text apart into records and fields.
+
+``csv_files`` reads folders from elsewhere.
+"""
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tamis.filesystem import exists, read_note, write_note
 from tamis.functions.names import ColumnOrName, column, columns
 
 # RFC 4180 quoting and untouched padding; Spark would otherwise escape with backslashes and trim.
-_DIALECT = {
-    "header": True,
+_QUOTING = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Other tools read a file with quoted line breaks in one piece, so files are kept small.
+_DIALECT = _QUOTING | {
+    "header": True,
+    "lineSep": "\n",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+# Null is written as nothing and empty text as two quotes. Spark's reader tells the two apart only if it has a
+# spelling of null other than empty text. This one is never written.
+_NULL_WHILE_READING = "null-7d0c1f52-93b6-4a0e-8f47-c1a95e26b3d8"
+_SCHEMA_NOTE = "_schema.json"
+# A file with quoted line breaks is read in one piece, so files are kept small.
 _RECORDS_PER_FILE = 1_000_000
+_FIELDS_PER_FILE = 32_000_000
 _LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n)'
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _QUOTED_PART = f'(?:"{_INSIDE_QUOTES}"?)?+'
 
 
 def write_csv(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Write a new folder of comma-separated UTF-8 files with a header, with a subfolder per value of ``by``."""
-    writer = df.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.save(path, format="csv", partitionBy=list(by) or None)
+    """Write a new folder of comma-separated UTF-8 files with a header, with a subfolder per value of ``by``.
 
+    A note beside the files keeps the schema for ``read_written_csv``.
+    """
+    names, schema = df.drop(*by).columns, df.schema
+    if len(names) == 1:
+        # A lone null would be an empty line, which is no record.
+        df = df.withColumn(names[0], F.coalesce(column(names[0]).cast("string"), F.lit("")))
+    n_records = min(_RECORDS_PER_FILE, _FIELDS_PER_FILE // len(names))
+    df.write.options(**_DIALECT, maxRecordsPerFile=n_records).save(path, format="csv", partitionBy=list(by) or None)
+    write_note(df.sparkSession, f"{path}/{_SCHEMA_NOTE}", json.dumps({"schema": schema.jsonValue(), "by": list(by)}))
 
-def write_csv_crlf(df: DataFrame, path: str) -> None:
-    """``write_csv`` with CRLF after each record, for tools that expect it.
 
-    Spark's CSV writer would also turn the line feeds inside values into CRLF. So the records are formatted here and
-    written as text, which gives the files the extension ``.txt``.
+def is_written_csv(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of ``write_csv``."""
+    return exists(spark, f"{path}/{_SCHEMA_NOTE}")
+
+
+def reading_options(n_fields: int) -> dict[str, object]:
+    """The options under which Spark's reader gives back what ``write_csv`` wrote, and fails on anything else."""
+    strict = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False, "maxColumns": n_fields + 1}
+    if n_fields == 1:
+        return _QUOTING | strict | {"header": True, "lineSep": "\n"}
+    return _DIALECT | strict | {"nullValue": _NULL_WHILE_READING}
+
+
+def read_written_csv(spark: SparkSession, path: str, as_text: bool = False) -> DataFrame:
+    """The table that ``write_csv`` wrote, through Spark's reader: no pass for headers or types, and no shuffle.
+
+    Every value is as it was, except that empty text is null in a folder name and in a table of one column.
     """
+    note = json.loads(read_note(spark, f"{path}/{_SCHEMA_NOTE}"))
+    schema = StructType.fromJson(note["schema"])
+    if as_text:
+        schema = StructType([StructField(name, StringType()) for name in schema.names])
+    scan = spark.read.options(**reading_options(len(schema) - len(note["by"]))).csv(path, schema)
+    return scan.select(*columns(schema.names)) if note["by"] else scan
+
+
+def csv_record(values: ColumnOrName) -> Column:
+    """An array of texts as one comma-separated record, without a line end. Null is an empty field."""
 
     def field(text: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
+        return F.when(text.rlike('[",\r\n]'), _in_quotes(text)).otherwise(text)
+
+    return F.array_join(F.transform(column(values), field), ",", "")
 
-    def record(values: Iterable[Column]) -> Column:
-        return F.array_join(F.transform(F.array(*(value.cast("string") for value in values)), field), ",", "")
 
+def write_csv_crlf(df: DataFrame, path: str) -> None:
+    """Files like those of ``write_csv`` with CRLF after each record, for tools that expect it.
+
+    Spark's CSV writer would also turn the line feeds inside values into CRLF. So the records are formatted here and
+    written as text, which gives the files the extension ``.txt``.
+    """
     # The low 33 bits of this id count the rows of a task, so each of its files starts with the header. The generator
     # keeps Catalyst from numbering a small local table ahead of time, as if it were one task.
-    records = df.select(F.explode(F.array(record(columns(df.columns)))).alias("record"))
+    texts = F.array(*(value.cast("string") for value in columns(df.columns)))
+    records = df.select(F.explode(F.array(csv_record(texts))).alias("record"))
     numbered = records.withColumn("id", F.monotonically_increasing_id())
-    header = F.when(F.col("id") % (1 << 33) % _RECORDS_PER_FILE == 0, record(map(F.lit, df.columns)))
+    header = F.when(F.col("id") % (1 << 33) % _RECORDS_PER_FILE == 0, csv_record(F.lit(df.columns)))
     lines = numbered.select(F.concat_ws("\r\n", header, "record"))
     lines.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(path, lineSep="\r\n")
 
 
+def parsed_record(record: ColumnOrName, separator: str, n_fields: int) -> Column:
+    """A record through Spark's parser, as the texts ``field_0``... and ``misfit``, which is null if their number fits."""
+    record, schema = column(record), ", ".join([*(f"field_{at} string" for at in range(n_fields)), "misfit string"])
+    # The parser takes this character for the end of the record unless it is quoted.
+    all_quoted = F.array_join(F.transform(csv_fields(record, separator), _in_quotes), separator)
+    safe = F.when(record.contains("\uffff"), all_quoted).otherwise(record)
+    options = {"sep": separator, "columnNameOfCorruptRecord": "misfit", "maxColumns": n_fields + 20_000}
+    return F.from_csv(safe, schema, _QUOTING | options)
+
+
+def _in_quotes(text: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
 def _record_pattern(separator: str) -> str:
     # Every repetition is possessive, which keeps matching linear and off the stack however long a field is.
     field = rf"{_QUOTED_PART}(?:[^{re.escape(separator)}\r\n]++|\r(?!\n))*+"
@@ -70,13 +136,6 @@ def csv_header(text: ColumnOrName, separator: str) -> Column:
     return F.regexp_extract(column(text), _record_pattern(separator), 1)
 
 
-def whole_records_length(text: ColumnOrName, separator: str) -> Column:
-    """The length of a CSV text up to its last line break that ends a record, and is not part of a quoted field."""
-    mark = re.escape(separator)
-    field = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^{mark}\n]*+'
-    return F.length(F.regexp_extract(column(text), rf"\A(?:{field}(?:{mark}{field})*+\n)*+", 0))
-
-
 def csv_fields(record: ColumnOrName, separator: str) -> Column:
     """The fields of one record, unquoted. Unlike ``from_csv``, this needs no schema and tells their number."""
     record, mark = column(record), re.escape(separator)

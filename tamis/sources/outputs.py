@@ -7,7 +7,8 @@ then makes it visible::
     monthly/v0000000001-3fa85f64/part-....csv
     monthly/_CURRENT
 
-``_CURRENT`` holds the name of the newest subfolder, so that other tools find it at a fixed path.
+``_CURRENT`` holds the name of the newest subfolder, so that other tools find it at a fixed path. An output can also
+be given a table in Spark's catalog, whose location follows the newest version.
 
 Nothing is deleted here. Readers of the previous version can finish, and retention is left to the storage's owner.
 """
@@ -24,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamis.filesystem import create_marker, list_names, write_note
 from tamis.functions.names import columns
-from tamis.runtime import materialize, run_together
-from tamis.sources.delimited import write_csv
+from tamis.runtime import run_together
+from tamis.sources.delimited import read_written_csv, reading_options, write_csv
+from tamis.sources.named_tables import owned_layout, point_table
 from tamis.sources.tables import write_parquet
 
 _LOG = logging.getLogger(__name__)
@@ -86,22 +88,39 @@ def publish_parts(
     return {name: f"{version}/{name}" for name in parts}
 
 
-def publish_csv(df: DataFrame, output: str, by: Sequence[str] = ()) -> DataFrame:
-    """Publish ``df`` as CSV, with a subfolder per value of ``by``, and return its rows without computing them again.
+def publish_csv(df: DataFrame, output: str, by: Sequence[str] = (), table: str | None = None) -> DataFrame:
+    """Publish ``df`` as CSV, with a subfolder per value of ``by``, and return a typed scan of these very files.
 
-    They come from a typed copy, since reading the CSV back would not tell empty text from null.
+    The catalog's ``table``, if one is named, shows them from now on.
     """
-    typed = materialize(df)
-    publish(typed, output, partial(write_csv, by=by))
-    return typed
+    options = reading_options(len(df.columns) - len(by))
+    return read_written_csv(df.sparkSession, _publish_named(df, output, by, table, write_csv, "csv", options))
 
 
-def publish_table(df: DataFrame, output: str, by: Sequence[str] = ()) -> DataFrame:
-    """Publish ``df`` as Parquet, with a subfolder per value of ``by``, and return a scan of what was stored."""
-    folder = publish(df, output, partial(write_parquet, by=by))
+def publish_table(df: DataFrame, output: str, by: Sequence[str] = (), table: str | None = None) -> DataFrame:
+    """``publish_csv`` with Parquet files."""
+    folder = _publish_named(df, output, by, table, write_parquet, "parquet", {})
     return df.sparkSession.read.schema(df.schema).parquet(folder).select(*columns(df.columns))
 
 
+def _publish_named(
+    df: DataFrame,
+    output: str,
+    by: Sequence[str],
+    table: str | None,
+    write: Callable[[DataFrame, str, Sequence[str]], None],
+    file_format: str,
+    options: Mapping[str, object],
+) -> str:
+    if table:
+        # A name that is taken is refused before anything is written.
+        owned_layout(df.sparkSession, table)
+    folder = publish(df, output, partial(write, by=by))
+    if table:
+        point_table(df.sparkSession, table, folder, df.schema, by, file_format, options)
+    return folder
+
+
 def publish_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """``publish_table`` for several tables at once, each under its name in ``folder``."""
     spark = next(iter(tables.values())).sparkSession

@@ -91,11 +91,26 @@ def test_wide_tables_have_their_own_headings_and_the_first_of_equal_cells(spark)
 
 def test_a_table_too_wide_for_one_file_continues_in_others(spark, monkeypatch):
     monkeypatch.setattr(reshape, "COLUMNS_PER_TABLE", 2)
+    row = (1, list(zip("edcba", [5.0, 4.0, 3.0, 2.0, 1.0])))
 
-    tables = reshape.wide_tables(frame(spark, CELLS, [(1, list(zip("edcba", [5.0, 4.0, 3.0, 2.0, 1.0])))]), "part")
+    tables = reshape.wide_tables(frame(spark, CELLS, [row, row]), "part")
 
-    assert {name: (table.columns, *tuples(table)) for name, table in tables.items()} == {
-        1: (["part", "a", "b"], (1, 1.0, 2.0)),
-        "1~2": (["part", "c", "d"], (1, 3.0, 4.0)),
-        "1~3": (["part", "e"], (1, 5.0)),
+    assert {name: (table.columns, *set(tuples(table.drop("row_id")))) for name, table in tables.items()} == {
+        1: (["row_id", "part", "a", "b"], (1, 1.0, 2.0)),
+        "1~2": (["row_id", "part", "c", "d"], (1, 3.0, 4.0)),
+        "1~3": (["row_id", "part", "e"], (1, 5.0)),
     }
+    (ids,) = {frozenset(tuples(table.select("row_id"))) for table in tables.values()}
+    assert len(ids) == 2
+
+
+def test_staging_learns_the_headings_and_the_count_in_the_job_that_writes(spark):
+    rows = [(1, [("b", 1.0), (None, 2.0), ("a", None)]), (1, [("b", 3.0)]), (2, []), (None, None)]
+    spark.sparkContext.setJobGroup("staging", "")
+
+    staged = reshape.stage_cells(frame(spark, CELLS, rows), "part")
+
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("staging")) == 1
+    assert (staged.headings, staged.n_rows) == ({1: ["a", "b"], 2: [], None: []}, 4)
+    assert_same_rows(staged.rows, frame(spark, CELLS, rows))
+    assert reshape.stage_cells(frame(spark, CELLS, rows).limit(0), "part")[1:] == ({}, 0)

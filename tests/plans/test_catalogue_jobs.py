@@ -13,9 +13,9 @@ import pytest
 from tamis.plans.vehicles import expected_sql, jobs, queries
 from tamis.plans.vehicles.catalogue import accepted, infer_schemas, parse_catalogue, read_catalogue_files, rejected
 from tamis.plans.vehicles.cleaning import NUMBER_COLUMNS, TEXT_COLUMNS
-from tamis.sources import csv_pieces
+from tamis.sources import csv_index
 from tamis.sources.outputs import current, read_published
-from tests.support import assert_same_rows, run_sql, table_rows, tuples
+from tests.support import assert_same_rows, frame, run_sql, table_rows, tuples
 
 MISSING = {"", "NA", "N/A", "NaN", "nan", "NULL", "null"}
 NUMBER = r"[+-]?[0-9]+(,[0-9]+)?"
@@ -53,27 +53,24 @@ def test_ingest_matches_the_csv_module(spark, tables):
     assert_same_rows(queries.vehicle_catalogue_ingest(spark, tables), ingested(tables))
 
 
-@pytest.mark.parametrize("lines_per_run", [1, 7])
-def test_large_files_are_cut_into_pieces_without_changing_a_record(
-    spark, awkward_tables, tmp_path, monkeypatch, setting, lines_per_run
-):
+@pytest.mark.parametrize("block_bytes", [7, 90])
+def test_files_are_cut_into_ranges_without_changing_a_record(spark, awkward_tables, tmp_path, monkeypatch, block_bytes):
     draw = random.Random(0)
     # Besides the usual files, made-up ones whose quotes open and close at random.
     unruly = ["".join(draw.choices(["a", ";", '"', '""', "\n", "\r\n"], k=300)) for _ in range(20)]
     texts = [file["csv_text"] or "" for file in table_rows(awkward_tables, "vehicle_files")]
     start = "Marque;Prix véhicule\n" + "A;1\n" * 60
     cut_off = [mark + start + end for mark in ("", "\ufeff") for end in ('B;"25000', 'B;"25000\n', "B;25\r", "B;25")]
-    for number, text in enumerate([*texts, *(f"\n\nMarque;Energie\n{body}" for body in unruly), *cut_off]):
+    texts += [*(f"\n\nMarque;Energie\n{body}" for body in unruly), *cut_off]
+    for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
-    whole = read_catalogue_files(spark, str(tmp_path))
-    monkeypatch.setattr(csv_pieces, "MAX_WHOLE_FILE_BYTES", 200)
-    monkeypatch.setattr(csv_pieces, "LINES_PER_RUN", lines_per_run)
-    setting("spark.sql.files.openCostInBytes", "1")
-    setting("spark.sql.leafNodeDefaultParallelism", "40")
+    named = [(f"file:{tmp_path}/{number}.csv", text) for number, text in enumerate(texts)]
+    whole = frame(spark, "file_name string, csv_text string", named).selectExpr("*", "xxhash64(file_name) AS file_id")
+    monkeypatch.setattr(csv_index, "MAX_BLOCK_BYTES", block_bytes)
 
     pieces = read_catalogue_files(spark, str(tmp_path))
 
-    assert pieces.count() > 5 * whole.count()
+    assert pieces.ranges.count() > 5 * len(texts)
     for records in (accepted, rejected):
         assert_same_rows(records(parse_catalogue(pieces)), records(parse_catalogue(whole)))
     assert_same_rows(infer_schemas(pieces), infer_schemas(whole))

@@ -193,12 +193,14 @@ def test_an_export_in_column_groups_audits_like_one_table(spark, awkward_tables,
 
 
 @pytest.mark.parametrize("columns_per_table", [2, 100])
-def test_any_heading_survives_the_conversion(spark, sample_tables, tmp_path, monkeypatch, columns_per_table):
+def test_any_heading_and_any_repeated_row_survive_the_conversion(
+    spark, sample_tables, tmp_path, monkeypatch, columns_per_table
+):
     monkeypatch.setattr(reshape, "COLUMNS_PER_TABLE", columns_per_table)
-    headings = ["cip13_number", "head_row", "office_id", "numbers", "n_values"]
+    headings = ["cip13_number", "head_row", "office_id", "numbers", "n_values", "row_id", "texts"]
     cells = F.array(*(reshape.cell(F.lit(name), F.lit(f"{number}.5")) for number, name in enumerate(headings)))
     row = read_table(spark, sample_tables, "product_rows").limit(1).withColumns({"cip13": F.lit("007"), "cells": cells})
 
-    summary = convert_through_csv(row, str(tmp_path))
+    summary = convert_through_csv(row.union(row), str(tmp_path))
 
-    assert tuples(summary.select("cip13", "cip13_number", "n_values", "max_value")) == [("007", 7.0, 5, 4.5)]
+    assert tuples(summary.select("cip13", "cip13_number", "n_values", "max_value")) == [("007", 7.0, 7, 6.5)] * 2

@@ -2,7 +2,7 @@
 
 import csv
 import io
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tamis.runtime import scratch_folder
-from tamis.sources import csv_files, csv_pieces, delimited
+from tamis.sources import csv_files, delimited
+from tamis.sources.folders import list_folder
 from tests.support import assert_same_rows, frame, tuples
 
-TRICKY_TEXT = st.text(alphabet=',;"\\\r\n\t #\0aé\ufeff😀', min_size=1, max_size=6)
+TRICKY_TEXT = st.text(alphabet=',;"\\\r\n\t #\0aé\ufeff\uffff😀', min_size=1, max_size=6)
 UNRULY_CSV = st.lists(st.sampled_from(["a", " ", ";", '"', '""', "\n", "\r\n"])).map("".join)
 
 
@@ -29,6 +30,26 @@ def test_any_text_survives_the_round_trip(spark, write, rows):
     assert_same_rows(csv_files.read_csv(spark, folder), rows)
 
 
+def test_a_single_column_reads_alike_with_and_without_the_index(spark, tmp_path):
+    rows = list(zip(["a\r", "\r\n", "\n\n", " ", '"', "#", "\ufeff", None]))
+    delimited.write_csv(frame(spark, "only string", rows).coalesce(1), f"{tmp_path}/out")
+
+    for source in (f"{tmp_path}/out", list_folder(spark, f"{tmp_path}/out")):
+        assert_same_rows(csv_files.read_csv(spark, source), rows)
+
+
+def test_a_written_table_comes_back_with_its_types_and_tells_empty_text_from_null(spark, tmp_path):
+    moment = datetime(2021, 3, 4, 5, 6, 7, 890123, tzinfo=UTC)
+    rows = [("", "007", 0.1 + 0.2, moment, True), (None, "007", None, None, None), ("NA\r", None, 1e-300, moment, False)]
+    table = frame(spark, "text string, part string, x double, at timestamp, ok boolean", rows)
+
+    delimited.write_csv(table, f"{tmp_path}/out", by=["part"])
+
+    read = delimited.read_written_csv(spark, f"{tmp_path}/out")
+    assert read.dtypes == table.dtypes
+    assert_same_rows(read, rows)
+
+
 def test_written_files_are_plain_csv(spark, tmp_path):
     row = (' a "b" ', None, date(2021, 1, 1), Decimal("12345678900"), Decimal(0))
     table = frame(spark, "t string, n string, d date, big decimal(20,2), zero decimal(20,2)", [row])
@@ -94,24 +115,3 @@ def test_records_and_files_that_do_not_match_the_header_are_refused(spark, tmp_p
     (tmp_path / "b.csv").write_text("a,c\n")
     with pytest.raises(ValueError, match="different headers"):
         csv_files.read_csv(spark, str(tmp_path))
-
-
-def test_a_large_file_is_split_even_if_every_run_ends_inside_quotes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_pieces, "MAX_WHOLE_FILE_BYTES", 100)
-    monkeypatch.setattr(csv_pieces, "LINES_PER_RUN", 10)
-    (tmp_path / "a.csv").write_text("n,text\n" + "".join(f'{n},"two\nlines"\n' for n in range(200)))
-
-    pieces = csv_pieces.read_csv_pieces(spark, str(tmp_path), ",")
-
-    assert max(len(text) for _, text, _ in tuples(pieces)) < 120
-    records = csv_files.records_of(pieces, ",").select("record_no", "fields")
-    assert_same_rows(records, [(n + 1, [str(n), "two\nlines"]) for n in range(200)])
-
-
-def test_an_unclosed_quote_cannot_pull_a_file_into_one_task(spark, tmp_path, monkeypatch):
-    for name, value in {"MAX_WHOLE_FILE_BYTES": 100, "LINES_PER_RUN": 10, "MAX_RECORD_BYTES": 500}.items():
-        monkeypatch.setattr(csv_pieces, name, value)
-    (tmp_path / "a.csv").write_text('n,text\n0,"open\n' + "1,plain\n" * 200)
-
-    with pytest.raises(ValueError, match="a.csv has a record"):
-        csv_pieces.read_csv_pieces(spark, str(tmp_path), ",")

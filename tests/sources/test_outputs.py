@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tamis.sources.keyed_table import KeyedTable
-from tamis.sources.outputs import publish, read_published
+from tamis.sources.outputs import publish, publish_csv, publish_table, read_published
 from tamis.sources.sql import sql_query
 from tamis.sources.tables import write_parquet
 from tests.support import assert_same_rows, frame, tuples
@@ -32,6 +32,46 @@ def test_a_rerun_replaces_an_output_and_a_failed_run_does_not(spark, tmp_path):
     assert spark.read.parquet(first).count() == 1 and (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("publish_as", [publish_csv, publish_table])
+def test_a_named_table_shows_only_the_latest_complete_run(spark, tmp_path, publish_as):
+    output, name = f"{tmp_path}/it's here", f"latest_{publish_as.__name__}"
+    first, second = [(1, "a", 0, "gone"), (2, "b", 0, None)], [(2, "c", 1, ""), (3, "d", 1, 'x"\r\n')]
+
+    def shown():
+        return spark.table(name).select("part", "key", "at", "x")
+
+    earlier = publish_as(frame(spark, COLUMNS, first), output, ["part"], name)
+    assert_same_rows(shown(), first)
+    returned = publish_as(frame(spark, COLUMNS, second), output, ["part"], name)
+    with pytest.raises(Exception, match="stopped"):
+        publish_as(spark.range(1).withColumn("x", F.raise_error("stopped").cast("int")), output, table=name)
+
+    assert_same_rows(shown(), second)
+    assert_same_rows(spark.newSession().table(name).where("part = 3").select("key"), [("d",)])
+    assert sorted(returned.inputFiles()) == sorted(shown().inputFiles())
+    publish_as(spark.range(2), output, table=name)
+    assert_same_rows(spark.table(name), [(0,), (1,)])
+    assert_same_rows(earlier, first)
+
+
+def test_a_table_of_someone_else_is_never_taken_over(spark, tmp_path):
+    spark.range(3).write.saveAsTable("theirs", path=f"{tmp_path}/theirs")
+
+    with pytest.raises(ValueError, match="not a published output"):
+        publish_csv(spark.range(1), f"{tmp_path}/ours", table="theirs")
+
+    assert spark.table("theirs").count() == 3 and not (tmp_path / "ours").exists()
+
+
+def test_a_csv_output_is_written_once(spark, tmp_path):
+    spark.sparkContext.setJobGroup("publishing", "")
+
+    returned = publish_csv(spark.range(3).withColumn("text", F.lit("")), str(tmp_path))
+
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("publishing")) == 1
+    assert_same_rows(returned, [(number, "") for number in range(3)])
+
+
 def keyed(spark, folder, **options):
     return KeyedTable(spark, str(folder), StructType.fromDDL(COLUMNS), ["part", "key"], **options)
 

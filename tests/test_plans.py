@@ -6,7 +6,8 @@ import pytest
 
 from tamis.catalog import all_queries
 from tamis.plans.classes.jobs import stack_sheets
-from tamis.plans.products.jobs import convert_through_csv
+from tamis.plans.products.exports import read_pairs, read_typed_tables
+from tamis.plans.products.jobs import convert_through_csv, export_yearly
 from tamis.sources.tables import read_table
 from tests.support import plan_of
 
@@ -21,6 +22,7 @@ BUDGETS = {
     "class_running_amount": (1, 1),
     "edition_comparison": (1, 1),
     "energy_report": (1, 1),
+    "export_csv_round_trip": (1, 0),
     "export_duplicate_lines": (1, 1),
     "export_sql_class_totals": (1, 1),
     "level_reconciliation": (1, 1),
@@ -79,3 +81,16 @@ def test_a_wide_export_reads_its_input_once(spark, sample_tables, tmp_path, job,
     job(rows.mapInArrow(counting, rows.schema), str(tmp_path)).collect()
 
     assert n_read.value == rows.count()
+
+
+def test_exports_are_read_back_by_sparks_csv_reader_without_a_shuffle(spark, sample_tables, tmp_path):
+    export_yearly(spark, read_table(spark, sample_tables, "workbooks"), str(tmp_path), years=[2023])
+
+    scans = [
+        all_queries()["export_csv_round_trip"](spark, sample_tables),
+        read_typed_tables(spark, f"{tmp_path}/products")["2023"].rows,
+        read_pairs(spark, f"{tmp_path}/products")[0],
+    ]
+
+    for plan in map(plan_of, scans):
+        assert plan.count("FileScan csv") == 1 and not re.search("- Exchange|Arrow", plan)

@@ -69,6 +69,7 @@ PRODUCTS = {
         "cip13, cip13_number, n_values, max_value WHERE report_year = 2021 AND row_pos <> 1",
         [(A, 340000000001, 2, 10), (A, 340000000001, 0, None), ("Total", None, 1, 30), (None, None, 0, None)],
     ),
+    "product_conversion_report": ("*", [("2021", 4, 6, 6, 1), ("2022", 2, 2, 4, 0)]),
     "product_year_wide": ("cip13, produit, montant_01, boites_01, montant_07", [(A, "a", 10, 2, None)]),
     "product_long": (
         "cell_no, valeur, month_start, measure_name",
@@ -108,6 +109,7 @@ EXPORTS = {
         [("atc2", 4, 0, 0, None), ("atc2", 3, 0, 0, -1), ("atc4", 1, 1, None, 1), ("atc5", 2, 0, -5, 2)],
     ),
     "export_csv_round_trip": ("libelle_atc, month_start WHERE line_id IN (3, 9)", [(None, None), (" ELAN", JANUARY)]),
+    "current_export_table": ("line_id, montant WHERE atc_level = 'atc2'", [(5, 30), (6, 15), (7, 5)]),
     "export_sql_class_totals": (
         "like_pattern, n_lines, total_montant WHERE atc_level = 'atc5'",
         [("L01", 0, None), ("L01%", 2, 40), ("S01E%", 0, None)],
