@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tamis.operators import columns
 from tamis.operators.joins import join_by_position
-from tamis.operators.reshape import headings_by, wide_tables
+from tamis.operators.reshape import stage_cells, wide_tables
 from tamis.plans.classes.audits import column_fill
 from tamis.plans.classes.monthly import class_rows_of, monthly_table, monthly_table_of_filled_rows
 from tamis.plans.reimbursement import LEVELS, YEARS, checked_levels, melt_monthly, with_underscored_headings
 from tamis.plans.workbooks.deliveries import SHEET_TEMPLATE, SheetSelection, latest_sheets, pair_status, read_deliveries
 from tamis.runtime import materialize, run_together
 from tamis.sources.outputs import publish, publish_csv, publish_parts, publish_table
-from tamis.sources.xlsx import read_excel_sheet
+from tamis.sources.typed_sheets import read_excel_sheet
 
 
 def export_monthly(
@@ -27,11 +27,13 @@ def export_monthly(
     years: Sequence[int] = YEARS,
     levels: Sequence[str] = LEVELS,
     sheet_template: str = SHEET_TEMPLATE,
+    table: str | None = None,
 ) -> DataFrame:
     """Turn a folder or table of half-year workbooks into monthly figures per class, and return them.
 
     Publishes ``monthly``, a CSV folder per level, and ``skipped_pairs``: the years and levels of an office that
-    were left out because a half is absent or unreadable. A rerun replaces both.
+    were left out because a half is absent or unreadable. A rerun replaces both. The catalog's ``table``, if one is
+    named, always shows the newest ``monthly``.
     """
     selection = SheetSelection(checked_levels(levels), years, sheet_template)
     deliveries = read_deliveries(spark, workbooks)
@@ -41,7 +43,7 @@ def export_monthly(
     monthly, _ = run_together(
         spark,
         [
-            partial(publish_csv, figures, f"{output}/monthly", by=["atc_level"]),
+            partial(publish_csv, figures, f"{output}/monthly", by=["atc_level"], table=table),
             partial(publish, skipped, f"{output}/skipped_pairs"),
         ],
     )
@@ -76,8 +78,6 @@ def store_monthly(class_rows: DataFrame, output: str) -> DataFrame:
 
 def stack_sheets(class_rows: DataFrame, output: str) -> DataFrame:
     """Publish ``stacked``, all sheets of each level as one wide table, and return how full its columns are."""
-    staged = materialize(with_underscored_headings(class_rows), partition_by=["atc_level"])
-    fill = materialize(column_fill(staged))
-    headings = headings_by(fill.withColumnRenamed("column_name", "heading"), "atc_level")
-    publish_parts(class_rows.sparkSession, wide_tables(staged, "atc_level", headings), f"{output}/stacked")
-    return fill.dropna(subset="column_name")
+    rows, headings, _ = stage_cells(with_underscored_headings(class_rows), "atc_level")
+    publish_parts(class_rows.sparkSession, wide_tables(rows, "atc_level", headings), f"{output}/stacked")
+    return column_fill(rows).dropna(subset="column_name")

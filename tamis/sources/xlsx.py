@@ -13,7 +13,9 @@ import zipfile
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -22,26 +24,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tamis.operators.columns import infer_numeric_columns
-from tamis.operators.reshape import promote_header
-from tamis.runtime import balanced, materialize, ship_with_tasks
+from tamis.operators.columns import unique_names
+from tamis.runtime import balanced, ship_with_tasks
+from tamis.sources.cell_formats import BOOLEAN, BUILT_IN_FORMATS, Typed, format_kind, heading_text, interpreted, kind_of
+from tamis.sources.folders import Folder, read_file
 
 ship_with_tasks(__name__)
 
 # Python hands over a sheet in stretches of rows, each with the headings once.
 _ROWS = "array<struct<row_no bigint, texts array<string>, numbers array<double>>>"
-_STRETCH_FIELDS = f"error string, sheet_name string, headings array<string>, rows {_ROWS}"
+_TYPED_ROWS = "array<struct<row_no bigint, texts array<string>, numbers array<double>, kinds array<tinyint>>>"
+_STRETCH_FIELDS = "error string, sheet_name string, headings array<string>"
 _ROWS_PER_STRETCH = 1024
 # The size of a sheet, as the file format limits it.
 MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 # What the zip and XML readers raise on damaged or foreign content.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 # Control characters, and an underscore that would be mistaken for one, are stored as _x000D_ and the like.
-_ESCAPED = re.compile(r"_x(00[0-9A-F]{2})_")
+_ESCAPED = re.compile(r"_x(00[0-9A-F]{2}|FFF[EF])_")
 
 Cells = dict[int, str | float]
 
 
+class _Formats(NamedTuple):
+    """What a workbook's numbers stand for: the ``format_kind`` of each cell style, and the date system."""
+
+    kinds: dict[str, int | None]
+    counts_from_1904: bool
+
+
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
     """Stream the elements of one kind out of an archive member, in whichever namespace."""
     ending = "}" + tag
@@ -66,8 +77,11 @@ def _column_index(address: str) -> int:
     return index - 1
 
 
-def _row_cells(row: ElementTree.Element, shared: Sequence[str]) -> Cells:
-    """A row's numbers and non-empty texts by column. A formula gives its stored result."""
+def _row_cells(row: ElementTree.Element, shared: Sequence[str], formats: _Formats | None) -> Cells:
+    """A row's numbers and non-empty texts by column. A formula gives its stored result.
+
+    With ``formats``, Booleans, dates and times are ``Typed``. Without, the first are left out and the others stay numbers.
+    """
     namespace = row.tag.removesuffix("row")
     cells, index = {}, -1
     for cell in row.findall(namespace + "c"):
@@ -75,6 +89,8 @@ def _row_cells(row: ElementTree.Element, shared: Sequence[str]) -> Cells:
         index = _column_index(address) if address else index + 1
         if kind == "inlineStr":
             value = "".join(map(_text, cell.findall(namespace + "is")))
+        elif formats and stored and kind in ("n", "b", "d"):
+            value = _typed_value(stored, kind, formats.kinds.get(cell.get("s", "0")), formats)
         elif not stored or kind in ("b", "e"):
             continue
         else:
@@ -84,29 +100,50 @@ def _row_cells(row: ElementTree.Element, shared: Sequence[str]) -> Cells:
     return cells
 
 
-def _filled_rows(archive: zipfile.ZipFile, part: str, shared: Sequence[str]) -> Iterator[tuple[int, Cells]]:
+def _typed_value(stored: str, stored_as: str, shown_as: int | None, formats: _Formats) -> float:
+    if stored_as == "n":
+        return interpreted(float(stored), shown_as, formats.counts_from_1904)
+    return Typed.of(BOOLEAN, stored in ("1", "true")) if stored_as == "b" else Typed.from_iso(stored)
+
+
+def _filled_rows(
+    archive: zipfile.ZipFile, part: str, shared: Sequence[str], formats: _Formats | None
+) -> Iterator[tuple[int, Cells]]:
     number = 0
     for row in _elements(archive, part, "row"):
         number = int(row.get("r", number + 1))
-        if cells := _row_cells(row, shared):
+        if cells := _row_cells(row, shared, formats):
             if number > MAX_ROWS or max(cells) >= MAX_COLUMNS:
                 raise ValueError(f"row {number} reaches outside the sheet")
             yield number, cells
 
 
-def _open_sheets(content: bytes | None) -> dict[str, Iterator[tuple[int, Cells]]]:
+def _style_kinds(archive: zipfile.ZipFile, part: str) -> dict[str, int | None]:
+    styles = ElementTree.fromstring(archive.read(part))
+    spelt_out = styles.findall("{*}numFmts/{*}numFmt")
+    kinds = BUILT_IN_FORMATS | {int(each.attrib["numFmtId"]): format_kind(each.get("formatCode", "")) for each in spelt_out}
+    numbers = (int(style.get("numFmtId", 0)) for style in styles.findall("{*}cellXfs/{*}xf"))
+    return {str(style): kinds.get(number) for style, number in enumerate(numbers)}
+
+
+def _open_sheets(content: bytes | None, is_typed: bool) -> dict[str, Iterator[tuple[int, Cells]]]:
     """Each sheet's rows by its name. A sheet is inflated only when its rows are asked for."""
-    archive, parts, shared = zipfile.ZipFile(io.BytesIO(content or b"")), {}, []
+    archive, parts, shared, kinds, formats = zipfile.ZipFile(io.BytesIO(content or b"")), {}, [], {}, None
     for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
         part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         parts[link.attrib["Id"]] = part
         if link.attrib["Type"].endswith("/sharedStrings"):
             shared = [_text(item) for item in _elements(archive, part, "si")]
+        elif link.attrib["Type"].endswith("/styles") and is_typed:
+            kinds = _style_kinds(archive, part)
+    if is_typed:
+        systems = [each.get("date1904") for each in _elements(archive, "xl/workbook.xml", "workbookPr")]
+        formats = _Formats(kinds, "1" in systems or "true" in systems)
     tabs = [
         {name.rpartition("}")[2]: value for name, value in sheet.items()}
         for sheet in _elements(archive, "xl/workbook.xml", "sheet")
     ]
-    return {tab["name"]: _filled_rows(archive, parts[tab["id"]], shared) for tab in tabs}
+    return {tab["name"]: _filled_rows(archive, parts[tab["id"]], shared, formats) for tab in tabs}
 
 
 def _values_of(kind: type, cells: Cells) -> list:
@@ -114,24 +151,35 @@ def _values_of(kind: type, cells: Cells) -> list:
     return [value if isinstance(value, kind) else None for value in values]
 
 
-def _stretches(rows: Iterator[tuple[int, Cells]], header_row: int, row_type: pa.DataType) -> list[dict]:
+def _stretches(rows: Iterator[tuple[int, Cells]], header_row: int, row_type: pa.DataType, is_typed: bool) -> list[dict]:
     """A whole sheet, so that a damaged one gives no rows at all. It is held in Arrow's compact form meanwhile."""
-    header, stretches, pending = (header_row, [], []), [], []
+
+    def as_row(number: int, cells: Cells) -> tuple:
+        texts, numbers = _values_of(str, cells), _values_of(float, cells)
+        return number, texts, numbers, *([[kind_of(cells.get(at)) for at in range(len(texts))]] if is_typed else [])
+
+    header_cells, stretches, pending, width = {}, [], [], 0
     for number, cells in rows:
-        row = (number, _values_of(str, cells), _values_of(float, cells))
         if number == header_row:
-            header = row
+            header_cells = cells
         elif number > header_row:
-            pending.append(row)
+            pending.append(as_row(number, cells))
+            width = max(width, len(pending[-1][1]))
         if len(pending) == _ROWS_PER_STRETCH:
             stretches.append(pa.array(pending, row_type))
             pending = []
-    return [{"headings": header[1], "rows": each} for each in (*stretches, pa.array([*pending, header], row_type))]
+    _, headings, *_ = header = as_row(header_row, header_cells)
+    if is_typed:
+        places = range(max(width, len(headings)))
+        headings = unique_names(heading_text(header_cells.get(at, f"unnamed_{at}")) for at in places)
+    return [{"headings": headings, "rows": each} for each in (*stretches, pa.array([*pending, header], row_type))]
 
 
-def _decode_workbook(content: bytes | None, wanted: Sequence[str] | None, read_sheet: Callable) -> Iterator[dict]:
+def _decode_workbook(
+    content: bytes | None, wanted: Sequence[str] | None, read_sheet: Callable, is_typed: bool
+) -> Iterator[dict]:
     try:
-        sheets = _open_sheets(content)
+        sheets = _open_sheets(content, is_typed)
     except _DAMAGE as damage:
         yield {"error": f"{type(damage).__name__}: {damage}"}
         return
@@ -151,20 +199,28 @@ def _as_batch(stretches: list[dict], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(stretches, schema).set_column(len(schema) - 1, "rows", lists)
 
 
-def _decode(files: DataFrame, content: str, sheets: Column | None, header_row: int | None) -> DataFrame:
-    """A row per file and per stretch of a sheet. Without a ``header_row``, sheets are read only to find damage."""
-    schema = StructType([*files.drop(content).schema, *StructType.fromDDL(_STRETCH_FIELDS)])
+def _decode(
+    files: DataFrame, content: str, sheets: Column | None, header_row: int | None, folder: Folder | None = None
+) -> DataFrame:
+    """A row per file and per stretch of a sheet. Without a ``header_row``, sheets are read only to find damage.
+
+    With a ``folder``, ``content`` is the path of one of its files, and the cells are typed.
+    """
+    is_typed = folder is not None
+    load = partial(read_file, locator=folder.locate) if folder else lambda held: held
+    added = StructType.fromDDL(f"{_STRETCH_FIELDS}, rows {_TYPED_ROWS if is_typed else _ROWS}")
+    schema = StructType([*files.drop(content).schema, *added])
     arrow_schema = to_arrow_schema(schema)
 
     def read_sheet(rows: Iterator[tuple[int, Cells]]) -> list[dict]:
         if header_row is None:
             return list(deque(rows, maxlen=0))
-        return _stretches(rows, header_row, arrow_schema.field("rows").type.value_type)
+        return _stretches(rows, header_row, arrow_schema.field("rows").type.value_type, is_typed)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, n_rows = [], 0
         for file in (file for batch in batches for file in batch.to_pylist()):
-            for stretch in _decode_workbook(file.pop(content), file.pop("_sheets", None), read_sheet):
+            for stretch in _decode_workbook(load(file.pop(content)), file.pop("_sheets", None), read_sheet, is_typed):
                 pending.append(file | stretch)
                 n_rows += 1 + len(stretch.get("rows", ()))
                 if n_rows >= _ROWS_PER_STRETCH:
@@ -172,7 +228,7 @@ def _decode(files: DataFrame, content: str, sheets: Column | None, header_row: i
                     pending, n_rows = [], 0
         yield _as_batch(pending, arrow_schema)
 
-    dealt = balanced(files)
+    dealt = files.repartition(folder.n_tasks) if folder else balanced(files)
     return (dealt if sheets is None else dealt.withColumn("_sheets", sheets)).mapInArrow(decode, schema)
 
 
@@ -189,6 +245,16 @@ def sheet_rows(files: DataFrame, content: str, header_row: int = 1, sheets: Colu
     return _decode(files, content, sheets, header_row).select("*", F.inline_outer("rows")).drop("rows")
 
 
+def typed_sheet_rows(folder: Folder, sheet: str, header_row: int) -> DataFrame:
+    """``sheet_rows`` of one sheet of a folder's workbooks, by ``path``, with the ``kinds`` of the cells.
+
+    Booleans, dates and times are among the ``numbers``, as ``cell_formats.Typed`` describes. Every column that has a
+    cell has a heading of its own: an empty one is named by its place, and a repeated one is numbered.
+    """
+    files = folder.files.where(F.isnull("passed_over")).select("path", F.col("path").alias("content"))
+    return _decode(files, "content", F.lit([sheet]), header_row, folder).select("*", F.inline_outer("rows")).drop("rows")
+
+
 def decoding_errors(files: DataFrame, content: str) -> DataFrame:
     """The rows of ``sheet_rows`` that have an ``error``. No cell is kept or leaves Python."""
     return _decode(files, content, None, None).where(F.col("error").isNotNull()).drop("headings", "rows")
@@ -204,21 +270,3 @@ def cell_text(index: Column | int) -> Column:
 def read_xlsx_files(spark: SparkSession, path: str) -> DataFrame:
     """The XLSX files at or under ``path``, as rows of ``path, modificationTime, length, content``."""
     return spark.read.load(path, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-
-
-def read_excel_sheet(
-    spark: SparkSession, path: str, sheet: str, skip_rows: int = 0, as_text: Sequence[str] = ()
-) -> DataFrame:
-    """One sheet of the workbooks at or under ``path`` as an ordinary table, after ``path`` and ``row_pos``.
-
-    The sheets must share their headings. Columns of numbers become numeric, except those in ``as_text``. An
-    unreadable file raises; use ``sheet_rows`` to report it and go on.
-    """
-    files = read_xlsx_files(spark, path).select("path", "content")
-    failure = F.raise_error(F.concat_ws(": ", "path", "error"))
-    texts = F.when(F.col("error").isNull(), F.transform("texts", lambda _, index: cell_text(index))).otherwise(failure)
-    rows = sheet_rows(files, "content", skip_rows + 1, F.lit([sheet])).select(
-        "path", (F.col("row_no") - skip_rows - 2).alias("row_pos"), texts.alias("texts")
-    )
-    table = promote_header(materialize(rows), "texts", "row_pos", header_row=-1)
-    return infer_numeric_columns(table, as_text=["path", *as_text])

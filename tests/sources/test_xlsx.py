@@ -7,7 +7,8 @@ import pytest
 from tamis.operators.columns import drop_columns, normalize_column_names, round_numeric, strip_column_suffix
 from tamis.operators.joins import join_by_position
 from tamis.plans.reimbursement import melt_monthly
-from tamis.sources.xlsx import read_excel_sheet, sheet_rows
+from tamis.sources.typed_sheets import read_excel_sheet
+from tamis.sources.xlsx import sheet_rows
 from tests.support import assert_same_rows, frame, tuples
 from tests.workbook_builder import BANNER, workbook
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+from typing import NamedTuple
 from xml.sax.saxutils import escape, quoteattr
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -11,38 +12,64 @@ LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 BANNER = [["Banner"], [], [], [], []]
 
 
+class Formatted(NamedTuple):
+    """A number with the code of its format, or with the number of a built-in format."""
+
+    number: float
+    format: str | int
+
+
 def _letters(index: int) -> str:
     return (_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
 
 
-def _cell(address: str, value: object) -> str:
+def _cell(address: str, value: object, formats: list) -> str:
+    if isinstance(value, Formatted):
+        formats.append(value.format)
+        return f'<c r="{address}" s="{len(formats) - 1}"><v>{value.number}</v></c>'
+    if isinstance(value, bool):
+        return f'<c r="{address}" t="b"><v>{value:d}</v></c>'
     if isinstance(value, str):
         return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
     return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
 
-def _rows_markup(rows: list[list]) -> str:
-    return "".join(
-        f'<row r="{number}">{"".join(_cell(f"{_letters(i)}{number}", value) for i, value in enumerate(row))}</row>'
-        for number, row in enumerate(rows, start=1)
-        if row
-    )
+def _rows_markup(rows: list[list], formats: list) -> str:
+    def cells(number: int, row: list) -> str:
+        return "".join(_cell(f"{_letters(index)}{number}", value, formats) for index, value in enumerate(row))
+
+    return "".join(f'<row r="{number}">{cells(number, row)}</row>' for number, row in enumerate(rows, start=1) if row)
+
+
+def _styles_markup(formats: list) -> str:
+    numbers = {code: number for number, code in enumerate(formats, start=164) if isinstance(code, str)}
+    codes = "".join(f'<numFmt numFmtId="{number}" formatCode={quoteattr(code)}/>' for code, number in numbers.items())
+    styles = "".join(f'<xf numFmtId="{numbers.get(each, each)}"/>' for each in formats)
+    # Named styles come first in the file, and a reader must not count them.
+    named = '<cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>'
+    return f'<styleSheet xmlns="{MAIN}"><numFmts>{codes}</numFmts>{named}<cellXfs>{styles}</cellXfs></styleSheet>'
 
 
-def workbook(sheets: dict[str, list[list] | str], shared_strings: str | None = None) -> bytes:
+def workbook(
+    sheets: dict[str, list[list] | str], shared_strings: str | None = None, counts_from_1904: bool = False
+) -> bytes:
     """A workbook whose sheets are given as rows of values, or as the markup of their rows."""
-    parts, tabs, links = {}, "", ""
+    parts, tabs, links, formats = {}, "", "", [0]
     for number, (name, rows) in enumerate(sheets.items(), start=1):
         # Parts are numbered against the order of the tabs, so that a reader has to follow the links.
         part = f"worksheets/sheet{len(sheets) + 1 - number}.xml"
-        markup = rows if isinstance(rows, str) else _rows_markup(rows)
+        markup = rows if isinstance(rows, str) else _rows_markup(rows, formats)
         parts[f"xl/{part}"] = f'<worksheet xmlns="{MAIN}"><sheetData>{markup}</sheetData></worksheet>'
         tabs += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>'
         links += f'<Relationship Id="rId{number}" Type="{LINKS}/worksheet" Target="{part}"/>'
     if shared_strings is not None:
         parts["xl/strings.xml"] = f'<sst xmlns="{MAIN}">{shared_strings}</sst>'
         links += f'<Relationship Id="rId0" Type="{LINKS}/sharedStrings" Target="/xl/strings.xml"/>'
-    parts["xl/workbook.xml"] = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>'
+    if len(formats) > 1:
+        parts["xl/styles.xml"] = _styles_markup(formats)
+        links += f'<Relationship Id="styles" Type="{LINKS}/styles" Target="styles.xml"/>'
+    body = '<workbookPr date1904="true"/>' * counts_from_1904 + f"<sheets>{tabs}</sheets>"
+    parts["xl/workbook.xml"] = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{body}</workbook>'
     parts["xl/_rels/workbook.xml.rels"] = (
         f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{links}</Relationships>'
     )
