@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.plans.races import layouts, times
@@ -14,14 +14,29 @@ from tamis.plans.races.pages import (
     latest_fetches,
     pages_without_header,
     parse_pages,
+    saved_pages,
     scraped_rows,
+    unloaded_files,
 )
 from tamis.runtime import materialize
+from tamis.sources.folders import Folder, list_folder
 from tamis.sources.outputs import publish, publish_table, publish_tables
 
 _RESULT = ["page_id", "row_pos", "race_id", "classement", "nom_prenom", "temps", "dossard", "temps_min"]
 
 
+def ingest_saved_pages(spark: SparkSession, folder: str | Folder, fetches: DataFrame, output: str) -> DataFrame:
+    """Load the pages that were saved, in any charset, for ``fetches`` of ``page_id, race_id, url, fetched_at``.
+
+    Publishes ``race_pages``, which is returned and which the other race jobs read, and ``unloaded_files``: those that
+    are absent, do not fit their charset or belong to no fetch.
+    """
+    saved = list_folder(spark, folder)
+    pages = publish_table(saved_pages(fetches, saved), f"{output}/race_pages")
+    publish(unloaded_files(pages, saved), f"{output}/unloaded_files")
+    return pages
+
+
 def scrape_results(
     pages: DataFrame, output: str, header_row: int = HEADER_ROW, last_row: int = LAST_RESULT_ROW
 ) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tamis.functions.text import compact_cells
 from tamis.operators.ordering import latest_per_key
-from tamis.sources.html import read_html_files, with_table_rows
+from tamis.sources.folders import BAD_ENCODING, SKIPPED, Folder, list_folder
+from tamis.sources.html import with_saved_html, with_table_rows
+from tamis.sources.outputs import current, read_published
 
 # Rows are counted from 0: five banner rows, the header, then up to 85 results.
 HEADER_ROW = 5
@@ -25,22 +27,52 @@ HEADINGS = {
     "dossard": "Dossard",
 }
 PAGE = ["page_id", "race_id", "url"]
+FETCH = [*PAGE, "fetched_at"]
+ABSENT = "absent"
+
+_SAVED_PAGES = "*.htm*"
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages saved as ``*.html`` files, where the files of one subfolder are one race, or else a Parquet table."""
-    files = read_html_files(spark, folder)
-    if files.isEmpty():
-        return spark.read.parquet(folder)
-    return files.select(
+    """Pages saved as HTML files in any charset, where the files of one subfolder are one race, or else a Parquet table.
+
+    A page whose bytes do not fit its charset fails the job; ``saved_pages`` reports it and goes on.
+    """
+    saved = list_folder(spark, current(spark, folder), _SAVED_PAGES)
+    if not saved.n_files:
+        return read_published(spark, folder)
+    failure = F.raise_error(F.concat_ws(": ", "path", "problem"))
+    return with_saved_html(saved.files.where(F.isnull("passed_over")), saved).select(
         F.xxhash64("path").alias("page_id"),
         F.xxhash64(F.regexp_replace("path", "/[^/]*$", "")).alias("race_id"),
         F.col("path").alias("url"),
         F.col("modified_at").alias("fetched_at"),
-        "html",
+        F.when(F.isnull("problem"), F.col("html")).otherwise(failure).alias("html"),
     )
 
 
+def saved_pages(fetches: DataFrame, folder: Folder) -> DataFrame:
+    """Every fetch as a page, with the ``html`` and the ``charset`` of its file ``{page_id}.html``, or a ``problem``.
+
+    Fetches meet their files by name before any is opened, so no page is ever shuffled.
+    """
+    located = fetches.select(*FETCH, _file_name()).join(folder.files.select("file_name", "path"), "file_name", "left")
+    problem = F.when(F.isnull("path"), "there is no such file").otherwise(F.col("problem"))
+    return with_saved_html(located, folder).select(*FETCH, "html", "charset", problem.alias("problem"))
+
+
+def unloaded_files(pages: DataFrame, folder: Folder) -> DataFrame:
+    """The ``status`` and the ``reason`` of each of ``saved_pages`` without a text, and of each file without a fetch."""
+    status = F.when(F.isnull("charset"), ABSENT).otherwise(BAD_ENCODING).alias("status")
+    failed = pages.where(F.isnotnull("problem")).select(_file_name(), status, F.col("problem").alias("reason"))
+    strays = folder.files.join(pages.select(_file_name()), "file_name", "left_anti")
+    return failed.union(strays.select("file_name", F.lit(SKIPPED), F.lit("it belongs to no fetch")))
+
+
+def _file_name() -> Column:
+    return F.concat(F.col("page_id").cast("string"), F.lit(".html")).alias("file_name")
+
+
 def latest_fetches(pages: DataFrame) -> DataFrame:
     """The latest fetch of each address, even if it is broken."""
     latest = latest_per_key(pages.select("url", "fetched_at", "page_id"), ["url"], ["fetched_at", "page_id"])

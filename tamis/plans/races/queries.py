@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tamis.operators.reshape import union_aligned
 from tamis.plans.races import finishers, jobs, pages, times
-from tamis.runtime import scratch_folder
+from tamis.runtime import run_together, scratch_folder
 from tamis.sources.tables import read_table
 
 
@@ -24,8 +28,13 @@ def race_pages_to_results(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def race_pages_any_layout(spark: SparkSession, tables: str) -> DataFrame:
-    """Finishers from pages of unknown layout: the header and the results are found, and shifted cells put back."""
-    return jobs.scrape_any_layout(read_table(spark, tables, "race_pages"), scratch_folder(spark))
+    """Finishers from both tables of pages, with no layout given: headers are found, and shifted cells put back."""
+
+    def scrape(name: str) -> DataFrame:
+        results = jobs.scrape_any_layout(read_table(spark, tables, name), scratch_folder(spark))
+        return results.select(F.lit(name).alias("page_table"), "*")
+
+    return union_aligned(run_together(spark, [partial(scrape, name) for name in ("race_layout_pages", "race_pages")]))
 
 
 def race_layout_pages_to_results(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Extract table rows from a column of HTML pages, on the executors."""
+"""Decode saved HTML pages and extract their table rows, on the executors."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from collections.abc import Collection, Iterator
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tamis.runtime import balanced, ship_with_tasks
+from tamis.sources.charsets import page_charset, page_text
+from tamis.sources.folders import Folder, UnusableFile
 
 ship_with_tasks(__name__)
 
@@ -61,14 +63,22 @@ def _page_rows(page: str | None, row_tag: str, cell_tags: Collection[str]) -> li
     return [["".join(cell) for cell in row] for row in rows]
 
 
-def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.html`` files under ``folder``, as rows of ``path, modified_at, html``."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.html", recursiveFileLookup=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("html"),
-    )
+def with_saved_html(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Add the ``html`` of the saved page at each ``path`` in ``folder``, and the ``charset`` that its bytes declare.
+
+    A page whose bytes do not fit its charset has no ``html`` but a ``problem``. Without a path, all three are null.
+    """
+
+    def page(content: bytes | None) -> tuple[str | None, str | None, str | None]:
+        if content is None:
+            return None, None, None
+        charset = page_charset(content)
+        try:
+            return page_text(content, charset), charset, None
+        except UnusableFile as fault:
+            return None, charset, str(fault)
+
+    return folder.read_each(rows, page, "html string, charset string, problem string")
 
 
 def with_table_rows(

@@ -200,7 +200,9 @@ def test_any_layout_puts_shifted_cells_back(spark):
 def test_any_layout_keeps_what_the_fixed_layout_reads_and_recovers_every_other_time(spark, sample_tables):
     shown = ["page_id", "row_pos", "dossard", "temps_min"]
     fixed = set(tuples(queries.race_pages_to_results(spark, sample_tables).select(shown).dropna()))
-    found = set(tuples(queries.race_pages_any_layout(spark, sample_tables).select(shown).dropna(subset="temps_min")))
+    results = queries.race_pages_any_layout(spark, sample_tables).dropna(subset="temps_min")
+    assert results.where("page_table = 'race_layout_pages'").count() > 1000
+    found = set(tuples(results.where("page_table = 'race_pages'").select(shown)))
     timed_rows = {
         (page["page_id"], position)
         for page in table_rows(sample_tables, "race_pages")
