@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tamis.catalog import all_queries
-from tamis.operators.reshape import union_aligned
 from tamis.plans.classes import jobs as class_jobs
 from tamis.plans.classes.monthly import CLASS
 from tamis.plans.exports import jobs as export_jobs
@@ -22,6 +21,8 @@ from tamis.plans.races.finishers import CUT_MINUTES
 from tamis.plans.races.pages import HEADER_ROW, LAST_RESULT_ROW, read_pages
 from tamis.plans.reimbursement import LEVELS, YEARS
 from tamis.plans.vehicles import jobs as vehicle_jobs
+from tamis.plans.vehicles.catalogue import Catalogues, read_catalogue_files
+from tamis.plans.workbooks import jobs as workbook_jobs
 from tamis.plans.workbooks.deliveries import BANNER_ROWS, SHEET_TEMPLATE
 from tamis.session import build_session
 from tamis.sources.csv_files import read_csv_inferred
@@ -44,7 +45,13 @@ _STREAMS = {
 
 def monthly_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export monthly figures per drug class from a folder of half-year workbooks."""
-    return class_jobs.export_monthly(spark, args.input, args.output, args.years, args.levels, args.sheet_template)
+    selection = args.years, args.levels, args.sheet_template
+    return class_jobs.export_monthly(spark, args.input, args.output, *selection, args.table)
+
+
+def sheet_ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load one sheet of a folder of workbooks into one table, with numbers, dates and Booleans typed by their cells."""
+    return workbook_jobs.ingest_sheet(spark, args.input, args.sheet, args.skip_rows, args.output)
 
 
 def sheet_pair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -78,9 +85,13 @@ def product_audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def product_parquet(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Convert yearly product CSV exports to Parquet."""
-    years = product_jobs.convert_to_parquet(spark, args.input, args.output)
-    return union_aligned(products.select("cip13", "cip13_number") for products in years.values())
+    """Convert yearly product CSV exports to Parquet, and show how many cells were no numbers."""
+    return product_jobs.convert_to_parquet(spark, args.input, args.output).report_table(spark)
+
+
+def product_files_audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Audit product CSV files from elsewhere, each under its own header."""
+    return product_jobs.audit_csv_files(spark, args.input, args.output, dict(args.encoding))
 
 
 def export_audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -99,19 +110,28 @@ def export_merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return export_jobs.merge_editions(read_published(spark, args.input), args.output)
 
 
+def _catalogues(spark: SparkSession, args: argparse.Namespace) -> Catalogues:
+    return read_catalogue_files(spark, args.input, dict(args.encoding))
+
+
 def vehicle_ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load a folder of catalogue CSV files into one typed table."""
-    return vehicle_jobs.ingest_catalogues(spark, args.input, args.output)
+    """Load a folder of catalogue CSV files into one typed table, and account for every file."""
+    return vehicle_jobs.take_in_folder(spark, args.input, args.output, dict(args.encoding))
 
 
 def vehicle_profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of catalogue CSV files with all their columns, and profile them."""
-    return vehicle_jobs.profile_catalogues(spark, args.input, args.output)
+    return vehicle_jobs.profile_catalogues(spark, _catalogues(spark, args), args.output)
 
 
 def vehicle_study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the emissions study on a folder of catalogue CSV files."""
-    return vehicle_jobs.run_study(spark, args.input, args.output)
+    return vehicle_jobs.run_study(spark, _catalogues(spark, args), args.output)
+
+
+def page_ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load a folder of pages saved in any charset into the table of pages that the race jobs read."""
+    return race_jobs.ingest_saved_pages(spark, args.input, read_published(spark, args.fetches), args.output)
 
 
 def race_results(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -142,7 +162,8 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a SQL statement over named Parquet or CSV tables."""
     tables = {name: read_published(spark, path) for name, path in args.parquet}
-    tables |= {name: read_csv_inferred(spark, current(spark, path)) for name, path in args.csv}
+    for name, path in args.csv:
+        tables[name] = read_csv_inferred(spark, current(spark, path), encodings=dict(args.encoding))
     return sql_query(spark, args.statement, tables, dict(args.parameter))
 
 
@@ -170,13 +191,17 @@ def _build_parser() -> argparse.ArgumentParser:
         command.add_argument("--years", nargs="+", type=int, default=YEARS)
     monthly.add_argument("--levels", nargs="+", type=str.lower, choices=LEVELS, default=LEVELS)
     monthly.add_argument("--sheet-template", default=SHEET_TEMPLATE, help="sheet name with {year} and {kind}")
+    monthly.add_argument("--table", help="table in Spark's catalog that is to show the newest export")
     for command in joins:
         command.add_argument("--key", nargs="+", default=product_jobs.CLASS_KEY, help="headings to join the halves on")
     sheets = add(sheet_pair, with_folders=False)
     for option in ("--head", "--tail", "--sheet", "--output"):
         sheets.add_argument(option, required=True)
     sheets.add_argument("--ids", type=int, default=len(CLASS), help="how many leading columns identify a row")
-    sheets.add_argument("--skip-rows", type=int, default=BANNER_ROWS, help="rows above the headings")
+    sheet = add(sheet_ingest)
+    sheet.add_argument("--sheet", required=True)
+    for command in (sheets, sheet):
+        command.add_argument("--skip-rows", type=int, default=BANNER_ROWS, help="rows above the headings")
 
     levels = add(level_audit)
     levels.add_argument("--second-edition", help="folder of the later re-export")
@@ -184,8 +209,9 @@ def _build_parser() -> argparse.ArgumentParser:
         command.add_argument("--class-code", default=AUDITED_CLASS, help="class to total in every file")
     for run in (product_parquet, product_audit, product_rows_audit, export_merge):
         add(run)
-    for run in (vehicle_ingest, vehicle_profile, vehicle_study, race_any_layout):
-        add(run)
+    csv_readers = [add(run) for run in (product_files_audit, vehicle_ingest, vehicle_profile, vehicle_study)]
+    add(page_ingest).add_argument("--fetches", required=True, help="Parquet table of page_id, race_id, url, fetched_at")
+    add(race_any_layout)
     results = add(race_results)
     results.add_argument("--header-row", type=int, default=HEADER_ROW, help="counted from 0")
     results.add_argument("--last-row", type=int, default=LAST_RESULT_ROW, help="counted from 0")
@@ -198,6 +224,15 @@ def _build_parser() -> argparse.ArgumentParser:
     statements.add_argument("statement")
     for option, value in (("--parquet", "PATH"), ("--csv", "PATH"), ("--parameter", "VALUE")):
         statements.add_argument(option, nargs=2, action="append", default=[], metavar=("NAME", value))
+    for command in (*csv_readers, statements):
+        command.add_argument(
+            "--encoding",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("PATTERN", "ENCODING"),
+            help="encoding of the CSV files whose names match; UTF-8 for all others",
+        )
     add(current_folder, with_folders=False).add_argument("output")
     return parser
 
