@@ -24,7 +24,7 @@ from tamis.llm.words import block_slices, utf8
 
 _BLOCK_BYTES = 2 << 20
 _IDS_AT_ONCE = 1 << 20
-_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -107,7 +107,7 @@ class _Decoder:
             usual[number] = bytes([byte])
         added = b" " * model.adds_leading_space
         first = [text.removeprefix(added) if kind == NORMAL else text for text, kind in zip(usual, model.kinds)]
-        after_control = ["�".encode() if b"\x80" <= text < b"\xc0" else text for text in usual]
+        after_control = ["\ufffd".encode() if b"\x80" <= text < b"\xc0" else text for text in usual]
         self._surfaces = pa.array([*usual, *first, *after_control], pa.binary())
         self._is_control = np.array(model.kinds) == CONTROL
 

@@ -47,7 +47,7 @@ def test_odd_rows_are_encoded_and_decoded_as_the_library_does(spark, model, sent
     texts = [
         *(" " * n_spaces + ending for n_spaces in range(70) for ending in ("", "the", "\r")),
         *("".join(choose.choices(pieces[:3000] if seed % 2 else pieces, k=40)) for seed in range(400)),
-        *("▁a▁ ▁", "<s></s><unk><0x41>", "﻿�\U0010ffff", "日本語のテキスト" * 3000, "ab" * 50_000),
+        *("▁a▁ ▁", "<s></s><unk><0x41>", "\ufeff\ufffd\U0010ffff", "日本語のテキスト" * 3000, "ab" * 50_000),
     ]
     rows = [*odd_rows(), *rows_with_bad_ids(), *enumerate(texts, 2000)]
 
@@ -71,7 +71,7 @@ def test_any_ids_are_decoded_as_the_library_does(spark, model, sentence_piece):
 def test_bytes_that_are_not_text_count_as_replacement_characters(spark, model, sentence_piece):
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))
 
-    assert tuples(encode_texts(docs, model)) == [(0, sentence_piece.encode("a�b"))]
+    assert tuples(encode_texts(docs, model)) == [(0, sentence_piece.encode("a\ufffdb"))]
     assert "Exchange" not in plan_of(with_decoded_text(encode_texts(docs, model), model))
 
 
