@@ -6,6 +6,8 @@ and come from ``phrase_index``; this module only works on the table of frequent
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tamis.operators.joins import join_salted
 from tamis.runtime import task_count
 
 _PHRASE = ["lang", "phrase"]
+_SLICES_MERGED = 256
 # Products of two counts outgrow 64 bits.
 _EXACT = "decimal(38,0)"
 
@@ -30,11 +33,12 @@ def mine_collocations(
     """
     counts = frequent_phrases(build_phrase_index(docs), min_count, max_words)
     scored = scored_phrases(counts, absorbed_percent)
-    # Slices of a language are cut to size first, so one task never ranks more than the winners of the slices.
-    slice_number = F.pmod(F.xxhash64("phrase"), task_count(docs.sparkSession))
-    for group in (["lang", slice_number], ["lang"]):
-        best_first = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("count"), "phrase")
-        scored = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= per_language)
+    # Slices of a language are cut to size first, so no task ranks more than the winners of a few slices.
+    n_levels = math.ceil(math.log(task_count(docs.sparkSession), _SLICES_MERGED))
+    for level in range(n_levels, -1, -1):
+        in_slice = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), _SLICES_MERGED**level))
+        rank = F.row_number().over(in_slice.orderBy(F.desc("score"), F.desc("count"), "phrase"))
+        scored = scored.withColumn("rank", rank).where(F.col("rank") <= per_language)
     return scored.select("lang", F.col("rank").cast("bigint"), *scored.drop("lang", "rank").columns)
 
 

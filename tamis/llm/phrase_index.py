@@ -4,24 +4,27 @@ A task cuts the texts that it reads into shards of a fixed size and indexes each
 is shuffled, no vocabulary is shared, and a language or a phrase that fills the corpus is spread like any other. Every
 shard reports a phrase once, with its count, and Spark adds the shards up.
 
-Most phrases are rare, and no shard can tell which. Two cheaper passes therefore add up fingerprints of words and then
-of word pairs, and tell the shards in filters of bounded size which are not worth extending. A filter may let a rare
-phrase through, ever more often once the corpus outgrows it, but never holds back a frequent one. The counts that are
-returned are added up under the words themselves.
+Most phrases are rare, and no shard can tell which. Two cheaper passes therefore add up fingerprints, first of words and
+pairs and then of triples, and tell the shards in a filter of bounded size which are not worth extending. The filter may
+let a rare phrase through, ever more often once the corpus outgrows it, but never holds back a frequent one. The counts
+that are returned are added up under the words themselves.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamis.llm.arrays import Batches, lists, release_memory, scramble, unpacked
+from tamis.llm.bucket_sums import frequent_keys
 from tamis.llm.corpus import LARGE_ROWS, store
 from tamis.llm.fm_index import BREAK, FmIndex, Phrases, transforms
 from tamis.llm.words import LOWER_CASE, Words, block_slices, utf8
@@ -35,11 +38,10 @@ _CLAUSE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _IS_CLAUSE_END = bytes(byte in _CLAUSE_ENDS for byte in range(256))
 _SPELLING = LOWER_CASE.translate(bytes.maketrans(_CLAUSE_ENDS, b" " * len(_CLAUSE_ENDS)))
 
-_SHARD = "lang array<string>, word array<string>, fingerprints binary, left binary, right binary"
-_FILTERED_LENGTHS = 2
-# A filter is an array of 64-bit slots. A fingerprint picks one by its low bits, and sets three bits by its high ones.
+_SHARD = "n_words bigint, lang array<string>, word array<string>, fingerprints binary, left binary, right binary"
+# The longest phrases of each pass that only adds up fingerprints.
+_FILTERING_PASSES = (2, 3)
 _FINGERPRINTS_PER_SLOT = 4
-_BIT_SHIFTS = (46, 52, 58)
 
 
 def build_phrase_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -63,34 +65,33 @@ def frequent_phrases(index: DataFrame, min_count: int, max_words: int) -> DataFr
     """
     if min_count < 1 or max_words < 1:
         raise ValueError("A phrase has at least one word and occurs at least once.")
-    filters = []
-    for _ in range(min(_FILTERED_LENGTHS, max_words)):
-        report = partial(_report_fingerprints, filters=tuple(filters))
-        counts = index.drop("lang", "word").mapInArrow(report, "fingerprint bigint, count bigint")
-        filters.append(_filter_of(_summed(counts, min_count)))
+    n_words, filters = index.agg(F.sum("n_words")).first()[0] or 0, ()
+    for longest in (length for length in _FILTERING_PASSES if length <= max_words):
+        report, n_lengths = partial(_report_fingerprints, filters=filters, max_words=longest), longest - len(filters)
+        frequent = frequent_keys(index.drop("lang", "word"), report, "fingerprint int", n_lengths * n_words, min_count)
+        filters += (_filter_of(frequent),) * n_lengths
     report = partial(_report_phrases, filters=filters, max_words=max_words)
-    return _summed(index.mapInArrow(report, "lang string, phrase string, n_words int, count bigint"), min_count)
-
-
-def _summed(counts: DataFrame, min_count: int) -> DataFrame:
-    totals = counts.groupBy(*counts.drop("count").columns).agg(F.sum("count").alias("count"))
-    return store(totals.where(F.col("count") >= min_count))
+    return frequent_keys(index, report, "lang string, phrase string, n_words int", max_words * n_words, min_count)
 
 
 def _filter_of(frequent: DataFrame) -> np.ndarray:
     """A Bloom filter of the column ``fingerprint``. Spark combines the slots, so only the filter is collected."""
     n_slots = min(1 << (frequent.count() // _FINGERPRINTS_PER_SLOT).bit_length(), MAX_FILTER_SLOTS)
-    bits = (F.expr(f"shiftleft(1L, int(shiftright(fingerprint, {shift}) & 63))") for shift in _BIT_SHIFTS)
-    slots = frequent.groupBy(F.pmod("fingerprint", F.lit(n_slots))).agg(F.bit_or(reduce(Column.bitwiseOR, bits)))
-    numbers, values = slots.toArrow().columns
+
+    def locate(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch([*_filter_bits(batch["fingerprint"].to_numpy(), n_slots)], ["slot", "bits"])
+
+    slots, bits = frequent.mapInArrow(locate, "slot bigint, bits bigint").groupBy("slot").agg(F.bit_or("bits")).toArrow()
     bloom = np.zeros(n_slots, np.int64)
-    bloom[numbers.to_numpy()] = values.to_numpy()
+    bloom[slots.to_numpy()] = bits.to_numpy()
     return bloom
 
 
-def _passes(bloom: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    bits = reduce(np.bitwise_or, (1 << (fingerprints >> shift & 63) for shift in _BIT_SHIFTS))
-    return bloom[fingerprints & (len(bloom) - 1)] & bits == bits
+def _filter_bits(fingerprints: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit slot of a filter that the lower half of each fingerprint picks, and three bits within it."""
+    mixed = scramble(fingerprints.astype(np.int32).astype(np.int64))
+    return mixed % n_slots, 1 << (mixed >> 46 & 63) | 1 << (mixed >> 52 & 63) | 1 << (mixed >> 58 & 63)
 
 
 def _index_shards(batches: Batches, shard_bytes: int) -> Batches:
@@ -100,7 +101,7 @@ def _index_shards(batches: Batches, shard_bytes: int) -> Batches:
         for rows in [slice(None)] if is_one_shard else block_slices(batch["text"], shard_bytes):
             sequence, vocabulary = _word_ids(batch["lang"][rows], utf8(batch["text"][rows]))
             left, right = ([transform.tobytes()] for transform in transforms(sequence))
-            yield pa.record_batch({**vocabulary, "left": left, "right": right})
+            yield pa.record_batch({"n_words": [np.count_nonzero(sequence)], **vocabulary, "left": left, "right": right})
     release_memory()
 
 
@@ -114,7 +115,7 @@ def _word_ids(langs: pa.Array, texts: list[bytes]) -> tuple[np.ndarray, dict]:
 
     an_occurrence = np.empty(len(spelling), np.int64)
     an_occurrence[ids.indices.to_numpy()] = np.arange(len(ids))
-    salts = Words([b"-" + name.hex().encode() for name in utf8(languages.dictionary)]).fingerprints()
+    salts = _language_hashes(languages.dictionary)
     vocabulary = {
         "lang": lists([len(language)], languages.dictionary.take(language)),
         "word": lists([len(spelling)], spellings.dictionary.take(spelling).cast(pa.binary()).view(pa.string())),
@@ -127,9 +128,12 @@ def _word_ids(langs: pa.Array, texts: list[bytes]) -> tuple[np.ndarray, dict]:
     return np.insert(ids.indices.to_numpy() + 1, np.flatnonzero(opens_clause), BREAK), vocabulary
 
 
+def _language_hashes(names: pa.Array) -> np.ndarray:
+    return scramble(np.array([zlib.crc32(name) for name in utf8(names)], np.int64))
+
+
 def _shards(batches: Batches) -> Batches:
-    yield from (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-    release_memory()
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
 def _fingerprints(shard: pa.RecordBatch, words: np.ndarray) -> np.ndarray:
@@ -138,32 +142,37 @@ def _fingerprints(shard: pa.RecordBatch, words: np.ndarray) -> np.ndarray:
 
 
 def _phrases(shard: pa.RecordBatch, filters: Sequence[np.ndarray], max_words: int) -> Iterator[Phrases]:
+    """By length, the phrases of a shard that may be frequent, given a filter for each of the first few lengths."""
+
     def may_be_frequent(words: np.ndarray) -> np.ndarray:
         if len(words) > len(filters):
             return np.ones(words.shape[1], bool)
-        return _passes(filters[len(words) - 1], _fingerprints(shard, words))
+        bloom = filters[len(words) - 1]
+        slots, bits = _filter_bits(_fingerprints(shard, words), len(bloom))
+        return bloom[slots] & bits == bits
 
     index = FmIndex([unpacked(shard[side], np.int32) for side in ("left", "right")])
     return index.phrases(max_words, may_be_frequent)
 
 
-def _report_fingerprints(batches: Batches, filters: Sequence[np.ndarray]) -> Batches:
-    """The phrases of the first length that has no filter yet."""
+def _report_fingerprints(batches: Batches, filters: Sequence[np.ndarray], max_words: int) -> Batches:
+    """The phrases of the lengths that have no filter yet."""
     for shard in _shards(batches):
-        *_, longest = _phrases(shard, filters, len(filters) + 1)
-        yield pa.record_batch({"fingerprint": _fingerprints(shard, longest.words), "count": longest.counts})
+        for words, _, counts in islice(_phrases(shard, filters, max_words), len(filters), None):
+            upper, lower = (half.astype(np.int32) for half in np.divmod(_fingerprints(shard, words), 1 << 32))
+            yield pa.record_batch({"hash": upper, "fingerprint": lower, "count": counts})
 
 
 def _report_phrases(batches: Batches, filters: Sequence[np.ndarray], max_words: int) -> Batches:
-    def report(langs: pa.Array, phrases: pa.Array, n_words: int, counts: np.ndarray) -> pa.RecordBatch:
-        lengths = np.full(len(counts), n_words, np.int32)
-        return pa.record_batch({"lang": langs, "phrase": phrases, "n_words": lengths, "count": counts})
+    def report(hashes: np.ndarray, langs: pa.Array, phrases: pa.Array, length: int, counts: np.ndarray) -> pa.RecordBatch:
+        lengths = np.full(len(counts), length, np.int32)
+        return pa.record_batch({"hash": hashes, "lang": langs, "phrase": phrases, "n_words": lengths, "count": counts})
 
     for shard in _shards(batches):
         langs, spellings = shard["lang"].flatten(), shard["word"].flatten()
         languages, ids = langs.dictionary_encode(), unpacked(shard["left"], np.int32)
         totals = np.bincount(languages.indices.to_numpy()[ids[ids != BREAK] - 1])
-        yield report(languages.dictionary, pa.repeat("", len(totals)), 0, totals)
+        yield report(_language_hashes(languages.dictionary), languages.dictionary, pa.repeat("", len(totals)), 0, totals)
         for words, _, counts in _phrases(shard, filters, max_words):
             phrases = pc.binary_join_element_wise(*(spellings.take(place - 1) for place in words), " ")
-            yield report(langs.take(words[0] - 1), phrases, len(words), counts)
+            yield report(_fingerprints(shard, words), langs.take(words[0] - 1), phrases, len(words), counts)
