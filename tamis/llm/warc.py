@@ -4,7 +4,8 @@ A record is one or more rows, keyed by ``record_id`` and ``chunk_no`` (from 0),
 Each row has the record's ``warc_header`` and ``http_header`` and a piece of its payload as ``data``. Archives are
 written and read chunk by chunk, with the digest carried along, so a payload may be larger than any task's memory.
 
-Tasks open the archives through Arrow's file systems, which reach mounted folders, HDFS and object stores.
+Tasks open the archives through Arrow's file systems, which reach mounted folders, HDFS and object stores. Pass a
+``locator`` for storage that needs settings or credentials of its own.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tamis.filesystem import list_names, qualified
 from tamis.llm.warc_streams import CHUNK_TABLE, WRITTEN_COLUMNS, read_partition, write_partition
 from tamis.operators.joins import join_lookup
+from tamis.sources.folders import Locator, locate
 
 CHUNK_BYTES = 1 << 20
 _FASTEST_GZIP = 1
 
 
-def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES, locator: Locator = locate
+) -> DataFrame:
     """The chunk table of the ``.warc`` and ``.warc.gz`` files in ``folder``.
 
     Besides its ``archive``, each row has ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) of the payload up to
@@ -32,17 +36,17 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
     one row with an ``error``.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    read = partial(read_partition, chunk_bytes=chunk_bytes)
+    read = partial(read_partition, chunk_bytes=chunk_bytes, locator=locator)
     return files.select("path").mapInArrow(read, from_arrow_schema(CHUNK_TABLE))
 
 
-def write_archives(chunks: DataFrame, folder: str, gzip_level: int = _FASTEST_GZIP) -> None:
+def write_archives(chunks: DataFrame, folder: str, gzip_level: int = _FASTEST_GZIP, locator: Locator = locate) -> None:
     """Write a chunk table, in any order, as ``.warc.gz`` files to a new folder.
 
     The job fails if a record lacks a chunk, has one twice, or contradicts the length or digest in its header.
     """
     arranged = chunks.select(*WRITTEN_COLUMNS).repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
-    _write_in_order(arranged, folder, gzip_level)
+    _write_in_order(arranged, folder, gzip_level, locator)
 
 
 def archive_pages(
@@ -52,15 +56,16 @@ def archive_pages(
     date: str = "1970-01-01T00:00:00Z",
     chunk_bytes: int = CHUNK_BYTES,
     gzip_level: int = _FASTEST_GZIP,
+    locator: Locator = locate,
 ) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` to a new folder. The payload is UTF-8.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a response,
     and the others are revisits that refer to it and hold no payload.
 
-    A null ``html`` is empty, and a long one becomes many chunks. A null ``url`` is ``about:blank``, and line breaks
-    in one are percent-encoded. A null id ranks lowest. Repeated rows give equal records. An empty table gives a
-    folder without archives. Other columns are ignored.
+    A null ``html`` is empty, and a long one becomes many chunks. A null ``url`` is ``about:blank``, one of any
+    length is kept whole, and line breaks in it are percent-encoded. A null id ranks lowest. Repeated rows give equal
+    records. An empty table gives a folder without archives. Other columns are ignored.
     """
     records = _page_records(pages, min_revisit_bytes, date)
     last = F.floor(F.greatest(F.octet_length("payload") - 1, F.lit(0)) / chunk_bytes)
@@ -70,7 +75,7 @@ def archive_pages(
             "data": F.substring("payload", (F.col("chunk_no") * chunk_bytes + 1).cast("int"), chunk_bytes),
         }
     )
-    _write_in_order(chunks.select(*WRITTEN_COLUMNS), folder, gzip_level)
+    _write_in_order(chunks.select(*WRITTEN_COLUMNS), folder, gzip_level, locator)
 
 
 def record_summaries(chunks: DataFrame) -> DataFrame:
@@ -102,12 +107,12 @@ def page_id_of(record_id: Column) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+):", 1).try_cast("bigint")
 
 
-def _write_in_order(chunks: DataFrame, folder: str, gzip_level: int) -> None:
+def _write_in_order(chunks: DataFrame, folder: str, gzip_level: int, locator: Locator) -> None:
     """Archive each partition as it stands. The table ``_archives`` lists the files once all of them are written."""
     spark = chunks.sparkSession
     if list_names(spark, folder):
         raise FileExistsError(folder)
-    write = partial(write_partition, folder=qualified(spark, folder), level=gzip_level)
+    write = partial(write_partition, folder=qualified(spark, folder), level=gzip_level, locator=locator)
     chunks.mapInArrow(write, "archive string, n_records bigint").write.parquet(f"{folder}/_archives")
 
 

@@ -6,21 +6,22 @@ import gzip
 import hashlib
 import io
 import re
+import sys
 import uuid
 import zlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
 from itertools import chain, count
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 
 from tamis.llm.arrays import Batches, gathered
+from tamis.sources.folders import Locator, locate
 
-MAX_HEADER_BYTES = 1 << 20
+# Far more than "WARC/1.1" needs. It keeps a foreign file without line breaks from being read whole.
+_VERSION_LINE_BYTES = 1 << 10
 _BATCH_BYTES = 4 << 20
 _BUFFER_BYTES = 1 << 20
 _GZIP_MEMBER = 16 + zlib.MAX_WBITS
@@ -59,7 +60,7 @@ CHUNK_TABLE = pa.schema(
 )
 
 
-def write_partition(batches: Batches, folder: str, level: int) -> Batches:
+def write_partition(batches: Batches, folder: str, level: int, locator: Locator = locate) -> Batches:
     """Write a partition's chunks to one archive, which gets its final name only when it is complete.
 
     Every attempt at a task writes a hidden file of its own, and the first to finish gets the name. So a retry doubles
@@ -68,7 +69,7 @@ def write_partition(batches: Batches, folder: str, level: int) -> Batches:
     chunks = (Chunk(*row) for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     if (first := next(chunks, None)) is None:
         return
-    storage, location = _locate(folder)
+    storage, location = locator(folder)
     name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
     draft = f"{location}/_{name}.{uuid.uuid4().hex}.open"
     with storage.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as sink:
@@ -103,10 +104,10 @@ def write_records(chunks: Iterable[Chunk], sink: BinaryIO, level: int) -> int:
     return n_records
 
 
-def read_partition(batches: Batches, chunk_bytes: int) -> Batches:
+def read_partition(batches: Batches, chunk_bytes: int, locator: Locator = locate) -> Batches:
     """The chunks of the archives named by the ``path`` column, compressed or not."""
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        storage, location = _locate(path)
+        storage, location = locator(path)
         with storage.open_input_stream(location, compression=None) as source:
             buffered = io.BufferedReader(source, _BUFFER_BYTES)
             stream = gzip.GzipFile(fileobj=buffered) if buffered.peek(2).startswith(b"\x1f\x8b") else buffered
@@ -118,12 +119,12 @@ def read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
     """The chunks of every record. Damage ends the stream with a chunk that has an ``error`` and no data."""
     record_id = None
     try:
-        while line := stream.readline(MAX_HEADER_BYTES):
+        while line := stream.readline(_VERSION_LINE_BYTES):
             if not line.strip():
                 continue
             if not line.startswith(b"WARC/"):
                 raise ValueError("a record does not start with a WARC version")
-            header = line + _read_header(stream, MAX_HEADER_BYTES)
+            header = line + _read_header(stream)
             fields = _framing(header)
             record_id = fields.get(b"warc-record-id", b"").decode(errors="replace")
             yield from _read_block(stream, record_id, header.decode(errors="replace"), fields, chunk_bytes)
@@ -138,7 +139,7 @@ def _read_block(
     if not fields.get(b"content-length", b"").isdigit():
         raise ValueError("a record has no Content-Length")
     n_block, is_http = int(fields[b"content-length"]), fields.get(b"content-type", b"").startswith(b"application/http")
-    http_header = _read_header(stream, min(n_block, MAX_HEADER_BYTES)) if is_http else b""
+    http_header = _read_header(stream, n_block) if is_http else b""
     n_payload, n_read, digest = n_block - len(http_header), 0, hashlib.sha1()
     for number in count():
         data = stream.read(n_wanted := min(chunk_bytes, n_payload - n_read))
@@ -151,8 +152,8 @@ def _read_block(
             return
 
 
-def _read_header(stream: BinaryIO, limit: int) -> bytes:
-    """Lines up to and including an empty one, or ``limit`` bytes."""
+def _read_header(stream: BinaryIO, limit: int = sys.maxsize) -> bytes:
+    """Lines of any length up to and including an empty one, within the ``limit`` bytes of their record."""
     lines = []
     while line := stream.readline(limit):
         lines.append(line)
@@ -172,7 +173,3 @@ def _base32(digest) -> str:
 
 def _size_of(chunk: Chunk) -> int:
     return len(chunk.warc_header) + len(chunk.http_header) + len(chunk.data)
-
-
-def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))

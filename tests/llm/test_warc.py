@@ -15,7 +15,7 @@ from tamis.llm.warc import archive_pages, page_id_of, read_archives, record_summ
 from tamis.llm.warc_streams import WRITTEN_COLUMNS, Chunk, read_records, write_partition, write_records
 from tamis.operators import joins
 from tests.llm.corpora import documents
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -117,9 +117,9 @@ def test_retried_tasks_leave_one_whole_archive(spark, tmp_path, monkeypatch):
         raise OSError("lost")
 
     with pytest.raises(OSError, match="lost"):
-        list(write_partition(lost_midway(), str(tmp_path), 1))
+        list(write_partition(lost_midway(), tmp_path.as_uri(), 1))
     for _ in range(2):
-        list(write_partition([batch, batch], str(tmp_path), 1))
+        list(write_partition([batch, batch], tmp_path.as_uri(), 1))
 
     assert tuples(read_archives(spark, str(tmp_path)).select("data", "error")) == [(b"x", None)] * 2
 
@@ -137,3 +137,12 @@ def test_a_record_never_has_to_fit_in_memory():
 
     assert (len(sizes), sizes[-1]) == (n_pieces, 64 << 20)
     assert peak < 4 << 20
+
+
+def test_a_header_of_any_length_is_read_whole(spark, tmp_path):
+    url = "https://example.org/" + "a" * (2 << 20)
+    archive_pages(frame(spark, "page_id bigint, url string, html string", [(1, url, "<p>")]), f"{tmp_path}/out")
+
+    (chunk,) = read_archives(spark, f"{tmp_path}/out").collect()
+
+    assert (chunk.error, chunk.data) == (None, b"<p>") and f" {url}\r\n" in chunk.warc_header
