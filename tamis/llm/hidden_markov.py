@@ -6,14 +6,15 @@ normalisers multiply to the likelihood (Rabiner, 1989). Sequences are given end
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from tamis.llm.arrays import offsets_of, ranges
 
-# Training reads a long sequence as consecutive pieces of this length, which bounds the table of forward values.
-TRAINING_PIECE = 256
+# Sequences are worked on in pieces, side by side. This bounds the table of forward values and changes no count.
+_PIECE = 256
 _PIECES_AT_ONCE = 512
 _PRIOR_COUNT = 0.01
 
@@ -22,6 +23,18 @@ def _normalised(counts: np.ndarray, axis: int) -> np.ndarray:
     return counts / counts.sum(axis=axis, keepdims=True)
 
 
+def _piece_ends(transfers: np.ndarray, n_pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each piece, the forward values just before it, or zeros for a first one, and the backward ones at its end."""
+    before, after = np.zeros(transfers.shape[:2]), np.ones(transfers.shape[:2])
+    firsts, lasts = offsets_of(n_pieces)[:-1], offsets_of(n_pieces)[1:] - 1
+    for number in range(1, n_pieces.max(initial=0)):
+        firsts, lasts = (ends[lasts - firsts >= number] for ends in (firsts, lasts))
+        ahead, behind = firsts + number, lasts - number
+        before[ahead] = _normalised(np.einsum("pf,pft->pt", before[ahead - 1] + (number == 1), transfers[ahead - 1]), 1)
+        after[behind] = _normalised(np.einsum("pft,pt->pf", transfers[behind + 1], after[behind + 1]), 1)
+    return before, after
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """``initial[state]``, ``transition[from, to]`` and ``emission[symbol, state]``."""
@@ -52,39 +65,68 @@ class HiddenMarkovModel:
         return np.zeros_like(np.vstack([self.initial, self.transition, self.emission]))
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The expectation step. Per state: a row of starts, a row per state of arrivals from it, a row per symbol."""
-        offsets, n_pieces = offsets_of(lengths), -(-lengths // TRAINING_PIECE)
-        starts = np.repeat(offsets[:-1], n_pieces) + TRAINING_PIECE * ranges(0, n_pieces)
+        """The expectation step. Per state: a row of starts, a row per state of arrivals from it, a row per symbol.
+
+        Each whole sequence is one chain. The recursions are first carried across its pieces by one matrix per piece,
+        and then run inside every piece from the values at its two ends.
+        """
+        offsets, n_pieces, n_states = offsets_of(lengths), -(-lengths // _PIECE), len(self.initial)
+        numbers = ranges(0, n_pieces)
+        starts = np.repeat(offsets[:-1], n_pieces) + _PIECE * numbers
         sizes = np.diff(starts, append=offsets[-1])
-        by_size, counts = np.argsort(sizes, kind="stable"), self.no_counts()
-        for first in range(0, len(by_size), _PIECES_AT_ONCE):
-            chosen = by_size[first : first + _PIECES_AT_ONCE]
-            steps = np.arange(sizes[chosen[-1]])[:, None]
-            grid = symbols.take(starts[chosen] + steps, mode="clip").astype(np.intp)
-            counts += self._forward_backward(np.where(steps < sizes[chosen], grid, len(self.emission)))
+
+        def grids(pieces: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            by_size = pieces[np.argsort(sizes[pieces], kind="stable")]
+            for first in range(0, len(by_size), _PIECES_AT_ONCE):
+                chosen = by_size[first : first + _PIECES_AT_ONCE]
+                steps = np.arange(sizes[chosen[-1]])[:, None]
+                grid = symbols.take(starts[chosen] + steps, mode="clip").astype(np.intp)
+                yield chosen, np.where(steps < sizes[chosen], grid, len(self.emission))
+
+        transfers = np.ones((len(starts), n_states, n_states))
+        for chosen, grid in grids(np.flatnonzero(np.repeat(n_pieces > 1, n_pieces))):
+            transfers[chosen] = self._transfers(grid, numbers[chosen] == 0)
+        before, after = _piece_ends(transfers, n_pieces)
+        counts = self.no_counts()
+        for chosen, grid in grids(np.arange(len(starts))):
+            counts += self._forward_backward(grid, before[chosen].T, after[chosen].T)
         return counts
 
-    def _forward_backward(self, grid: np.ndarray) -> np.ndarray:
-        """The counts of the columns of ``grid``, which are padded with a symbol that every state emits for sure."""
+    def _emitted(self, grid: np.ndarray) -> np.ndarray:
+        """``[step, state, piece]`` for the columns of ``grid``, which are padded with a symbol that is certain."""
+        emission = np.vstack([self.emission, np.ones(len(self.initial))]).astype(np.float32)
+        return np.ascontiguousarray(emission.take(grid, axis=0).transpose(0, 2, 1))
+
+    def _transfers(self, grid: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+        """Up to a factor, ``[piece, from, to]``: the probability of a piece and its last state given the one before."""
+        onward, n_states = self.transition.T.astype(np.float32), len(self.initial)
+        prior = np.where(is_first, self.initial[:, None, None], onward[:, :, None]).astype(np.float32)
+        for emitted in self._emitted(grid):
+            reached = prior * (emitted / (prior[:, 0] * emitted).sum(axis=0))[:, None]
+            prior = (onward @ reached.reshape(n_states, -1)).reshape(reached.shape)
+        return reached.T
+
+    def _forward_backward(self, grid: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """The counts within some pieces and on the way into them, given their ``_piece_ends``."""
         (n_symbols, n_states), transition = self.emission.shape, self.transition.astype(np.float32)
-        emission = np.vstack([self.emission, np.ones(n_states)]).astype(np.float32)
-        emitted = np.ascontiguousarray(emission.take(grid, axis=0).transpose(0, 2, 1))
+        emitted, is_first = self._emitted(grid), ~before.any(axis=0)
 
-        belief, prior = np.empty_like(emitted), self.initial.astype(np.float32)[:, None]
+        belief = np.empty_like(emitted)
+        prior = np.where(is_first, self.initial[:, None], transition.T @ before).astype(np.float32)
         for step in range(len(grid)):
             emitted[step] /= (prior * emitted[step]).sum(axis=0)
             prior = transition.T @ np.multiply(prior, emitted[step], out=belief[step])
 
         moves, is_real = np.zeros((n_states, n_states)), (grid < n_symbols).astype(np.float32)
-        future = np.ones_like(belief[0])
-        for step in range(len(grid) - 1, 0, -1):
+        future = (after / (belief[-1] * after).sum(axis=0)).astype(np.float32)
+        for step in reversed(range(len(grid))):
+            belief[step] *= future
             message = emitted[step] * future
-            moves += (belief[step - 1] * is_real[step]) @ message.T
+            moves += ((belief[step - 1] if step else before) * is_real[step]) @ message.T
             future = transition @ message
-            belief[step - 1] *= future
 
         seen = [np.bincount(grid.ravel(), belief[:, state].ravel(), n_symbols + 1)[:-1] for state in range(n_states)]
-        return np.vstack([belief[0].sum(axis=1), moves * self.transition, np.transpose(seen)])
+        return np.vstack([belief[0] @ is_first, moves * self.transition, np.transpose(seen)])
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each whole sequence, summed over all paths of states."""

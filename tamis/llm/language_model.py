@@ -2,7 +2,7 @@
 
 The hidden states emit symbols. A common token is a symbol of its own. Any other is emitted as the class of tokens
 with its last byte, and is then drawn from that class by its smoothed count, so every token of the corpus keeps a
-probability of its own while the tables of the model have a fixed size.
+probability of its own while the tables of the model have a bounded size.
 
 In each round of training, every partition adds up its expected counts, Spark adds the partitions, and only the sums
 reach the application.
@@ -24,24 +24,20 @@ from tamis.llm.corpus import KEY, KEY_SCHEMA, attach, keyed_texts, store
 from tamis.llm.hidden_markov import HiddenMarkovModel
 from tamis.llm.vocabulary import N_ENDINGS, FrequentTokens, count_tokens, tokens_of
 from tamis.llm.words import LOWER_CASE, Words, word_blocks
+from tamis.operators.joins import join_salted
 
 SMOOTHING = 0.1
 # Rarer tokens stay in their classes, from which the states learn how often to expect a token never seen.
 _MIN_SYMBOL_COUNT = 20
-_MAX_TOKEN_SYMBOLS = 8192
 _TOKENS_SCORED_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
 class Alphabet:
-    """The symbols that states emit: first the classes by last byte, then the common tokens."""
+    """The symbols that states emit: first the classes by last byte, then the ``n_common`` most frequent tokens."""
 
     frequent: FrequentTokens
-
-    @cached_property
-    def n_common(self) -> int:
-        """How many tokens are symbols of their own."""
-        return int(np.count_nonzero(self.frequent.counts[:_MAX_TOKEN_SYMBOLS] >= _MIN_SYMBOL_COUNT))
+    n_common: int
 
     @cached_property
     def counts(self) -> np.ndarray:
@@ -71,16 +67,25 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, n_states: int = 8, n_rounds: int = 5, max_frequent: int = 1 << 19, seed: int = 0
+    docs: DataFrame,
+    n_states: int = 8,
+    n_rounds: int = 5,
+    max_frequent: int = 1 << 19,
+    seed: int = 0,
+    common_one_in: int = 60_000,
 ) -> LanguageModel:
-    """Fit a model to every token of every row of ``docs``, in ``n_rounds`` of Baum-Welch.
+    """Fit a model to every whole text of ``docs``, in ``n_rounds`` of Baum-Welch.
 
-    ``max_frequent`` is how many token counts each task holds. A null text is empty and gives one end mark, repeated
-    rows count each time, and without any row all symbols are equally likely.
+    A token is common if it is at least one in ``common_one_in`` of all tokens, so no more than that many can be.
+    ``max_frequent`` is how many token counts each task holds, and should not be less. A null text is empty and gives
+    one end mark, repeated rows count each time, and without any row all symbols are equally likely.
     """
+    if N_ENDINGS + common_one_in > 1 << 16:
+        raise ValueError("Symbols are stored in 16 bits, which leaves room for 65,280 common tokens.")
     texts = keyed_texts(docs).select("text")
     frequent, rare_tokens = count_tokens(texts, max_frequent)
-    alphabet = Alphabet(frequent)
+    least_count = max(_MIN_SYMBOL_COUNT, frequent.total_by_ending.sum() / common_one_in)
+    alphabet = Alphabet(frequent, int(np.count_nonzero(frequent.counts >= least_count)))
     sequences = store(texts.mapInArrow(partial(_encode, alphabet=alphabet), "symbols binary"))
     chain = HiddenMarkovModel.first_guess(alphabet.counts, n_states, seed)
     for _ in range(n_rounds):
@@ -95,7 +100,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``train_tokens``; and ``base_score``, the log10 probability under smoothed token counts alone, for comparison.
 
     A null text is empty and scores as its end mark. A text of any length is scored exactly. Ids may be null or
-    repeat, equal texts get equal scores, and other columns are ignored.
+    repeat, equal texts get equal scores, and other columns are ignored. An empty table gives no rows.
     """
     scored = store(
         keyed_texts(docs).mapInArrow(
@@ -104,9 +109,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         )
     )
     smoothed, n_copies = F.coalesce("n", F.lit(0)) + SMOOTHING, F.count_if(F.col("place") == 0)
+    asked = scored.select(*KEY, F.posexplode("rare").alias("place", "token"))
     looked_up = (
-        scored.select(*KEY, F.posexplode("rare").alias("place", "token"))
-        .join(model.rare_tokens, "token", "left")
+        join_salted(asked, model.rare_tokens, ["token"], "left")
         .groupBy(*KEY)
         .agg(
             (F.sum(F.log10(smoothed)) / n_copies).alias("rare_log_counts"),

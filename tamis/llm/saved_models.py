@@ -21,7 +21,7 @@ from tamis.llm.byte_network import ByteNetwork
 from tamis.llm.hidden_markov import HiddenMarkovModel
 from tamis.llm.language_model import Alphabet, LanguageModel
 from tamis.llm.pii import SpanModel
-from tamis.llm.vocabulary import FrequentTokens
+from tamis.llm.vocabulary import N_ENDINGS, FrequentTokens
 
 
 def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
@@ -35,7 +35,8 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     arrays = _load_arrays(spark, folder)
     frequent = _assemble(FrequentTokens, arrays | {"fingerprints": pd.Index(arrays["fingerprints"])})
     rare_tokens = spark.read.parquet(f"{folder}/rare_tokens")
-    return LanguageModel(Alphabet(frequent), _assemble(HiddenMarkovModel, arrays), rare_tokens)
+    chain = _assemble(HiddenMarkovModel, arrays)
+    return LanguageModel(Alphabet(frequent, len(chain.emission) - N_ENDINGS), chain, rare_tokens)
 
 
 def save_quality_classifier(spark: SparkSession, network: ByteNetwork, folder: str) -> None:

@@ -2,8 +2,7 @@
 
 Tokens are the words of a text, with A-Z in lower case, and one end mark. They are told apart by 64-bit fingerprints.
 A bounded number of the most frequent ones travel with the tasks. The others stay in a table and are looked up by a
-join. Only a token that is rare in training and common in the scored texts can skew it; that is left to adaptive
-execution.
+salted join, since a token that is rare in training may be common in the scored texts.
 """
 
 from __future__ import annotations

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from tamis.llm.corpus import is_in_fold
 from tamis.llm.hidden_markov import HiddenMarkovModel
 from tamis.llm.language_model import score_texts, train_language_model
+from tamis.llm.words import Words
 from tests.llm.brute_force import unigram_scores
 from tests.llm.corpora import documents, odd_rows, prose, rows_with_bad_ids
 from tests.support import assert_same_rows, tuples
@@ -40,6 +42,55 @@ def test_expected_counts_weigh_every_path():
     assert MODEL.expected_counts(SYMBOLS, LENGTHS) == pytest.approx(expected, rel=1e-5)
 
 
+def forward(model, sequence):
+    """The scaled forward values after each symbol, and the log10 probability of all."""
+    beliefs, prior, total = [], model.initial, 0.0
+    for symbol in sequence:
+        joint = prior * model.emission[symbol]
+        beliefs.append(joint / joint.sum())
+        prior, total = beliefs[-1] @ model.transition, total + math.log10(joint.sum())
+    return beliefs, total
+
+
+def test_a_long_sequence_is_one_chain_with_the_counts_of_a_plain_forward_backward():
+    model, lengths = HiddenMarkovModel.first_guess(np.ones(4), 3, 0), np.array([1000, 256, 3, 257, 2049])
+    symbols, expected = np.random.default_rng(0).integers(4, size=lengths.sum()), model.no_counts()
+    for sequence in np.split(symbols, lengths.cumsum()[:-1]):
+        beliefs, future = forward(model, sequence)[0], np.ones(3)
+        for step in reversed(range(len(sequence))):
+            arrivals = beliefs[step - 1][:, None] * model.transition if step else model.initial[None]
+            joint = arrivals * model.emission[sequence[step]] * future
+            expected[slice(1, 4) if step else slice(1)] += joint / joint.sum()
+            expected[4 + sequence[step]] += joint.sum(axis=0) / joint.sum()
+            future = model.transition @ (model.emission[sequence[step]] * future) / joint.sum()
+
+    counts = model.expected_counts(symbols, lengths)
+
+    assert counts == pytest.approx(expected, rel=1e-4)
+    assert (counts[0].sum(), counts[1:4].sum()) == pytest.approx((5, lengths.sum() - 5), rel=1e-5)
+
+
+def test_the_score_is_the_chain_of_symbols_times_each_tokens_share_of_its_class(spark):
+    training = [prose(seed, 80, 12) + " " + prose(seed, 30) for seed in range(12)]
+    model = train_language_model(documents(spark, list(enumerate(training))), n_states=3, n_rounds=1)
+    counts = Counter(token for text in training for token in [*text.encode().split(), b" "])
+    rank_of = {fingerprint: rank for rank, fingerprint in enumerate(model.alphabet.frequent.fingerprints)}
+
+    def emitted(token):
+        if counts[token] >= 20:
+            return 256 + rank_of[Words([token]).fingerprints().sum()], 1
+        others = [count for other, count in counts.items() if count < 20 and other[-1] == token[-1]]
+        return token[-1], (counts[token] + 0.1) / (sum(others) + 0.1 * (len(others) + 1))
+
+    def score(text):
+        symbols, shares = zip(*map(emitted, [*text.encode().split(), b" "]))
+        return forward(model.chain, symbols)[1] + sum(map(math.log10, shares))
+
+    rows = list(enumerate([training[0], "", prose("new", 700, 40), "never seen"]))
+    scored = score_texts(documents(spark, rows), model).select("doc_id", "score")
+    assert_same_rows(scored, [(doc_id, score(text)) for doc_id, text in rows])
+
+
 def test_every_symbol_of_a_long_sequence_is_counted_and_each_round_gains():
     symbols, lengths, model, scores = np.tile([0, 0, 1, 2, 3], 400), np.array([1500, 500]), MODEL, []
     for _ in range(6):
