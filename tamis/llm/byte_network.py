@@ -24,7 +24,8 @@ _CHUNKS_AT_ONCE = 32
 # The output sees the length of a text through soft steps at these powers of two.
 _LENGTH_STEPS = np.arange(5, 12)
 
-_TEXTS_PER_STEP, _CHUNKS_PER_TEXT = 32, 4
+_FEWEST_TEXTS_PER_STEP = 8
+_TEXTS_PER_EXCERPT = _CHUNKS_PER_EXCERPT = 4
 _LEARNING_RATE, _WEIGHT_DECAY, _MOMENTUM, _VARIANCE_MEMORY = 0.02, 0.01, 0.9, 0.99
 
 
@@ -71,27 +72,33 @@ class ByteNetwork(NamedTuple):
         sums = np.add.reduceat(self._read(pooled), offsets_of(n_chunks)[:-1], dtype=np.float64)
         return _logistic(_summary(sums / n_chunks[:, None], np.array([len(text) for text in texts])) @ self.output)
 
-    def gradient(self, chunks: np.ndarray, n_bytes: np.ndarray, labels: np.ndarray) -> ByteNetwork:
-        """The gradient of the mean log loss on texts given as ``chunks[text, chunk, byte]``."""
-        n_texts, per_text, _ = chunks.shape
-        chunks = chunks.reshape(-1, CHUNK_BYTES)
-        windows = self._windows(chunks)
-        responses = self._responses(windows)
-        strongest, chunk = responses.argmax(axis=0), np.arange(len(chunks))[:, None]
-        pooled = responses[strongest, chunk, np.arange(_N_FILTERS)]
+    def gradient(self, chunks: np.ndarray, n_chunks: np.ndarray, n_bytes: np.ndarray, labels: np.ndarray) -> ByteNetwork:
+        """The gradient of the mean log loss on texts given as all their ``chunks_of``."""
+        slices = [slice(first, first + _CHUNKS_AT_ONCE) for first in range(0, len(chunks), _CHUNKS_AT_ONCE)]
+        pooled, seen = map(np.concatenate, zip(*(self._strongest(chunks[some]) for some in slices)))
         read = self._read(pooled)
-        summary = _summary(read.reshape(n_texts, per_text, -1).mean(axis=1), n_bytes)
-
-        error = (_logistic(summary @ self.output) - labels) / n_texts
-        d_read = np.outer(np.repeat(error / per_text, per_text), self.output[:_N_HIDDEN]) / np.cosh(read)
-        d_pooled = d_read @ self.hidden.T
-        # Only the window with the strongest response has any influence on a filter's output.
-        d_filters = np.einsum("cfw,cf->wf", windows[strongest, chunk], d_pooled)
-        d_bytes = (d_pooled[:, :, None] * self.filters.T).reshape(-1, _EMBEDDING_SIZE)
-        seen = chunks[chunk[:, :, None], strongest[:, :, None] + np.arange(FILTER_BYTES)].ravel()
-        d_embedding = np.transpose([np.bincount(seen, part, len(self.embedding)) for part in d_bytes.T])
+        summary = _summary(np.add.reduceat(read, offsets_of(n_chunks)[:-1]) / n_chunks[:, None], n_bytes)
+
+        error = (_logistic(summary @ self.output) - labels) / len(labels)
+        d_read = np.outer(np.repeat(error / n_chunks, n_chunks), self.output[:_N_HIDDEN]) / np.cosh(read)
+        d_pooled = (d_read @ self.hidden.T).astype(self.filters.dtype)
+        # Only the bytes under a filter's strongest response have any influence on its output.
+        by_byte, slots = 0, 256 * np.arange(_N_FILTERS * FILTER_BYTES).reshape(_N_FILTERS, FILTER_BYTES)
+        for first in range(0, len(chunks), _CHUNKS_AT_ONCE**2):
+            some = slice(first, first + _CHUNKS_AT_ONCE**2)
+            by_byte += np.bincount((slots + seen[some]).ravel(), d_pooled[some].repeat(FILTER_BYTES), 256 * slots.size)
+        by_byte = by_byte.reshape(slots.size, 256)
+        d_embedding = by_byte.T @ self.filters.T.reshape(slots.size, _EMBEDDING_SIZE)
+        d_filters = (by_byte @ self.embedding).reshape(_N_FILTERS, -1).T
         return ByteNetwork(d_embedding, d_filters, pooled.T @ d_read, d_read.sum(axis=0), error @ summary)
 
+    def _strongest(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's strongest response as ``[chunk, filter]``, and the bytes that gave it."""
+        responses, chunk = self.filters.T @ self._windows(chunks).transpose(1, 2, 0), np.arange(len(chunks))[:, None]
+        places = responses.argmax(axis=2)
+        seen = chunks[chunk[:, :, None], places[:, :, None] + np.arange(FILTER_BYTES)]
+        return responses[chunk, np.arange(_N_FILTERS), places], seen
+
     def _windows(self, chunks: np.ndarray) -> np.ndarray:
         """The embedded bytes under a filter, as ``[position, chunk, value]``."""
         embedded = self.embedding.take(chunks, axis=0).reshape(len(chunks), -1)
@@ -106,17 +113,18 @@ class ByteNetwork(NamedTuple):
         return np.arcsinh(pooled @ self.hidden + self.hidden_bias)
 
 
-def fit_network(chunks: np.ndarray, n_bytes: np.ndarray, labels: np.ndarray, n_steps: int, seed: int) -> ByteNetwork:
-    """Train with Adam on texts given as ``chunks[text, chunk, byte]``. A step sees a few chunks of a few texts."""
-    network, random = ByteNetwork.untrained(seed), np.random.default_rng(seed)
+def trained_further(
+    start: ByteNetwork, texts: list[bytes], labels: np.ndarray, steps: range, n_steps: int, seed: int
+) -> ByteNetwork:
+    """The network after these ``steps`` of Adam out of ``n_steps``, which between them see all of every text."""
+    network, random = ByteNetwork(*map(np.copy, start)), np.random.default_rng([seed, steps.start])
     means, variances = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    for step in range(1, n_steps + 1 if len(labels) else 0):
-        texts = random.integers(len(labels), size=_TEXTS_PER_STEP)
-        drawn = random.integers(chunks.shape[1], size=(_TEXTS_PER_STEP, _CHUNKS_PER_TEXT))
-        shown = _some_cut_short(chunks[texts[:, None], drawn], random)
-        gradient = network.gradient(shown, n_bytes[texts], labels[texts])
-        schedule = min(10 * step / n_steps, 1 - (step - 1) / n_steps)
-        rate, unbiased = _LEARNING_RATE * schedule, np.sqrt(1 - _VARIANCE_MEMORY**step) / (1 - _MOMENTUM**step)
+    per_step = max(_FEWEST_TEXTS_PER_STEP, -(-len(texts) // len(steps)))
+    for n_taken, chosen in enumerate(np.resize(random.permutation(len(texts)), (len(steps), per_step)), 1):
+        gradient = network.gradient(*_with_excerpts([texts[number] for number in chosen], labels[chosen], random))
+        step = steps.start + n_taken
+        rate = _LEARNING_RATE * min(10 * step / n_steps, 1 - (step - 1) / n_steps)
+        unbiased = np.sqrt(1 - _VARIANCE_MEMORY**n_taken) / (1 - _MOMENTUM**n_taken)
         for weights, slope, mean, variance in zip(network, gradient, means, variances):
             mean += (1 - _MOMENTUM) * (slope - mean)
             variance += (1 - _VARIANCE_MEMORY) * (slope**2 - variance)
@@ -124,10 +132,19 @@ def fit_network(chunks: np.ndarray, n_bytes: np.ndarray, labels: np.ndarray, n_s
     return network
 
 
-def _some_cut_short(chunks: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Pad out the end of the chunks of a quarter of the texts. Few labelled texts are short enough to teach padding."""
-    lengths = random.integers(FILTER_BYTES, 4 * CHUNK_BYTES, (len(chunks), 1, 1))
-    return np.where(np.arange(CHUNK_BYTES) < lengths, chunks, _PADDING[0])
+def _with_excerpts(texts: list[bytes], labels: np.ndarray, random: np.random.Generator) -> list[np.ndarray]:
+    """The arguments of ``gradient`` for these whole texts and, in addition, for padded excerpts of a few of them.
+
+    Few labelled texts are short enough to teach the network what padding looks like.
+    """
+    (chunks, n_chunks), n_bytes = chunks_of(texts), np.array([len(text) for text in texts])
+    sources = np.arange(0, len(texts), _TEXTS_PER_EXCERPT)
+    owners = np.repeat(sources, _CHUNKS_PER_EXCERPT)
+    drawn = chunks[offsets_of(n_chunks)[owners] + random.integers(n_chunks[owners])]
+    lengths = np.repeat(random.integers(FILTER_BYTES, CHUNK_BYTES, len(sources)), _CHUNKS_PER_EXCERPT)
+    padded = np.where(np.arange(CHUNK_BYTES) < lengths[:, None], drawn, _PADDING[0])
+    excerpts = padded, np.full(len(sources), _CHUNKS_PER_EXCERPT), n_bytes[sources], labels[sources]
+    return list(map(np.concatenate, zip((chunks, n_chunks, n_bytes, labels), excerpts)))
 
 
 def _summary(mean_reading: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """A quality classifier that reads raw bytes, so it needs no tokenizer and serves any language.
 
-The network of ``byte_network`` is fitted to a bounded sample of the labelled documents. Its few thousand weights then
+The network of ``byte_network`` is fitted to the whole texts of a bounded sample of the labelled documents. In each round,
+tasks train copies of it on their shares of the sample, and Spark averages the copies. Its few thousand weights then
 travel with the tasks, which score every byte of every text without a shuffle.
 """
 
@@ -12,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.names import column
-from tamis.llm.arrays import Batches, offsets_of, unpacked
-from tamis.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunks_of, fit_network
+from tamis.llm.arrays import offsets_of
+from tamis.llm.byte_network import ByteNetwork, trained_further
 from tamis.llm.corpus import keyed_texts, prefer_small_batches, store, thinned
 from tamis.llm.words import block_slices, utf8
+from tamis.runtime import observed
 
-CHUNKS_PER_EXAMPLE = 8
+_FEWEST_SHARES, _SHARE_BYTES = 8, 32 << 20
+_N_ROUNDS = 5
 
 
 def train_quality_classifier(
@@ -30,8 +33,8 @@ def train_quality_classifier(
 ) -> ByteNetwork:
     """Fit the network to the 0-or-1 column ``label`` of ``labels``, which has a ``doc_id``. Only texts are inputs.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Each gives
-    ``CHUNKS_PER_EXAMPLE`` chunks spread evenly from its start to its end, so the sample is bounded in bytes too.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Every chunk of each reaches
+    the fit in every round, and no text leaves the executors.
 
     Null ids, null labels and labels without a document are ignored. A repeated id is one example, with the mean of
     its labels. Without any example, the network scores every text 0.5.
@@ -45,23 +48,26 @@ def train_quality_classifier(
     )
     draw = F.xxhash64("doc_id", F.lit(seed))
     chosen = thinned(labelled, draw, labelled.count(), max_examples).orderBy(draw, "doc_id").limit(max_examples)
-    examples = (
-        texts.join(F.broadcast(chosen), "doc_id")
-        .mapInArrow(_spread_chunks, "doc_id bigint, label double, n_bytes bigint, chunks binary")
-        .groupBy("doc_id", "label")
-        .agg(F.max(F.struct("n_bytes", "chunks")).alias("example"))
-        .select("doc_id", "label", "example.*")
-        .toArrow()
-        .sort_by("doc_id")
+    examples, totals = observed(
+        texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text")),
+        n_bytes=F.sum(F.octet_length("text")),
     )
-    chunks = unpacked(examples["chunks"], np.uint8).reshape(-1, CHUNKS_PER_EXAMPLE, CHUNK_BYTES)
-    return fit_network(chunks, examples["n_bytes"].to_numpy(), examples["label"].to_numpy(), n_steps, seed)
+    examples, n_bytes, network = store(examples), totals()["n_bytes"], ByteNetwork.untrained(seed)
+    if n_bytes is None:
+        return network
+    n_shares, steps_per_round = max(_FEWEST_SHARES, n_bytes // _SHARE_BYTES), -(-n_steps // _N_ROUNDS)
+    for first in range(0, n_steps, steps_per_round or 1):
+        shared_out = examples.withColumn("share", F.pmod(F.xxhash64("doc_id", F.lit(first)), n_shares).cast("int"))
+        steps = range(first, min(first + steps_per_round, n_steps))
+        network = _training_round(shared_out.repartitionById(n_shares, "share"), network, steps, n_steps, seed)
+    return network
 
 
 def with_quality_score(docs: DataFrame, network: ByteNetwork, name: str = "score") -> DataFrame:
     """Add the probability that each whole text has label 1, replacing any column of that ``name``.
 
-    Every row is scored alone, whatever its length or its id. A null text scores like an empty one.
+    Every row is scored alone, whatever its length or its id. A null text scores like an empty one, and an empty table
+    gives no rows.
     """
 
     @F.arrow_udf("double")
@@ -72,18 +78,17 @@ def with_quality_score(docs: DataFrame, network: ByteNetwork, name: str = "score
     return docs.withColumn(name, quality_score(F.col("text").cast("string")))
 
 
-def _spread_chunks(batches: Batches) -> Batches:
-    midpoints = (np.arange(CHUNKS_PER_EXAMPLE) + 0.5) / CHUNKS_PER_EXAMPLE
-    for batch in batches:
-        for rows in block_slices(batch["text"]):
-            texts = utf8(batch["text"][rows])
-            chunks, n_chunks = chunks_of(texts)
-            spread = chunks[offsets_of(n_chunks)[:-1, None] + (n_chunks[:, None] * midpoints).astype(np.int64)]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][rows],
-                    "label": batch["label"][rows],
-                    "n_bytes": [len(text) for text in texts],
-                    "chunks": [example.tobytes() for example in spread],
-                }
-            )
+def _training_round(examples: DataFrame, network: ByteNetwork, steps: range, n_steps: int, seed: int) -> ByteNetwork:
+    """The mean of the networks that these steps give on each ``share``, weighted by its number of examples."""
+
+    def train(share: pa.Table) -> pa.Table:
+        share = share.sort_by("doc_id")
+        trained = trained_further(network, utf8(share["text"]), share["label"].to_numpy(), steps, n_steps, seed)
+        weights = np.concatenate([part.ravel() for part in trained], dtype=np.float64)
+        return pa.table({"place": np.arange(len(weights)), "weight": weights, "n": np.full(len(weights), len(share))})
+
+    copies = examples.groupBy("share").applyInArrow(train, "place bigint, weight double, n bigint")
+    means = copies.groupBy("place").agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight"))
+    weights = means.toArrow().sort_by("place")["weight"].to_numpy().astype(np.float32)
+    parts = np.split(weights, offsets_of([part.size for part in network])[1:-1])
+    return ByteNetwork(*(new.reshape(old.shape) for new, old in zip(parts, network)))

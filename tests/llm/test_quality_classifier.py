@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 
 from tamis.llm import quality_classifier
-from tamis.llm.byte_network import CHUNK_BYTES, FILTER_BYTES, ByteNetwork, chunks_of
-from tamis.llm.quality_classifier import CHUNKS_PER_EXAMPLE, train_quality_classifier, with_quality_score
+from tamis.llm.byte_network import CHUNK_BYTES, FILTER_BYTES, ByteNetwork, chunks_of, trained_further
+from tamis.llm.quality_classifier import train_quality_classifier, with_quality_score
 from tests.llm.brute_force import windows_of
 from tests.llm.corpora import documents, odd_rows, prose, rows_with_bad_ids
 from tests.support import tuples
@@ -24,16 +24,49 @@ def test_every_stretch_that_a_filter_can_see_lies_in_some_chunk(n_bytes):
     assert set(windows_of(text, FILTER_BYTES)) <= seen
 
 
+def test_the_probability_is_that_of_a_plain_loop_over_chunks_and_filters():
+    random = np.random.default_rng(0)
+    network = ByteNetwork(*(random.normal(0, 0.2, weights.shape) for weights in ByteNetwork.untrained(0)))
+    texts = [random.bytes(size) for size in (0, 100, 256, 9000)]
+
+    def reading(chunk):
+        responses = [network.embedding[list(each)].ravel() @ network.filters for each in windows_of(chunk, FILTER_BYTES)]
+        return np.arcsinh(np.max(responses, axis=0) @ network.hidden + network.hidden_bias)
+
+    def probability(text):
+        padded = text.ljust(CHUNK_BYTES, b"\xff")
+        starts = [*range(0, len(padded) - CHUNK_BYTES, 240), len(padded) - CHUNK_BYTES]
+        mean = np.mean([reading(padded[start : start + CHUNK_BYTES]) for start in starts], axis=0)
+        length = [np.tanh(2 * (np.log2(len(text) + 1) - power)) for power in range(5, 12)]
+        return 1 / (1 + np.exp(-np.dot([*mean, *length, 1], network.output)))
+
+    assert network.probabilities(texts) == pytest.approx(list(map(probability, texts)))
+
+
+def test_every_chunk_of_every_text_reaches_the_fit(monkeypatch):
+    texts, seen, gradient = [prose(seed, 40 * seed).encode() for seed in range(50)], set(), ByteNetwork.gradient
+
+    def recording(network, chunks, *others):
+        seen.update(map(bytes, chunks))
+        return gradient(network, chunks, *others)
+
+    monkeypatch.setattr(ByteNetwork, "gradient", recording)
+
+    trained_further(ByteNetwork.untrained(0), texts, np.ones(50), range(3), 3, 0)
+
+    assert seen >= set(map(bytes, chunks_of(texts)[0]))
+
+
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     network = ByteNetwork(*(random.normal(0, 0.2, weights.shape) for weights in ByteNetwork.untrained(0)))
-    texts, wanted = [random.bytes(400) for _ in range(3)], np.array([1.0, 0.0, 1.0])
+    texts, wanted = [random.bytes(size) for size in (400, 256, 240 * 40 + 16)], np.array([1.0, 0.0, 1.0])
 
     def loss(weights):
         chances = weights.probabilities(texts)
         return -np.log(np.where(wanted, chances, 1 - chances)).mean()
 
-    gradient = network.gradient(chunks_of(texts)[0].reshape(3, 2, -1), np.full(3, 400), wanted)
+    gradient = network.gradient(*chunks_of(texts), np.array([len(text) for text in texts]), wanted)
 
     for name, weights, slope in zip(network._fields, network, gradient):
         step = random.normal(0, 1e-7, weights.shape)
@@ -59,13 +92,14 @@ def test_held_out_texts_are_told_apart_despite_odd_rows(spark):
     assert scores[1001] == pytest.approx(scores[1002])
 
 
-def test_the_training_sample_is_bounded(spark, monkeypatch):
-    monkeypatch.setattr(quality_classifier, "fit_network", lambda chunks, *_: chunks.shape)
-    docs = documents(spark, [(seed % 20, prose(seed, 3000)) for seed in range(60)])
+def test_the_training_sample_is_bounded_in_rows_and_has_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "_training_round", lambda examples, *_: tuples(examples.select("text")))
+    rows = [(seed % 20, prose(seed, 3000)) for seed in range(60)]
+    known = labels(spark, [(key, 1) for key in range(99)])
 
-    shape = train_quality_classifier(docs, labels(spark, [(key, 1) for key in range(99)]), max_examples=7)
+    sample = train_quality_classifier(documents(spark, rows), known, max_examples=7, n_steps=1)
 
-    assert shape == (7, CHUNKS_PER_EXAMPLE, CHUNK_BYTES)
+    assert len(sample) == 7 and set(sample) <= {(text,) for _, text in rows}
 
 
 def test_without_labels_every_text_scores_one_half(spark):
