@@ -38,14 +38,15 @@ _SAMPLES_PER_BLOCK = 512
 # A column that would fill a sixteenth of its block is hot: it is dealt over all blocks.
 _HOT_SAMPLES = _SAMPLES_PER_BLOCK // 16
 _HOT_SHARE = 2**-22
-_HOT_FREQUENCY = np.iinfo(np.int32).max
+HOT_FREQUENCY = np.iinfo(np.int32).max
 
 
 def incidence_matrix(texts: DataFrame, width: int, block_entries: int) -> tuple[DataFrame, DataFrame]:
     """The size of every text's set of shingles, and the entries of the shared columns.
 
     The sizes are the key columns and ``size``. An entry is ``doc_id``, ``column``, ``weight``, and the column's
-    ``frequency`` and ``leader``, its smallest document. The entries come partitioned by document.
+    ``frequency`` and ``leader``, its smallest document. A hot column has ``HOT_FREQUENCY`` and is its own leader. The
+    entries come partitioned by document.
     """
     rows = store(
         texts.mapInArrow(
@@ -143,7 +144,7 @@ def _shared_columns(columns: np.ndarray, docs: np.ndarray, hot: np.ndarray) -> p
     _, kept, weights = np.unique(names, return_index=True, return_counts=True)
     per_column = {
         "column": names[kept],
-        "frequency": np.where(is_hot, _HOT_FREQUENCY, n_docs)[kept].astype(np.int32),
+        "frequency": np.where(is_hot, HOT_FREQUENCY, n_docs)[kept].astype(np.int32),
         "leader": np.where(is_hot, names, docs[starts])[kept],
         "weight": weights.astype(np.int32),
     }

@@ -7,6 +7,8 @@ derived from set sizes discard most of the product unseen:
 * With columns ordered from rare to frequent, a row that first meets another in some column can overlap it only by
   what it has from there on. That limits the size of the partner, the row's *reach* in that column. Two blocks of rows
   are multiplied only if they share a column in which each reaches the other.
+* The smaller row of a pair must reach its own size there; it is *anchored* in that column. Rows look up only the
+  anchored rows of a fitting size, so a template that is too short to link its documents makes no pair at all.
 
 Rows are put in blocks by *family*, the document that leads most of their shingles, so that most links lie on the
 block diagonal. A tile's pairs never leave its task, only one link per document does. Once a large group is known to
@@ -15,22 +17,24 @@ be connected, the tiles inside it are skipped, so a group of copies costs in pro
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamis.functions.names import columns
 from tamis.functions.numbers import or_zero
 from tamis.llm.components import connected_components
 from tamis.llm.corpus import KEY, keyed_texts, store, with_findings
-from tamis.llm.incidence import incidence_matrix
+from tamis.llm.incidence import HOT_FREQUENCY, incidence_matrix
 from tamis.llm.tiles import count_tiles, link_tiles
-from tamis.operators.joins import join_lookup
+from tamis.operators.joins import join_lookup, join_on_key, join_salted
 
 # A row counts as one for every so many entries, which bounds a block in both directions.
 _ENTRIES_PER_ROW = 256
+_BANDS_IN_REACH = 2
 # What is known of a group of rows: all its pairs were multiplied, it is connected, or neither.
 _MULTIPLIED, _CONNECTED, _OPEN = range(3)
 
@@ -54,7 +58,7 @@ def jaccard_components(
 
     A null or wordless text has no shingles and no links. A text of any length is read whole. Repeated rows get the
     same result. A null id, or one that is used for different texts, names no document: its rows are linked to nothing
-    and keep it as their component. Other columns are ignored.
+    and keep it as their component. Other columns are ignored, and an empty table gives no rows.
     """
     return _classes(docs, shingle_words, min_percent, blocking).drop("text_hash")
 
@@ -62,15 +66,21 @@ def jaccard_components(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 75, blocking: Blocking = Blocking()
 ) -> DataFrame:
-    """Of each component of ``jaccard_components``, one row with the smallest id, with all its columns."""
+    """Of each component of ``jaccard_components``, one row with the smallest id, with all its columns.
+
+    Of rows with the same id and text, the one whose other columns come first when written as JSON stays.
+    """
     classes = _classes(docs, shingle_words, min_percent, blocking)
     is_later = F.coalesce(F.max("component_id") < F.col("doc_id"), F.lit(False))
     verdicts = classes.groupBy(*KEY).agg(is_later.alias("is_later"), F.count("*").alias("n_rows"))
     verdicts = store(verdicts.where(F.col("is_later") | (F.col("n_rows") > 1)))
     marked, verdict = with_findings(docs, verdicts)
-    kept = marked.where(~verdict["is_later"].eqNullSafe(True)).select(*columns(docs.columns))
-    has_repeated_rows = not verdicts.where(~F.col("is_later")).isEmpty()
-    return kept.dropDuplicates(["doc_id", "text"]) if has_repeated_rows else kept
+    single = marked.where(verdict.isNull()).select(*columns(docs.columns))
+    if verdicts.where(~F.col("is_later")).isEmpty():
+        return single
+    first = F.min_by(F.struct(*columns(docs.columns)), F.to_json(F.struct(*columns(docs.drop("text").columns))))
+    repeated = marked.where(~verdict["is_later"]).groupBy("doc_id", "text").agg(first.alias("row"))
+    return single.union(repeated.select("row.*"))
 
 
 def link_counts(
@@ -86,7 +96,7 @@ def link_counts(
     named = rows.withColumn("set", F.when(F.col("shared") == F.col("size"), content).otherwise(F.hex("doc_id")))
     sets = store(named.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
     blocks = store(_by_family(rows.drop("copies").join(sets.drop("set"), "doc_id"), blocking.rows_per_block))
-    tiles = _operands(blocks, _candidate_tiles(blocks, one_block_per_group=False))
+    tiles = _operands(blocks, store(_candidate_tiles(blocks, min_percent, one_block_per_group=False)))
     found = tiles.mapInArrow(partial(count_tiles, percent=min_percent), "doc_id bigint, n bigint")
     totals = sets.join(found.groupBy("doc_id").agg(F.sum("n").alias("n")), "doc_id", "left")
     per_set = totals.select("set", (or_zero("n") + F.col("copies") - 1).alias("n_links"))
@@ -125,12 +135,15 @@ def _linkable_rows(sizes: DataFrame, entries: DataFrame, percent: int) -> DataFr
     )
     # A link needs (100 + percent) × overlap ≥ percent × (the sum of both sizes).
     reach = F.floor(((100 + percent) * F.col("rest") - percent * size) / percent).alias("reach")
+    # Hot columns count as one, as they would if they had been merged. A leader without an anchor is a last resort.
+    led = weight.over(Window.partitionBy("doc_id", F.when(F.col("frequency") < HOT_FREQUENCY, F.col("leader"))))
+    family = F.min(F.struct(reach < size, -F.col("led"), "leader"))["leader"]
     return (
         weighed.where(100 * F.col("shared") >= percent * size)
-        .withColumn("led", weight.over(Window.partitionBy("doc_id", "leader")))
+        .withColumn("led", led)
         .groupBy("doc_id", "size", "shared")
         .agg(
-            F.min(F.struct(-F.col("led"), "leader"))["leader"].alias("family"),
+            family.alias("family"),
             F.collect_list(F.struct("column", "weight")).alias("entries"),
             F.collect_list(F.when(100 * F.col("rest") >= percent * size, F.struct("column", reach))).alias("leading"),
         )
@@ -149,7 +162,7 @@ def _roots(rows: DataFrame, percent: int, rows_per_block: int) -> DataFrame:
     # Two large components that belong together are merged by one tile per shared column, before all tiles are listed.
     for one_block_per_group in (True, False):
         regrouped = store(_in_blocks(_by_component(families, roots, rows_per_block), rows_per_block))
-        tiles = store(_candidate_tiles(regrouped, one_block_per_group))
+        tiles = store(_candidate_tiles(regrouped, percent, one_block_per_group))
         if not tiles.isEmpty():
             roots = connected_components(roots.union(_multiply(regrouped, tiles, percent)))
         if regrouped.where(F.col("n_blocks") > 1).isEmpty():
@@ -180,28 +193,41 @@ def _by_component(families: DataFrame, roots: DataFrame, rows_per_block: int) ->
     return labelled.select("doc_id", "size", "copies", "entries", "leading", "load", group.alias("group"))
 
 
-def _candidate_tiles(rows: DataFrame, one_block_per_group: bool) -> DataFrame:
+def _candidate_tiles(rows: DataFrame, percent: int, one_block_per_group: bool) -> DataFrame:
     """The pairs of blocks, ``left`` and ``right``, that the bounds leave and that can add something.
 
-    A block looks up the other groups in a column before their blocks, so the pairs within a group that is connected
-    or already multiplied are never formed.
+    A block looks up the anchored groups in a column and a band of sizes before their blocks, so the pairs within a
+    group that is connected or already multiplied are never formed. Both joins split their heavy keys over many tasks.
     """
-    bounds = [F.min("size").alias("size"), F.max("reach").alias("reach")]
-    cells = rows.select("group", "block", "size", F.inline("leading"))
-    groups = cells.groupBy("column", "group").agg(*bounds, F.min("block").alias("block"))
-    blocks = groups if one_block_per_group else cells.groupBy("column", "group", "block").agg(*bounds)
+    size, reach, group, block = map(F.col, ("size", "reach", "group", "block"))
 
-    def other(side: DataFrame) -> DataFrame:
-        return side.withColumnsRenamed({name: f"other_{name}" for name in ("group", "block", "size", "reach")})
+    def band(of_size: Column) -> Column:
+        return F.floor(F.log(of_size) / math.log(101 / percent) * _BANDS_IN_REACH)
 
-    group, other_group = F.col("group"), F.col("other_group")
-    is_needed = (group < other_group) | ((group == other_group) & (group["state"] == _OPEN))
-    is_in_reach = (F.col("size") <= F.col("other_reach")) & (F.col("other_size") <= F.col("reach"))
-    pairs = blocks.join(other(groups), "column").where(is_needed & is_in_reach)
+    def bounds(cells: DataFrame, *by: str) -> DataFrame:
+        return cells.groupBy("column", "band", "group", *by).agg(
+            F.min(size).alias("size"), F.max(reach).alias("reach"), F.min(block).alias("least_block")
+        )
+
+    def other(side: DataFrame) -> DataFrame:
+        return side.withColumnsRenamed({name: f"other_{name}" for name in ("group", "least_block", "size", "reach")})
+
+    # A row looks in the bands from its smallest possible partner to its own size, and is anchored in the last.
+    bands = F.sequence(band(F.ceil(size * percent / 100)), band(F.greatest(F.least(size, reach), F.lit(1))))
+    cells = rows.select("group", "block", "size", F.inline("leading")).withColumn("band", F.explode(bands))
+    cells = cells.withColumn("is_anchored", (size <= reach) & (F.col("band") == band(size)))
+    cells = store(bounds(cells, "is_anchored", *([] if one_block_per_group else ["block"])).drop("block"))
+    lookers, anchors = cells.drop("is_anchored"), cells.where("is_anchored").drop("is_anchored")
+
+    is_needed = (group != F.col("other_group")) | (group["state"] == _OPEN)
+    is_in_reach = (size <= F.col("other_reach")) & (F.col("other_size") <= reach)
+    groups = anchors if one_block_per_group else bounds(anchors.withColumnRenamed("least_block", "block"))
+    pairs = join_on_key(lookers, other(groups), ["column", "band"]).where(is_needed & is_in_reach)
     if not one_block_per_group:
-        pairs = pairs.select(*blocks.columns, "other_group").join(other(blocks), ["column", "other_group"])
-        pairs = pairs.where(is_in_reach & (F.col("block") <= F.col("other_block")))
-    return pairs.select(F.col("block").alias("left"), F.col("other_block").alias("right")).distinct()
+        lookers = store(pairs.select(*lookers.columns, "other_group"))
+        pairs = join_on_key(lookers, other(anchors), ["column", "band", "other_group"]).where(is_in_reach)
+    ends = "least_block", "other_least_block"
+    return pairs.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct()
 
 
 def _multiply(rows: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
@@ -210,6 +236,9 @@ def _multiply(rows: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
 
 
 def _operands(rows: DataFrame, tiles: DataFrame) -> DataFrame:
-    blocks = rows.groupBy("block").agg(F.collect_list(F.struct("doc_id", "size", "copies", "entries")))
-    operands = tiles.join(blocks.toDF("left", "left_rows"), "left").join(blocks.toDF("right", "right_rows"), "right")
-    return operands.select("left_rows", "right_rows")
+    """The rows of both blocks of each tile. The lookup is salted, since one block may be in very many tiles."""
+    blocks = rows.groupBy("block").agg(F.collect_list(F.struct("doc_id", "size", "copies", "entries")).alias("rows"))
+    wanted = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+    sides = (F.any_value(F.when(F.col("block") == F.col(side), F.col("rows")), True) for side in ("left", "right"))
+    operands = join_salted(wanted, blocks, ["block"]).groupBy("left", "right").agg(*sides)
+    return operands.drop("left", "right").toDF("left_rows", "right_rows")

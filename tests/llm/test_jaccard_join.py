@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tamis.llm import jaccard_join
 from tamis.llm.components import connected_components
@@ -56,15 +57,38 @@ def test_every_link_is_counted_once_at_each_end(spark):
     assert_same_rows(result, [(doc_id, degrees[doc_id]) for doc_id, _ in rows])
 
 
-def test_the_tiles_of_a_large_group_of_near_copies_grow_linearly(spark, monkeypatch):
-    rows, n_tiles = [(seed, edited(prose("base", 200), seed, seed % 3)) for seed in range(640)], []
-    multiply = jaccard_join._multiply
+@pytest.fixture
+def n_tiles(monkeypatch):
+    multiply, counts = jaccard_join._multiply, []
 
     def counting(blocks, tiles, percent):
-        n_tiles.append(tiles.count())
+        counts.append(tiles.count())
         return multiply(blocks, tiles, percent)
 
     monkeypatch.setattr(jaccard_join, "_multiply", counting)
+    return counts
+
+
+@pytest.mark.parametrize("own_words", [8, 4])
+def test_twins_under_a_hot_template_cost_in_proportion_to_their_number(spark, monkeypatch, n_tiles, own_words):
+    template, join, n_pairs = prose("template", 36, 10**9), jaccard_join.join_on_key, []
+    rows = [(-1, template), *((seed, f"{template} {prose(seed // 2, own_words, 10**9)}") for seed in range(600))]
+
+    def counting(*sides):
+        n_pairs.append((pairs := join(*sides)).count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "join_on_key", counting)
+
+    # With blocks this small, a column is hot from 32 documents on.
+    result = jaccard_components(documents(spark, rows), blocking=Blocking(512, 16))
+
+    assert_same_rows(result, jaccard_classes(rows))
+    assert sum(n_pairs) <= 10 * len(rows) and sum(n_tiles) <= 2 * len(rows)
+
+
+def test_the_tiles_of_a_large_group_of_near_copies_grow_linearly(spark, n_tiles):
+    rows = [(seed, edited(prose("base", 200), seed, seed % 3)) for seed in range(640)]
 
     result = jaccard_components(documents(spark, rows), blocking=Blocking(rows_per_block=16))
 
@@ -75,8 +99,9 @@ def test_the_tiles_of_a_large_group_of_near_copies_grow_linearly(spark, monkeypa
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(1, 200)
     docs = documents(spark, [(5, text), (3, edited(text, 0, 1)), (9, text), *[(7, "y")] * 2, (None, "x"), (8, None)])
+    tied = docs.where("doc_id IN (3, 7)").withColumn("kind", F.lit("later in order"))
 
-    assert_same_rows(drop_near_duplicates(docs), {row for row in tuples(docs) if row[0] not in (5, 9)})
+    assert_same_rows(drop_near_duplicates(tied.union(docs)), {row for row in tuples(docs) if row[0] not in (5, 9)})
 
 
 def test_components_of_paths_stars_and_loops(spark):
