@@ -52,7 +52,7 @@ def benchmark_overlap(
 
     Null texts have no words, and texts of any length are read whole. Document ids may be null or repeat. Benchmark
     rows with the same id are one item, and one with a null id hits words without being listed. With an empty
-    benchmark nothing is hit. Other columns are ignored.
+    benchmark nothing is hit. Other columns are ignored, and an empty table of documents gives no rows.
     """
     return _overlap(docs, benchmark, window_words, min_hit_percent, containment_percent).drop("text_hash")
 

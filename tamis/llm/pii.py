@@ -71,17 +71,18 @@ def find_personal_data(docs: DataFrame, model: SpanModel | Training = Training()
     says how to fit one to ``docs``.
 
     A null or empty text has no spans, and a text of any length is searched whole. Ids may be null or repeat: every
-    row gets the spans of its own text. Other columns are ignored.
+    row gets the spans of its own text. Other columns are ignored, and an empty table gives no rows.
     """
-    return spans_by_document(docs, _personal_spans(docs, model), ["kind_number", "start"])
+    return spans_by_document(docs, personal_spans(docs, model), ["kind_number", "start"])
 
 
 def redact_personal_data(docs: DataFrame, model: SpanModel | Training = Training()) -> DataFrame:
     """All rows and columns of ``docs``, with a placeholder such as ``[EMAIL]`` for each of ``find_personal_data``."""
-    return redact(docs, _personal_spans(docs, model))
+    return redact(docs, personal_spans(docs, model))
 
 
-def _personal_spans(docs: DataFrame, model: SpanModel | Training) -> DataFrame:
+def personal_spans(docs: DataFrame, model: SpanModel | Training = Training()) -> DataFrame:
+    """The spans of ``find_personal_data`` with a row each, as ``spans.redact`` takes them."""
     candidates = store(find_candidates(keyed_texts(docs)))
     if isinstance(model, Training):
         model = fit_span_model(candidates, model)

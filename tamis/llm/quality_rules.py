@@ -70,7 +70,8 @@ def quality_report(docs: DataFrame, limits: QualityLimits = QualityLimits()) ->
     ``longest_repeat``, in words and 0 below three; and ``passages``, their merged word spans.
 
     Every row is judged alone, so null ids and repeated rows pass through. A null text is empty: all its signals are
-    zero and it is not kept. A text of any length is read whole. Other columns are ignored.
+    zero and it is not kept. A text of any length is read whole. Other columns are ignored, and an empty table gives no
+    rows.
     """
     signals = F.col("signals")
     return docs.select("doc_id", _signals(docs, limits).alias("signals")).select(

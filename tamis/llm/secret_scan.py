@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,36 +63,35 @@ def scan_secrets(
     Without it, one is built for these rules.
 
     A null or empty text has no spans, and a text of any length is searched whole. Ids may be null or repeat: every
-    row gets the spans of its own text. Other columns are ignored.
+    row gets the spans of its own text. Other columns are ignored, and an empty table gives no rows.
     """
-    return spans_by_document(docs, _secret_spans(docs, rules, index), ["start", "rule"])
+    return spans_by_document(docs, secret_spans(docs, rules, index), ["start", "rule"])
 
 
 def redact_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, index: DataFrame | None = None
 ) -> DataFrame:
     """All rows and columns of ``docs``, with a placeholder for every span of ``scan_secrets``."""
-    return redact(docs, _secret_spans(docs, rules, index))
+    return redact(docs, secret_spans(docs, rules, index))
 
 
-def _secret_spans(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None) -> DataFrame:
+def secret_spans(
+    docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, index: DataFrame | None = None
+) -> DataFrame:
+    """The spans of ``scan_secrets`` with a row each, as ``spans.redact`` takes them."""
     if not rules:
         raise ValueError("A scan needs at least one rule.")
     texts = keyed_texts(docs)
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {number: query for number, query in queries.items() if query != ANY_TEXT}
 
-    searches = []
-    if unindexed := sorted(queries.keys() - indexed.keys()):
-        searches.append(texts.withColumn("rules", F.lit(unindexed)))
     if indexed:
         if index is None:
             index = build_index(texts, set().union(*(query.trigrams() for query in indexed.values())))
-        slotted = texts.withColumn("slot", index_slot())
-        searches.append(join_lookup(slotted, candidates(index, indexed), ["slot"]).drop("slot"))
+        texts = join_lookup(texts.withColumn("slot", index_slot()), candidates(index, indexed), ["slot"], "left")
 
-    is_tried = [F.array_contains("rules", number) for number in queries]
-    matches = find_matches(reduce(DataFrame.unionByName, searches), [rule.pattern for rule in rules], is_tried)
+    is_tried = [F.array_contains("rules", number) if number in indexed else F.lit(True) for number in queries]
+    matches = find_matches(texts, [rule.pattern for rule in rules], is_tried)
     return matches.where(by_rule([rule.accepts(F.col("match")) for rule in rules])).select(
         *KEY, "rule", by_rule([rule.kind for rule in rules]).alias("kind"), "start", "end"
     )

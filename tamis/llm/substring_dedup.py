@@ -41,7 +41,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, group_size: int = 20_00
     ``group_size`` is the most suffixes under one prefix that a task holds at once. It does not change the result.
 
     A null text is empty, and a text of any length is read whole. Ids may be null or repeat; a repeated row is a copy
-    like any other, so both lose their words. Other columns are ignored.
+    like any other, so both lose their words. Other columns are ignored, and an empty table gives no rows.
     """
     if min_words < 1 or group_size < 1:
         raise ValueError("min_words and group_size must be positive.")
