@@ -2,43 +2,65 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of tables. Each result is
 stored before the next stage reads it, so a lost executor never costs more than one stage.
+
+Every stage reads whole texts, passes further columns through under any name, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamis.llm.corpus import store
+from tamis.llm.corpus import KEY, store
 from tamis.llm.decontamination import drop_contaminated
 from tamis.llm.jaccard_join import drop_near_duplicates
 from tamis.llm.mixing import mix_documents
-from tamis.llm.pii import redact_personal_data
+from tamis.llm.pii import personal_spans
 from tamis.llm.quality_rules import drop_low_quality
+from tamis.llm.secret_scan import secret_spans
+from tamis.llm.spans import redact
 from tamis.sources.tables import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or repeat themselves."""
+    """Drop the documents that are too short or repeat themselves.
+
+    A null or empty text is too short. Each row is judged alone, so null ids stay and repeated rows share their fate.
+    """
     return drop_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    A null id and a wordless text are linked to nothing and stay. Of repeated rows one stays, the first by its other
+    columns.
+    """
     return drop_near_duplicates(docs, shingle_words=5, min_percent=75)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is text of the ``benchmark`` table."""
+    """Drop the documents of which a twentieth or more is text of the ``benchmark`` table.
+
+    A null or empty text is clean, and such an item matches nothing. Rows are judged by their own text, whatever their id.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put placeholders in place of personal data. Every document stays."""
-    return redact_personal_data(docs)
+def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Put placeholders in place of personal data and of credentials, and correct ``n_chars``.
+
+    Both are found in the text as it came, and overlapping spans become one placeholder. Every row stays, null texts,
+    null ids and repeats included.
+    """
+    personal, secret = (spans(docs).select(*KEY, "kind", "start", "end") for spans in (personal_spans, secret_spans))
+    return redact(docs, personal.union(secret))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mix: a row for each use of a document, with its ``epoch`` and its ``position`` in the mix."""
+    """Draw the training mix: a row for each use of a document, with its ``epoch`` and its ``position`` in the mix.
+
+    A null source is a source like any other, a wordless text is never drawn, and repeated rows are drawn together.
+    """
     return mix_documents(docs)
 
 
@@ -46,7 +68,7 @@ STAGES = [
     ("quality_rules", apply_quality_rules),
     ("near_duplicates", remove_near_duplicates),
     ("decontamination", decontaminate),
-    ("personal_data", redact),
+    ("personal_data", redact_private_data),
     ("mixing", mix_sources),
 ]
 
