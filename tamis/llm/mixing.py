@@ -56,7 +56,7 @@ def mix_schedule(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
     A null source is a source like any other. A null or wordless text is never drawn, and a long one is drawn whole
     or not at all. Ids may be null or repeat; repeated rows are drawn together, and ``n_tokens`` counts them all. The
-    result depends on the seed and not on the partitioning. Other columns are ignored.
+    result depends on the seed and not on the partitioning. Other columns are ignored. An empty table gives no rows.
     """
     return _schedule(docs, mixture).drop("text_hash")
 

@@ -15,7 +15,7 @@ from tamis.llm.corpus import is_in_fold, single_spaced
 from tamis.llm.decontamination import benchmark_overlap
 from tamis.llm.jaccard_join import jaccard_components
 from tamis.llm.language_model import score_texts, train_language_model
-from tamis.llm.mixing import mix_schedule
+from tamis.llm.mixing import Mixture, mix_schedule
 from tamis.llm.piece_model import load_piece_model
 from tamis.llm.pii import find_personal_data
 from tamis.llm.pii_candidates import KINDS
@@ -107,7 +107,7 @@ def quality_classifier(spark: SparkSession, tables: str) -> DataFrame:
 
 def temperature_mix(spark: SparkSession, tables: str) -> DataFrame:
     """The documents drawn for a training mix of 80% of the words, with nearly even sources read twice at most."""
-    return mix_schedule(read_table(spark, tables, "documents"))
+    return mix_schedule(read_table(spark, tables, "documents"), Mixture(budget_share=0.8, entropy=0.9999, max_epochs=2))
 
 
 def sentence_piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -72,3 +73,32 @@ def test_odd_rows_are_drawn_whole_and_wordless_ones_never(spark):
 
     with_words = [row for row in tuples(docs.drop("epoch")) if (row[1] or "").strip()]
     assert_same_rows(mixed.drop("position"), [(*row, epoch) for row in with_words for epoch in (0, 1)])
+
+
+def test_the_schedule_is_that_of_reading_each_source_in_plain_python(spark):
+    rows = [(seed, prose(seed, 3 + seed % 7), "rare" if seed % 9 == 0 else "web") for seed in range(300)]
+    docs, n_words = documents(spark, rows, SCHEMA), {doc_id: len(text.split()) for doc_id, text, _ in rows}
+    # Only the random draws are taken from Spark.
+    epochs = docs.selectExpr("doc_id", "source", "hash(text) AS text_hash", "explode(sequence(0, 2)) AS epoch")
+    draws = epochs.selectExpr("doc_id", "epoch", "xxhash64(0, doc_id, text_hash)", "xxhash64(0, epoch, doc_id, text_hash)")
+    of_document = {(doc_id, epoch): pair for doc_id, epoch, *pair in tuples(draws)}
+    blocks = epochs.selectExpr("source", "epoch", "explode(sequence(0L, 40L)) AS block").distinct()
+    of_block = {row[:3]: row[3] for row in tuples(blocks.selectExpr("*", "xxhash64(0, source, epoch, block)"))}
+
+    members = {source: [doc_id for doc_id, _, own in rows if own == source] for source in ("rare", "web")}
+    sizes = {source: sum(map(n_words.get, ids)) for source, ids in members.items()}
+    budgets = {"rare": 2.5 * sizes["rare"] - 1e-3, "web": sum(sizes.values()) - 2.5 * sizes["rare"] + 1e-3}
+    expected = []
+    for source, ids in members.items():
+        readings, n_read = [], 0
+        for doc_id, epoch in product(ids, range(3)):
+            block = of_document[doc_id, epoch][0] % math.ceil(sizes[source] / 50)
+            readings.append((epoch, of_block[source, epoch, block], of_document[doc_id, epoch][1], block, doc_id))
+        for epoch, _, _, block, doc_id in sorted(readings):
+            if n_read + n_words[doc_id] / 2 <= budgets[source]:
+                expected.append((doc_id, source, epoch, block, n_words[doc_id]))
+            n_read += n_words[doc_id]
+
+    schedule = mix_schedule(docs, Mixture(1.0, entropy=1, max_epochs=2.5, block_tokens=50))
+
+    assert [row[:5] for row in tuples(schedule.orderBy("source", "position"))] == expected

@@ -2,19 +2,21 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tamis.llm.corpus import store
+from tamis.sources.tables import read_table
+from tests.llm.brute_force import base_personal_data, base_secrets
 from tests.llm.corpora import documents, edited, odd_rows, prose
 from tests.support import frame, tuples
 
 
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
-    # The address is made up.
-    item, address = prose("item", 30), "jo@example.org"
+    # The address and the password are made up.
+    item, private = prose("item", 30), "jo@example.org password = hunter2hunter2"
     planted = [
         (1, prose(1, 300)),
         (2, edited(prose(1, 300), 0, 2)),
         (3, "buy now " * 80),
         (4, f"{prose(4, 90)} {item}"),
-        (5, f"{prose(5, 90)} {address}"),
+        (5, f"{prose(5, 90)} {private}"),
         (None, prose(6, 90)),
     ]
     frame(spark, "item_id bigint, text string", [(1, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
@@ -33,10 +35,20 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert ids("quality_rules") == sorted([*clean, 2, 4, 1005], key=str)
     assert ids("near_duplicates") == sorted([*clean, 4], key=str)
     assert ids("decontamination") == sorted(clean, key=str)
-    assert kept["personal_data"] == [(key, text.replace(address, "[EMAIL]")) for key, text in kept["decontamination"]]
+    redacted = [(key, text.replace(private, "[EMAIL] [ASSIGN]")) for key, text in kept["decontamination"]]
+    assert kept["personal_data"] == redacted
     assert ids("mixing") == sorted([*clean, *(doc_id for doc_id in clean if doc_id != 1006)], key=str)
 
 
+def test_no_secret_or_proven_personal_data_is_left_in_the_sample(spark, sample_tables):
+    docs = read_table(spark, sample_tables, "documents")
+
+    def n_private(table):
+        return sum(bool(base_secrets(text) or base_personal_data(text)) for (text,) in tuples(table.select("text")))
+
+    assert n_private(docs) > 20 and n_private(corpus_pipeline.redact_private_data(spark, docs, sample_tables)) == 0
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, empty_corpus):
     mix = corpus_pipeline.run(spark, empty_corpus)
 

@@ -145,6 +145,7 @@ def test_temperature_mix(results, docs):
     n_words = sum(len(brute_force.words_of(text)) for _, text in docs)
 
     assert sum(results("temperature_mix")["n_tokens"].to_pylist()) == pytest.approx(0.8 * n_words, rel=0.02)
+    assert 0 < results("temperature_mix")["exponent"][0].as_py() < 0.9
 
 
 def test_sentence_piece_round_trip(results, docs, sentence_piece):
