@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.conditions import all_of
 from tamis.functions.names import column, columns
+from tamis.operators.key_sketch import sketch_keys
 from tamis.runtime import materialize, task_count
 
 MAX_BROADCAST_BYTES = 32 << 20
 ROWS_PER_TILE = 256
 _PAIRS_PER_TASK = 4_000_000
 _SALTS_PER_TASK = 4
+_TILE = ["_key", "_left_band", "_right_band"]
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,7 +49,7 @@ def join_on_key(
     """Inner many-to-many join: null matches null, repeated keys multiply, other shared names get ``suffixes``.
 
     Adaptive execution only sees skew in a join's input, while here a small input can make a huge output. The keys
-    are therefore counted first, and the pairs of a heavy key are split into tiles that go to different tasks.
+    are therefore sketched first, and the pairs of a heavy key are split into tiles that go to different tasks.
     """
     return _tiled_join(*_tell_apart(left, right, on, suffixes), on, "inner")
 
@@ -90,42 +94,32 @@ def _tell_apart(
 
 
 def _tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join the heavy keys, however many there are, tile by tile, and all other keys as usual."""
-    grid = materialize(_heavy_keys(left, right, on))
-    n_pairs, is_small = grid.agg(F.sum("_n_pairs"), _fits_broadcast()).first()
-    if n_pairs is None:
+    """Join on the key and a tile, reading each side once. A light key is one tile, and a heavy one is many."""
+    # Both sides get exactly one type, or equal keys would hash apart and the join would shuffle once more.
+    key = F.struct(*columns(on)).cast(left.select(*columns(on)).union(right.select(*columns(on))).schema.toNullable())
+    spark, sketch = left.sparkSession, sketch_keys(left, right, key)
+    cells, (n_left, n_right) = sketch.heavy_cells(ROWS_PER_TILE)
+    if not len(cells):
         return join_null_safe(left, right, on, how)
-    grid = F.broadcast(grid.drop("_n_pairs")) if is_small else grid.drop("_n_pairs")
-    light = join_null_safe(*(join_null_safe(side, grid, on, "left_anti") for side in (left, right)), on, how)
-    # With the number of tasks fixed, adaptive execution cannot merge the tiles again for having so few input bytes.
-    n_tasks = max(task_count(left.sparkSession), int(n_pairs // _PAIRS_PER_TASK))
-    left_tiles = _to_tiles(left, grid, on, "_left", "_right").repartition(n_tasks, "_tile")
-    right_tiles = _to_tiles(right, grid, on, "_right", "_left").repartition(n_tasks, "_tile")
-    return light.unionByName(left_tiles.join(right_tiles.drop(*on), "_tile", how).drop("_tile"))
-
-
-def _heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Every key with a tile's worth of rows on a side, with the number of bands to cut each side's rows into."""
-    keys = columns(on)
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
-    is_left, n_left, n_right = F.col("_is_left"), F.col("_n_left"), F.col("_n_right")
-    sizes = sides.groupBy(*keys).agg(F.count_if(is_left).alias("_n_left"), F.count_if(~is_left).alias("_n_right"))
-    n_pairs = (n_left + 1.0) * (n_right + 1.0)
-    most_tiles = 4 * F.greatest(F.lit(task_count(left.sparkSession)), F.ceil(n_pairs / _PAIRS_PER_TASK))
-    left_bands = F.least(F.floor(n_left / ROWS_PER_TILE) + 1, most_tiles)
-    right_bands = F.least(F.floor(n_right / ROWS_PER_TILE) + 1, F.ceil(most_tiles / left_bands))
-    return sizes.where(F.greatest(n_left, n_right) >= ROWS_PER_TILE).select(
-        *keys, left_bands.alias("_left_bands"), right_bands.alias("_right_bands"), n_pairs.alias("_n_pairs")
-    )
-
 
-def _to_tiles(side: DataFrame, grid: DataFrame, on: Sequence[str], own: str, other: str) -> DataFrame:
-    """Put each row of a heavy key in one band of its own side, and copy it to every band of the other side."""
-    # Both sides get exactly the grid's type, or the join would cast the key and then shuffle once more.
-    tile = F.struct(*columns(on), "_left_band", "_right_band").cast(grid.schema.toNullable())
-    return (
-        join_null_safe(side, grid, on)
-        .withColumn(f"{own}_band", F.pmod(F.xxhash64(*columns(side.columns)), f"{own}_bands"))
-        .withColumn(f"{other}_band", F.explode(F.sequence(F.lit(0), F.col(f"{other}_bands") - 1)))
-        .select(*columns(side.columns), tile.alias("_tile"))
-    )
+    most_tiles = 4 * np.maximum(task_count(spark), np.ceil((n_left + 1.0) * (n_right + 1.0) / _PAIRS_PER_TASK))
+    left_bands = np.minimum(n_left // ROWS_PER_TILE + 1, most_tiles)
+    # Any join but the inner one has to see all of a left row's partners at once.
+    right_bands = np.minimum(n_right // ROWS_PER_TILE * (how == "inner") + 1, np.ceil(most_tiles / left_bands))
+    bands = {"_cell": cells, "_left_bands": left_bands.astype(np.int64), "_right_bands": right_bands.astype(np.int64)}
+    grid = F.broadcast(spark.createDataFrame(pa.table(bands)))
+    # With the number of tasks fixed, adaptive execution cannot merge the tiles again for having so few input bytes.
+    n_tasks = max(task_count(spark), int((sketch.n_pairs() + sketch.counts.sum()) // _PAIRS_PER_TASK))
+
+    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each row in one band of its own side, and copy it to every band of the other side."""
+        band = F.when(F.col(f"{own}_bands") > 1, F.pmod(F.xxhash64(*columns(side.columns)), f"{own}_bands"))
+        return (
+            side.join(grid, sketch.cell(key) == F.col("_cell"), "left")
+            .withColumn(f"{own}_band", band.otherwise(0))
+            .withColumn(f"{other}_band", F.explode(F.sequence(F.lit(0), F.coalesce(f"{other}_bands", F.lit(1)) - 1)))
+            .select(*columns(side.columns), key.alias("_key"), "_left_band", "_right_band")
+            .repartition(n_tasks, *_TILE)
+        )
+
+    return tiles(left, "_left", "_right").join(tiles(right, "_right", "_left").drop(*on), _TILE, how).drop(*_TILE)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tamis.operators import joins
+from tamis.operators import joins, key_sketch
 from tamis.operators.joins import join_by_position, join_lookup, join_on_key, join_salted
 from tests.support import assert_same_rows, frame, largest_task_share, plan_of, tuples
 
@@ -63,6 +63,41 @@ def test_every_heavy_key_is_tiled_however_many_there_are(spark, monkeypatch):
     assert tuples(per_key.groupBy("n_pairs", "is_split").count()) == [(64, True, 1500)]
 
 
+def test_a_tiled_join_reads_each_side_once_even_with_keys_of_different_types(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    left, right = (spark.range(400).selectExpr("id", f"{kind}(least(id, 99)) AS key") for kind in ("int", "bigint"))
+
+    joined = join_on_key(left, right, ["key"])
+
+    assert (plan_of(joined).count("Range"), plan_of(joined).count("- Exchange")) == (2, 2)
+    assert joined.count() == 99 + 301**2
+
+
+def test_heavy_keys_stand_out_among_far_more_keys_than_the_sketch_has_cells(spark, monkeypatch):
+    monkeypatch.setattr(key_sketch, "MOST_CELLS", 1024)
+    rows = spark.range(2_000_000).selectExpr("if(id < 5000, id % 5, id) AS key")
+
+    sketch = key_sketch.sketch_keys(rows, rows, F.col("key"))
+
+    cells, excess = sketch.heavy_cells(joins.ROWS_PER_TILE)
+    planted = {cell for (cell,) in tuples(spark.range(5).select(sketch.cell(F.col("id"))))}
+    assert set(cells) == planted and excess.min() >= 1000
+    assert sketch.n_pairs() == pytest.approx(7_000_000, rel=0.1)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_light_keys_that_share_a_cell_with_a_heavy_one_keep_their_rows(spark, monkeypatch, how):
+    monkeypatch.setattr(key_sketch, "MOST_CELLS", 8)
+    monkeypatch.setattr(joins, "ROWS_PER_TILE", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    rows, lookup = spark.range(900).withColumn("key", F.least("id", F.lit(300))), spark.range(0, 999, 2).toDF("key")
+
+    joined = join_lookup(rows, lookup, ["key"], how)
+
+    assert "Generate" in plan_of(joined)
+    assert_same_rows(joined, joins.join_null_safe(rows, lookup, ["key"], how))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row(spark, how):
     rows = frame(spark, "row int, key string", LEFT + LEFT[:7])
