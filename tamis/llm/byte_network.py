@@ -72,7 +72,9 @@ class ByteNetwork(NamedTuple):
         sums = np.add.reduceat(self._read(pooled), offsets_of(n_chunks)[:-1], dtype=np.float64)
         return _logistic(_summary(sums / n_chunks[:, None], np.array([len(text) for text in texts])) @ self.output)
 
-    def gradient(self, chunks: np.ndarray, n_chunks: np.ndarray, n_bytes: np.ndarray, labels: np.ndarray) -> ByteNetwork:
+    def gradient(
+        self, chunks: np.ndarray, n_chunks: np.ndarray, n_bytes: np.ndarray, labels: np.ndarray
+    ) -> ByteNetwork:
         """The gradient of the mean log loss on texts given as all their ``chunks_of``."""
         slices = [slice(first, first + _CHUNKS_AT_ONCE) for first in range(0, len(chunks), _CHUNKS_AT_ONCE)]
         pooled, seen = map(np.concatenate, zip(*(self._strongest(chunks[some]) for some in slices)))

@@ -1,8 +1,8 @@
 """A quality classifier that reads raw bytes, so it needs no tokenizer and serves any language.
 
-The network of ``byte_network`` is fitted to the whole texts of a bounded sample of the labelled documents. In each round,
-tasks train copies of it on their shares of the sample, and Spark averages the copies. Its few thousand weights then
-travel with the tasks, which score every byte of every text without a shuffle.
+The network of ``byte_network`` is fitted to the whole texts of a bounded sample of the labelled documents. In each
+round, tasks train copies of it on their shares of the sample, and Spark averages the copies. Its few thousand weights
+then travel with the tasks, which score every byte of every text without a shuffle.
 """
 
 from __future__ import annotations

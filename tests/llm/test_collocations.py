@@ -44,8 +44,8 @@ def chatter():
     """Made-up texts of few words, with set phrases, punctuation and several languages, beside the odd rows."""
     choose = random.Random(0)
     parts = [*"a b c É é 😀 ￮ . , ?".split(), "\n", "\t", "New York", "one Two three four five six", "b\x0bc", "a\xa0b"]
-    rows = [(seed, " ".join(choose.choices(parts, k=60))) for seed in range(150)]
-    return [(*row, choose.choice(["en", "en", "fr", "und", None, ""])) for row in rows + odd_rows() + rows_with_bad_ids()]
+    rows = [(seed, " ".join(choose.choices(parts, k=60))) for seed in range(150)] + odd_rows() + rows_with_bad_ids()
+    return [(*row, choose.choice(["en", "en", "fr", "und", None, ""])) for row in rows]
 
 
 def corpus(spark):
@@ -89,4 +89,4 @@ def test_scores_are_exact_beyond_64_bits_and_extensions_are_named(spark):
 def test_a_table_without_languages_and_one_repeated_word(spark):
     found = mine_collocations(documents(spark, [(1, "la " * 50_000)]), max_words=3)
 
-    assert sorted(tuples(found.select("lang", "phrase", "count"))) == [("und", "la la", 49_999), ("und", "la la la", 49_998)]
+    assert_same_rows(found.select("lang", "phrase", "count"), [("und", "la la", 49_999), ("und", "la la la", 49_998)])

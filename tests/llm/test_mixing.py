@@ -80,7 +80,8 @@ def test_the_schedule_is_that_of_reading_each_source_in_plain_python(spark):
     docs, n_words = documents(spark, rows, SCHEMA), {doc_id: len(text.split()) for doc_id, text, _ in rows}
     # Only the random draws are taken from Spark.
     epochs = docs.selectExpr("doc_id", "source", "hash(text) AS text_hash", "explode(sequence(0, 2)) AS epoch")
-    draws = epochs.selectExpr("doc_id", "epoch", "xxhash64(0, doc_id, text_hash)", "xxhash64(0, epoch, doc_id, text_hash)")
+    hashes = "xxhash64(0, doc_id, text_hash)", "xxhash64(0, epoch, doc_id, text_hash)"
+    draws = epochs.selectExpr("doc_id", "epoch", *hashes)
     of_document = {(doc_id, epoch): pair for doc_id, epoch, *pair in tuples(draws)}
     blocks = epochs.selectExpr("source", "epoch", "explode(sequence(0L, 40L)) AS block").distinct()
     of_block = {row[:3]: row[3] for row in tuples(blocks.selectExpr("*", "xxhash64(0, source, epoch, block)"))}

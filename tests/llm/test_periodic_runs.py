@@ -82,7 +82,8 @@ def test_of_equally_long_runs_the_first_is_the_longest(spark):
 
 def test_odd_rows_match_brute_force(spark):
     choose = random.Random(0)
-    looping = [" ".join((prose(seed + at, 1 + at * 3, 4) + " ") * choose.randrange(6) for at in range(5)) for seed in range(40)]
+    units = [[prose(seed + at, 1 + at * 3, 4) + " " for at in range(5)] for seed in range(40)]
+    looping = [" ".join(unit * choose.randrange(6) for unit in of_text) for of_text in units]
     rows = [*odd_rows(), *rows_with_bad_ids(), *enumerate(looping)]
 
     def expected(doc_id, text):

@@ -30,8 +30,8 @@ def test_the_probability_is_that_of_a_plain_loop_over_chunks_and_filters():
     texts = [random.bytes(size) for size in (0, 100, 256, 9000)]
 
     def reading(chunk):
-        responses = [network.embedding[list(each)].ravel() @ network.filters for each in windows_of(chunk, FILTER_BYTES)]
-        return np.arcsinh(np.max(responses, axis=0) @ network.hidden + network.hidden_bias)
+        windows = [network.embedding[list(each)].ravel() for each in windows_of(chunk, FILTER_BYTES)]
+        return np.arcsinh(np.max(windows @ network.filters, axis=0) @ network.hidden + network.hidden_bias)
 
     def probability(text):
         padded = text.ljust(CHUNK_BYTES, b"\xff")

@@ -35,7 +35,8 @@ def merged(text, scores):
 )
 def test_the_table_gives_what_merging_gives_even_with_ties_and_unreachable_pieces(scores, text):
     pieces = (*(f"<0x{byte:02X}>" for byte in range(256)), *scores)
-    encoder = PrefixEncoder(PieceModel(pieces, (0,) * 256 + (*scores.values(),), (BYTE,) * 256 + (NORMAL,) * len(scores)))
+    kinds = (BYTE,) * 256 + (NORMAL,) * len(scores)
+    encoder = PrefixEncoder(PieceModel(pieces, tuple(scores.get(piece, 0) for piece in pieces), kinds))
 
     assert encoder.last_tokens(text) == [merged(text[: end + 1], scores)[-1] for end in range(len(text))]
     ids = [[pieces.index(token)] if token in scores else list(token.encode()) for token in merged(text, scores)]
