@@ -41,7 +41,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is text of the ``benchmark`` table.
 
-    A null or empty text is clean, and such an item matches nothing. Rows are judged by their own text, whatever their id.
+    A null or empty text is clean, and such an item matches nothing. Rows are judged by their own text, whatever their
+    id.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 

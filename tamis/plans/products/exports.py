@@ -101,14 +101,16 @@ def read_pairs(spark: SparkSession, export: str) -> tuple[DataFrame, DataFrame]:
         return spark.createDataFrame([], ", ".join([*fields, more])).limit(0)
 
     described, split = [*SHEET_PAIR, *EXPORTED], []
-    whole, by_header = [no_rows(described, "filled array<int>")], [no_rows(OFFICE_YEAR, "column_no int, column_name string")]
+    whole = [no_rows(described, "filled array<int>")]
+    by_header = [no_rows(OFFICE_YEAR, "column_no int, column_name string")]
     for name, (rows, headings) in _read_folders(spark, export).items():
         offset = (int(name.partition("~")[2] or 1) - 1) * reshape.COLUMNS_PER_TABLE
         places = F.transform("numbers", lambda number, index: F.when(number.isNotNull(), index + offset))
         filled = rows.withColumn("filled", F.array_compact(places)).drop("texts", "numbers")
         (split if reshape.ROW_ID in rows.columns else whole).append(filled)
-        listed = F.posexplode(F.from_json(F.lit(json.dumps(headings)), "array<string>")).alias("column_no", "column_name")
-        offices = rows.select(*OFFICE_YEAR).distinct().select("*", listed)
+        # As one text, thousands of headings take one call into the JVM.
+        listed = F.posexplode(F.from_json(F.lit(json.dumps(headings)), "array<string>"))
+        offices = rows.select(*OFFICE_YEAR).distinct().select("*", listed.alias("column_no", "column_name"))
         by_header.append(offices.withColumn("column_no", F.col("column_no") + offset))
     if split:
         rejoined = reshape.union_aligned(split).groupBy(reshape.ROW_ID, *described)

@@ -27,7 +27,7 @@ def checked_records(index: CsvIndex) -> DataFrame:
     A record with too few fields lacks its last columns, and the surplus of one with too many is ignored. In a file
     without a code column, ``is_non_numeric`` is null.
     """
-    layouts = index.loaded.select("path", "file_name", F.size("header").alias("width"), _code_position().alias("code_at"))
+    layouts = index.loaded.withColumns({"width": F.size("header"), "code_at": _code_position()}).drop("header")
     places, code = F.sequence(F.lit(0), F.col("width") - 1), null_if_missing(F.get("fields", "code_at"))
     checked = with_fields(index.records(layouts), index.separator).select(
         *_RECORD,
@@ -37,7 +37,8 @@ def checked_records(index: CsvIndex) -> DataFrame:
         F.filter(places, lambda place: null_if_missing(F.get("fields", place)).isNull()).alias("empty_columns"),
         (F.size("fields") > F.col("width")).alias("is_overlong"),
     )
-    return checked.withColumn("record", F.when(F.col("is_non_numeric") | _has_gap() | F.col("is_overlong"), F.col("record")))
+    is_amiss = F.col("is_non_numeric") | _has_gap() | F.col("is_overlong")
+    return checked.withColumn("record", F.when(is_amiss, F.col("record")))
 
 
 def column_audit(index: CsvIndex, records: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ PRODUCT_KEY = ("CIP13", "Taux de remboursement")
 
 _ROW = [*SHEET, "row_pos"]
 _SUMMARISED = [*_ROW, "cip13", "cip13_number", "nom_court", "libelle_atc2"]
-_REPORT = pa.schema({"folder": pa.string(), **dict.fromkeys(["n_headings", "n_rows", "n_numbers", "n_coerced"], pa.int64())})
+_COUNTS = ["n_headings", "n_rows", "n_numbers", "n_coerced"]
+_REPORT = pa.schema({"folder": pa.string(), **dict.fromkeys(_COUNTS, pa.int64())})
 
 
 class Conversion(NamedTuple):

@@ -46,7 +46,7 @@ def product_csv_to_parquet(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def product_conversion_report(spark: SparkSession, tables: str) -> DataFrame:
-    """What converting each yearly product CSV export to Parquet kept, and how many filled cells it turned into nulls."""
+    """What converting each yearly product export to Parquet kept, and how many filled cells it turned into nulls."""
     return jobs.export_and_convert(_product_rows(spark, tables), scratch_folder(spark)).report_table(spark)
 
 

@@ -1,7 +1,7 @@
 """Reading CSV: folders of files with one header as a table, and whole texts that are cells of a table as records.
 
-A folder that ``write_csv`` wrote goes straight to Spark's reader. Any other is read through a ``csv_index``, which hands
-Spark's parser the records of each range, so that even one huge file with quoted line breaks is read by all tasks.
+A folder that ``write_csv`` wrote goes straight to Spark's reader. Any other is read through a ``csv_index``, which
+hands Spark's parser the records of each range, so that even one huge file with quoted line breaks is read by all tasks.
 """
 
 from __future__ import annotations
@@ -100,9 +100,9 @@ def read_csv_texts(
 ) -> DataFrame:
     """The fields of the files at or under ``path`` as they are written, under the header that all of them share.
 
-    ``folder_columns`` come last. Files may be compressed and have any name; pass a ``list_folder`` to choose among them.
-    A file that is damaged or not in its encoding raises, as do differing headers or none at all. A record that does not
-    match its header fails the job.
+    ``folder_columns`` come last. Files may be compressed and have any name; pass a ``list_folder`` to choose among
+    them. A file that is damaged or not in its encoding raises, as do differing headers or none at all. A record that
+    does not match its header fails the job.
     """
     if isinstance(path, str) and is_written_csv(spark, path):
         return read_written_csv(spark, path, as_text=True)
@@ -133,7 +133,8 @@ def read_csv(
     """
     texts, missing = read_csv_texts(spark, path, separator, encodings), ", ".join(map(repr, MISSING_TOKENS))
     # As SQL text, thousands of columns take one call into the JVM and not several each.
-    table = texts.selectExpr(*(f"if({name} IN ({missing}), NULL, {name}) AS {name}" for name in map(quoted, texts.columns)))
+    values = (f"if({name} IN ({missing}), NULL, {name}) AS {name}" for name in map(quoted, texts.columns))
+    table = texts.selectExpr(*values)
     if schema is None:
         return table
     return table.select(*(column(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)))

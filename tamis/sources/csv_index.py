@@ -1,8 +1,8 @@
 """An index of record boundaries, through which all tasks read a CSV file of any size without shuffling its text.
 
 Spark gives a file with quoted line breaks to one task, since a task that starts in the middle cannot know whether it is
-inside a field. Here every block of a file is surveyed under both assumptions, and checked against its encoding. Chaining
-these few numbers per block settles which assumption holds, and gives ranges of bytes that hold whole records.
+inside a field. Here every block of a file is surveyed under both assumptions, and checked against its encoding.
+Chaining these few numbers per block settles which assumption holds, and gives ranges of bytes that hold whole records.
 
 A compressed file cannot be entered in the middle. One task streams it into a plain copy in the shared scratch folder,
 and the ranges point there. A file with any fault gets a status and no ranges, so none of its records are ever read.
@@ -13,11 +13,11 @@ from __future__ import annotations
 import io
 import uuid
 from codecs import BOM_UTF8
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from fnmatch import translate
 from functools import partial
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -45,7 +45,7 @@ DEFAULT_ENCODING = "utf-8"
 # One encoding for all files, one per pattern of file names, or a table of ``file_name`` and ``encoding``.
 Encodings = str | Mapping[str, str] | DataFrame
 
-_FILE = "path string, file_name string, encoding string, compression string, status string, reason string, header string"
+_FILE = ", ".join(f"{name} string" for name in "path file_name encoding compression status reason header".split())
 _READING = "struct<start: bigint, n_records: bigint, is_left_open: boolean>"
 _SURVEY = f"{_FILE}, copy string, block bigint, end bigint, readings array<{_READING}>"
 _RANGE = "struct<path: string, codec: string, start: bigint, end: bigint, first_no: bigint, n_records: bigint>"
@@ -79,7 +79,7 @@ class CsvIndex:
         return self.files.where(F.col("status") != LOADED).select("path", "status", "reason")
 
     def records(self, files: DataFrame) -> DataFrame:
-        """Each row of ``files`` once for every ``record`` under the header at its ``path``, with ``record_no`` from 1."""
+        """Each row of ``files`` once for every ``record`` of the file at its ``path``, with ``record_no`` from 1."""
         ranges = files.join(self.ranges, "path").repartition(tasks_for_bytes(files.sparkSession, self.n_bytes))
         kept = ranges.drop("byte_range").schema
         read = partial(_read_ranges, separator=self.separator, locate=self.locate)
@@ -95,8 +95,8 @@ class CsvIndex:
 def index_csv(folder: Folder, separator: str = ",", encodings: Encodings = DEFAULT_ENCODING) -> CsvIndex:
     """Read a folder once, and store what each file is and where its records lie.
 
-    Files may be plain or compressed by gzip, bzip2, xz or as a zip of one file, under any name, with LF or CRLF. A file's
-    status is the first that applies: ``skipped`` by the listing; ``damaged``, if it does not unpack to its end;
+    Files may be plain or compressed by gzip, bzip2, xz or as a zip of one file, under any name, with LF or CRLF. A
+    file's status is the first that applies: ``skipped`` by the listing; ``damaged``, if it does not unpack to its end;
     ``bad_encoding``, if any byte is not of its declared encoding; ``empty``, without a header; ``loaded``. A record
     beyond ``MAX_RECORD_BYTES`` counts as damage.
     """
@@ -112,7 +112,7 @@ def index_csv(folder: Folder, separator: str = ",", encodings: Encodings = DEFAU
     in_order = surveys.repartition(folder.n_tasks, "path").sortWithinPartitions("path", F.isnull("status"), "block")
     byte_range = F.col("byte_range")
     entries, totals = observed(
-        _map_rows(in_order, surveyor.chain, _ENTRY), n_bytes=F.sum(byte_range["end"] - byte_range["start"])
+        _map_rows(in_order, surveyor.settle, _ENTRY), n_bytes=F.sum(byte_range["end"] - byte_range["start"])
     )
     entries = materialize(entries)
     files = entries.where(byte_range.isNull()).drop("byte_range").withColumn("header", csv_fields("header", separator))
@@ -131,7 +131,7 @@ def _with_encodings(files: DataFrame, encodings: Encodings) -> DataFrame:
     return files.withColumn("encoding", F.coalesce(*choices, F.lit(DEFAULT_ENCODING)))
 
 
-def _map_rows(df: DataFrame, convert, columns: str) -> DataFrame:
+def _map_rows(df: DataFrame, convert: Callable[[Iterable[dict]], Iterator[dict]], columns: str) -> DataFrame:
     """Let ``convert`` turn a task's rows into others, as dictionaries. There is a row per block, so they are few."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
@@ -174,7 +174,7 @@ class _Surveyor:
             except UnusableFile as fault:
                 yield block | {"status": fault.status, "reason": str(fault)}
 
-    def chain(self, surveys: Iterable[dict]) -> Iterator[dict]:
+    def settle(self, surveys: Iterable[dict]) -> Iterator[dict]:
         """For each file, whose faults come before its blocks in order: an entry of its own, and one for each range."""
         for path, blocks in groupby(surveys, itemgetter("path")):
             file = next(blocks)
@@ -182,7 +182,7 @@ class _Surveyor:
                 yield file | {"header": None}
                 continue
             starts, counts, is_open = [], [], False
-            for block in (each for part in ([file], blocks) for each in part):
+            for block in chain([file], blocks):
                 reading = block["readings"][is_open]
                 is_open = reading["is_left_open"]
                 if reading["n_records"]:

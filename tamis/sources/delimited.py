@@ -107,7 +107,7 @@ def write_csv_crlf(df: DataFrame, path: str) -> None:
 
 
 def parsed_record(record: ColumnOrName, separator: str, n_fields: int) -> Column:
-    """A record through Spark's parser, as the texts ``field_0``... and ``misfit``, which is null if their number fits."""
+    """A record through Spark's parser, as the texts ``field_0``... and ``misfit``, null if their number fits."""
     record, schema = column(record), ", ".join([*(f"field_{at} string" for at in range(n_fields)), "misfit string"])
     # The parser takes this character for the end of the record unless it is quoted.
     all_quoted = F.array_join(F.transform(csv_fields(record, separator), _in_quotes), separator)

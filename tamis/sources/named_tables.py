@@ -43,7 +43,8 @@ def point_table(
         session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
         session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
         session.sql(f"DROP TABLE IF EXISTS {table}")
-        session.sql(f"CREATE TABLE {table} {layout} LOCATION {location} TBLPROPERTIES ({_LAYOUT_PROPERTY} = '{digest}')")
+        marked = f"TBLPROPERTIES ({_LAYOUT_PROPERTY} = '{digest}')"
+        session.sql(f"CREATE TABLE {table} {layout} LOCATION {location} {marked}")
     spark.catalog.refreshTable(table)
 
 

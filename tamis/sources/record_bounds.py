@@ -25,7 +25,8 @@ def record_bounds(lines: bytes, separator: str) -> tuple[Bounds, Bounds]:
     """The bounds if ``lines`` start with a record, and if they start inside a quoted field.
 
     An even run of quotes changes nothing. An odd run closes an open field; otherwise it opens one at the start of a
-    field, and is mere text elsewhere. So it flips the state at the start of a field, and anywhere else leaves it closed.
+    field, and is mere text elsewhere. So it flips the state at the start of a field, and anywhere else leaves it
+    closed.
     """
     data = np.frombuffer(lines, np.uint8)
     line_feeds, quotes = np.flatnonzero(data == _LINE_FEED), np.flatnonzero(data == _QUOTE)

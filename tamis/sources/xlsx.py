@@ -80,7 +80,8 @@ def _column_index(address: str) -> int:
 def _row_cells(row: ElementTree.Element, shared: Sequence[str], formats: _Formats | None) -> Cells:
     """A row's numbers and non-empty texts by column. A formula gives its stored result.
 
-    With ``formats``, Booleans, dates and times are ``Typed``. Without, the first are left out and the others stay numbers.
+    With ``formats``, Booleans, dates and times are ``Typed``. Without, the first are left out and the others stay
+    numbers.
     """
     namespace = row.tag.removesuffix("row")
     cells, index = {}, -1
@@ -120,8 +121,8 @@ def _filled_rows(
 
 def _style_kinds(archive: zipfile.ZipFile, part: str) -> dict[str, int | None]:
     styles = ElementTree.fromstring(archive.read(part))
-    spelt_out = styles.findall("{*}numFmts/{*}numFmt")
-    kinds = BUILT_IN_FORMATS | {int(each.attrib["numFmtId"]): format_kind(each.get("formatCode", "")) for each in spelt_out}
+    codes = {int(each.attrib["numFmtId"]): each.get("formatCode", "") for each in styles.findall("{*}numFmts/*")}
+    kinds = BUILT_IN_FORMATS | {number: format_kind(code) for number, code in codes.items()}
     numbers = (int(style.get("numFmtId", 0)) for style in styles.findall("{*}cellXfs/{*}xf"))
     return {str(style): kinds.get(number) for style, number in enumerate(numbers)}
 
@@ -252,7 +253,8 @@ def typed_sheet_rows(folder: Folder, sheet: str, header_row: int) -> DataFrame:
     cell has a heading of its own: an empty one is named by its place, and a repeated one is numbered.
     """
     files = folder.files.where(F.isnull("passed_over")).select("path", F.col("path").alias("content"))
-    return _decode(files, "content", F.lit([sheet]), header_row, folder).select("*", F.inline_outer("rows")).drop("rows")
+    stretches = _decode(files, "content", F.lit([sheet]), header_row, folder)
+    return stretches.select("*", F.inline_outer("rows")).drop("rows")
 
 
 def decoding_errors(files: DataFrame, content: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading delivered CSV files through an index of byte ranges. All contents are made up, many deliberately corrupted."""
+"""Reading CSV files through an index of byte ranges. All contents are made up, many deliberately corrupted."""
 
 import bz2
 import csv
@@ -114,7 +114,7 @@ def test_every_file_is_loaded_whole_or_reported_and_not_read_at_all(spark, tmp_p
 
     index = index_csv(folder, encodings={"old/*": "windows-1252", "*.utf16": "utf-16", "*.odd": "no such"})
 
-    expected = [*((name, "loaded", 300) for name in loadable), *((name, each[1], None) for name, each in others.items())]
+    expected = [(name, "loaded", 300) for name in loadable] + [(name, others[name][1], None) for name in others]
     assert_same_rows(index.files.select("file_name", "status", "n_records"), expected)
     reasons = dict(tuples(index.files.select("file_name", "reason").dropna()))
     assert reasons.keys() == others.keys()

@@ -40,7 +40,7 @@ def test_a_single_column_reads_alike_with_and_without_the_index(spark, tmp_path)
 
 def test_a_written_table_comes_back_with_its_types_and_tells_empty_text_from_null(spark, tmp_path):
     moment = datetime(2021, 3, 4, 5, 6, 7, 890123, tzinfo=UTC)
-    rows = [("", "007", 0.1 + 0.2, moment, True), (None, "007", None, None, None), ("NA\r", None, 1e-300, moment, False)]
+    rows = [("", "007", 0.1 + 0.2, moment, True), (None, "007", None, None, None), ("NA\r", None, 1e-300, None, False)]
     table = frame(spark, "text string, part string, x double, at timestamp, ok boolean", rows)
 
     delimited.write_csv(table, f"{tmp_path}/out", by=["part"])

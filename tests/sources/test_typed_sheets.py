@@ -41,9 +41,10 @@ def test_serial_numbers_in_both_date_systems():
 
 def test_workbooks_of_differing_layouts_and_date_systems_become_one_typed_table(spark, tmp_path, setting):
     setting("spark.sql.session.timeZone", "America/Los_Angeles")
+    new_year = Formatted(44197, 14)
     first = [
         ["date", "n", "x", "done", "day", "at", "took", "mixed", "none"],
-        ["12", 1, Formatted(2, '0 "days"'), True, Formatted(44197, 14), Formatted(44197, 14), Formatted(1.5, 46), False],
+        ["12", 1, Formatted(2, '0 "days"'), True, new_year, new_year, Formatted(1.5, 46), False],
         [],
         [None, None, None, False, None, None, None, Formatted(44197.5, 22)],
     ]
