@@ -2,6 +2,7 @@
 
 Everything starts from a frequency table, so the rows are counted inside their tasks and only distinct values are
 shuffled. Spark's own ``percentile`` is avoided because it holds all of a group's values in one task's memory.
+Values that hardly repeat are better served by ``selection``.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from tamis.functions.names import column, columns
 from tamis.operators.columns import names_of_type
 from tamis.operators.joins import join_lookup, join_null_safe
 from tamis.operators.reshape import listed, melt
+from tamis.operators.selection import describe_continuous
 from tamis.operators.windows import (
     Sweep,
     Tally,
@@ -104,10 +106,10 @@ def describe(counts: Frequencies, quantiles: Mapping[str, float] = QUARTILES) ->
 
 
 def describe_numeric(df: DataFrame) -> DataFrame:
-    """``describe`` of every numeric column in one scan, under ``column_name``. An empty column has a count of 0."""
+    """``describe`` of all numeric columns at once, under ``column_name``. An empty column has a count of 0."""
     names = names_of_type(df, NumericType)
     values = melt(df.select(*columns(names)), [], "column_name", "value")
-    described = describe(frequencies(values, ["column_name"], "value"))
+    described = describe_continuous(values, ["column_name"], "value", QUARTILES)
     return listed(df.sparkSession, column_name=names).join(described, "column_name", "left").fillna(0, "count")
 
 
