@@ -38,7 +38,7 @@ _CLAUSE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _IS_CLAUSE_END = bytes(byte in _CLAUSE_ENDS for byte in range(256))
 _SPELLING = LOWER_CASE.translate(bytes.maketrans(_CLAUSE_ENDS, b" " * len(_CLAUSE_ENDS)))
 
-_SHARD = "n_words bigint, lang array<string>, word array<string>, fingerprints binary, left binary, right binary"
+_SHARD = "n_words bigint, lang array<string>, word array<string>, left binary, right binary"
 # The longest phrases of each pass that only adds up fingerprints.
 _FILTERING_PASSES = (2, 3)
 _FINGERPRINTS_PER_SLOT = 4
@@ -68,7 +68,7 @@ def frequent_phrases(index: DataFrame, min_count: int, max_words: int) -> DataFr
     n_words, filters = index.agg(F.sum("n_words")).first()[0] or 0, ()
     for longest in (length for length in _FILTERING_PASSES if length <= max_words):
         report, n_lengths = partial(_report_fingerprints, filters=filters, max_words=longest), longest - len(filters)
-        frequent = frequent_keys(index.drop("lang", "word"), report, "fingerprint int", n_lengths * n_words, min_count)
+        frequent = frequent_keys(index, report, "fingerprint int", n_lengths * n_words, min_count)
         filters += (_filter_of(frequent),) * n_lengths
     report = partial(_report_phrases, filters=filters, max_words=max_words)
     return frequent_keys(index, report, "lang string, phrase string, n_words int", max_words * n_words, min_count)
@@ -82,7 +82,8 @@ def _filter_of(frequent: DataFrame) -> np.ndarray:
         for batch in batches:
             yield pa.record_batch([*_filter_bits(batch["fingerprint"].to_numpy(), n_slots)], ["slot", "bits"])
 
-    slots, bits = frequent.mapInArrow(locate, "slot bigint, bits bigint").groupBy("slot").agg(F.bit_or("bits")).toArrow()
+    located = frequent.mapInArrow(locate, "slot bigint, bits bigint")
+    slots, bits = located.groupBy("slot").agg(F.bit_or("bits")).toArrow().columns
     bloom = np.zeros(n_slots, np.int64)
     bloom[slots.to_numpy()] = bits.to_numpy()
     return bloom
@@ -100,7 +101,7 @@ def _index_shards(batches: Batches, shard_bytes: int) -> Batches:
         is_one_shard = batch["text"].nbytes < 1.5 * shard_bytes
         for rows in [slice(None)] if is_one_shard else block_slices(batch["text"], shard_bytes):
             sequence, vocabulary = _word_ids(batch["lang"][rows], utf8(batch["text"][rows]))
-            left, right = ([transform.tobytes()] for transform in transforms(sequence))
+            left, right = ([_byte_planes(transform)] for transform in transforms(sequence))
             yield pa.record_batch({"n_words": [np.count_nonzero(sequence)], **vocabulary, "left": left, "right": right})
     release_memory()
 
@@ -111,21 +112,28 @@ def _word_ids(langs: pa.Array, texts: list[bytes]) -> tuple[np.ndarray, dict]:
     spellings, n_languages = words.dictionary_encoded(), len(languages.dictionary)
     pairs = spellings.indices.to_numpy() * np.int64(n_languages) + np.repeat(languages.indices.to_numpy(), words.counts)
     ids = pa.array(pairs).dictionary_encode()
-    spelling, language = np.divmod(ids.dictionary.to_numpy(), n_languages)
-
-    an_occurrence = np.empty(len(spelling), np.int64)
-    an_occurrence[ids.indices.to_numpy()] = np.arange(len(ids))
-    salts = _language_hashes(languages.dictionary)
+    # Frequent words get small ids, which compress well.
+    by_frequency = np.argsort(-np.bincount(ids.indices.to_numpy()), kind="stable")
+    spelling, language = np.divmod(ids.dictionary.to_numpy()[by_frequency], n_languages)
     vocabulary = {
         "lang": lists([len(language)], languages.dictionary.take(language)),
         "word": lists([len(spelling)], spellings.dictionary.take(spelling).cast(pa.binary()).view(pa.string())),
-        "fingerprints": [scramble(words.fingerprints(an_occurrence) + salts[language]).tobytes()],
     }
 
     opens_clause = np.zeros(len(ids) + 1, bool)
     clause_ends = np.flatnonzero(np.frombuffer(b".".join([b"", *texts, b""]).translate(_IS_CLAUSE_END), bool))
     opens_clause[np.searchsorted(words.starts, clause_ends)] = True
-    return np.insert(ids.indices.to_numpy() + 1, np.flatnonzero(opens_clause), BREAK), vocabulary
+    sequence = (np.argsort(by_frequency).astype(np.int32) + 1)[ids.indices.to_numpy()]
+    return np.insert(sequence, np.flatnonzero(opens_clause), BREAK), vocabulary
+
+
+def _byte_planes(ids: np.ndarray) -> bytes:
+    """The lowest bytes of all ids, then their second bytes, and so on, which puts the mostly empty ones together."""
+    return ids.view(np.uint8).reshape(-1, ids.itemsize).T.tobytes()
+
+
+def _transform(shard: pa.RecordBatch, side: str) -> np.ndarray:
+    return np.column_stack(np.split(unpacked(shard[side], np.uint8), 4)).view(np.int32).ravel()
 
 
 def _language_hashes(names: pa.Array) -> np.ndarray:
@@ -136,43 +144,50 @@ def _shards(batches: Batches) -> Batches:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
-def _fingerprints(shard: pa.RecordBatch, words: np.ndarray) -> np.ndarray:
-    of_words = unpacked(shard["fingerprints"], np.int64)[words - 1]
-    return reduce(lambda so_far, following: scramble(3 * so_far + following), of_words)
+def _word_fingerprints(shard: pa.RecordBatch) -> np.ndarray:
+    """For each id from 1, a hash of its language and its word that is the same in every shard."""
+    languages, words = shard["lang"].flatten().dictionary_encode(), Words(utf8(pc.binary_join(shard["word"], " ")))
+    return scramble(words.fingerprints() + _language_hashes(languages.dictionary)[languages.indices.to_numpy()])
+
 
+def _phrases(
+    shard: pa.RecordBatch, filters: Sequence[np.ndarray], max_words: int
+) -> Iterator[tuple[Phrases, np.ndarray]]:
+    """By length, the phrases that may be frequent and their fingerprints, given a filter for the first few lengths."""
+    of_word = _word_fingerprints(shard)
 
-def _phrases(shard: pa.RecordBatch, filters: Sequence[np.ndarray], max_words: int) -> Iterator[Phrases]:
-    """By length, the phrases of a shard that may be frequent, given a filter for each of the first few lengths."""
+    def fingerprints(words: np.ndarray) -> np.ndarray:
+        return reduce(lambda so_far, following: scramble(3 * so_far + following), of_word[words - 1])
 
     def may_be_frequent(words: np.ndarray) -> np.ndarray:
         if len(words) > len(filters):
             return np.ones(words.shape[1], bool)
         bloom = filters[len(words) - 1]
-        slots, bits = _filter_bits(_fingerprints(shard, words), len(bloom))
+        slots, bits = _filter_bits(fingerprints(words), len(bloom))
         return bloom[slots] & bits == bits
 
-    index = FmIndex([unpacked(shard[side], np.int32) for side in ("left", "right")])
-    return index.phrases(max_words, may_be_frequent)
+    index = FmIndex([_transform(shard, side) for side in ("left", "right")])
+    return ((found, fingerprints(found.words)) for found in index.phrases(max_words, may_be_frequent))
 
 
 def _report_fingerprints(batches: Batches, filters: Sequence[np.ndarray], max_words: int) -> Batches:
     """The phrases of the lengths that have no filter yet."""
     for shard in _shards(batches):
-        for words, _, counts in islice(_phrases(shard, filters, max_words), len(filters), None):
-            upper, lower = (half.astype(np.int32) for half in np.divmod(_fingerprints(shard, words), 1 << 32))
-            yield pa.record_batch({"hash": upper, "fingerprint": lower, "count": counts})
+        for found, fingerprints in islice(_phrases(shard, filters, max_words), len(filters), None):
+            upper, lower = (fingerprints >> 32).astype(np.int32), fingerprints.astype(np.int32)
+            yield pa.record_batch({"hash": upper, "fingerprint": lower, "count": found.counts})
 
 
 def _report_phrases(batches: Batches, filters: Sequence[np.ndarray], max_words: int) -> Batches:
-    def report(hashes: np.ndarray, langs: pa.Array, phrases: pa.Array, length: int, counts: np.ndarray) -> pa.RecordBatch:
-        lengths = np.full(len(counts), length, np.int32)
+    def report(hashes: np.ndarray, langs: pa.Array, phrases: pa.Array, size: int, counts: np.ndarray) -> pa.RecordBatch:
+        lengths = np.full(len(counts), size, np.int32)
         return pa.record_batch({"hash": hashes, "lang": langs, "phrase": phrases, "n_words": lengths, "count": counts})
 
     for shard in _shards(batches):
         langs, spellings = shard["lang"].flatten(), shard["word"].flatten()
-        languages, ids = langs.dictionary_encode(), unpacked(shard["left"], np.int32)
-        totals = np.bincount(languages.indices.to_numpy()[ids[ids != BREAK] - 1])
-        yield report(_language_hashes(languages.dictionary), languages.dictionary, pa.repeat("", len(totals)), 0, totals)
-        for words, _, counts in _phrases(shard, filters, max_words):
+        languages, ids = langs.dictionary_encode(), _transform(shard, "left")
+        names, totals = languages.dictionary, np.bincount(languages.indices.to_numpy()[ids[ids != BREAK] - 1])
+        yield report(_language_hashes(names), names, pa.repeat("", len(totals)), 0, totals)
+        for (words, _, counts), fingerprints in _phrases(shard, filters, max_words):
             phrases = pc.binary_join_element_wise(*(spellings.take(place - 1) for place in words), " ")
-            yield report(_fingerprints(shard, words), langs.take(words[0] - 1), phrases, len(words), counts)
+            yield report(fingerprints, langs.take(words[0] - 1), phrases, len(words), counts)
