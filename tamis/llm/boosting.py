@@ -62,13 +62,15 @@ def logistic(margins: np.ndarray) -> np.ndarray:
 
 def fit_trees(values: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: int = 5) -> BoostedTrees:
     """Fit trees to ``values[row, feature]``, each from 0 to below ``N_VALUES``, and labels of 0 or 1."""
+    distinct, copies = np.unique(np.column_stack([values, labels]), axis=0, return_counts=True)
+    values, labels = distinct[:, :-1], distinct[:, -1]
     n_rows, n_features = values.shape
     features, thresholds = np.zeros((2, n_trees, 2**depth - 1), np.int64)
     leaves, margins = np.zeros((n_trees, 2**depth)), np.zeros(n_rows)
     cells = np.arange(n_features) * N_VALUES + values
     for tree in range(n_trees):
-        predicted = logistic(margins)
-        slopes, curvatures, nodes = labels - predicted, predicted * (1 - predicted), np.zeros(n_rows, np.int64)
+        predicted, nodes = logistic(margins), np.zeros(n_rows, np.int64)
+        slopes, curvatures = copies * (labels - predicted), copies * predicted * (1 - predicted)
         for level in range(depth):
             feature, threshold = _best_splits(cells, nodes, 2**level, slopes, curvatures)
             in_level = slice(2**level - 1, 2 ** (level + 1) - 1)

@@ -8,59 +8,46 @@ and redacting are Spark SQL functions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tamis.llm.boosting import BoostedTrees, fit_calibration, fit_trees, logistic, threshold_for_precision
-from tamis.llm.corpus import KEY, keyed_texts, store, text_hash, thinned
+from tamis.llm.corpus import KEY, attach, keyed_texts, store, text_hash, thinned
 from tamis.llm.pii_candidates import KINDS, find_candidates
-from tamis.llm.pii_examples import made_up_examples
+from tamis.llm.pii_examples import made_up_examples, sample_passages
+from tamis.llm.span_fitting import N_FOLDS, Accuracy, Sample, SpanModel, cross_validate, fit_span_model
 from tamis.llm.spans import redact, spans_by_document
-from tamis.operators.joins import join_null_safe
-
-_CALIBRATION_FOLDS = 4
 
 
 @dataclass(frozen=True)
 class Training:
     """What the span model learns from, and how sure it must be.
 
-    ``annotated`` has ``doc_id``, ``text`` and ``spans`` of ``kind``, ``start`` and ``end``; made-up sentences stand in
-    for it by default. The corpus adds the candidates that end with a proven span, whose kind labels them. At most
-    ``max_examples`` candidates are taken from each of the two. A quarter of the documents are held out, to calibrate
-    the probabilities and to set each kind's threshold so that it reaches ``precision``.
+    ``annotated`` has ``doc_id``, ``text`` and ``spans`` of ``kind``, ``start`` and ``end``. By default, made-up values
+    set into ``max_passages`` of the corpus's own prose stand in for it. The corpus adds the candidates that end with a
+    proven span, which labels them. At most ``max_examples`` candidates are taken from each of the two.
+
+    Each kind's threshold is set so that held-out candidates reach ``precision``. Texts are held out by a hash, or by
+    the number in a ``fold`` column, which keeps those of one format or one site together.
     """
 
     annotated: DataFrame | None = None
     max_examples: int = 10_000
     precision: float = 0.98
-
-
-@dataclass(frozen=True)
-class SpanModel:
-    """Trees, the calibration of their margins, and the probability at which each kind is accepted."""
-
-    trees: BoostedTrees
-    scale: float
-    shift: float
-    thresholds: Mapping[str, float]
-
-    def probability(self, features: Column) -> Column:
-        """The calibrated probability that a candidate is personal data of its kind."""
-        return 1 / (1 + F.exp(-(self.scale * self.trees.margin(features) + self.shift)))
-
-    def threshold(self, kind: Column) -> Column:
-        """The threshold of a candidate's kind."""
-        return F.coalesce(*(F.when(kind == name, value) for name, value in self.thresholds.items()))
+    max_passages: int = 400
 
 
 def train_span_model(docs: DataFrame, training: Training = Training()) -> SpanModel:
     """The model that ``find_personal_data`` would fit to ``docs``, for use on other tables too."""
-    return fit_span_model(store(find_candidates(keyed_texts(docs))), training)
+    return _fit(docs, store(find_candidates(keyed_texts(docs))), training)
+
+
+def held_out_accuracy(docs: DataFrame, training: Training = Training()) -> dict[str, Accuracy]:
+    """For each kind, the precision and recall to expect of ``train_span_model`` on formats that it was not shown."""
+    sample = _labelled_sample(docs, store(find_candidates(keyed_texts(docs))), training)
+    return cross_validate(sample, training.precision)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | Training = Training()) -> DataFrame:
@@ -85,7 +72,7 @@ def personal_spans(docs: DataFrame, model: SpanModel | Training = Training()) ->
     """The spans of ``find_personal_data`` with a row each, as ``spans.redact`` takes them."""
     candidates = store(find_candidates(keyed_texts(docs)))
     if isinstance(model, Training):
-        model = fit_span_model(candidates, model)
+        model = _fit(docs, candidates, model)
     kind, is_proven = F.col("kind"), F.col("is_proven")
     widest_first = Window.partitionBy(*KEY).orderBy("start", F.desc("end"), ~is_proven, F.desc("probability"), kind)
     reached = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
@@ -99,46 +86,49 @@ def personal_spans(docs: DataFrame, model: SpanModel | Training = Training()) ->
     )
 
 
-def fit_span_model(candidates: DataFrame, training: Training) -> SpanModel:
-    """Fit, calibrate and set the thresholds, on the annotated texts and on these ``find_candidates`` of a corpus."""
-    annotated = made_up_examples(candidates.sparkSession) if training.annotated is None else training.annotated
+def _fit(docs: DataFrame, candidates: DataFrame, training: Training) -> SpanModel:
+    return fit_span_model(_labelled_sample(docs, candidates, training), training.precision)
+
+
+def _labelled_sample(docs: DataFrame, candidates: DataFrame, training: Training) -> Sample:
+    """The candidates to learn from: some of the annotated texts, and some of these ``find_candidates`` of ``docs``."""
+    annotated = training.annotated
+    if annotated is None:
+        annotated = made_up_examples(docs.sparkSession, sample_passages(docs, training.max_passages))
     annotated, draw, n_proven = store(annotated), F.xxhash64("doc_id", F.lit(1)), candidates.where("is_proven").count()
     sources = (
         _labelled_by_annotation(thinned(annotated, draw, annotated.count(), training.max_examples)),
         _labelled_by_proof(thinned(candidates, draw, n_proven, training.max_examples)),
     )
-    rows = [row for source in sources for row in _sample(source, training.max_examples)]
+    shuffled = (source.orderBy(F.xxhash64(*KEY, "start", "features")) for source in sources)
+    rows = [row for each in shuffled for row in each.limit(training.max_examples).select(*Sample._fields).collect()]
     if not rows:
         raise ValueError("The annotated texts hold nothing that could be personal data.")
-    values, labels, kinds, held_out = (np.array(column) for column in zip(*rows))
-    trees = fit_trees(values[~held_out], labels[~held_out])
+    return Sample(*(np.array(column) for column in zip(*rows)))
 
-    margins, labels, kinds = trees.margins(values[held_out]), labels[held_out], kinds[held_out]
-    scale, shift = fit_calibration(margins, labels)
-    chances = logistic(scale * margins + shift)
-    thresholds = {
-        kind: threshold_for_precision(chances[kinds == kind], labels[kinds == kind], training.precision)
-        for kind in KINDS
-    }
-    return SpanModel(trees, scale, shift, thresholds)
+
+def _fold_of_document() -> Column:
+    return F.pmod(F.xxhash64(*KEY), N_FOLDS)
 
 
 def _labelled_by_annotation(annotated: DataFrame) -> DataFrame:
-    """A candidate is right if it ends where an annotated span of its kind does."""
-    marked = annotated.select("doc_id", text_hash().alias("text_hash"), F.inline("spans"))
-    ends = marked.select(*KEY, "kind", "end", F.lit(1).alias("label")).distinct()
-    candidates = find_candidates(keyed_texts(annotated))
-    return join_null_safe(candidates, ends, [*KEY, "kind", "end"], "left").fillna({"label": 0})
+    """A candidate is right if it starts and ends where an annotated span of its kind does."""
+    fold = F.pmod("fold", N_FOLDS) if "fold" in annotated.columns else F.lit(None).cast("int")
+    marks = annotated.groupBy(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash().alias("text_hash")).agg(
+        F.flatten(F.collect_set("spans")).alias("spans"), F.min(fold).alias("fold")
+    )
 
+    def is_this(span: Column) -> Column:
+        return (span["kind"] == F.col("kind")) & (span["start"] == F.col("start")) & (span["end"] == F.col("end"))
 
-def _labelled_by_proof(candidates: DataFrame) -> DataFrame:
-    """The candidates that end where a proven span does. They are right if they are of its kind."""
-    proven_kinds = F.collect_set(F.when(F.col("is_proven"), F.col("kind"))).over(Window.partitionBy(*KEY, "end"))
-    marked = candidates.withColumn("proven_kinds", proven_kinds).where(F.size("proven_kinds") > 0)
-    return marked.withColumn("label", F.array_contains("proven_kinds", F.col("kind")).cast("int"))
+    label = F.coalesce(F.exists("spans", is_this), F.lit(False)).cast("int")
+    candidates = attach(find_candidates(keyed_texts(annotated)), marks)
+    return candidates.withColumns({"label": label, "fold": F.coalesce("fold", _fold_of_document())})
 
 
-def _sample(labelled: DataFrame, max_rows: int) -> list[tuple]:
-    held_out = F.pmod(F.xxhash64(*KEY), _CALIBRATION_FOLDS) == 0
-    in_random_order = labelled.orderBy(F.xxhash64(*KEY, "start", "features"))
-    return in_random_order.limit(max_rows).select("features", "label", "kind", held_out).collect()
+def _labelled_by_proof(candidates: DataFrame) -> DataFrame:
+    """The candidates that end where a proven span does. They are right if they have its kind and its start."""
+    own = F.struct("kind", "start")
+    proven = F.collect_set(F.when(F.col("is_proven"), own)).over(Window.partitionBy(*KEY, "end"))
+    marked = candidates.withColumn("proven", proven).where(F.size("proven") > 0)
+    return marked.withColumns({"label": F.array_contains("proven", own).cast("int"), "fold": _fold_of_document()})

@@ -74,7 +74,9 @@ class Generator:
 
 
 _SPELT_AT = r"(?: ?[\[(]at[\])] ?| at | @ )"
-_SPELT_DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
+_DOT_AS_WORD = r"(?: ?[\[(]dot[\])] ?| dot )"
+_SPELT_DOT = rf"(?:{_DOT_AS_WORD}|\.)"
+_SPELT_NAME = rf"(?<![\w.%+-])[\w.%+-]++(?:{_DOT_AS_WORD}[\w%+-]++){{0,8}}"
 GENERATORS = (
     Generator(
         "email",
@@ -85,7 +87,7 @@ GENERATORS = (
     Generator("ip", "digit", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_ip),
     Generator("card", "digit", r"[0-9](?:[ -]?[0-9]){11,}+", _is_card),
     Generator("phone", "digit", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
-    Generator("email", "spelt_at", rf"(?i)(?<![\w.%+-])[\w.%+-]++{_SPELT_AT}[\w-]++(?:{_SPELT_DOT}[\w-]++)++"),
+    Generator("email", "spelt_at", rf"(?i){_SPELT_NAME}{_SPELT_AT}[\w-]++(?:{_SPELT_DOT}[\w-]++)++"),
     Generator("ip", "digit", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])"),
     Generator("card", "digit", r"(?<![0-9-])[0-9]{4}([ .-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"),
     Generator(
@@ -109,8 +111,10 @@ def find_candidates(texts: DataFrame) -> DataFrame:
         "spelt_at": text.rlike(rf"(?i)[ \[(](?:at|@)[ \])] ?[\w-]++{_SPELT_DOT}[\w-]"),
     }
     patterns, is_tried = zip(*((each.pattern, F.col(each.clue)) for each in GENERATORS))
-    features = [F.least(each.cast("int"), F.lit(N_VALUES - 1)) for each in _format_features() + _context_features()]
-    return find_matches(texts.withColumns(clues), patterns, is_tried).select(
+    measures = _format_features() + _grouping_features() + _context_features()
+    features = [F.least(each.cast("int"), F.lit(N_VALUES - 1)) for each in measures]
+    matches = find_matches(texts.withColumns(clues), patterns, is_tried)
+    return matches.withColumn("groups", F.regexp_extract_all(match, F.lit("[0-9]+"), 0)).select(
         *KEY,
         by_rule([each.kind for each in GENERATORS]).alias("kind"),
         "start",
@@ -128,6 +132,7 @@ def _format_features() -> list[Column]:
         r"(?i)\bdot\b",
         rf"(?i)\W(?:{'|'.join(TOP_LEVEL_DOMAINS)})$",
         "::",
+        r"^\(?0[1-9]",
     )
     return [
         F.col("rule"),
@@ -136,13 +141,26 @@ def _format_features() -> list[Column]:
         F.coalesce(F.left(_digits(match), F.lit(1)).try_cast("int"), F.lit(10)),
         _is_card(match),
         _is_ip(match),
-        *(F.regexp_count(match, F.lit(run)) for run in (r"\d+", r"\d{5,}")),
-        *(F.length(F.regexp_extract(side, r"\d+", 0)) for side in (match, F.reverse(match))),
         *(F.length(match) - F.length(F.translate(match, marks, "")) for marks in (*" .-:/+@", "([")),
         *(match.rlike(shape) for shape in shapes),
     ]
 
 
+def _grouping_features() -> list[Column]:
+    """How the digits fall into ``groups``. Those of a list or a range rise, and those of an identifier are random."""
+    groups = F.col("groups")
+    sizes, numbers = F.transform(groups, F.length), F.transform(groups, lambda group: group.try_cast("double"))
+    steps = F.array_compact(F.zip_with(numbers, F.slice(numbers, 2, F.size(groups)), lambda one, next_: next_ - one))
+    return [
+        F.size(groups),
+        *(F.try_element_at(sizes, F.lit(place)) for place in (1, -1)),
+        F.array_min(sizes),
+        F.array_max(sizes),
+        F.size(F.filter(steps, lambda step: step <= 0)),
+        (F.size(groups) > 2) & (F.size(F.array_distinct(steps)) == 1),
+    ]
+
+
 def _context_features() -> list[Column]:
     before, after = F.col("before"), F.col("after")
 
@@ -152,7 +170,7 @@ def _context_features() -> list[Column]:
     return [
         by_rule([announced_by(CUES[each.kind]) for each in GENERATORS]),
         announced_by(OTHER_CUES),
-        before.rlike(r"[\w./-]\z"),
+        before.rlike(r"[\w./+-]\z"),
         before.rlike(r"[#$€£] ?\z"),
         after.rlike(r"^(?:\w|[.,:/-]\d)"),
         after.rlike(r"(?i)^ ?(?:[%€]|(?:eur|usd|km|kg)\b)"),

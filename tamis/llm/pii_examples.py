@@ -1,62 +1,122 @@
-"""Made-up sentences with and without personal data, from which the span model learns when nobody has annotated any.
+"""Made-up values in real prose, from which the span model learns when nobody has annotated any.
 
 In a shape, ``#`` is any digit, ``N`` a digit from 2 to 9, ``x`` a hexadecimal digit, ``?`` a letter, ``~`` a
-top-level domain, and a final ``L`` the Luhn check digit.
+top-level domain, a final ``L`` the Luhn check digit and a final ``W`` a wrong one. Shapes, cues and passages are dealt
+into folds in turn, so that a model can be tried on those that it never saw.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 from string import ascii_lowercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tamis.llm.corpus import keyed_texts, thinned
 from tamis.llm.pii_candidates import CUES, KINDS, OTHER_CUES, TOP_LEVEL_DOMAINS, luhn_remainder
+from tamis.llm.span_fitting import N_FOLDS
 from tamis.llm.spans import by_rule
 
+# The ways in which an address is hidden from crawlers: what stands for its at sign and for its dots.
+_SPELLINGS = ((" [at] ", " [dot] "), ("[at]", "[dot]"), ("(at)", "."), (" (at) ", " (dot) "), (" at ", " dot "))
 _PERSONAL_SHAPES = {
-    "email": (
-        *("?????.??????@??????.~", "????##@?????.~", "????? [at] ?????? [dot] ~", "???.????(at)?????.~"),
-        *("?????? at ??????? dot ~", "??? at ???? dot ~", "????? @ ??????.~", "????[at]???????[dot]~"),
+    "email": tuple(
+        f"{dot.join(name)}{at}??????{dot}~"
+        for at, dot in (("@", "."), (" @ ", "."), *_SPELLINGS)
+        for name in (["???"], ["????", "?????"], ["??????##"], ["?", "????", "???"])
+    ),
+    "ip": (
+        *("1##.1#.#.##", "N#.1##.1##.1##", "2xxx:xxx:xxxx::xxxx:xxx", "fe80::xxxx:xx", "2xxx:xxxx::x", "fdxx::xxx:x:x"),
+        *("2xxx:xxx:x:x:xxxx:xx:xx:xxxx", "2xxx:xxxx:xxxx:xxxx:xxxx:xxxx:xxxx:xxxx", "fdxx:xx:xxx:x:xx:xxxx:x:x"),
     ),
-    "ip": ("1##.1#.#.##", "N#.1##.1##.1##", "2xxx:xxx:xxxx::xxxx:xxx", "fe80::xxxx:xx", "2xxx:xxx:x:x:xxxx:xx:xx:xxxx"),
     "card": (
-        *("4##############L", "5##############L", "4### #### #### ###L", "5###-####-####-###L"),
-        *("4###.####.####.###L", "37## ###### ####L"),
+        *("4##############L", "5##############L", "4### #### #### ###L", "5###-####-####-###L", "37## ###### ####L"),
+        *("4###.####.####.###L", "5###.####.####.###L", "6###.####.####.###L"),
+    ),
+    "phone": (
+        *("+1 (###) N##-####", "+1-N##-N##-####", "+1 N## N## ####", "+44 N# #### ####"),
+        *("(N##) N##-####", "(N##)N##-####", "(N##) N## ####", "N##-N##-####", "0N#-###-####", "N##.N##.####"),
+        *("0N ## ## ## ##", "0N.##.##.##.##", "0N-##-##-##-##", "0N# ## ## ##", "0N# ### ## ##", "0N##.##.##.##"),
+        *("0N# #### ####", "0N## ### ####", "0N## ### ###", "0N-####-####", "(0N) #### ####", "(0N#) ### ####"),
+        *("0N#/#######", "0N##/######", "0N## ######", "0N### ######", "0N# ########", "0N-########"),
     ),
+}
+# A card or a phone number in one of these shapes is personal only because the words before it say so.
+_AMBIGUOUS_SHAPES = {
+    "card": tuple(gap.join(["N###", "####", "####", "###W"]) for gap in ("", " ", "-", ".")),
     "phone": (
-        *("+1 (###) N##-####", "+44 N# #### ####", "(N##) N##-####", "N##-N##-####", "N##.N##.####"),
-        *("N## N## ####", "0N ## ## ## ##", "0N.##.##.##.##", "0N# #### ####", "0N#/#######", "0N## ######"),
+        *("N#########", "N########", "0N########", "0N#########", "N##-####", "N## ####", "N###-####", "N### ####"),
+        *("N## N## ####", "N## ### ###", "N## ## ## ##", "N# ## ## ##"),
     ),
 }
 _LOOK_ALIKE_SHAPES = (
-    *("20##-0N-1#", "1#.0N.19##", "0N/2#/20##", "20##-0N-2# 1#:3#:4#", "1#:2#:5#", "19##-20##", "N#####-N###"),
-    *("N ### ###", "N# ### ### ###", "N##.###.###", "N####.##", "0.########", "N# N# N# N# N#", "N N N N N N N N"),
-    *("978-#-####-####-#", "N#######", "N#########", "N###########", "N###############", "N#########N#########"),
-    *("N###-####-####-####", "N.#.N###.N##", "1#.#.N####", "xx:xx:xx:xx:xx:xx", "N####-#######-##"),
-    *("9##.1##.N#.#", "1#.3##.#.N##", "1##.N#.7##.##", "N### #### #### ####", "4###############"),
+    *("20##-0N-1#", "1#.0N.19##", "0N/2#/20##", "0N.0N.20##", "0N-1#-19##", "20##-0N-2# 1#:3#:4#", "1#:2#:5#"),
+    *("0N:4#:1#", "19##-20##", "N#####-N###", "N ### ###", "N# ### ### ###", "N##.###.###", "N####.##", "0.########"),
+    *("N N N N N N N N", "978-#-####-####-#", "0-###-#####-#", "N#######", "N#########", "N###########"),
+    *("N#########N#########", "N.#.N###.N##", "1#.#.N####", "xx:xx:xx:xx:xx:xx", "00:xx:xx:xx:xx:xx"),
+    *("N####-#######-##", "9##.1##.N#.#", "1#.3##.#.N##", "1##.N#.7##.##", "1#.#.#.3##", *_AMBIGUOUS_SHAPES["card"]),
     *("+N#.#", "+N ###", "+N#-###", "+N# ### ###", "+0.#####"),
-    *("?????? at ???????.~", "???? at www.??????.~", "????? at ????.?????", "??? at N.##"),
+    *("?????? at ???????.~", "???? at www.??????.~", "??? at ????.~", "????? at ????.?????", "??? at N.##"),
 )
-# A card or a phone number in one of these shapes is personal only because the words before it say so.
-_AMBIGUOUS_SHAPES = {"card": ("N###############", "N### #### #### ####"), "phone": ("N#########", "N##-####")}
 _ALPHABETS = {"#": digits, "N": digits[2:], "x": digits + "abcdef", "?": ascii_lowercase}
 _LEAD_INS = ("", "and then ", "as we said, ", "Thanks.\n", "it was (", "see: ", "so* ", "**", "| ")
 _LINKS = (" ", ": ", " is ", " no. ", " number ", " us on ")
 # The numbers among these teach the model to refuse a span that runs on into its neighbour.
 _ENDINGS = ("", " and so", ".", ". So", ", or", "\nNext", ") too", "!", "**", " |", " 20240317140559123", " 1.250.000")
 _UNITS = (" EUR", " km", "%", " €", ",50", "ab")
+# A passage is five plain words: they neither hold a candidate nor announce one, which would make its label wrong.
+_TELLING_WORDS = "|".join(["at", "dot", *OTHER_CUES, *(cue for cues in CUES.values() for cue in cues)])
+_PASSAGE = rf"(?iU)(?<!\S)(?:(?!(?:{_TELLING_WORDS})\b)\p{{L}}{{1,20}}+[,.]? ){{5}}"
+
+
+def sample_passages(docs: DataFrame, max_passages: int) -> list[str]:
+    """A few words of plain prose from each of up to ``max_passages`` documents, chosen by a hash."""
+    draw = F.xxhash64("doc_id", F.lit(2))
+    chosen = keyed_texts(thinned(docs, draw, docs.count(), max_passages))
+    passages = chosen.select(F.regexp_substr("text", F.lit(_PASSAGE)).alias("passage")).dropna().distinct()
+    return [passage for (passage,) in passages.orderBy(F.xxhash64("passage")).limit(max_passages).collect()]
+
 
+def _number_lists(n_each: int = 120) -> list[str]:
+    """Shapes of numbers that merely stand side by side: table rows, rising lists, counts in steps and measurements."""
+    choose, shapes = random.Random(0), []
 
-def made_up_examples(spark: SparkSession, n_sentences: int = 6000) -> DataFrame:
-    """Annotated texts as ``doc_id``, ``text`` and ``spans``. Half have one personal value, half a look-alike."""
+    def number(most_digits: int) -> str:
+        return str(choose.randint(1, 9)) + "#" * choose.randrange(most_digits)
+
+    for _ in range(n_each):
+        places, gap = range(choose.randint(2, 6)), choose.choice("    -/")
+        step, width = choose.choice([1, 1, 2, 5, 10, 100]), choose.choice([1, 2, 2, 3])
+        first = choose.randrange(10) * choose.choice([1, step])
+        shapes += [
+            " ".join(number(4) for _ in places),
+            gap.join(map(str, sorted(choose.randrange(10 ** choose.randint(2, 4)) for _ in places))),
+            gap.join(f"{first + step * place:0{width}}" for place in range(len(places) + 2)),
+            " ".join(f"{number(3)}.{'#' * choose.randint(1, 6)}" for _ in places[:3]),
+        ]
+    return choose.sample(sorted(set(shapes)), len(set(shapes)))
+
+
+def made_up_examples(spark: SparkSession, passages: Sequence[str] = (), n_sentences: int = 8000) -> DataFrame:
+    """Annotated texts as ``doc_id``, ``text``, ``spans`` and ``fold``. Half have a personal value, half a look-alike.
+
+    On either side, half of the values touch one of the ``passages``, and the others one of a few marks and phrases.
+    """
 
     def draw(purpose: str, n_choices: int | Column, *more: Column) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(purpose), *more), n_choices).cast("int")
 
+    def at(choices: Sequence[str], place: Column) -> Column:
+        return F.get(F.split(F.lit("\t".join(choices)), "\t"), place)
+
     def one_of(purpose: str, choices: Sequence[str]) -> Column:
-        return F.split(F.lit("\t".join(choices)), "\t")[draw(purpose, len(choices))]
+        return at(choices, draw(purpose, len(choices)))
+
+    def of_fold(purpose: str, choices: Sequence[str]) -> Column:
+        n_own = F.ceil((len(choices) - F.col("fold")) / N_FOLDS)
+        return F.when(n_own > 0, at(choices, F.col("fold") + N_FOLDS * draw(purpose, n_own)))
 
     def filled(character: Column, place: Column) -> Column:
         options = [
@@ -65,27 +125,36 @@ def made_up_examples(spark: SparkSession, n_sentences: int = 6000) -> DataFrame:
         ]
         return F.coalesce(*options, F.when(character == "~", one_of("domain", TOP_LEVEL_DOMAINS)), character)
 
+    def prose(side: str) -> Column:
+        return F.when(draw(f"has {side}", 2) == 0, of_fold(side, passages))
+
     is_personal, is_announced, value = F.col("rule") < len(KINDS), draw("announced", 2) == 0, F.col("value")
 
     def shape_of(kind: str) -> Column:
-        announced = one_of("shape", _PERSONAL_SHAPES[kind] + _AMBIGUOUS_SHAPES.get(kind, ()))
-        return F.when(is_announced, announced).otherwise(one_of("shape", _PERSONAL_SHAPES[kind]))
-
-    shape = F.coalesce(by_rule([shape_of(kind) for kind in KINDS]), one_of("shape", _LOOK_ALIKE_SHAPES))
-    cue = F.coalesce(by_rule([one_of("cue", CUES[kind]) for kind in KINDS]), one_of("cue", OTHER_CUES))
-    check_digit = ((10 - luhn_remainder(F.translate(value, "L", "0"))) % 10).cast("string")
-    before = F.concat_ws("", one_of("lead", _LEAD_INS), F.when(is_announced, F.concat(cue, one_of("link", _LINKS))))
-    after = F.when(~is_personal & (draw("unit", 5) == 0), one_of("end", _UNITS)).otherwise(one_of("end", _ENDINGS))
+        announced = of_fold("shape", _PERSONAL_SHAPES[kind] + _AMBIGUOUS_SHAPES.get(kind, ()))
+        return F.when(is_announced, announced).otherwise(of_fold("shape", _PERSONAL_SHAPES[kind]))
+
+    listed = F.when(draw("listed", 5) < 2, of_fold("shape", _number_lists()))
+    shape = F.coalesce(by_rule([shape_of(kind) for kind in KINDS]), listed, of_fold("shape", _LOOK_ALIKE_SHAPES))
+    other_cue = F.when(draw("named", 2) == 0, of_fold("cue", OTHER_CUES))
+    cue = F.coalesce(by_rule([of_fold("cue", CUES[kind]) for kind in KINDS]), other_cue)
+    error = F.when(value.endswith("W"), 1 + draw("error", 9)).otherwise(0)
+    check_digit = ((10 + error - luhn_remainder(F.translate(value, "LW", "00"))) % 10).cast("string")
+    lead_in = F.coalesce(prose("before"), one_of("lead", _LEAD_INS))
+    before = F.concat_ws("", lead_in, F.when(is_announced, F.concat(cue, one_of("link", _LINKS))))
+    unit = F.when(~is_personal & (draw("unit", 5) == 0), one_of("end", _UNITS))
+    after = F.coalesce(unit, F.concat(F.lit(" "), prose("after")), one_of("end", _ENDINGS))
     start = F.length("before")
     span = F.struct(by_rule(KINDS).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"))
     return (
         spark.range(n_sentences)
-        .withColumn("rule", F.col("id") % (2 * len(KINDS)))
+        .withColumns({"rule": F.col("id") % (2 * len(KINDS)), "fold": draw("fold", N_FOLDS)})
         .withColumns({"value": F.array_join(F.transform(F.split(shape, ""), filled), ""), "before": before})
-        .withColumn("value", F.when(value.endswith("L"), F.replace(value, F.lit("L"), check_digit)).otherwise(value))
+        .withColumn("value", F.coalesce(F.regexp_replace(value, F.lit("[LW]$"), check_digit), value))
         .select(
             F.col("id").alias("doc_id"),
             F.concat("before", value, after).alias("text"),
             F.when(is_personal, F.array(span)).otherwise(F.array()).alias("spans"),
+            "fold",
         )
     )

@@ -20,7 +20,7 @@ from tamis.llm.boosting import BoostedTrees
 from tamis.llm.byte_network import ByteNetwork
 from tamis.llm.hidden_markov import HiddenMarkovModel
 from tamis.llm.language_model import Alphabet, LanguageModel
-from tamis.llm.pii import SpanModel
+from tamis.llm.span_fitting import SpanModel
 from tamis.llm.vocabulary import N_ENDINGS, FrequentTokens
 
 

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tamis.llm.boosting import fit_calibration, fit_trees, logistic, threshold_for_precision
-from tamis.llm.pii import Training, find_personal_data, redact_personal_data
+from tamis.llm.pii import Training, find_personal_data, held_out_accuracy, redact_personal_data
+from tamis.llm.pii_examples import made_up_examples, sample_passages
+from tamis.llm.span_fitting import N_FOLDS, Sample, cross_validate
 from tests.llm.brute_force import base_personal_data
 from tests.llm.corpora import documents, odd_rows, rows_with_bad_ids
 from tests.support import assert_same_rows, frame, plan_of, tuples
@@ -65,6 +67,10 @@ def test_the_model_redacts_loose_formats_and_leaves_look_alikes(spark):
         "You can call me on (202) 555-0143 tonight": "You can call me on [PHONE] tonight",
         "Mon portable est le 06 39 98 12 34.": "Mon portable est le [PHONE].",
         "ask jdoe [at] example [dot] org first": "ask [EMAIL] first",
+        "I am jane dot doe at example dot org, thanks": "I am [EMAIL], thanks",
+        "try a (dot) b (dot) lee (at) mail (dot) example (dot) net": "try [EMAIL]",
+        "Rufen Sie 030/5550123 an": "Rufen Sie [PHONE] an",
+        "Tel. 555 0143 after six": "Tel. [PHONE] after six",
         "seen from 2001:db8:85a3::8a2e:370 today": "seen from [IP] today",
         "my card number 4929123456781234 was declined": "my card number [CARD] was declined",
         "so +1 (202) 555-0100 4111111111111111 then": "so [PHONE] [CARD] then",
@@ -77,6 +83,13 @@ def test_the_model_redacts_loose_formats_and_leaves_look_alikes(spark):
         "Read more at example.com or look at figure.three",
         "Up +12.5 to +1 234 points, as in table 300.412.7.999 and 10.0.0.256 too",
         "They counted 4111 1111 1111 1112 and then 4111111111111112 grains",
+        "Coordinates 48.8566 2.3522",
+        "See RFC 822 2822 5322",
+        "Sizes 320 480 1024",
+        "01 02 03 04 05",
+        "Buses leave at 05 20 35 50 past the hour",
+        "The rounds ended 71 68 74 70 for her",
+        "Ports 443 993 8080 are open, load 0.42 1.07 0.98",
         "",
         None,
     ]
@@ -104,3 +117,33 @@ def test_annotated_texts_replace_the_made_up_ones(spark):
     redacted = redact_personal_data(documents(spark, [(1, "try 81234567"), (2, "try 71234567")]), training)
 
     assert_same_rows(redacted.select("text"), [("try [PHONE]",), ("try 71234567",)])
+
+
+def test_formats_kept_out_of_training_are_judged_precisely(spark, sample_tables):
+    accuracy = held_out_accuracy(spark.read.parquet(f"{sample_tables}/documents.parquet"))
+
+    assert all(each.n_right > 100 and each.precision >= 0.95 and each.recall >= 0.7 for each in accuracy.values())
+
+
+def test_cross_validation_gives_no_credit_for_remembering_a_format():
+    draw = np.random.default_rng(0)
+    formats = draw.integers(0, 40, 4000)
+    labels, kinds = draw.integers(0, 2, 40)[formats], np.full(4000, "phone")
+    sample = Sample(formats[:, None], labels, kinds, np.zeros(4000, bool), formats % N_FOLDS)
+
+    by_format = cross_validate(sample, 0.98)["phone"]
+    by_row = cross_validate(sample._replace(fold=draw.integers(0, N_FOLDS, 4000)), 0.98)["phone"]
+
+    assert by_row.precision == by_row.recall == 1
+    assert by_format.precision * by_format.recall < 0.5
+
+
+def test_made_up_values_stand_in_passages_of_the_corpus_and_no_passage_is_in_two_folds(spark):
+    rows = enumerate(f"12 jo@example.org plain{letter} words of one text here" for letter in "qrstuv")
+
+    passages = sample_passages(documents(spark, [*rows, (None, None), (7, "jo at example dot org is it")]), 5)
+    examples = made_up_examples(spark, passages, 400)
+
+    used = examples.select(F.explode(F.regexp_extract_all("text", F.lit("plain. words of one text "), 0)), "fold")
+    assert len(passages) == 5
+    assert sorted(passage for passage, _ in tuples(used.distinct())) == sorted(passages)
