@@ -4,66 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tamis.functions.conditions import any_null
 from tamis.plans.classes.audits import same_code
 from tamis.plans.classes.monthly import POSITION
 from tamis.plans.reimbursement import HALVES
-from tamis.runtime import cached
-from tamis.sources.keyed_table import KeyedTable
-from tamis.streaming.runner import for_each_batch
+from tamis.streaming.runner import aggregate_state, store_aggregate
 
-_POSITION = "office_id bigint, report_year int, atc_level string, row_pos bigint"
-_COLUMNS = {
-    "waiting": "half string, code_atc string, n_values int, received_at timestamp",
-    "pairs": """
-        head_code string, tail_code string, same_code boolean, n_values int, paired_at timestamp, tail_first boolean
-    """,
-}
+_SIDE = "struct<half: string, code_atc: string, n_values: int, received_at: timestamp>"
 
 
 def append_half_year_pairs(class_rows: DataFrame, folder: str) -> DataFrame:
     """Append head and tail rows to the stored ``pairs`` once both have arrived, and return all pairs so far.
 
-    A row stays in ``waiting`` only until its partner comes, reduced to the few values that a pair needs. A row that
-    is delivered again after it was paired changes nothing.
+    Rows wait in Spark's state store, reduced to the few values that a pair needs. So a batch looks up only its own
+    positions, and reads nothing of the stored pairs. A row that is delivered again changes nothing.
     """
-    spark, n_values = class_rows.sparkSession, F.size(F.array_compact("cells.val")).alias("n_values")
-    arrivals = class_rows.select(*POSITION, "half", "code_atc", n_values, "received_at")
-    waiting, pairs = _table(spark, folder, "waiting"), _table(spark, folder, "pairs")
-
-    def apply(batch: DataFrame, number: int) -> None:
-        positions, is_alone, is_new = batch.select(*POSITION), any_null(HALVES), F.col("paired_at").isNull()
-        known = _side_by_side(batch.unionByName(waiting.read(positions)))
-        with cached(known.join(pairs.read(positions).select(*POSITION, "paired_at"), POSITION, "left")) as sides:
-            # The pairs go first: until they are stored, a replayed batch must still find the rows that waited.
-            pairs.upsert(_as_pairs(sides.where(is_new & ~is_alone)), number)
-            waits = is_new & is_alone
-            waiting.upsert(_either_side(sides.where(waits)), number, removing=_either_side(sides.where(~waits)))
-
-    for_each_batch(arrivals, folder, apply)
-    return pairs.read()
+    side = F.struct("half", "code_atc", F.size(F.array_compact("cells.val")), "received_at").cast(_SIDE)
+    sides = (
+        class_rows.select(*POSITION, "half", side.alias("side"))
+        .dropDuplicates([*POSITION, "half"])
+        .groupBy(*POSITION)
+        .agg(*(F.max(F.when(F.col("half") == half, F.col("side"))).alias(half) for half in HALVES))
+    )
+    return store_aggregate(_as_pairs(sides.where(~any_null(HALVES))), folder, "pairs", POSITION)
 
 
 def waiting_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows for which ``append_half_year_pairs`` has not yet seen the other half."""
-    return _table(spark, folder, "waiting").read()
-
-
-def _table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
-    """A delivery is one office's year, and so touches one bucket."""
-    schema = StructType.fromDDL(f"{_POSITION}, {_COLUMNS[name]}")
-    return KeyedTable(spark, f"{folder}/{name}", schema, POSITION, bucket_by=["office_id", "report_year"])
-
-
-def _side_by_side(rows: DataFrame) -> DataFrame:
-    sides = [F.max(F.when(F.col("half") == half, F.struct(*rows.columns))).alias(half) for half in HALVES]
-    return rows.groupBy(*POSITION).agg(*sides)
-
-
-def _either_side(sides: DataFrame) -> DataFrame:
-    return sides.select(F.coalesce(*HALVES).alias("row")).select("row.*")
+    """The rows for which ``append_half_year_pairs`` has not yet seen the other half, after its last finished batch."""
+    sides = aggregate_state(spark, folder, ", ".join(f"{half} {_SIDE}" for half in HALVES))
+    return sides.where(any_null(HALVES)).withColumn("side", F.coalesce(*HALVES)).select(*POSITION, "side.*")
 
 
 def _as_pairs(sides: DataFrame) -> DataFrame:

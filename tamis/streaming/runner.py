@@ -96,3 +96,9 @@ def store_aggregate(aggregate: DataFrame, folder: str, name: str, key: Sequence[
 
     for_each_batch(aggregate, folder, apply)
     return table.read()
+
+
+def aggregate_state(spark: SparkSession, folder: str, buffers: str) -> DataFrame:
+    """What the checkpoint of ``store_aggregate`` holds for every group: its key, and columns of the DDL ``buffers``."""
+    state = spark.read.format("statestore").load(f"{folder}/checkpoint")
+    return state.withColumn("value", F.col("value").cast(StructType.fromDDL(buffers))).select("key.*", "value.*")

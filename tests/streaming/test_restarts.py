@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tamis.plans.classes.monthly import POSITION
 from tamis.sources import outputs
 from tamis.streaming import classes, expected_sql, exports, races, vehicles, workbooks
 from tamis.streaming.runner import read_feed, replay
@@ -64,7 +65,7 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_applied_twice(spark
         ("monthly", "workbooks"),
         ("totals", "totals"),
         ("totals", "figures"),
-        ("pairs", "waiting"),
+        ("pairs", "pairs"),
         ("leaderboard", "leaderboard"),
         ("leaderboard", "runners"),
         ("windows", "windows"),
@@ -115,8 +116,9 @@ def test_only_rows_without_a_partner_keep_waiting(spark, awkward_tables, tmp_pat
 
     pairs = classes.append_half_year_pairs(replay(spark, table, ["row_pos", "half"]), str(tmp_path))
 
-    n_waiting = classes.waiting_rows(spark, str(tmp_path)).count()
-    assert n_waiting == spark.read.parquet(table).count() - 2 * pairs.count()
+    waiting, rows = classes.waiting_rows(spark, str(tmp_path)).drop("n_values"), spark.read.parquet(table)
+    assert waiting.count() == rows.count() - 2 * pairs.count()
+    assert_same_rows(waiting, rows.join(pairs, list(POSITION), "left_anti").select(*waiting.columns))
 
 
 def test_a_second_delivery_doubles_no_pair_and_leaves_nothing_more_waiting(spark, awkward_tables, tmp_path):
