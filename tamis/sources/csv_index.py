@@ -95,10 +95,10 @@ class CsvIndex:
 def index_csv(folder: Folder, separator: str = ",", encodings: Encodings = DEFAULT_ENCODING) -> CsvIndex:
     """Read a folder once, and store what each file is and where its records lie.
 
-    Files may be plain or compressed by gzip, bzip2, xz or as a zip of one file, under any name, with LF or CRLF. A
-    file's status is the first that applies: ``skipped`` by the listing; ``damaged``, if it does not unpack to its end;
-    ``bad_encoding``, if any byte is not of its declared encoding; ``empty``, without a header; ``loaded``. A record
-    beyond ``MAX_RECORD_BYTES`` counts as damage.
+    Files may be plain, compressed by gzip, bzip2, xz or Zstandard, or alone in a zip or tar archive, under any name,
+    with LF or CRLF. A file's status is the first that applies: ``skipped`` by the listing; ``damaged``, if it does not
+    unpack to its end; ``bad_encoding``, if any byte is not of its declared encoding; ``empty``, without a header;
+    ``loaded``. A record beyond ``MAX_RECORD_BYTES`` counts as damage.
     """
     if len(separator.encode()) != 1 or separator in '"\r\n':
         raise ValueError("The separator must be one ASCII character other than a quote or a line break.")

@@ -7,11 +7,17 @@ import codecs
 import gzip
 import lzma
 import re
+import tarfile
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain
+from types import SimpleNamespace
 from typing import BinaryIO, NamedTuple
 
+import pyarrow as pa
+
 from tamis.runtime import ship_with_tasks
 from tamis.sources.folders import BAD_ENCODING, DAMAGED, UnusableFile
 
@@ -20,37 +26,44 @@ ship_with_tasks(__name__)
 _CHUNK_BYTES = 1 << 20
 # In these encodings a byte below 128 always is its ASCII character, so a task can start decoding at any line.
 _SPLITTABLE = re.compile(r"utf-8|ascii|iso8859-\d+|cp(125\d|437|850)|mac-roman|koi8-[ru]")
+# The entries that macOS adds to an archive, beside the files themselves.
+_FINDER_ENTRY = re.compile(r"\A__MACOSX/|(\A|/)\._[^/]*\Z")
+_FORMAT_ERRORS = (gzip.BadGzipFile, lzma.LZMAError, tarfile.TarError, zipfile.BadZipFile, zlib.error)
+# The bzip2 and Zstandard readers report damage as a plain ``OSError``, in these words.
+_DAMAGE_REPORT = re.compile(r"Invalid data|ZSTD|Truncated compressed stream")
 
 
 class _Compression(NamedTuple):
-    extension: str
+    extensions: tuple[str, ...]
     signature: bytes
     open: Callable[[BinaryIO], BinaryIO]
 
 
 def _only_member(file: BinaryIO) -> BinaryIO:
     archive = zipfile.ZipFile(file)
-    members = [each for each in archive.infolist() if not each.is_dir() and not each.filename.startswith("__MACOSX/")]
+    members = [each for each in archive.infolist() if not each.is_dir() and not _FINDER_ENTRY.search(each.filename)]
     if len(members) != 1:
         raise zipfile.BadZipFile(f"the archive holds {len(members)} files instead of one")
     return archive.open(members[0])
 
 
-# Each format's usual extension, and a pattern for the bytes that its files start with.
+# Each format's usual extensions, and a pattern for the bytes that its files start with.
 _COMPRESSIONS = {
-    "gzip": _Compression(".gz", rb"\x1f\x8b", gzip.open),
-    "bzip2": _Compression(".bz2", rb"BZh[1-9](1AY&SY|\x17rE8P\x90)", bz2.open),
-    "xz": _Compression(".xz", rb"\xfd7zXZ\x00", lzma.open),
-    "zip": _Compression(".zip", rb"PK(\x03\x04|\x05\x06)", _only_member),
+    "gzip": _Compression((".gz", ".tgz"), rb"\x1f\x8b", gzip.open),
+    "bzip2": _Compression((".bz2",), rb"BZh[1-9](1AY&SY|\x17rE8P\x90)", bz2.open),
+    "xz": _Compression((".xz",), rb"\xfd7zXZ\x00", lzma.open),
+    "zstd": _Compression((".zst",), rb"\(\xb5/\xfd|[P-_]\*M\x18", lambda file: pa.CompressedInputStream(file, "zstd")),
+    "zip": _Compression((".zip",), rb"PK(\x03\x04|\x05\x06)", _only_member),
+    "tar": _Compression((".tar",), rb"(?s).{257}ustar(\x0000|  \x00)|\x00{10240}\Z", lambda file: file),
 }
 
 
 def compression_of(file: BinaryIO, name: str) -> str | None:
     """How a file is compressed: as its first bytes say, else as its name claims, else not at all."""
     file.seek(0)
-    start = file.read(16)
+    start = file.read(tarfile.BLOCKSIZE)
     by_content = [kind for kind, each in _COMPRESSIONS.items() if re.match(each.signature, start)]
-    by_name = [kind for kind, each in _COMPRESSIONS.items() if name.lower().endswith(each.extension)]
+    by_name = [kind for kind, each in _COMPRESSIONS.items() if name.lower().endswith(each.extensions)]
     return next(iter(by_content + by_name), None)
 
 
@@ -96,15 +109,43 @@ def _inflated(file: BinaryIO, compression: str | None) -> Iterator[bytes]:
             raise EOFError("the file is empty")
         file.seek(0)
         stream = _COMPRESSIONS[compression].open(file) if compression else file
-        while chunk := stream.read(_CHUNK_BYTES):
-            yield chunk
-    except (EOFError, OSError, RuntimeError, ValueError, zipfile.BadZipFile, zlib.error, lzma.LZMAError) as error:
+        start = stream.read(_CHUNK_BYTES)
+        chunks = chain([start], iter(partial(stream.read, _CHUNK_BYTES), b""))
+        is_tar = compression == "tar" or re.match(_COMPRESSIONS["tar"].signature, start)
+        yield from _only_tar_member(chunks) if is_tar else chunks
+    except (EOFError, OSError, RuntimeError, ValueError, *_FORMAT_ERRORS) as error:
         # A failure of the storage says nothing about the file. It must fail the task, which is then tried again.
-        if isinstance(error, OSError) and not isinstance(error, gzip.BadGzipFile) and "Invalid data" not in str(error):
+        is_of_format = isinstance(error, _FORMAT_ERRORS) or _DAMAGE_REPORT.search(str(error))
+        if isinstance(error, OSError) and not is_of_format:
             raise
         raise UnusableFile(DAMAGED, f"cannot be unpacked as {compression}: {error}") from None
 
 
+class _StrictTarEntry(tarfile.TarInfo):
+    """``tarfile`` takes a broken or missing header for the end of the archive, which could hide further files."""
+
+    @classmethod
+    def fromtarfile(cls, archive: tarfile.TarFile) -> tarfile.TarInfo:
+        try:
+            return super().fromtarfile(archive)
+        except (tarfile.EmptyHeaderError, tarfile.InvalidHeaderError, tarfile.TruncatedHeaderError) as error:
+            raise tarfile.ReadError(error) from None
+
+
+def _only_tar_member(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    source, n_files = SimpleNamespace(read=lambda size: next(chunks, b"")), 0
+    with tarfile.open(fileobj=source, mode="r|", bufsize=_CHUNK_BYTES, tarinfo=_StrictTarEntry) as archive:
+        for member in (each for each in archive if each.isfile() and not _FINDER_ENTRY.search(each.name)):
+            n_files += 1
+            if n_files == 1:
+                yield from iter(partial(archive.extractfile(member).read, _CHUNK_BYTES), b"")
+    # The checksum of the compression around the archive comes after the archive's end.
+    for _ in chunks:
+        pass
+    if n_files != 1:
+        raise tarfile.ReadError(f"the archive holds {n_files} files instead of one")
+
+
 def _misfit(error: UnicodeError, encoding: str, end: int) -> UnusableFile:
     """``error`` arose in bytes that reach up to ``end`` in their file."""
     if not isinstance(error, UnicodeDecodeError):
