@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    """A file as its storage lists it."""
+
+    path: str
+    n_bytes: int
+    modified_at: datetime
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -32,6 +43,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
+def list_files(spark: SparkSession, path: str) -> Iterator[StoredFile]:
+    """The file at ``path``, or all files under it, empty and hidden ones included, by their qualified paths."""
+    storage, location = _locate(spark, path)
+    pending = [storage.getFileStatus(location)]
+    while pending:
+        status = pending.pop()
+        if status.isDirectory():
+            pending += storage.listStatus(status.getPath())
+        else:
+            modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+            yield StoredFile(status.getPath().toString(), status.getLen(), modified_at)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     storage, location = _locate(spark, path)

@@ -2,23 +2,28 @@
 
 Spark's own readers leave out empty files and some names without a word, cannot read a chosen range of bytes, and
 cannot report one damaged file and go on. Tasks therefore open these files themselves, through Arrow's file systems.
+Where those cannot reach a folder and Spark can, ``fetching`` brings its files within their reach.
 """
 
 from __future__ import annotations
 
+import hashlib
+import logging
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tamis.filesystem import qualified
-from tamis.runtime import ship_with_tasks, tasks_for_bytes
+from tamis.filesystem import StoredFile, exists, list_files, qualified
+from tamis.runtime import scratch_folder, ship_with_tasks, tasks_for_bytes
+from tamis.sources.fetching import fetch_files
 
 ship_with_tasks(__name__)
 
@@ -27,6 +32,7 @@ LOADED, SKIPPED, EMPTY, DAMAGED, BAD_ENCODING = "loaded", "skipped", "empty", "d
 
 Locator = Callable[[str], tuple[FileSystem, str]]
 
+_LOG = logging.getLogger(__name__)
 _LISTING = "path string, file_name string, n_bytes bigint, modified_at timestamp, passed_over string"
 # Opening a file takes about as long as reading this much.
 _OPENING_BYTES = 1 << 18
@@ -98,26 +104,52 @@ def list_folder(spark: SparkSession, path: str | Folder, pattern: str = "*", loc
     """The file at ``path``, or all files under it. A folder that is already listed passes through.
 
     Files are passed over if their name does not match ``pattern`` in either case, or if they or a folder above them
-    start with ``_`` or ``.``, as bookkeeping does. Pass a ``locator`` for storage that needs settings of its own.
+    start with ``_`` or ``.``, as bookkeeping does. Files that only Spark can open are first copied into the shared
+    folder, and keep their paths and times in the listing. Pass a ``locator`` to have them read in place.
     """
     if isinstance(path, Folder):
         return path
-    root = qualified(spark, path)
-    storage, location = locator(root)
-    if (top := storage.get_file_info(location)).type == FileType.File:
-        root, location, entries = root.rpartition("/")[0], location.rpartition("/")[0], [top]
-    else:
-        entries = [entry for entry in storage.get_file_info(FileSelector(location, recursive=True)) if entry.is_file]
-
-    def described(entry: FileInfo) -> tuple:
-        name, reason = entry.path[len(location) :].lstrip("/"), None
-        if entry is not top and re.search(r"(\A|/)[_.]", name):
+    root, is_fetched = qualified(spark, path), False
+    try:
+        files = _files_at(root, locator)
+    except (OSError, pa.ArrowException) as error:
+        if locator is not locate or not exists(spark, root):
+            raise
+        _LOG.warning("Copying %s into the shared folder, since only Spark can open it: %s", root, error)
+        files, is_fetched = list(list_files(spark, root)), True
+
+    def described(file: StoredFile) -> tuple:
+        name, reason = file.path[len(root) :].lstrip("/"), None
+        if not name:
+            name = root.rpartition("/")[2]
+        elif re.search(r"(\A|/)[_.]", name):
             reason = "the name marks it as hidden"
-        elif entry is not top and not fnmatchcase(name.lower(), pattern.lower()):
+        elif not fnmatchcase(name.lower(), pattern.lower()):
             reason = f"the name does not match {pattern}"
-        return f"{root}/{name}", name, entry.size, entry.mtime, reason
-
-    rows, schema = sorted(map(described, entries)), StructType.fromDDL(_LISTING)
+        return file.path, name, file.n_bytes, file.modified_at, reason
+
+    files.sort()
+    rows, schema = list(map(described, files)), StructType.fromDDL(_LISTING)
+    wanted = [file for file, (*_, reason) in zip(files, rows) if reason is None]
+    if is_fetched:
+        locator = partial(_locate_copy, root=root, copies=qualified(spark, scratch_folder(spark, "fetched")))
+        fetch_files(spark, wanted, locator)
     listing = pa.table(list(zip(*rows)) or [[]] * len(schema), to_arrow_schema(schema))
-    sizes = [n_bytes for _, _, n_bytes, _, reason in rows if reason is None]
-    return Folder(spark.createDataFrame(listing, schema), len(sizes), sum(sizes), locator)
+    return Folder(spark.createDataFrame(listing, schema), len(wanted), sum(file.n_bytes for file in wanted), locator)
+
+
+def _files_at(root: str, locator: Locator) -> list[StoredFile]:
+    storage, location = locator(root)
+    if (top := storage.get_file_info(location)).is_file:
+        return [StoredFile(root, top.size, top.mtime)]
+    return [
+        StoredFile(f"{root}/{entry.path[len(location) :].lstrip('/')}", entry.size, entry.mtime)
+        for entry in storage.get_file_info(FileSelector(location, recursive=True))
+        if entry.is_file
+    ]
+
+
+def _locate_copy(path: str, root: str, copies: str) -> tuple[FileSystem, str]:
+    """``locate``, except that a file at or under ``root`` is looked for among the ``copies``."""
+    is_copied = f"{path}/".startswith(f"{root.rstrip('/')}/")
+    return locate(f"{copies}/{hashlib.sha256(path.encode()).hexdigest()}" if is_copied else path)
