@@ -12,7 +12,7 @@ from pathlib import Path
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 _PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
-_ALGORITHM, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
+_ALGORITHM, _SPACE_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
 _CHARACTER_MAP, _ADDS_SPACE, _SQUEEZES_SPACES, _ESCAPES_SPACES = 2, 3, 4, 5
 _BYTE_PAIR_ENCODING = 2
 _FIXED_WIDTHS = {1: 8, 5: 4}
@@ -29,37 +29,39 @@ class PieceModel:
     kinds: tuple[int, ...]
     adds_leading_space: bool = True
     unknown_surface: str = " ⁇ "
+    squeezes_spaces: bool = False
 
-    def ids_of(self, kind: int) -> dict[str, int]:
-        """The id of each piece of one kind."""
-        return {piece: number for number, piece in enumerate(self.pieces) if self.kinds[number] == kind}
+    def ids_of(self, *kinds: int) -> dict[str, int]:
+        """The id of each piece of these kinds."""
+        return {piece: number for number, piece in enumerate(self.pieces) if self.kinds[number] in kinds}
 
     def byte_ids(self) -> list[int]:
-        """The ids that stand for the bytes 0 to 255."""
+        """The ids that stand for the bytes 0 to 255; none if the model does not fall back on bytes."""
         ids = self.ids_of(BYTE)
-        return [ids[f"<0x{byte:02X}>"] for byte in range(256)]
+        return [ids[f"<0x{byte:02X}>"] for byte in range(256)] if ids else []
 
 
 def load_piece_model(file_name: str, folder: str | None = None) -> PieceModel:
     """Read a model from ``folder``, by default ``$TOKENIZER_DIR``. Only the application needs to see the file.
 
-    The model must be of the merge type (BPE), fall back on bytes, and leave text as it is written. Any other raises
+    The model must be of the merge type (BPE) and leave all characters but spaces as they are written. Any other raises
     ``ValueError``, since its ids would differ from those of the SentencePiece library.
     """
     content = Path(os.environ.get("TOKENIZER_DIR", "") if folder is None else folder, file_name).read_bytes()
     sections = list(_fields(content))
     entries = [dict(_fields(body)) for number, body in sections if number == _PIECES]
+    # A section may come in several parts, in which later settings override earlier ones.
     trainer, normalizer, denormalizer = (
-        dict(_fields(dict(sections).get(number, b""))) for number in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+        dict(_fields(b"".join(body for number, body in sections if number == section)))
+        for section in (_TRAINER, _NORMALIZER, _DENORMALIZER)
     )
     kinds = tuple(entry.get(_KIND, NORMAL) for entry in entries)
     obstacles = {
         "is not of the merge type": trainer.get(_ALGORITHM) != _BYTE_PAIR_ENCODING,
-        "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
         "rewrites characters": normalizer.get(_CHARACTER_MAP) or denormalizer.get(_CHARACTER_MAP),
-        "removes spaces": normalizer.get(_SQUEEZES_SPACES, True),
         "marks spaces in another way": trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_ESCAPES_SPACES, True),
-        "has user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
+        "has unused pieces": UNUSED in kinds,
+        "has no piece for unknown text": UNKNOWN not in kinds,
     }
     if found := [obstacle for obstacle, applies in obstacles.items() if applies]:
         raise ValueError(f"The model {file_name} {' and '.join(found)}.")
@@ -69,6 +71,7 @@ def load_piece_model(file_name: str, folder: str | None = None) -> PieceModel:
         kinds,
         bool(normalizer.get(_ADDS_SPACE, True)),
         trainer.get(_UNKNOWN_SURFACE, PieceModel.unknown_surface.encode()).decode(),
+        bool(normalizer.get(_SQUEEZES_SPACES, True)),
     )
 
 

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import math
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
 import ahocorasick
 
-from tamis.llm.piece_model import NORMAL, PieceModel
+from tamis.llm.piece_model import NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 
 _NEVER = math.inf
 _REMEMBERED = 1 << 18
@@ -30,32 +31,56 @@ class _Step(NamedTuple):
     last: str
 
 
+def _automaton_of(pieces: Iterable[str]) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton()
+    for piece in pieces:
+        automaton.add_word(piece, piece)
+    automaton.make_automaton()
+    return automaton
+
+
 class PrefixEncoder:
     """The tables of one task. What it remembers of earlier texts is bounded, and only saves time."""
 
     def __init__(self, model: PieceModel) -> None:
         self._ids, self._byte_ids = model.ids_of(NORMAL), model.byte_ids()
         self._ranks = {piece: -model.scores[number] for piece, number in self._ids.items() if len(piece) > 1}
-        self._automaton = ahocorasick.Automaton()
-        for piece in self._ranks:
-            self._automaton.add_word(piece, piece)
-        self._automaton.make_automaton()
+        self._marker_ids, self._unknown_ids = model.ids_of(USER_DEFINED), list(model.ids_of(UNKNOWN).values())
+        self._automaton, self._markers = _automaton_of(self._ranks), _automaton_of(self._marker_ids)
         self.packed_ids = lru_cache(_REMEMBERED)(self.packed_ids)
         self.are_compatible = lru_cache(_REMEMBERED)(self.are_compatible)
         self._steps = lru_cache(_REMEMBERED)(self._steps)
 
     def packed_ids(self, text: str) -> bytes:
-        """The ids of ``text`` as 32-bit integers. A character outside the vocabulary gives those of its bytes."""
+        """The ids of ``text`` as 32-bit integers. A marker, or user-defined piece, stands alone and never merges."""
+        parts, start = [], 0
+        for at, marker in self._markers_in(text) if self._marker_ids else ():
+            parts += [self._merged_ids(text[start:at]), array("i", [self._marker_ids[marker]])]
+            start = at + len(marker)
+        return b"".join([*parts, self._merged_ids(text[start:])])
+
+    def _markers_in(self, text: str) -> Iterator[tuple[int, str]]:
+        """The start and the text of each marker. Of those that overlap, the leftmost and then the longest counts."""
+        longest_at, free_from = {end + 1 - len(marker): marker for end, marker in self._markers.iter(text)}, 0
+        for start, marker in sorted(longest_at.items()):
+            if start >= free_from:
+                yield start, marker
+                free_from = start + len(marker)
+
+    def _merged_ids(self, text: str) -> array:
+        """A character outside the vocabulary gives the ids of its bytes if there are such, and else the unknown id."""
         last_tokens, ids, end = self.last_tokens(text), array("i"), len(text)
         while end:
             token = last_tokens[end - 1]
             if token in self._ids:
                 ids.append(self._ids[token])
-            else:
+            elif self._byte_ids:
                 ids.extend(self._byte_ids[byte] for byte in reversed(token.encode()))
+            else:
+                ids.extend(self._unknown_ids)
             end -= len(token)
         ids.reverse()
-        return ids.tobytes()
+        return ids
 
     def last_tokens(self, text: str) -> list[str]:
         """The last token in the encoding of each prefix. Where no longer piece fits, it is the last character."""

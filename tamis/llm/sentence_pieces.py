@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tamis.functions.names import column
 from tamis.llm.arrays import Batches, lists, offsets_of, ranges, release_memory, slices_by_size
 from tamis.llm.corpus import keyed_texts, prefer_small_batches
-from tamis.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from tamis.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 from tamis.llm.prefix_table import PrefixEncoder
 from tamis.llm.words import block_slices, utf8
 
@@ -33,6 +33,9 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null or empty text has no ids. Text that spells a control piece, such as ``<s>``, is ordinary text, and bytes that
     are not UTF-8 count as U+FFFD. Of merges with equal scores the leftmost comes first. Every row is encoded alone, so
     ids may be null or repeat. Other columns are ignored, and an empty table gives no rows.
+
+    Text that spells a user-defined piece, such as a chat marker, always gives that piece. If the model does not fall
+    back on bytes, a stretch of characters that it lacks gives one unknown id.
     """
     prefer_small_batches(docs.sparkSession)
     texts = keyed_texts(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
@@ -59,26 +62,42 @@ def with_decoded_text(rows: DataFrame, model: PieceModel, ids: str = "ids", name
 
 def _encode(batches: Batches, model: PieceModel) -> Batches:
     encoder, can_cut = PrefixEncoder(model), _cuttable_byte_pairs(model)
-    prefix, mark = b" " * model.adds_leading_space, SPACE_MARK.encode()
+    unknown_id = None if model.byte_ids() else model.kinds.index(UNKNOWN)
     for batch in batches:
         for block in block_slices(batch["text"], _BLOCK_BYTES):
-            texts = [text and prefix + text.replace(mark, b" ") for text in utf8(batch["text"][block])]
+            texts = [_spaced(text, model) for text in utf8(batch["text"][block])]
             segments, bounds = _segments(texts, can_cut)
             packed = list(map(encoder.packed_ids, segments.dictionary.to_numpy(zero_copy_only=False)))
             ids = np.frombuffer(b"".join(packed), np.int32)
             n_ids, chosen = np.fromiter(map(len, packed), np.int64) // ids.itemsize, segments.indices.to_numpy()
             in_order = ids[ranges(offsets_of(n_ids)[chosen], n_ids[chosen])]
-            per_text = np.diff(offsets_of(n_ids[chosen])[bounds])
-            yield pa.record_batch({"doc_id": batch["doc_id"][block], "ids": lists(per_text, in_order)})
+            bounds = offsets_of(n_ids[chosen])[bounds]
+            if unknown_id is not None:
+                in_order, bounds = _without_repeats(in_order, bounds, unknown_id)
+            yield pa.record_batch({"doc_id": batch["doc_id"][block], "ids": lists(np.diff(bounds), in_order)})
     release_memory()
 
 
+def _spaced(text: bytes, model: PieceModel) -> bytes:
+    """The text with the spaces that the model sees. A written ``SPACE_MARK`` is one, and is only dropped at the end."""
+    if model.squeezes_spaces:
+        text = b" ".join(filter(None, text.split(b" ")))
+    text = text and b" " * model.adds_leading_space + text.replace(SPACE_MARK.encode(), b" ")
+    return text.rstrip(b" ") if model.squeezes_spaces else text
+
+
+def _without_repeats(ids: np.ndarray, bounds: np.ndarray, repeated: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the ``bounds`` of their texts, where the id ``repeated`` no longer follows itself within a text."""
+    dropped = np.setdiff1d(np.flatnonzero((ids[1:] == repeated) & (ids[:-1] == repeated)) + 1, bounds)
+    return np.delete(ids, dropped), bounds - np.searchsorted(dropped, bounds)
+
+
 def _cuttable_byte_pairs(model: PieceModel) -> np.ndarray:
     """By two bytes as one big-endian number: whether a character starts at the second, and no piece holds the two."""
     can_cut = np.ones((256, 256), bool)
     can_cut[:, 0x80:0xC0] = False
     # The byte between the pieces never occurs in UTF-8.
-    pieces = np.frombuffer(b"\xff".join(piece.encode() for piece in model.ids_of(NORMAL)), np.uint8)
+    pieces = np.frombuffer(b"\xff".join(piece.encode() for piece in model.ids_of(NORMAL, USER_DEFINED)), np.uint8)
     can_cut[pieces[:-1], pieces[1:]] = False
     return can_cut.ravel()
 
@@ -105,18 +124,19 @@ class _Decoder:
         usual = [special.get(kind, piece).encode() for piece, kind in zip(model.pieces, model.kinds)]
         for byte, number in enumerate(model.byte_ids()):
             usual[number] = bytes([byte])
-        added = b" " * model.adds_leading_space
-        first = [text.removeprefix(added) if kind == NORMAL else text for text, kind in zip(usual, model.kinds)]
+        added, written = b" " * (model.adds_leading_space or model.squeezes_spaces), (NORMAL, USER_DEFINED)
+        first = [text.removeprefix(added) if kind in written else text for text, kind in zip(usual, model.kinds)]
         after_control = ["\ufffd".encode() if b"\x80" <= text < b"\xc0" else text for text in usual]
         self._surfaces = pa.array([*usual, *first, *after_control], pa.binary())
         self._is_control = np.array(model.kinds) == CONTROL
+        self._squeezed_id = model.ids_of(*written).get(" ") if model.squeezes_spaces else None
 
     def texts(self, id_lists: pa.Array) -> pa.StringArray:
         """The text of each list of ids."""
         ids, n_pieces = id_lists.flatten().fill_null(-1).to_numpy(), len(self._is_control)
         if len(ids) and not 0 <= ids.min() <= ids.max() < n_pieces:
             raise ValueError(f"An id is null or outside the model's {n_pieces} pieces.")
-        spoken = np.flatnonzero(~self._is_control[ids])
+        spoken = np.flatnonzero(~self._is_silent(ids, _lengths(id_lists)))
         bounds = np.searchsorted(spoken, offsets_of(_lengths(id_lists)))
         position = 2 * (np.diff(spoken, prepend=-1) > 1)
         position[bounds[bounds < len(spoken)]] = 1
@@ -126,3 +146,11 @@ class _Decoder:
             return joined.cast(pa.string())
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="surrogateescape").translate(_STRAY_BYTES) for text in utf8(joined)])
+
+    def _is_silent(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Control ids give no text, and nor do the lone spaces that open a text if the model squeezes spaces."""
+        is_control = self._is_control[ids]
+        if self._squeezed_id is None:
+            return is_control
+        n_others = offsets_of((~is_control & (ids != self._squeezed_id)).astype(np.int64))
+        return is_control | (n_others[1:] == np.repeat(n_others[offsets_of(lengths)[:-1]], lengths))

@@ -83,8 +83,8 @@ def test_an_id_outside_the_model_fails_the_job(spark, model, wrong):
 
 
 def test_a_model_of_another_kind_is_refused(tmp_path):
-    # A made-up file with nothing but default settings.
-    (tmp_path / "unigram.model").write_bytes(b"\x12\x02\x18\x01")
+    # A made-up file without pieces, of the unigram type and with a character map.
+    (tmp_path / "unigram.model").write_bytes(b"\x12\x02\x18\x01\x1a\x03\x12\x01x")
 
-    with pytest.raises(ValueError, match="not of the merge type and has no byte fallback and removes spaces"):
+    with pytest.raises(ValueError, match="not of the merge type and rewrites characters and has no piece for unknown"):
         load_piece_model("unigram.model", str(tmp_path))
