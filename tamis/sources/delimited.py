@@ -109,9 +109,9 @@ def write_csv_crlf(df: DataFrame, path: str) -> None:
 def parsed_record(record: ColumnOrName, separator: str, n_fields: int) -> Column:
     """A record through Spark's parser, as the texts ``field_0``... and ``misfit``, null if their number fits."""
     record, schema = column(record), ", ".join([*(f"field_{at} string" for at in range(n_fields)), "misfit string"])
-    # The parser takes this character for the end of the record unless it is quoted.
+    # Unless they are quoted, the parser takes U+FFFF for the end of the record, and drops a U+FEFF that opens a task.
     all_quoted = F.array_join(F.transform(csv_fields(record, separator), _in_quotes), separator)
-    safe = F.when(record.contains("\uffff"), all_quoted).otherwise(record)
+    safe = F.when(record.contains("\uffff") | record.startswith("\ufeff"), all_quoted).otherwise(record)
     options = {"sep": separator, "columnNameOfCorruptRecord": "misfit", "maxColumns": n_fields + 20_000}
     return F.from_csv(safe, schema, _QUOTING | options)
 

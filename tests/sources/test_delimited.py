@@ -115,3 +115,11 @@ def test_records_and_files_that_do_not_match_the_header_are_refused(spark, tmp_p
     (tmp_path / "b.csv").write_text("a,c\n")
     with pytest.raises(ValueError, match="different headers"):
         csv_files.read_csv(spark, str(tmp_path))
+
+
+def test_the_first_record_of_a_task_keeps_a_leading_byte_order_mark(spark):
+    records = spark.range(2, numPartitions=1).select(F.concat(F.lit("﻿a,"), "id").alias("record"))
+
+    parsed = records.select(delimited.parsed_record("record", ",", 2).alias("fields")).select("fields.*")
+
+    assert tuples(parsed) == [("﻿a", "0", None), ("﻿a", "1", None)]
