@@ -118,8 +118,8 @@ def test_records_and_files_that_do_not_match_the_header_are_refused(spark, tmp_p
 
 
 def test_the_first_record_of_a_task_keeps_a_leading_byte_order_mark(spark):
-    records = spark.range(2, numPartitions=1).select(F.concat(F.lit("﻿a,"), "id").alias("record"))
+    records = spark.range(2, numPartitions=1).select(F.concat(F.lit("\ufeffa,"), "id").alias("record"))
 
     parsed = records.select(delimited.parsed_record("record", ",", 2).alias("fields")).select("fields.*")
 
-    assert tuples(parsed) == [("﻿a", "0", None), ("﻿a", "1", None)]
+    assert tuples(parsed) == [("\ufeffa", "0", None), ("\ufeffa", "1", None)]
