@@ -44,7 +44,8 @@ def read_typed_sheet(
     kinds = _column_kinds(rows)
 
     headings = F.lit(list(kinds)).cast("array<string>")
-    looked_up = F.transform(headings, lambda heading: F.array_position("headings", heading).cast("int") - 1)
+    # A lambda here would keep the whole step out of Spark's generated code.
+    looked_up = F.array(*(F.array_position("headings", heading).cast("int") - 1 for heading in kinds))
     places = F.when(F.col("headings") == headings, F.lit(list(range(len(kinds))))).otherwise(looked_up)
     values = [
         _value(F.col("places")[number], None if heading in as_text else kind).alias(name)
@@ -97,10 +98,12 @@ def _value(place: Column, kind: int | None) -> Column:
 
 
 def _file_accounts(folder: Folder, rows: DataFrame, sheet: str) -> DataFrame:
-    read = rows.groupBy("path").agg(
+    # Spark sorts its input for the maximum of a text, so the rows are reduced to counts first.
+    counted = rows.groupBy("path", "error", "sheet_name").agg(F.count_if(F.col("row_pos") >= 0).alias("n_rows"))
+    read = counted.groupBy("path").agg(
         F.max("error").alias("error"),
         (F.count("sheet_name") > 0).alias("has_sheet"),
-        F.count_if(F.col("row_pos") >= 0).alias("n_rows"),
+        F.sum("n_rows").alias("n_rows"),
     )
     reasons = {
         SKIPPED: F.col("passed_over"),
