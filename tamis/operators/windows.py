@@ -4,10 +4,13 @@ A plain window sends a whole group through one task, and one group may be a thir
 ``accumulate`` counts the groups and cuts the oversized ones into slices at sampled cut points. It runs the window
 inside each slice, and adds what the group's other slices contribute. The cut points become constants of the plan:
 they decide the balance, never the result, and a retried task sees the same slices.
+
+A task sorts all the groups and slices that it is dealt, so a large table also gets more tasks, by its number of rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -22,6 +25,7 @@ from tamis.operators.joins import join_lookup
 from tamis.runtime import run_together, task_count
 
 MIN_ROWS_PER_SLICE = 10_000
+ROWS_PER_TASK = 1_000_000
 _SLICES_PER_TASK = 8
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 20
@@ -109,16 +113,38 @@ def accumulate(df: DataFrame, *sweeps: Sweep) -> DataFrame:
 
     ``df`` is read more than once, so materialize it if it is costly.
     """
-    result = df
-    for sweep, cuts in zip(sweeps, _find_cuts(df, sweeps)):
-        result = _accumulate_sliced(result, df, sweep, cuts) if cuts else accumulate_bounded(result, sweep)
+    all_cuts, n_tasks = run_together(df.sparkSession, [partial(_find_cuts, df, sweeps), partial(_sorting_tasks, df)])
+    result, dealt_by = df, None
+    for sweep, cuts in zip(sweeps, all_cuts):
+        if cuts:
+            result, dealt_by = _accumulate_sliced(result, df, sweep, cuts, n_tasks), None
+            continue
+        # Rows that were dealt by some of this sweep's keys already have its groups together.
+        if not dealt_by or not dealt_by.issubset(sweep.by):
+            result, dealt_by = _deal(result, sweep.by, n_tasks), set(sweep.by)
+        result = accumulate_bounded(result, sweep)
     return result
 
 
-def _accumulate_sliced(rows: DataFrame, source: DataFrame, sweep: Sweep, cuts: _Cuts) -> DataFrame:
+def _sorting_tasks(df: DataFrame) -> int | None:
+    """How many tasks it takes to sort ``ROWS_PER_TASK`` rows in each, or None if Spark starts enough by itself.
+
+    Adaptive execution never adds tasks to a window, and it merges them by compressed size, down to one per core.
+    """
+    spark, n_tasks = df.sparkSession, math.ceil(df.count() / ROWS_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
+    return max(n_tasks, cores) if n_tasks > min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))) else None
+
+
+def _deal(df: DataFrame, by: Sequence[str], n_tasks: int | None) -> DataFrame:
+    """Shuffle ``df`` in place of a window over ``by``, which then needs no shuffle of its own."""
+    return df.repartition(n_tasks, *columns(by)) if n_tasks and by else df
+
+
+def _accumulate_sliced(rows: DataFrame, source: DataFrame, sweep: Sweep, cuts: _Cuts, n_tasks: int | None) -> DataFrame:
     """``source`` holds the same rows as ``rows``, without the work of earlier sweeps."""
     part = ["_group", *sweep.by, "_slice"]
-    local = accumulate_bounded(cuts.locate(rows, sweep), replace(sweep, by=part))
+    local = accumulate_bounded(_deal(cuts.locate(rows, sweep), part, n_tasks), replace(sweep, by=part))
     elsewhere = _other_slices(cuts.locate(source, sweep).where(cuts.is_in_cut_group()), sweep)
     merged = {name: each.merge(column(name), column(f"_other_{name}")) for name, each in sweep.tallies.items()}
     return join_lookup(local, elsewhere, part, "left").withColumns(merged).select(*columns([*rows.columns, *merged]))
@@ -162,10 +188,11 @@ def _find_cuts(df: DataFrame, sweeps: Sequence[Sweep]) -> list[_Cuts | None]:
 
 def _oversized_groups(df: DataFrame, group_hash: Column) -> tuple[list[int], float]:
     """The groups that would fill two slices, and the rows per slice. They are fewer than the slices of the table."""
-    n_slices, size = min(_SLICES_PER_TASK * task_count(df.sparkSession), _MAX_SLICES), F.col("count")
-    sizes = df.groupBy(group_hash).count()
-    largest = sizes.where(size >= 2 * MIN_ROWS_PER_SLICE).orderBy(size.desc()).take(n_slices)
-    rows_per_slice = max(MIN_ROWS_PER_SLICE, df.count() / n_slices if largest else 0)
+    sizes, size = df.groupBy(group_hash).count(), F.col("count")
+    largest = sizes.where(size >= 2 * MIN_ROWS_PER_SLICE).orderBy(size.desc()).take(_MAX_SLICES)
+    n_in_table = df.count() if largest else 0
+    n_tasks = max(task_count(df.sparkSession), n_in_table / ROWS_PER_TASK)
+    rows_per_slice = max(MIN_ROWS_PER_SLICE, n_in_table / min(_SLICES_PER_TASK * n_tasks, _MAX_SLICES))
     return [group for group, n_rows in largest if n_rows >= 2 * rows_per_slice], rows_per_slice
 
 

@@ -4,6 +4,7 @@ import json
 import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,3 +69,30 @@ def test_only_oversized_groups_are_sliced(spark):
 
     assert len({json.loads(key)["group"] for key in cuts.keys}) == 1
     assert even.count("Exchange") == 1 and "Join" not in even
+
+
+@pytest.mark.parametrize("n_rows", [40_000, 120_000])
+@pytest.mark.parametrize("n_groups", [1, 4000])
+def test_the_rows_of_one_task_do_not_grow_with_the_table(spark, setting, monkeypatch, n_groups, n_rows):
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 4000, raising=False)
+    monkeypatch.setattr(windows, "MIN_ROWS_PER_SLICE", 100)
+    setting("spark.sql.shuffle.partitions", "2")
+    table = spark.range(n_rows).withColumn("key", F.col("id") % n_groups)
+
+    ranked = accumulate(table, Sweep(["key"], ["id"], {"place": row_number()}))
+
+    assert ranked.where(f"place = id div {n_groups} + 1").count() == n_rows
+    assert largest_task_share(ranked) * n_rows < 12_000
+
+
+def test_sweeps_of_a_large_table_share_one_shuffle_where_their_keys_allow(spark, setting, monkeypatch):
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 100)
+    setting("spark.sql.shuffle.partitions", "2")
+    table = spark.range(2000).selectExpr("id", "nullif(id % 70, 0) AS `the.key`", "id % 3 AS other")
+    groupings = [["the.key"], ["the.key"], ["the.key", "other"], ["other"]]
+    sweeps = [Sweep(by, [(-1) ** n * F.col("id")], {f"place{n}": row_number()}) for n, by in enumerate(groupings)]
+
+    ranked = accumulate(table, *sweeps)
+
+    assert plan_of(ranked).count("Exchange") == 2
+    assert_same_rows(ranked, reduce(accumulate_bounded, sweeps, table))
