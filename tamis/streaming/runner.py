Stop stream_half_year_pairing from writing a file per task and bucket

Symptom: stream_half_year_pairing took 1,910 CPU seconds a GB, most of it to write tiny Parquet files and read them back.
Evidence: Spark turns adaptive execution off in a stream with state, so the table's rebalance hint was ignored and all 12 tasks wrote into all 32 buckets; reading 97,449 stored pairs took 384 tasks.
Fix: store_aggregate writes the already planned batch with the caller's adaptive execution, so a bucket gets one file and a large bucket is still split over tasks. The finish windows and the energy report share this helper.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1824 -> 629 s, shuffle 0.24 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.12 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1655 -> 988 s, shuffle 1.30 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.86 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 137 -> 117 MB; with hot keys, at 1 GB of input CPU 1346 -> 712 s, shuffle 0.24 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.12 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -28,6 +28,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _SETTINGS_LOCK = threading.Lock()
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def read_feed(
@@ -75,6 +76,21 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
+@contextmanager
+def _adaptive_like(caller: SparkSession, stream_session: SparkSession) -> Iterator[None]:
+    """Give a stream's session the caller's adaptive execution while a batch, which is already planned, is written.
+
+    Spark turns it off for a stream with state, whose partitions must stay as they are, and then ignores rebalancing
+    hints: every task would write a small file into every bucket. It is off again before the next batch is planned.
+    """
+    own = stream_session.conf.get(_ADAPTIVE)
+    stream_session.conf.set(_ADAPTIVE, caller.conf.get(_ADAPTIVE))
+    try:
+        yield
+    finally:
+        stream_session.conf.set(_ADAPTIVE, own)
+
+
 def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Pass the stream's new or updated rows to ``apply(rows, batch_number)`` until all that has arrived is done."""
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
@@ -89,7 +105,8 @@ def store_aggregate(aggregate: DataFrame, folder: str, name: str, key: Sequence[
 
     def apply(changed: DataFrame, number: int) -> None:
         if number > table.last_change:
-            table.upsert(changed, number)
+            with _adaptive_like(table.spark, changed.sparkSession):
+                table.upsert(changed, number)
         else:
             # A replayed batch is already stored, but the stream's state only advances if it is computed again.
             changed.write.format("noop").mode("append").save()
