Spare stream_finish_line_windows a state lookup for every result

Symptom: stream_finish_line_windows took 1,616 CPU seconds a GB. Apart from its tiny files, which the previous commit removed, most of that went into dropping repeated results.
Evidence: RocksDB looked up every new result id a second time, only to count the state's rows for the progress report. In alternating local runs on 614,847 rows, that stage took 12.4 and 12.8 CPU seconds with the count and 9.7 and 9.3 without.
Fix: Streams no longer count their state's rows unless the session asks for it. Results and checkpoints are unaffected, and the README says how to get numRowsTotal back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1551 -> 728 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.07 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1717 -> 1015 s, shuffle 1.25 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.42 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 135 -> 101 MB; with hot keys, at 1 GB of input CPU 1232 -> 745 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.07 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -26,6 +26,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a second lookup for every row that is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _SETTINGS_LOCK = threading.Lock()
 _ADAPTIVE = "spark.sql.adaptive.enabled"

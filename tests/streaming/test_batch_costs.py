@@ -1,9 +1,12 @@
 """What a batch of a stream reads and writes. All rows here are made up for the tests."""
 
 from collections import Counter
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
-from tamis.streaming import classes
+import pytest
+from pyspark.sql.streaming import StreamingQuery
+
+from tamis.streaming import classes, races
 from tamis.streaming.runner import read_feed
 from tests.support import assert_same_rows, frame
 
@@ -11,7 +14,22 @@ CLASS_ROWS = (
     "office_id bigint, report_year int, atc_level string, row_pos bigint, half string, code_atc string, "
     "cells array<struct<heading: string, val: double>>, received_at timestamp"
 )
+FINISHERS = "result_id bigint, race_id bigint, finished_at timestamp, received_at timestamp"
 NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
+LATER = NOON + timedelta(hours=1)
+
+
+@pytest.fixture
+def progress(monkeypatch):
+    """The progress reports of the batches that run during the test."""
+    reports, await_termination = [], StreamingQuery.awaitTermination
+
+    def await_and_report(query):
+        await_termination(query)
+        reports.extend(query.recentProgress)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", await_and_report)
+    return reports
 
 
 def deliver(spark, folder, columns, rows):
@@ -57,3 +75,17 @@ def test_null_keys_repeats_and_batches_without_a_pair_are_stored_as_they_are(spa
     pairs = classes.append_half_year_pairs(feed, f"{tmp_path}/job")
 
     assert_same_rows(pairs, [(None, 2023, None, 0, None, None, True, 0, NOON, False)])
+
+
+def test_state_rows_are_only_counted_on_request_and_the_windows_stay_the_same(spark, tmp_path, setting, progress):
+    rows = [(1, 7, NOON, NOON), (1, 7, NOON, NOON), (2, 7, None, NOON), (None, 7, NOON, LATER), (3, None, NOON, None)]
+    races.update_finish_windows(deliver(spark, tmp_path, FINISHERS, rows), f"{tmp_path}/job")
+
+    assert all(state.numRowsUpdated > 0 and state.numRowsTotal <= 0 for state in progress[-1].stateOperators)
+
+    setting("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+    feed = deliver(spark, tmp_path, FINISHERS, [*rows, (4, 7, NOON, LATER)])
+    windows = races.update_finish_windows(feed, f"{tmp_path}/job")
+
+    assert sorted(state.numRowsTotal for state in progress[-1].stateOperators) == [2, 4]
+    assert_same_rows(windows, [(7, NOON, 3, 2), (None, NOON, 1, 0)])
