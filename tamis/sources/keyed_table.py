@@ -62,10 +62,14 @@ class KeyedTable:
         buckets = self._live.keys() if matching is None or not self._live else self._buckets_of(matching)
         return self._winners(buckets, matching).where("_exists").select(*columns(self.schema.names))
 
-    def newer(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` that would win their key, each with the ``stored`` row that it replaces, if any."""
+    def newer(self, rows: DataFrame, one_per_key: bool = False) -> DataFrame:
+        """Those of ``rows`` that would win their key, each with the ``stored`` row that it replaces, if any.
+
+        ``rows`` is read up to three times. A caller that caches just the latest row of each key says ``one_per_key``.
+        """
+        latest = rows if one_per_key else latest_per_key(rows, self.key, self.recency)
         stored = self.read(rows.select(*columns(self.key))).select(*columns(self.key), F.struct("*").alias("stored"))
-        compared = latest_per_key(rows, self.key, self.recency).join(stored, list(self.key), "left")
+        compared = latest.join(stored, list(self.key), "left")
         stored_recency = F.struct(*(F.col("stored")[name].alias(name) for name in self.recency))
         return compared.where(F.col("stored").isNull() | (F.struct(*columns(self.recency)) > stored_recency))
 

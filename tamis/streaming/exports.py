@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tamis.functions.conditions import any_null
 from tamis.functions.numbers import MONEY, money_total, or_zero
+from tamis.operators.ordering import latest_per_key
 from tamis.plans.exports.files import FIGURE
 from tamis.runtime import cached
 from tamis.sources.keyed_table import KeyedTable
@@ -26,7 +27,7 @@ def update_class_totals(lines: DataFrame, folder: str) -> DataFrame:
     """Bring the stored ``totals`` per class and month up to date with a stream of export lines, and return them.
 
     ``figures`` keeps the latest line of each figure. A batch adds to the totals the difference between its lines
-    and those they replace, so a class that every office reports is never summed again.
+    and those they replace, so a class that every office reports is never summed again. Its lines are read once.
     """
     spark, recency = lines.sparkSession, ["reported_at", "line_id"]
     reports = lines.where(~any_null(FIGURE)).select(*FIGURE, *recency, *_SUMMED)
@@ -34,10 +35,14 @@ def update_class_totals(lines: DataFrame, folder: str) -> DataFrame:
     totals = KeyedTable(spark, f"{folder}/totals", StructType.fromDDL(_TOTALS), _CLASS_MONTH)
 
     def apply(batch: DataFrame, number: int) -> None:
-        with cached(figures.newer(batch)) as winners:
-            so_far = totals.read(winners.select(*_CLASS_MONTH).distinct())
+        with (
+            cached(latest_per_key(batch, figures.key, recency)) as latest,
+            cached(figures.newer(latest, one_per_key=True)) as winners,
+            cached(_differences(winners)) as differences,
+        ):
+            so_far = totals.read(differences.select(*_CLASS_MONTH))
             # The totals go first: until they are stored, a replayed batch must still find the lines it replaces.
-            totals.upsert(_added_up(so_far.unionByName(_differences(winners))), number)
+            totals.upsert(_added_up(so_far.unionByName(differences)), number)
             figures.upsert(winners, number)
 
     for_each_batch(reports, folder, apply)
@@ -45,11 +50,11 @@ def update_class_totals(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def _differences(winners: DataFrame) -> DataFrame:
-    return winners.select(
-        *_CLASS_MONTH,
-        F.col("stored").isNull().cast("bigint").alias("n_figures"),
-        *((or_zero(name) - or_zero(F.col("stored")[name])).alias(name) for name in _SUMMED),
-        F.col("reported_at").alias("last_reported_at"),
+    """What the winners add to each class and month. The sums stay wide: a difference can exceed both its totals."""
+    return winners.groupBy(*_CLASS_MONTH).agg(
+        F.count_if(F.col("stored").isNull()).alias("n_figures"),
+        *(F.sum(or_zero(name) - or_zero(F.col("stored")[name])).alias(name) for name in _SUMMED),
+        F.max("reported_at").alias("last_reported_at"),
     )
 
 

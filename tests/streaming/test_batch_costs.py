@@ -1,12 +1,13 @@
 """What a batch of a stream reads and writes. All rows here are made up for the tests."""
 
 from collections import Counter
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql.streaming import StreamingQuery
 
-from tamis.streaming import classes, races
+from tamis.streaming import classes, exports, races
 from tamis.streaming.runner import read_feed
 from tests.support import assert_same_rows, frame
 
@@ -15,6 +16,11 @@ CLASS_ROWS = (
     "cells array<struct<heading: string, val: double>>, received_at timestamp"
 )
 FINISHERS = "result_id bigint, race_id bigint, finished_at timestamp, received_at timestamp"
+LINES = (
+    "line_id bigint, office_id bigint, atc_level string, code_atc string, taux string, month_start date, "
+    "montant decimal(20,2), boites decimal(20,2), reported_at timestamp"
+)
+MAY = date(2023, 5, 1)
 NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
 LATER = NOON + timedelta(hours=1)
 
@@ -89,3 +95,29 @@ def test_state_rows_are_only_counted_on_request_and_the_windows_stay_the_same(sp
 
     assert sorted(state.numRowsTotal for state in progress[-1].stateOperators) == [2, 4]
     assert_same_rows(windows, [(7, NOON, 3, 2), (None, NOON, 1, 0)])
+
+
+def line(line_id, office, amount, reported_at=NOON, code="A"):
+    return line_id, office, "atc1", code, "65%", MAY, None if amount is None else Decimal(amount), None, reported_at
+
+
+def test_the_totals_read_each_batch_once(spark, tmp_path, progress):
+    deliver(spark, tmp_path, LINES, [line(office, office, 1) for office in range(20)])
+    feed = deliver(spark, tmp_path, LINES, [line(100 + office, office, 2, LATER) for office in range(10, 40)])
+
+    totals = exports.update_class_totals(feed, f"{tmp_path}/job")
+
+    assert_same_rows(totals, [("atc1", "A", MAY, 40, 70, 0, LATER)])
+    assert [report.numInputRows for report in progress] == [20, 30]
+
+
+def test_the_totals_survive_nulls_repeats_empty_batches_and_huge_corrections(spark, tmp_path):
+    huge = 9 * 10**17
+    first = [line(1, 1, 5), line(1, 1, 5), line(2, 2, None, None), line(3, None, 7), line(4, 1, huge, code="B")]
+    second = [line(1, 1, 5), line(0, 1, 9), line(5, 2, 1), line(6, 1, 7, code=None), line(7, 1, -huge, code="B")]
+    for rows in (first, [], second):
+        feed = deliver(spark, tmp_path, LINES, rows)
+
+    totals = exports.update_class_totals(feed, f"{tmp_path}/job")
+
+    assert_same_rows(totals, [("atc1", "A", MAY, 2, 6, 0, NOON), ("atc1", "B", MAY, 1, -huge, 0, NOON)])
